@@ -1,4 +1,15 @@
-"""Calendar labels of a date. None of them depends on the session's time zone."""
+"""Calendar labels and processing times. None of them depends on the session's time zone."""
+
+from datetime import datetime, timezone
+
+
+def utc_now() -> datetime:
+    """The present as a zoneless time, like every time in the mart."""
+    return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
+def time_literal(moment: datetime) -> str:
+    return f"TIMESTAMP_NTZ'{moment.isoformat(' ')}'"
 
 
 def date_key(day: str) -> str:

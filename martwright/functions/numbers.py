@@ -19,9 +19,14 @@ def cents(value: str) -> str:
     return double(f"round({value}, 2)")
 
 
+def per(amount: str, count: str) -> str:
+    """A sum of money divided by a count, to fourteen places; null if the count is 0."""
+    return f"try_divide(CAST({amount} AS DECIMAL(28,4)), {count})"
+
+
 def mean(value: str) -> str:
     """The decimal mean. Keeps more places than ``avg``, which would round before ``cents``."""
-    return f"try_divide(sum({value}), count({value}))"
+    return per(f"sum({value})", f"count({value})")
 
 
 def percent(part: str, whole: str) -> str:

@@ -27,9 +27,9 @@ def amount(text: str) -> str:
     return _read(text, _AMOUNT, AMOUNT_TYPE)
 
 
-def integer(text: str, data_type: str = "BIGINT") -> str:
-    """A whole number that fits the type."""
-    return _read(text, _INTEGER, data_type)
+def integer(text: str) -> str:
+    """A whole number that fits 64 bits."""
+    return _read(text, _INTEGER, "BIGINT")
 
 
 def timestamp(text: str) -> str:

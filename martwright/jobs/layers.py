@@ -1,0 +1,168 @@
+"""The layers of the mart: cleaned tables and aggregates, operational tables, star and dashboard.
+
+Each function writes into a publication and leaves the commit to its caller, so any number of
+layers can become visible together. Later tables are built from the written earlier ones, which
+computes nothing twice and gives every join real sizes to plan with.
+"""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from martwright.functions.dates import month_label
+from martwright.functions.numbers import double, total
+from martwright.operators.joins import lookup
+from martwright.plans import catalog, kpis, sales, star
+from martwright.plans.cleaning import Records
+from martwright.plans.outliers import with_outlier_flag
+from martwright.scratch import materialize
+from martwright.session import concurrently
+from martwright.sources.layouts import (
+    CUSTOMER,
+    LAYOUTS,
+    ORDER_DETAIL,
+    ORDER_HEADER,
+    POSITION,
+    PRODUCT,
+    Layout,
+)
+from martwright.sources.store import Publication
+
+OPERATIONAL_TABLES = {name: f"operational/{name}" for name in LAYOUTS}
+STAR_TABLES = {
+    name: f"star/{name}" for name in ("dim_date", "dim_product", "dim_customer", "fact_sales")
+}
+DIM_DATE, DIM_PRODUCT, DIM_CUSTOMER, FACT_SALES = STAR_TABLES.values()
+
+TOP_PRODUCTS = 10
+TOP_CUSTOMERS = 50
+
+
+def base_totals(lines: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
+    """The only three aggregates that scan the sales lines. All others derive from these."""
+    return {
+        "sales_by_product": sales.by_product(lines, products),
+        "sales_by_customer": sales.line_totals(lines, "customer_id"),
+        "sales_by_date": sales.line_totals(sales.dated(lines), "order_day"),
+    }
+
+
+def _derived_totals(totals: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    days = totals["sales_by_date"].selectExpr(
+        "*",
+        "year(order_day) AS year",
+        "month(order_day) AS month",
+        f"{month_label('order_day')} AS year_month",
+    )
+    ranked = totals["sales_by_product"].orderBy(*sales.best_first("product_id"))
+    return {
+        "top10_products": ranked.limit(TOP_PRODUCTS),
+        "sales_by_month": sales.summed(days, "year", "month", "year_month"),
+        "sales_by_year": sales.summed(days, "year"),
+    }
+
+
+def transform(publication: Publication, records: Records) -> None:
+    """Write cleaned products, customers and sales under ``clean``, and seven ``aggregate``s."""
+    cleaned = {
+        "clean/product": records.products.drop(POSITION),
+        "clean/customer": records.customers.drop(POSITION),
+        "clean/sales": sales.sales_lines(records.headers, records.details),
+    }
+    publication.write_all(
+        {table: publication.stamped(rows, "_transformed_at") for table, rows in cleaned.items()}
+    )
+    products = publication.read("clean/product")
+    totals = base_totals(publication.read("clean/sales"), products)
+    first = totals | {"product_margin": catalog.margins(products)}
+    publication.write_all({f"aggregate/{name}": rows for name, rows in first.items()})
+    derived = _derived_totals(written_totals(publication))
+    publication.write_all({f"aggregate/{name}": rows for name, rows in derived.items()})
+
+
+def written_totals(publication: Publication) -> dict[str, DataFrame]:
+    """The ``base_totals`` as ``transform`` wrote them."""
+    names = ("sales_by_product", "sales_by_customer", "sales_by_date")
+    return {name: publication.read(f"aggregate/{name}") for name in names}
+
+
+def load_operational(publication: Publication, records: Records) -> None:
+    """Write the four normalised tables, parents first. A row without its parent is left out."""
+
+    def load(layout: Layout, rows: DataFrame, *flags: str) -> DataFrame:
+        table = OPERATIONAL_TABLES[layout.name]
+        stamped = publication.stamped(rows.selectExpr(*layout.fields, *flags), "loaded_at")
+        publication.write(table, stamped)
+        return publication.read(table).select(*layout.key)
+
+    def load_products() -> DataFrame:
+        products = records.products
+        if "is_outlier" not in products.columns:
+            products = with_outlier_flag(materialize(products), PRODUCT.outlier_columns)
+        return load(PRODUCT, products, "is_invalid_price", "is_outlier")
+
+    def load_orders() -> DataFrame:
+        customers = load(CUSTOMER, records.customers)
+        return load(ORDER_HEADER, lookup(records.headers, customers, CUSTOMER.key, "left_semi"))
+
+    details = records.details
+    for keys in concurrently(publication.spark, lambda f: f(), (load_products, load_orders)).values():
+        details = lookup(details, keys, keys.columns, "left_semi")
+    load(ORDER_DETAIL, details)
+
+
+def write_dimensions(publication: Publication, records: Records) -> None:
+    dimensions = {
+        DIM_DATE: lambda: star.calendar(publication.spark),
+        DIM_PRODUCT: lambda: star.product_dimension(records.products),
+        DIM_CUSTOMER: lambda: star.customer_dimension(records.customers),
+    }
+    concurrently(publication.spark, lambda t: publication.write(t, dimensions[t]()), dimensions)
+
+
+def write_facts(publication: Publication, records: Records) -> dict:
+    """Write the facts of the written dimensions, by year. Returns their number and their sales."""
+    dimensions = publication.read(DIM_PRODUCT), publication.read(DIM_CUSTOMER)
+    facts = star.fact_table(*dimensions, records.headers, records.details)
+    return publication.write(
+        FACT_SALES,
+        facts.selectExpr("*", "CAST(date_key DIV 10000 AS INT) AS order_year"),
+        partition_by="order_year",
+        factsales_rows="count(*)",
+        total_sales=double(total("line_total")),
+    )
+
+
+def chart_datasets(
+    products: DataFrame, totals: Mapping[str, DataFrame], counts: DataFrame
+) -> dict[str, DataFrame]:
+    """What the dashboard reads, from stored products, ``base_totals`` and record counts."""
+    derived, buyers = _derived_totals(totals), totals["sales_by_customer"]
+    sales_charts = {
+        "sales_by_product": totals["sales_by_product"].orderBy(*sales.best_first("product_id")),
+        "top10_products": derived["top10_products"],
+        "sales_by_customer": buyers.orderBy(*sales.best_first("customer_id")).limit(TOP_CUSTOMERS),
+        "sales_by_month": derived["sales_by_month"].orderBy("year_month"),
+        "sales_by_year": derived["sales_by_year"].orderBy("year"),
+    }
+    colors = catalog.color_counts(products).orderBy(F.desc("product_count"), "color")
+    return {
+        **{name: rows.drop("line_count") for name, rows in sales_charts.items()},
+        "product_by_color": colors,
+        "list_price_dist": catalog.price_distribution(products),
+        "cost_vs_price": catalog.cost_against_price(products),
+        "data_quality_summary": kpis.quality_summary(buyers, counts),
+        "kpi_summary": kpis.dashboard_kpis(products, buyers, counts),
+    }
+
+
+def write_dashboard(publication: Publication, datasets: Mapping[str, DataFrame]) -> None:
+    """Write each dataset under ``dashboard``, and a CSV copy of that under ``dashboard_csv``."""
+
+    def write(name: str) -> None:
+        table = f"dashboard/{name}"
+        publication.write(table, datasets[name])
+        publication.write(f"dashboard_csv/{name}", publication.read(table), format="csv")
+
+    concurrently(publication.spark, write, datasets)

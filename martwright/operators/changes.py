@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from martwright.functions import named, names_where
 
@@ -10,7 +10,7 @@ NEW, UPDATED, DELETED, UNCHANGED = "NEW", "UPDATED", "DELETED", "UNCHANGED"
 STATUSES = (NEW, UPDATED, DELETED, UNCHANGED)
 
 
-def _paired(source: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
+def paired(source: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per key, the ``source`` and the ``target`` row as structs; null where a side lacks it."""
     record = "struct({})".format(", ".join(f"`{name}`" for name in target.columns))
     return source.select(*key, *named(source=record)).join(
@@ -18,7 +18,8 @@ def _paired(source: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFra
     )
 
 
-def _taken_from(side: str, columns: Sequence[str]) -> list:
+def taken_from(side: str, columns: Sequence[str]) -> list[Column]:
+    """The columns of whichever of two paired rows the expression ``side`` picks."""
     return named(**{name: f"({side}).`{name}`" for name in columns})
 
 
@@ -41,7 +42,7 @@ def capture_changes(
 
     differing = names_where({name: differs(name) for name in compared})
     return (
-        _paired(source, target, key)
+        paired(source, target, key)
         .selectExpr(
             "*", f"if(source IS NULL OR target IS NULL, NULL, {differing}) AS changed_columns"
         )
@@ -51,7 +52,7 @@ def capture_changes(
             f"WHEN changed_columns IS NULL THEN '{UNCHANGED}' ELSE '{UPDATED}' END AS cdc_status",
         )
         .select(
-            *_taken_from(f"if(cdc_status IN ('{NEW}', '{UPDATED}'), source, target)", [*types]),
+            *taken_from(f"if(cdc_status IN ('{NEW}', '{UPDATED}'), source, target)", [*types]),
             "cdc_status",
             "changed_columns",
         )
@@ -64,8 +65,8 @@ def upsert(changes: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFra
         "CASE WHEN source IS NULL THEN 'kept' WHEN target IS NULL THEN 'inserted' "
         "ELSE 'updated' END"
     )
-    return _paired(changes, target, key).select(
-        *_taken_from("coalesce(source, target)", target.columns), *named(origin=origin)
+    return paired(changes, target, key).select(
+        *taken_from("coalesce(source, target)", target.columns), *named(origin=origin)
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from martwright.functions import named
 from martwright.operators.joins import lookup
-from martwright.session import materialize
+from martwright.scratch import materialize
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

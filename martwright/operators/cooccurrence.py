@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions import named
 from martwright.operators.joins import lookup
-from martwright.session import materialize
+from martwright.scratch import materialize
 
 PAIR = ["item_a", "item_b"]
 
@@ -48,9 +48,9 @@ def _with_withheld(
 def frequent_pairs(members: DataFrame, minimum: int, tile_size: int = 256) -> DataFrame:
     """Pairs that share at least ``minimum`` baskets, from distinct ``basket``, ``item`` rows.
 
-    Returns ``item_a`` below ``item_b``, their ``together`` count and each item's own count,
-    ``baskets_a`` and ``baskets_b``. ``members`` is read several times, so it should be stored.
-    ``tile_size`` only divides the work: baskets above it count as oversized.
+    Returns ``item_a`` below ``item_b``, their ``together`` count, each item's own count as
+    ``baskets_a`` and ``baskets_b``, and their ``lift``. ``members`` is read several times, so it
+    should be stored. ``tile_size`` only divides the work: baskets above it count as oversized.
     """
     frequent = members.groupBy("item").count().where(f"count >= {minimum}")
     kept = lookup(members, frequent.select("item"), "item", "left_semi")
@@ -73,4 +73,6 @@ def frequent_pairs(members: DataFrame, minimum: int, tile_size: int = 256) -> Da
     pairs = pairs.where(f"together >= {minimum}")
     for side in "ab":
         pairs = lookup(pairs, frequent.toDF(f"item_{side}", f"baskets_{side}"), f"item_{side}")
-    return pairs.select(*PAIR, "together", "baskets_a", "baskets_b")
+    baskets = members.select("basket").distinct().count()
+    lift = f"together * {baskets}D / (CAST(baskets_a AS DOUBLE) * baskets_b) AS lift"
+    return pairs.selectExpr(*PAIR, "together", "baskets_a", "baskets_b", lift)

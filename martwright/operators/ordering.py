@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions import named
-from martwright.session import materialize
+from martwright.scratch import materialize
 
 Order = Sequence[str | Column]
 

@@ -1,5 +1,7 @@
 """From raw source rows to typed, standardised records with one row per key."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from martwright.functions.parsing import amount, timestamp
@@ -32,6 +34,15 @@ _STANDARD_FORMS = {
 }
 
 
+class Records(NamedTuple):
+    """The four sources, cleaned to one row per key."""
+
+    products: DataFrame
+    customers: DataFrame
+    headers: DataFrame
+    details: DataFrame
+
+
 def typed(raw: DataFrame, layout: Layout, **overrides: str) -> DataFrame:
     """Text trimmed, amounts and times read, unreadable ones null. Other columns pass through.
 

@@ -60,3 +60,10 @@ def find_fences(
 def outside_any(fences: Sequence[Fence]) -> str:
     """True for a row with at least one outlying value."""
     return "(" + (" OR ".join(fence.outside() for fence in fences) or "false") + ")"
+
+
+def with_outlier_flag(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``is_outlier`` to stored rows, unless validation has done so already."""
+    if "is_outlier" in rows.columns:
+        return rows
+    return rows.selectExpr("*", f"{outside_any(find_fences(rows, columns))} AS is_outlier")

@@ -1,27 +1,26 @@
 """Schema, key and outlier checks of a raw source, and the zone that each row belongs to."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from martwright.functions import all_present, named, names_where
+from martwright.functions import all_present, as_rows, named, names_where, record
 from martwright.functions.parsing import amount
 from martwright.operators.joins import lookup, stacked
 from martwright.operators.quantiles import exact_quantiles
-from martwright.plans.outliers import IQR_MULTIPLIER, Fence, find_fences, outside_any
-from martwright.session import concurrently, literal_frame, materialize
+from martwright.plans.cleaning import typed
+from martwright.plans.outliers import IQR_MULTIPLIER, find_fences, outside_any
+from martwright.scratch import materialize
+from martwright.session import concurrently, literal_frame
 from martwright.sources.layouts import LAYOUTS, POSITION, Layout, source_fields
 
 VALID, INVALID, DUPLICATES, OUTLIERS = "valid", "invalid", "duplicates", "outliers"
 
-COUNTS = (
-    "total_records",
-    "invalid_records",
-    "duplicate_records",
-    "valid_records",
-    "outlier_records",
+_FENCE_MEASURES = ("q1", "q3", "iqr", "lower_bound", "upper_bound")
+_FENCE_REPORT = (
+    "source_name string, column_name string, value_count bigint, q1 double, q3 double, "
+    "iqr double, lower_bound double, upper_bound double, outlier_count bigint"
 )
 
 
@@ -41,45 +40,36 @@ def check_schema(raw: DataFrame, layout: Layout) -> SchemaCheck:
     return SchemaCheck(missing, extra, passed=not set(missing) & set(layout.required))
 
 
-def quarantine_reason(layout: Layout) -> str:
-    """Why a row is in its ``zone``; null for a valid one."""
-    key = ", ".join(layout.key)
-    return (
-        f"CASE zone WHEN '{INVALID}' THEN 'NULL in key column(s): {key}' "
-        f"WHEN '{DUPLICATES}' THEN 'Duplicate key: {key}' "
-        f"WHEN '{OUTLIERS}' THEN 'Outside the interquartile fences' END"
-    )
-
-
-def key_summary(raw: DataFrame, layout: Layout, *carried: str) -> DataFrame:
-    """Per key value, nulls included: its ``copies`` and its first row's position and amounts.
+def key_summary(raw: DataFrame, layout: Layout, carried: Collection[str] = ()) -> DataFrame:
+    """Per key value, nulls included: its ``copies``, and its first row's position.
 
-    Every count and quartile follows from this one narrow aggregate.
+    Those of the ``carried`` fields that the source has come along from the first row, typed.
+    Every record count follows from this one narrow aggregate.
     """
-    columns = [name for name in carried if name not in layout.key]
-    amounts = named(**{name: amount(name) for name in layout.outlier_columns})
-    firsts = {name: f"min_by({name}, {POSITION})" for name in (*layout.outlier_columns, *columns)}
-    return (
-        raw.select(POSITION, *layout.key, *columns, *amounts)
-        .groupBy(*layout.key)
-        .agg(*named(copies="count(*)", **{POSITION: f"min({POSITION})"}, **firsts))
-    )
+    fields = [name for name in layout.fields if name in carried and name not in layout.key]
+    firsts = {name: f"min_by({name}, {POSITION})" for name in (POSITION, *fields)}
+    rows = typed(raw.select(POSITION, *layout.key, *fields), layout)
+    return rows.groupBy(*layout.key).agg(*named(copies="count(*)", **firsts))
 
 
 def with_zone(raw: DataFrame, layout: Layout, keys: DataFrame | None = None) -> DataFrame:
-    """Add each row's ``zone`` and, for duplicates, the ``kept_line_no`` of its key's first row.
+    """Add each row's ``zone``, the ``reason`` for it and, for duplicates, the ``kept_line_no``.
 
-    Only keys that repeat are joined back, and they are few enough to broadcast in most exports.
+    Only keys that repeat are joined back, and in most exports Spark finds them few enough to
+    broadcast, so that the wide rows are never shuffled.
     """
     keys = key_summary(raw, layout) if keys is None else keys
-    repeated = keys.where(f"copies > 1 AND {all_present(layout.key)}")
-    firsts = repeated.selectExpr(*layout.key, f"{POSITION} AS _first")
+    keyed, key_names = all_present(layout.key), ", ".join(layout.key)
+    firsts = keys.where(f"copies > 1 AND {keyed}").selectExpr(*layout.key, f"{POSITION} AS _first")
+    repeat = f"{POSITION} > _first"
     return lookup(raw, firsts, layout.key, "left").select(
         *raw.columns,
         *named(
-            zone=f"CASE WHEN NOT {all_present(layout.key)} THEN '{INVALID}' "
-            f"WHEN {POSITION} > _first THEN '{DUPLICATES}' ELSE '{VALID}' END",
-            kept_line_no=f"if({POSITION} > _first, _first, NULL)",
+            zone=f"CASE WHEN NOT {keyed} THEN '{INVALID}' WHEN {repeat} THEN '{DUPLICATES}' "
+            f"ELSE '{VALID}' END",
+            reason=f"CASE WHEN NOT {keyed} THEN 'NULL in key column(s): {key_names}' "
+            f"WHEN {repeat} THEN 'Duplicate key: {key_names}' END",
+            kept_line_no=f"if({repeat}, _first, NULL)",
         ),
     )
 
@@ -88,13 +78,14 @@ def quarantined(raw: DataFrame, layout: Layout) -> DataFrame:
     """The position, key, zone and reason of every row that is held back."""
     key_id, key_line_id = (*layout.key, "CAST(NULL AS BIGINT)")[:2]
     rows = with_zone(raw.select(POSITION, *layout.key), layout).where(f"zone != '{VALID}'")
-    return rows.select(
-        *named(source_name=f"'{layout.name}'"),
+    return rows.selectExpr(
+        f"'{layout.name}' AS source_name",
         POSITION,
         "zone",
-        *named(key_id=key_id, key_line_id=key_line_id),
+        f"{key_id} AS key_id",
+        f"{key_line_id} AS key_line_id",
         "kept_line_no",
-        *named(reason=quarantine_reason(layout)),
+        "reason",
     )
 
 
@@ -102,34 +93,30 @@ class SourceCheck:
     """The key and outlier findings of one raw source.
 
     Making one runs the passes that find the fences, if the source has outlier columns.
+    ``first_rows`` holds the key, position, outlier columns and ``carried`` fields of valid rows.
     """
 
     def __init__(
         self,
         raw: DataFrame,
         layout: Layout,
-        carried: Iterable[str] = (),
+        carried: Collection[str] = (),
         multiplier: float = IQR_MULTIPLIER,
-        quantiles=exact_quantiles,
+        quantiles: Callable = exact_quantiles,
     ):
         self.raw, self.layout = raw, layout
-        keys = key_summary(raw, layout, *carried)
+        keys = key_summary(raw, layout, (*layout.outlier_columns, *carried))
         self._keys = materialize(keys) if layout.outlier_columns else keys
-        self.fences: list[Fence] = find_fences(
-            self.first_rows, layout.outlier_columns, multiplier, quantiles
-        )
-
-    @cached_property
-    def first_rows(self) -> DataFrame:
-        """Key, position, outlier columns and ``carried`` raw fields of each key's first row."""
-        return self._keys.where(all_present(self.layout.key))
+        self._name = f"'{layout.name}'"
+        self.first_rows = self._keys.where(all_present(layout.key))
+        self.fences = find_fences(self.first_rows, layout.outlier_columns, multiplier, quantiles)
 
     def counts(self) -> DataFrame:
-        """One row: ``source_name`` and the ``COUNTS``. Outliers are also counted as valid."""
+        """One row of record counts. Outliers are also counted as valid."""
         keyed = all_present(self.layout.key)
         return self._keys.agg(
             *named(
-                source_name=f"'{self.layout.name}'",
+                source_name=self._name,
                 total_records="coalesce(sum(copies), 0)",
                 invalid_records=f"coalesce(sum(copies) FILTER (WHERE NOT {keyed}), 0)",
                 duplicate_records=f"coalesce(sum(copies - 1) FILTER (WHERE {keyed}), 0)",
@@ -142,42 +129,41 @@ class SourceCheck:
         """The first rows with an outlying value; ``outlier_columns`` names the columns."""
         columns = names_where({fence.column: fence.outside() for fence in self.fences})
         return self.first_rows.where(outside_any(self.fences)).select(
-            "*", *named(source_name=f"'{self.layout.name}'", outlier_columns=columns)
+            "*", *named(source_name=self._name, outlier_columns=columns)
         )
 
     def fence_report(self) -> DataFrame:
         """One row per fence, with the exact number of values outside it."""
-        measures = ("q1", "q3", "iqr", "lower_bound", "upper_bound")
-        rows = [
-            f"named_struct('source_name', '{self.layout.name}', 'column_name', '{fence.column}', "
-            f"'value_count', {fence.value_count}L, "
-            + "".join(f"'{name}', {float(getattr(fence, name))!r}D, " for name in measures)
-            + f"'outlier_count', count_if({fence.outside()}))"
-            for fence in self.fences
-        ]
-        if not rows:
-            columns = ", ".join(f"{name} double" for name in measures)
-            return literal_frame(
-                self.raw.sparkSession,
-                [],
-                "source_name string, column_name string, value_count bigint, "
-                f"{columns}, outlier_count bigint",
+        if not self.fences:
+            return literal_frame(self.raw.sparkSession, [], _FENCE_REPORT)
+        rows = (
+            record(
+                source_name=self._name,
+                column_name=f"'{fence.column}'",
+                value_count=f"{fence.value_count}L",
+                **{name: f"{float(getattr(fence, name))!r}D" for name in _FENCE_MEASURES},
+                outlier_count=f"count_if({fence.outside()})",
             )
-        report = self.first_rows.agg(*named(fences=f"array({', '.join(rows)})"))
-        return report.selectExpr("inline(fences)")
+            for fence in self.fences
+        )
+        return self.first_rows.selectExpr(as_rows(rows))
 
     def zones(self) -> DataFrame:
         """Every raw row with ``zone``, ``reason``, ``kept_line_no`` and ``is_outlier``.
 
         Outliers stay in the valid zone and appear a second time in the outlier zone.
         """
-        rows = with_zone(self.raw, self.layout, self._keys)
         outside = " OR ".join(fence.outside(amount(fence.column)) for fence in self.fences)
-        flagged = rows.selectExpr("*", f"zone = '{VALID}' AND ({outside or 'false'}) AS is_outlier")
-        return flagged.selectExpr(
-            "* EXCEPT (zone)",
-            f"explode(if(is_outlier, array(zone, '{OUTLIERS}'), array(zone))) AS zone",
-        ).selectExpr("*", f"{quarantine_reason(self.layout)} AS reason")
+        reason = f"if(zone = '{OUTLIERS}', 'Outside the interquartile fences', reason)"
+        return (
+            with_zone(self.raw, self.layout, self._keys)
+            .selectExpr("*", f"zone = '{VALID}' AND ({outside or 'false'}) AS is_outlier")
+            .selectExpr(
+                "* EXCEPT (zone)",
+                f"explode(if(is_outlier, array(zone, '{OUTLIERS}'), array(zone))) AS zone",
+            )
+            .selectExpr("* EXCEPT (reason)", f"{reason} AS reason")
+        )
 
 
 def check_sources(raw: Mapping[str, DataFrame], **options) -> dict[str, SourceCheck]:
@@ -187,5 +173,5 @@ def check_sources(raw: Mapping[str, DataFrame], **options) -> dict[str, SourceCh
 
 
 def record_counts(checks: Mapping[str, SourceCheck]) -> DataFrame:
-    """The ``COUNTS`` of every checked source."""
+    """The record counts of every checked source."""
     return stacked(check.counts() for check in checks.values())

@@ -1,10 +1,8 @@
-"""Session settings, the shared scratch folder and concurrent job submission."""
+"""Session settings and concurrent job submission."""
 
-import tempfile
-import threading
-import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -13,28 +11,25 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from pyspark.util import inheritable_thread_target
 
-from martwright.sources.files import Folder
-
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-
 # Lets adaptive execution split a hot join key even when the next step groups by that key.
 RUNTIME_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
-# Recording a Python call site for every column expression triples the time to build a plan.
 STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Recording a Python call site for every column expression slows down planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One refresh generates several times more classes than the default of 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-_shared_folder_lock = threading.Lock()
 
-
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None):
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session for mart jobs. Without ``master``, the one given to spark-submit is used."""
     builder = SparkSession.builder.appName("martwright")
     if master:
@@ -51,40 +46,6 @@ def apply_defaults(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
-
-    Only a single-machine session may leave it unset, and then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    with _shared_folder_lock:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-        if folder:
-            return folder.rstrip("/")
-        if context.master != "local" and not context.master.startswith("local["):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder shared by all executors")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="martwright-"))
-        return context.getCheckpointDir()
-
-
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
-
-
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into a scratch table and read it back.
-
-    The copy outlives any executor, has a known size for join planning and lets each later pass
-    read only its columns. It is removed when the application ends.
-    """
-    spark = frame.sparkSession
-    path = scratch_path(spark, "scratch")
-    frame.write.parquet(path)
-    Folder(spark, path).remove_at_exit()
-    return spark.read.schema(frame.schema).parquet(path)
-
-
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """A few rows of settings or metrics as a local relation, which needs no Python workers."""
     schema = StructType.fromDDL(columns)
@@ -100,6 +61,11 @@ def concurrently(
     Waits for all of them, then raises the first failure if there was one.
     """
     keys = list(keys)
-    with ThreadPoolExecutor(max_workers=max(len(keys), 1)) as pool:
-        pending = {key: pool.submit(inheritable_thread_target(spark)(action), key) for key in keys}
+    if len(keys) < 2:
+        return {key: action(key) for key in keys}
+    with ThreadPoolExecutor(max_workers=len(keys)) as pool:
+        pending = {
+            key: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), key)
+            for key in keys
+        }
     return {key: future.result() for key, future in pending.items()}

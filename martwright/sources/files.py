@@ -1,10 +1,14 @@
 """Small metadata files on any file system that Spark can write to."""
 
 import json
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
+# HDFS refuses to rename onto an existing file. Other file systems need the threads to take turns.
+_rename_lock = threading.Lock()
+
 
 class Folder:
     """A folder addressed through Hadoop, so local paths, HDFS and object stores all work."""
@@ -45,17 +49,27 @@ class Folder:
             stream.write(json.dumps(document, default=str).encode())
         finally:
             stream.close()
-        if not self._fs.exists(final) and self._fs.rename(draft, final):
-            return True
+        with _rename_lock:
+            if not self._fs.exists(final) and self._fs.rename(draft, final):
+                return True
         self._fs.delete(draft, False)
         if not self._fs.exists(final):
             raise OSError(f"Could not create {self.path}/{name}")
         return False
 
-    def remove_at_exit(self) -> None:
-        """Have a scratch folder made by this application removed when the application ends."""
+
+class ScratchFolder(Folder):
+    """A new, uniquely named folder. It is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/martwright-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._root)
         self._fs.deleteOnExit(self._root)
 
+    def remove(self) -> None:
+        self._fs.delete(self._root, True)
+        self._fs.cancelDeleteOnExit(self._root)
+
 
 class Journal:
     """JSON documents numbered from 1. None is ever changed; the newest one counts."""
@@ -70,6 +84,15 @@ class Journal:
     def read(self, number: int):
         return self._folder.read_json(f"{number:010d}.json")
 
+    def latest(self):
+        """The newest document, None if there is none."""
+        number = self.newest()
+        return self.read(number) if number else None
+
     def add(self, number: int, document) -> bool:
         """Store a document. False if another writer took that number first."""
         return self._folder.create_json(f"{number:010d}.json", document)
+
+    def append(self, document) -> None:
+        while not self.add(self.newest() + 1, document):
+            continue

@@ -1,11 +1,13 @@
 """A folder of input tables, each read under its declared schema."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.session import apply_defaults, concurrently
 from martwright.sources import logs, tsv
 from martwright.sources.files import Folder
-from martwright.sources.layouts import LAYOUTS, Layout, snake_cased
+from martwright.sources.layouts import LAYOUTS, Layout, conform, snake_cased
 
 _REQUEST = "request_id bigint, submitted_at timestamp_ntz, action string"
 
@@ -50,16 +52,21 @@ class InputFolder:
     """Tables named ``<table>.parquet``; each may be one file or a folder of files.
 
     Sources may instead be tab-separated ``src_<source>.tsv``, the run history and the audit log
-    JSON arrays, and the run log a text file ``run_log.log``.
+    JSON arrays, and the run log a text file ``run_log.log``. ``exports`` gives sources, by name,
+    a tab-separated file or folder that lies elsewhere or is called otherwise.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, exports: Mapping[str, str] | None = None):
         apply_defaults(spark)
         self.spark = spark
         self._folder = Folder(spark, path)
+        self._exports = {f"src_{name}": str(path) for name, path in (exports or {}).items()}
 
     def locate(self, table: str) -> str | None:
-        """The path of a table, None if the folder does not hold it."""
+        """The path of a table, None if it is missing."""
+        if table in self._exports:
+            path = self._exports[table]
+            return path if Folder(self.spark, path).exists() else None
         for suffix in filter(None, ("parquet", _EXPORT_SUFFIXES.get(table))):
             if self._folder.exists(f"{table}.{suffix}"):
                 return f"{self._folder.path}/{table}.{suffix}"
@@ -68,7 +75,8 @@ class InputFolder:
     def _path(self, table: str) -> str:
         path = self.locate(table)
         if path is None:
-            raise FileNotFoundError(f"No table {table} in {self._folder.path}")
+            where = self._exports.get(table, self._folder.path)
+            raise FileNotFoundError(f"No table {table} at {where}")
         return path
 
     def read(self, table: str) -> DataFrame:
@@ -81,7 +89,8 @@ class InputFolder:
             return logs.read_audit_log(self.spark, path)
         if table == "run_log":
             return tsv.read_lines(self.spark, path).drop("file_name")
-        return self.delivered(LAYOUTS[table.removeprefix("src_")]).drop("_source_file")
+        layout = LAYOUTS[table.removeprefix("src_")]
+        return conform(self.delivered(layout).drop("_source_file"), layout)
 
     def source(self, layout: Layout) -> DataFrame:
         """One source's raw rows."""
@@ -91,13 +100,20 @@ class InputFolder:
         """The raw rows of the given sources by name, of all four by default."""
         return {layout.name: self.source(layout) for layout in layouts or LAYOUTS.values()}
 
+    def export_lines(self, layout: Layout) -> DataFrame | None:
+        """The classified lines of a tab-separated source, None for one that comes as Parquet."""
+        path = self._path(f"src_{layout.name}")
+        if path.endswith(".parquet"):
+            return None
+        return tsv.classify_lines(tsv.read_export_lines(self.spark, path, layout))
+
     def delivered(self, layout: Layout) -> DataFrame:
         """A source with the columns it really has, plus ``_source_file``, for staging."""
-        path = self._path(f"src_{layout.name}")
-        if path.endswith(".tsv"):
-            return tsv.raw_rows(tsv.read_export_lines(self.spark, path, layout), layout)
-        rows = self.spark.read.parquet(path).selectExpr("*", "_metadata.file_path AS _source_file")
-        return snake_cased(rows)
+        lines = self.export_lines(layout)
+        if lines is not None:
+            return tsv.raw_rows(lines, layout)
+        rows = self.spark.read.parquet(self._path(f"src_{layout.name}"))
+        return snake_cased(rows.selectExpr("*", "_metadata.file_path AS _source_file"))
 
     def all_delivered(self) -> dict[str, DataFrame]:
         return concurrently(self.spark, lambda name: self.delivered(LAYOUTS[name]), LAYOUTS)

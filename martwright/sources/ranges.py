@@ -1,0 +1,72 @@
+"""Tables partitioned by ranges of an id, so that a merge rewrites only the ranges it touches.
+
+Ids are handed out in rising order, so a batch of new and recently corrected rows falls into few
+ranges and the bulk of a table is neither read nor written.
+"""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+
+from martwright.session import concurrently
+from martwright.sources.store import Publication, Store
+
+# Read when a store's first table is partitioned, and fixed for that store from then on.
+WIDTH_SETTING = "spark.martwright.idRangeWidth"
+DEFAULT_WIDTH = 65_536
+
+# Ranges wrap around, which bounds the number of partitions however sparse the ids are.
+RANGE_COUNT = 4096
+RANGE = "id_range"
+
+# Up to this many ranges, letting every task write a file to each is cheaper than a shuffle.
+_FEW_RANGES = 4
+
+
+class IdRanges:
+    """The ranges that a batch of ``changes`` falls into, or all ranges if none is given."""
+
+    def __init__(
+        self,
+        publication: Publication,
+        id_column: str,
+        changes: DataFrame | None = None,
+        width: int | None = None,
+    ):
+        if width is None:
+            configured = int(publication.spark.conf.get(WIDTH_SETTING, str(DEFAULT_WIDTH)))
+            width = publication.state.setdefault("id_range_width", configured)
+        number = f"pmod(coalesce({id_column}, 0) DIV {width}, {RANGE_COUNT})"
+        self._range = f"CAST({number} AS INT) AS {RANGE}"
+        self._publication = publication
+        self._touched = range(RANGE_COUNT)
+        if changes is not None:
+            self._touched = [row[0] for row in changes.selectExpr(self._range).distinct().collect()]
+
+    def read(self, table: str) -> DataFrame:
+        return self._publication.read(table, self._touched).drop(RANGE)
+
+    def read_or_empty(self, table: str, like: DataFrame) -> DataFrame:
+        """As ``read``, but a table that is not there yet is empty, with the columns of ``like``."""
+        return self.read(table) if table in self._publication else like.limit(0)
+
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Make ``rows`` the new content of these ranges."""
+        self._publication.append(table, self._partitioned(rows), RANGE, replacing=self._touched)
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        self._publication.append(table, self._partitioned(rows), RANGE)
+
+    def _partitioned(self, rows: DataFrame) -> DataFrame:
+        """Unlike a repartition, the rebalance hint splits a large range over several tasks."""
+        ranged = rows.selectExpr("*", self._range)
+        return ranged if len(self._touched) <= _FEW_RANGES else ranged.hint("rebalance", RANGE)
+
+
+def seed(store: Store, id_column: str, tables: Mapping[str, DataFrame]) -> None:
+    """Publish the first version of those tables that the store does not have yet."""
+    missing = tables.keys() - store.snapshot().tables.keys()
+    if missing:
+        with store.publishing() as publication:
+            ranges = IdRanges(publication, id_column)
+            concurrently(store.spark, lambda table: ranges.replace(table, tables[table]), missing)

@@ -6,13 +6,16 @@ failed job leaves the published version as it was and every earlier version stay
 """
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from martwright.functions import named
-from martwright.session import literal_frame
+from martwright.functions.dates import time_literal, utc_now
+from martwright.scratch import scratch_scope
+from martwright.session import apply_defaults, concurrently, literal_frame
 from martwright.sources.files import Folder, Journal
 
 # Quoting per RFC 4180, and no trimming, so that a CSV table holds the same values as Parquet.
@@ -58,6 +61,10 @@ class Snapshot:
     tables: dict[str, TableFiles] = field(default_factory=dict)
     state: dict = field(default_factory=dict)
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.store.spark
+
     def __contains__(self, table: str) -> bool:
         return table in self.tables
 
@@ -71,18 +78,15 @@ class Snapshot:
 
     def read(self, table: str, partitions: Collection | None = None) -> DataFrame:
         """A table, or only the given values of its partition column."""
-        paths, files, spark = self.paths(table, partitions), self.tables[table], self.store.spark
+        paths, files = self.paths(table, partitions), self.tables[table]
         schema = ", ".join(f"`{name}` {data_type}" for name, data_type in files.columns.items())
         if not paths:
-            return literal_frame(spark, [], schema)
-        reader = spark.read.format(files.format).schema(schema)
+            return literal_frame(self.spark, [], schema)
+        reader = self.spark.read.format(files.format).schema(schema)
         if not files.partition_by:
             return reader.load(paths, **_READ_OPTIONS[files.format])
-        return reader.load(paths, basePath=f"{self.store.root}/{table}").select(*files.columns)
-
-    def manifest(self) -> dict:
-        tables = {name: asdict(files) for name, files in self.tables.items()}
-        return {"run_id": self.run_id, "tables": tables, "state": self.state}
+        rows = reader.load(paths, basePath=f"{self.store.root}/{table}")
+        return rows.selectExpr(*(f"`{name}`" for name in files.columns))
 
 
 class Publication(Snapshot):
@@ -90,8 +94,13 @@ class Publication(Snapshot):
 
     def __init__(self, base: Snapshot, run_id: str):
         super().__init__(base.store, base.version, run_id, dict(base.tables), dict(base.state))
+        self.started_at = utc_now()
         self._base = base
 
+    def stamped(self, rows: DataFrame, column: str) -> DataFrame:
+        """The rows with this run's processing time, which is the same in all of its tables."""
+        return rows.selectExpr("*", f"{time_literal(self.started_at)} AS {column}")
+
     def write(
         self,
         table: str,
@@ -100,83 +109,98 @@ class Publication(Snapshot):
         format: str = "parquet",
         **metrics: str,
     ) -> dict:
-        """Replace a table. ``metrics`` are aggregates to measure on the way out, at no extra scan."""
+        """Replace a table. ``metrics`` are aggregates measured on the way out, without a scan."""
         observation = Observation()
-        if metrics:
-            rows = rows.observe(observation, *named(**metrics))
-        self._save(table, rows, partition_by, format, keep=[])
-        return observation.get if metrics else {}
-
-    def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        kept = self.tables[table].folders if table in self else []
-        self._save(table, rows, partition_by, "parquet", kept)
-
-    def replace_partitions(
-        self, table: str, rows: DataFrame, partition_by: str, partitions: Collection
-    ) -> None:
-        """Swap the given partitions for ``rows``. The files of all others are left alone."""
-        kept = []
-        if table in self:
-            replaced = set(self.tables[table].folders_of(partitions))
-            kept = [folder for folder in self.tables[table].folders if folder not in replaced]
-        self._save(table, rows, partition_by, "parquet", kept)
-
-    def _save(self, table, rows, partition_by, format, keep) -> None:
+        measured = rows.observe(observation, *named(**metrics)) if metrics else rows
         folder = f"write_id=w{uuid.uuid4().hex[:16]}"
         path = f"{self.store.root}/{table}/{folder}"
-        rows.write.save(path, format, partitionBy=partition_by, **_WRITE_OPTIONS[format])
-        written = [folder]
+        measured.write.save(path, format, partitionBy=partition_by, **_WRITE_OPTIONS[format])
+        folders = [folder]
         if partition_by:
-            partitions = Folder(self.store.spark, path).names(f"{partition_by}=*")
-            written = [f"{folder}/{partition}" for partition in partitions]
-        self.tables[table] = TableFiles(dict(rows.dtypes), [*keep, *written], format, partition_by)
+            partitions = Folder(self.spark, path).names(f"{partition_by}=*")
+            folders = [f"{folder}/{partition}" for partition in partitions]
+        self.tables[table] = TableFiles(dict(rows.dtypes), folders, format, partition_by)
+        return observation.get if metrics else {}
+
+    def write_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace several unpartitioned tables side by side."""
+        concurrently(self.spark, lambda table: self.write(table, tables[table]), tables)
+
+    def append(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        replacing: Collection = (),
+        **metrics: str,
+    ) -> dict:
+        """Add rows, in place of the partitions in ``replacing``. Other files are left alone."""
+        earlier = self.tables.get(table)
+        measured = self.write(table, rows, partition_by, **metrics)
+        if earlier:
+            replaced = set(earlier.folders_of(replacing))
+            self.tables[table].folders[:0] = (f for f in earlier.folders if f not in replaced)
+        return measured
 
     def written(self) -> dict[str, TableFiles]:
-        """The tables that differ from the version this publication started from."""
+        """The tables that are written but not yet committed."""
         return _changed(self._base.tables, self.tables)
 
+    def include(self, other: "Publication") -> None:
+        """Take over the tables that another publication wrote, to commit them with this one's."""
+        tables = other.written()
+        _refuse_clashes(tables, other._base.tables, self._base.tables)
+        self.tables.update(tables)
+
     def commit(self) -> Snapshot:
-        """Publish everything at once, on top of whatever other jobs published in the meantime."""
+        """Publish all writes at once, on top of whatever other jobs published in the meantime."""
         tables, state = self.written(), _changed(self._base.state, self.state)
         while True:
             newest = self.store.snapshot()
-            clashes = (tables.keys() & _changed(self._base.tables, newest.tables).keys()) | (
-                state.keys() & _changed(self._base.state, newest.state).keys()
-            )
-            if clashes:
-                raise ConcurrentPublication(f"Published by another run meanwhile: {sorted(clashes)}")
-            published = Snapshot(
-                self.store,
-                newest.version + 1,
-                self.run_id,
-                newest.tables | tables,
-                newest.state | state,
-            )
-            if self.store.manifests.add(published.version, published.manifest()):
-                return published
+            _refuse_clashes(tables, self._base.tables, newest.tables)
+            _refuse_clashes(state, self._base.state, newest.state)
+            merged = newest.tables | tables, newest.state | state
+            published = Snapshot(self.store, newest.version + 1, self.run_id, *merged)
+            if self.store.add_version(published):
+                break
+        self.version = published.version
+        self._base = Snapshot(self.store, tables=dict(self.tables), state=dict(self.state))
+        return published
 
 
 def _changed(before: dict, after: dict) -> dict:
     return {name: value for name, value in dict(after).items() if before.get(name) != value}
 
 
+def _refuse_clashes(own: dict, before: dict, after: dict) -> None:
+    if clashes := own.keys() & _changed(before, after).keys():
+        raise ConcurrentPublication(f"Published by another run meanwhile: {sorted(clashes)}")
+
+
 class Store:
     """A folder of versioned tables on shared storage."""
 
     def __init__(self, spark: SparkSession, root: str):
+        apply_defaults(spark)
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self.manifests = Journal(spark, f"{self.root}/manifests")
+        self._manifests = Journal(spark, f"{self.root}/manifests")
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The newest version, or an earlier one. Version 0 is the empty store."""
-        version = self.manifests.newest() if version is None else version
+        version = self._manifests.newest() if version is None else version
         if version == 0:
             return Snapshot(self)
-        manifest = self.manifests.read(version)
+        manifest = self._manifests.read(version)
         tables = {name: TableFiles(**files) for name, files in manifest["tables"].items()}
         return Snapshot(self, version, manifest["run_id"], tables, manifest["state"])
 
+    def add_version(self, snapshot: Snapshot) -> bool:
+        """Store a manifest. False if another job took that version number first."""
+        tables = {name: asdict(files) for name, files in snapshot.tables.items()}
+        manifest = {"run_id": snapshot.run_id, "tables": tables, "state": snapshot.state}
+        return self._manifests.add(snapshot.version, manifest)
+
     def read(self, table: str) -> DataFrame:
         """The newest version of one table. Take a ``snapshot`` to read several consistently."""
         return self.snapshot().read(table)
@@ -184,9 +208,10 @@ class Store:
     def begin(self, run_id: str | None = None) -> Publication:
         return Publication(self.snapshot(), run_id or new_run_id())
 
-    def seed(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Publish the first version of a table, unless the store has one."""
-        publication = self.begin()
-        if table not in publication:
-            publication.write(table, rows, partition_by)
-            publication.commit()
+    @contextmanager
+    def publishing(self, run_id: str | None = None) -> Iterator[Publication]:
+        """Publish what the block writes if it ends without an error, and free its scratch."""
+        publication = self.begin(run_id)
+        with scratch_scope(self.spark):
+            yield publication
+        publication.commit()

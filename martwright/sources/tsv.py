@@ -1,9 +1,11 @@
 """Headerless tab-separated exports.
 
 Files are read as plain lines rather than as CSV: every tab separates fields, quotes are ordinary
-characters, and a line with the wrong number of fields has to be told apart from a short one.
+characters, and a line with too many fields has to be told apart from a short one.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -46,6 +48,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_export_lines(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    """The lines of one source's file or folder, with their ``source_name``."""
+    return read_lines(spark, path).selectExpr("*", f"'{layout.name}' AS source_name")
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Keep the lines of known sources (``source_name``) and decide what becomes of each.
 
@@ -53,52 +60,46 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     are blank, lines with too many fields are rejected, and all others are staged.
     """
 
-    def per_source(value) -> str:
+    def per_source(value: Callable[[Layout], object]) -> str:
         cases = " ".join(f"WHEN '{name}' THEN {value(layout)}" for name, layout in LAYOUTS.items())
         return f"CASE source_name {cases} END"
 
     def keyless(layout: Layout) -> str:
-        return " OR ".join(f"{integer(field_text(layout, key))} IS NULL" for key in layout.key)
-
-    return (
-        lines.where(F.col("source_name").isin(*LAYOUTS))
-        .select("*", *named(fields=r"split(line, '\t', -1)"))
-        .select(
-            "*",
-            *named(
-                field_count="size(fields)",
-                expected_fields=per_source(lambda layout: len(layout.fields)),
-                keyless=per_source(keyless),
-            ),
-        )
-        .selectExpr(
-            "*",
-            f"CASE WHEN line = '' THEN '{BLANK}' WHEN field_count > expected_fields "
-            f"THEN '{REJECTED}' ELSE '{STAGED}' END AS outcome",
-        )
-    )
-
+        return " OR ".join(f"{integer(_field(layout, key))} IS NULL" for key in layout.key)
 
-def field_text(layout: Layout, field: str) -> str:
-    """One field of a classified line; null if it is empty or the line ends before it."""
-    return f"nullif(get(fields, {list(layout.fields).index(field)}), '')"
+    # Tabs are counted without splitting, so that a filter on the outcome stays cheap.
+    shape = named(
+        fields=r"split(line, '\t', -1)",
+        field_count=r"octet_length(line) - octet_length(replace(line, '\t')) + 1",
+        expected_fields=per_source(lambda layout: len(layout.fields)),
+    )
+    verdict = named(
+        keyless=per_source(keyless),
+        outcome=f"CASE WHEN line = '' THEN '{BLANK}' WHEN field_count > expected_fields "
+        f"THEN '{REJECTED}' ELSE '{STAGED}' END",
+    )
+    known = lines.where(F.col("source_name").isin(*LAYOUTS))
+    return known.select("*", *shape).select("*", *verdict)
 
 
-def staged_lines(classified: DataFrame, layout: Layout) -> DataFrame:
-    return classified.where(f"source_name = '{layout.name}' AND outcome = '{STAGED}'")
+def _field(layout: Layout, field: str) -> str:
+    """One field of a classified line; null if the line ends before it."""
+    return f"get(fields, {list(layout.fields).index(field)})"
 
 
 def raw_rows(classified: DataFrame, layout: Layout, *keep: str) -> DataFrame:
-    """One source's staged lines as raw rows, followed by the ``keep`` expressions."""
+    """One source's staged lines as raw rows, followed by the ``keep`` columns.
+
+    Empty fields are null, and all whole numbers are read as bigint.
+    """
 
     def value(field: str, kind: str) -> str:
-        text = field_text(layout, field)
-        return integer(text, kind) if kind in (ID, INT) else text
+        text = _field(layout, field)
+        return integer(text) if kind in (ID, INT) else f"nullif({text}, '')"
 
     fields = [f"{value(field, kind)} AS `{field}`" for field, kind in layout.fields.items()]
-    return staged_lines(classified, layout).selectExpr(
-        POSITION, *fields, "file_name AS _source_file", *keep
-    )
+    staged = classified.where(f"source_name = '{layout.name}' AND outcome = '{STAGED}'")
+    return staged.selectExpr(POSITION, *fields, "file_name AS _source_file", *keep)
 
 
 def rejected_lines(classified: DataFrame, *keep: str) -> DataFrame:
@@ -106,8 +107,3 @@ def rejected_lines(classified: DataFrame, *keep: str) -> DataFrame:
     return classified.where(f"outcome = '{REJECTED}'").selectExpr(
         POSITION, "source_name", "file_name", "line", f"'{TOO_MANY_FIELDS}' AS reason", *keep
     )
-
-
-def read_export_lines(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """The classified lines of one source's file or folder."""
-    return classify_lines(read_lines(spark, path).withColumn("source_name", F.lit(layout.name)))

@@ -42,9 +42,10 @@ def _conclude(mart: Mart, run: Run) -> int:
     for name, value in run.figures.items():
         print(f"  {name}: {value}")
     if not run.succeeded:
-        print(f"  stopped in {run.stage}: {run.error_message}")
+        print(f"  stopped in {run.failed_stage}: {run.error_message}")
         return 1
-    print(f"  database: {database.export(mart.snapshot(), database.Database.configured(mart.spark))}")
+    exported = database.export(mart.snapshot(), database.Database.configured(mart.spark))
+    print(f"  database: {exported}")
     return 0
 
 
@@ -87,6 +88,12 @@ def _show(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Query a mart in Spark SQL, where a table such as star/fact_sales is star_fact_sales."""
+    Mart(spark, options.mart).snapshot(options.version).create_views()
+    return _deliver(spark.sql(options.statement), options)
+
+
 def _parameters(query: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(query).parameters.values())[2:]
 
@@ -114,9 +121,10 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="the Spark master, if spark-submit does not name one")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    folder, mart, result = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    folder, mart, version, result = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     folder.add_argument("folder", help="the folder of input tables")
     mart.add_argument("mart", help="the folder of the mart")
+    version.add_argument("--version", type=int, help="an earlier version of the mart")
     result.add_argument("--output", help="write the result as Parquet to this new folder")
     result.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
 
@@ -140,9 +148,8 @@ def _parser() -> argparse.ArgumentParser:
     job(_replay, mart).add_argument("run_id")
     job(_ingest, mart, result).add_argument("export", nargs="+", **export)
     job(_history, mart, result)
-    show = job(_show, mart, result)
-    show.add_argument("table", nargs="?")
-    show.add_argument("--version", type=int, help="an earlier version of the mart")
+    job(_show, mart, version, result).add_argument("table", nargs="?")
+    job(_sql, mart, version, result).add_argument("statement")
 
     names = job(_run).add_subparsers(dest="query", required=True, metavar="QUERY")
     for name, query in all_queries().items():

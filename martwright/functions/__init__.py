@@ -1,36 +1 @@
-"""Scalar expressions.
-
-Helpers take and return Spark SQL text, so they nest freely and a whole expression reaches the
-JVM in one call rather than one per operator. ``named`` turns such text into columns.
-"""
-
-from collections.abc import Iterable
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-
-def named(**expressions: str) -> list[Column]:
-    """One column per keyword: the SQL expression under that name."""
-    return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
-
-
-def record(**fields: str) -> str:
-    """A struct with one field per keyword."""
-    return "struct(" + ", ".join(f"{sql} AS `{name}`" for name, sql in fields.items()) + ")"
-
-
-def as_rows(records: Iterable[str]) -> str:
-    """A generator that turns each of the structs into a row."""
-    return f"inline(array({', '.join(records)}))"
-
-
-def all_present(columns: Iterable[str]) -> str:
-    """True where none of the columns is null."""
-    return "(" + " AND ".join(f"`{column}` IS NOT NULL" for column in columns) + ")"
-
-
-def names_where(conditions: dict[str, str]) -> str:
-    """The names whose condition holds, in order and joined by commas; null if none does."""
-    labels = [f"CASE WHEN {test} THEN '{name}' END" for name, test in conditions.items()]
-    return f"nullif(concat_ws(',', {', '.join(labels) or 'NULL'}), '')"
+"""Column functions. All are built from Spark's own, so none leaves the JVM."""

@@ -2,46 +2,66 @@
 
 from datetime import datetime, timezone
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from martwright.functions.columns import ColumnOrName, as_column
+
 
 def utc_now() -> datetime:
     """The present as a zoneless time, like every time in the mart."""
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
-def time_literal(moment: datetime) -> str:
-    return f"TIMESTAMP_NTZ'{moment.isoformat(' ')}'"
+def time_literal(moment: datetime) -> Column:
+    """A zoneless constant. ``lit`` would read the moment in the machine's own zone."""
+    return F.lit(moment.isoformat(" ")).cast("timestamp_ntz")
+
 
+def time_text(time: ColumnOrName) -> Column:
+    """A time as the exports spell it: '2024-03-09 14:30:00.000'."""
+    return F.concat(_leading_text(time, 19), F.date_format(time, ".SSS"))
 
-def date_key(day: str) -> str:
+
+def date_key(day: ColumnOrName) -> Column:
     """The day as the number yyyyMMdd."""
-    return f"(year({day}) * 10000 + month({day}) * 100 + day({day}))"
+    return F.year(day) * 10_000 + F.month(day) * 100 + F.day(day)
 
 
-def date_of_key(key: str) -> str:
+def date_of_key(key: ColumnOrName) -> Column:
     """The day that a yyyyMMdd number stands for."""
-    return f"make_date({key} DIV 10000, {key} DIV 100 % 100, {key} % 100)"
+    key = as_column(key)
+    return F.make_date(year_of_key(key), (key / 100).cast("int") % 100, key % 100)
+
+
+def year_of_key(key: ColumnOrName) -> Column:
+    return (as_column(key) / 10_000).cast("int")
 
 
-def day_label(day: str) -> str:
+def day_label(day: ColumnOrName) -> Column:
     """'2024-03-09'."""
-    return f"CAST({day} AS STRING)"
+    return _leading_text(day, 10)
 
 
-def month_label(day: str) -> str:
+def month_label(day: ColumnOrName) -> Column:
     """'2024-03'."""
-    return f"left({day_label(day)}, 7)"
+    return _leading_text(day, 7)
 
 
-def year_label(day: str) -> str:
-    """'2024'."""
-    return f"left({day_label(day)}, 4)"
+def quarter_label(day: ColumnOrName) -> Column:
+    """'2024-Q1'."""
+    return F.concat_ws("-Q", year_label(day), F.quarter(day))
 
 
-def quarter_label(day: str) -> str:
-    """'2024-Q1'."""
-    return f"concat({year_label(day)}, '-Q', quarter({day}))"
+def year_label(day: ColumnOrName) -> Column:
+    """'2024'."""
+    return _leading_text(day, 4)
 
 
-def month_name(day: str) -> str:
+def month_name(day: ColumnOrName) -> Column:
     """'March'."""
-    return f"date_format({day}, 'MMMM')"
+    return F.date_format(day, "MMMM")
+
+
+def _leading_text(value: ColumnOrName, length: int) -> Column:
+    return as_column(value).cast("string").substr(1, length)

@@ -4,31 +4,36 @@ Money is summed as decimals, so totals do not depend on partitioning, and become
 in a finished report.
 """
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def total(value: str) -> str:
+from martwright.functions.columns import ColumnOrName, as_column
+
+
+def total(value: ColumnOrName) -> Column:
     """The sum of the non-null values, 0 if there are none."""
-    return f"coalesce(sum({value}), 0)"
+    return F.zeroifnull(F.sum(value))
 
 
-def double(value: str) -> str:
-    return f"CAST({value} AS DOUBLE)"
+def double(value: ColumnOrName) -> Column:
+    return as_column(value).cast("double")
 
 
-def cents(value: str) -> str:
+def cents(value: ColumnOrName) -> Column:
     """A decimal rounded half up to two places, as a double."""
-    return double(f"round({value}, 2)")
+    return double(F.round(value, 2))
 
 
-def per(amount: str, count: str) -> str:
+def per(amount: Column, count: Column) -> Column:
     """A sum of money divided by a count, to fourteen places; null if the count is 0."""
-    return f"try_divide(CAST({amount} AS DECIMAL(28,4)), {count})"
+    return F.try_divide(amount.cast("decimal(28,4)"), count)
 
 
-def mean(value: str) -> str:
+def mean(value: ColumnOrName) -> Column:
     """The decimal mean. Keeps more places than ``avg``, which would round before ``cents``."""
-    return per(f"sum({value})", f"count({value})")
+    return per(F.sum(value), F.count(value))
 
 
-def percent(part: str, whole: str) -> str:
+def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """100 times part over whole as a double; null if whole is 0."""
-    return f"100 * try_divide({double(part)}, {double(whole)})"
+    return 100 * F.try_divide(double(part), double(whole))

@@ -5,55 +5,69 @@ more lenient than the exports allow (they take '2024-1-5', or digits of other sc
 pattern both checks the spelling and strips surrounding white space before the cast.
 """
 
-AMOUNT_TYPE = "DECIMAL(18,4)"
+from datetime import datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from martwright.functions.columns import ColumnOrName, as_column
+from martwright.functions.dates import time_literal
+
+AMOUNT_TYPE = "decimal(18,4)"
 
 # Exponents stop at four digits: rescaling 1e-999999999 would exhaust the executor.
 _AMOUNT = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,4})?"
 _INTEGER = r"[+-]?[0-9]++"
 _TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{3})?)?"
 _PADDING = r"\p{IsWhite_Space}*+"
+_ZONE_SUFFIX = r"(Z|UTC|[+-][0-9]{2}:[0-9]{2})\z"
 
 
-def _padded(pattern: str) -> str:
-    return rf"r'^{_PADDING}({pattern}){_PADDING}\z'"
-
-
-def _read(text: str, pattern: str, data_type: str) -> str:
-    return f"try_cast(regexp_extract({text}, {_padded(pattern)}, 1) AS {data_type})"
+def _read(text: ColumnOrName, pattern: str, data_type: str) -> Column:
+    return F.regexp_extract(text, rf"^{_PADDING}({pattern}){_PADDING}\z", 1).try_cast(data_type)
 
 
-def amount(text: str) -> str:
+def amount(text: ColumnOrName) -> Column:
     """A decimal numeral, rounded half up to four places."""
     return _read(text, _AMOUNT, AMOUNT_TYPE)
 
 
-def integer(text: str) -> str:
+def integer(text: ColumnOrName) -> Column:
     """A whole number that fits 64 bits."""
-    return _read(text, _INTEGER, "BIGINT")
+    return _read(text, _INTEGER, "bigint")
 
 
-def timestamp(text: str) -> str:
+def timestamp(text: ColumnOrName) -> Column:
     """A real date 'yyyy-MM-dd', optionally with ' HH:mm:ss' and then '.SSS', without a zone."""
-    return _read(text, _TIME, "TIMESTAMP_NTZ")
+    return _read(text, _TIME, "timestamp_ntz")
+
+
+def is_time_after(text: ColumnOrName, moment: datetime) -> Column:
+    """True where the text is a readable time strictly after the moment.
+
+    Times sort like their text, so text from '0' up to the moment's day is ruled out unparsed.
+    Parquet evaluates that comparison itself and skips the row groups that hold only old rows.
+    """
+    text = as_column(text)
+    could_be_later = (text >= moment.date().isoformat()) | (text < "0")
+    return could_be_later & (timestamp(text) > time_literal(moment))
 
 
-def utc_timestamp(text: str) -> str:
+def utc_timestamp(text: ColumnOrName) -> Column:
     """An ISO time as zoneless UTC. A time that names no zone is taken to be UTC already."""
-    micros = f"unix_micros(try_cast({text} AS TIMESTAMP))"
-    return (
-        rf"CASE WHEN {text} RLIKE r'(Z|UTC|[+-][0-9]{{2}}:[0-9]{{2}})\z' "
-        f"THEN timestampadd(MICROSECOND, {micros}, TIMESTAMP_NTZ'1970-01-01') "
-        f"ELSE try_cast({text} AS TIMESTAMP_NTZ) END"
-    )
+    text = as_column(text)
+    micros = F.unix_micros(text.try_cast("timestamp"))
+    in_utc = F.timestamp_add("MICROSECOND", micros, time_literal(datetime(1970, 1, 1)))
+    return F.when(text.rlike(_ZONE_SUFFIX), in_utc).otherwise(text.try_cast("timestamp_ntz"))
 
 
-def json_object(text: str) -> str:
+def json_object(text: ColumnOrName) -> Column:
     """The members of exactly one complete JSON object as a map of strings.
 
-    ``from_json`` ignores whatever follows the first value. Parsing the text as the only member
+    ``from_json`` ignores whatever follows the first value. Parsing the text as the first member
     of an enclosing object makes trailing text a syntax error.
     """
-    enclosed = f"""concat('{{"object":', {text}, ',"closed":true}}')"""
-    schema = "STRUCT<object: MAP<STRING, STRING>, closed: BOOLEAN>"
-    parsed = f"from_json({enclosed}, '{schema}', map('allowSingleQuotes', 'false'))"
-    return f"get(filter(array({parsed}), parsed -> parsed.closed), 0).object"
+    enclosed = F.concat(F.lit('{"object":'), text, F.lit(',"closed":true}'))
+    schema = "object map<string,string>, closed boolean"
+    parsed = F.array(F.from_json(enclosed, schema, {"allowSingleQuotes": "false"}))
+    return F.get(F.filter(parsed, lambda outer: outer["closed"]), 0)["object"]

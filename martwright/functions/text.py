@@ -1,53 +1,59 @@
 """Trimming, casing and searching of text."""
 
-from collections.abc import Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from martwright.functions.columns import ColumnOrName, any_of
+
 # Code points with the Unicode White_Space property. Spark's own trim removes only U+0020.
-WHITE_SPACE = (
+_WHITE_SPACE_POINTS = (
     *range(0x09, 0x0E),
     *(0x20, 0x85, 0xA0, 0x1680),
     *range(0x2000, 0x200B),
     *(0x2028, 0x2029, 0x202F, 0x205F, 0x3000),
 )
-_WHITE_SPACE_LITERAL = "'" + "".join(f"\\u{point:04X}" for point in WHITE_SPACE) + "'"
-_NON_LETTER = r"([^\p{L}\p{M}])"
-
+WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_POINTS))
 NOT_AVAILABLE = "N/A"
 
+_NON_LETTER = r"([^\p{L}\p{M}])"
+
 
-def trimmed(text: str) -> str:
+def trimmed(text: ColumnOrName) -> Column:
     """The text without white space at either end."""
-    return f"btrim({text}, {_WHITE_SPACE_LITERAL})"
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def trimmed_or_null(text: str) -> str:
+def trimmed_or_null(text: ColumnOrName) -> Column:
     """The trimmed text, or null if nothing is left of it."""
-    return f"nullif({trimmed(text)}, '')"
+    return empty_as_null(trimmed(text))
+
+
+def empty_as_null(text: ColumnOrName) -> Column:
+    return F.nullif(text, F.lit(""))
+
+
+def null_as_empty(text: ColumnOrName) -> Column:
+    return F.ifnull(text, F.lit(""))
 
 
-def title_case(text: str) -> str:
+def title_case(text: ColumnOrName) -> Column:
     """Every run of letters capitalised, so that 'silver/BLACK' becomes 'Silver/Black'.
 
     ``initcap`` only starts a word after a space, so one is lent to every non-letter and taken
     back afterwards.
     """
-    spaced = f"regexp_replace({text}, r'{_NON_LETTER}', '$1 ')"
-    return f"regexp_replace(initcap({spaced}), r'{_NON_LETTER} ', '$1')"
+    spaced = F.regexp_replace(text, _NON_LETTER, "$1 ")
+    return F.regexp_replace(F.initcap(spaced), f"{_NON_LETTER} ", "$1")
 
 
-def standard_color(text: str) -> str:
+def standard_color(text: ColumnOrName) -> Column:
     """A trimmed, title-cased color; missing, blank and 'na' all become 'N/A'."""
-    cased = title_case(trimmed(f"coalesce({text}, '')"))
-    return rf"regexp_replace({cased}, r'^(Na)?\z', '{NOT_AVAILABLE}')"
+    return F.regexp_replace(title_case(trimmed(null_as_empty(text))), r"^(Na)?\z", NOT_AVAILABLE)
 
 
-def contains_term(columns: Sequence[str], term: str) -> Column:
+def contains_term(names: Iterable[str], term: str) -> Column:
     """True where any of the columns holds the trimmed term as plain text, ignoring case."""
-    needle = F.lower(F.lit(term.strip()))
-    texts = (F.expr(f"lower(CAST(`{column}` AS STRING))") for column in columns)
-    return reduce(or_, (F.contains(text, needle) for text in texts))
+    needle = F.lower(F.lit(term.strip(WHITE_SPACE)))
+    return any_of(F.lower(F.col(name).cast("string")).contains(needle) for name in names)

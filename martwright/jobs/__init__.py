@@ -1 +1,6 @@
-"""Batch jobs that write and publish tables."""
+"""Batch jobs that write and publish tables.
+
+The layers of the mart write into a publication and leave the commit to their caller, so any
+number of them can become visible together. Later tables are built from the written earlier ones,
+which computes nothing twice and gives every join real sizes to plan with.
+"""

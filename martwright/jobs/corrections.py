@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions import named
 from martwright.functions.dates import month_label
 from martwright.functions.numbers import double, total
 from martwright.jobs import trail
-from martwright.operators.changes import paired, taken_from
+from martwright.operators.changes import upsert
 from martwright.operators.joins import stacked
 from martwright.plans import landing
 from martwright.scratch import materialize
+from martwright.session import together
 from martwright.sources import ranges, tsv
 from martwright.sources.layouts import ORDER_DETAIL, POSITION
 from martwright.sources.store import Publication, Store
@@ -22,17 +22,7 @@ MONTHLY_SALES = "corrected/sales"
 UNDATED = "undated"
 
 _KEY = list(ORDER_DETAIL.key)
-
-
-def _detail_lines(landed: DataFrame) -> DataFrame:
-    return tsv.classify_lines(landed.where(f"source_name = '{ORDER_DETAIL.name}'"))
-
-
-def _correctable(lines: DataFrame) -> DataFrame:
-    """Lines that no drop has touched yet, with room for any quantity that one may bring."""
-    return lines.withColumns(
-        {"order_qty": F.col("order_qty").cast("bigint"), "drop_date": F.lit(None).cast("date")}
-    )
+_CORRECTED = ("order_qty", "line_total")
 
 
 def seed_details(store: Store, details: DataFrame) -> None:
@@ -41,15 +31,6 @@ def seed_details(store: Store, details: DataFrame) -> None:
     ranges.seed(store, "sales_order_id", {STAGED_DETAILS: rows})
 
 
-def _keep_rejected(publication: Publication, classified: DataFrame) -> None:
-    unusable = landing.malformed(classified).where("handling != 'padded'")
-    rejected = unusable.selectExpr("file_name", POSITION, "line", "problem AS reason")
-    if REJECTED_DETAILS in publication:
-        known = publication.read(REJECTED_DETAILS)
-        rejected = rejected.join(known, ["file_name", POSITION], "left_anti")
-    publication.append(REJECTED_DETAILS, rejected)
-
-
 def upsert_details(store: Store, landed: DataFrame) -> Publication:
     """Merge landed order lines into the staged ones, rewriting only the id ranges they touch.
 
@@ -57,22 +38,11 @@ def upsert_details(store: Store, landed: DataFrame) -> Publication:
     """
     classified = _detail_lines(landed)
     with store.publishing() as publication:
-        _keep_rejected(publication, classified)
-        latest = materialize(landing.latest_rows(classified, ORDER_DETAIL, [*ORDER_DETAIL.fields]))
-        touched = ranges.IdRanges(publication, "sales_order_id", latest)
-        stored = touched.read(STAGED_DETAILS)
-        outdated = (
-            "source IS NULL OR source.drop_date < target.drop_date "
-            f"OR (source.drop_date = target.drop_date AND source.{POSITION} > target.{POSITION})"
-        )
-        origin = (
-            "if(source IS NOT NULL AND target.origin = 'kept', 'updated', "
-            "coalesce(target.origin, source.origin))"
-        )
-        merged = paired(latest.withColumn("origin", F.lit("inserted")), stored, _KEY).select(
-            *taken_from(f"if({outdated}, target, source)", latest.columns), *named(origin=origin)
+        together(
+            store.spark,
+            lambda: _merge_latest(publication, classified),
+            lambda: _keep_rejected(publication, classified),
         )
-        touched.replace(STAGED_DETAILS, merged)
     return publication
 
 
@@ -80,13 +50,12 @@ def seed_sales(store: Store, lines: DataFrame) -> None:
     """Store sales lines by month of their order, unless the store has them already."""
     if MONTHLY_SALES in store.snapshot():
         return
-    rows = _correctable(lines).selectExpr(
-        "*",
-        "CAST(NULL AS STRING) AS corrected_by",
-        f"coalesce({month_label('to_date(order_date)')}, '{UNDATED}') AS year_month",
+    month = F.ifnull(month_label(F.to_date("order_date")), F.lit(UNDATED))
+    rows = _correctable(lines).withColumns(
+        {"corrected_by": F.lit(None).cast("string"), "year_month": month}
     )
     with store.publishing() as publication:
-        publication.write(MONTHLY_SALES, rows.hint("rebalance", "year_month"), "year_month")
+        publication.write(MONTHLY_SALES, _by_month(rows), "year_month")
 
 
 def backfill(store: Store, landed: DataFrame) -> DataFrame:
@@ -94,37 +63,88 @@ def backfill(store: Store, landed: DataFrame) -> DataFrame:
 
     Returns those months with their totals before and after.
     """
-    values = ("order_qty", "line_total")
-    latest = landing.latest_rows(_detail_lines(landed), ORDER_DETAIL, [*_KEY, *values])
-    offered = latest.selectExpr(*_KEY, "struct(order_qty, line_total, drop_date) AS correction")
     with store.publishing() as publication:
-        corrections = materialize(
-            publication.read(MONTHLY_SALES)
-            .where(f"year_month != '{UNDATED}'")
-            .join(offered, _KEY)
-            .where("(correction.drop_date < drop_date) IS NOT TRUE")
-            .select(*_KEY, "year_month", "correction")
-        )
+        corrections = materialize(_corrections(publication.read(MONTHLY_SALES), landed))
         months = sorted(row[0] for row in corrections.select("year_month").distinct().collect())
         before = publication.read(MONTHLY_SALES, months)
-        corrected = {name: f"correction.{name}" for name in (*values, "drop_date")}
-        corrected["corrected_by"] = f"'{publication.run_id}'"
-        after = before.join(corrections.drop("year_month"), _KEY, "left").withColumns(
-            {name: F.expr(f"if(correction IS NULL, {name}, {new})") for name, new in corrected.items()}
-        )
-        rebuilt = after.select(before.columns).hint("rebalance", "year_month")
+        rebuilt = _by_month(_corrected(before, corrections, publication.run_id))
         publication.append(MONTHLY_SALES, rebuilt, "year_month", replacing=months)
         trail.record_action(publication, "REPLAY_BACKFILL", months=",".join(months))
     return _backfill_report(before, publication.read(MONTHLY_SALES, months), publication.run_id)
 
 
+def _detail_lines(landed: DataFrame) -> DataFrame:
+    return tsv.classify_lines(landed.where(F.col("source_name") == ORDER_DETAIL.name))
+
+
+def _by_month(sales: DataFrame) -> DataFrame:
+    """Few files per month. Unlike a repartition, a rebalance splits a large month up again."""
+    return sales.hint("rebalance", "year_month")
+
+
+def _correctable(lines: DataFrame) -> DataFrame:
+    """Lines that no drop has touched yet, with room for any quantity that one may bring."""
+    return lines.withColumns(
+        {"order_qty": F.col("order_qty").cast("bigint"), "drop_date": F.lit(None).cast("date")}
+    )
+
+
+def _merge_latest(publication: Publication, classified: DataFrame) -> None:
+    latest = materialize(landing.latest_rows(classified, ORDER_DETAIL, ORDER_DETAIL.fields))
+    touched = ranges.IdRanges(publication, "sales_order_id", latest)
+    stored = touched.read(STAGED_DETAILS)
+
+    # Rises with the drop and falls with the position. It is lowest for rows that had no drop.
+    recency = F.struct("drop_date", (-F.col(POSITION)).alias("earliness"))
+    held = stored.select(*_KEY, recency.alias("held_recency"), F.col("origin").alias("held_origin"))
+    was_seeded = F.col("held_origin").isin("kept", "updated")
+    changes = (
+        latest.join(held, _KEY, "left")
+        .where(F.isnull("held_recency") | (recency >= F.col("held_recency")))
+        .withColumn("origin", F.when(was_seeded, "updated").otherwise("inserted"))
+        .select(stored.columns)
+    )
+    touched.replace(STAGED_DETAILS, upsert(stored, materialize(changes), _KEY))
+
+
+def _keep_rejected(publication: Publication, classified: DataFrame) -> None:
+    unusable = landing.malformed(classified).where(F.col("problem") != landing.TOO_FEW_FIELDS)
+    rejected = unusable.select("file_name", POSITION, "line", F.col("problem").alias("reason"))
+    if REJECTED_DETAILS in publication:
+        known = publication.read(REJECTED_DETAILS)
+        rejected = rejected.join(known, ["file_name", POSITION], "left_anti")
+    publication.append(REJECTED_DETAILS, rejected)
+
+
+def _corrections(sales: DataFrame, landed: DataFrame) -> DataFrame:
+    """The key, month and ``correction`` of the dated sales lines that a drop brings anew."""
+    latest = landing.latest_rows(_detail_lines(landed), ORDER_DETAIL, [*_KEY, *_CORRECTED])
+    offered = latest.select(*_KEY, F.struct(*_CORRECTED, "drop_date").alias("correction"))
+    return (
+        sales.where(F.col("year_month") != UNDATED)
+        .join(offered, _KEY)
+        .where("drop_date IS NULL OR drop_date <= correction.drop_date")
+        .select(*_KEY, "year_month", "correction")
+    )
+
+
+def _corrected(sales: DataFrame, corrections: DataFrame, run_id: str) -> DataFrame:
+    correction = F.col("correction")
+    new_values = {name: correction[name] for name in (*_CORRECTED, "drop_date")}
+    new_values["corrected_by"] = F.lit(run_id)
+    chosen = {
+        name: F.when(correction.isNull(), F.col(name)).otherwise(new_value)
+        for name, new_value in new_values.items()
+    }
+    matched = sales.join(corrections.drop("year_month"), _KEY, "left")
+    return matched.withColumns(chosen).select(sales.columns)
+
+
 def _backfill_report(before: DataFrame, after: DataFrame, run_id: str) -> DataFrame:
     lines = stacked([after, before.selectExpr("year_month", "line_total AS earlier_total")])
     return lines.groupBy("year_month").agg(
-        *named(
-            corrected_lines=f"count_if(corrected_by = '{run_id}')",
-            sales_before=double(total("earlier_total")),
-            sales_after=double(total("line_total")),
-            qty_after=total("order_qty"),
-        )
+        F.count_if(F.col("corrected_by") == run_id).alias("corrected_lines"),
+        double(total("earlier_total")).alias("sales_before"),
+        double(total("line_total")).alias("sales_after"),
+        total("order_qty").alias("qty_after"),
     )

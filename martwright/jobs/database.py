@@ -14,20 +14,24 @@ from dataclasses import dataclass, field
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.jobs.layers import OPERATIONAL_TABLES, STAR_TABLES
-from martwright.sources.store import Snapshot
+from martwright.jobs import operational, warehouse
+from martwright.sources.store import Snapshot, flat_name
 
 log = logging.getLogger(__name__)
 
 SETTINGS = "spark.martwright.database"
-EXPORTED_TABLES = (*OPERATIONAL_TABLES.values(), *STAR_TABLES.values())
+EXPORTED_TABLES = (*operational.TABLES.values(), *warehouse.KEYS)
 PUBLISHED, UNREACHABLE, NOT_CONFIGURED = "PUBLISHED", "UNREACHABLE", "NOT_CONFIGURED"
 
+_LOAD_ATTEMPTS = 3
+_ROWS_PER_BATCH = 10_000
+
 
 @dataclass(frozen=True)
 class Database:
     """A JDBC database whose jar is on Spark's class path. ``writers`` caps open connections."""
 
+    spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     writers: int = 8
@@ -35,16 +39,69 @@ class Database:
     @classmethod
     def configured(cls, spark: SparkSession) -> "Database | None":
         """The database named by the session's ``url``, ``user`` and ``password`` settings."""
-        found = {key: spark.conf.get(f"{SETTINGS}.{key}", None) for key in ("url", "user", "password")}
-        given = {key: value for key, value in found.items() if value}
-        return cls(given.pop("url"), given) if "url" in given else None
+        url = spark.conf.get(f"{SETTINGS}.url", None)
+        login = {key: spark.conf.get(f"{SETTINGS}.{key}", None) for key in ("user", "password")}
+        return cls(spark, url, {key: login[key] for key in login if login[key]}) if url else None
+
+    def is_reachable(self) -> bool:
+        try:
+            with self._transaction():
+                return True
+        except Py4JJavaError as error:
+            # Only the kind of error is logged, since its text may quote a URL with a password.
+            kind = error.java_exception.getClass().getName()
+            log.warning("The database is unreachable: %s", kind)
+            return False
+
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Swap a table's content for ``rows``, whole or not at all. A missing table is created.
+
+        A task whose executor is lost between its commit and its report writes its rows twice.
+        The count shows that, and the load then starts over.
+        """
+        self._write(rows.limit(0), table, "ignore")
+        expected = rows.count()
+        for _ in range(_LOAD_ATTEMPTS):
+            with self._temporary_table(table, like=rows) as loading:
+                self._write(rows, loading, "append")
+                if self.count(loading) == expected:
+                    self._execute(
+                        f"DELETE FROM {table}", f"INSERT INTO {table} SELECT * FROM {loading}"
+                    )
+                    return
+        raise OSError(f"Could not load exactly {expected} rows for {table}")
+
+    def count(self, table: str) -> int:
+        with self._transaction() as statement:
+            result = statement.executeQuery(f"SELECT COUNT(*) FROM {table}")
+            result.next()
+            return result.getLong(1)
+
+    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
+        options = {"numPartitions": str(self.writers), "batchsize": str(_ROWS_PER_BATCH)}
+        rows.write.jdbc(self.url, table, mode, {**self.properties, **options})
+
+    def _execute(self, *commands: str) -> None:
+        with self._transaction() as statement:
+            for command in commands:
+                statement.executeUpdate(command)
+
+    @contextmanager
+    def _temporary_table(self, prefix: str, like: DataFrame) -> Iterator[str]:
+        table = f"{prefix}_{uuid.uuid4().hex[:8]}"
+        self._write(like.limit(0), table, "error")
+        try:
+            yield table
+        finally:
+            self._execute(f"DROP TABLE {table}")
 
     @contextmanager
-    def _transaction(self, spark: SparkSession) -> Iterator:
+    def _transaction(self) -> Iterator:
         """A JDBC statement whose work is committed at the end of the block, or rolled back."""
-        properties = spark._jvm.java.util.Properties()
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
         properties.putAll(dict(self.properties))
-        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        connection = java.sql.DriverManager.getConnection(self.url, properties)
         try:
             connection.setAutoCommit(False)
             yield connection.createStatement()
@@ -55,49 +112,13 @@ class Database:
         finally:
             connection.close()
 
-    def is_reachable(self, spark: SparkSession) -> bool:
-        try:
-            with self._transaction(spark):
-                return True
-        except Py4JJavaError as error:
-            log.warning("The database is unreachable: %s", error.java_exception.getClass().getName())
-            return False
-
-    def replace(self, table: str, rows: DataFrame) -> None:
-        """Swap a table's content for ``rows``, whole or not at all. A missing table is created."""
-        options = {**self.properties, "numPartitions": str(self.writers), "batchsize": "10000"}
-        loading = f"{table}_{uuid.uuid4().hex[:8]}"
-        rows.limit(0).write.jdbc(self.url, table, "ignore", options)
-        rows.limit(0).write.jdbc(self.url, loading, "error", options)
-        try:
-            rows.write.jdbc(self.url, loading, "append", options)
-            # A task that was lost between its commit and its report has written its rows twice.
-            if (loaded := self._count(rows.sparkSession, loading)) != (expected := rows.count()):
-                raise OSError(f"Loaded {loaded} rows for {table} instead of {expected}")
-            with self._transaction(rows.sparkSession) as statement:
-                statement.executeUpdate(f"DELETE FROM {table}")
-                statement.executeUpdate(f"INSERT INTO {table} SELECT * FROM {loading}")
-        finally:
-            with self._transaction(rows.sparkSession) as statement:
-                statement.executeUpdate(f"DROP TABLE {loading}")
-
-    def _count(self, spark: SparkSession, table: str) -> int:
-        with self._transaction(spark) as statement:
-            result = statement.executeQuery(f"SELECT COUNT(*) FROM {table}")
-            result.next()
-            return result.getLong(1)
-
-
-def database_table(table: str) -> str:
-    return table.replace("/", "_")
-
 
 def export(snapshot: Snapshot, database: Database | None) -> str:
     """Replace the tables in the database, parents first. Without one, the files stand alone."""
     if database is None:
         return NOT_CONFIGURED
-    if not database.is_reachable(snapshot.spark):
+    if not database.is_reachable():
         return UNREACHABLE
     for table in EXPORTED_TABLES:
-        database.replace(database_table(table), snapshot.read(table))
+        database.replace(flat_name(table), snapshot.read(table))
     return PUBLISHED

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from martwright.jobs import trail
 from martwright.jobs.mart import Mart, Run
 from martwright.jobs.refresh import Gate, Refresh
+from martwright.operators.joins import lookup
+from martwright.operators.keys import first_rows
 from martwright.plans import requests
-from martwright.plans.requests import Entity
+from martwright.plans.forms import ENTITIES, Entity
 from martwright.scratch import scratch_scope
-from martwright.session import concurrently
+from martwright.session import concurrently, together
 from martwright.sources.inputs import InputFolder
 from martwright.sources.layouts import POSITION
 from martwright.sources.store import Publication, Snapshot, Store
@@ -24,39 +26,16 @@ def records_table(entity: Entity) -> str:
 
 def outcomes_table(entity: Entity) -> str:
     """Every request handled so far, with the reason if it was rejected, by ``run_id``."""
-    return f"maintained/{entity.layout.name}_requests"
+    return f"maintained/{entity.requests_table}"
 
 
 def seed_records(store: Store, raw: Mapping[Entity, DataFrame]) -> None:
     """Start maintaining sources from their raw rows, unless the store does so already."""
-    snapshot = store.snapshot()
-    missing = {records_table(e): rows for e, rows in raw.items() if records_table(e) not in snapshot}
+    tables = {records_table(entity): rows for entity, rows in raw.items()}
+    missing = tables.keys() - store.snapshot().tables.keys()
     if missing:
         with store.publishing() as publication:
-            publication.write_all(missing)
-
-
-def outcomes_of_run(snapshot: Snapshot, entity: Entity) -> DataFrame:
-    return snapshot.read(outcomes_table(entity), [snapshot.run_id])
-
-
-def _write_edits(
-    publication: Publication, entity: Entity, submitted: DataFrame, users: DataFrame
-) -> None:
-    """Requests that an earlier run handled are skipped, so a batch can be delivered again."""
-    records, handled = publication.read(records_table(entity)), outcomes_table(entity)
-    if handled in publication:
-        submitted = submitted.join(publication.read(handled), "request_id", "left_anti")
-    outcomes = requests.replay(entity, records, submitted, users)
-    publication.append(handled, outcomes.withColumn("run_id", F.lit(publication.run_id)), "run_id")
-    last_line = records.agg(F.max(POSITION)).first()[0] or 0
-    edited = requests.edited(entity, records, outcomes_of_run(publication, entity), last_line)
-    publication.write(records_table(entity), edited)
-
-
-def _audit(publication: Publication, edits: Publication, entity: Entity, status: str) -> None:
-    entries = requests.audit_entries(entity, outcomes_of_run(edits, entity))
-    trail.append_entries(publication, entries, status)
+            publication.write_all({table: tables[table] for table in missing})
 
 
 def apply_requests(
@@ -67,8 +46,12 @@ def apply_requests(
     ``users`` are the raw order rows that protect the ids they name from deletion.
     """
     with store.publishing() as publication:
-        _write_edits(publication, entity, submitted, users)
-        _audit(publication, publication, entity, trail.SUCCESS)
+        _write_outcomes(publication, entity, submitted, users)
+        together(
+            store.spark,
+            lambda: _write_records(publication, entity),
+            lambda: _audit(publication, publication, entity, trail.SUCCESS),
+        )
     return publication
 
 
@@ -79,27 +62,27 @@ def edit_and_refresh(mart: Mart, inputs: InputFolder, gate: Gate) -> tuple[Run,
     sources are therefore still in force, the requests stay open, and the audit trail shows the
     edits as FAILED. Returns the run and the edits, published or not.
     """
-    seed_records(mart, {entity: inputs.source(entity.layout) for entity in requests.ENTITIES})
+    seed_records(mart, {entity: inputs.source(entity.layout) for entity in ENTITIES})
     run = Run(mode="EDIT_REFRESH")
     edits = mart.begin(run.run_id)
 
     def edited_source(entity: Entity) -> DataFrame:
         submitted = inputs.read(entity.requests_table)
         with scratch_scope(mart.spark):
-            _write_edits(edits, entity, submitted, inputs.source(entity.used_by))
-        return edits.read(records_table(entity)).selectExpr(
-            "* EXCEPT (edited_at)", "_metadata.file_path AS _source_file"
-        )
+            _write_outcomes(edits, entity, submitted, inputs.source(entity.used_by))
+        _write_records(edits, entity)
+        records = edits.read(records_table(entity)).drop(requests.EDITED_AT)
+        return records.selectExpr("*", "_metadata.file_path AS _source_file")
 
     def audit(publication: Publication, status: str) -> None:
-        for entity in requests.ENTITIES:
+        for entity in ENTITIES:
             _audit(publication, edits, entity, status)
 
     def accept(publication: Publication) -> None:
         publication.include(edits)
         audit(publication, trail.SUCCESS)
 
-    sources = concurrently(mart.spark, edited_source, requests.ENTITIES)
+    sources = concurrently(mart.spark, edited_source, ENTITIES)
     overrides = {entity.layout.name: rows for entity, rows in sources.items()}
     try:
         Refresh(mart, inputs, gate, overrides=overrides, before_commit=accept, run=run).execute()
@@ -108,3 +91,38 @@ def edit_and_refresh(mart: Mart, inputs: InputFolder, gate: Gate) -> tuple[Run,
             with mart.publishing(run.run_id) as publication:
                 audit(publication, trail.FAILED)
     return run, edits
+
+
+def outcomes_of_run(snapshot: Snapshot, entity: Entity) -> DataFrame:
+    """The requests that were handled by the run that wrote this version."""
+    return snapshot.read(outcomes_table(entity), [snapshot.run_id])
+
+
+def current_records(snapshot: Snapshot, entity: Entity) -> DataFrame:
+    """One typed row per id, with the number of requests that were applied to it so far."""
+    shown = requests.as_shown(entity, snapshot.read(records_table(entity)))
+    records = first_rows(shown, [entity.id], POSITION)
+    return requests.with_applied_count(entity, records, snapshot.read(outcomes_table(entity)))
+
+
+def _write_outcomes(
+    publication: Publication, entity: Entity, submitted: DataFrame, users: DataFrame
+) -> None:
+    """Requests that an earlier run handled are skipped, so a batch can be delivered again."""
+    handled = outcomes_table(entity)
+    if handled in publication:
+        submitted = lookup(submitted, publication.read(handled), "request_id", "left_anti")
+    outcomes = requests.replay(entity, publication.read(records_table(entity)), submitted, users)
+    publication.append(handled, outcomes.withColumn("run_id", F.lit(publication.run_id)), "run_id")
+
+
+def _write_records(publication: Publication, entity: Entity) -> None:
+    records = publication.read(records_table(entity))
+    last_line = records.agg(F.max(POSITION)).first()[0] or 0
+    edited = requests.edited(entity, records, outcomes_of_run(publication, entity), last_line)
+    publication.write(records_table(entity), edited)
+
+
+def _audit(publication: Publication, edits: Snapshot, entity: Entity, status: str) -> None:
+    entries = requests.audit_entries(entity, outcomes_of_run(edits, entity))
+    trail.append_entries(publication, entries, status)

@@ -2,18 +2,20 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.columns import named
 from martwright.functions.dates import time_literal
 from martwright.operators.changes import DELETED, STATUSES, upsert
 from martwright.operators.joins import lookup
 from martwright.operators.keys import first_rows
+from martwright.plans import increments
 from martwright.plans.catalog import product_changes
-from martwright.plans.cleaning import PUBLISHED_PRODUCT, standardised, typed
+from martwright.plans.cleaning import PUBLISHED_PRODUCT, typed
 from martwright.scratch import materialize
 from martwright.sources import ranges
-from martwright.sources.layouts import ORDER_DETAIL, ORDER_HEADER, POSITION, PRODUCT
+from martwright.sources.layouts import ORDER_DETAIL, POSITION, PRODUCT
 from martwright.sources.store import Publication, Store
 
 PRODUCT_TABLE = "incremental/product"
@@ -21,48 +23,51 @@ PRODUCT_CHANGES = "incremental/product_changes"
 SALES_EXTRACT = "incremental/order_detail"
 
 
-def _past_watermark(
-    publication: Publication, rows: DataFrame, id_column: str, time_column: str, start: datetime
-) -> DataFrame:
-    """The rows that no earlier run has taken. The watermark moves when the publication commits.
+class Watermark:
+    """The ``time`` up to which a load has taken its rows. It moves when the publication commits.
 
     It never moves past the present, or one mistyped year would hide all rows until then. Rows
-    dated in the future are taken now and remembered, so that the next run skips them.
+    dated in the future are taken at once and remembered, so that later runs skip them.
     """
-    name = f"watermark/{time_column}"
-    watermark = datetime.fromisoformat(publication.state.get(name, start.isoformat()))
-    recent = materialize(rows.where(f"{time_column} > {time_literal(watermark)}"))
-    new = recent
-    if name in publication:
-        new = recent.join(publication.read(name), [id_column, time_column], "left_anti")
-
-    in_future = f"{time_column} > {time_literal(publication.started_at)}"
-    publication.write(name, recent.where(in_future).select(id_column, time_column).distinct())
-    newest = recent.where(f"NOT {in_future}").agg(F.max(time_column)).first()[0]
-    publication.state[name] = (newest or watermark).isoformat()
-    return new
-
-
-def _marked(products: DataFrame, change: str, run_id: str | None) -> DataFrame:
-    """Rows of the product table: they say which run last looked at them, and what it did."""
-    marks = F.expr(change).alias("last_change"), F.lit(run_id).cast("string").alias("run_id")
-    return products.select(*PUBLISHED_PRODUCT, *marks)
+
+    def __init__(self, publication: Publication, time_column: str, start: datetime):
+        self._publication, self._column = publication, time_column
+        self._name = f"watermark/{time_column}"
+        self.time = datetime.fromisoformat(publication.state.get(self._name, start.isoformat()))
+
+    def take(self, later_rows: DataFrame, id_column: str) -> DataFrame:
+        """Advance over the rows after ``time``, and return those that no earlier run has taken."""
+        publication, identity = self._publication, [id_column, self._column]
+        later_rows = new_rows = materialize(later_rows)
+        if self._name in publication:
+            new_rows = later_rows.join(publication.read(self._name), identity, "left_anti")
+
+        in_future = F.col(self._column) > time_literal(publication.started_at)
+        publication.write(self._name, later_rows.where(in_future).select(identity).distinct())
+        newest = later_rows.where(~in_future).agg(F.max(self._column)).first()[0]
+        publication.state[self._name] = (newest or self.time).isoformat()
+        return new_rows
 
 
 def seed_products(store: Store, snapshot: DataFrame) -> None:
     """Start the product table from a snapshot, unless the store has the table already."""
-    ranges.seed(store, "product_id", {PRODUCT_TABLE: _marked(snapshot, "'kept'", None)})
+    ranges.seed(store, "product_id", {PRODUCT_TABLE: _marked(snapshot, F.lit("kept"), None)})
 
 
 def load_products(store: Store, raw_products: DataFrame, start: datetime) -> Publication:
     """Upsert the products modified since the watermark, which is ``start`` on the first run."""
     with store.publishing() as publication:
-        products = standardised(raw_products, PRODUCT).select(POSITION, *PUBLISHED_PRODUCT)
-        modified = _past_watermark(publication, products, "product_id", "modified_date", start)
+        watermark = Watermark(publication, "modified_date", start)
+        later = increments.modified_products(raw_products, watermark.time)
+        modified = watermark.take(later, "product_id")
+
         touched = ranges.IdRanges(publication, "product_id", modified)
-        stored = touched.read(PRODUCT_TABLE).select(*PUBLISHED_PRODUCT)
-        merged = upsert(first_rows(modified, PRODUCT.key, POSITION), stored, PRODUCT.key)
-        touched.replace(PRODUCT_TABLE, _marked(merged, "origin", publication.run_id))
+        stored = touched.read(PRODUCT_TABLE)
+        known = stored.selectExpr("product_id", "true AS is_known")
+        loaded = first_rows(modified, PRODUCT.key, POSITION).join(known, "product_id", "left")
+        change = F.when(F.col("is_known"), "updated").otherwise("inserted")
+        changes = _marked(loaded, change, publication.run_id)
+        touched.replace(PRODUCT_TABLE, upsert(stored, changes, PRODUCT.key))
     return publication
 
 
@@ -71,18 +76,22 @@ def extract_sales(
 ) -> Publication:
     """Append, as one increment, every raw line of the orders placed since the watermark."""
     with store.publishing() as publication:
-        orders = typed(raw_headers.select("sales_order_id", "order_date"), ORDER_HEADER)
-        orders = orders.where("sales_order_id IS NOT NULL")
-        placed = _past_watermark(publication, orders, "sales_order_id", "order_date", start)
-        ids = placed.select("sales_order_id").distinct()
-        lines = typed(lookup(raw_details, ids, "sales_order_id", "left_semi"), ORDER_DETAIL)
-        publication.append(SALES_EXTRACT, lines.withColumn("run_id", F.lit(publication.run_id)))
+        watermark = Watermark(publication, "order_date", start)
+        later = increments.placed_orders(raw_headers, watermark.time)
+        orders = watermark.take(later, "sales_order_id").select("sales_order_id")
+
+        # New orders have high ids, so their range lets the scan skip most of the order lines.
+        lowest, highest = orders.agg(F.min("sales_order_id"), F.max("sales_order_id")).first()
+        nearby = raw_details.where(F.col("sales_order_id").between(lowest, highest))
+        lines = lookup(nearby, orders.distinct(), "sales_order_id", "left_semi")
+        increment = typed(lines, ORDER_DETAIL).withColumn("run_id", F.lit(publication.run_id))
+        publication.append(SALES_EXTRACT, increment)
     return publication
 
 
 def write_changes(publication: Publication, products: DataFrame, published: DataFrame) -> DataFrame:
     """Write every product's change status, and keep the count of each in the state."""
-    counts = {status: f"count_if(cdc_status = '{status}')" for status in STATUSES}
+    counts = {status: F.count_if(F.col("cdc_status") == status) for status in STATUSES}
     changes = product_changes(products, published)
     publication.state[PRODUCT_CHANGES] = publication.write(PRODUCT_CHANGES, changes, **counts)
     return publication.read(PRODUCT_CHANGES)
@@ -92,6 +101,13 @@ def merge_products(store: Store, products: DataFrame) -> Publication:
     """Insert, update and delete, so that the product table holds exactly the cleaned products."""
     with store.publishing() as publication:
         changes = write_changes(publication, products, publication.read(PRODUCT_TABLE))
-        merged = _marked(changes.where(f"cdc_status != '{DELETED}'"), "cdc_status", publication.run_id)
+        status = F.col("cdc_status")
+        merged = _marked(changes.where(status != DELETED), status, publication.run_id)
         ranges.IdRanges(publication, "product_id").replace(PRODUCT_TABLE, merged)
     return publication
+
+
+def _marked(products: DataFrame, change: Column, run_id: str | None) -> DataFrame:
+    """Rows of the product table: they say which run last wrote them, and what it did."""
+    marks = named(last_change=change, run_id=F.lit(run_id).cast("string"))
+    return products.select(*PUBLISHED_PRODUCT, *marks)

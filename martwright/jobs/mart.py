@@ -1,6 +1,5 @@
 """A mart: its published tables, the saved state of its runs and their history."""
 
-import uuid
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
 
@@ -16,21 +15,30 @@ from martwright.sources.store import Store, TableFiles, new_run_id
 RUNNING = "RUNNING"
 
 HISTORY_COLUMNS = (
-    f"{logs.RUN_HISTORY}, failed_stage string, replay_of string, valid_records bigint, "
-    "invalid_records bigint, duplicate_records bigint, outlier_records bigint, "
-    "total_sales double, counts_match boolean, alerts array<string>"
+    f"{logs.RUN_HISTORY}, attempt int, failed_stage string, replay_of string, "
+    "valid_records bigint, invalid_records bigint, duplicate_records bigint, "
+    "outlier_records bigint, total_sales double, counts_match boolean, alerts array<string>"
 )
 
 
 @dataclass
 class Run:
-    """How far a refresh has come. It holds all that is needed to carry on after a stop."""
+    """How far a refresh has come. It holds all that is needed to carry on after a stop.
+
+    ``stage`` is the stage entered last, ``figures`` are what the stages have counted and ``tables``
+    what they have written, published or not. The times are those of the latest ``attempt``.
+    """
 
     run_id: str = field(default_factory=new_run_id)
     mode: str = "FULL_REFRESH"
     replay_of: str | None = None
+    attempt: int = 0
+    start_time: str | None = None
+    end_time: str | None = None
+    duration_sec: float | None = None
     status: str = RUNNING
     stage: str | None = None
+    failed_stage: str | None = None
     error_message: str | None = None
     stages_completed: list[str] = field(default_factory=list)
     figures: dict = field(default_factory=dict)
@@ -40,6 +48,16 @@ class Run:
     def succeeded(self) -> bool:
         return self.status == SUCCESS
 
+    def begin_attempt(self) -> None:
+        self.attempt += 1
+        self.start_time, self.end_time, self.duration_sec = utc_now().isoformat(), None, None
+        self.status, self.failed_stage, self.error_message = RUNNING, None, None
+
+    def end_attempt(self, error_message: str | None) -> None:
+        start, end = datetime.fromisoformat(self.start_time), utc_now()
+        self.end_time, self.duration_sec = end.isoformat(), round((end - start).total_seconds(), 1)
+        self.status, self.error_message = FAILED if error_message else SUCCESS, error_message
+
 
 class Mart(Store):
     """A store that is filled by refresh runs. Several marts may share a ``history`` folder.
@@ -52,10 +70,8 @@ class Mart(Store):
         self._starts = Journal(spark, f"{self.root}/run_starts")
         self._history = Folder(spark, history or f"{self.root}/run_history")
 
-    def _states(self, run_id: str) -> Journal:
-        return Journal(self.spark, f"{self.root}/run_states/{run_id}")
-
     def note_start(self, run: Run) -> None:
+        """Make this the mart's last run."""
         self.save_state(run)
         self._starts.append(run.run_id)
 
@@ -75,28 +91,18 @@ class Mart(Store):
         run_id = self._starts.latest()
         return self.run(run_id) if run_id else None
 
-    def add_to_history(self, run: Run, started_at: datetime) -> float:
-        """Record an attempt and return its seconds. A restarted run has one per start time."""
-        ended_at = utc_now()
-        attempt = {
-            "run_id": run.run_id,
-            "start_time": started_at,
-            "end_time": ended_at,
-            "duration_sec": round((ended_at - started_at).total_seconds(), 1),
-            "mode": run.mode,
-            "replay_of": run.replay_of,
-            "status": run.status,
-            "failed_stage": run.stage if run.status == FAILED else None,
-            "error_message": run.error_message,
-            "stages_completed": run.stages_completed,
-            "dq_status": "NOT_RUN",
-            **run.figures,
-        }
-        self._history.create_json(f"{run.run_id}-{uuid.uuid4().hex[:8]}.json", attempt)
-        return attempt["duration_sec"]
+    def add_to_history(self, run: Run) -> None:
+        """Record the run's latest attempt, unless the history has it already."""
+        state = asdict(run)
+        del state["tables"]
+        record = {"dq_status": "NOT_RUN", **state.pop("figures"), **state}
+        self._history.create_json(f"{run.run_id}-{run.attempt}.json", record)
 
     def history(self) -> DataFrame:
         """One row per attempt, in the form that the reports in ``plans.runs`` read."""
         if not self._history.exists():
             return literal_frame(self.spark, [], HISTORY_COLUMNS)
         return logs.read_run_history(self.spark, self._history.path, HISTORY_COLUMNS)
+
+    def _states(self, run_id: str) -> Journal:
+        return Journal(self.spark, f"{self.root}/run_states/{run_id}")

@@ -3,24 +3,25 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from martwright.jobs import layers, staging, trail
-from martwright.jobs.mart import Mart, Run
-from martwright.jobs.refresh import RAW_STAGING, STAGING_ONLY, Gate, Refresh
+from martwright.jobs import staging, trail, warehouse
+from martwright.jobs.mart import RUNNING, Mart, Run
+from martwright.jobs.refresh import DATA_QUALITY, RAW_STAGING, STAGING_ONLY, Gate, Refresh
 from martwright.operators.changes import compare_tables
 from martwright.operators.joins import stacked
 from martwright.plans.runs import RECORD_COUNTS
 from martwright.sources.inputs import InputFolder
 from martwright.sources.layouts import LAYOUTS
-from martwright.sources.store import Publication
+from martwright.sources.store import Publication, Snapshot
 
 RERUN_CHECK = "quality/rerun_check"
 
 _COMPARED = {
     **{f"raw_{source}": staging.raw_table(source) for source in LAYOUTS},
-    "dim_product": layers.DIM_PRODUCT,
-    "dim_customer": layers.DIM_CUSTOMER,
-    "fact_sales": layers.FACT_SALES,
+    "dim_product": warehouse.DIM_PRODUCT,
+    "dim_customer": warehouse.DIM_CUSTOMER,
+    "fact_sales": warehouse.FACT_SALES,
 }
 
 
@@ -28,9 +29,15 @@ def resume(refresh: Refresh) -> Run:
     """Carry on with the mart's last run if it stopped midway; otherwise start a new one.
 
     A run that the gate halted is not carried on: its sources are to be corrected and read anew.
+    An attempt that was killed before it could record itself is entered in the history now.
     """
     last = refresh.mart.last_run()
-    if last is None or last.succeeded or last.stage == "data_quality" or last.mode != refresh.run.mode:
+    if last is None or last.succeeded:
+        return refresh.execute()
+    if last.status == RUNNING:
+        lost = {"failed_stage": last.stage, "error_message": "Ended without reporting"}
+        refresh.mart.add_to_history(replace(last, status=trail.FAILED, **lost))
+    if last.failed_stage == DATA_QUALITY or last.mode != refresh.run.mode:
         return refresh.execute()
     return replace(refresh, run=last).execute()
 
@@ -56,29 +63,35 @@ def replay(mart: Mart, run_id: str, gate: Gate | None = None) -> Run:
     def audit(publication: Publication) -> None:
         trail.record_action(publication, "REPLAY_BACKFILL", replay_of=run_id)
 
-    return Refresh(mart, inputs=None, gate=gate, before_commit=audit, run=run).execute()
+    # The health check looks at the live sources, which a replay must not touch.
+    rules_only = replace(gate, check_health=False) if gate else None
+    return Refresh(mart, inputs=None, gate=rules_only, before_commit=audit, run=run).execute()
 
 
-def check_rerun(mart: Mart, inputs: InputFolder) -> DataFrame:
-    """Refresh twice and compare what the two runs published, row by row and key by key."""
-    earlier = Refresh(mart, inputs).execute()
-    first = mart.snapshot()
-    later = Refresh(mart, inputs).execute()
-    second = mart.snapshot()
+def compare_versions(first: Snapshot, second: Snapshot) -> DataFrame:
+    """How the raw copies and the star differ between two versions, surrogate keys included."""
 
     def compared(dataset: str, table: str) -> DataFrame:
         versions = (snapshot.read(table).drop("_ingested_at") for snapshot in (first, second))
-        return compare_tables(*versions).selectExpr(
-            f"'{dataset}' AS dataset",
-            "first_rows AS first_run_rows",
-            "second_rows AS second_run_rows",
+        return compare_tables(*versions).select(
+            F.lit(dataset).alias("dataset"),
+            F.col("first_rows").alias("first_run_rows"),
+            F.col("second_rows").alias("second_run_rows"),
             "differing_rows",
-            "differing_rows = 0 AS matches",
+            (F.col("differing_rows") == 0).alias("matches"),
         )
 
+    return stacked(compared(dataset, table) for dataset, table in _COMPARED.items())
+
+
+def check_rerun(mart: Mart, inputs: InputFolder) -> DataFrame:
+    """Refresh twice, compare what the two runs published, and enter the outcome in the trail."""
+    earlier = Refresh(mart, inputs).execute()
+    first = mart.snapshot()
+    later = Refresh(mart, inputs).execute()
+    report = compare_versions(first, mart.snapshot())
     with mart.publishing(later.run_id) as publication:
-        report = stacked(compared(*entry) for entry in _COMPARED.items())
-        same = publication.write(RERUN_CHECK, report, same="every(matches)")["same"]
+        same = publication.write(RERUN_CHECK, report, same=F.every("matches"))["same"]
         status = trail.SUCCESS if same else trail.FAILED
         trail.record_action(publication, "IDEMPOTENCY_TEST", status, compared_with=earlier.run_id)
     return publication.read(RERUN_CHECK)

@@ -2,25 +2,26 @@
 
 Raw copies and zones are published as soon as they are complete, so that a halted run can be
 looked into. Everything past the quality gate becomes visible in one commit at the very end. The
-run's state is saved after every step, and a restart skips the stages that it lists as complete.
+run's state is saved at every stage, and a restart skips the stages that it lists as complete.
 """
 
 import logging
+import threading
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, wraps
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from martwright.jobs import layers, staging
-from martwright.jobs.mart import RUNNING, Mart, Run
-from martwright.jobs.trail import FAILED, SUCCESS
+from martwright.jobs import dashboard, operational, staging, transformation, warehouse
+from martwright.jobs.mart import Mart, Run
 from martwright.operators.joins import stacked
 from martwright.plans import kpis, rules
 from martwright.plans.cleaning import Records
-from martwright.plans.runs import RECORD_COUNTS
+from martwright.plans.runs import RECORD_COUNTS, START_MARK
 from martwright.scratch import scratch_scope
-from martwright.session import concurrently
+from martwright.session import concurrently, together
 from martwright.sources import tsv
 from martwright.sources.inputs import InputFolder
 from martwright.sources.layouts import LAYOUTS
@@ -29,12 +30,16 @@ from martwright.sources.store import Publication
 log = logging.getLogger(__name__)
 
 ALERTS = "quality/alerts"
-RAW_STAGING = "raw_staging"
+RAW_STAGING, DATA_QUALITY = "raw_staging", "data_quality"
 
 # The mode of a run that only takes raw copies, to be replayed later.
 STAGING_ONLY = "STAGING_ONLY"
 
-Stages = dict[str, Callable[[], None]]
+# The two lines by which ``plans.runs`` recovers a run from a text log.
+_OPENING_LINE = f"{START_MARK}  |  Run ID: %s"
+_CLOSING_LINE = "Run ID: %s  Status: %s  Duration: %ss"
+
+_ZONE_COUNTS = ("valid_records", "invalid_records", "duplicate_records", "outlier_records")
 
 
 class Halted(Exception):
@@ -50,6 +55,19 @@ class Gate:
     strict: bool = True
 
 
+def _stage(name: str) -> Callable:
+    """Make a method of ``Refresh`` a stage. What it returns is added to the run's figures."""
+
+    def decorate(method: Callable) -> Callable:
+        @wraps(method)
+        def tracked(refresh: "Refresh", *arguments) -> None:
+            refresh.run_stage(name, lambda: method(refresh, *arguments))
+
+        return tracked
+
+    return decorate
+
+
 @dataclass
 class Refresh:
     """One attempt at rebuilding a mart.
@@ -68,105 +86,79 @@ class Refresh:
     before_commit: Callable[[Publication], None] | None = None
     run: Run = field(default_factory=Run)
 
+    def __post_init__(self):
+        self._run_lock = threading.Lock()
+
     def execute(self) -> Run:
         """Run the stages that are not yet complete and add the attempt to the history.
 
         A run that the gate halts is returned as FAILED. Any other failure is recorded and raised.
         """
-        run = self.run
-        run.status, run.error_message = RUNNING, None
+        run, error_message = self.run, None
+        run.begin_attempt()
         self._publication.tables.update(run.tables)
         self.mart.note_start(run)
-        log.info("PIPELINE START  |  Run ID: %s", run.run_id)
+        log.info(_OPENING_LINE, run.run_id)
         try:
-            for step in self._steps():
-                self._advance({n: stage for n, stage in step.items() if n not in run.stages_completed})
-            run.status, run.stage = SUCCESS, "done"
+            self._run_stages()
         except Halted as reason:
-            run.status, run.error_message = FAILED, str(reason)
+            error_message = str(reason)
         except BaseException as error:
-            run.status, run.error_message = FAILED, f"{type(error).__name__}: {error}"
+            error_message = f"{type(error).__name__}: {error}"
             raise
         finally:
+            run.end_attempt(error_message)
+            self.mart.add_to_history(run)
             self.mart.save_state(run)
-            seconds = self.mart.add_to_history(run, self._publication.started_at)
-            log.info("Run ID: %s  Status: %s  Duration: %ss", run.run_id, run.status, seconds)
+            log.info(_CLOSING_LINE, run.run_id, run.status, run.duration_sec)
         return run
 
-    def _steps(self) -> list[Stages]:
-        """The stages in order. Those of one step do not depend on each other and run together."""
-        if self.run.mode == STAGING_ONLY:
-            return [{RAW_STAGING: self._stage_raw}]
-        return [
-            {"health_check": self._check_health} if self.gate and self.gate.check_health else {},
-            {RAW_STAGING: self._stage_raw},
-            {"validation": self._validate},
-            {"data_quality": self._apply_gate} if self.gate else {},
-            {
-                "transformation": lambda: layers.transform(self._publication, self._records),
-                "operational": lambda: layers.load_operational(self._publication, self._records),
-                "dimensions": lambda: layers.write_dimensions(self._publication, self._records),
-            },
-            {"facts": self._write_facts, "dashboard": self._write_dashboard, "alerts": self._alert},
-            {"publish": self._publish},
-        ]
-
-    def _advance(self, stages: Stages) -> None:
-        if not stages:
-            return
+    def run_stage(self, name: str, action: Callable[[], dict | None]) -> None:
+        """Do one stage unless it is complete, and keep the run's state up to date around it."""
         run = self.run
-        run.stage = next(iter(stages))
-        self.mart.save_state(run)
-        finished = set()
-
-        def run_stage(name: str) -> None:
-            log.info("Entering %s", name)
+        if name in run.stages_completed:
+            return
+        log.info("Entering %s", name)
+        with self._run_lock:
+            run.stage = name
+            self.mart.save_state(run)
+        try:
             if self.on_stage:
                 self.on_stage(name)
-            stages[name]()
-            finished.add(name)
-
-        try:
             with scratch_scope(self.mart.spark):
-                concurrently(self.mart.spark, run_stage, stages)
-        finally:
-            run.stages_completed += [name for name in stages if name in finished]
-            run.stage = next((name for name in stages if name not in finished), run.stage)
-            run.tables |= self._own_tables()
-
-    def _own_tables(self) -> dict:
-        """What this run has written so far, without the additions of ``before_commit``."""
-        return {} if self.run.stage == "publish" else self._publication.written()
-
-    def _commit(self) -> None:
-        self.run.tables |= self._own_tables()
-        self._publication.commit()
-
-    @cached_property
-    def _publication(self) -> Publication:
-        return self.mart.begin(self.run.run_id)
-
-    @cached_property
-    def _sources(self) -> dict[str, DataFrame]:
-        def source(name: str) -> DataFrame:
-            if name in self.overrides:
-                return self.overrides[name]
-            return self.inputs.delivered(LAYOUTS[name])
+                figures = action()
+        except BaseException:
+            run.failed_stage = run.failed_stage or name
+            raise
+        with self._run_lock:
+            run.figures |= figures or {}
+            run.tables |= self._publication.written()
+            run.stages_completed.append(name)
+
+    def _run_stages(self) -> None:
+        if self.gate and self.gate.check_health:
+            self._check_health()
+        self._stage_raw()
+        if self.run.mode == STAGING_ONLY:
+            return
+        self._validate()
+        if self.gate:
+            self._apply_gate()
 
-        return concurrently(self.mart.spark, source, LAYOUTS)
+        spark, records = self.mart.spark, staging.valid_records(self._publication)
 
-    @cached_property
-    def _raw(self) -> dict[str, DataFrame]:
-        return {name: self._publication.read(staging.raw_table(name)) for name in LAYOUTS}
+        def reports() -> None:
+            self._transform(records)
+            together(spark, self._write_dashboard, self._raise_alerts)
 
-    @cached_property
-    def _records(self) -> Records:
-        return staging.valid_records(self._publication)
+        def star() -> None:
+            self._write_dimensions(records)
+            self._write_facts(records)
 
-    @cached_property
-    def _counts(self) -> DataFrame:
-        return self._publication.read(staging.VALIDATION_REPORT)
+        together(spark, reports, star, lambda: self._load_operational(records))
+        self._publish()
 
+    @_stage("health_check")
     def _check_health(self) -> None:
         try:
             sources = self._sources
@@ -176,56 +168,100 @@ class Refresh:
         if any(empty.values()):
             raise Halted(f"Sources without rows: {', '.join(filter(empty.get, empty))}")
 
-    def _stage_raw(self) -> None:
+    @_stage(RAW_STAGING)
+    def _stage_raw(self) -> dict:
         counts = staging.stage_raw(self._publication, self._sources)
-        self.run.figures |= {RECORD_COUNTS[source]: count for source, count in counts.items()}
-        exports = (self.inputs.export_lines(LAYOUTS[n]) for n in LAYOUTS if n not in self.overrides)
-        rejected = [tsv.rejected_lines(lines) for lines in exports if lines is not None]
-        if rejected:
-            self._publication.write(staging.REJECTED_LINES, stacked(rejected))
-        self._commit()
-
-    def _validate(self) -> None:
-        counts = staging.validate(self._publication, self._raw)
-        for kind in ("valid_records", "invalid_records", "duplicate_records", "outlier_records"):
-            self.run.figures[kind] = sum(of_source[kind] for of_source in counts.values())
-        self.run.figures["outliers"] = {name: counts[name]["outlier_records"] for name in counts}
-        self._commit()
-
+        delivered = (layout for name, layout in LAYOUTS.items() if name not in self.overrides)
+        exports = [lines for lines in map(self.inputs.export_lines, delivered) if lines is not None]
+        if exports:
+            self._publication.write(staging.REJECTED_LINES, tsv.rejected_lines(stacked(exports)))
+        self._publish_staging()
+        return {RECORD_COUNTS[source]: count for source, count in counts.items()}
+
+    @_stage("validation")
+    def _validate(self) -> dict:
+        reports = staging.validate(self._publication, self._raw)
+        self._publish_staging()
+        totals = {name: sum(getattr(report, name) for report in reports) for name in _ZONE_COUNTS}
+        return totals | {"outliers": {one.source_name: one.outlier_records for one in reports}}
+
+    @_stage(DATA_QUALITY)
     def _apply_gate(self) -> None:
         results = rules.evaluate_rules(self.gate.checks, self._raw, self.run.figures["outliers"])
         staging.save_rule_results(self.mart, self.run.run_id, results)
         for result in results:
             if not result.passed:
-                log.warning("%s %s: %s", result.status, result.rule.rule_id, result.message)
+                log.warning("%s %s: %s", result.status, result.rule_id, result.message)
         self.run.figures |= rules.summarize(results)
         if self.gate.strict and (errors := self.run.figures["dq_errors"]):
             raise Halted(f"Stopped by {errors} blocking rule(s)")
 
-    def _write_facts(self) -> None:
-        figures = self.run.figures
-        figures |= layers.write_facts(self._publication, self._records)
-        facts, lines = figures["factsales_rows"], figures["detail_records"]
-        figures["counts_match"] = facts == lines
+    @_stage("transformation")
+    def _transform(self, records: Records) -> None:
+        transformation.transform(self._publication, records)
+
+    @_stage("operational")
+    def _load_operational(self, records: Records) -> None:
+        operational.load(self._publication, records)
+
+    @_stage("dimensions")
+    def _write_dimensions(self, records: Records) -> None:
+        warehouse.write_dimensions(self._publication, records)
+
+    @_stage("facts")
+    def _write_facts(self, records: Records) -> dict:
+        figures = warehouse.write_facts(self._publication, records)
+        facts, lines = figures["factsales_rows"], self.run.figures["detail_records"]
         if facts != lines:
             log.warning("Only %d of %d order lines became facts", facts, lines)
+        return figures | {"counts_match": facts == lines}
 
+    @_stage("dashboard")
     def _write_dashboard(self) -> None:
-        products = self._publication.read("clean/product")
-        totals = layers.written_totals(self._publication)
-        datasets = layers.chart_datasets(products, totals, self._counts)
-        layers.write_dashboard(self._publication, datasets)
-
-    def _alert(self) -> None:
-        totals = self._publication.read("aggregate/sales_by_customer")
-        alerts = kpis.alerts(totals, self._counts, self.thresholds)
-        names = "collect_list(if(fired, concat(subject, ' ', metric), NULL))"
+        datasets = dashboard.chart_datasets(
+            self._publication.read(transformation.CLEAN_PRODUCT),
+            transformation.written_totals(self._publication),
+            self._publication.read(staging.VALIDATION_REPORT),
+        )
+        dashboard.write_datasets(self._publication, datasets)
+
+    @_stage("alerts")
+    def _raise_alerts(self) -> dict:
+        alerts = kpis.alerts(
+            self._publication.read(transformation.aggregate_table("sales_by_customer")),
+            self._publication.read(staging.VALIDATION_REPORT),
+            self.thresholds,
+        )
+        names = F.collect_list(F.when(F.col("fired"), F.concat_ws(" ", "subject", "metric")))
         fired = sorted(self._publication.write(ALERTS, alerts, fired=names)["fired"])
         for alert in fired:
             log.warning("Alert: %s", alert)
-        self.run.figures["alerts"] = fired
+        return {"alerts": fired}
 
+    @_stage("publish")
     def _publish(self) -> None:
         if self.before_commit:
             self.before_commit(self._publication)
-        self._commit()
+        self._publication.commit()
+
+    def _publish_staging(self) -> None:
+        """The run keeps track of these tables, so that it can be resumed or replayed from them."""
+        self.run.tables |= self._publication.written()
+        self._publication.commit()
+
+    @cached_property
+    def _publication(self) -> Publication:
+        return self.mart.begin(self.run.run_id)
+
+    @cached_property
+    def _sources(self) -> dict[str, DataFrame]:
+        def source(name: str) -> DataFrame:
+            if name in self.overrides:
+                return self.overrides[name]
+            return self.inputs.delivered(LAYOUTS[name])
+
+        return concurrently(self.mart.spark, source, LAYOUTS)
+
+    @cached_property
+    def _raw(self) -> dict[str, DataFrame]:
+        return {name: self._publication.read(staging.raw_table(name)) for name in LAYOUTS}

@@ -1,7 +1,9 @@
 """The staging area: raw copies of the sources, their validation zones and rule results."""
 
 import logging
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +17,13 @@ from martwright.plans.validation import (
     INVALID,
     OUTLIERS,
     VALID,
-    SourceCheck,
     check_schema,
+    check_source,
 )
 from martwright.scratch import materialize
 from martwright.session import concurrently, literal_frame
 from martwright.sources import tsv
-from martwright.sources.layouts import LAYOUTS, POSITION, Layout, conform
+from martwright.sources.layouts import LAYOUTS, POSITION, Layout, conform, source_fields
 from martwright.sources.store import Publication, Snapshot, Store
 
 log = logging.getLogger(__name__)
@@ -31,19 +33,27 @@ FILE_COUNTS = "raw/file_counts"
 VALIDATION_REPORT = "quality/validation_report"
 RULE_RESULTS = "quality/rule_results"
 
-_ZONE_COUNTS = {
-    "total_records": f"count_if(zone != '{OUTLIERS}')",
-    "invalid_records": f"count_if(zone = '{INVALID}')",
-    "duplicate_records": f"count_if(zone = '{DUPLICATES}')",
-    "valid_records": f"count_if(zone = '{VALID}')",
-    "outlier_records": f"count_if(zone = '{OUTLIERS}')",
-}
-_REPORT_COLUMNS = (
+_REPORT_SCHEMA = (
     "source_name string, schema_passed boolean, missing_columns array<string>, "
-    "extra_columns array<string>, " + ", ".join(f"{name} bigint" for name in _ZONE_COUNTS)
+    "extra_columns array<string>, total_records bigint, invalid_records bigint, "
+    "duplicate_records bigint, valid_records bigint, outlier_records bigint"
 )
 
 
+class SourceReport(NamedTuple):
+    """One row of the validation report. Outliers are also counted as valid."""
+
+    source_name: str
+    schema_passed: bool
+    missing_columns: list[str]
+    extra_columns: list[str]
+    total_records: int
+    invalid_records: int
+    duplicate_records: int
+    valid_records: int
+    outlier_records: int
+
+
 def raw_table(source: str) -> str:
     return f"raw/{source}"
 
@@ -58,7 +68,7 @@ def stage_raw(publication: Publication, sources: Mapping[str, DataFrame]) -> dic
 
     def stage(source: str) -> int:
         rows = publication.stamped(sources[source], "_ingested_at")
-        delivered = publication.write(raw_table(source), rows, count="count(*)")["count"]
+        delivered = publication.write(raw_table(source), rows, count=F.count("*"))["count"]
         staged = publication.read(raw_table(source)).count()
         if staged != delivered:
             raise OSError(f"Read {delivered} rows of {source} but found {staged} staged")
@@ -67,6 +77,31 @@ def stage_raw(publication: Publication, sources: Mapping[str, DataFrame]) -> dic
     return concurrently(publication.spark, stage, sources)
 
 
+def staging_report(snapshot: Snapshot, delivered: Mapping[str, int]) -> DataFrame:
+    """The ``delivered`` rows of each source against its published copy, and their 'total'."""
+
+    def counts(source: str) -> DataFrame:
+        staged = snapshot.read(raw_table(source))
+        return staged.select(
+            F.lit(source).alias("source_name"),
+            F.lit(delivered[source]).alias("source_rows"),
+            F.count("*").alias("staged_rows"),
+            F.lit(len(source_fields(staged))).alias("column_count"),
+        )
+
+    return (
+        stacked(map(counts, delivered))
+        .rollup("source_name")
+        .agg(
+            F.sum("source_rows").alias("source_rows"),
+            F.sum("staged_rows").alias("staged_rows"),
+            F.sum("column_count").cast("int").alias("column_count"),
+            F.every(F.col("source_rows") == F.col("staged_rows")).alias("counts_match"),
+        )
+        .fillna({"source_name": "total"})
+    )
+
+
 def line_tables(
     publication: Publication, lines: DataFrame, sources: Iterable[str], *keep: str
 ) -> dict[str, DataFrame]:
@@ -86,33 +121,31 @@ def ingest_files(store: Store, exports: Mapping[str, str]) -> DataFrame:
     ``exports`` maps source names to a file or a folder of files. A missing path fails the job
     before anything is written.
     """
-    lines = [tsv.read_export_lines(store.spark, path, LAYOUTS[n]) for n, path in exports.items()]
+    lines = [tsv.read_export(store.spark, path, LAYOUTS[name]) for name, path in exports.items()]
     with store.publishing() as publication:
         publication.write_all(line_tables(publication, materialize(stacked(lines)), exports))
     return publication.read(FILE_COUNTS)
 
 
-def validate(publication: Publication, raw: Mapping[str, DataFrame]) -> dict[str, dict[str, int]]:
-    """Replace each source's four zones in one write, and return its record counts.
+def validate(publication: Publication, raw: Mapping[str, DataFrame]) -> list[SourceReport]:
+    """Replace each source's four zones in one write, and report the rows that each zone got.
 
     A source with missing or extra columns is reported and carries on, with nulls for the former.
     """
-    schemas = {source: check_schema(rows, LAYOUTS[source]) for source, rows in raw.items()}
 
-    def route(source: str) -> dict[str, int]:
-        layout, schema = LAYOUTS[source], schemas[source]
+    def route(source: str) -> SourceReport:
+        layout, table = LAYOUTS[source], zones_table(source)
+        schema = check_schema(raw[source], layout)
         if schema.missing or schema.extra:
             log.warning("%s lacks %s and has extra %s", source, schema.missing, schema.extra)
-        zones = SourceCheck(conform(raw[source], layout), layout).zones()
-        return publication.write(zones_table(source), zones, "zone", **_ZONE_COUNTS)
+        publication.write(table, check_source(conform(raw[source], layout), layout).zones(), "zone")
+        sizes = Counter(dict(publication.read(table).groupBy("zone").count().collect()))
+        routed = [sizes[zone] for zone in (INVALID, DUPLICATES, VALID)]
+        return SourceReport(source, *schema, sum(routed), *routed, sizes[OUTLIERS])
 
-    counts = concurrently(publication.spark, route, raw)
-    report = (
-        (source, schema.passed, schema.missing, schema.extra, *map(counts[source].get, _ZONE_COUNTS))
-        for source, schema in schemas.items()
-    )
-    publication.write(VALIDATION_REPORT, literal_frame(publication.spark, report, _REPORT_COLUMNS))
-    return counts
+    reports = list(concurrently(publication.spark, route, raw).values())
+    publication.write(VALIDATION_REPORT, literal_frame(publication.spark, reports, _REPORT_SCHEMA))
+    return reports
 
 
 def valid_records(snapshot: Snapshot) -> Records:
@@ -130,7 +163,8 @@ def save_rule_results(store: Store, run_id: str, results: Sequence[RuleResult])
     """Keep the results under the run id, and their summary in the state, come what may next."""
     with store.publishing(run_id) as publication:
         rows = results_frame(store.spark, results).withColumn("run_id", F.lit(run_id))
-        publication.append(RULE_RESULTS, publication.stamped(rows, "checked_at"), "run_id", [run_id])
+        checked = publication.stamped(rows, "checked_at")
+        publication.append(RULE_RESULTS, checked, "run_id", replacing=[run_id])
         publication.state[RULE_RESULTS] = {"run_id": run_id, **summarize(results)}
 
 

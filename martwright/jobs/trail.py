@@ -11,7 +11,8 @@ from martwright.sources.store import Publication
 AUDIT_TRAIL = "audit_trail"
 SUCCESS, FAILED = "SUCCESS", "FAILED"
 
-_ENTRY = (
+_LAST_ENTRY = "last_audit_entry"
+_ENTRY_SCHEMA = (
     "position bigint, logged_at timestamp_ntz, action string, entity string, record_id string, "
     "old_value string, new_value string"
 )
@@ -19,15 +20,20 @@ _ENTRY = (
 
 def append_entries(publication: Publication, entries: DataFrame, status: str = SUCCESS) -> None:
     """Add entries after all earlier ones, in the order of their positive ``position``."""
-    last = publication.state.get("last_audit_entry", 0)
-    numbered = entries.selectExpr(f"{last}L + position AS entry_no", "* EXCEPT (position)")
-    rows = numbered.withColumns({"run_id": F.lit(publication.run_id), "status": F.lit(status)})
-    added = publication.append(AUDIT_TRAIL, rows, last="max(entry_no)")
-    publication.state["last_audit_entry"] = added["last"] or last
+    last = publication.state.get(_LAST_ENTRY, 0)
+    rows = entries.withColumnRenamed("position", "entry_no").withColumns(
+        {
+            "entry_no": F.col("entry_no") + last,
+            "run_id": F.lit(publication.run_id),
+            "status": F.lit(status),
+        }
+    )
+    added = publication.append(AUDIT_TRAIL, rows, last=F.max("entry_no"))
+    publication.state[_LAST_ENTRY] = added["last"] or last
 
 
 def record_action(publication: Publication, action: str, status: str = SUCCESS, **details) -> None:
     """Add one entry about the publication's own run."""
     about = ("Run", publication.run_id, None, json.dumps(details))
-    entry = literal_frame(publication.spark, [(1, publication.started_at, action, *about)], _ENTRY)
-    append_entries(publication, entry, status)
+    entry = (1, publication.started_at, action, *about)
+    append_entries(publication, literal_frame(publication.spark, [entry], _ENTRY_SCHEMA), status)

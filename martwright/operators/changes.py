@@ -1,28 +1,18 @@
-"""Change capture between two versions of a keyed table, and upserts."""
+"""Change capture between two versions of a keyed table, upserts, and table comparison."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from martwright.functions import named, names_where
+from martwright.functions.columns import names_where
+from martwright.functions.numbers import total
+from martwright.functions.text import null_as_empty
 
 NEW, UPDATED, DELETED, UNCHANGED = "NEW", "UPDATED", "DELETED", "UNCHANGED"
 STATUSES = (NEW, UPDATED, DELETED, UNCHANGED)
 
 
-def paired(source: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per key, the ``source`` and the ``target`` row as structs; null where a side lacks it."""
-    record = "struct({})".format(", ".join(f"`{name}`" for name in target.columns))
-    return source.select(*key, *named(source=record)).join(
-        target.select(*key, *named(target=record)), list(key), "full"
-    )
-
-
-def taken_from(side: str, columns: Sequence[str]) -> list[Column]:
-    """The columns of whichever of two paired rows the expression ``side`` picks."""
-    return named(**{name: f"({side}).`{name}`" for name in columns})
-
-
 def capture_changes(
     source: DataFrame, target: DataFrame, key: Sequence[str], compared: Sequence[str]
 ) -> DataFrame:
@@ -33,53 +23,52 @@ def capture_changes(
     merged table. Nulls are equal to each other and to empty text.
     """
     types = dict(target.dtypes)
+    new, old = F.col("_new"), F.col("_old")
 
-    def differs(name: str) -> str:
-        new, old = f"source.`{name}`", f"target.`{name}`"
+    def differs(name: str) -> Column:
         if types[name] == "string":
-            return f"coalesce({new}, '') != coalesce({old}, '')"
-        return f"NOT ({new} <=> {old})"
+            return null_as_empty(new[name]) != null_as_empty(old[name])
+        return ~new[name].eqNullSafe(old[name])
 
+    row = F.struct(*target.columns)
+    pairs = source.select(*key, row.alias("_new")).join(
+        target.select(*key, row.alias("_old")), list(key), "full"
+    )
     differing = names_where({name: differs(name) for name in compared})
+    status = (
+        F.when(old.isNull(), NEW)
+        .when(new.isNull(), DELETED)
+        .when(F.isnull("changed_columns"), UNCHANGED)
+        .otherwise(UPDATED)
+    )
     return (
-        paired(source, target, key)
-        .selectExpr(
-            "*", f"if(source IS NULL OR target IS NULL, NULL, {differing}) AS changed_columns"
-        )
-        .selectExpr(
-            "*",
-            f"CASE WHEN target IS NULL THEN '{NEW}' WHEN source IS NULL THEN '{DELETED}' "
-            f"WHEN changed_columns IS NULL THEN '{UNCHANGED}' ELSE '{UPDATED}' END AS cdc_status",
-        )
-        .select(
-            *taken_from(f"if(cdc_status IN ('{NEW}', '{UPDATED}'), source, target)", [*types]),
-            "cdc_status",
-            "changed_columns",
-        )
+        pairs.withColumn("changed_columns", F.when(new.isNotNull() & old.isNotNull(), differing))
+        .withColumn("cdc_status", status)
+        .withColumn("_row", F.when(F.col("cdc_status").isin(NEW, UPDATED), new).otherwise(old))
+        .select("_row.*", "cdc_status", "changed_columns")
     )
 
 
-def upsert(changes: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The target with whole rows replaced or added; ``origin`` is kept, updated or inserted."""
-    origin = (
-        "CASE WHEN source IS NULL THEN 'kept' WHEN target IS NULL THEN 'inserted' "
-        "ELSE 'updated' END"
-    )
-    return paired(changes, target, key).select(
-        *taken_from("coalesce(source, target)", target.columns), *named(origin=origin)
-    )
+def upsert(target: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The target with whole rows replaced or added. Both sides hold a key at most once.
+
+    An anti join rather than a full outer one: when the changes are stored and few, Spark
+    broadcasts their keys and the target is not shuffled at all.
+    """
+    kept = target.join(changes, list(key), "left_anti").select(target.columns)
+    return kept.unionByName(changes.select(target.columns))
 
 
 def compare_tables(first: DataFrame, second: DataFrame) -> DataFrame:
     """One row: ``first_rows``, ``second_rows``, and ``differing_rows`` with their multiplicity."""
-    tagged = first.selectExpr("*", "1 AS _first", "0 AS _second").unionByName(
+    both = first.selectExpr("*", "1 AS _first", "0 AS _second").unionByName(
         second.selectExpr("*", "0 AS _first", "1 AS _second")
     )
-    copies = tagged.groupBy(first.columns).agg(*named(_first="sum(_first)", _second="sum(_second)"))
+    copies = both.groupBy(first.columns).agg(
+        F.sum("_first").alias("_first"), F.sum("_second").alias("_second")
+    )
     return copies.agg(
-        *named(
-            first_rows="coalesce(sum(_first), 0)",
-            second_rows="coalesce(sum(_second), 0)",
-            differing_rows="coalesce(sum(abs(_first - _second)), 0)",
-        )
+        total("_first").alias("first_rows"),
+        total("_second").alias("second_rows"),
+        total(F.abs(F.col("_first") - F.col("_second"))).alias("differing_rows"),
     )

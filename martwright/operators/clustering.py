@@ -5,12 +5,13 @@ return fewer clusters than asked for. Here the seeds come from a coarse grid of
 every sum is a decimal, which does not depend on the order of the rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from martwright.functions import named
+from martwright.functions.numbers import double
 
 # The seeding grid, in standard deviations: at most 33 cells per feature, whatever the data.
 _CELL_WIDTH = 0.25
@@ -19,56 +20,78 @@ _CELLS_FROM_CENTRE = 16
 _SEEDINGS = 10
 _SEEDING_STEPS = 30
 _MAX_PASSES = 30
+
+# The search ends once no centre moves further than this many standard deviations.
 _SETTLED = 0.02
 
 
-def _mean(value: str) -> str:
-    return f"CAST(sum(CAST({value} AS DECIMAL(28, 16))) AS DOUBLE) / count(*)"
+def standardized(rows: DataFrame, features: Mapping[str, Column]) -> DataFrame:
+    """Add each feature scaled to mean 0 and deviation 1, or as 0 if it is constant."""
+    summaries = (
+        F.struct(_mean(feature), _mean(feature * feature), F.max(feature) - F.min(feature))
+        for feature in features.values()
+    )
+    scaled = dict.fromkeys(features, F.lit(0.0))
+    for name, (mean, mean_square, extent) in zip(features, rows.agg(*summaries).first()):
+        if extent:
+            deviation = max(mean_square - mean**2, 0) ** 0.5 or extent
+            scaled[name] = (features[name] - mean) / deviation
+    return rows.withColumns(scaled)
 
 
-def _literal(number: float) -> str:
-    return f"({float(number)!r}D)"
+def k_means(points: DataFrame, features: Sequence[str], k: int) -> DataFrame:
+    """Add ``cluster``, from 0, to points with standardized features. They should be stored.
+
+    Each pass brings back one row per cluster. All ``k`` are used if there are that many distinct
+    points: while one is missing, the point that lies farthest from its centre founds it.
+    """
+    axes = [F.col(name) for name in features]
+    spot = F.array(*axes)
+    summary = (
+        F.array(*map(_mean, axes)).alias("centre"),
+        (F.min(spot) != F.max(spot)).alias("varied"),
+        F.max(F.struct("_nearest.distance", spot.alias("spot"))).alias("farthest"),
+    )
+    centres = _seeds(points, axes, k)
+    for _ in range(_MAX_PASSES):
+        assigned = points.withColumn("_nearest", _nearest(axes, centres))
+        clusters = sorted(assigned.groupBy("_nearest.cluster").agg(*summary).collect())
+        moved = np.array([cluster.centre for cluster in clusters]).reshape(-1, len(axes))
+        shifts = np.abs(moved - centres[[cluster.cluster for cluster in clusters]])
+        strays = [cluster.farthest for cluster in clusters if cluster.varied]
+        if len(clusters) < k and strays:
+            centres = np.vstack([moved, max(strays).spot])
+        elif (shifts < _SETTLED).all():
+            break
+        else:
+            centres = moved
+    return assigned.select(*points.columns, "_nearest.cluster")
 
 
-def standardized(rows: DataFrame, features: dict[str, str]) -> DataFrame:
-    """Add each feature expression scaled to mean 0 and deviation 1, or as 0 if it is constant."""
-    summaries = {
-        name: f"struct({_mean(sql)}, {_mean(f'pow({sql}, 2)')}, max({sql}) - min({sql}))"
-        for name, sql in features.items()
-    }
-    scaled = {}
-    for name, (mean, mean_square, extent) in zip(features, rows.agg(*named(**summaries)).first()):
-        if not extent:
-            scaled[name] = "0D"
-            continue
-        deviation = max(mean_square - mean**2, 0) ** 0.5 or extent
-        scaled[name] = f"({features[name]} - {_literal(mean)}) / {_literal(deviation)}"
-    return rows.select("*", *named(**scaled))
+def _mean(value: Column) -> Column:
+    return double(F.sum(value.cast("decimal(28,16)"))) / F.count("*")
 
 
-def _nearest(features: Sequence[str], centres: np.ndarray) -> str:
+def _nearest(axes: Sequence[Column], centres: np.ndarray) -> Column:
     """A struct of the squared ``distance`` to the nearest centre and that centre's ``cluster``."""
-    options = []
-    for cluster, centre in enumerate(centres):
-        gaps = [f"({name} - {_literal(at)})" for name, at in zip(features, centre)]
-        distance = " + ".join(f"{gap} * {gap}" for gap in gaps)
-        options.append(f"named_struct('distance', {distance}, 'cluster', {cluster})")
-    return f"array_min(array({', '.join(options)}))"
 
+    def option(cluster: int, centre: list[float]) -> Column:
+        gaps = [axis - at for axis, at in zip(axes, centre)]
+        distance = sum(gap * gap for gap in gaps)
+        return F.struct(distance.alias("distance"), F.lit(cluster).alias("cluster"))
+
+    return F.array_min(F.array(*(option(*numbered) for numbered in enumerate(centres.tolist()))))
 
-def _seeds(points: DataFrame, features: Sequence[str], k: int) -> np.ndarray:
+
+def _seeds(points: DataFrame, axes: Sequence[Column], k: int) -> np.ndarray:
     """The best of several k-means++ fits to the grid cells, weighted by their points."""
-    cell = {
-        f"_cell_{name}": f"greatest(least(floor({name} / {_CELL_WIDTH}), {_CELLS_FROM_CENTRE}), "
-        f"-{_CELLS_FROM_CENTRE})"
-        for name in features
-    }
-    summary = named(_weight="count(*)", **{name: _mean(name) for name in features})
-    cells = points.groupBy(*named(**cell)).agg(*summary).select("_weight", *features).collect()
+    low, high = F.lit(-_CELLS_FROM_CENTRE), F.lit(_CELLS_FROM_CENTRE)
+    grid = (F.greatest(low, F.least(high, F.floor(axis / _CELL_WIDTH))) for axis in axes)
+    content = F.count("*").alias("weight"), F.array(*map(_mean, axes)).alias("spot")
+    cells = sorted(points.groupBy(*grid).agg(*content).select("weight", "spot").collect())
     if not cells:
-        return np.zeros((1, len(features)))
-    table = np.array(sorted(cells), dtype=float)
-    weights, spots = table[:, 0], table[:, 1:]
+        return np.zeros((1, len(axes)))
+    weights, spots = (np.array(part, dtype=float) for part in zip(*cells))
 
     def distances(centres: np.ndarray) -> np.ndarray:
         return ((spots[:, None, :] - centres[None]) ** 2).sum(axis=2)
@@ -85,30 +108,3 @@ def _seeds(points: DataFrame, features: Sequence[str], k: int) -> np.ndarray:
 
     fits = (fit(np.random.default_rng(seed)) for seed in range(_SEEDINGS))
     return min(fits, key=lambda centres: weights @ distances(centres).min(axis=1))
-
-
-def k_means(points: DataFrame, features: Sequence[str], k: int) -> DataFrame:
-    """Add ``cluster``, from 0, to points with standardized features. They should be stored.
-
-    All ``k`` clusters are used if there are that many distinct points: while one is missing, the
-    point that lies farthest from its centre founds it.
-    """
-    centres = _seeds(points, features, k)
-    spot = f"array({', '.join(features)})"
-    summary = named(
-        centre=f"array({', '.join(map(_mean, features))})",
-        varied=f"min({spot}) != max({spot})",
-        farthest=f"max(struct(_nearest.distance, {spot}))",
-    )
-    for _ in range(_MAX_PASSES):
-        assigned = points.select("*", *named(_nearest=_nearest(features, centres)))
-        clusters = sorted(assigned.groupBy("_nearest.cluster").agg(*summary).collect())
-        moved = np.array([cluster.centre for cluster in clusters])
-        strays = [cluster.farthest for cluster in clusters if cluster.varied]
-        if len(clusters) < k and strays:
-            centres = np.vstack([moved, max(strays)[1]])
-        elif not clusters or np.abs(moved - centres[[c.cluster for c in clusters]]).max() < _SETTLED:
-            break
-        else:
-            centres = moved
-    return assigned.selectExpr("*", "_nearest.cluster").drop("_nearest")

@@ -6,42 +6,47 @@ the edges never multiply, and a node's neighbours are only ever reduced to their
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from martwright.functions import named
 from martwright.operators.joins import lookup
 from martwright.scratch import materialize
 
 
+def connected_components(pairs: DataFrame, left: str, right: str) -> DataFrame:
+    """``node`` and ``component``, the lowest node that it is connected to.
+
+    Nodes that are the lowest of their component have no row.
+    """
+    edges = pairs.where(F.col(left) != F.col(right)).select(
+        F.greatest(left, right).alias("high"), F.least(left, right).alias("low")
+    )
+    edges = materialize(edges.distinct())
+    while not _only_stars(edges):
+        edges = materialize(_small_star(_large_star(edges)).distinct())
+    return edges.toDF("node", "component")
+
+
+def _lowest_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("high").agg(F.min("low").alias("lowest"))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's higher neighbours at the lowest node of its neighbourhood."""
-    lowest = edges.groupBy("high").agg(*named(lowest="min(low)")).withColumnRenamed("high", "low")
+    lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
     return lookup(edges, lowest, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node, and its lower neighbours, at the lowest of those."""
-    lowest = edges.groupBy("high").agg(*named(lowest="min(low)"))
-    return lookup(edges, lowest, "high").selectExpr(
+    return lookup(edges, _lowest_neighbours(edges), "high").selectExpr(
         "if(low = lowest, high, low) AS high", "lowest AS low"
     )
 
 
 def _only_stars(edges: DataFrame) -> bool:
     """True once every node either points at one root or is a root."""
-    ends = edges.selectExpr("stack(2, high, 1, low, 0) AS (node, points)")
-    degrees = ends.groupBy("node").agg(*named(points="sum(points)", degree="count(*)"))
-    return degrees.where("points > 0 AND degree > 1").isEmpty()
-
-
-def connected_components(pairs: DataFrame, left: str, right: str) -> DataFrame:
-    """``node`` and ``component``, the lowest node that it is connected to.
-
-    Nodes that are the lowest of their component have no row.
-    """
-    edges = pairs.where(f"{left} != {right}").selectExpr(
-        f"greatest({left}, {right}) AS high", f"least({left}, {right}) AS low"
+    ends = edges.unpivot([], ["high", "low"], "side", "node")
+    nodes = ends.groupBy("node").agg(
+        F.bool_or(F.col("side") == "high").alias("points_down"), F.count("*").alias("degree")
     )
-    edges = materialize(edges.distinct())
-    while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)).distinct())
-    return edges.selectExpr("high AS node", "low AS component")
+    return nodes.where("points_down AND degree > 1").isEmpty()

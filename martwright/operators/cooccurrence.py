@@ -10,69 +10,71 @@ elsewhere (prefix filtering: Chaudhuri, Ganti and Kaushik, 2006).
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions import named
+from martwright.functions.columns import named
+from martwright.functions.numbers import double
 from martwright.operators.joins import lookup
 from martwright.scratch import materialize
+from martwright.session import together
 
-PAIR = ["item_a", "item_b"]
-
-
-def _proposed_pairs(members: DataFrame, tile_size: int) -> DataFrame:
-    """Count the pairs of the baskets, tile by tile, so that no task holds a large basket."""
-    tiled = members.selectExpr("basket", "item", f"CAST(ceil(size / {tile_size}) AS INT) AS tiles")
-    own, every = "pmod(hash(item), tiles)", "explode(sequence(0, tiles - 1))"
-    left = tiled.select("basket", *named(item_a="item", tile_a=own, tile_b=every))
-    right = tiled.select("basket", *named(item_b="item", tile_a=every, tile_b=own))
-    pairs = left.join(right, ["basket", "tile_a", "tile_b"]).where("item_a < item_b")
-    return pairs.groupBy(PAIR).agg(*named(together="count(*)"))
-
-
-def _with_withheld(
-    proposed: DataFrame, withheld: DataFrame, oversized: DataFrame, minimum: int
-) -> DataFrame:
-    """Add to each pair's count the shared baskets that one of its two items withheld."""
-    per_item = withheld.groupBy("item").agg(*named(baskets="collect_list(basket)"))
-    pairs = proposed
-    for item in PAIR:
-        pairs = lookup(pairs, per_item.toDF(item, f"baskets_{item}"), item, "left")
-    probes = pairs.where(
-        "baskets_item_a IS NOT NULL AND baskets_item_b IS NOT NULL AND "
-        f"together + least(size(baskets_item_a), size(baskets_item_b)) >= {minimum}"
-    ).selectExpr(*PAIR, "explode(array_union(baskets_item_a, baskets_item_b)) AS basket")
-    for item in PAIR:
-        probes = lookup(probes, oversized.toDF("basket", item), ["basket", item], "left_semi")
-    found = probes.selectExpr(*PAIR, "1L AS together")
-    return proposed.unionByName(found).groupBy(PAIR).agg(*named(together="sum(together)"))
+_PAIR = ["item_a", "item_b"]
 
 
 def frequent_pairs(members: DataFrame, minimum: int, tile_size: int = 256) -> DataFrame:
     """Pairs that share at least ``minimum`` baskets, from distinct ``basket``, ``item`` rows.
 
-    Returns ``item_a`` below ``item_b``, their ``together`` count, each item's own count as
+    Returns ``item_a`` below ``item_b``, their ``shared`` baskets, each item's own baskets as
     ``baskets_a`` and ``baskets_b``, and their ``lift``. ``members`` is read several times, so it
     should be stored. ``tile_size`` only divides the work: baskets above it count as oversized.
     """
-    frequent = members.groupBy("item").count().where(f"count >= {minimum}")
-    kept = lookup(members, frequent.select("item"), "item", "left_semi")
-    sizes = kept.groupBy("basket").agg(*named(size="count(*)")).where("size > 1")
+    frequent, basket_count = together(
+        members.sparkSession,
+        lambda: materialize(members.groupBy("item").count().where(F.col("count") >= minimum)),
+        members.select("basket").distinct().count,
+    )
+    kept = lookup(members, frequent, "item", "left_semi")
+    sizes = kept.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1")
     sized = materialize(lookup(kept, sizes, "basket"))
 
-    oversized = sized.where(f"size > {tile_size}")
+    pairs = _shared_baskets(sized, minimum, tile_size).where(F.col("shared") >= minimum)
+    for side in "ab":
+        pairs = lookup(pairs, frequent.toDF(f"item_{side}", f"baskets_{side}"), f"item_{side}")
+    lift = double("shared") * basket_count / (double("baskets_a") * F.col("baskets_b"))
+    return pairs.select(*_PAIR, "shared", "baskets_a", "baskets_b", lift.alias("lift"))
+
+
+def _shared_baskets(members: DataFrame, minimum: int, tile_size: int) -> DataFrame:
+    """A ``shared`` count per candidate pair, which is exact wherever it reaches ``minimum``."""
+    oversized = members.where(F.col("size") > tile_size)
     if oversized.isEmpty():
-        pairs = _proposed_pairs(sized, tile_size)
-    else:
-        largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
-        withheld = (
-            oversized.withColumn("place", F.row_number().over(largest_first))
-            .where(f"place < {minimum}")
-            .select("basket", "item")
-        )
-        proposed = _proposed_pairs(sized.join(withheld, ["basket", "item"], "left_anti"), tile_size)
-        pairs = _with_withheld(proposed, withheld, oversized.select("basket", "item"), minimum)
+        return _proposed_pairs(members, tile_size)
+    place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
+    withheld = oversized.withColumn("place", place).where(F.col("place") < minimum)
+    proposed = _proposed_pairs(members.join(withheld, ["basket", "item"], "left_anti"), tile_size)
+    probed = _probe_withheld(proposed, withheld, oversized.select("basket", "item"), minimum)
+    return proposed.unionByName(probed).groupBy(_PAIR).agg(F.sum("shared").alias("shared"))
+
+
+def _proposed_pairs(members: DataFrame, tile_size: int) -> DataFrame:
+    """Count the pairs of the baskets, tile by tile, so that no task holds a large basket."""
+    tiles = F.ceil(F.col("size") / tile_size).cast("int")
+    own, every = F.pmod(F.hash("item"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
+    left = members.select("basket", *named(item_a="item", tile_a=own, tile_b=every))
+    right = members.select("basket", *named(item_b="item", tile_a=every, tile_b=own))
+    pairs = left.join(right, ["basket", "tile_a", "tile_b"]).where("item_a < item_b")
+    return pairs.groupBy(_PAIR).agg(F.count("*").alias("shared"))
 
-    pairs = pairs.where(f"together >= {minimum}")
+
+def _probe_withheld(
+    proposed: DataFrame, withheld: DataFrame, oversized: DataFrame, minimum: int
+) -> DataFrame:
+    """One row per proposed pair and shared basket that one of its two items withheld."""
+    # An item withholds fewer than ``minimum`` baskets, which bounds these lists.
+    per_item = withheld.groupBy("item").agg(F.collect_list("basket"))
+    pairs = proposed
     for side in "ab":
-        pairs = lookup(pairs, frequent.toDF(f"item_{side}", f"baskets_{side}"), f"item_{side}")
-    baskets = members.select("basket").distinct().count()
-    lift = f"together * {baskets}D / (CAST(baskets_a AS DOUBLE) * baskets_b) AS lift"
-    return pairs.selectExpr(*PAIR, "together", "baskets_a", "baskets_b", lift)
+        pairs = lookup(pairs, per_item.toDF(f"item_{side}", f"held_{side}"), f"item_{side}")
+    hopeful = pairs.where(F.col("shared") + F.least(F.size("held_a"), F.size("held_b")) >= minimum)
+    probes = hopeful.select(*_PAIR, F.explode(F.array_union("held_a", "held_b")).alias("basket"))
+    for item in _PAIR:
+        probes = lookup(probes, oversized.toDF("basket", item), ["basket", item], "left_semi")
+    return probes.select(*_PAIR, F.lit(1).alias("shared"))

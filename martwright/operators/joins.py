@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key is on a large share of the rows."""
+"""Joins that stay balanced when one key is on a large share of the rows, and unions."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -6,8 +6,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions import named
-
 
 def lookup(
     rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -16,11 +14,11 @@ def lookup(
 
     There is no broadcast hint: Spark broadcasts the dimension if it measures it to be small, and
     otherwise splits hot keys over several tasks. It only splits a join whose two sides come
-    straight from a shuffle, which a dimension just aggregated by the same key does not. Adding 0
+    straight from a shuffle, which a dimension just grouped by the same key does not. Adding 0
     to the key hides that partitioning and so keeps the join splittable.
     """
     key = [on] if isinstance(on, str) else list(on)
-    return rows.join(dimension.withColumns({name: F.expr(f"{name} + 0") for name in key}), key, how)
+    return rows.join(dimension.withColumns({name: F.col(name) + 0 for name in key}), key, how)
 
 
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
@@ -31,4 +29,4 @@ def stacked(frames: Iterable[DataFrame]) -> DataFrame:
 def side_by_side(*single_rows: DataFrame) -> DataFrame:
     """Several one-row aggregates as one row."""
     rows = stacked(single_rows)
-    return rows.agg(*named(**{name: f"max(`{name}`)" for name in rows.columns}))
+    return rows.agg(*map(F.max, rows.columns)).toDF(*rows.columns)

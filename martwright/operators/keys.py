@@ -2,16 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from martwright.functions import all_present, named
+from martwright.functions.columns import ColumnOrName, all_present
 
 
-def first_rows(rows: DataFrame, key: Sequence[str], order: str = "line_no") -> DataFrame:
-    """For each non-null key, its row with the lowest ``order``, which must be unique in the key.
+def first_rows(rows: DataFrame, key: Sequence[str], *order: ColumnOrName) -> DataFrame:
+    """For each non-null key, its first row in ``order``, which must leave no ties.
 
-    This is an aggregate rather than a window, so the copies of a hot key collapse before the
-    shuffle. There is one aggregate per column, so columns that nobody reads are never scanned.
+    Spark plans a filter on ``row_number() = 1`` as a group limit and applies it on both sides of
+    the shuffle. Every input task sends at most one row per key, so the copies of a hot key
+    collapse where they are read and never meet in one task.
     """
-    firsts = {name: f"min_by(`{name}`, {order})" for name in rows.columns if name not in key}
-    return rows.where(all_present(key)).groupBy(*key).agg(*named(**firsts)).select(rows.columns)
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    keyed = rows.where(all_present(key))
+    return keyed.withColumn("_place", place).where("_place = 1").drop("_place")

@@ -5,18 +5,19 @@ table into blocks of even size instead, evaluates windows inside the blocks, and
 summary per block across the borders.
 """
 
-import json
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+import math
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from martwright.functions import named
+from martwright.functions.columns import ColumnOrName, literal_array
 from martwright.scratch import materialize
 
-Order = Sequence[str | Column]
+Order = Sequence[ColumnOrName]
 
 # monotonically_increasing_id holds the partition above bit 33 and the place within it below.
 _BLOCK_SHIFT = 33
@@ -25,101 +26,103 @@ _BLOCK_SHIFT = 33
 _SHALLOW_PAGE_ROWS = 10_000
 
 
+class _Scan(NamedTuple):
+    """A running aggregate that can be put together from the blocks of a key."""
+
+    direction: Callable[[str], Column]
+    running: Callable[[str], Column]
+    of_whole_block: Callable[[str], Column]
+    combine: Callable[[ColumnOrName, ColumnOrName], Column]
+
+
+def _nearest_value(direction: Callable[[str], Column], pick: Callable[..., Column]) -> _Scan:
+    return _Scan(
+        direction,
+        running=lambda name: F.last(name, ignorenulls=True),
+        of_whole_block=lambda name: pick(name, F.when(F.isnotnull(name), F.col("_row"))),
+        combine=F.coalesce,
+    )
+
+
+_PREVIOUS_VALUE = _nearest_value(F.asc, F.max_by)
+_NEXT_VALUE = _nearest_value(F.desc, F.min_by)
+_EARLIER_SUM = _Scan(F.asc, F.sum, F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
+
+
 @dataclass(frozen=True)
 class SortedRows:
-    """Rows in a fixed order. Neighbours and running counts never reach across ``keys``."""
+    """Rows in a fixed order. Neighbours and running counts never reach into another key."""
 
     _rows: DataFrame
-    keys: tuple[str, ...]
 
     @classmethod
-    def of(cls, rows: DataFrame, order: Order, keys: Sequence[str] = ()) -> "SortedRows":
-        """Sort by ``keys``, then by ``order``, which must leave no ties.
+    def of(cls, rows: DataFrame, order: Order, key: str | None = None) -> "SortedRows":
+        """Sort by ``key``, if there is one, then by ``order``, which must leave no ties.
 
         Block borders come from a random sample, so the sorted rows are stored: every later pass
         has to see the same blocks.
         """
-        numbered = rows.orderBy(*keys, *order).withColumn("_row", F.monotonically_increasing_id())
-        stored = materialize(numbered)
-        return cls(stored.selectExpr("*", f"shiftright(_row, {_BLOCK_SHIFT}) AS _block"), (*keys,))
+        in_order = rows.orderBy(key, *order) if key else rows.orderBy(*order)
+        places = {
+            "_key": F.col(key) if key else F.lit(0),
+            "_block": F.spark_partition_id(),
+            "_row": F.monotonically_increasing_id(),
+        }
+        return cls(materialize(in_order.withColumns(places)))
 
     def rows(self) -> DataFrame:
-        return self._rows.drop("_row", "_block")
+        return self._rows.drop("_key", "_block", "_row")
 
-    def with_columns(self, **expressions: str) -> "SortedRows":
-        return replace(self, _rows=self._rows.select("*", *named(**expressions)))
+    def with_columns(self, **columns: Column) -> "SortedRows":
+        return SortedRows(self._rows.withColumns(columns))
 
     def with_position(self, name: str) -> "SortedRows":
-        """Number all rows from 1 without gaps. Only the block sizes leave the cluster."""
+        """Number all rows from 1 without gaps. Only one count per block leaves the cluster."""
         sizes = dict(self._rows.groupBy("_block").count().collect())
         blocks = range(max(sizes, default=0) + 1)
-        starts = [*accumulate((sizes.get(block, 0) for block in blocks), initial=1)]
-        start = f"from_json('{json.dumps(starts)}', 'ARRAY<BIGINT>')[CAST(_block AS INT)]"
-        return self.with_columns(**{name: f"{start} + _row - shiftleft(_block, {_BLOCK_SHIFT})"})
-
-    def with_previous(self, **values: str) -> "SortedRows":
-        """For each expression, its last non-null value on the key's earlier rows."""
-        return self._nearest(values, F.asc, "max_by")
-
-    def with_next(self, **values: str) -> "SortedRows":
-        """For each expression, its first non-null value on the key's later rows."""
-        return self._nearest(values, F.desc, "min_by")
-
-    def with_running_count(self, name: str, condition: str) -> "SortedRows":
-        """How many of the key's rows up to and including this one meet the condition."""
-        return self._scan(
-            {name: f"if({condition}, 1L, 0L)"},
-            F.asc,
-            summary=lambda value: f"sum({value})",
-            fold=F.sum,
-            combine=lambda own, inside, carried: (
-                f"{own} + coalesce({inside}, 0) + coalesce({carried}, 0)"
-            ),
-        )
+        starts = accumulate((sizes.get(block, 0) for block in blocks), initial=1)
+        block_start = F.get(literal_array(starts, "bigint"), "_block")
+        return self.with_columns(**{name: block_start + F.col("_row") % (1 << _BLOCK_SHIFT)})
 
-    def _nearest(self, values: dict[str, str], direction, pick: str) -> "SortedRows":
-        return self._scan(
-            values,
-            direction,
-            summary=lambda value: f"{pick}({value}, if({value} IS NULL, NULL, _row))",
-            fold=lambda value: F.last(value, ignorenulls=True),
-            combine=lambda own, inside, carried: f"coalesce({inside}, {carried})",
-        )
+    def with_previous(self, **values: Column) -> "SortedRows":
+        """For each column, its last non-null value on the key's earlier rows."""
+        return self._scan(values, _PREVIOUS_VALUE)
+
+    def with_next(self, **values: Column) -> "SortedRows":
+        """For each column, its first non-null value on the key's later rows."""
+        return self._scan(values, _NEXT_VALUE)
 
-    def _scan(
-        self,
-        values: dict[str, str],
-        direction: Callable[[str], Column],
-        summary: Callable[[str], str],
-        fold: Callable[[str], Column],
-        combine: Callable[[str, str, str], str],
-    ) -> "SortedRows":
-        """Fold each value over the rows passed so far, inside the block and before it."""
-
-        def passed(partition: Sequence[str], order: str):
-            window = Window.partitionBy(*partition).orderBy(direction(order))
+    def with_earlier_count(self, name: str, condition: Column) -> "SortedRows":
+        """How many of the key's earlier rows meet the condition."""
+        return self._scan({name: condition.cast("bigint")}, _EARLIER_SUM)
+
+    def _scan(self, values: Mapping[str, Column], scan: _Scan) -> "SortedRows":
+        """Aggregate each value over the rows passed in its block and over the blocks before."""
+
+        def passed(order: str, *partition: str) -> WindowSpec:
+            window = Window.partitionBy(*partition).orderBy(scan.direction(order))
             return window.rowsBetween(Window.unboundedPreceding, -1)
 
-        rows = self._rows.select("*", *named(**{f"_own_{n}": sql for n, sql in values.items()}))
-        summaries = rows.groupBy(*self.keys, "_block").agg(
-            *named(**{name: summary(f"_own_{name}") for name in values})
-        )
-        blocks_passed = passed(self.keys, "_block")
-        carried = summaries.select(
-            *named(**{f"_carried{key}": key for key in (*self.keys, "_block")}),
-            F.count("*").over(blocks_passed).alias("_blocks_passed"),
-            *(fold(name).over(blocks_passed).alias(f"_carried_{name}") for name in values),
-        ).where("_blocks_passed > 0")
-
-        rows_passed = passed((*self.keys, "_block"), "_row")
-        inside = rows.select(
-            "*", *(fold(f"_own_{n}").over(rows_passed).alias(f"_inside_{n}") for n in values)
+        rows_passed, blocks_passed = passed("_row", "_key", "_block"), passed("_block", "_key")
+        running = {name: scan.running(name) for name in values}
+        rows = self._rows.withColumns(dict(values))
+        inside = rows.withColumns({name: running[name].over(rows_passed) for name in values})
+        carried = (
+            rows.groupBy("_key", "_block")
+            .agg(*(scan.of_whole_block(name).alias(name) for name in values))
+            .select(
+                F.col("_key").alias("_carried_key"),
+                F.col("_block").alias("_carried_block"),
+                F.count("*").over(blocks_passed).alias("_blocks_passed"),
+                *(running[name].over(blocks_passed).alias(f"_before_{name}") for name in values),
+            )
+            .where("_blocks_passed > 0")
         )
-        same_run = " AND ".join(f"{key} <=> _carried{key}" for key in (*self.keys, "_block"))
-        # Only one key can continue over each border, so there is at most one row per block.
-        joined = inside.join(F.broadcast(carried), F.expr(same_run), "left")
-        results = {n: combine(f"_own_{n}", f"_inside_{n}", f"_carried_{n}") for n in values}
-        return replace(self, _rows=joined.select(*self._rows.columns, *named(**results)))
+        # Only one key can continue over each border, so this holds at most one row per block.
+        continues = F.expr("_block = _carried_block AND _key <=> _carried_key")
+        joined = inside.join(F.broadcast(carried), continues, "left")
+        combined = {name: scan.combine(name, f"_before_{name}") for name in values}
+        return SortedRows(joined.withColumns(combined).select(rows.columns))
 
 
 def number_rows(rows: DataFrame, name: str, order: Order) -> DataFrame:
@@ -141,15 +144,16 @@ def page_of(rows: DataFrame, order: Order, page: int, page_size: int) -> DataFra
     if page_size < 1:
         raise ValueError("A page holds at least one row")
     total = rows.count()
-    page_count = max(1, -(-total // page_size))
+    page_count = max(1, math.ceil(total / page_size))
     page = min(max(page, 1), page_count)
     end = page * page_size
     if end <= _SHALLOW_PAGE_ROWS:
         numbered = top_rows(rows, end, "position", order)
     else:
         numbered = number_rows(rows, "position", order)
-    return numbered.where(f"position BETWEEN {end - page_size + 1} AND {end}").select(
-        *named(position="CAST(position AS BIGINT)"),
+    paging = {"total_matches": total, "page_count": page_count, "page": page}
+    return numbered.where(F.col("position").between(end - page_size + 1, end)).select(
+        F.col("position").cast("bigint"),
         *rows.columns,
-        *named(total_matches=f"{total}L", page_count=f"{page_count}L", page=f"{page}L"),
+        *(F.lit(value).cast("bigint").alias(name) for name, value in paging.items()),
     )

@@ -7,31 +7,33 @@ than five.
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 from decimal import Decimal
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions import named
+from martwright.functions.columns import any_of
+from martwright.functions.numbers import double
 from martwright.functions.parsing import AMOUNT_TYPE
 from martwright.session import literal_frame
 
 # The first pass knows no range, so its cells are logarithmic: under 70,000 cover all amounts.
 _CELLS_PER_E_FOLD = 1024
-_CELLS_PER_RANGE = 16384
+_CELLS_PER_RANGE = 16_384
 
 
-@dataclass(frozen=True)
-class Quantiles:
+class Quantiles(NamedTuple):
     """The number of non-null values of a column, and one value per probability asked for."""
 
-    count: int
+    value_count: int
     values: tuple[Decimal, ...]
 
 
+QuantileMethod = Callable[[DataFrame, Sequence[str], Sequence[float]], dict[str, Quantiles]]
+
+
 class _Search(NamedTuple):
     """A rank that is known to be the ``offset``-th of ``size`` values from ``low`` to ``high``."""
 
@@ -48,59 +50,6 @@ class _Search(NamedTuple):
         return self.high if self.offset == self.size - 1 else None
 
 
-def _histogram(values: DataFrame, groups: Sequence[str], cell: str) -> DataFrame:
-    """Size, extremes and number of lower values of each cell; ``cell`` must rise with value."""
-    cells = values.groupBy(*groups, *named(cell=cell)).agg(
-        *named(size="count(*)", low="min(value)", high="max(value)")
-    )
-    group = Window.partitionBy(*groups)
-    return cells.withColumns(
-        {
-            "below": F.sum("size").over(group.orderBy("cell")) - F.col("size"),
-            "total": F.sum("size").over(group),
-        }
-    )
-
-
-def _ranks(probability: Decimal, count: int) -> tuple[int, int]:
-    position = probability * (count - 1)
-    return math.floor(position), math.ceil(position)
-
-
-def _locate(values: DataFrame, probabilities: Sequence[Decimal]) -> tuple[dict, list[_Search]]:
-    """Count each series and find the logarithmic cell of every rank that is needed."""
-    cell = f"signum(value) * floor(log1p(abs(CAST(value AS DOUBLE))) * {_CELLS_PER_E_FOLD})"
-    holds_rank = " OR ".join(
-        f"(below <= ceil({p:f} * (total - 1)) AND floor({p:f} * (total - 1)) < below + size)"
-        for p in probabilities
-    )
-    cells = _histogram(values, ["series"], cell).where(holds_rank).collect()
-    searches = {
-        _Search(cell.series, rank, cell.low, cell.high, rank - cell.below, cell.size)
-        for cell in cells
-        for probability in probabilities
-        for rank in _ranks(probability, cell.total)
-        if cell.below <= rank < cell.below + cell.size
-    }
-    return {cell.series: cell.total for cell in cells}, sorted(searches)
-
-
-def _narrow(values: DataFrame, searches: Sequence[_Search]) -> list[_Search]:
-    """Split the range of each search evenly and keep the cell that holds its rank."""
-    ranges = literal_frame(
-        values.sparkSession,
-        [search[:5] for search in searches],
-        f"series string, rank bigint, start {AMOUNT_TYPE}, end {AMOUNT_TYPE}, offset bigint",
-    )
-    inside = values.join(F.broadcast(ranges), "series").where("value BETWEEN start AND end")
-    share = "CAST(value - start AS DOUBLE) / CAST(end - start AS DOUBLE)"
-    cells = _histogram(inside, ["series", "rank", "offset"], f"floor({share} * {_CELLS_PER_RANGE})")
-    return [
-        _Search(cell.series, cell.rank, cell.low, cell.high, cell.offset - cell.below, cell.size)
-        for cell in cells.where("below <= offset AND offset < below + size").collect()
-    ]
-
-
 def exact_quantiles(
     rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
 ) -> dict[str, Quantiles]:
@@ -108,23 +57,23 @@ def exact_quantiles(
 
     ``rows`` is scanned once per pass, so it should be a stored table.
     """
-    probabilities = [Decimal(str(probability)) for probability in probabilities]
-    amounts = rows.select(*named(**{name: f"CAST(`{name}` AS {AMOUNT_TYPE})" for name in columns}))
+    shares = [Decimal(str(probability)) for probability in probabilities]
+    amounts = rows.select(*(F.col(name).cast(AMOUNT_TYPE) for name in columns))
     values = amounts.unpivot([], list(columns), "series", "value").where("value IS NOT NULL")
 
-    counts, searches = _locate(values, probabilities)
+    counts, searches = _locate(values, shares)
     at_rank = {}
     while searches:
         at_rank |= {(search.series, search.rank): search.answer() for search in searches}
         unanswered = [search for search in searches if search.answer() is None]
         searches = _narrow(values, unanswered) if unanswered else []
 
-    def quantile(column: str, probability: Decimal) -> Decimal:
-        lower, upper = (at_rank[column, rank] for rank in _ranks(probability, counts[column]))
-        return lower + (upper - lower) * (probability * (counts[column] - 1) % 1)
+    def quantile(column: str, share: Decimal) -> Decimal:
+        lower, upper = (at_rank[column, rank] for rank in _ranks(share, counts[column]))
+        return lower + (upper - lower) * (share * (counts[column] - 1) % 1)
 
     return {
-        column: Quantiles(counts[column], tuple(quantile(column, p) for p in probabilities))
+        column: Quantiles(counts[column], tuple(quantile(column, share) for share in shares))
         for column in columns
         if column in counts
     }
@@ -134,14 +83,60 @@ def approximate_quantiles(
     rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float], accuracy: int = 5000
 ) -> dict[str, Quantiles]:
     """Quantiles in a single pass, each off by at most one in ``accuracy`` of the ranks."""
-    wanted = ", ".join(map(str, probabilities))
-    sketches = {
-        name: f"struct(count(`{name}`), percentile_approx(`{name}`, array({wanted}), {accuracy}))"
+    sketches = (
+        F.struct(F.count(name), F.percentile_approx(name, list(probabilities), accuracy))
         for name in columns
+    )
+    found = zip(columns, rows.agg(*sketches).first())
+    return {name: Quantiles(count, tuple(values)) for name, (count, values) in found if count}
+
+
+def _ranks(share: Decimal, count: int) -> tuple[int, int]:
+    """The two zero-based ranks between which a quantile lies."""
+    position = share * (count - 1)
+    return math.floor(position), math.ceil(position)
+
+
+def _histogram(values: DataFrame, groups: Sequence[str], cell: Column) -> DataFrame:
+    """Size, extremes and number of lower values of each cell; ``cell`` must rise with value."""
+    cells = values.groupBy(*groups, cell.alias("cell")).agg(
+        F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
+    )
+    group, values_in = Window.partitionBy(*groups), F.sum("size")
+    below = values_in.over(group.orderBy("cell")) - F.col("size")
+    return cells.withColumns({"below": below, "total": values_in.over(group)})
+
+
+def _locate(values: DataFrame, shares: Sequence[Decimal]) -> tuple[dict[str, int], list[_Search]]:
+    """Count each series and find the logarithmic cell of every rank that is needed."""
+    magnitude = F.floor(F.log1p(F.abs(double("value"))) * _CELLS_PER_E_FOLD)
+    histogram = _histogram(values, ["series"], F.signum("value") * magnitude)
+    first, beyond = F.col("below"), F.col("below") + F.col("size")
+    positions = ((F.col("total") - 1) * share for share in shares)
+    holds_rank = any_of((F.ceil(at) >= first) & (F.floor(at) < beyond) for at in positions)
+    cells = histogram.where(holds_rank).collect()
+    searches = {
+        _Search(cell.series, rank, cell.low, cell.high, rank - cell.below, cell.size)
+        for cell in cells
+        for share in shares
+        for rank in _ranks(share, cell.total)
+        if cell.below <= rank < cell.below + cell.size
     }
-    found = rows.agg(*named(**sketches)).first()
-    return {
-        name: Quantiles(count, tuple(values))
-        for name, (count, values) in zip(columns, found)
-        if count
-    }
+    return {cell.series: cell.total for cell in cells}, sorted(searches)
+
+
+def _narrow(values: DataFrame, searches: Sequence[_Search]) -> list[_Search]:
+    """Split the range of each search evenly and keep the cell that holds its rank."""
+    # At most two rows per column and probability.
+    ranges = literal_frame(
+        values.sparkSession,
+        [search[:5] for search in searches],
+        f"series string, rank bigint, start {AMOUNT_TYPE}, end {AMOUNT_TYPE}, offset bigint",
+    )
+    inside = values.join(F.broadcast(ranges), "series").where("value BETWEEN start AND end")
+    share = F.expr("double(value - start) / double(end - start)")
+    cells = _histogram(inside, ["series", "rank", "offset"], F.floor(share * _CELLS_PER_RANGE))
+    return [
+        _Search(cell.series, cell.rank, cell.low, cell.high, cell.offset - cell.below, cell.size)
+        for cell in cells.where("below <= offset AND offset < below + size").collect()
+    ]

@@ -5,32 +5,30 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions import named
+from martwright.functions.columns import named
 from martwright.functions.dates import time_literal
 from martwright.functions.parsing import amount, json_object
 from martwright.operators.ordering import SortedRows, top_rows
 
-
-def _without_rewrites(entries: DataFrame) -> DataFrame:
-    """An entry that was written again under a new number counts once, under its first."""
-    content = [column for column in entries.columns if column != "entry_no"]
-    return entries.groupBy(content).agg(*named(entry_no="min(entry_no)"))
+_RECORDS = ("old_value", "new_value")
 
 
 def newest_entries(entries: DataFrame, count: int) -> DataFrame:
+    """The latest entries, numbered from the newest, with the two long records last."""
     newest = top_rows(entries, count, "position", [F.desc("logged_at"), F.desc("entry_no")])
-    return newest.selectExpr("* EXCEPT (old_value, new_value)", "old_value", "new_value")
+    return newest.select(*(name for name in newest.columns if name not in _RECORDS), *_RECORDS)
 
 
 def field_changes(entries: DataFrame) -> DataFrame:
     """One row per successful edit and changed field. Edits with broken JSON are skipped."""
     edits = _without_rewrites(entries.where("action = 'EDIT' AND status = 'SUCCESS'"))
-    members = (
-        f"map_zip_with({json_object('old_value')}, {json_object('new_value')}, "
-        "(field, was, now) -> struct(was AS old_text, now AS new_text))"
+    members = F.map_zip_with(
+        json_object("old_value"),
+        json_object("new_value"),
+        lambda field, was, now: F.struct(*named(old_text=was, new_text=now)),
     )
     return (
-        edits.selectExpr("*", f"explode({members}) AS (field_name, change)")
+        edits.select("*", F.explode(members).alias("field_name", "change"))
         .where("field_name != 'modified_date' AND NOT (change.old_text <=> change.new_text)")
         .select("entry_no", "field_name", "entity", "record_id", "logged_at", "change.*")
     )
@@ -44,30 +42,30 @@ def product_versions(entries: DataFrame) -> DataFrame:
     )
     states = (
         _without_rewrites(changes)
-        .selectExpr("*", f"{json_object('new_value')} AS state")
-        .selectExpr(
+        .withColumn("state", json_object("new_value"))
+        .select(
             "record_id",
             "entry_no",
-            "logged_at AS valid_from",
-            "action != 'DELETE' AS is_version",
+            F.col("logged_at").alias("valid_from"),
+            (F.col("action") != "DELETE").alias("is_version"),
             "state.name",
             "state.color",
-            f"{amount('state.list_price')} AS list_price",
+            amount("state.list_price").alias("list_price"),
         )
     )
     return (
-        SortedRows.of(states, ["valid_from", "entry_no"], keys=["record_id"])
-        .with_next(valid_to="valid_from")
-        .with_running_count("version", "is_version")
+        SortedRows.of(states, ["valid_from", "entry_no"], key="record_id")
+        .with_next(valid_to=F.col("valid_from"))
+        .with_earlier_count("earlier_versions", F.col("is_version"))
         .rows()
         .where("is_version")
-        .selectExpr(
+        .select(
             "record_id",
-            "CAST(version AS INT)",
+            (F.col("earlier_versions") + 1).cast("int").alias("version"),
             "entry_no",
             "valid_from",
             "valid_to",
-            "valid_to IS NULL AS is_current",
+            F.isnull("valid_to").alias("is_current"),
             "name",
             "color",
             "list_price",
@@ -78,4 +76,11 @@ def product_versions(entries: DataFrame) -> DataFrame:
 def valid_at(versions: DataFrame, moment: datetime) -> DataFrame:
     """The version of each record that was in force at that moment."""
     then = time_literal(moment)
-    return versions.where(f"valid_from <= {then} AND (valid_to IS NULL OR valid_to > {then})")
+    has_begun, has_ended = F.col("valid_from") <= then, F.col("valid_to") <= then
+    return versions.where(has_begun & (F.col("is_current") | ~has_ended))
+
+
+def _without_rewrites(entries: DataFrame) -> DataFrame:
+    """An entry that was written again under a new number counts once, under its first."""
+    content = [column for column in entries.columns if column != "entry_no"]
+    return entries.groupBy(content).agg(F.min("entry_no").alias("entry_no"))

@@ -1,8 +1,11 @@
 """Views of the cleaned product catalog."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from martwright.functions import named
+from martwright.functions.columns import all_present
 from martwright.operators.changes import capture_changes
 from martwright.plans.cleaning import PUBLISHED_PRODUCT
 from martwright.sources.layouts import PRODUCT
@@ -12,21 +15,21 @@ COMPARED_FIELDS = ("name", "list_price", "standard_cost", "color")
 
 
 def color_counts(products: DataFrame) -> DataFrame:
-    return products.groupBy("color").agg(*named(product_count="count(*)"))
+    return products.groupBy("color").agg(F.count("*").alias("product_count"))
 
 
 def margins(products: DataFrame) -> DataFrame:
     """Price, cost and margin. Only priced products are charted, against cost if comparable."""
-    priced = "coalesce(list_price > 0, false)"
-    return products.selectExpr(
+    priced = F.zeroifnull("list_price") > 0
+    return products.select(
         "product_id",
         "name",
         "color",
         "list_price",
         "standard_cost",
-        "list_price - standard_cost AS margin",
-        f"{priced} AS is_priced",
-        f"{priced} AND name IS NOT NULL AND standard_cost IS NOT NULL AS is_comparable",
+        (F.col("list_price") - F.col("standard_cost")).alias("margin"),
+        priced.alias("is_priced"),
+        (priced & all_present(("name", "standard_cost"))).alias("is_comparable"),
     )
 
 
@@ -42,7 +45,7 @@ def cost_against_price(products: DataFrame) -> DataFrame:
 
 
 def product_changes(
-    products: DataFrame, published: DataFrame, compared: tuple[str, ...] = COMPARED_FIELDS
+    products: DataFrame, published: DataFrame, compared: Sequence[str] = COMPARED_FIELDS
 ) -> DataFrame:
     """Cleaned products against the published product table; see ``capture_changes``."""
     return capture_changes(products, published.select(*PUBLISHED_PRODUCT), PRODUCT.key, compared)

@@ -1,11 +1,14 @@
 """From raw source rows to typed, standardised records with one row per key."""
 
+from collections.abc import Mapping
+from functools import cache
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from martwright.functions.parsing import amount, timestamp
-from martwright.functions.text import standard_color, trimmed
+from martwright.functions.text import standard_color, trimmed, trimmed_or_null
 from martwright.operators.keys import first_rows
 from martwright.sources.layouts import AMOUNT, CUSTOMER, POSITION, PRODUCT, TEXT, TIME, Layout
 
@@ -22,17 +25,6 @@ PUBLISHED_PRODUCT = (
     "modified_date",
 )
 
-_READERS = {TEXT: trimmed, AMOUNT: amount, TIME: timestamp}
-
-_STANDARD_FORMS = {
-    PRODUCT: {"color": standard_color("color")},
-    CUSTOMER: {
-        "account_number": f"upper({trimmed('account_number')})",
-        "person_id": f"coalesce(person_id, {NO_ID})",
-        "store_id": f"coalesce(store_id, {NO_ID})",
-    },
-}
-
 
 class Records(NamedTuple):
     """The four sources, cleaned to one row per key."""
@@ -43,17 +35,16 @@ class Records(NamedTuple):
     details: DataFrame
 
 
-def typed(raw: DataFrame, layout: Layout, **overrides: str) -> DataFrame:
-    """Text trimmed, amounts and times read, unreadable ones null. Other columns pass through.
+@cache
+def field_readers(layout: Layout, blank_as_null: bool = False) -> Mapping[str, Column]:
+    """How each field that is stored as text is read. Built once, since every plan needs them."""
+    readers = {TEXT: trimmed_or_null if blank_as_null else trimmed, AMOUNT: amount, TIME: timestamp}
+    return {name: readers[kind](name) for name, kind in layout.fields.items() if kind in readers}
 
-    ``overrides`` give single fields another expression.
-    """
-    forms = {
-        name: _READERS[kind](f"`{name}`")
-        for name, kind in layout.fields.items()
-        if kind in _READERS
-    } | overrides
-    return raw.selectExpr(*(f"{forms.get(name, f'`{name}`')} AS `{name}`" for name in raw.columns))
+
+def typed(raw: DataFrame, layout: Layout, blank_as_null: bool = False) -> DataFrame:
+    """Text trimmed, amounts and times read, unreadable ones null. Other columns pass through."""
+    return _replacing(raw, field_readers(layout, blank_as_null))
 
 
 def standardised(raw: DataFrame, layout: Layout) -> DataFrame:
@@ -61,16 +52,32 @@ def standardised(raw: DataFrame, layout: Layout) -> DataFrame:
 
     Products also get ``is_invalid_price``: a negative price or cost is flagged, not dropped.
     """
-    rows = typed(raw, layout, **_STANDARD_FORMS.get(layout, {}))
+    rows = _replacing(raw, _standard_forms(layout))
     if layout is PRODUCT:
-        negative = "coalesce(list_price < 0 OR standard_cost < 0, false)"
-        return rows.selectExpr("*", f"{negative} AS is_invalid_price")
+        negative = F.expr("(list_price < 0 OR standard_cost < 0) IS TRUE")
+        return rows.withColumn("is_invalid_price", negative)
     return rows
 
 
 def cleaned(raw: DataFrame, layout: Layout) -> DataFrame:
     """The standardised first row of every non-null key.
 
-    Rows are typed before the shuffle, which makes it narrower and keeps the aggregate hash-based.
+    Rows are typed before the shuffle: that makes it narrower, and a later filter on a typed
+    column cannot make Spark parse the text a second time.
     """
     return first_rows(standardised(raw, layout), layout.key, POSITION)
+
+
+@cache
+def _standard_forms(layout: Layout) -> Mapping[str, Column]:
+    forms = dict(field_readers(layout))
+    if layout is PRODUCT:
+        forms["color"] = standard_color("color")
+    if layout is CUSTOMER:
+        forms["account_number"] = F.upper(forms["account_number"])
+        forms |= {name: F.ifnull(name, F.lit(NO_ID)) for name in ("person_id", "store_id")}
+    return forms
+
+
+def _replacing(rows: DataFrame, forms: Mapping[str, Column]) -> DataFrame:
+    return rows.withColumns({name: forms[name] for name in rows.columns if name in forms})

@@ -3,8 +3,9 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from martwright.functions import named
+from martwright.functions.columns import literal_array
 from martwright.functions.numbers import mean
 from martwright.operators.clustering import k_means, standardized
 from martwright.operators.components import connected_components
@@ -13,6 +14,8 @@ from martwright.plans import sales
 from martwright.plans.cleaning import NO_ID
 from martwright.scratch import materialize
 
+_BEHAVIOUR = ("recency_days", "order_count", "total_sales")
+
 
 def linked_accounts(customers: DataFrame) -> DataFrame:
     """Group cleaned customers that are connected by chains of shared buyers and stores.
@@ -22,28 +25,27 @@ def linked_accounts(customers: DataFrame) -> DataFrame:
     """
     accounts = materialize(customers.select("customer_id", "person_id", "store_id"))
     anchored = accounts
-    for link in ("person", "store"):
-        linked = accounts.where(f"{link}_id != {NO_ID}").groupBy(f"{link}_id")
-        lowest = linked.agg(*named(**{f"by_{link}": "min(customer_id)"}))
-        anchored = lookup(anchored, lowest, f"{link}_id", "left")
+    for link, anchor in (("person_id", "by_person"), ("store_id", "by_store")):
+        linked = accounts.where(F.col(link) != NO_ID)
+        lowest = linked.groupBy(link).agg(F.min("customer_id").alias(anchor))
+        anchored = lookup(anchored, lowest, link, "left")
     anchored = materialize(anchored.select("customer_id", "by_person", "by_store"))
 
     components = connected_components(anchored, "by_person", "by_store")
-    nodes = anchored.selectExpr("customer_id", "coalesce(by_person, by_store, customer_id) AS node")
-    members = lookup(nodes, components, "node", "left").selectExpr(
-        "customer_id", "coalesce(component, node) AS group_id"
+    nodes = anchored.withColumn("node", F.coalesce("by_person", "by_store", "customer_id"))
+    members = lookup(nodes, components, "node", "left").select(
+        "customer_id", F.coalesce("component", "node").alias("group_id")
     )
-    sizes = members.groupBy("group_id").agg(*named(group_size="count(*)"))
+    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return lookup(members, sizes, "group_id").select("customer_id", "group_id", "group_size")
 
 
 def buying_behaviour(orders: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Recency, frequency and sales per customer. Recency counts to the day after the period."""
-    period = sales.dated(orders).where(f"order_day BETWEEN '{first_day}' AND '{last_day}'")
-    recency = f"datediff(DATE'{last_day}', max(order_day)) + 1"
-    return sales.summed(period, "customer_id", recency_days=recency).select(
-        "customer_id", "recency_days", "order_count", "total_sales"
-    )
+    period = sales.dated(orders).where(F.col("order_day").between(first_day, last_day))
+    recency = F.datediff(F.lit(last_day), F.max("order_day")) + 1
+    totals = sales.summed(period, "customer_id", recency_days=recency)
+    return totals.select("customer_id", *_BEHAVIOUR)
 
 
 def segments(behaviour: DataFrame, count: int) -> DataFrame:
@@ -51,10 +53,9 @@ def segments(behaviour: DataFrame, count: int) -> DataFrame:
 
     The three measures are heavily skewed, so they are compared on a logarithmic scale.
     """
-    stored = materialize(behaviour)
-    features = {f"_{name}": f"log1p(greatest({name}, 0))" for name in behaviour.columns[1:]}
-    clustered = k_means(standardized(stored, features), list(features), count)
-    means = clustered.groupBy("cluster").agg(*named(sales=mean("total_sales"))).collect()
-    ranking = ", ".join(str(cluster) for _, cluster in sorted((m.sales, m.cluster) for m in means))
-    segment = f"CAST(array_position(CAST(array({ranking}) AS ARRAY<INT>), cluster) AS INT)"
-    return sales.as_report(clustered.selectExpr(*behaviour.columns, f"{segment} AS segment"))
+    features = {f"_{name}": F.log1p(F.greatest(name, F.lit(0))) for name in _BEHAVIOUR}
+    clustered = k_means(standardized(materialize(behaviour), features), list(features), count)
+    means = clustered.groupBy("cluster").agg(mean("total_sales").alias("sales")).collect()
+    ranking = [one.cluster for one in sorted(means, key=lambda one: (one.sales, one.cluster))]
+    segment = F.array_position(literal_array(ranking, "int"), F.col("cluster")).cast("int")
+    return sales.as_report(clustered.select(*behaviour.columns, segment.alias("segment")))

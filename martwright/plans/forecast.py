@@ -11,8 +11,10 @@ from datetime import date
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from martwright.functions import named
+from martwright.functions.columns import literal_array
+from martwright.functions.numbers import double
 from martwright.plans.sales import dated
 from martwright.scratch import materialize
 
@@ -24,6 +26,38 @@ _RIDGE = 1.0
 _NEWTON_STEPS = 50
 
 
+def forecast_orders(headers: DataFrame, first_day: date, last_day: date, horizon: int) -> DataFrame:
+    """Train on the given days and forecast the ``horizon`` days after them, next to the actuals."""
+    training_days, day = (last_day - first_day).days + 1, F.col("day")
+    daily = materialize(
+        dated(headers)
+        .withColumn("day", F.datediff("order_day", F.lit(first_day)))
+        .where(F.isnotnull("territory_id") & day.between(0, training_days + horizon - 1))
+        .groupBy("territory_id", "day")
+        .agg(F.count("*").alias("orders"))
+    )
+    # A decimal weight makes the sums, and so the forecast, the same under any partitioning.
+    weight = F.pow(0.5, (training_days - day) / _SHARE_HALF_LIFE_DAYS).cast("decimal(13,12)")
+    training = daily.where(day < training_days).withColumn("recent", F.col("orders") * weight)
+    totals = training.groupBy("day").sum("orders", "recent").collect()
+
+    counts = {number: orders for number, orders, _ in totals}
+    all_recent = float(sum(recent for *_, recent in totals) or 1)
+    rates = literal_array(_expected_orders(counts, training_days, horizon) / all_recent, "double")
+    forecast = (
+        training.groupBy("territory_id")
+        .agg(double(F.sum("recent")).alias("recent"))
+        .select("*", F.posexplode(rates).alias("ahead", "rate"))
+        .withColumn("day", training_days + F.col("ahead"))
+    )
+    return forecast.join(daily, ["territory_id", "day"], "left").select(
+        "territory_id",
+        F.date_add(F.lit(first_day), day).alias("order_day"),
+        F.zeroifnull("orders").alias("actual_orders"),
+        (F.col("recent") * F.col("rate")).alias("predicted_orders"),
+    )
+
+
 def _features(days: np.ndarray, training_days: int) -> np.ndarray:
     """Level, weekday, a trend that flattens rather than compounds, and the season if seen whole."""
     years = days / 365.25
@@ -46,35 +80,3 @@ def _expected_orders(counts: Mapping[int, int], training_days: int, horizon: int
         step = np.linalg.solve(curvature, slope)
         weights += step / max(1.0, np.abs(past @ step).max())
     return observed.mean() * np.exp(future @ weights)
-
-
-def forecast_orders(headers: DataFrame, first_day: date, last_day: date, horizon: int) -> DataFrame:
-    """Train on the given days and forecast the ``horizon`` days after them, next to the actuals."""
-    training_days = (last_day - first_day).days + 1
-    daily = materialize(
-        dated(headers)
-        .selectExpr("territory_id", f"datediff(order_day, DATE'{first_day}') AS day")
-        .where(f"territory_id IS NOT NULL AND day >= 0 AND day < {training_days + horizon}")
-        .groupBy("territory_id", "day")
-        .agg(*named(orders="count(*)"))
-    )
-    # A decimal weight makes the sums, and so the forecast, the same under any partitioning.
-    weight = f"CAST(pow(0.5, ({training_days} - day) / {_SHARE_HALF_LIFE_DAYS}) AS DECIMAL(13,12))"
-    training = daily.where(f"day < {training_days}").selectExpr("*", f"orders * {weight} AS recent")
-    totals = training.groupBy("day").sum("orders", "recent").collect()
-
-    expected = _expected_orders({day: orders for day, orders, _ in totals}, training_days, horizon)
-    per_recent_order = expected / float(sum(recent for *_, recent in totals) or 1)
-    rates = ", ".join(f"{rate!r}D" for rate in per_recent_order.tolist())
-    forecast = (
-        training.groupBy("territory_id")
-        .agg(*named(recent="CAST(sum(recent) AS DOUBLE)"))
-        .selectExpr("*", f"posexplode(array({rates})) AS (ahead, rate)")
-        .selectExpr("*", f"{training_days} + ahead AS day")
-    )
-    return forecast.join(daily, ["territory_id", "day"], "left").selectExpr(
-        "territory_id",
-        f"date_add(DATE'{first_day}', day) AS order_day",
-        "coalesce(orders, 0) AS actual_orders",
-        "recent * rate AS predicted_orders",
-    )

@@ -1,15 +1,17 @@
 """Checks across tables and layers: foreign keys, column constraints and control totals."""
 
 from collections.abc import Mapping
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from martwright.functions import all_present, as_rows, named, record
+from martwright.functions.columns import all_present, as_rows, named, names_where
 from martwright.functions.numbers import double, total
 from martwright.operators.joins import lookup, stacked
 from martwright.operators.keys import first_rows
 from martwright.plans.cleaning import Records, cleaned, typed
-from martwright.plans.validation import key_summary
+from martwright.plans.validation import key_summary, source_label
 from martwright.sources.layouts import (
     CUSTOMER,
     ORDER_DETAIL,
@@ -42,6 +44,9 @@ MAX_LENGTH = {
 
 LAYERS = ("source", "valid", "operational", "star")
 
+# The one obstacle that keeps an order line out of the star but not out of the operational tables.
+_UNDATED = "NO_ORDER_DATE"
+
 
 def orphans(records: Records) -> DataFrame:
     """The ids that sales rows name but that do not exist, with the rows and sales at stake.
@@ -51,112 +56,113 @@ def orphans(records: Records) -> DataFrame:
     """
     orders = records.headers.selectExpr("sales_order_id", "customer_id", "true AS has_header")
     lines = lookup(records.details, orders, "sales_order_id", "left")
-    order, product, customer = (
-        record(relation=f"'{relation}'", missing_id=column)
-        for relation, column in (
-            ("detail_header", "sales_order_id"),
-            ("sales_product", "product_id"),
-            ("sales_customer", "customer_id"),
-        )
+    is_sale = all_present(("product_id", "customer_id"))
+    references = named(
+        detail_header=F.when(F.isnull("has_header"), F.col("sales_order_id")),
+        sales_product=F.when(is_sale, F.col("product_id")),
+        sales_customer=F.when(is_sale, F.col("customer_id")),
     )
-    mentions = lines.selectExpr(
-        "line_total",
-        f"inline(CASE WHEN has_header IS NULL THEN array({order}) "
-        f"WHEN {all_present(('product_id', 'customer_id'))} THEN array({product}, {customer}) END)",
+    totals = (
+        lines.unpivot("line_total", references, "relation", "missing_id")
+        .where("missing_id IS NOT NULL")
+        .groupBy("relation", "missing_id")
+        .agg(F.count("*").alias("orphan_rows"), double(total("line_total")).alias("total_sales"))
     )
-    totals = mentions.groupBy("relation", "missing_id").agg(
-        *named(orphan_rows="count(*)", total_sales=double(total("line_total")))
+    products = records.products.selectExpr("'sales_product'", "product_id")
+    customers = records.customers.selectExpr("'sales_customer'", "customer_id")
+    known = products.union(customers).toDF("relation", "missing_id")
+    return totals.join(known, known.columns, "left_anti")
+
+
+def with_obstacle(records: Records) -> DataFrame:
+    """The order lines with the first ``obstacle`` to their becoming facts, null if none."""
+    customers = records.customers.selectExpr("customer_id", "true AS has_customer")
+    products = records.products.selectExpr("product_id", "true AS has_product")
+    orders = lookup(records.headers, customers, "customer_id", "left").selectExpr(
+        "sales_order_id", "has_customer", "order_date IS NOT NULL AS is_dated"
     )
-    known = records.products.selectExpr(as_rows([product])).union(
-        records.customers.selectExpr(as_rows([customer]))
+    lines = lookup(records.details, products, "product_id", "left")
+    obstacle = (
+        F.when(F.isnull("is_dated"), "NO_HEADER")
+        .when(F.isnull("has_customer"), "NO_CUSTOMER")
+        .when(F.isnull("has_product"), "NO_PRODUCT")
+        .when(~F.col("is_dated"), _UNDATED)
+    )
+    return lookup(lines, orders, "sales_order_id", "left").select(
+        *records.details.columns, obstacle.alias("obstacle")
     )
-    return totals.join(known, ["relation", "missing_id"], "left_anti")
-
 
-def constraint_violations(raw: DataFrame, layout: Layout) -> DataFrame:
-    """One row per first row and column that the operational table would refuse.
 
-    Rows are checked where they are read, so that only one bit per constraint is shuffled.
-    """
-    checks = [(name, "NOT_NULL", f"{name} IS NULL") for name in NOT_NULL[layout]]
-    checks += [(name, "TOO_LONG", f"length({name}) > {n}") for name, n in MAX_LENGTH[layout].items()]
-    bits = " + ".join(f"if({test}, {1 << bit}, 0)" for bit, (_, _, test) in enumerate(checks))
-    findings = (
-        record(column_name=f"'{name}'", violation=f"'{kind}'", found=f"getbit(broken, {bit}) = 1")
-        for bit, (name, kind, _) in enumerate(checks)
+def layer_counts(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """How many products, customers and order lines reach each layer, in one pass over each."""
+    keys = Records(
+        products=key_summary(raw[PRODUCT.name], PRODUCT),
+        customers=key_summary(raw[CUSTOMER.name], CUSTOMER),
+        headers=cleaned(raw[ORDER_HEADER.name], ORDER_HEADER),
+        details=key_summary(raw[ORDER_DETAIL.name], ORDER_DETAIL, ["product_id"]),
     )
-    checked = typed(raw, layout).selectExpr(POSITION, *layout.key, f"{bits} AS broken")
-    return (
-        first_rows(checked, layout.key, POSITION)
-        .where("broken > 0")
-        .selectExpr(f"'{layout.name}' AS source_name", POSITION, as_rows(findings))
-        .where("found")
-        .drop("found")
+    always, is_fact = F.lit(True), F.isnull("obstacle")
+    is_operational = is_fact | (F.col("obstacle") == _UNDATED)
+    return stacked(
+        [
+            _count_layers(keys.products, PRODUCT, always, always),
+            _count_layers(keys.customers, CUSTOMER, always, always),
+            _count_layers(with_obstacle(keys), ORDER_DETAIL, is_operational, is_fact),
+        ]
     )
 
 
-def _layer_counts(keys: DataFrame, layout: Layout, operational: str, in_star: str) -> DataFrame:
+def _count_layers(keys: DataFrame, layout: Layout, operational: Column, star: Column) -> DataFrame:
     """Count a key summary in every layer; the conditions say what a valid row needs for each."""
     valid = all_present(layout.key)
-    counts = [
-        total("copies"),
-        f"count_if({valid})",
-        f"count_if({valid} AND {operational})",
-        f"count_if({valid} AND {operational} AND {in_star})",
-    ]
+    counts = [total("copies"), *map(F.count_if, (valid, valid & operational, valid & star))]
     rows = (
-        record(
-            entity=f"'{layout.name}'",
-            layer=f"'{layer}'",
-            row_count=count,
-            lost_rows=f"{before} - {count}",
-            matches_source=f"{count} = {counts[0]}",
-        )
+        {
+            "layer": F.lit(layer),
+            "row_count": count,
+            "lost_rows": before - count,
+            "matches_source": count == counts[0],
+        }
         for layer, count, before in zip(LAYERS, counts, [counts[0], *counts])
     )
-    return keys.selectExpr(as_rows(rows))
+    return keys.agg(F.lit(layout.name).alias("entity"), as_rows(rows))
 
 
-def layer_counts(raw: Mapping[str, DataFrame]) -> DataFrame:
-    """How many products, customers and order lines reach each layer, in one pass over each."""
-    products = key_summary(raw[PRODUCT.name], PRODUCT)
-    customers = key_summary(raw[CUSTOMER.name], CUSTOMER)
-    headers = cleaned(raw[ORDER_HEADER.name], ORDER_HEADER)
-    orders = lookup(headers, customers.select("customer_id"), "customer_id", "left_semi")
-    order_flags = orders.selectExpr("sales_order_id", "order_date IS NOT NULL AS is_dated")
-    product_flags = products.selectExpr("product_id", "true AS has_product")
-
-    lines = key_summary(raw[ORDER_DETAIL.name], ORDER_DETAIL, ["product_id"])
-    lines = lookup(lines, product_flags, "product_id", "left")
-    lines = lookup(lines, order_flags, "sales_order_id", "left")
-    return stacked(
-        [
-            _layer_counts(products, PRODUCT, "true", "true"),
-            _layer_counts(customers, CUSTOMER, "true", "true"),
-            _layer_counts(lines, ORDER_DETAIL, "has_product AND is_dated IS NOT NULL", "is_dated"),
-        ]
+def constraint_violations(raw: DataFrame, layout: Layout) -> DataFrame:
+    """One row per first row and column that the operational table would refuse.
+
+    Rows are checked where they are read, so that only keys and findings are shuffled.
+    """
+    missing = {name: F.isnull(name) for name in NOT_NULL[layout]}
+    overlong = {name: F.length(name) > limit for name, limit in MAX_LENGTH[layout].items()}
+    findings = {"NOT_NULL": names_where(missing), "TOO_LONG": names_where(overlong)}
+    checked = typed(raw, layout).select(POSITION, *layout.key, *named(**findings))
+    column_name = F.explode(F.split("columns", ",")).alias("column_name")
+    return (
+        first_rows(checked, layout.key, POSITION)
+        .unpivot(POSITION, list(findings), "violation", "columns")
+        .select(source_label(layout), POSITION, column_name, "violation")
     )
 
 
 def order_total_findings(headers: DataFrame, details: DataFrame, tolerance: float) -> DataFrame:
     """Orders without lines, with unreadable amounts, or whose lines miss their sub total."""
     lines = details.groupBy("sales_order_id").agg(
-        *named(lines="count(*)", readable="count(line_total)", amount="sum(line_total)")
+        *named(lines=F.count("*"), readable=F.count("line_total"), amount=F.sum("line_total"))
     )
-    difference = "sub_total - coalesce(amount, 0)"
+    lines_total = F.zeroifnull("amount")
+    difference = F.col("sub_total") - lines_total
     finding = (
-        "CASE WHEN lines IS NULL THEN 'NO_LINES' "
-        "WHEN sub_total IS NULL OR readable < lines THEN 'UNREADABLE' "
-        f"WHEN abs({difference}) > {tolerance:f}BD THEN 'MISMATCH' END"
+        F.when(F.isnull("lines"), "NO_LINES")
+        .when(F.isnull("sub_total") | (F.col("readable") < F.col("lines")), "UNREADABLE")
+        .when(F.abs(difference) > Decimal(str(tolerance)), "MISMATCH")
     )
     compared = headers.join(lines, "sales_order_id", "left").select(
         "sales_order_id",
-        *named(
-            finding=finding,
-            line_count="coalesce(lines, 0)",
-            sub_total="sub_total",
-            lines_total=double("coalesce(amount, 0)"),
-            difference=double(difference),
-        ),
+        finding.alias("finding"),
+        F.zeroifnull("lines").alias("line_count"),
+        "sub_total",
+        double(lines_total).alias("lines_total"),
+        double(difference).alias("difference"),
     )
     return compared.where("finding IS NOT NULL")

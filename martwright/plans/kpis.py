@@ -6,14 +6,13 @@ table of sales totals that covers every order once, such as the totals per order
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions import as_rows, named, record
+from martwright.functions.columns import as_rows, named
 from martwright.functions.numbers import cents, double, mean, per, total
 from martwright.operators.joins import lookup, side_by_side, stacked
-from martwright.plans import sales, star
-from martwright.plans.cleaning import Records
+from martwright.plans import sales
 
 _HEADLINE = (
     "total_products",
@@ -25,12 +24,6 @@ _HEADLINE = (
     "avg_order_value",
 )
 _FINDINGS = ("invalid_records", "duplicate_records", "outlier_records")
-_AVG_LIST_PRICE = cents(mean("if(list_price > 0, list_price, NULL)"))
-_SALES_FIGURES = {
-    "total_orders": total("order_count"),
-    "total_sales": cents(total("total_sales")),
-    "total_qty_sold": total("total_qty"),
-}
 
 
 @dataclass(frozen=True)
@@ -42,49 +35,48 @@ class AlertThresholds:
     total_sales: float = 1_000_000.0
 
 
-def _of_source(name: str, count: str) -> str:
-    return total(f"if(source_name = '{name}', {count}, 0)")
-
-
 def dashboard_kpis(products: DataFrame, totals: DataFrame, counts: DataFrame) -> DataFrame:
     """One row on catalog, sales and data quality. An order's value is the sum of its lines."""
-    order_value = cents(per("sum(total_sales)", "sum(order_count)"))
-    quality = named(
-        total_products=_of_source("product", "valid_records"),
-        total_customers=_of_source("customer", "valid_records"),
-        **{name: total(name) for name in _FINDINGS},
+    order_value = cents(per(F.sum("total_sales"), F.sum("order_count")))
+    quality = counts.agg(
+        _of_sources("valid_records", "product").alias("total_products"),
+        _of_sources("valid_records", "customer").alias("total_customers"),
+        *(total(name).alias(name) for name in _FINDINGS),
+    )
+    figures = side_by_side(
+        quality,
+        totals.agg(order_value.alias("avg_order_value"), *_sales_figures()),
+        products.agg(_avg_list_price()),
     )
-    return side_by_side(
-        counts.agg(*quality),
-        totals.agg(*named(avg_order_value=order_value, **_SALES_FIGURES)),
-        products.agg(*named(avg_list_price=_AVG_LIST_PRICE)),
-    ).selectExpr(*_HEADLINE, *_FINDINGS, "'SUCCESS' AS run_status")
+    return figures.select(*_HEADLINE, *_FINDINGS, F.lit("SUCCESS").alias("run_status"))
 
 
-def warehouse_kpis(records: Records) -> DataFrame:
+def warehouse_kpis(
+    facts: DataFrame, products: DataFrame, customers: DataFrame, headers: DataFrame
+) -> DataFrame:
     """One row on the star schema. An order's value is its total due, with tax and freight."""
-    known_customers = records.customers.select("customer_id")
-    orders = lookup(records.headers, known_customers, "customer_id", "left_semi")
-    return side_by_side(
-        records.products.agg(*named(total_products="count(*)", avg_list_price=_AVG_LIST_PRICE)),
-        known_customers.agg(*named(total_customers="count(*)")),
-        sales.line_totals(star.facts_of(records)).agg(*named(**_SALES_FIGURES)),
-        orders.agg(*named(avg_order_value=cents(mean("total_due")))),
-    ).select(*_HEADLINE)
+    known_customers = customers.select("customer_id")
+    orders = lookup(headers, known_customers, "customer_id", "left_semi")
+    figures = side_by_side(
+        products.agg(F.count("*").alias("total_products"), _avg_list_price()),
+        known_customers.agg(F.count("*").alias("total_customers")),
+        sales.line_totals(facts).agg(*_sales_figures()),
+        orders.agg(cents(mean("total_due")).alias("avg_order_value")),
+    )
+    return figures.select(*_HEADLINE)
 
 
 def quality_summary(totals: DataFrame, counts: DataFrame) -> DataFrame:
     """The five bars of the data quality chart. Valid are products, customers and sales lines."""
-    valid = " + ".join(_of_source(name, "valid_records") for name in ("product", "customer"))
     bars = {
-        "Valid Records": f"{valid} + {total('line_count')}",
+        "Valid Records": _of_sources("valid_records", "product", "customer") + total("line_count"),
         "Invalid (Null Key)": total("invalid_records"),
         "Duplicates": total("duplicate_records"),
-        "Outliers (Product)": _of_source("product", "outlier_records"),
-        "Outliers (Detail)": _of_source("order_detail", "outlier_records"),
+        "Outliers (Product)": _of_sources("outlier_records", "product"),
+        "Outliers (Detail)": _of_sources("outlier_records", "order_detail"),
     }
-    rows = (record(category=f"'{name}'", record_count=count) for name, count in bars.items())
-    return stacked([counts, totals.select("line_count")]).selectExpr(as_rows(rows))
+    heights = stacked([counts, totals.select("line_count")]).agg(*named(**bars))
+    return heights.unpivot([], None, "category", "record_count")
 
 
 def alerts(
@@ -92,23 +84,22 @@ def alerts(
 ) -> DataFrame:
     """One row per subject and metric, fired or not. An empty source has no ratios."""
 
-    def alert(subject: str, metric: str, value: str, fires_if: str) -> str:
-        threshold = f"{float(getattr(thresholds, metric))!r}D"
-        return record(
-            subject=subject,
-            metric=f"'{metric}'",
-            actual_value=value,
-            threshold=threshold,
-            fired=f"{value} {fires_if} {threshold}",
-        )
-
-    ratios = (
-        alert("source_name", f"{kind}_ratio", f"{kind}_records / total_records", ">")
-        for kind in ("invalid", "outlier")
+    def measured(metric: str, value: Column) -> dict[str, Column]:
+        threshold = F.lit(float(getattr(thresholds, metric)))
+        return {"metric": F.lit(metric), "actual_value": value, "threshold": threshold}
+
+    ratios = [
+        measured("invalid_ratio", F.col("invalid_records") / F.col("total_records")),
+        measured("outlier_ratio", F.col("outlier_records") / F.col("total_records")),
+    ]
+    of_sources = (
+        counts.where("total_records > 0")
+        .select(F.col("source_name").alias("subject"), as_rows(ratios))
+        .withColumn("fired", F.expr("actual_value > threshold"))
     )
-    low_sales = alert("'sales'", "total_sales", double(total("total_sales")), "<")
-    per_source = counts.where("total_records > 0").selectExpr(as_rows(ratios))
-    return per_source.unionByName(totals.selectExpr(as_rows([low_sales])))
+    all_sales = measured("total_sales", double(total("total_sales")))
+    of_sales = totals.agg(*named(subject=F.lit("sales"), **all_sales))
+    return of_sources.unionByName(of_sales.withColumn("fired", F.expr("actual_value < threshold")))
 
 
 def leaders(products: DataFrame, customers: DataFrame, orders: DataFrame) -> DataFrame:
@@ -116,13 +107,28 @@ def leaders(products: DataFrame, customers: DataFrame, orders: DataFrame) -> Dat
 
     def leader(question: str, candidates: DataFrame) -> DataFrame:
         ranked = candidates.toDF("record_id", "label", "amount").where("amount IS NOT NULL")
-        return (
-            ranked.orderBy(F.desc("amount"), "record_id")
-            .limit(1)
-            .selectExpr(f"'{question}' AS question", "record_id", "label", double("amount"))
-        )
+        best = ranked.orderBy(F.desc("amount"), "record_id").limit(1)
+        asked = F.lit(question).alias("question")
+        return best.select(asked, "record_id", "label", double("amount"))
 
     buyers = sales.summed(orders, "customer_id").join(customers, "customer_id", "left")
     prices = products.select("product_id", "name", "list_price")
     purchases = buyers.select("customer_id", "account_number", "total_sales")
     return leader("highest_list_price", prices).union(leader("highest_customer_sales", purchases))
+
+
+def _of_sources(count: str, *sources: str) -> Column:
+    return total(F.when(F.col("source_name").isin(*sources), F.col(count)))
+
+
+def _avg_list_price() -> Column:
+    price = F.col("list_price")
+    return cents(mean(F.when(price > 0, price))).alias("avg_list_price")
+
+
+def _sales_figures() -> list[Column]:
+    return named(
+        total_orders=total("order_count"),
+        total_sales=cents(total("total_sales")),
+        total_qty_sold=total("total_qty"),
+    )

@@ -1,83 +1,83 @@
 """Checks and parsing of file drops, given as one row per line of each file."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions import as_rows, named, record
+from martwright.functions.columns import as_rows, named
 from martwright.functions.numbers import total
-from martwright.functions.text import trimmed_or_null
 from martwright.operators.keys import first_rows
 from martwright.plans.cleaning import typed
 from martwright.sources import tsv
-from martwright.sources.layouts import LAYOUTS, POSITION, TEXT, Layout
+from martwright.sources.layouts import LAYOUTS, POSITION, Layout
 
-_PROBLEM = (
-    f"CASE WHEN outcome = '{tsv.BLANK}' THEN NULL "
-    f"WHEN outcome = '{tsv.REJECTED}' THEN '{tsv.TOO_MANY_FIELDS}' "
-    "WHEN keyless THEN 'UNREADABLE_KEY' "
-    "WHEN field_count < expected_fields THEN 'TOO_FEW_FIELDS' END"
-)
-_HANDLING = (
-    f"CASE problem WHEN '{tsv.TOO_MANY_FIELDS}' THEN 'rejected' "
-    "WHEN 'UNREADABLE_KEY' THEN 'quarantined' ELSE 'padded' END"
-)
+UNREADABLE_KEY, TOO_FEW_FIELDS = "UNREADABLE_KEY", "TOO_FEW_FIELDS"
+
+_HANDLING = {
+    tsv.TOO_MANY_FIELDS: "rejected",
+    UNREADABLE_KEY: "quarantined",
+    TOO_FEW_FIELDS: "padded",
+}
 
 
 def drop_health(lines: DataFrame) -> DataFrame:
     """Per drop and source: its size, whether it is OK, and whether the whole drop is."""
-    sizes = lines.groupBy("drop_date", "source_name", "file_name").agg(
-        *named(file_count="1L", line_count="count(*)", byte_count="sum(octet_length(line) + 1L)")
-    )
-    measures = ("file_count", "line_count", "byte_count")
-    sources = (
-        record(
-            source_name=f"'{source}'",
-            **{name: total(f"if(source_name = '{source}', {name}, 0)") for name in measures},
-        )
-        for source in LAYOUTS
-    )
+    sizes = {
+        "file_count": F.lit(1),
+        "line_count": F.count("*"),
+        "byte_count": F.sum(F.octet_length("line") + 1),
+    }
+    files = lines.groupBy("drop_date", "source_name", "file_name").agg(*named(**sizes))
+
+    def sizes_of(source: str) -> dict[str, Column]:
+        own = F.col("source_name") == source
+        sums = {name: total(F.when(own, F.col(name))) for name in sizes}
+        return {"source_name": F.lit(source), **sums}
+
     state = (
-        "CASE WHEN line_count = 0 THEN 'MISSING' "
-        "WHEN byte_count = line_count THEN 'EMPTY' ELSE 'OK' END"
-    )
-    return (
-        sizes.groupBy("drop_date")
-        .agg(F.expr(as_rows(sources)))
-        .withColumn("state", F.expr(state))
-        .withColumn("drop_ready", F.expr("every(state = 'OK')").over(Window.partitionBy("drop_date")))
+        F.when(F.col("line_count") == 0, "MISSING")
+        .when(F.col("byte_count") == F.col("line_count"), "EMPTY")
+        .otherwise("OK")
     )
+    drop_ready = F.every(F.col("state") == "OK").over(Window.partitionBy("drop_date"))
+    sources = files.groupBy("drop_date").agg(as_rows(map(sizes_of, LAYOUTS)))
+    return sources.withColumn("state", state).withColumn("drop_ready", drop_ready)
 
 
 def outcome_counts(classified: DataFrame, *by: str) -> DataFrame:
     """What became of the lines. Padded and keyless rows are among the staged ones."""
-    staged = f"outcome = '{tsv.STAGED}'"
+    staged = tsv.has_outcome(tsv.STAGED)
     return classified.groupBy(*by).agg(
-        *named(
-            line_count="count(*)",
-            blank_lines=f"count_if(outcome = '{tsv.BLANK}')",
-            rejected_lines=f"count_if(outcome = '{tsv.REJECTED}')",
-            staged_rows=f"count_if({staged})",
-            padded_rows=f"count_if({staged} AND field_count < expected_fields)",
-            keyless_rows=f"count_if({staged} AND keyless)",
-        )
+        F.count("*").alias("line_count"),
+        F.count_if(tsv.has_outcome(tsv.BLANK)).alias("blank_lines"),
+        F.count_if(tsv.has_outcome(tsv.REJECTED)).alias("rejected_lines"),
+        F.count_if(staged).alias("staged_rows"),
+        F.count_if(staged & _is_short()).alias("padded_rows"),
+        F.count_if(staged & F.col("keyless")).alias("keyless_rows"),
     )
 
 
 def malformed(classified: DataFrame) -> DataFrame:
     """The lines that do not fit their layout, each with its gravest problem and its handling."""
+    problem = (
+        F.when(tsv.has_outcome(tsv.REJECTED), tsv.TOO_MANY_FIELDS)
+        .when(F.col("keyless"), UNREADABLE_KEY)
+        .when(_is_short(), TOO_FEW_FIELDS)
+    )
+    handlings = (F.when(F.col("problem") == name, handling) for name, handling in _HANDLING.items())
     return (
-        classified.selectExpr("*", f"{_PROBLEM} AS problem")
+        classified.where(~tsv.has_outcome(tsv.BLANK))
+        .withColumn("problem", problem)
         .where("problem IS NOT NULL")
-        .selectExpr(
+        .select(
             POSITION,
             "source_name",
             "file_name",
             "field_count",
             "expected_fields",
             "problem",
-            f"{_HANDLING} AS handling",
+            F.coalesce(*handlings).alias("handling"),
             "line",
         )
     )
@@ -85,11 +85,14 @@ def malformed(classified: DataFrame) -> DataFrame:
 
 def typed_rows(classified: DataFrame, layout: Layout, *keep: str) -> DataFrame:
     """One source's staged lines as typed rows; blank text and unreadable values are null."""
-    texts = {name: trimmed_or_null(name) for name, kind in layout.fields.items() if kind == TEXT}
-    return typed(tsv.raw_rows(classified, layout, *keep), layout, **texts)
+    return typed(tsv.raw_rows(classified, layout, *keep), layout, blank_as_null=True)
 
 
-def latest_rows(classified: DataFrame, layout: Layout, fields: Sequence[str]) -> DataFrame:
+def latest_rows(classified: DataFrame, layout: Layout, fields: Iterable[str]) -> DataFrame:
     """Per readable key, the typed ``fields`` of the first line in the latest drop that has one."""
     rows = typed_rows(classified, layout, "drop_date").select(POSITION, *fields, "drop_date")
-    return first_rows(rows, layout.key, f"struct(-unix_date(drop_date), {POSITION})")
+    return first_rows(rows, layout.key, F.desc("drop_date"), POSITION)
+
+
+def _is_short() -> Column:
+    return F.col("field_count") < F.col("expected_fields")

@@ -8,97 +8,72 @@ Subtotals are taken from the finest aggregate, so the facts themselves are never
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions import all_present, as_rows, dates, named, record
-from martwright.functions.numbers import cents, double, mean, percent, total
-from martwright.functions.text import NOT_AVAILABLE
+from martwright.functions import dates
+from martwright.functions.numbers import cents, double, mean, percent
+from martwright.functions.text import NOT_AVAILABLE, empty_as_null
 from martwright.operators.ordering import top_rows
 from martwright.plans.sales import (
-    LINE_SUMS,
-    PERIODS,
+    added_up,
     as_report,
     best_first,
-    in_periods,
+    line_sums,
     line_totals,
     summed,
+    summed_by_period,
 )
 from martwright.plans.star import CALENDAR_YEARS
 
 Years = tuple[int, int]
 
-
-def _in_years(facts: DataFrame, years: Years) -> DataFrame:
-    return facts.where(F.col("order_year").between(*years))
-
-
-def _of_colors(facts: DataFrame, colors: Sequence[str]) -> DataFrame:
-    return facts.where(F.lower("color").isin([color.strip().lower() for color in colors]))
-
-
-def _with_month(facts: DataFrame) -> DataFrame:
-    return facts.selectExpr("*", "trunc(order_day, 'MONTH') AS year_month")
-
-
-def _month_labelled(totals: DataFrame) -> DataFrame:
-    """Months are grouped as dates and spelled out once per group."""
-    return totals.withColumn("year_month", F.expr(dates.month_label("year_month")))
-
-
-def _sums(facts: DataFrame, *by: str, **others: str) -> DataFrame:
-    return facts.groupBy(*by).agg(*named(**LINE_SUMS, **others))
+_HIERARCHY = ("year", "quarter", "month", "day")
+_CUBE_DIMENSIONS = ("year", "color", "territory_id", "online_order_flag")
 
 
 def roll_up(facts: DataFrame, years: Years = CALENDAR_YEARS) -> DataFrame:
     """Sales, quantity, orders and distinct customers per day, month and year."""
     visits = line_totals(_in_years(facts, years), "order_day", "customer_key")
-    periods = visits.selectExpr(
-        "* EXCEPT (order_day)",
-        "stack(3, 'day', order_day, 'month', trunc(order_day, 'MONTH'), "
-        "'year', trunc(order_day, 'YEAR')) AS (grain, order_day)",
-    )
-    totals = summed(periods, "grain", "order_day", unique_customers="count(DISTINCT customer_key)")
-    label = " ".join(f"WHEN '{grain}' THEN {period}" for grain, period in PERIODS.items())
-    return as_report(totals).selectExpr(
-        "grain",
-        f"CASE grain {label} END AS period",
-        f"if(grain = 'year', NULL, {dates.month_name('order_day')}) AS month_name",
-        "* EXCEPT (grain, order_day)",
+    customers = F.count_distinct("customer_key")
+    periods = summed_by_period(visits, ("day", "month", "year"), unique_customers=customers)
+    month_name = F.when(F.col("grain") != "year", dates.month_name("period_start"))
+    return as_report(
+        periods.select("grain", "period", month_name.alias("month_name"), *periods.columns[2:])
     )
 
 
 def drill_down(facts: DataFrame, years: Years = CALENDAR_YEARS) -> DataFrame:
     """Every year, quarter, month and day, with the calendar columns filled down to its level."""
-    hierarchy = {
-        "year": (PERIODS["year"], "year", "year(order_day)"),
-        "quarter": (dates.quarter_label("order_day"), "quarter", "quarter(order_day)"),
-        "month": (PERIODS["month"], "month_number", "month(order_day)"),
-        "day": (PERIODS["day"], "full_date", "order_day"),
-    }
-    path = {column: "NULL" for _, column, _ in hierarchy.values()}
-    nodes = []
-    for level, (period, column, value) in hierarchy.items():
-        path[column] = value
-        nodes.append(record(level=f"'{level}'", period=period, **path))
-    daily = _sums(_in_years(facts, years), "order_day")
-    return as_report(summed(daily.selectExpr("*", as_rows(nodes)), "level", "period", *path))
+    nodes = summed_by_period(line_sums(_in_years(facts, years), "order_day"), _HIERARCHY)
+    level, start = F.col("grain"), F.col("period_start")
+    return nodes.select(
+        level.alias("level"),
+        "period",
+        F.year(start).alias("year"),
+        F.when(level != "year", F.quarter(start)).alias("quarter"),
+        F.when(level.isin("month", "day"), F.month(start)).alias("month_number"),
+        F.when(level == "day", start).alias("full_date"),
+        double("total_sales"),
+        "total_qty",
+    )
 
 
 def slice_by_color(facts: DataFrame, color: str, years: Years = CALENDAR_YEARS) -> DataFrame:
     """One product color by month."""
     sliced = _with_month(_of_colors(_in_years(facts, years), [color]))
-    return as_report(_month_labelled(line_totals(sliced, "year_month")))
+    return _monthly_report(line_totals(sliced, "year_month"))
 
 
 def slice_by_product(facts: DataFrame, name: str, years: Years = CALENDAR_YEARS) -> DataFrame:
     """All products of exactly that name, together, by month."""
     sliced = _with_month(_in_years(facts, years).where(F.col("name") == name))
-    return as_report(_sums(sliced, "year_month")).selectExpr(
-        "year(year_month) AS year",
-        "month(year_month) AS month_number",
-        f"{dates.month_name('year_month')} AS month_name",
-        *LINE_SUMS,
+    return line_sums(sliced, "year_month").select(
+        F.year("year_month").alias("year"),
+        F.month("year_month").alias("month_number"),
+        dates.month_name("year_month").alias("month_name"),
+        double("total_sales"),
+        "total_qty",
     )
 
 
@@ -109,7 +84,7 @@ def dice(
     diced = _of_colors(_in_years(facts, years), colors).where("name IS NOT NULL")
     if online_only:
         diced = diced.where("online_order_flag = 1")
-    return as_report(_month_labelled(_sums(_with_month(diced), "name", "color", "year_month")))
+    return _monthly_report(line_sums(_with_month(diced), "name", "color", "year_month"))
 
 
 def top_online_accounts(
@@ -118,20 +93,21 @@ def top_online_accounts(
     """The largest cells of online sales by product name, color, month and customer account."""
     diced = (
         _of_colors(_in_years(facts, (first_day.year, last_day.year)), colors)
-        .where(f"online_order_flag = 1 AND order_day BETWEEN '{first_day}' AND '{last_day}'")
+        .where(F.col("order_day").between(first_day, last_day))
+        .where("online_order_flag = 1")
         .withColumnRenamed("name", "product_name")
     )
     cell = ("product_name", "color", "year_month", "account_number")
-    best = top_rows(_sums(_with_month(diced), *cell), count, "sales_rank", best_first(*cell))
-    return as_report(_month_labelled(best))
+    cells = line_sums(_with_month(diced), *cell)
+    return _monthly_report(top_rows(cells, count, "sales_rank", best_first(*cell)))
 
 
 def top_products(facts: DataFrame, products: DataFrame, count: int) -> DataFrame:
     """The best sellers of all years. Names come from ``products``, after the facts are summed."""
-    totals = _sums(
+    totals = line_sums(
         facts,
         "product_key",
-        order_count="count(DISTINCT sales_order_id)",
+        order_count=F.count_distinct("sales_order_id"),
         avg_unit_price=cents(mean("unit_price")),
     )
     labels = products.selectExpr(
@@ -145,39 +121,56 @@ def cube(facts: DataFrame, years: Years = CALENDAR_YEARS) -> DataFrame:
     """Year, color, territory and channel with all subtotals.
 
     ``summed_away`` adds 8, 4, 2 and 1 for the dimensions that a row totals over. An order can
-    span colors but none of the other three, so orders are counted once per color and once in
-    all, and from there on they simply add up.
+    span colors but none of the other three. So it is counted under each of its colors, and under
+    its first color for the rows that total over colors; from there on orders simply add up.
     """
-    order = ("sales_order_id", "order_year", "territory_id", "online_order_flag")
-    orders = (
-        _sums(_in_years(facts, years), *order, "color")
-        .groupingSets([[*order, "color"], [*order]], *order, "color")
-        .agg(*named(all_colors="grouping(color)", **{name: total(name) for name in LINE_SUMS}))
+    in_years = _in_years(facts, years).withColumnRenamed("order_year", "year")
+    order_colors = line_sums(in_years, "sales_order_id", *_CUBE_DIMENSIONS)
+    color_number = F.row_number().over(Window.partitionBy("sales_order_id").orderBy("color"))
+    cells = summed(
+        order_colors.withColumn("is_first_color", color_number == 1),
+        *_CUBE_DIMENSIONS,
+        with_color=F.count("*"),
+        with_first_color=F.count_if("is_first_color"),
     )
-    cells = summed(orders, *order[1:], "color", "all_colors", order_count="count(*)")
-    weights = {"order_year": 8, "territory_id": 2, "online_order_flag": 1}
-    subtotals = cells.selectExpr("*", "explode(array(0, 1, 2, 3, 8, 9, 10, 11)) AS away")
-    blanked = {name: F.expr(f"if(away & {bit} = 0, {name}, NULL)") for name, bit in weights.items()}
-    labelled = subtotals.withColumns(blanked).selectExpr(
-        "*", "away + 4 * all_colors AS summed_away", "order_year AS year"
+    of_all_colors = F.grouping("color") == 1
+    orders = F.when(of_all_colors, F.sum("with_first_color")).otherwise(F.sum("with_color"))
+    subtotals = cells.cube(*_CUBE_DIMENSIONS).agg(
+        *added_up(cells), orders.alias("order_count"), F.grouping_id().alias("summed_away")
     )
-    return as_report(summed(labelled, "summed_away", "year", "color", *order[2:]))
+    return as_report(subtotals.select(F.col("summed_away").cast("int"), *subtotals.columns[:-1]))
 
 
 def product_line_profit(facts: DataFrame, years: Years = CALENDAR_YEARS) -> DataFrame:
     """Sales less standard cost per year and product line, over the facts that have both."""
-    complete = all_present(("line_total", "order_qty", "standard_cost"))
-    line = F.expr(f"coalesce(nullif(product_line, ''), '{NOT_AVAILABLE}')")
-    costed = _in_years(facts, years).where(complete).withColumn("product_line", line)
-    totals = _sums(costed, "order_year", "product_line", cost="sum(order_qty * standard_cost)")
+    costed = _in_years(facts, years).dropna(subset=["line_total", "order_qty", "standard_cost"])
+    line = F.ifnull(empty_as_null("product_line"), F.lit(NOT_AVAILABLE))
+    cost = F.sum(F.col("order_qty") * F.col("standard_cost"))
+    totals = line_sums(costed, "order_year", line.alias("product_line"), total_cost=cost)
+    profit = F.col("total_sales") - F.col("total_cost")
     return totals.select(
-        *named(
-            year="order_year",
-            product_line="product_line",
-            total_qty="total_qty",
-            total_sales=double("total_sales"),
-            total_cost=double("cost"),
-            gross_profit=double("total_sales - cost"),
-            margin_pct=percent("total_sales - cost", "total_sales"),
-        )
+        F.col("order_year").alias("year"),
+        "product_line",
+        "total_qty",
+        double("total_sales"),
+        double("total_cost"),
+        double(profit).alias("gross_profit"),
+        percent(profit, "total_sales").alias("margin_pct"),
     )
+
+
+def _in_years(facts: DataFrame, years: Years) -> DataFrame:
+    return facts.where(F.col("order_year").between(*years))
+
+
+def _of_colors(facts: DataFrame, colors: Sequence[str]) -> DataFrame:
+    return facts.where(F.lower("color").isin([color.strip().lower() for color in colors]))
+
+
+def _with_month(facts: DataFrame) -> DataFrame:
+    return facts.withColumn("year_month", F.trunc("order_day", "month"))
+
+
+def _monthly_report(totals: DataFrame) -> DataFrame:
+    """Months are grouped as dates and spelled out once per group."""
+    return as_report(totals.withColumn("year_month", dates.month_label("year_month")))

@@ -1,12 +1,14 @@
 """Outlier fences by the interquartile range."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from decimal import ROUND_CEILING, ROUND_FLOOR, Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from martwright.operators.quantiles import Quantiles, exact_quantiles
+from martwright.functions.columns import any_of
+from martwright.operators.quantiles import QuantileMethod, exact_quantiles
 
 IQR_MULTIPLIER = 1.5
 
@@ -35,35 +37,35 @@ class Fence:
     def upper_bound(self) -> Decimal:
         return self.q3 + self.multiplier * self.iqr
 
-    def outside(self, value: str | None = None) -> str:
+    def outside(self, value: Column | None = None) -> Column:
         """True where the column, or ``value``, is strictly outside the bounds; false for null."""
-        value = value or f"`{self.column}`"
+        value = F.col(self.column) if value is None else value
         lowest = self.lower_bound.quantize(_SMALLEST_STEP, ROUND_CEILING)
         highest = self.upper_bound.quantize(_SMALLEST_STEP, ROUND_FLOOR)
-        return f"coalesce({value} NOT BETWEEN {lowest:f}BD AND {highest:f}BD, false)"
+        return value.between(lowest, highest).eqNullSafe(False)
 
 
 def find_fences(
     rows: DataFrame,
     columns: Sequence[str],
     multiplier: float = IQR_MULTIPLIER,
-    quantiles: Callable[..., dict[str, Quantiles]] = exact_quantiles,
+    quantiles: QuantileMethod = exact_quantiles,
 ) -> list[Fence]:
     """One fence per column that has any value. ``rows`` should be stored."""
     found = quantiles(rows, columns, (0.25, 0.75)) if columns else {}
     return [
-        Fence(column, quartiles.count, *quartiles.values, Decimal(str(multiplier)))
+        Fence(column, quartiles.value_count, *quartiles.values, Decimal(str(multiplier)))
         for column, quartiles in found.items()
     ]
 
 
-def outside_any(fences: Sequence[Fence]) -> str:
+def outside_any(fences: Iterable[Fence]) -> Column:
     """True for a row with at least one outlying value."""
-    return "(" + (" OR ".join(fence.outside() for fence in fences) or "false") + ")"
+    return any_of(fence.outside() for fence in fences)
 
 
 def with_outlier_flag(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``is_outlier`` to stored rows, unless validation has done so already."""
     if "is_outlier" in rows.columns:
         return rows
-    return rows.selectExpr("*", f"{outside_any(find_fences(rows, columns))} AS is_outlier")
+    return rows.withColumn("is_outlier", outside_any(find_fences(rows, columns)))

@@ -1,87 +1,114 @@
-"""First looks at a raw source: filled fields, numeric spread, frequent values and a preview."""
+"""First looks at a raw source: filled fields, numeric spread, frequent values and a preview.
 
-from collections.abc import Sequence
+Each profile measures all its fields in one scan of the source.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterable, Sequence
 
-from martwright.functions import as_rows, named, record
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from martwright.functions.columns import as_rows, literal_array
 from martwright.functions.numbers import double, mean
 from martwright.operators.ordering import top_rows
 from martwright.operators.quantiles import exact_quantiles
-from martwright.plans.cleaning import typed
+from martwright.plans.cleaning import field_readers, typed
+from martwright.plans.validation import source_label
 from martwright.scratch import materialize
-from martwright.sources.layouts import POSITION, TIME, Layout, source_fields
+from martwright.sources.layouts import AMOUNT, POSITION, TIME, Layout
 
 _QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
-def _about(layout: Layout, column: str, **figures: str) -> str:
-    return record(source_name=f"'{layout.name}'", column_name=f"'{column}'", **figures)
-
-
 def null_profile(raw: DataFrame, layout: Layout) -> DataFrame:
     """Per field, its stored type and how often it is null. Blank text is not null."""
     types = dict(raw.dtypes)
-
-    def profile(position: int, field: str) -> str:
-        nulls = f"(count(*) - count(`{field}`))"
-        return _about(
-            layout,
-            field,
-            position=str(position),
-            data_type=f"'{types[field]}'",
-            non_null_count=f"count(`{field}`)",
-            null_count=nulls,
-            null_pct=double(f"round(100BD * {nulls} / greatest(count(*), 1), 1)"),
-        )
-
-    return raw.selectExpr(as_rows(profile(*field) for field in enumerate(source_fields(raw))))
+    filled = F.posexplode(F.array(*map(F.count, layout.fields))).alias("position", "non_null_count")
+    counts = raw.agg(F.count("*").alias("rows"), filled)
+    nulls = F.col("rows") - F.col("non_null_count")
+    null_pct = F.round(F.try_divide(100 * nulls.cast("decimal(20,0)"), "rows"), 1)
+    return counts.select(
+        source_label(layout),
+        _at_position(layout.fields).alias("column_name"),
+        "position",
+        _at_position(types[field] for field in layout.fields).alias("data_type"),
+        "non_null_count",
+        nulls.alias("null_count"),
+        double(F.zeroifnull(null_pct)).alias("null_pct"),
+    )
 
 
-def describe_numbers(raw: DataFrame, layout: Layout, columns: Sequence[str]) -> DataFrame:
+def describe_numbers(raw: DataFrame, layout: Layout, fields: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of the readable values."""
-    numbers = materialize(typed(raw.select(*columns), layout))
-    found = exact_quantiles(numbers, columns, list(_QUARTILES.values()))
+    numbers = materialize(typed(raw.select(*fields), layout))
+    found = exact_quantiles(numbers, fields, list(_QUARTILES.values()))
 
-    def described(column: str) -> str:
-        values = found[column].values if column in found else ["NULL"] * len(_QUARTILES)
-        return _about(
-            layout,
-            column,
-            value_count=f"count({column})",
-            mean=double(mean(column)),
-            stddev=f"stddev_samp({column})",
-            min_value=double(f"min({column})"),
-            **{name: double(str(value)) for name, value in zip(_QUARTILES, values)},
-            max_value=double(f"max({column})"),
-        )
+    def described(field: str) -> dict[str, Column]:
+        value = F.col(field)
+        quartiles = found[field].values if field in found else [None] * len(_QUARTILES)
+        return {
+            "value_count": F.count(value),
+            "mean": double(mean(value)),
+            "stddev": F.stddev_samp(value),
+            "min_value": double(F.min(value)),
+            **{name: double(F.lit(quartile)) for name, quartile in zip(_QUARTILES, quartiles)},
+            "max_value": double(F.max(value)),
+        }
 
-    return numbers.selectExpr(as_rows(map(described, columns)))
+    return _per_field(numbers, layout, fields, described)
 
 
 def time_ranges(raw: DataFrame, layout: Layout) -> DataFrame:
     """Per time field: how many values are readable, and the earliest and latest of them."""
-    times = [field for field, kind in layout.fields.items() if kind == TIME]
-    rows = (
-        _about(layout, t, readable_count=f"count({t})", earliest=f"min({t})", latest=f"max({t})")
-        for t in times
-    )
-    return typed(raw.select(*times), layout).selectExpr(as_rows(rows))
 
+    def extent(field: str) -> dict[str, Column]:
+        return {"readable_count": F.count(field), "earliest": F.min(field), "latest": F.max(field)}
+
+    return _per_field(typed(raw, layout), layout, layout.fields_of(TIME), extent)
+
+
+def unreadable_counts(raw: DataFrame, layout: Layout) -> DataFrame:
+    """Per amount and time field: the values that cleaning turns into null, and the first one."""
 
-def value_counts(rows: DataFrame, layout: Layout, columns: Sequence[str]) -> DataFrame:
-    """How often each value of the columns occurs, as text; null is a value."""
-    values = (_about(layout, name, value=f"CAST(`{name}` AS STRING)") for name in columns)
-    cells = rows.selectExpr(as_rows(values))
-    return cells.groupBy(cells.columns).agg(*named(row_count="count(*)"))
+    def losses(field: str) -> dict[str, Column]:
+        is_lost = F.isnotnull(field) & field_readers(layout)[field].isNull()
+        lost_at = F.when(is_lost, F.col(POSITION))
+        return {
+            "filled_count": F.count(field),
+            "unreadable_count": F.count(lost_at),
+            "first_line_no": F.min(lost_at),
+        }
+
+    return _per_field(raw, layout, layout.fields_of(AMOUNT, TIME), losses)
+
+
+def value_counts(rows: DataFrame, layout: Layout, fields: Sequence[str]) -> DataFrame:
+    """How often each value of the fields occurs, as text; null is a value."""
+    texts = rows.select(*(F.col(field).cast("string") for field in fields))
+    return (
+        texts.unpivot([], list(fields), "column_name", "value")
+        .groupBy(source_label(layout), "column_name", "value")
+        .agg(F.count("*").alias("row_count"))
+    )
 
 
 def preview(raw: DataFrame, layout: Layout, count: int) -> DataFrame:
     """The first rows, each put back together as the tab-separated line it came from."""
-    fields = ", ".join(f"coalesce(CAST(`{name}` AS STRING), '')" for name in source_fields(raw))
-    return top_rows(raw, count, "position", [POSITION]).selectExpr(
-        f"'{layout.name}' AS source_name",
-        "position",
-        POSITION,
-        rf"concat_ws('\t', {fields}) AS record",
-    )
+    fields = F.array(*(F.col(field).cast("string") for field in layout.fields))
+    record = F.array_join(fields, "\t", null_replacement="")
+    first = top_rows(raw, count, "position", [POSITION])
+    return first.select(source_label(layout), "position", POSITION, record.alias("record"))
+
+
+def _per_field(
+    rows: DataFrame,
+    layout: Layout,
+    fields: Iterable[str],
+    aggregates: Callable[[str], dict[str, Column]],
+) -> DataFrame:
+    figures = ({"column_name": F.lit(field), **aggregates(field)} for field in fields)
+    return rows.agg(source_label(layout), as_rows(figures))
+
+
+def _at_position(texts: Iterable[str]) -> Column:
+    return F.get(literal_array(texts, "string"), "position")

@@ -1,229 +1,83 @@
-"""Requests to add, edit and delete products and customers: their checks and their effect."""
+"""The effect of add, edit and delete requests when all are applied in order of submission.
 
-from dataclasses import dataclass
+No request has to wait for the outcome of the one before it. After a valid add a record is there,
+and after a permitted delete it is gone, whether or not that request was accepted. So presence,
+and then every field, is just the last value set on an earlier row of the same id, which
+``SortedRows`` finds in parallel even if most requests are for a single id.
+"""
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
 
-from martwright.functions import named, names_where, record
-from martwright.functions.parsing import amount, integer
-from martwright.functions.text import trimmed, trimmed_or_null
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from martwright.functions.columns import named
+from martwright.functions.dates import time_text
+from martwright.functions.parsing import integer
+from martwright.functions.text import trimmed_or_null
 from martwright.operators.joins import lookup, stacked
 from martwright.operators.keys import first_rows
 from martwright.operators.ordering import SortedRows
 from martwright.plans.cleaning import typed
-from martwright.sources.layouts import (
-    CUSTOMER,
-    INT,
-    ORDER_DETAIL,
-    ORDER_HEADER,
-    POSITION,
-    PRODUCT,
-    TEXT,
-    Layout,
-)
+from martwright.plans.forms import ADD, DELETE, EDIT, Entity, failed_fields, is_action
+from martwright.sources.layouts import ID, INT, POSITION
 
 APPLIED = "APPLIED"
 
+# The export's time text ends at milliseconds, so the exact time of an edit is kept beside it.
+EDITED_AT = "edited_at"
 
-@dataclass(frozen=True, eq=False)
-class Entity:
-    """A source that is maintained through forms.
-
-    ``form`` gives the stored value of each form field and ``rules`` what a valid one satisfies.
-    With ``keeps_unsent``, an edit leaves alone the fields that it did not send. A record cannot
-    be deleted while any row of ``used_by`` names it.
-    """
-
-    name: str
-    layout: Layout
-    used_by: Layout
-    form: dict[str, str]
-    rules: dict[str, str]
-    keeps_unsent: bool
-
-    @property
-    def id(self) -> str:
-        return self.layout.key[0]
-
-    @property
-    def requests_table(self) -> str:
-        return f"{self.layout.name}_requests"
-
-    def failed_fields(self, **further_rules: str) -> str:
-        """The fields of a form that break their rule, joined by commas; null if none does."""
-        rules = self.rules | further_rules
-        return names_where({field: f"({rule}) IS NOT TRUE" for field, rule in rules.items()})
-
-
-def _optional(field: str, rule: str) -> str:
-    return f"{trimmed_or_null(field)} IS NULL OR {rule}"
-
-
-_PRODUCT_RULES = {
-    "product_id": "action != 'ADD' OR product_id > 0",
-    **{field: f"{trimmed(field)} != ''" for field in ("name", "product_number")},
-    **{field: f"{trimmed(field)} IN ('0', '1')" for field in ("make_flag", "finished_goods_flag")},
-    **{field: f"{integer(field)} > 0" for field in ("safety_stock_level", "reorder_point")},
-    **{field: f"{amount(field)} >= 0" for field in ("standard_cost", "list_price")},
-    "weight": _optional("weight", f"{amount('weight')} >= 0"),
-    "days_to_manufacture": _optional(
-        "days_to_manufacture", f"{integer('days_to_manufacture')} >= 0"
-    ),
-}
-
-PRODUCTS = Entity(
-    name="Product",
-    layout=PRODUCT,
-    used_by=ORDER_DETAIL,
-    form={
-        field: integer(field) if PRODUCT.fields[field] == INT else trimmed_or_null(field)
-        for field in (*_PRODUCT_RULES, "color", "size")
-        if field != "product_id"
-    },
-    rules=_PRODUCT_RULES,
-    keeps_unsent=True,
-)
-CUSTOMERS = Entity(
-    name="Customer",
-    layout=CUSTOMER,
-    used_by=ORDER_HEADER,
-    form={
-        **{field: field for field in ("person_id", "store_id", "territory_id")},
-        "account_number": trimmed_or_null("account_number"),
-    },
-    rules={},
-    keeps_unsent=False,
-)
-ENTITIES = (PRODUCTS, CUSTOMERS)
-
-# The export's time text ends at milliseconds, so the exact time is kept beside it.
-_STAMPS = {
-    "modified_date": "date_format(submitted_at, 'yyyy-MM-dd HH:mm:ss.SSS')",
-    "edited_at": "submitted_at",
-}
-
-
-def _once_each(requests: DataFrame) -> DataFrame:
-    return requests.dropDuplicates(["request_id"])
-
-
-def check_product_forms(requests: DataFrame, products: DataFrame) -> DataFrame:
-    """The faults of every add and edit form, each judged alone against the raw catalog."""
-    taken = products.selectExpr("product_id", "true AS is_taken").distinct()
-    forms = _once_each(requests.where("action IN ('ADD', 'EDIT')"))
-    new_id = "action != 'ADD' OR (product_id > 0 AND is_taken IS NULL)"
-    faults = PRODUCTS.failed_fields(product_id=new_id)
-    return (
-        lookup(forms, taken, "product_id", "left")
-        .selectExpr("request_id", "action", "product_id", f"{faults} AS faults")
-        .selectExpr("* EXCEPT (faults)", "faults IS NULL AS is_valid", "faults AS failed_fields")
-    )
-
-
-def judge_deletes(
-    entity: Entity, requests: DataFrame, records: DataFrame, users: DataFrame
-) -> DataFrame:
-    """Whether each delete request, taken alone, finds its record and would leave no orphans."""
-    mentions = records.selectExpr(f"{entity.id} AS record_id", "true AS is_record").union(
-        users.selectExpr(entity.id, "false")
-    )
-    ids = mentions.groupBy("record_id").agg(
-        *named(is_known="any(is_record)", uses="count_if(NOT is_record)")
-    )
-    deletes = requests.where("action = 'DELETE'").selectExpr("request_id", f"{entity.id} record_id")
-    return lookup(deletes.distinct(), ids, "record_id", "left").selectExpr(
-        f"'{entity.name}' AS entity",
-        "request_id",
-        "record_id",
-        "coalesce(uses, 0) AS reference_count",
-        "CASE WHEN is_known IS NOT TRUE THEN 'NOT_FOUND' WHEN uses > 0 THEN 'BLOCKED' "
-        "ELSE 'ALLOWED' END AS decision",
-    )
-
-
-def _field_groups(entity: Entity) -> dict[str, list[str]]:
-    """A record's columns, grouped by the condition under which an add or edit sets them."""
-    groups: dict[str, list[str]] = {}
-    for field in (POSITION, *entity.layout.fields, "edited_at"):
-        if field in entity.form and entity.keeps_unsent:
-            condition = f"action = 'ADD' OR `{field}` IS NOT NULL"
-        else:
-            condition = "true" if field in entity.form or field in _STAMPS else "action = 'ADD'"
-        groups.setdefault(condition, []).append(field)
-    return groups
 
+class _FieldGroup(NamedTuple):
+    """Fields of a record that an applied add or edit sets together, if the condition holds."""
 
-def _timeline(
-    entity: Entity, records: DataFrame, requests: DataFrame, users: DataFrame
-) -> SortedRows:
-    """The requests of each id in order, after one row for its stored record if it has one.
+    fields: list[str]
+    condition: Column
 
-    Column ``sets_<n>`` holds the values that a row gives to the n-th field group, if any.
-    """
-    # Derived from the request, so that a retried task hands out the same one again.
-    digest = f"upper(md5(concat_ws('/', '{entity.name}', request_id, submitted_at)))"
-    rowguid = f"regexp_replace({digest}, '^(.{{8}})(....)(....)(....)', '$1-$2-$3-$4-')"
-    sent = {entity.id: entity.id, "rowguid": rowguid, **entity.form, **_STAMPS}
-    stored = {column: f"`{column}`" for column in records.columns}
-
-    def assignments(values: dict[str, str], always: bool) -> list[str]:
-        return [
-            f"if({always or condition}, {record(**{f: values.get(f, 'NULL') for f in fields})}, "
-            f"NULL) AS sets_{number}"
-            for number, (condition, fields) in enumerate(_field_groups(entity).items())
-        ]
 
-    used = users.selectExpr(entity.id, "true AS is_used").distinct()
-    steps = lookup(_once_each(requests), used, entity.id, "left").selectExpr(
-        entity.id,
-        "request_id",
-        "submitted_at",
-        "action",
-        "is_used",
-        f"if(action IN ('ADD', 'EDIT'), {entity.failed_fields()}, NULL) AS failed_fields",
-        *assignments(sent, always=False),
-    )
-    requested = lookup(records, requests.select(entity.id).distinct(), entity.id, "left_semi")
-    starts = first_rows(requested, [entity.id], POSITION).selectExpr(
-        entity.id, *assignments(stored, always=True)
-    )
-    return SortedRows.of(stacked([steps, starts]), ["submitted_at", "request_id"], [entity.id])
+def was_applied() -> Column:
+    return F.col("outcome") == APPLIED
 
 
 def replay(entity: Entity, records: DataFrame, requests: DataFrame, users: DataFrame) -> DataFrame:
-    """The ``outcome`` of every request when all are applied in order of submission.
+    """The ``outcome`` of every request, given the raw records and the rows that use them.
 
     Applied requests carry their ``old_record`` and ``new_record``; ``position`` orders the
-    requests of an id. No request has to wait for the outcome of the one before: after a valid
-    add a record is there, and after a permitted delete it is gone, whether or not the request
-    was accepted. So presence, and then every field, is just the last value set on an earlier
-    row, which ``SortedRows`` finds in parallel even if most requests are for a single id.
+    requests of an id.
     """
-    leaves_present = (
-        "CASE WHEN request_id IS NULL OR (action = 'ADD' AND failed_fields IS NULL) THEN true "
-        "WHEN action = 'DELETE' AND is_used IS NULL THEN false END"
-    )
+    is_valid, is_used = F.isnull("failed_fields"), F.isnotnull("is_used")
+    was_present = F.col("was_present").eqNullSafe(True)
+    creates, removes = is_action(ADD) & is_valid, is_action(DELETE) & ~is_used
     outcome = (
-        "CASE WHEN action NOT IN ('ADD', 'EDIT', 'DELETE') THEN 'UNKNOWN_ACTION' "
-        f"WHEN {entity.id} IS NULL THEN 'MISSING_ID' "
-        "WHEN action = 'ADD' AND was_present THEN 'ALREADY_EXISTS' "
-        "WHEN action != 'ADD' AND was_present IS NOT TRUE THEN 'NOT_FOUND' "
-        "WHEN action = 'DELETE' AND is_used THEN 'REFERENCED' "
-        f"WHEN failed_fields IS NOT NULL THEN 'INVALID_FORM' ELSE '{APPLIED}' END"
+        F.when(~is_action(ADD, EDIT, DELETE), "UNKNOWN_ACTION")
+        .when(F.isnull(entity.id), "MISSING_ID")
+        .when(is_action(ADD) & was_present, "ALREADY_EXISTS")
+        .when(~is_action(ADD) & ~was_present, "NOT_FOUND")
+        .when(is_action(DELETE) & is_used, "REFERENCED")
+        .when(~is_valid, "INVALID_FORM")
+        .otherwise(APPLIED)
     )
-    applied = f"outcome = '{APPLIED}'"
-    groups = dict(enumerate(_field_groups(entity).values()))
-    old = {field: f"had_{n}.`{field}`" for n in groups for field in groups[n]}
-    new = {field: f"coalesce(sets_{n}, had_{n}).`{field}`" for n in groups for field in groups[n]}
+
+    groups = _field_groups(entity)
+    sets = [F.when(was_applied() & group.condition, F.struct(*group.fields)) for group in groups]
+    before = {f"before_{n}": values for n, values in enumerate(sets)}
+    after = {f"after_{n}": F.coalesce(values, f"before_{n}") for n, values in enumerate(sets)}
+    group_of = {field: n for n, group in enumerate(groups) for field in group.fields}
+
+    def record(moment: str, absent_on: str) -> Column:
+        fields = (f"{moment}_{group_of[field]}.{field}" for field in _record_columns(entity))
+        return F.when(was_applied() & ~is_action(absent_on), F.struct(*fields))
+
     return (
         _timeline(entity, records, requests, users)
         .with_position("position")
-        .with_previous(was_present=leaves_present)
+        .with_previous(was_present=F.when(creates, True).when(removes, False))
         .with_columns(outcome=outcome)
-        .with_previous(**{f"had_{n}": f"if({applied}, sets_{n}, NULL)" for n in groups})
+        .with_previous(**before)
+        .with_columns(**after)
         .rows()
         .where("request_id IS NOT NULL")
-        .selectExpr(
+        .select(
             "position",
             "request_id",
             "submitted_at",
@@ -231,8 +85,8 @@ def replay(entity: Entity, records: DataFrame, requests: DataFrame, users: DataF
             entity.id,
             "outcome",
             "failed_fields",
-            f"if({applied} AND action != 'ADD', {record(**old)}, NULL) AS old_record",
-            f"if({applied} AND action != 'DELETE', {record(**new)}, NULL) AS new_record",
+            record("before", absent_on=ADD).alias("old_record"),
+            record("after", absent_on=DELETE).alias("new_record"),
         )
     )
 
@@ -240,42 +94,100 @@ def replay(entity: Entity, records: DataFrame, requests: DataFrame, users: DataF
 def edited(entity: Entity, records: DataFrame, outcomes: DataFrame, last_line: int) -> DataFrame:
     """The raw records after the applied requests. Added ones are placed after ``last_line``."""
     latest = (
-        outcomes.where(f"outcome = '{APPLIED}'")
+        outcomes.where(was_applied())
         .groupBy(entity.id)
-        .agg(*named(position="max(position)", state="max_by(new_record, position)"))
+        .agg(F.max("position").alias("position"), F.max_by("new_record", "position").alias("state"))
     )
-    present = latest.where("state IS NOT NULL").selectExpr(
-        f"coalesce(state.{POSITION}, {last_line}L + position) AS {POSITION}",
-        f"state.* EXCEPT ({POSITION})",
+    present = (
+        latest.where("state IS NOT NULL")
+        .select("position", "state.*")
+        .withColumn(POSITION, F.coalesce(POSITION, F.col("position") + last_line))
+        .drop("position")
     )
     untouched = lookup(records, latest.select(entity.id), entity.id, "left_anti")
-    return stacked([untouched.select(records.columns), present])
+    return stacked([present, untouched])
 
 
 def as_shown(entity: Entity, records: DataFrame) -> DataFrame:
     """Edited records typed as a form shows them: blank text is null and case is kept."""
-    fields = entity.layout.fields
-    texts = {name: trimmed_or_null(name) for name, kind in fields.items() if kind == TEXT}
-    return typed(records, entity.layout, **texts).selectExpr(
-        "* EXCEPT (modified_date, edited_at)", "coalesce(edited_at, modified_date) AS modified_date"
-    )
+    shown = typed(records, entity.layout, blank_as_null=True)
+    if EDITED_AT not in records.columns:
+        return shown
+    return shown.withColumn("modified_date", F.coalesce(EDITED_AT, "modified_date")).drop(EDITED_AT)
+
+
+def with_applied_count(entity: Entity, records: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The records with the number of their id's ``applied_requests``."""
+    counts = outcomes.where(was_applied()).groupBy(entity.id).count()
+    counted = records.join(counts, entity.id, "left")
+    return counted.withColumn("applied_requests", F.zeroifnull("count")).drop("count")
 
 
 def audit_entries(entity: Entity, outcomes: DataFrame) -> DataFrame:
     """One entry per applied request, with both records as JSON objects of strings."""
+    as_text = "struct<" + ", ".join(f"{field}: string" for field in entity.layout.fields) + ">"
 
-    def as_json(state: str) -> str:
-        texts = {f: f"coalesce(CAST({state}.`{f}` AS STRING), '')" for f in entity.layout.fields}
-        return f"if({state} IS NULL, NULL, to_json({record(**texts)}))"
+    def as_json(record: str) -> Column:
+        fields = F.col(record).dropFields(POSITION, EDITED_AT)
+        return F.to_json(fields.cast(as_text), {"ignoreNullFields": "false"})
 
-    return outcomes.where(f"outcome = '{APPLIED}'").select(
+    return outcomes.where(was_applied()).select(
         "position",
-        *named(
-            logged_at="submitted_at",
-            action="action",
-            entity=f"'{entity.name}'",
-            record_id=f"CAST({entity.id} AS STRING)",
-            old_value=as_json("old_record"),
-            new_value=as_json("new_record"),
-        ),
+        F.col("submitted_at").alias("logged_at"),
+        "action",
+        F.lit(entity.name).alias("entity"),
+        F.col(entity.id).cast("string").alias("record_id"),
+        as_json("old_record").alias("old_value"),
+        as_json("new_record").alias("new_value"),
     )
+
+
+def _record_columns(entity: Entity) -> list[str]:
+    return [POSITION, *entity.layout.fields, EDITED_AT]
+
+
+def _field_groups(entity: Entity) -> list[_FieldGroup]:
+    """An add sets every field. An edit sets those of the form, but optional ones only if sent."""
+    always = [*entity.form_fields, "modified_date", EDITED_AT]
+    editable = {*always, *entity.optional_fields}
+    fixed = [field for field in _record_columns(entity) if field not in editable]
+    adds = is_action(ADD)
+    optional = (_FieldGroup([one], adds | F.col(f"sent_{one}")) for one in entity.optional_fields)
+    return [_FieldGroup(always, F.lit(True)), _FieldGroup(fixed, adds), *optional]
+
+
+def _form_values(entity: Entity) -> dict[str, Column]:
+    """What a request writes into a record, in the layout of the raw export."""
+    readers = {ID: F.col, INT: integer}
+    values = {
+        field: readers.get(entity.layout.fields[field], trimmed_or_null)(field)
+        for field in (*entity.form_fields, *entity.optional_fields)
+    }
+    # Derived from the request, so that a retried task hands out the same one again.
+    digest = F.upper(F.md5(F.concat_ws("/", F.lit(entity.name), "request_id", "submitted_at")))
+    return values | {
+        "rowguid": F.regexp_replace(digest, "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-"),
+        "modified_date": time_text("submitted_at"),
+        EDITED_AT: F.col("submitted_at"),
+    }
+
+
+def _timeline(
+    entity: Entity, records: DataFrame, requests: DataFrame, users: DataFrame
+) -> SortedRows:
+    """The requests of each id in order. A stored record leads them, as an add without a time."""
+    faults = F.when(is_action(ADD, EDIT), failed_fields(entity.rules()))
+    sent = {f"sent_{field}": F.isnotnull(field) for field in entity.optional_fields}
+    steps = requests.select(
+        entity.id,
+        "request_id",
+        "submitted_at",
+        "action",
+        *named(failed_fields=faults, **sent, **_form_values(entity)),
+    )
+    used = users.selectExpr(entity.id, "true AS is_used").distinct()
+    steps = lookup(steps.distinct(), used, entity.id, "left")
+
+    requested = lookup(records, requests.select(entity.id).distinct(), entity.id, "left_semi")
+    stored = first_rows(requested, [entity.id], POSITION).withColumn("action", F.lit(ADD))
+    return SortedRows.of(stacked([steps, stored]), ["submitted_at", "request_id"], key=entity.id)

@@ -7,31 +7,46 @@ names an unknown source, type or column, fails by itself and never stops the oth
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from decimal import ROUND_HALF_UP, Decimal
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions import named
+from martwright.functions.columns import quoted
 from martwright.functions.numbers import total
 from martwright.functions.parsing import amount
-from martwright.plans.validation import SourceCheck
+from martwright.plans.validation import check_source
 from martwright.session import concurrently, literal_frame
 from martwright.sources.inputs import InputFolder
 from martwright.sources.layouts import LAYOUTS, conform, source_fields
 
 ERROR, WARNING = "ERROR", "WARNING"
 
-RESULT_COLUMNS = {
-    "rule_id": "string",
-    "source_name": "string",
-    "rule_type": "string",
-    "threshold": "double",
-    "severity": "string",
-    "actual_value": "double",
-    "passed": "boolean",
-    "status": "string",
-    "message": "string",
+# The types that need a column, and the value that they report if the source lacks it.
+_WITHOUT_COLUMN = {
+    "NULL_RATIO_MAX": -1.0,
+    "DUPE_RATIO_MAX": -1.0,
+    "COLUMN_EXISTS": 0.0,
+    "TOTAL_SALES_MIN": 0.0,
 }
+RULE_TYPES = ("ROW_COUNT_MIN", "ROW_COUNT_MAX", "OUTLIER_RATIO_MAX", *_WITHOUT_COLUMN)
+
+_RESULT_SCHEMA = (
+    "rule_id string, source_name string, rule_type string, threshold double, severity string, "
+    "actual_value double, passed boolean, status string, message string"
+)
+
+
+class RuleResult(NamedTuple):
+    rule_id: str
+    source_name: str
+    rule_type: str
+    threshold: float
+    severity: str
+    actual_value: float
+    passed: bool
+    status: str
+    message: str
 
 
 @dataclass(frozen=True)
@@ -45,6 +60,17 @@ class Rule:
     severity: str = ERROR
     column_name: str | None = None
 
+    @property
+    def column(self) -> str | None:
+        """The column to measure. Sales are the line totals unless the rule names another."""
+        return self.column_name or ("line_total" if self.rule_type == "TOTAL_SALES_MIN" else None)
+
+    def result(self, value: float, passed: bool, message: str, severity: str = "") -> RuleResult:
+        severity = severity or self.severity
+        status = "PASS" if passed else f"FAIL-{severity}"
+        rule = self.rule_id, self.source_name, self.rule_type, float(self.threshold)
+        return RuleResult(*rule, severity, value, passed, status, message)
+
 
 # The checks that every load gets unless the caller brings its own.
 DEFAULT_RULES = (
@@ -67,46 +93,6 @@ DEFAULT_RULES = (
 )
 
 
-@dataclass(frozen=True)
-class RuleResult:
-    rule: Rule
-    severity: str
-    actual_value: float
-    passed: bool
-    message: str
-
-    @property
-    def status(self) -> str:
-        return "PASS" if self.passed else f"FAIL-{self.severity}"
-
-
-_ROWS = "count(*)"
-
-# The one figure that no single aggregate gives: it needs the fences first.
-_OUTLIERS = "outliers"
-
-# What each type of rule measures, as an aggregate over its column.
-_FIGURES = {
-    "ROW_COUNT_MIN": lambda column: _ROWS,
-    "ROW_COUNT_MAX": lambda column: _ROWS,
-    "NULL_RATIO_MAX": lambda column: f"count_if({column} IS NULL)",
-    "DUPE_RATIO_MAX": lambda column: (
-        f"count(*) - count(DISTINCT {column}) - least(count_if({column} IS NULL), 1)"
-    ),
-    "OUTLIER_RATIO_MAX": lambda column: _OUTLIERS,
-    "COLUMN_EXISTS": lambda column: "1",
-    "TOTAL_SALES_MIN": lambda column: total(amount(f"CAST({column} AS STRING)")),
-}
-
-# The types that need a column, and the value that they report if the source lacks it.
-_WITHOUT_COLUMN = {
-    "NULL_RATIO_MAX": -1.0,
-    "DUPE_RATIO_MAX": -1.0,
-    "COLUMN_EXISTS": 0.0,
-    "TOTAL_SALES_MIN": 0.0,
-}
-
-
 def configured_rules(inputs: InputFolder, rule_sets: Collection[str] = ()) -> list[Rule]:
     """The rules in the folder's ``quality_rules`` table: those of the given sets, or all.
 
@@ -121,72 +107,29 @@ def configured_rules(inputs: InputFolder, rule_sets: Collection[str] = ()) -> li
     return sorted(rules, key=lambda rule: rule.rule_id)
 
 
-def _column(rule: Rule) -> str | None:
-    return rule.column_name or ("line_total" if rule.rule_type == "TOTAL_SALES_MIN" else None)
-
-
-def _figure(rule: Rule) -> str:
-    return _FIGURES[rule.rule_type](f"`{_column(rule)}`")
-
-
-def _fault(rule: Rule, raw: Mapping[str, DataFrame]) -> RuleResult | None:
-    """The failure of a rule that cannot be measured, None for one that can."""
-    if rule.source_name not in raw:
-        return RuleResult(rule, ERROR, -1.0, False, f"Unknown source {rule.source_name}")
-    if rule.rule_type not in _FIGURES:
-        return RuleResult(rule, ERROR, -1.0, False, f"Unknown rule type {rule.rule_type}")
-    fields = source_fields(raw[rule.source_name])
-    if rule.rule_type in _WITHOUT_COLUMN and _column(rule) not in fields:
-        message = f"{rule.source_name} has no column {_column(rule)}"
-        return RuleResult(rule, rule.severity, _WITHOUT_COLUMN[rule.rule_type], False, message)
-    return None
-
-
-def _judge(rule: Rule, figures: Mapping[str, int | Decimal]) -> RuleResult:
-    """Compare the exact value; report shares to six places and sums to two."""
-    if rule.rule_type == "COLUMN_EXISTS":
-        return RuleResult(rule, rule.severity, 1.0, True, f"Column {rule.column_name} is there")
-    value, step = Decimal(figures[_figure(rule)]), Decimal("0.01")
-    if rule.rule_type.endswith("RATIO_MAX"):
-        value, step = value / max(figures[_ROWS], 1), Decimal("0.000001")
-    if rule.rule_type.endswith("MIN"):
-        passed, limit = float(value) >= rule.threshold, "at least"
-    else:
-        passed, limit = float(value) <= rule.threshold, "at most"
-    shown = float(value.quantize(step, ROUND_HALF_UP))
-    message = f"Found {shown}, expected {limit} {float(rule.threshold)}"
-    return RuleResult(rule, rule.severity, shown, passed, message)
-
-
-def _count_outliers(rows: DataFrame, source: str) -> int:
-    layout = LAYOUTS[source]
-    if not layout.outlier_columns:
-        return 0
-    return SourceCheck(conform(rows, layout), layout).outlier_rows().count()
-
-
 def evaluate_rules(
     rules: Sequence[Rule],
     raw: Mapping[str, DataFrame],
     outliers: Mapping[str, int] | None = None,
 ) -> list[RuleResult]:
     """One result per rule. Pass the ``outliers`` per source if validation has counted them."""
-    faults = {rule: _fault(rule, raw) for rule in rules}
-    wanted: dict[str, set[str]] = {}
+    results = {rule: fault for rule in rules if (fault := _fault(rule, raw))}
+    measurable: dict[str, list[Rule]] = {}
     for rule in rules:
-        if not faults[rule]:
-            wanted.setdefault(rule.source_name, {_ROWS}).add(_figure(rule))
+        if rule not in results:
+            measurable.setdefault(rule.source_name, []).append(rule)
 
-    def measure(source: str) -> dict:
-        aggregates = sorted(wanted[source] - {_OUTLIERS})
-        figures = dict(zip(aggregates, raw[source].selectExpr(*aggregates).first()))
-        if _OUTLIERS in wanted[source]:
-            known = outliers is not None
-            figures[_OUTLIERS] = outliers[source] if known else _count_outliers(raw[source], source)
-        return figures
+    def judge_source(source: str) -> dict[Rule, RuleResult]:
+        own, rows = measurable[source], raw[source]
+        outlier_count = outliers[source] if outliers else _count_outliers(rows, source, own)
+        aggregates = (_aggregate(rule, outlier_count) for rule in own)
+        row_count, *figures = rows.agg(F.count("*"), *aggregates).first()
+        return {rule: _judge(rule, figure, row_count) for rule, figure in zip(own, figures)}
 
-    measured = concurrently(next(iter(raw.values())).sparkSession, measure, wanted)
-    return [faults[rule] or _judge(rule, measured[rule.source_name]) for rule in rules]
+    spark = next(iter(raw.values())).sparkSession
+    for judged in concurrently(spark, judge_source, measurable).values():
+        results |= judged
+    return [results[rule] for rule in rules]
 
 
 def summarize(results: Sequence[RuleResult]) -> dict:
@@ -202,20 +145,68 @@ def summarize(results: Sequence[RuleResult]) -> dict:
 
 
 def results_frame(spark: SparkSession, results: Iterable[RuleResult]) -> DataFrame:
-    records = (vars(result.rule) | vars(result) | {"status": result.status} for result in results)
-    schema = ", ".join(f"{name} {data_type}" for name, data_type in RESULT_COLUMNS.items())
-    return literal_frame(spark, ([row[name] for name in RESULT_COLUMNS] for row in records), schema)
+    return literal_frame(spark, results, _RESULT_SCHEMA)
 
 
 def scorecard(results: DataFrame) -> DataFrame:
-    """Saved rule results summed up per source."""
-    errors = f"count_if(NOT passed AND severity = '{ERROR}')"
+    """Rule results summed up per source."""
+    failed, blocking = ~F.col("passed"), F.col("severity") == ERROR
     return results.groupBy("source_name").agg(
-        *named(
-            rule_count="count(*)",
-            passed_rules="count_if(passed)",
-            warnings=f"count_if(NOT passed AND severity != '{ERROR}')",
-            errors=errors,
-            halts_load=f"{errors} > 0",
-        )
+        F.count("*").alias("rule_count"),
+        F.count_if("passed").alias("passed_rules"),
+        F.count_if(failed & ~blocking).alias("warnings"),
+        F.count_if(failed & blocking).alias("errors"),
+        F.bool_or(failed & blocking).alias("halts_load"),
     )
+
+
+def _fault(rule: Rule, raw: Mapping[str, DataFrame]) -> RuleResult | None:
+    """The failure of a rule that cannot be measured, None for one that can."""
+    if rule.source_name not in raw:
+        return rule.result(-1.0, False, f"Unknown source {rule.source_name}", ERROR)
+    if rule.rule_type not in RULE_TYPES:
+        return rule.result(-1.0, False, f"Unknown rule type {rule.rule_type}", ERROR)
+    fields = source_fields(raw[rule.source_name])
+    if rule.rule_type in _WITHOUT_COLUMN and rule.column not in fields:
+        message = f"The source has no column '{rule.column or ''}'"
+        return rule.result(_WITHOUT_COLUMN[rule.rule_type], False, message)
+    return None
+
+
+def _count_outliers(rows: DataFrame, source: str, rules: Iterable[Rule]) -> int:
+    """Finding the fences takes passes of its own, so that is done only if a rule asks for it."""
+    layout = LAYOUTS[source]
+    if layout.outlier_columns and any(rule.rule_type == "OUTLIER_RATIO_MAX" for rule in rules):
+        return check_source(conform(rows, layout), layout).outlier_rows().count()
+    return 0
+
+
+def _aggregate(rule: Rule, outlier_count: int) -> Column:
+    """What a rule measures. For the ratio types this is the number of offending rows."""
+    if rule.rule_type not in _WITHOUT_COLUMN:
+        return F.lit(outlier_count) if rule.rule_type == "OUTLIER_RATIO_MAX" else F.count("*")
+    column = F.col(quoted(rule.column))
+    nulls = F.count_if(column.isNull())
+    match rule.rule_type:
+        case "NULL_RATIO_MAX":
+            return nulls
+        case "DUPE_RATIO_MAX":
+            return F.count("*") - F.count_distinct(column) - F.least(nulls, F.lit(1))
+        case "TOTAL_SALES_MIN":
+            return total(amount(column.cast("string")))
+    return F.lit(1)
+
+
+def _judge(rule: Rule, figure: int | Decimal, row_count: int) -> RuleResult:
+    """Compare the exact value; report shares to six places and sums to two."""
+    if rule.rule_type == "COLUMN_EXISTS":
+        return rule.result(1.0, True, f"The source has column '{rule.column}'")
+    value, step = Decimal(figure), Decimal("0.01")
+    if rule.rule_type.endswith("RATIO_MAX"):
+        value, step = value / max(row_count, 1), Decimal("0.000001")
+    if rule.rule_type.endswith("MIN"):
+        passed, limit = float(value) >= rule.threshold, "at least"
+    else:
+        passed, limit = float(value) <= rule.threshold, "at most"
+    shown = float(value.quantize(step, ROUND_HALF_UP))
+    return rule.result(shown, passed, f"Found {shown:.15g}, expected {limit} {rule.threshold:.15g}")

@@ -1,9 +1,11 @@
 """Reports on the run history and the text log of past runs."""
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions import as_rows, named, record
+from martwright.functions.columns import as_rows, named
 from martwright.functions.numbers import total
 from martwright.functions.parsing import timestamp
 from martwright.operators.ordering import SortedRows, top_rows
@@ -16,108 +18,102 @@ RECORD_COUNTS = {
     "order_detail": "detail_records",
 }
 
-# How the log marks the start and the end of a run, and how a regular line begins.
-OPENS_RUN = "contains(line, 'PIPELINE START')"
-_CLOSES_RUN = "contains(line, 'Status:') AND contains(line, 'Duration:')"
+# How the log marks the start of a run, names it and times it, and how a regular line begins.
+START_MARK = "PIPELINE START"
 _RUN_ID = "Run ID: ([A-Z0-9]*)"
 _DURATION = r"Duration: ([0-9]+\.?[0-9]*|\.[0-9]+)s"
 _LINE_PREFIX = r"^\[[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\] \[([A-Z]+) *\]"
-_LINE_TIME = timestamp("substr(line, 2, 19)")
 
 
-def distinct_runs(history: DataFrame) -> DataFrame:
-    """A run is identified by its id and start time; further rows with both are copies."""
-    return history.dropDuplicates(["run_id", "start_time"])
+def distinct_runs(history: DataFrame, *columns: str) -> DataFrame:
+    """Each run once, with its id, its start time and the given columns. Repeats are copies."""
+    return history.select("run_id", "start_time", *columns).distinct()
 
 
 def statistics(history: DataFrame) -> DataFrame:
     """One row: runs by status, and how long the successful ones took."""
-    duration = "if(status = 'SUCCESS', duration_sec, NULL)"
-    runs = history.select("run_id", "start_time", "status", "duration_sec").distinct()
-    return runs.agg(
-        *named(
-            total_runs="count(*)",
-            successes="count_if(status = 'SUCCESS')",
-            failures="count_if(status = 'FAILED')",
-            **{f"{name}_duration_sec": f"{name}({duration})" for name in ("avg", "min", "max")},
-        )
+    succeeded = F.col("status") == "SUCCESS"
+    duration = F.when(succeeded, F.col("duration_sec"))
+    return distinct_runs(history, "status", "duration_sec").agg(
+        F.count("*").alias("total_runs"),
+        F.count_if(succeeded).alias("successes"),
+        F.count_if(F.col("status") == "FAILED").alias("failures"),
+        F.avg(duration).alias("avg_duration_sec"),
+        F.min(duration).alias("min_duration_sec"),
+        F.max(duration).alias("max_duration_sec"),
     )
 
 
 def most_recent(history: DataFrame, count: int) -> DataFrame:
     """The newest runs with their quality score, and the number of all runs."""
-    runs = distinct_runs(history)
-    passed = "coalesce(dq_passed, 0L)"
-    judged = f"{passed} + coalesce(dq_warnings, 0) + coalesce(dq_errors, 0)"
-    return top_rows(runs, count, "position", [F.desc("start_time"), F.desc("run_id")]).selectExpr(
+    rule_counts = ("dq_passed", "dq_warnings", "dq_errors")
+    runs = distinct_runs(history, "status", "duration_sec", "factsales_rows", *rule_counts)
+    passed, warnings, errors = (F.zeroifnull(name).cast("bigint") for name in rule_counts)
+    return top_rows(runs, count, "position", [F.desc("start_time"), F.desc("run_id")]).select(
         "position",
         "run_id",
         "start_time",
         "status",
         "duration_sec",
-        f"concat({passed}, '/', {judged}) AS dq_score",
+        F.concat_ws("/", passed, passed + warnings + errors).alias("dq_score"),
         "factsales_rows",
-        f"{runs.count()}L AS total_runs",
+        F.lit(distinct_runs(history).count()).cast("bigint").alias("total_runs"),
     )
 
 
 def failure_stages(history: DataFrame) -> DataFrame:
     """Failed runs by the last stage that they completed."""
-    failed = distinct_runs(history.where("status = 'FAILED'"))
-    last_stage = "coalesce(try_element_at(stages_completed, -1), 'none')"
-    return failed.groupBy(*named(last_stage=last_stage)).agg(
-        *named(
-            failed_runs="count(*)",
-            gate_halts="count_if(dq_status = 'FAIL')",
-            lost_seconds=total("duration_sec"),
-            latest_start="max(start_time)",
-        )
+    last_stage = F.ifnull(F.try_element_at("stages_completed", F.lit(-1)), F.lit("none"))
+    failures = history.where("status = 'FAILED'").withColumn("last_stage", last_stage)
+    runs = distinct_runs(failures, "last_stage", "dq_status", "duration_sec")
+    return runs.groupBy("last_stage").agg(
+        F.count("*").alias("failed_runs"),
+        F.count_if(F.col("dq_status") == "FAIL").alias("gate_halts"),
+        total("duration_sec").alias("lost_seconds"),
+        F.max("start_time").alias("latest_start"),
     )
 
 
 def volume_jumps(history: DataFrame, drop_factor: float, surge_factor: float) -> DataFrame:
     """Sources that shrank or swelled by the given factors from one successful run to the next."""
-    counts = f"struct({', '.join(RECORD_COUNTS.values())})"
-    successes = history.where("status = 'SUCCESS'")
-    runs = distinct_runs(successes.select("run_id", "start_time", *RECORD_COUNTS.values()))
+    runs = distinct_runs(history.where("status = 'SUCCESS'"), *RECORD_COUNTS.values())
     sources = (
-        record(source_name=f"'{source}'", record_count=column, previous_count=f"previous.{column}")
-        for source, column in RECORD_COUNTS.items()
-    )
-    finding = (
-        f"CASE WHEN record_count < previous_count * {drop_factor:f}BD THEN 'DROP' "
-        f"WHEN record_count >= previous_count * {surge_factor:f}BD THEN 'SURGE' END"
+        {"source_name": F.lit(source), "record_count": name, "previous_count": f"previous.{name}"}
+        for source, name in RECORD_COUNTS.items()
     )
+    now, before = F.col("record_count"), F.col("previous_count")
+    shrank = now < before * Decimal(str(drop_factor))
+    swelled = now >= before * Decimal(str(surge_factor))
     return (
         SortedRows.of(runs, ["start_time", "run_id"])
-        .with_previous(previous=counts)
+        .with_previous(previous=F.struct(*RECORD_COUNTS.values()))
         .rows()
-        .selectExpr("run_id", "start_time", as_rows(sources))
-        .selectExpr("*", f"{finding} AS finding")
+        .select("run_id", "start_time", as_rows(sources))
+        .withColumn("finding", F.when(shrank, "DROP").when(swelled, "SURGE"))
         .where("previous_count > 0 AND finding IS NOT NULL")
     )
 
 
 def runs_in_log(log: DataFrame) -> DataFrame:
     """Start, status and duration per run id. Runs interleave, so lines are paired by id."""
-    marks = log.where(f"{OPENS_RUN} OR {_CLOSES_RUN}").select(
+    line, line_no = F.col("line"), F.col("line_no")
+    opens, closes = line.contains(START_MARK), line.contains("Status:") & line.contains("Duration:")
+    marks = log.where(opens | closes).select(
         *named(
-            run_id=f"regexp_extract(line, '{_RUN_ID}', 1)",
-            opening=f"if({OPENS_RUN}, line_no, NULL)",
-            closing=f"if({_CLOSES_RUN}, line_no, NULL)",
-            logged_at=_LINE_TIME,
-            succeeded="contains(line, 'SUCCESS')",
-            seconds=f"try_cast(regexp_extract(line, r'{_DURATION}', 1) AS DOUBLE)",
+            run_id=F.regexp_extract(line, _RUN_ID, 1),
+            opening=F.when(opens, line_no),
+            closing=F.when(closes, line_no),
+            logged_at=_line_time(),
+            succeeded=line.contains("SUCCESS"),
+            seconds=F.regexp_extract(line, _DURATION, 1).try_cast("double"),
         )
     )
-    status = (
-        "CASE min_by(succeeded, closing) WHEN true THEN 'SUCCESS' WHEN false THEN 'FAILED' "
-        "ELSE 'UNFINISHED' END"
-    )
+    succeeded = F.min_by("succeeded", "closing")
+    status = F.when(succeeded, "SUCCESS").when(~succeeded, "FAILED").otherwise("UNFINISHED")
     outcome = named(
-        started_at="min_by(logged_at, opening)",
+        started_at=F.min_by("logged_at", "opening"),
         status=status,
-        duration_sec="min_by(seconds, closing)",
+        duration_sec=F.min_by("seconds", "closing"),
     )
     return marks.where("run_id != ''").groupBy("run_id").agg(*outcome)
 
@@ -125,11 +121,23 @@ def runs_in_log(log: DataFrame) -> DataFrame:
 def log_entries(log: DataFrame) -> DataFrame:
     """The regular lines of a log: day, level, whether a run starts, and a digest of the text."""
     entries = log.select(
-        *named(
-            log_day=f"to_date({_LINE_TIME})",
-            level=f"regexp_extract(line, r'{_LINE_PREFIX}', 1)",
-            starts_run=OPENS_RUN,
-            digest="unhex(sha2(line, 256))",
-        )
+        F.to_date(_line_time()).alias("log_day"),
+        F.regexp_extract("line", _LINE_PREFIX, 1).alias("level"),
+        F.col("line").contains(START_MARK).alias("starts_run"),
+        F.unhex(F.sha2("line", 256)).alias("digest"),
     )
     return entries.where("level != '' AND log_day IS NOT NULL")
+
+
+def daily_log_counts(entries: DataFrame) -> DataFrame:
+    """Lines, warnings, errors and started runs per day, from ``log_entries``."""
+    return entries.groupBy("log_day").agg(
+        F.count("*").alias("line_count"),
+        F.count_if(F.col("level") == "WARNING").alias("warning_lines"),
+        F.count_if(F.col("level") == "ERROR").alias("error_lines"),
+        F.count_if("starts_run").alias("runs_started"),
+    )
+
+
+def _line_time() -> Column:
+    return timestamp(F.substring("line", 2, 19))

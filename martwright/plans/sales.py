@@ -5,13 +5,13 @@ money as decimals. An order has one customer and one day, so its count adds up o
 any other measure, and coarser totals come from finer ones without a distinct count.
 """
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions import as_rows, named, record
-from martwright.functions.dates import day_label, month_label, year_label
+from martwright.functions import dates
+from martwright.functions.columns import ColumnOrName, named
 from martwright.functions.numbers import double, percent, total
 from martwright.operators.cooccurrence import frequent_pairs
 from martwright.operators.joins import lookup
@@ -43,23 +43,19 @@ ORDER_FIELDS = (
 # The fields besides keys and amounts that ``order_totals`` needs.
 TOTALLED_FIELDS = ("product_id", "order_qty", "customer_id")
 
-LINE_SUMS = {"total_sales": total("line_total"), "total_qty": total("order_qty")}
 ADDITIVE = ("total_sales", "total_qty", "order_count", "line_count")
-PERIODS = {
-    "day": day_label("order_day"),
-    "month": month_label("order_day"),
-    "year": year_label("order_day"),
+
+PERIOD_LABELS = {
+    "year": dates.year_label,
+    "quarter": dates.quarter_label,
+    "month": dates.month_label,
+    "day": dates.day_label,
 }
 
 # 2^14 registers give a standard error of 0.8 percent.
 _SKETCH_BITS = 14
 
 
-def _having(rows: DataFrame, required: str, fields: tuple[str, ...]) -> DataFrame:
-    available = set(rows.columns)
-    return rows.where(f"{required} IS NOT NULL").selectExpr(*(f for f in fields if f in available))
-
-
 def sales_lines(headers: DataFrame, details: DataFrame) -> DataFrame:
     """The flat sales table. Amounts of the whole order repeat on its lines: never sum them."""
     lines = _having(details, "product_id", LINE_FIELDS)
@@ -71,42 +67,62 @@ def order_totals(headers: DataFrame, details: DataFrame) -> DataFrame:
 
     Lines are summed before the join, which then matches one row to one however long an order is.
     """
-    measures = named(**LINE_SUMS, order_count="1L", line_count="count(*)")
-    orders = details.where("product_id IS NOT NULL").groupBy("sales_order_id").agg(*measures)
+    lines = details.where("product_id IS NOT NULL")
+    orders = line_sums(lines, "sales_order_id", order_count=F.lit(1), line_count=F.count("*"))
     return orders.join(_having(headers, "customer_id", ORDER_FIELDS), "sales_order_id")
 
 
-def line_totals(lines: DataFrame, *by: str) -> DataFrame:
-    """The ``ADDITIVE`` measures of sales lines or facts."""
-    counts = {"order_count": "count(DISTINCT sales_order_id)", "line_count": "count(*)"}
-    return lines.groupBy(*by).agg(*named(**LINE_SUMS, **counts))
+def line_sums(lines: DataFrame, *by: ColumnOrName, **others: Column) -> DataFrame:
+    """Sales and quantity of sales lines or facts, next to ``others``."""
+    sums = named(total_sales=total("line_total"), total_qty=total("order_qty"), **others)
+    return lines.groupBy(*by).agg(*sums)
+
 
+def line_totals(lines: DataFrame, *by: ColumnOrName) -> DataFrame:
+    """All ``ADDITIVE`` measures of sales lines or facts."""
+    orders = F.count_distinct("sales_order_id")
+    return line_sums(lines, *by, order_count=orders, line_count=F.count("*"))
 
-def summed(totals: DataFrame, *by: str, **others: str) -> DataFrame:
-    """Add up whichever ``ADDITIVE`` measures the totals hold, next to ``others``."""
-    sums = {name: total(name) for name in ADDITIVE if name in totals.columns}
-    return totals.groupBy(*by).agg(*named(**sums, **others))
+
+def added_up(totals: DataFrame) -> list[Column]:
+    """The sum of each ``ADDITIVE`` measure that the totals hold."""
+    return [total(name).alias(name) for name in ADDITIVE if name in totals.columns]
+
+
+def summed(totals: DataFrame, *by: ColumnOrName, **others: Column) -> DataFrame:
+    """Coarser totals from finer ones, next to ``others``."""
+    return totals.groupBy(*by).agg(*added_up(totals), *named(**others))
+
+
+def summed_by_period(totals: DataFrame, grains: Sequence[str], **others: Column) -> DataFrame:
+    """Totals that have an ``order_day``, added up for each of the grains in one shuffle.
+
+    Gives ``grain``, the label of the ``period`` and its first day as ``period_start``.
+    """
+    starts = {
+        grain: F.col("order_day") if grain == "day" else F.trunc("order_day", grain)
+        for grain in grains
+    }
+    spread = totals.withColumns(starts).unpivot(totals.columns, [*grains], "grain", "period_start")
+    labels = (F.when(F.col("grain") == one, PERIOD_LABELS[one]("period_start")) for one in grains)
+    periods = summed(spread, "grain", "period_start", **others)
+    return periods.select("grain", F.coalesce(*labels).alias("period"), *periods.columns[1:])
 
 
 def as_report(totals: DataFrame) -> DataFrame:
-    """Totals as they are shown: sales as a double, and no line count."""
-    return totals.withColumn("total_sales", F.expr(double("total_sales"))).drop("line_count")
+    """Totals as they are shown: sales as a double, and without the working columns."""
+    shown = totals.withColumn("total_sales", double("total_sales"))
+    return shown.drop("line_count", "period_start")
 
 
-def best_first(*tie_breakers: str) -> list:
+def best_first(*tie_breakers: str) -> list[Column]:
     """The order of a sales ranking."""
     return [F.desc("total_sales"), *map(F.asc_nulls_last, tie_breakers)]
 
 
 def dated(rows: DataFrame) -> DataFrame:
     """The rows that have an order date, with its ``order_day``."""
-    return rows.where("order_date IS NOT NULL").selectExpr("*", "to_date(order_date) AS order_day")
-
-
-def in_periods(daily: DataFrame, periods: Mapping[str, str] = PERIODS) -> DataFrame:
-    """Each row once per ``grain``, with the label of its ``period``."""
-    labels = (record(grain=f"'{grain}'", period=label) for grain, label in periods.items())
-    return daily.selectExpr("*", as_rows(labels))
+    return rows.where("order_date IS NOT NULL").withColumn("order_day", F.to_date("order_date"))
 
 
 def by_product(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -117,32 +133,33 @@ def by_product(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def by_period(orders: DataFrame) -> DataFrame:
     """Order totals added up per day, month and year."""
-    return summed(in_periods(summed(dated(orders), "order_day")), "grain", "period")
+    return summed_by_period(summed(dated(orders), "order_day"), ("day", "month", "year"))
 
 
 def monthly_trend(orders: DataFrame, months: int, years: tuple[int, int]) -> DataFrame:
     """The latest months within ``years``, each against one and twelve months earlier."""
-    in_years = orders.where(f"year(order_date) BETWEEN {years[0]} AND {years[1]}")
-    monthly = summed(in_years.selectExpr("*", "trunc(order_date, 'MONTH') AS month"), "month")
+    in_years = orders.where(F.year("order_date").between(*years))
+    monthly = summed(in_years, F.trunc("order_date", "month").alias("month"))
+
+    # Each month offers its sales to itself and to the months that will be compared with it.
     lags = {"sales": 0, "month_ago": 1, "year_ago": 12}
-    offered = monthly.selectExpr("*", f"explode(array{tuple(lags.values())}) AS lag")
-    compared = offered.groupBy(*named(month="add_months(month, lag)")).agg(
-        *named(**{name: f"max(total_sales) FILTER (WHERE lag = {n})" for name, n in lags.items()})
-    )
+    offered = monthly.withColumn("lag", F.explode(F.lit([*lags.values()])))
+    taken = {
+        name: F.max(F.when(F.col("lag") == lag, F.col("total_sales"))) for name, lag in lags.items()
+    }
+    compared = offered.groupBy(F.add_months("month", "lag").alias("month")).agg(*named(**taken))
 
-    def change(earlier: str) -> str:
-        return f"if({earlier} > 0, {percent(f'sales - {earlier}', earlier)}, NULL)"
+    def change_since(earlier: Column) -> Column:
+        return F.when(earlier > 0, percent(F.col("sales") - earlier, earlier))
 
     latest = compared.where("sales IS NOT NULL").orderBy(F.desc("month")).limit(months)
     return latest.orderBy("month").select(
-        *named(
-            year_month=month_label("month"),
-            total_sales=double("sales"),
-            previous_month_sales=double("month_ago"),
-            previous_year_sales=double("year_ago"),
-            month_change_pct=change("month_ago"),
-            year_change_pct=change("year_ago"),
-        )
+        dates.month_label("month").alias("year_month"),
+        double("sales").alias("total_sales"),
+        double("month_ago").alias("previous_month_sales"),
+        double("year_ago").alias("previous_year_sales"),
+        change_since(F.col("month_ago")).alias("month_change_pct"),
+        change_since(F.col("year_ago")).alias("year_change_pct"),
     )
 
 
@@ -151,16 +168,24 @@ def distinct_estimates(lines: DataFrame) -> DataFrame:
 
     The lines are sketched once, per month. Years and the total merge those sketches.
     """
-    ids = {"orders": "sales_order_id", "customers": "customer_id", "products": "product_id"}
-    sketches = {name: f"hll_sketch_agg({column}, {_SKETCH_BITS})" for name, column in ids.items()}
-    estimates = {f"approx_{name}": f"hll_sketch_estimate(hll_union_agg({name}))" for name in ids}
-    monthly = (
-        lines.where("order_date IS NOT NULL")
-        .groupBy(*named(order_day="trunc(order_date, 'MONTH')"))
-        .agg(*named(line_count="count(*)", **sketches))
+    ids = {
+        "approx_orders": "sales_order_id",
+        "approx_customers": "customer_id",
+        "approx_products": "product_id",
+    }
+    sketches = (F.hll_sketch_agg(column, _SKETCH_BITS).alias(name) for name, column in ids.items())
+    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ids)
+    grain = F.when(F.isnotnull("month"), "month").when(F.isnotnull("year"), "year").otherwise("all")
+    period = F.coalesce("month", "year", F.lit("all"))
+    return (
+        dated(lines)
+        .groupBy(F.trunc("order_day", "month").alias("start"))
+        .agg(F.count("*").alias("line_count"), *sketches)
+        .withColumns({"year": dates.year_label("start"), "month": dates.month_label("start")})
+        .rollup("year", "month")
+        .agg(F.sum("line_count").alias("line_count"), *estimates)
+        .select(*named(grain=grain, period=period), "line_count", *ids)
     )
-    periods = {"month": PERIODS["month"], "year": PERIODS["year"], "all": "'all'"}
-    return summed(in_periods(monthly, periods), "grain", "period", **estimates)
 
 
 def bought_together(lines: DataFrame, minimum_orders: int) -> DataFrame:
@@ -168,3 +193,10 @@ def bought_together(lines: DataFrame, minimum_orders: int) -> DataFrame:
     baskets = lines.selectExpr("sales_order_id AS basket", "product_id AS item")
     pairs = frequent_pairs(materialize(baskets.distinct()), minimum_orders)
     return pairs.toDF("product_a", "product_b", "orders_together", "orders_a", "orders_b", "lift")
+
+
+def _having(rows: DataFrame, required: str, fields: Sequence[str]) -> DataFrame:
+    """The rows that have the required field, cut down to those of ``fields`` that they hold."""
+    available = set(rows.columns)
+    kept = [field for field in fields if field in available]
+    return rows.where(F.isnotnull(required)).selectExpr(*kept)

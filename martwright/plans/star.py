@@ -6,14 +6,16 @@ Surrogate keys number the rows from 1 in source order, so the same sources give
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martwright.functions import dates, named
+from martwright.functions import dates
+from martwright.functions.columns import ColumnOrName, named
 from martwright.operators.joins import lookup
 from martwright.operators.ordering import number_rows
 from martwright.plans.cleaning import Records
 from martwright.plans.outliers import with_outlier_flag
-from martwright.plans.sales import LINE_FIELDS
+from martwright.plans.sales import LINE_FIELDS, dated
 from martwright.sources.layouts import POSITION, PRODUCT
 
 FIRST_DAY, LAST_DAY = date(2019, 1, 1), date(2026, 12, 31)
@@ -42,39 +44,41 @@ _ORDER_ATTRIBUTES = (*_ORDER_MEASURES, "online_order_flag", "territory_id")
 def calendar(spark: SparkSession, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:
     """One row per day. Weeks are ISO weeks, and day 1 of a week is Monday."""
     offsets = spark.range((last - first).days + 1, numPartitions=1)
-    days = offsets.selectExpr(f"date_add(DATE'{first}', CAST(id AS INT)) AS full_date")
+    days = offsets.select(F.date_add(F.lit(str(first)), F.col("id").cast("int")).alias("day"))
+    day = F.col("day")
+    day_of_week = F.weekday(day) + 1
     return days.select(
         *named(
-            date_key=dates.date_key("full_date"),
-            full_date="full_date",
-            day_of_month="day(full_date)",
-            day_of_week="weekday(full_date) + 1",
-            day_name="date_format(full_date, 'EEEE')",
-            week_of_year="weekofyear(full_date)",
-            month_number="month(full_date)",
-            month_name=dates.month_name("full_date"),
-            quarter="quarter(full_date)",
-            year="year(full_date)",
-            year_month=dates.month_label("full_date"),
-            year_quarter=dates.quarter_label("full_date"),
-            is_weekend="weekday(full_date) >= 5",
-            is_weekday="weekday(full_date) < 5",
+            date_key=dates.date_key(day),
+            full_date=day,
+            day_of_month=F.day(day),
+            day_of_week=day_of_week,
+            day_name=F.date_format(day, "EEEE"),
+            week_of_year=F.weekofyear(day),
+            month_number=F.month(day),
+            month_name=dates.month_name(day),
+            quarter=F.quarter(day),
+            year=F.year(day),
+            year_month=dates.month_label(day),
+            year_quarter=dates.quarter_label(day),
+            is_weekend=day_of_week > 5,
+            is_weekday=day_of_week <= 5,
         )
     )
 
 
 def with_order_days(days: DataFrame, headers: DataFrame) -> DataFrame:
     """The calendar with ``has_orders``."""
-    ordered = headers.selectExpr("to_date(order_date) AS full_date", "true AS ordered").distinct()
+    ordered = dated(headers).selectExpr("order_day AS full_date", "true AS ordered").distinct()
     return days.join(ordered, "full_date", "left").selectExpr(
         *days.columns, "ordered IS NOT NULL AS has_orders"
     )
 
 
-def with_surrogate_key(rows: DataFrame, key: str, *columns: str) -> DataFrame:
-    """A dense key in source order, followed by the column expressions."""
-    numbered = number_rows(rows.selectExpr(POSITION, *columns), key, [POSITION])
-    return numbered.selectExpr(key, f"* EXCEPT ({key}, {POSITION})")
+def with_surrogate_key(rows: DataFrame, key: str, *columns: ColumnOrName) -> DataFrame:
+    """A dense key in source order, followed by the given columns."""
+    chosen = rows.select(POSITION, *columns)
+    return number_rows(chosen, key, [POSITION]).selectExpr(key, *chosen.columns[1:])
 
 
 def product_dimension(products: DataFrame) -> DataFrame:
@@ -83,9 +87,9 @@ def product_dimension(products: DataFrame) -> DataFrame:
         products,
         "product_key",
         *PRODUCT_ATTRIBUTES,
-        "to_date(sell_start_date) AS sell_start_date",
-        "to_date(sell_end_date) AS sell_end_date",
-        "sell_end_date IS NULL AS is_currently_sold",
+        F.to_date("sell_start_date").alias("sell_start_date"),
+        F.to_date("sell_end_date").alias("sell_end_date"),
+        F.isnull("sell_end_date").alias("is_currently_sold"),
         "is_outlier" if "is_outlier" in products.columns else "weight",
     )
     return with_outlier_flag(dimension, PRODUCT.outlier_columns).drop("weight")
@@ -95,23 +99,6 @@ def customer_dimension(customers: DataFrame) -> DataFrame:
     return with_surrogate_key(customers, "customer_key", *CUSTOMER_ATTRIBUTES)
 
 
-def _resolved(records: Records) -> DataFrame:
-    """The facts with all columns of the given products and customers.
-
-    Customers are joined to the headers, which are far fewer than the lines. Orders are joined
-    last, so that a following aggregate per order needs no shuffle of its own.
-    """
-    headers = records.headers.where("order_date IS NOT NULL").selectExpr(
-        "sales_order_id",
-        "customer_id",
-        "to_date(order_date) AS order_day",
-        "year(order_date) AS order_year",
-        *_ORDER_ATTRIBUTES,
-    )
-    lines = lookup(records.details.select(POSITION, *LINE_FIELDS), records.products, "product_id")
-    return lookup(lines, lookup(headers, records.customers, "customer_id"), "sales_order_id")
-
-
 def fact_table(
     dim_product: DataFrame, dim_customer: DataFrame, headers: DataFrame, details: DataFrame
 ) -> DataFrame:
@@ -123,7 +110,7 @@ def fact_table(
         "fact_id",
         "product_key",
         "customer_key",
-        f"{dates.date_key('order_day')} AS date_key",
+        dates.date_key("order_day").alias("date_key"),
         *(field for field in LINE_FIELDS if field != "product_id"),
         *_ORDER_ATTRIBUTES,
     )
@@ -146,10 +133,43 @@ def star_join(
     dim_customer: DataFrame | None = None,
 ) -> DataFrame:
     """The same view over a published star. Pass only the dimensions that the query needs."""
-    facts = fact_sales.selectExpr("*", f"{dates.date_of_key('date_key')} AS order_day")
+    facts = fact_sales.withColumn("order_day", dates.date_of_key("date_key"))
     if dim_product is not None:
         facts = lookup(facts, dim_product.select("product_key", *PRODUCT_ATTRIBUTES), "product_key")
     if dim_customer is not None:
         buyers = dim_customer.select("customer_key", *_BUYER_ATTRIBUTES)
         facts = lookup(facts, buyers, "customer_key")
     return facts
+
+
+def key_usage(table: DataFrame, key: str, facts: DataFrame | None = None) -> DataFrame:
+    """One row: a table's rows, the range of its key, and how many rows the ``facts`` refer to."""
+
+    def summary(rows: DataFrame, used: Column) -> DataFrame:
+        figures = {"row_count": F.count("*"), "min_key": F.min(key), "max_key": F.max(key)}
+        figures["used_keys"] = used
+        return rows.agg(*(figure.cast("bigint").alias(name) for name, figure in figures.items()))
+
+    if facts is None:
+        return summary(table, F.lit(None))
+    referred_to = facts.selectExpr(key, "true AS is_used").distinct()
+    return summary(table.join(referred_to, key, "left"), F.count("is_used"))
+
+
+def _resolved(records: Records) -> DataFrame:
+    """The facts with all columns of the given products and customers.
+
+    Customers are joined to the headers, which are far fewer than the lines. Orders are joined
+    last, so that a following aggregate per order needs no shuffle of its own.
+    """
+    headers = dated(records.headers).selectExpr(
+        "sales_order_id",
+        "customer_id",
+        "order_day",
+        "year(order_day) AS order_year",
+        *_ORDER_ATTRIBUTES,
+    )
+    lines = records.details.selectExpr(POSITION, *LINE_FIELDS)
+    known_lines = lookup(lines, records.products, "product_id")
+    known_orders = lookup(headers, records.customers, "customer_id")
+    return lookup(known_lines, known_orders, "sales_order_id")

@@ -1,16 +1,18 @@
 """Schema, key and outlier checks of a raw source, and the zone that each row belongs to."""
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from martwright.functions import all_present, as_rows, named, names_where, record
-from martwright.functions.parsing import amount
+from martwright.functions.columns import all_present, any_of, as_rows, named, names_where
+from martwright.functions.numbers import total
 from martwright.operators.joins import lookup, stacked
-from martwright.operators.quantiles import exact_quantiles
-from martwright.plans.cleaning import typed
-from martwright.plans.outliers import IQR_MULTIPLIER, find_fences, outside_any
+from martwright.operators.quantiles import QuantileMethod, exact_quantiles
+from martwright.plans.cleaning import field_readers, typed
+from martwright.plans.outliers import IQR_MULTIPLIER, Fence, find_fences, outside_any
 from martwright.scratch import materialize
 from martwright.session import concurrently, literal_frame
 from martwright.sources.layouts import LAYOUTS, POSITION, Layout, source_fields
@@ -24,20 +26,19 @@ _FENCE_REPORT = (
 )
 
 
-@dataclass(frozen=True)
-class SchemaCheck:
+class SchemaCheck(NamedTuple):
     """How a source's columns differ from its layout. Only missing required ones fail it."""
 
+    passed: bool
     missing: list[str]
     extra: list[str]
-    passed: bool
 
 
 def check_schema(raw: DataFrame, layout: Layout) -> SchemaCheck:
     delivered = source_fields(raw)
     missing = [field for field in layout.fields if field not in delivered]
     extra = [column for column in delivered if column not in layout.fields]
-    return SchemaCheck(missing, extra, passed=not set(missing) & set(layout.required))
+    return SchemaCheck(set(layout.required).isdisjoint(missing), missing, extra)
 
 
 def key_summary(raw: DataFrame, layout: Layout, carried: Collection[str] = ()) -> DataFrame:
@@ -47,89 +48,110 @@ def key_summary(raw: DataFrame, layout: Layout, carried: Collection[str] = ()) -
     Every record count follows from this one narrow aggregate.
     """
     fields = [name for name in layout.fields if name in carried and name not in layout.key]
-    firsts = {name: f"min_by({name}, {POSITION})" for name in (POSITION, *fields)}
     rows = typed(raw.select(POSITION, *layout.key, *fields), layout)
-    return rows.groupBy(*layout.key).agg(*named(copies="count(*)", **firsts))
+    return rows.groupBy(*layout.key).agg(
+        F.count("*").alias("copies"),
+        F.min(POSITION).alias(POSITION),
+        *(F.min_by(name, POSITION).alias(name) for name in fields),
+    )
+
 
+def repeated_keys(keys: DataFrame, layout: Layout) -> DataFrame:
+    """The non-null keys of a ``key_summary`` that have copies, with their ``kept_line_no``."""
+    repeated = keys.where("copies > 1").where(all_present(layout.key))
+    return repeated.select(*layout.key, F.col(POSITION).alias("kept_line_no"))
 
-def with_zone(raw: DataFrame, layout: Layout, keys: DataFrame | None = None) -> DataFrame:
-    """Add each row's ``zone``, the ``reason`` for it and, for duplicates, the ``kept_line_no``.
 
-    Only keys that repeat are joined back, and in most exports Spark finds them few enough to
-    broadcast, so that the wide rows are never shuffled.
+def with_zone(raw: DataFrame, layout: Layout, repeated: DataFrame) -> DataFrame:
+    """Add each row's ``zone``, the ``reason`` for it and, if its key repeats, ``kept_line_no``.
+
+    Only the ``repeated_keys`` are joined back. If they are stored and Spark finds them few enough
+    to broadcast, the wide rows are never shuffled.
     """
-    keys = key_summary(raw, layout) if keys is None else keys
-    keyed, key_names = all_present(layout.key), ", ".join(layout.key)
-    firsts = keys.where(f"copies > 1 AND {keyed}").selectExpr(*layout.key, f"{POSITION} AS _first")
-    repeat = f"{POSITION} > _first"
-    return lookup(raw, firsts, layout.key, "left").select(
-        *raw.columns,
-        *named(
-            zone=f"CASE WHEN NOT {keyed} THEN '{INVALID}' WHEN {repeat} THEN '{DUPLICATES}' "
-            f"ELSE '{VALID}' END",
-            reason=f"CASE WHEN NOT {keyed} THEN 'NULL in key column(s): {key_names}' "
-            f"WHEN {repeat} THEN 'Duplicate key: {key_names}' END",
-            kept_line_no=f"if({repeat}, _first, NULL)",
-        ),
+    lacks_key, is_repeat = ~all_present(layout.key), F.col(POSITION) > F.col("kept_line_no")
+    key_names = ", ".join(layout.key)
+    zone = F.when(lacks_key, INVALID).when(is_repeat, DUPLICATES).otherwise(VALID)
+    reason = F.when(lacks_key, f"NULL in key column(s): {key_names}").when(
+        is_repeat, f"Duplicate key: {key_names}"
     )
+    joined = lookup(raw, repeated, layout.key, "left").selectExpr(*raw.columns, "kept_line_no")
+    return joined.withColumns({"zone": zone, "reason": reason})
 
 
 def quarantined(raw: DataFrame, layout: Layout) -> DataFrame:
     """The position, key, zone and reason of every row that is held back."""
-    key_id, key_line_id = (*layout.key, "CAST(NULL AS BIGINT)")[:2]
-    rows = with_zone(raw.select(POSITION, *layout.key), layout).where(f"zone != '{VALID}'")
-    return rows.selectExpr(
-        f"'{layout.name}' AS source_name",
-        POSITION,
-        "zone",
-        f"{key_id} AS key_id",
-        f"{key_line_id} AS key_line_id",
-        "kept_line_no",
-        "reason",
+    keys = raw.select(POSITION, *layout.key)
+    zoned = with_zone(keys, layout, repeated_keys(key_summary(keys, layout), layout))
+    return zoned.where(F.col("zone") != VALID).select(
+        source_label(layout), POSITION, "zone", *_generic_key(layout), "kept_line_no", "reason"
     )
 
 
-class SourceCheck:
-    """The key and outlier findings of one raw source.
+def conflicting_copies(raw: DataFrame, layout: Layout) -> DataFrame:
+    """The repeated keys whose copies disagree, and the fields in which they do.
 
-    Making one runs the passes that find the fences, if the source has outlier columns.
-    ``first_rows`` holds the key, position, outlier columns and ``carried`` fields of valid rows.
+    A plain copy can be dropped without a thought. Here, keeping the first row discards
+    information. A field varies if its extremes differ or it is null in only some copies.
     """
+    repeated = materialize(repeated_keys(key_summary(raw, layout), layout))
+    copies = F.count("*")
+    varies = {
+        name: (F.min(name) != F.max(name)) | F.count(name).between(1, copies - 1)
+        for name in layout.fields
+        if name not in layout.key
+    }
+    findings = named(
+        kept_line_no=F.min(POSITION), copies=copies, differing_fields=names_where(varies)
+    )
+    return (
+        lookup(raw, repeated, layout.key, "left_semi")
+        .groupBy(source_label(layout), *_generic_key(layout))
+        .agg(*findings)
+        .where("differing_fields IS NOT NULL")
+    )
+
 
-    def __init__(
-        self,
-        raw: DataFrame,
-        layout: Layout,
-        carried: Collection[str] = (),
-        multiplier: float = IQR_MULTIPLIER,
-        quantiles: Callable = exact_quantiles,
-    ):
-        self.raw, self.layout = raw, layout
-        keys = key_summary(raw, layout, (*layout.outlier_columns, *carried))
-        self._keys = materialize(keys) if layout.outlier_columns else keys
-        self._name = f"'{layout.name}'"
-        self.first_rows = self._keys.where(all_present(layout.key))
-        self.fences = find_fences(self.first_rows, layout.outlier_columns, multiplier, quantiles)
+def source_label(layout: Layout) -> Column:
+    return F.lit(layout.name).alias("source_name")
+
+
+def _generic_key(layout: Layout) -> list[Column]:
+    """Any source's key in two columns, the second of which only order lines fill."""
+    key_id, key_line_id = (*layout.key, F.lit(None).cast("bigint"))[:2]
+    return named(key_id=key_id, key_line_id=key_line_id)
+
+
+@dataclass(frozen=True)
+class SourceCheck:
+    """The key and outlier findings of one raw source, as ``check_source`` makes them."""
+
+    raw: DataFrame
+    layout: Layout
+    keys: DataFrame
+    fences: list[Fence]
+
+    @property
+    def first_rows(self) -> DataFrame:
+        """The key, position, outlier columns and carried fields of the valid rows."""
+        return self.keys.where(all_present(self.layout.key))
 
     def counts(self) -> DataFrame:
         """One row of record counts. Outliers are also counted as valid."""
-        keyed = all_present(self.layout.key)
-        return self._keys.agg(
-            *named(
-                source_name=self._name,
-                total_records="coalesce(sum(copies), 0)",
-                invalid_records=f"coalesce(sum(copies) FILTER (WHERE NOT {keyed}), 0)",
-                duplicate_records=f"coalesce(sum(copies - 1) FILTER (WHERE {keyed}), 0)",
-                valid_records=f"count_if({keyed})",
-                outlier_records=f"count_if({keyed} AND {outside_any(self.fences)})",
-            )
+        keyed, copies = all_present(self.layout.key), F.col("copies")
+        return self.keys.agg(
+            source_label(self.layout),
+            total(copies).alias("total_records"),
+            total(F.when(~keyed, copies)).alias("invalid_records"),
+            total(F.when(keyed, copies - 1)).alias("duplicate_records"),
+            F.count_if(keyed).alias("valid_records"),
+            F.count_if(keyed & outside_any(self.fences)).alias("outlier_records"),
         )
 
     def outlier_rows(self) -> DataFrame:
         """The first rows with an outlying value; ``outlier_columns`` names the columns."""
         columns = names_where({fence.column: fence.outside() for fence in self.fences})
         return self.first_rows.where(outside_any(self.fences)).select(
-            "*", *named(source_name=self._name, outlier_columns=columns)
+            source_label(self.layout), "*", columns.alias("outlier_columns")
         )
 
     def fence_report(self) -> DataFrame:
@@ -137,39 +159,54 @@ class SourceCheck:
         if not self.fences:
             return literal_frame(self.raw.sparkSession, [], _FENCE_REPORT)
         rows = (
-            record(
-                source_name=self._name,
-                column_name=f"'{fence.column}'",
-                value_count=f"{fence.value_count}L",
-                **{name: f"{float(getattr(fence, name))!r}D" for name in _FENCE_MEASURES},
-                outlier_count=f"count_if({fence.outside()})",
-            )
+            {
+                "column_name": F.lit(fence.column),
+                "value_count": F.count(fence.column),
+                **{name: F.lit(float(getattr(fence, name))) for name in _FENCE_MEASURES},
+                "outlier_count": F.count_if(fence.outside()),
+            }
             for fence in self.fences
         )
-        return self.first_rows.selectExpr(as_rows(rows))
+        return self.first_rows.agg(source_label(self.layout), as_rows(rows))
 
     def zones(self) -> DataFrame:
         """Every raw row with ``zone``, ``reason``, ``kept_line_no`` and ``is_outlier``.
 
         Outliers stay in the valid zone and appear a second time in the outlier zone.
         """
-        outside = " OR ".join(fence.outside(amount(fence.column)) for fence in self.fences)
-        reason = f"if(zone = '{OUTLIERS}', 'Outside the interquartile fences', reason)"
+        zone, readers = F.col("zone"), field_readers(self.layout)
+        outside = any_of(fence.outside(readers[fence.column]) for fence in self.fences)
+        twice = F.when(F.col("is_outlier"), F.array(zone, F.lit(OUTLIERS))).otherwise(F.array(zone))
+        reason = F.when(zone == OUTLIERS, "Outside the interquartile fences")
         return (
-            with_zone(self.raw, self.layout, self._keys)
-            .selectExpr("*", f"zone = '{VALID}' AND ({outside or 'false'}) AS is_outlier")
-            .selectExpr(
-                "* EXCEPT (zone)",
-                f"explode(if(is_outlier, array(zone, '{OUTLIERS}'), array(zone))) AS zone",
-            )
-            .selectExpr("* EXCEPT (reason)", f"{reason} AS reason")
+            with_zone(self.raw, self.layout, materialize(repeated_keys(self.keys, self.layout)))
+            .withColumn("is_outlier", (zone == VALID) & outside)
+            .withColumn("zone", F.explode(twice))
+            .withColumn("reason", F.coalesce(reason, "reason"))
         )
 
 
+def check_source(
+    raw: DataFrame,
+    layout: Layout,
+    carried: Collection[str] = (),
+    multiplier: float = IQR_MULTIPLIER,
+    quantiles: QuantileMethod = exact_quantiles,
+) -> SourceCheck:
+    """Summarise a source by key and, if it has outlier columns, find their fences."""
+    keys = key_summary(raw, layout, (*layout.outlier_columns, *carried))
+    if not layout.outlier_columns:
+        return SourceCheck(raw, layout, keys, fences=[])
+    keys = materialize(keys)
+    valid = keys.where(all_present(layout.key))
+    fences = find_fences(valid, layout.outlier_columns, multiplier, quantiles)
+    return SourceCheck(raw, layout, keys, fences)
+
+
 def check_sources(raw: Mapping[str, DataFrame], **options) -> dict[str, SourceCheck]:
-    """A ``SourceCheck`` per source name, made side by side."""
+    """``check_source`` for each source name, side by side."""
     spark = next(iter(raw.values())).sparkSession
-    return concurrently(spark, lambda name: SourceCheck(raw[name], LAYOUTS[name], **options), raw)
+    return concurrently(spark, lambda name: check_source(raw[name], LAYOUTS[name], **options), raw)
 
 
 def record_counts(checks: Mapping[str, SourceCheck]) -> DataFrame:

@@ -3,12 +3,11 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martwright.functions.dates import time_literal
 from martwright.jobs import corrections, incremental
-from martwright.operators.joins import lookup, side_by_side
-from martwright.plans import sales
-from martwright.plans.cleaning import PUBLISHED_PRODUCT, typed
+from martwright.plans import increments, sales
+from martwright.plans.cleaning import PUBLISHED_PRODUCT
 from martwright.queries._shared import clean_orders, clean_source, open_mart, table
 from martwright.sources.inputs import InputFolder
 from martwright.sources.layouts import ORDER_DETAIL, ORDER_HEADER, POSITION, PRODUCT
@@ -30,8 +29,8 @@ def incremental_product_load(
     mart = open_mart(spark, target)
     incremental.seed_products(mart, table(spark, folder, "product_snapshot"))
     load = incremental.load_products(mart, table(spark, folder, "src_product"), since)
-    origin = f"if(run_id = '{load.run_id}', last_change, 'kept') AS origin"
-    return load.read(incremental.PRODUCT_TABLE).selectExpr(*PUBLISHED_PRODUCT, origin)
+    origin = F.when(F.col("run_id") == load.run_id, F.col("last_change")).otherwise("kept")
+    return load.read(incremental.PRODUCT_TABLE).select(*PUBLISHED_PRODUCT, origin.alias("origin"))
 
 
 def incremental_sales_extract(
@@ -50,41 +49,22 @@ def incremental_savings(
     orders_since: datetime = ORDERS_SINCE,
 ) -> DataFrame:
     """How many rows an incremental load of products and of order lines saves over a full one."""
-    inputs = InputFolder(spark, folder)
-    products = typed(inputs.source(PRODUCT).select("modified_date"), PRODUCT)
-    headers = typed(inputs.source(ORDER_HEADER).select("sales_order_id", "order_date"), ORDER_HEADER)
-
-    def extent(source: str, time: str, watermark: datetime) -> list[str]:
-        about = [f"'{source}' AS source_name", f"{time_literal(watermark)} AS watermark"]
-        return [*about, f"min({time}) AS earliest", f"max({time}) AS latest"]
-
-    def sizes(is_new: str) -> list[str]:
-        return ["count(*) AS full_rows", f"count_if({is_new}) AS incremental_rows"]
-
-    placed = headers.where(f"order_date > {time_literal(orders_since)}")
-    new_orders = placed.selectExpr("sales_order_id", "true AS is_new").distinct()
-    lines = lookup(inputs.source(ORDER_DETAIL), new_orders, "sales_order_id", "left")
-    of_products = products.selectExpr(
-        *extent("product", "modified_date", products_since),
-        *sizes(f"modified_date > {time_literal(products_since)}"),
-    )
-    of_lines = side_by_side(
-        headers.selectExpr(*extent("order_detail", "order_date", orders_since)),
-        lines.selectExpr(*sizes("is_new")),
-    )
-    saved = "coalesce(100 * (1 - try_divide(incremental_rows, full_rows)), 0) AS reduction_pct"
-    return of_products.unionByName(of_lines).selectExpr("*", saved)
+    raw = InputFolder(spark, folder).sources(PRODUCT, ORDER_HEADER, ORDER_DETAIL)
+    products, headers, details = raw.values()
+    of_products = increments.product_savings(products, products_since)
+    return of_products.unionByName(increments.line_savings(headers, details, orders_since))
 
 
 def product_cdc_report(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Classify every product as NEW, UPDATED, DELETED or UNCHANGED against the snapshot."""
-    products, snapshot = clean_source(spark, folder, PRODUCT), table(spark, folder, "product_snapshot")
+    products = clean_source(spark, folder, PRODUCT)
+    snapshot = table(spark, folder, "product_snapshot")
     with open_mart(spark, target).publishing() as publication:
         changes = incremental.write_changes(publication, products, snapshot)
-    counts = publication.state[incremental.PRODUCT_CHANGES]
-    count_of = " ".join(f"WHEN '{status}' THEN {count}L" for status, count in counts.items())
-    return changes.selectExpr(
-        "product_id", "cdc_status", "changed_columns", f"CASE cdc_status {count_of} END status_count"
+    counts = publication.state[incremental.PRODUCT_CHANGES].items()
+    count = F.coalesce(*(F.when(F.col("cdc_status") == status, count) for status, count in counts))
+    return changes.select(
+        "product_id", "cdc_status", "changed_columns", count.cast("bigint").alias("status_count")
     )
 
 

@@ -1,19 +1,22 @@
-"""OLAP cuts of the sales fact. ``plans.olap`` runs the same cuts on a published star."""
+"""OLAP cuts of the sales fact.
+
+``folder`` is a published mart, or else a folder of raw sources, from which the facts are then
+derived on the fly. Both give the same results.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.jobs import operational, warehouse
+from martwright.jobs.warehouse import DIM_CUSTOMER, DIM_PRODUCT
 from martwright.plans import kpis, olap, star
 from martwright.queries._shared import clean_records
+from martwright.sources.store import Snapshot, Store
 
 _COLORS = ("Black", "Silver")
 
 
-def _facts(spark: SparkSession, folder: str) -> DataFrame:
-    return star.facts_of(clean_records(spark, folder))
-
-
 def olap_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Sales, quantity, orders and distinct customers, rolled up from days to months to years."""
     return olap.roll_up(_facts(spark, folder))
@@ -26,14 +29,14 @@ def olap_drilldown(spark: SparkSession, folder: str) -> DataFrame:
 
 def olap_slice_color(spark: SparkSession, folder: str, color: str = "Black") -> DataFrame:
     """The sales of one product color by month."""
-    return olap.slice_by_color(_facts(spark, folder), color)
+    return olap.slice_by_color(_facts(spark, folder, DIM_PRODUCT), color)
 
 
 def olap_slice_product(
     spark: SparkSession, folder: str, name: str = "Tarn Flask Black, 750"
 ) -> DataFrame:
     """The sales of one product name by month."""
-    return olap.slice_by_product(_facts(spark, folder), name)
+    return olap.slice_by_product(_facts(spark, folder, DIM_PRODUCT), name)
 
 
 def olap_dice(
@@ -45,7 +48,8 @@ def olap_dice(
     online_only: bool = False,
 ) -> DataFrame:
     """The sales of some colors in a range of years, per product name and month."""
-    return olap.dice(_facts(spark, folder), colors, (first_year, last_year), online_only)
+    facts = _facts(spark, folder, DIM_PRODUCT)
+    return olap.dice(facts, colors, (first_year, last_year), online_only)
 
 
 def olap_dice_top_accounts(
@@ -57,11 +61,14 @@ def olap_dice_top_accounts(
     count: int = 20,
 ) -> DataFrame:
     """The largest product, month and account cells among the online sales of some colors."""
-    return olap.top_online_accounts(_facts(spark, folder), colors, first_day, last_day, count)
+    facts = _facts(spark, folder, DIM_PRODUCT, DIM_CUSTOMER)
+    return olap.top_online_accounts(facts, colors, first_day, last_day, count)
 
 
 def olap_top_products(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
     """The best-selling products, with their orders and average unit price."""
+    if mart := _published_star(spark, folder):
+        return olap.top_products(warehouse.published_facts(mart), mart.read(DIM_PRODUCT), count)
     records = clean_records(spark, folder)
     products = records.products.selectExpr("*", "product_id AS product_key")
     return olap.top_products(star.facts_of(records), products, count)
@@ -69,14 +76,30 @@ def olap_top_products(spark: SparkSession, folder: str, count: int = 10) -> Data
 
 def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Sales by year, color, territory and channel, with every subtotal."""
-    return olap.cube(_facts(spark, folder))
+    return olap.cube(_facts(spark, folder, DIM_PRODUCT))
 
 
 def product_line_profit(spark: SparkSession, folder: str) -> DataFrame:
     """Gross profit at standard cost, per year and product line."""
-    return olap.product_line_profit(_facts(spark, folder))
+    return olap.product_line_profit(_facts(spark, folder, DIM_PRODUCT))
 
 
 def warehouse_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Seven headline figures of the star schema; order value includes tax and freight."""
-    return kpis.warehouse_kpis(clean_records(spark, folder))
+    if mart := _published_star(spark, folder):
+        tables = DIM_PRODUCT, DIM_CUSTOMER, operational.TABLES["order_header"]
+        return kpis.warehouse_kpis(warehouse.published_facts(mart), *map(mart.read, tables))
+    records = clean_records(spark, folder)
+    facts = star.facts_of(records)
+    return kpis.warehouse_kpis(facts, records.products, records.customers, records.headers)
+
+
+def _published_star(spark: SparkSession, folder: str) -> Snapshot | None:
+    snapshot = Store(spark, folder).snapshot()
+    return snapshot if warehouse.FACT_SALES in snapshot else None
+
+
+def _facts(spark: SparkSession, folder: str, *dimensions: str) -> DataFrame:
+    if mart := _published_star(spark, folder):
+        return warehouse.published_facts(mart, *dimensions)
+    return star.facts_of(clean_records(spark, folder))

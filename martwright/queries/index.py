@@ -1,13 +1,7 @@
-"""All ready-made queries by name, and the SQL that says the same for DuckDB.
-
-``sql/<name>.sql`` states a query's result as plainly as possible and with no regard for scale.
-The tests hold each query against it.
-"""
+"""All ready-made queries by name."""
 
 import inspect
-import re
 from collections.abc import Callable
-from importlib import resources
 
 from pyspark.sql import DataFrame
 
@@ -41,41 +35,12 @@ AREAS = (
     streams,
 )
 
-_SQL = resources.files(__package__) / "sql"
-
 
-def queries_in(area) -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of one module, in the order in which it defines them."""
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of the query modules, in the order in which they are defined."""
     return {
         name: member
+        for area in AREAS
         for name, member in vars(area).items()
         if inspect.isfunction(member) and member.__module__ == area.__name__ and name[0] != "_"
     }
-
-
-def all_queries() -> dict[str, Callable[..., DataFrame]]:
-    return {name: query for area in AREAS for name, query in queries_in(area).items()}
-
-
-def _sections(file: str) -> dict[str, str]:
-    """The parts of a shared file, by the ``-- name:`` line that heads each."""
-    parts = re.split(r"^-- (\w+):.*\n", (_SQL / "shared" / file).read_text(), flags=re.MULTILINE)
-    return {name: text.strip() for name, text in zip(parts[1::2], parts[2::2])}
-
-
-def standalone_sql(body: str) -> str:
-    """One statement: ``body`` with the shared views that it uses, and ``$reader(x)`` spelled out."""
-    views: list[str] = []
-    for name, view in reversed(_sections("views.sql").items()):
-        if re.search(rf"\b{name}\b", " ".join([body, *views])):
-            views.insert(0, f"{name} AS (\n{view}\n)")
-    sql = "WITH " + ",\n".join(views) + f"\nSELECT * FROM (\n{body}\n)" if views else body
-    for name, expression in _sections("readers.sql").items():
-        sql = re.sub(rf"\${name}\(([\w.]+)\)", lambda use: expression.replace("@", use[1]), sql)
-    return sql
-
-
-def equivalent_sql() -> dict[str, str]:
-    """The DuckDB statement of every query whose result can be stated exactly."""
-    files = {name: _SQL / f"{name}.sql" for name in all_queries()}
-    return {name: standalone_sql(file.read_text()) for name, file in files.items() if file.is_file()}

@@ -58,6 +58,12 @@ def time_field_ranges(spark: SparkSession, folder: str) -> DataFrame:
     return stacked(profiling.time_ranges(inputs.source(one), one) for one in LAYOUTS.values())
 
 
+def unreadable_values(spark: SparkSession, folder: str) -> DataFrame:
+    """How many amounts and times of each field cleaning would silently turn into null."""
+    inputs = InputFolder(spark, folder)
+    return stacked(profiling.unreadable_counts(inputs.source(one), one) for one in LAYOUTS.values())
+
+
 def category_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     """How the cleaned records spread over the values of their code and flag fields."""
     return stacked(

@@ -1,60 +1,24 @@
 """The layers of a refresh, each as a job of its own that reports on what it published."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martwright.functions import named
 from martwright.functions.numbers import double, total
-from martwright.jobs import database, layers, staging
-from martwright.operators.joins import side_by_side, stacked
-from martwright.plans import sales
-from martwright.plans.validation import check_sources, record_counts
-from martwright.queries._shared import clean_records, clean_source, open_mart
+from martwright.jobs import dashboard, database, operational, staging, transformation, warehouse
+from martwright.operators.joins import stacked
+from martwright.plans.cleaning import Records
+from martwright.queries._shared import clean_records, open_mart
 from martwright.scratch import materialize_all
+from martwright.session import together
 from martwright.sources.inputs import InputFolder
-from martwright.sources.layouts import PRODUCT, source_fields
-from martwright.sources.store import Snapshot
-
-
-def _control_totals(snapshot: Snapshot, *areas: str) -> DataFrame:
-    """The rows of every table in the areas, and the sales of those that break sales down."""
-
-    def totals(table: str) -> DataFrame:
-        dataset, columns = table.partition("/")[2], snapshot.tables[table].columns
-        money = [name for name in ("line_total", "total_sales") if name in columns]
-        sales_total = total(money[0]) if money and dataset != "kpi_summary" else "NULL"
-        return snapshot.read(table).selectExpr(
-            f"'{dataset}' AS dataset", "count(*) AS row_count", f"{double(sales_total)} total_sales"
-        )
-
-    return stacked(totals(table) for table in snapshot.tables if table.partition("/")[0] in areas)
+from martwright.sources.store import Snapshot, flat_name
 
 
 def stage_raw_sources(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Publish untouched copies of the four sources together, and count them as read back."""
     with open_mart(spark, target).publishing() as publication:
         delivered = staging.stage_raw(publication, InputFolder(spark, folder).all_delivered())
-
-    def counts(source: str) -> DataFrame:
-        staged = publication.read(staging.raw_table(source))
-        return staged.selectExpr(
-            f"explode(array('{source}', 'total')) AS source_name",
-            f"{delivered[source]}L AS source_rows",
-            "count(*) AS staged_rows",
-            f"{len(source_fields(staged))} AS column_count",
-        )
-
-    return (
-        stacked(map(counts, delivered))
-        .groupBy("source_name")
-        .agg(
-            *named(
-                source_rows="sum(source_rows)",
-                staged_rows="sum(staged_rows)",
-                column_count="CAST(sum(column_count) AS INT)",
-                counts_match="every(source_rows = staged_rows)",
-            )
-        )
-    )
+    return staging.staging_report(publication, delivered)
 
 
 def validate_sources(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -67,7 +31,7 @@ def validate_sources(spark: SparkSession, folder: str, target: str | None = None
 def transform_sources(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Publish cleaned products, customers and sales and seven aggregates, with control totals."""
     with open_mart(spark, target).publishing() as publication:
-        layers.transform(publication, clean_records(spark, folder))
+        transformation.transform(publication, clean_records(spark, folder))
     return _control_totals(publication, "clean", "aggregate")
 
 
@@ -75,54 +39,22 @@ def operational_load(spark: SparkSession, folder: str, target: str | None = None
     """Replace the four normalised tables, and count the rows that their foreign keys refused."""
     records = clean_records(spark, folder)
     with open_mart(spark, target).publishing() as publication:
-        layers.load_operational(publication, records)
-    counts = (
-        side_by_side(
-            candidates.selectExpr(f"'{name}' AS table_name", "count(*) AS candidate_rows"),
-            publication.read(table).selectExpr("count(*) AS loaded_rows"),
-        )
-        for (name, table), candidates in zip(layers.OPERATIONAL_TABLES.items(), records)
-    )
-    return stacked(counts).selectExpr("*", "candidate_rows - loaded_rows AS rejected_rows")
+        operational.load(publication, records)
+    return operational.load_report(publication, records)
 
 
 def star_schema_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Publish the three dimensions and the fact together, and report their keys as read back."""
-    records = clean_records(spark, folder)
     with open_mart(spark, target).publishing() as publication:
-        layers.write_dimensions(publication, records)
-        layers.write_facts(publication, records)
-    facts = publication.read(layers.FACT_SALES)
-
-    def key_range(name: str, rows: DataFrame, key: str, used: str) -> DataFrame:
-        return rows.selectExpr(
-            f"'{name}' AS table_name",
-            "count(*) AS row_count",
-            f"CAST(min({key}) AS BIGINT) AS min_key",
-            f"CAST(max({key}) AS BIGINT) AS max_key",
-            f"{used} AS used_keys",
-        )
-
-    def dimension(subject: str) -> DataFrame:
-        name, key = f"dim_{subject}", f"{subject}_key"
-        used = facts.selectExpr(key, "true AS is_used").distinct()
-        rows = publication.read(layers.STAR_TABLES[name]).join(used, key, "left")
-        return key_range(name, rows, key, "count(is_used)")
-
-    dimensions = map(dimension, ("date", "product", "customer"))
-    return stacked([*dimensions, key_range("fact_sales", facts, "fact_id", "NULL")])
+        warehouse.load(publication, clean_records(spark, folder))
+    return warehouse.key_report(publication)
 
 
 def dashboard_publish(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Publish the nine chart datasets and the KPI row as Parquet and CSV, with control totals."""
-    raw = InputFolder(spark, folder).sources()
     with open_mart(spark, target).publishing() as publication:
-        checks = check_sources(raw, carried=(*sales.TOTALLED_FIELDS, "order_date"))
-        lines = sales.sales_lines(checks["order_header"].first_rows, checks["order_detail"].first_rows)
-        stored = materialize_all({"lines": lines, "products": clean_source(spark, folder, PRODUCT)})
-        totals = materialize_all(layers.base_totals(**stored) | {"counts": record_counts(checks)})
-        datasets = layers.chart_datasets(stored["products"], totals, totals["counts"])
-        layers.write_dashboard(publication, datasets)
+        datasets = dashboard.datasets_of_sources(InputFolder(spark, folder).sources())
+        dashboard.write_datasets(publication, datasets)
     return _control_totals(publication, "dashboard")
 
 
@@ -132,18 +64,35 @@ def database_publish(spark: SparkSession, folder: str, target: str | None = None
     The database is the one in the ``spark.martwright.database.url`` setting. If there is none or
     it is unreachable, the files stand alone and ``database_status`` says so.
     """
-    records = clean_records(spark, folder)
     with open_mart(spark, target).publishing() as publication:
-        stored = records._make(materialize_all(records._asdict()).values())
-        layers.load_operational(publication, stored)
-        layers.write_dimensions(publication, stored)
-        layers.write_facts(publication, stored)
+        records = Records(**materialize_all(clean_records(spark, folder)._asdict()))
+        together(
+            spark,
+            lambda: operational.load(publication, records),
+            lambda: warehouse.load(publication, records),
+        )
     status = database.export(publication, database.Database.configured(spark))
     return stacked(
-        publication.read(table).selectExpr(
-            f"'{database.database_table(table)}' AS table_name",
-            "count(*) AS row_count",
-            f"'{status}' AS database_status",
+        publication.read(table).select(
+            F.lit(flat_name(table)).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.lit(status).alias("database_status"),
         )
         for table in database.EXPORTED_TABLES
     )
+
+
+def _control_totals(snapshot: Snapshot, *areas: str) -> DataFrame:
+    """The rows of every table in the areas, and the sales of those that break sales down."""
+
+    def totals(table: str) -> DataFrame:
+        dataset, rows = table.partition("/")[2], snapshot.read(table)
+        money = [name for name in ("line_total", "total_sales") if name in rows.columns]
+        sales = total(money[0]) if money and dataset != "kpi_summary" else F.lit(None)
+        return rows.select(
+            F.lit(dataset).alias("dataset"),
+            F.count("*").alias("row_count"),
+            double(sales).alias("total_sales"),
+        )
+
+    return stacked(totals(table) for table in snapshot.tables if table.partition("/")[0] in areas)

@@ -3,37 +3,20 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martwright.functions import named
 from martwright.functions.text import contains_term, trimmed_or_null
 from martwright.jobs import edits
 from martwright.operators.joins import stacked
-from martwright.operators.keys import first_rows
 from martwright.operators.ordering import page_of
-from martwright.plans import audit, requests
-from martwright.plans.requests import CUSTOMERS, PRODUCTS, Entity
+from martwright.plans import audit, forms
+from martwright.plans.forms import CUSTOMERS, PRODUCTS, Entity
 from martwright.queries._shared import open_mart, table
 from martwright.sources.inputs import InputFolder
 from martwright.sources.layouts import POSITION
 from martwright.sources.store import Publication
 
 
-def _apply(spark: SparkSession, folder: str, target: str | None, entity: Entity) -> Publication:
-    mart, inputs = open_mart(spark, target), InputFolder(spark, folder)
-    edits.seed_records(mart, {entity: first_rows(inputs.source(entity.layout), [entity.id])})
-    submitted = inputs.read(entity.requests_table)
-    return edits.apply_requests(mart, entity, submitted, inputs.source(entity.used_by))
-
-
-def _edited_records(published: Publication, entity: Entity, *fields: str) -> DataFrame:
-    records = requests.as_shown(entity, published.read(edits.records_table(entity)))
-    applied = published.read(edits.outcomes_table(entity)).where(f"outcome = '{requests.APPLIED}'")
-    counts = applied.groupBy(entity.id).agg(*named(applied="count(*)"))
-    return records.join(counts, entity.id, "left").selectExpr(
-        entity.id, *fields, "modified_date", "coalesce(applied, 0) AS applied_requests"
-    )
-
-
 def product_search_page(
     spark: SparkSession, folder: str, term: str = " Black ", page: int = 2, page_size: int = 25
 ) -> DataFrame:
@@ -57,47 +40,49 @@ def customer_search_page(
 def product_request_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Check every submitted product form by itself, and name all the fields that are at fault."""
     inputs = InputFolder(spark, folder)
-    return requests.check_product_forms(inputs.read("product_requests"), inputs.read("src_product"))
+    return forms.check_product_forms(inputs.read("product_requests"), inputs.read("src_product"))
 
 
 def delete_guard(spark: SparkSession, folder: str) -> DataFrame:
     """Decide which requested deletions would break historical orders. Nothing is deleted."""
     inputs = InputFolder(spark, folder)
     return stacked(
-        requests.judge_deletes(
+        forms.judge_deletes(
             entity,
             inputs.read(entity.requests_table),
             inputs.source(entity.layout),
             inputs.source(entity.used_by),
         )
-        for entity in requests.ENTITIES
+        for entity in forms.ENTITIES
     )
 
 
 def product_edits_apply(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Apply product adds, edits and deletes in order of submission, and return the catalog."""
-    published = _apply(spark, folder, target, PRODUCTS)
+    products = edits.current_records(_apply(spark, folder, target, PRODUCTS), PRODUCTS)
     fields = ("name", "color", "standard_cost", "list_price", "weight")
-    return _edited_records(published, PRODUCTS, *fields)
+    return products.select("product_id", *fields, "modified_date", "applied_requests")
 
 
 def customer_edits_apply(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Apply customer adds, edits and deletes in order of submission, and return the customers."""
-    return _edited_records(_apply(spark, folder, target, CUSTOMERS), CUSTOMERS, *CUSTOMERS.form)
+    customers = edits.current_records(_apply(spark, folder, target, CUSTOMERS), CUSTOMERS)
+    fields = CUSTOMERS.form_fields
+    return customers.select("customer_id", *fields, "modified_date", "applied_requests")
 
 
 def customer_edit_audit(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Apply the customer requests, and show each one's outcome with the values before and after."""
     outcomes = edits.outcomes_of_run(_apply(spark, folder, target, CUSTOMERS), CUSTOMERS)
-    return outcomes.selectExpr(
+    return outcomes.select(
         "request_id",
         "action",
         "customer_id",
         "outcome",
-        f"{trimmed_or_null('old_record.account_number')} AS old_account_number",
-        "new_record.account_number AS new_account_number",
-        "old_record.territory_id AS old_territory_id",
-        "new_record.territory_id AS new_territory_id",
+        trimmed_or_null("old_record.account_number").alias("old_account_number"),
+        F.col("new_record.account_number").alias("new_account_number"),
+        F.col("old_record.territory_id").alias("old_territory_id"),
+        F.col("new_record.territory_id").alias("new_territory_id"),
     )
 
 
@@ -121,3 +106,10 @@ def products_as_of(
 ) -> DataFrame:
     """The manually maintained products as they stood at a moment in the past."""
     return audit.valid_at(product_version_history(spark, folder), moment)
+
+
+def _apply(spark: SparkSession, folder: str, target: str | None, entity: Entity) -> Publication:
+    mart, inputs = open_mart(spark, target), InputFolder(spark, folder)
+    edits.seed_records(mart, {entity: inputs.source(entity.layout)})
+    submitted = inputs.read(entity.requests_table)
+    return edits.apply_requests(mart, entity, submitted, inputs.source(entity.used_by))

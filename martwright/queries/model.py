@@ -14,7 +14,7 @@ def clean_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """One typed row per customer, with an upper-case account number and -1 for no buyer or store."""
+    """One typed row per customer, with a standard account number and -1 for no buyer or store."""
     return clean_source(spark, folder, CUSTOMER).drop(POSITION)
 
 

@@ -5,31 +5,29 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.jobs import staging
 from martwright.operators.joins import stacked
 from martwright.operators.quantiles import approximate_quantiles
-from martwright.plans import integrity, kpis, rules, sales
+from martwright.plans import integrity, kpis, rules, sales, validation
 from martwright.plans.outliers import IQR_MULTIPLIER
-from martwright.plans.validation import SourceCheck, check_sources, quarantined, record_counts
 from martwright.queries._shared import clean_orders, clean_records, open_mart
+from martwright.session import concurrently
 from martwright.sources.inputs import InputFolder
-from martwright.sources.layouts import LAYOUTS, ORDER_DETAIL, POSITION, PRODUCT
+from martwright.sources.layouts import LAYOUTS, ORDER_DETAIL, POSITION, PRODUCT, Layout
 from martwright.sources.store import new_run_id
 
 
-def _outlier_checks(spark: SparkSession, folder: str, **options) -> list[SourceCheck]:
-    raw = InputFolder(spark, folder).sources(PRODUCT, ORDER_DETAIL)
-    return [*check_sources(raw, **options).values()]
+def quarantined_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every source row held back for a null or repeated key, and the row kept in its place."""
+    inputs = InputFolder(spark, folder)
+    return stacked(validation.quarantined(inputs.source(one), one) for one in LAYOUTS.values())
 
 
-def _checked_totals(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Product prices, order totals and record counts, all from one scan of the order lines."""
-    checks = check_sources(InputFolder(spark, folder).sources(), carried=sales.TOTALLED_FIELDS)
-    products, _, headers, details = (check.first_rows for check in checks.values())
-    return products, sales.order_totals(headers, details), record_counts(checks)
+def conflicting_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated keys whose copies disagree, so that keeping only the first one loses something."""
+    inputs = InputFolder(spark, folder)
 
+    def conflicts(layout: Layout) -> DataFrame:
+        return validation.conflicting_copies(inputs.source(layout), layout)
 
-def quarantined_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Every source row held back for a null or repeated key, and the row kept in its place."""
-    inputs = InputFolder(spark, folder)
-    return stacked(quarantined(inputs.source(layout), layout) for layout in LAYOUTS.values())
+    return stacked(concurrently(spark, conflicts, LAYOUTS.values()).values())
 
 
 def outlier_fences(
@@ -60,15 +58,16 @@ def quality_rule_results(
     spark: SparkSession, folder: str, target: str | None = None, rule_sets: tuple[str, ...] = ()
 ) -> DataFrame:
     """Judge the raw sources by the configured rules, save the results and read them back."""
-    mart, inputs = open_mart(spark, target), InputFolder(spark, folder)
-    results = rules.evaluate_rules(rules.configured_rules(inputs, rule_sets), inputs.all_delivered())
-    staging.save_rule_results(mart, new_run_id(), results)
-    return staging.read_rule_results(mart).select(*rules.RESULT_COLUMNS)
+    mart = open_mart(spark, target)
+    staging.save_rule_results(mart, new_run_id(), _judged(spark, folder, rule_sets))
+    return staging.read_rule_results(mart).select(*rules.RuleResult._fields)
 
 
-def quality_scorecard(spark: SparkSession, folder: str, rule_sets: tuple[str, ...] = ()) -> DataFrame:
+def quality_scorecard(
+    spark: SparkSession, folder: str, rule_sets: tuple[str, ...] = ()
+) -> DataFrame:
     """Passed rules, warnings and errors per source, and whether it would halt a strict load."""
-    return rules.scorecard(quality_rule_results(spark, folder, rule_sets=rule_sets))
+    return rules.scorecard(rules.results_frame(spark, _judged(spark, folder, rule_sets)))
 
 
 def threshold_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,7 +96,7 @@ def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned values that the not-null and length constraints of the operational tables refuse."""
     inputs = InputFolder(spark, folder)
     return stacked(
-        integrity.constraint_violations(inputs.source(layout), layout) for layout in LAYOUTS.values()
+        integrity.constraint_violations(inputs.source(one), one) for one in LAYOUTS.values()
     )
 
 
@@ -106,8 +105,32 @@ def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.layer_counts(InputFolder(spark, folder).sources())
 
 
+def unloaded_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The valid order lines that do not become facts, each with the first thing that it lacks."""
+    lines = integrity.with_obstacle(clean_records(spark, folder)).where("obstacle IS NOT NULL")
+    return lines.select(POSITION, *ORDER_DETAIL.key, "product_id", "line_total", "obstacle")
+
+
 def order_total_reconciliation(
     spark: SparkSession, folder: str, tolerance: float = 0.01
 ) -> DataFrame:
     """Orders whose header sub total cannot be reconciled with the sum of their lines."""
     return integrity.order_total_findings(*clean_orders(spark, folder), tolerance)
+
+
+def _judged(spark: SparkSession, folder: str, rule_sets: tuple[str, ...]) -> list[rules.RuleResult]:
+    inputs = InputFolder(spark, folder)
+    return rules.evaluate_rules(rules.configured_rules(inputs, rule_sets), inputs.all_delivered())
+
+
+def _outlier_checks(spark: SparkSession, folder: str, **options) -> list[validation.SourceCheck]:
+    raw = InputFolder(spark, folder).sources(PRODUCT, ORDER_DETAIL)
+    return list(validation.check_sources(raw, **options).values())
+
+
+def _checked_totals(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Product prices, order totals and record counts, all from one scan of the order lines."""
+    raw = InputFolder(spark, folder).sources()
+    checks = validation.check_sources(raw, carried=sales.TOTALLED_FIELDS)
+    products, _, headers, details = (check.first_rows for check in checks.values())
+    return products, sales.order_totals(headers, details), validation.record_counts(checks)

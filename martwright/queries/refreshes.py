@@ -2,16 +2,17 @@
 
 from contextlib import suppress
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martwright.functions import named
 from martwright.functions.dates import month_label
 from martwright.functions.numbers import double, total
-from martwright.jobs import edits, layers, recovery
+from martwright.jobs import edits, recovery, trail, warehouse
 from martwright.jobs.mart import Mart, Run
 from martwright.jobs.refresh import Gate, Refresh
 from martwright.operators.joins import side_by_side, stacked
-from martwright.plans import requests, star
+from martwright.plans.forms import ENTITIES, Entity
+from martwright.plans.requests import was_applied
 from martwright.plans.rules import configured_rules
 from martwright.plans.runs import RECORD_COUNTS
 from martwright.queries._shared import open_mart
@@ -19,28 +20,11 @@ from martwright.scratch import scratch_path
 from martwright.session import concurrently, literal_frame
 from martwright.sources.inputs import InputFolder
 
-_GATE_COUNTS = ("dq_passed", "dq_warnings", "dq_errors")
-
 
 class _DrillStop(Exception):
     """The deliberate stop of a restart drill."""
 
 
-def _recorded(mart: Mart, run: Run) -> DataFrame:
-    return mart.history().where(f"run_id = '{run.run_id}'")
-
-
-def _or_zero(*counts: str) -> list[str]:
-    return [f"coalesce({name}, 0L) AS {name}" for name in counts]
-
-
-def _fact_totals(mart: Mart, period: str, **distinct_count: str) -> DataFrame:
-    facts = star.star_join(mart.read(layers.FACT_SALES))
-    facts = facts.selectExpr("*", f"{month_label('order_day')} AS year_month")
-    sums = {"total_qty": total("order_qty"), "total_sales": double(total("line_total"))}
-    return facts.groupBy(period).agg(*named(fact_rows="count(*)", **distinct_count, **sums))
-
-
 def full_refresh(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Rebuild the whole mart, from raw staging to dashboard datasets, and report the run.
 
@@ -48,10 +32,13 @@ def full_refresh(spark: SparkSession, folder: str, target: str | None = None) ->
     """
     mart = open_mart(spark, target)
     run = Refresh(mart, InputFolder(spark, folder)).execute()
-    return _recorded(mart, run).selectExpr(
+    return _recorded(mart, run).select(
         *RECORD_COUNTS.values(),
-        *(f"{kind}_records" for kind in ("valid", "invalid", "duplicate", "outlier")),
-        "factsales_rows AS fact_rows",
+        "valid_records",
+        "invalid_records",
+        "duplicate_records",
+        "outlier_records",
+        F.col("factsales_rows").alias("fact_rows"),
         "total_sales",
         "counts_match",
         "status",
@@ -70,15 +57,15 @@ def guarded_refresh(
     A halted run publishes no mart table and reports the stage that stopped it.
     """
     mart, inputs = open_mart(spark, target), InputFolder(spark, folder)
-    gate = Gate(configured_rules(inputs, ["default"]), not skip_health_checks, not soft_gate)
+    checks = configured_rules(inputs, ["default"])
+    gate = Gate(checks, check_health=not skip_health_checks, strict=not soft_gate)
     run = Refresh(mart, inputs, gate).execute()
-    return _recorded(mart, run).selectExpr(
+    return _recorded(mart, run).select(
         "status",
         "failed_stage",
-        "dq_status",
-        *_or_zero(*_GATE_COUNTS),
-        "coalesce(factsales_rows, 0) AS fact_rows",
-        "coalesce(total_sales, 0) AS total_sales",
+        *_gate_outcome(),
+        F.zeroifnull("factsales_rows").alias("fact_rows"),
+        F.zeroifnull("total_sales").alias("total_sales"),
     )
 
 
@@ -93,15 +80,15 @@ def quality_gate_modes(spark: SparkSession, folder: str) -> DataFrame:
     def trial(mode: str) -> DataFrame:
         mart = Mart(spark, f"{root}/{mode}", history=f"{root}/run_history")
         with mart.publishing() as publication:
-            publication.write(layers.DIM_PRODUCT, inputs.read("product_snapshot"))
-            publication.write(layers.FACT_SALES, literal_frame(spark, [], "fact_id bigint"))
+            publication.write(warehouse.DIM_PRODUCT, inputs.read("product_snapshot"))
+            publication.write(warehouse.FACT_SALES, literal_frame(spark, [], "fact_id bigint"))
         gate = Gate(checks, check_health=False, strict=mode == "strict")
         run = Refresh(mart, inputs, gate).execute()
-        outcome = (f"'{mode}' AS mode", "status", "dq_status", *_or_zero(*_GATE_COUNTS))
+        published = mart.snapshot()
         return side_by_side(
-            _recorded(mart, run).selectExpr(*outcome),
-            mart.read(layers.DIM_PRODUCT).selectExpr("count(*) AS published_products"),
-            mart.read(layers.FACT_SALES).selectExpr("count(*) AS published_facts"),
+            _recorded(mart, run).select(F.lit(mode).alias("mode"), "status", *_gate_outcome()),
+            published.read(warehouse.DIM_PRODUCT).agg(F.count("*").alias("published_products")),
+            published.read(warehouse.FACT_SALES).agg(F.count("*").alias("published_facts")),
         )
 
     return stacked(concurrently(spark, trial, ("strict", "soft")).values())
@@ -120,7 +107,8 @@ def refresh_restart(
     with suppress(_DrillStop):
         Refresh(mart, inputs, on_stage=stop).execute()
     recovery.resume(Refresh(mart, inputs))
-    return _fact_totals(mart, "order_year", order_count="count(DISTINCT sales_order_id)")
+    orders = F.count_distinct("sales_order_id").alias("order_count")
+    return _fact_totals(mart, F.col("order_year"), orders)
 
 
 def replay_from_raw(
@@ -132,7 +120,8 @@ def replay_from_raw(
     """
     mart = open_mart(spark, target)
     recovery.replay(mart, run_id or recovery.stage_only(mart, InputFolder(spark, folder)).run_id)
-    return _fact_totals(mart, "year_month", customer_count="count(DISTINCT customer_key)")
+    customers = F.count_distinct("customer_key").alias("customer_count")
+    return _fact_totals(mart, month_label("order_day").alias("year_month"), customers)
 
 
 def rerun_idempotency_check(
@@ -149,24 +138,42 @@ def edit_refresh_rollback(spark: SparkSession, folder: str, target: str | None =
     """
     mart, inputs = open_mart(spark, target), InputFolder(spark, folder)
     run, edited = edits.edit_and_refresh(mart, inputs, Gate(configured_rules(inputs, ["default"])))
-    applied = f"outcome = '{requests.APPLIED}'"
+    refresh = _recorded(mart, run).select(
+        F.col("status").alias("run_status"),
+        "failed_stage",
+        (F.col("status") != trail.SUCCESS).alias("rolled_back"),
+        F.zeroifnull("factsales_rows").alias("fact_rows"),
+    )
 
-    def outcome(entity: requests.Entity) -> DataFrame:
+    def outcome(entity: Entity) -> DataFrame:
         records = edits.records_table(entity)
         return side_by_side(
-            _recorded(mart, run).selectExpr(
-                f"'{entity.name}' AS entity",
-                "status AS run_status",
-                "failed_stage",
-                "status != 'SUCCESS' AS rolled_back",
-                "coalesce(factsales_rows, 0) AS fact_rows",
+            refresh.select(F.lit(entity.name).alias("entity"), "*"),
+            edits.outcomes_of_run(edited, entity).agg(
+                F.count_if(was_applied()).alias("accepted_requests"),
+                F.count_if(~was_applied()).alias("rejected_requests"),
             ),
-            edits.outcomes_of_run(edited, entity).selectExpr(
-                f"count_if({applied}) AS accepted_requests",
-                f"count_if(NOT {applied}) AS rejected_requests",
-            ),
-            edited.read(records).selectExpr("count(*) AS edited_rows"),
-            mart.read(records).selectExpr("count(*) AS rows_in_force"),
+            edited.read(records).agg(F.count("*").alias("edited_rows")),
+            mart.read(records).agg(F.count("*").alias("rows_in_force")),
         )
 
-    return stacked(map(outcome, requests.ENTITIES))
+    return stacked(map(outcome, ENTITIES))
+
+
+def _recorded(mart: Mart, run: Run) -> DataFrame:
+    return mart.history().where(F.col("run_id") == run.run_id)
+
+
+def _gate_outcome() -> list[Column]:
+    counts = ("dq_passed", "dq_warnings", "dq_errors")
+    return [F.col("dq_status"), *(F.zeroifnull(name).cast("bigint").alias(name) for name in counts)]
+
+
+def _fact_totals(mart: Mart, period: Column, distinct_count: Column) -> DataFrame:
+    facts = warehouse.published_facts(mart.snapshot())
+    return facts.groupBy(period).agg(
+        F.count("*").alias("fact_rows"),
+        distinct_count,
+        total("order_qty").alias("total_qty"),
+        double(total("line_total")).alias("total_sales"),
+    )

@@ -145,7 +145,7 @@ UNPIVOT (
     UNION ALL BY NAME SELECT 'customer' AS source_name, COLUMNS(*)::VARCHAR FROM src_customer
     UNION ALL BY NAME SELECT 'order_header' AS source_name, COLUMNS(*)::VARCHAR FROM src_order_header
     UNION ALL BY NAME SELECT 'order_detail' AS source_name, COLUMNS(*)::VARCHAR FROM src_order_detail
-) ON COLUMNS(* EXCLUDE (source_name)) INTO NAME column_name VALUE cell
+) ON COLUMNS(* EXCLUDE (source_name, line_no)) INTO NAME column_name VALUE cell
 
 -- field_counts: the filled and distinct values of each field, and the sum of its numerals
 SELECT source_name, column_name, column_type, position, total_records, count(cell) AS filled,
@@ -174,10 +174,13 @@ FROM (
                          WHEN 'OUTLIER_RATIO_MAX' THEN outlier_records
                      END / greatest(s.total_records, 1)
            END AS measured
-    FROM quality_rules r
+    FROM (
+        SELECT * REPLACE (coalesce(column_name, if(rule_type = 'TOTAL_SALES_MIN', 'line_total', NULL))
+                          AS column_name)
+        FROM quality_rules
+    ) r
     LEFT JOIN source_counts s ON s.source_name = r.source_name
-    LEFT JOIN field_counts f ON f.source_name = r.source_name AND f.column_name
-        = coalesce(r.column_name, if(rule_type = 'TOTAL_SALES_MIN', 'line_total', NULL))
+    LEFT JOIN field_counts f ON f.source_name = r.source_name AND f.column_name = r.column_name
 )
 
 -- landed: the dropped lines of known sources, split and judged

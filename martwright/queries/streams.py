@@ -47,7 +47,7 @@ def stream_sales_lines(
     inputs = InputFolder(spark, folder)
     sides = inputs.stream("src_order_header"), inputs.stream("src_order_detail")
     lines = orders.sales_join(open_mart(spark, target), *sides).catch_up().read(orders.SALES)
-    return lines.where(f"order_date > {time_literal(since)}").select(
+    return lines.where(F.col("order_date") > time_literal(since)).select(
         *ORDER_DETAIL.key,
         "product_id",
         "customer_id",

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import partial
 from typing import TypeVar
 
 import pyarrow as pa
@@ -53,19 +54,22 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def concurrently(
-    spark: SparkSession, action: Callable[[Key], Result], keys: Iterable[Key]
-) -> dict[Key, Result]:
+def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side, so small tables do not idle the cluster.
 
     Waits for all of them, then raises the first failure if there was one.
     """
-    keys = list(keys)
-    if len(keys) < 2:
-        return {key: action(key) for key in keys}
-    with ThreadPoolExecutor(max_workers=len(keys)) as pool:
-        pending = {
-            key: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), key)
-            for key in keys
-        }
-    return {key: future.result() for key, future in pending.items()}
+    if len(actions) < 2:
+        return [action() for action in actions]
+    in_same_job_group = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        pending = [pool.submit(copy_context().run, in_same_job_group(one)) for one in actions]
+    return [future.result() for future in pending]
+
+
+def concurrently(
+    spark: SparkSession, action: Callable[[Key], Result], keys: Iterable[Key]
+) -> dict[Key, Result]:
+    """The action's result for each key, all computed ``together``."""
+    actions = {key: partial(action, key) for key in keys}
+    return dict(zip(actions, together(spark, *actions.values())))

@@ -1 +1 @@
-"""Where data comes from and goes to: layouts, readers, the versioned store and the database."""
+"""Where data comes from and goes to: source layouts, readers and the store of published tables."""

@@ -39,21 +39,23 @@ SCHEMAS = {
     ),
 }
 
-# A table is looked for as Parquet first, then in the form in which it is usually exported.
-_EXPORT_SUFFIXES = {
-    **{f"src_{name}": "tsv" for name in LAYOUTS},
-    "audit_log": "json",
-    "run_history": "json",
-    "run_log": "log",
+# A table is looked for as Parquet first, then under this name in the form that it is exported in.
+_EXPORT_NAMES = {
+    **{f"src_{name}": f"src_{name}.tsv" for name in LAYOUTS},
+    "landing_lines": "drops",
+    "audit_log": "audit_log.json",
+    "run_history": "run_history.json",
+    "run_log": "run_log.log",
+    "quality_rules": "quality_rules.csv",
 }
 
 
 class InputFolder:
     """Tables named ``<table>.parquet``; each may be one file or a folder of files.
 
-    Sources may instead be tab-separated ``src_<source>.tsv``, the run history and the audit log
-    JSON arrays, and the run log a text file ``run_log.log``. ``exports`` gives sources, by name,
-    a tab-separated file or folder that lies elsewhere or is called otherwise.
+    Sources may instead be tab-separated files, the landed lines a folder of drops, the rules a CSV
+    file, the run history and the audit log JSON arrays, and the run log a text file. ``exports``
+    gives sources, by name, a tab-separated file or folder that lies elsewhere.
     """
 
     def __init__(self, spark: SparkSession, path: str, exports: Mapping[str, str] | None = None):
@@ -67,28 +69,26 @@ class InputFolder:
         if table in self._exports:
             path = self._exports[table]
             return path if Folder(self.spark, path).exists() else None
-        for suffix in filter(None, ("parquet", _EXPORT_SUFFIXES.get(table))):
-            if self._folder.exists(f"{table}.{suffix}"):
-                return f"{self._folder.path}/{table}.{suffix}"
+        for name in filter(None, (f"{table}.parquet", _EXPORT_NAMES.get(table))):
+            if self._folder.exists(name):
+                return f"{self._folder.path}/{name}"
         return None
 
-    def _path(self, table: str) -> str:
-        path = self.locate(table)
-        if path is None:
-            where = self._exports.get(table, self._folder.path)
-            raise FileNotFoundError(f"No table {table} at {where}")
-        return path
-
     def read(self, table: str) -> DataFrame:
-        path = self._path(table)
+        path, schema = self._path(table), SCHEMAS[table]
         if path.endswith(".parquet"):
-            return self.spark.read.schema(SCHEMAS[table]).parquet(path)
-        if table == "run_history":
-            return logs.read_run_history(self.spark, path)
-        if table == "audit_log":
-            return logs.read_audit_log(self.spark, path)
-        if table == "run_log":
-            return tsv.read_lines(self.spark, path).drop("file_name")
+            return self.spark.read.schema(schema).parquet(path)
+        match table:
+            case "landing_lines":
+                return tsv.read_drops(self.spark, path)
+            case "run_history":
+                return logs.read_run_history(self.spark, path)
+            case "audit_log":
+                return logs.read_audit_log(self.spark, path)
+            case "run_log":
+                return tsv.read_lines(self.spark, path).drop("file_name")
+            case "quality_rules":
+                return self.spark.read.csv(path, schema, header=True, mode="FAILFAST")
         layout = LAYOUTS[table.removeprefix("src_")]
         return conform(self.delivered(layout).drop("_source_file"), layout)
 
@@ -105,7 +105,7 @@ class InputFolder:
         path = self._path(f"src_{layout.name}")
         if path.endswith(".parquet"):
             return None
-        return tsv.classify_lines(tsv.read_export_lines(self.spark, path, layout))
+        return tsv.classify_lines(tsv.read_export(self.spark, path, layout))
 
     def delivered(self, layout: Layout) -> DataFrame:
         """A source with the columns it really has, plus ``_source_file``, for staging."""
@@ -120,9 +120,18 @@ class InputFolder:
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """A Parquet table as a stream of its present and future files."""
+        parent, _, name = self._path(table).rpartition("/")
+        if not name.endswith(".parquet"):
+            raise ValueError(f"Only Parquet tables can be streamed, not {parent}/{name}")
         reader = self.spark.readStream.schema(SCHEMAS[table])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream takes a folder or a pattern; as a pattern the path may also be a single file.
-        parent, _, name = self._path(table).rpartition("/")
         return reader.parquet(f"{parent}/{{{name}}}")
+
+    def _path(self, table: str) -> str:
+        path = self.locate(table)
+        if path is None:
+            where = self._exports.get(table, self._folder.path)
+            raise FileNotFoundError(f"No table {table} at {where}")
+        return path

@@ -4,6 +4,7 @@ import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Field kinds. Amounts and times stay text until they are cleaned.
 ID, INT, TEXT, AMOUNT, TIME = "bigint", "int", "text", "amount", "time"
@@ -22,6 +23,9 @@ class Layout:
     required: tuple[str, ...]
     outlier_columns: tuple[str, ...] = ()
 
+    def fields_of(self, *kinds: str) -> list[str]:
+        return [field for field, kind in self.fields.items() if kind in kinds]
+
     def stored_type(self, field: str) -> str:
         kind = self.fields[field]
         return kind if kind in (ID, INT) else "string"
@@ -176,10 +180,11 @@ def snake_cased(raw: DataFrame) -> DataFrame:
 
 def conform(raw: DataFrame, layout: Layout) -> DataFrame:
     """Exactly the layout's columns and types: extra ones dropped, missing ones null."""
-    present = set(raw.columns)
-    fields = [
-        f"try_cast({f'`{field}`' if field in present else 'NULL'} AS {layout.stored_type(field)})"
-        f" AS `{field}`"
+    found = dict(raw.dtypes)
+    repairs = {
+        field: (F.col(field) if field in found else F.lit(None)).try_cast(layout.stored_type(field))
         for field in layout.fields
-    ]
-    return raw.selectExpr(POSITION, *fields, *(name for name in LINEAGE if name in present))
+        if found.get(field) != layout.stored_type(field)
+    }
+    lineage = (name for name in LINEAGE if name in found)
+    return raw.withColumns(repairs).selectExpr(POSITION, *layout.fields, *lineage)

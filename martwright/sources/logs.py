@@ -1,6 +1,7 @@
 """Run histories and audit trails kept as JSON files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martwright.functions.parsing import utc_timestamp
 
@@ -15,21 +16,16 @@ AUDIT_LOG = (
     "entry_no bigint, logged_at timestamp_ntz, action string, entity string, record_id string, "
     "old_value string, new_value string, run_id string, status string"
 )
-
-
-def _read_json(spark: SparkSession, path: str, columns: str) -> DataFrame:
-    return spark.read.json(str(path), columns, multiLine=True, mode="FAILFAST")
+_AUDIT_FILE = (
+    "timestamp string, action string, entity string, record_id string, old_value string, "
+    "new_value string, pipeline_run_id string, status string"
+)
 
 
 def read_run_history(spark: SparkSession, path: str, columns: str = RUN_HISTORY) -> DataFrame:
     """Run records from a JSON array file, or from a folder of files with one record each."""
     records = _read_json(spark, path, columns.replace("timestamp_ntz", "string"))
-    return records.selectExpr(
-        *(
-            f"{utc_timestamp(name)} AS {name}" if name in ("start_time", "end_time") else name
-            for name in records.columns
-        )
-    )
+    return records.withColumns({name: utc_timestamp(name) for name in ("start_time", "end_time")})
 
 
 def read_audit_log(spark: SparkSession, path: str) -> DataFrame:
@@ -37,16 +33,18 @@ def read_audit_log(spark: SparkSession, path: str) -> DataFrame:
 
     The old and new records are nested objects in the file and JSON text in the result.
     """
-    entries = _read_json(
-        spark,
-        path,
-        "timestamp string, action string, entity string, record_id string, old_value string, "
-        "new_value string, pipeline_run_id string, status string",
-    )
-    return entries.selectExpr(
-        "monotonically_increasing_id() + 1 AS entry_no",
-        f"{utc_timestamp('timestamp')} AS logged_at",
-        *("action", "entity", "record_id", "old_value", "new_value"),
-        "pipeline_run_id AS run_id",
+    return _read_json(spark, path, _AUDIT_FILE).select(
+        (F.monotonically_increasing_id() + 1).alias("entry_no"),
+        utc_timestamp("timestamp").alias("logged_at"),
+        "action",
+        "entity",
+        "record_id",
+        "old_value",
+        "new_value",
+        F.col("pipeline_run_id").alias("run_id"),
         "status",
     )
+
+
+def _read_json(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    return spark.read.json(str(path), columns, multiLine=True, mode="FAILFAST")

@@ -7,7 +7,9 @@ ranges and the bulk of a table is neither read nor written.
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from martwright.functions.columns import ColumnOrName
 from martwright.session import concurrently
 from martwright.sources.store import Publication, Store
 
@@ -29,19 +31,18 @@ class IdRanges:
     def __init__(
         self,
         publication: Publication,
-        id_column: str,
+        ids: ColumnOrName,
         changes: DataFrame | None = None,
         width: int | None = None,
     ):
         if width is None:
             configured = int(publication.spark.conf.get(WIDTH_SETTING, str(DEFAULT_WIDTH)))
             width = publication.state.setdefault("id_range_width", configured)
-        number = f"pmod(coalesce({id_column}, 0) DIV {width}, {RANGE_COUNT})"
-        self._range = f"CAST({number} AS INT) AS {RANGE}"
+        self._range = F.pmod(F.floor(F.zeroifnull(ids) / width), RANGE_COUNT).cast("int")
         self._publication = publication
         self._touched = range(RANGE_COUNT)
         if changes is not None:
-            self._touched = [row[0] for row in changes.selectExpr(self._range).distinct().collect()]
+            self._touched = [row[0] for row in changes.select(self._range).distinct().collect()]
 
     def read(self, table: str) -> DataFrame:
         return self._publication.read(table, self._touched).drop(RANGE)
@@ -59,7 +60,7 @@ class IdRanges:
 
     def _partitioned(self, rows: DataFrame) -> DataFrame:
         """Unlike a repartition, the rebalance hint splits a large range over several tasks."""
-        ranged = rows.selectExpr("*", self._range)
+        ranged = rows.withColumn(RANGE, self._range)
         return ranged if len(self._touched) <= _FEW_RANGES else ranged.hint("rebalance", RANGE)
 
 

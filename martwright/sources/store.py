@@ -10,9 +10,9 @@ from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from martwright.functions import named
+from martwright.functions.columns import named, quoted
 from martwright.functions.dates import time_literal, utc_now
 from martwright.scratch import scratch_scope
 from martwright.session import apply_defaults, concurrently, literal_frame
@@ -37,6 +37,11 @@ def new_run_id() -> str:
     return uuid.uuid4().hex[:12].upper()
 
 
+def flat_name(table: str) -> str:
+    """A table's name in SQL and in a database: 'star/fact_sales' becomes 'star_fact_sales'."""
+    return table.replace("/", "_")
+
+
 @dataclass(frozen=True)
 class TableFiles:
     """Where one version of a table lies, relative to the table's folder."""
@@ -79,14 +84,19 @@ class Snapshot:
     def read(self, table: str, partitions: Collection | None = None) -> DataFrame:
         """A table, or only the given values of its partition column."""
         paths, files = self.paths(table, partitions), self.tables[table]
-        schema = ", ".join(f"`{name}` {data_type}" for name, data_type in files.columns.items())
+        schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in files.columns.items())
         if not paths:
             return literal_frame(self.spark, [], schema)
         reader = self.spark.read.format(files.format).schema(schema)
         if not files.partition_by:
             return reader.load(paths, **_READ_OPTIONS[files.format])
         rows = reader.load(paths, basePath=f"{self.store.root}/{table}")
-        return rows.selectExpr(*(f"`{name}`" for name in files.columns))
+        return rows.selectExpr(*map(quoted, files.columns))
+
+    def create_views(self) -> None:
+        """Make every table a temporary view, so that SQL sees one consistent version."""
+        for table in self.tables:
+            self.read(table).createOrReplaceTempView(flat_name(table))
 
 
 class Publication(Snapshot):
@@ -99,7 +109,7 @@ class Publication(Snapshot):
 
     def stamped(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows with this run's processing time, which is the same in all of its tables."""
-        return rows.selectExpr("*", f"{time_literal(self.started_at)} AS {column}")
+        return rows.withColumn(column, time_literal(self.started_at))
 
     def write(
         self,
@@ -107,7 +117,7 @@ class Publication(Snapshot):
         rows: DataFrame,
         partition_by: str | None = None,
         format: str = "parquet",
-        **metrics: str,
+        **metrics: Column,
     ) -> dict:
         """Replace a table. ``metrics`` are aggregates measured on the way out, without a scan."""
         observation = Observation()
@@ -132,7 +142,7 @@ class Publication(Snapshot):
         rows: DataFrame,
         partition_by: str | None = None,
         replacing: Collection = (),
-        **metrics: str,
+        **metrics: Column,
     ) -> dict:
         """Add rows, in place of the partitions in ``replacing``. Other files are left alone."""
         earlier = self.tables.get(table)
@@ -152,9 +162,11 @@ class Publication(Snapshot):
         _refuse_clashes(tables, other._base.tables, self._base.tables)
         self.tables.update(tables)
 
-    def commit(self) -> Snapshot:
+    def commit(self) -> None:
         """Publish all writes at once, on top of whatever other jobs published in the meantime."""
         tables, state = self.written(), _changed(self._base.state, self.state)
+        if not tables and not state:
+            return
         while True:
             newest = self.store.snapshot()
             _refuse_clashes(tables, self._base.tables, newest.tables)
@@ -165,7 +177,6 @@ class Publication(Snapshot):
                 break
         self.version = published.version
         self._base = Snapshot(self.store, tables=dict(self.tables), state=dict(self.state))
-        return published
 
 
 def _changed(before: dict, after: dict) -> dict:

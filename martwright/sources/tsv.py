@@ -4,20 +4,24 @@ Files are read as plain lines rather than as CSV: every tab separates fields, qu
 characters, and a line with too many fields has to be told apart from a short one.
 """
 
-from collections.abc import Callable
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martwright.functions import named
+from martwright.functions.columns import any_of
 from martwright.functions.parsing import integer
+from martwright.functions.text import empty_as_null
 from martwright.sources.files import Folder
 from martwright.sources.layouts import ID, INT, LAYOUTS, POSITION, Layout
 
 BLANK, REJECTED, STAGED = "blank", "rejected", "staged"
 TOO_MANY_FIELDS = "TOO_MANY_FIELDS"
 
-_SPLIT = ["file_name", "_start", "_length", "_task"]
+_SPLIT = ["file_name", "_start", "_task"]
+
+# A dropped file lies in a folder named for its day and starts with the name of its source.
+_DROPPED_FILE = rf"/(([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/({'|'.join(LAYOUTS)}|[^/.]*)[^/]*)$"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -28,29 +32,39 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     if not Folder(spark, path).exists():
         raise FileNotFoundError(f"Source path does not exist: {path}")
-    lines = spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True).select(
-        *named(
-            line=r"if(endswith(value, '\r'), left(value, length(value) - 1), value)",
-            file_name="_metadata.file_path",
-            _start="_metadata.file_block_start",
-            _length="_metadata.file_block_length",
-            _task="spark_partition_id()",
-            _row="monotonically_increasing_id()",
-        )
+    lines = spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True).selectExpr(
+        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS _start",
+        "spark_partition_id() AS _task",
+        "monotonically_increasing_id() AS _row",
     )
-    splits = lines.groupBy(_SPLIT).agg(*named(lines="count(*)", last_row="max(_row)"))
+    splits = lines.groupBy(_SPLIT).agg(F.count("*").alias("lines"), F.max("_row").alias("last_row"))
     lines_so_far = F.sum("lines").over(Window.orderBy("file_name", "_start"))
     shifts = splits.select(*_SPLIT, (lines_so_far - F.col("last_row")).alias("_shift"))
-    shift = "coalesce(_shift, raise_error('The files changed while they were being read'))"
+    shift = F.coalesce("_shift", F.raise_error("The files changed while they were being read"))
     # One row per input split: no larger than the list of splits that Spark plans the scan with.
-    return lines.join(F.broadcast(shifts), _SPLIT, "left").selectExpr(
-        f"_row + {shift} AS {POSITION}", "file_name", "line"
+    return lines.join(F.broadcast(shifts), _SPLIT, "left").select(
+        (F.col("_row") + shift).alias(POSITION), "file_name", "line"
     )
 
 
-def read_export_lines(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+def read_export(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """The lines of one source's file or folder, with their ``source_name``."""
-    return read_lines(spark, path).selectExpr("*", f"'{layout.name}' AS source_name")
+    return read_lines(spark, path).withColumn("source_name", F.lit(layout.name))
+
+
+def read_drops(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of files such as ``2025-07-07/product_00.tsv``, with their drop and source."""
+    file_name, day, source = (F.regexp_extract("file_name", _DROPPED_FILE, n) for n in (1, 2, 3))
+    lines = read_lines(spark, path).select(
+        POSITION,
+        day.try_cast("date").alias("drop_date"),
+        source.alias("source_name"),
+        file_name.alias("file_name"),
+        "line",
+    )
+    return lines.where("drop_date IS NOT NULL")
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -59,51 +73,63 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     Adds ``fields``, ``field_count``, ``expected_fields``, ``keyless`` and ``outcome``. Empty lines
     are blank, lines with too many fields are rejected, and all others are staged.
     """
+    shape, verdict = _classification()
+    return lines.where(F.col("source_name").isin(*LAYOUTS)).withColumns(shape).withColumns(verdict)
 
-    def per_source(value: Callable[[Layout], object]) -> str:
-        cases = " ".join(f"WHEN '{name}' THEN {value(layout)}" for name, layout in LAYOUTS.items())
-        return f"CASE source_name {cases} END"
 
-    def keyless(layout: Layout) -> str:
-        return " OR ".join(f"{integer(_field(layout, key))} IS NULL" for key in layout.key)
+def raw_rows(classified: DataFrame, layout: Layout, *keep: str) -> DataFrame:
+    """One source's staged lines as raw rows, followed by the ``keep`` columns.
 
-    # Tabs are counted without splitting, so that a filter on the outcome stays cheap.
-    shape = named(
-        fields=r"split(line, '\t', -1)",
-        field_count=r"octet_length(line) - octet_length(replace(line, '\t')) + 1",
-        expected_fields=per_source(lambda layout: len(layout.fields)),
-    )
-    verdict = named(
-        keyless=per_source(keyless),
-        outcome=f"CASE WHEN line = '' THEN '{BLANK}' WHEN field_count > expected_fields "
-        f"THEN '{REJECTED}' ELSE '{STAGED}' END",
+    Empty fields are null, and all whole numbers are read as bigint.
+    """
+    staged = classified.where((F.col("source_name") == layout.name) & has_outcome(STAGED))
+    source_file = F.col("file_name").alias("_source_file")
+    return staged.select(POSITION, *_raw_fields(layout), source_file, *keep)
+
+
+def rejected_lines(classified: DataFrame, *keep: str) -> DataFrame:
+    """The lines that could not be staged, with their file and the reason."""
+    return classified.where(has_outcome(REJECTED)).select(
+        POSITION, "source_name", "file_name", "line", F.lit(TOO_MANY_FIELDS).alias("reason"), *keep
     )
-    known = lines.where(F.col("source_name").isin(*LAYOUTS))
-    return known.select("*", *shape).select("*", *verdict)
 
 
-def _field(layout: Layout, field: str) -> str:
-    """One field of a classified line; null if the line ends before it."""
-    return f"get(fields, {list(layout.fields).index(field)})"
+def has_outcome(outcome: str) -> Column:
+    return F.col("outcome") == outcome
 
 
-def raw_rows(classified: DataFrame, layout: Layout, *keep: str) -> DataFrame:
-    """One source's staged lines as raw rows, followed by the ``keep`` columns.
+def _field(layout: Layout, field: str) -> Column:
+    """One field of a classified line; null if the line ends before it."""
+    return F.get("fields", list(layout.fields).index(field))
 
-    Empty fields are null, and all whole numbers are read as bigint.
-    """
 
-    def value(field: str, kind: str) -> str:
-        text = _field(layout, field)
-        return integer(text) if kind in (ID, INT) else f"nullif({text}, '')"
+@cache
+def _raw_fields(layout: Layout) -> list[Column]:
+    return [
+        (integer if kind in (ID, INT) else empty_as_null)(_field(layout, field)).alias(field)
+        for field, kind in layout.fields.items()
+    ]
 
-    fields = [f"{value(field, kind)} AS `{field}`" for field, kind in layout.fields.items()]
-    staged = classified.where(f"source_name = '{layout.name}' AND outcome = '{STAGED}'")
-    return staged.selectExpr(POSITION, *fields, "file_name AS _source_file", *keep)
 
+@cache
+def _classification() -> tuple[dict[str, Column], dict[str, Column]]:
+    """The columns that describe a line, and those that judge it by that description."""
+    widths, lacks_key = [], []
+    for name, layout in LAYOUTS.items():
+        of_source = F.col("source_name") == name
+        widths.append(F.when(of_source, len(layout.fields)))
+        lacks_key += [of_source & integer(_field(layout, key)).isNull() for key in layout.key]
 
-def rejected_lines(classified: DataFrame, *keep: str) -> DataFrame:
-    """The lines that could not be staged, with their file and the reason."""
-    return classified.where(f"outcome = '{REJECTED}'").selectExpr(
-        POSITION, "source_name", "file_name", "line", f"'{TOO_MANY_FIELDS}' AS reason", *keep
+    # Tabs are counted without splitting, so that a filter on the outcome stays cheap.
+    tabs = F.octet_length("line") - F.octet_length(F.replace("line", F.lit("\t")))
+    shape = {
+        "fields": F.split("line", "\t"),
+        "field_count": tabs + 1,
+        "expected_fields": F.coalesce(*widths),
+    }
+    outcome = (
+        F.when(F.col("line") == "", BLANK)
+        .when(F.col("field_count") > F.col("expected_fields"), REJECTED)
+        .otherwise(STAGED)
     )
+    return shape, {"keyless": any_of(lacks_key), "outcome": outcome}

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from martwright.operators.joins import lookup
 from martwright.operators.keys import first_rows
 from martwright.plans import requests
-from martwright.plans.requests import CUSTOMERS
+from martwright.plans.forms import CUSTOMERS
 from martwright.scratch import materialize
 from martwright.sources import ranges
 from martwright.sources.layouts import CUSTOMER, POSITION
@@ -24,7 +24,7 @@ _ID = "customer_id"
 
 
 def _replay_named(publication: Publication, batch: DataFrame) -> None:
-    arrived = batch.where(f"{_ID} IS NOT NULL")
+    arrived = batch.dropna(subset=_ID)
     touched = ranges.IdRanges(publication, _ID, arrived)
     touched.append(_REQUESTS, arrived)
     named = arrived.select(_ID).distinct()
@@ -50,12 +50,9 @@ def customer_edits(
     Customers and orders are read once, when the stream first starts.
     """
     customers = first_rows(raw_customers, CUSTOMER.key, POSITION)
-    buyers = raw_headers.where(f"{_ID} IS NOT NULL").selectExpr(_ID, "true AS has_orders")
-    tables = {
-        _ORIGINALS: customers.join(buyers.distinct(), _ID, "full"),
-        CURRENT: _shown(customers.selectExpr("*", "NULL AS edited_at")),
-    }
-    ranges.seed(store, _ID, tables)
+    buyers = raw_headers.dropna(subset=_ID).selectExpr(_ID, "true AS has_orders")
+    originals = customers.join(buyers.distinct(), _ID, "full")
+    ranges.seed(store, _ID, {_ORIGINALS: originals, CURRENT: _shown(customers)})
     return StreamJob("customer_edits", store, submitted, _replay_named)
 
 

@@ -1,8 +1,8 @@
 """Staging the lines of source files as they land."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from martwright.functions import named
 from martwright.jobs import staging
 from martwright.session import concurrently
 from martwright.sources.layouts import LAYOUTS
@@ -29,8 +29,8 @@ def landing_ingest(store: Store, lines: DataFrame) -> StreamJob:
 
 def drop_counts(snapshot: Snapshot) -> DataFrame:
     """What became of the lines of each drop and source."""
-    sums = {name: f"sum({name})" for name in ("staged_rows", "rejected_lines", "blank_lines")}
+    sums = (F.sum(name).alias(name) for name in ("staged_rows", "rejected_lines", "blank_lines"))
     files = snapshot.read(landed_table(staging.FILE_COUNTS))
     return files.groupBy("drop_date", "source_name").agg(
-        *named(file_count="count(DISTINCT file_name)", **sums)
+        F.count_distinct("file_name").alias("file_count"), *sums
     )

@@ -1,9 +1,9 @@
 """Daily counts of log lines, warnings, errors and started runs."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from martwright.functions import named
-from martwright.plans.runs import log_entries
+from martwright.plans.runs import daily_log_counts, log_entries
 from martwright.sources.ranges import RANGE, IdRanges
 from martwright.sources.store import Publication, Snapshot, Store
 from martwright.streaming.job import StreamJob
@@ -16,16 +16,10 @@ _DAYS_PER_RANGE = 16
 
 def _count_lines(publication: Publication, batch: DataFrame) -> None:
     """Equal lines bear the same day, so repeats are looked for only around the batch's days."""
-    touched = IdRanges(publication, "unix_date(log_day)", batch, width=_DAYS_PER_RANGE)
+    touched = IdRanges(publication, F.unix_date("log_day"), batch, width=_DAYS_PER_RANGE)
     seen = touched.read_or_empty(_SEEN, batch).select("digest")
     touched.append(_SEEN, batch.distinct().join(seen, "digest", "left_anti"))
-    counts = named(
-        line_count="count(*)",
-        warning_lines="count_if(level = 'WARNING')",
-        error_lines="count_if(level = 'ERROR')",
-        runs_started="count_if(starts_run)",
-    )
-    touched.replace(DAILY_COUNTS, touched.read(_SEEN).groupBy("log_day").agg(*counts))
+    touched.replace(DAILY_COUNTS, daily_log_counts(touched.read(_SEEN)))
 
 
 def log_monitor(store: Store, log: DataFrame) -> StreamJob:

@@ -5,18 +5,17 @@ job merges a batch with the first rows that it has stored, and takes back what a
 contributed.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from martwright.functions import all_present, named
+from martwright.functions.columns import all_present
 from martwright.functions.numbers import double, total
 from martwright.functions.parsing import amount
 from martwright.operators.joins import stacked
 from martwright.operators.keys import first_rows
-from martwright.plans import sales
+from martwright.plans import sales, validation
 from martwright.plans.cleaning import typed
-from martwright.plans.validation import DUPLICATES, INVALID, VALID, key_summary, with_zone
+from martwright.plans.validation import DUPLICATES, INVALID, VALID
 from martwright.scratch import materialize
 from martwright.session import concurrently
 from martwright.sources.layouts import ORDER_DETAIL, ORDER_HEADER, POSITION, Layout
@@ -32,30 +31,6 @@ _COUNTED_ORDERS = "streamed/daily_sales_orders"
 _SALES_SIDES = {ORDER_HEADER: sales.ORDER_FIELDS, ORDER_DETAIL: sales.LINE_FIELDS}
 
 
-def _keep_first(touched: IdRanges, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Merge rows into a table of first rows, and return the touched ranges as they are then."""
-    candidates = touched.read_or_empty(table, rows).unionByName(rows)
-    touched.replace(table, first_rows(candidates, key, POSITION))
-    return touched.read(table)
-
-
-def _route_details(publication: Publication, batch: DataFrame) -> None:
-    keyed = batch.where(all_present(ORDER_DETAIL.key))
-    touched = IdRanges(publication, "sales_order_id", keyed)
-    candidates = touched.read_or_empty(DETAIL_ZONES[VALID], batch).unionByName(batch)
-    repeated = materialize(key_summary(candidates, ORDER_DETAIL).where("copies > 1"))
-    routed = with_zone(candidates, ORDER_DETAIL, repeated)
-
-    def write(zone: str) -> None:
-        rows = routed.where(f"zone = '{zone}'")
-        if zone == VALID:
-            touched.replace(DETAIL_ZONES[zone], rows.select(batch.columns))
-        else:
-            publication.append(DETAIL_ZONES[zone], rows.select(*batch.columns, "reason"))
-
-    concurrently(publication.spark, write, DETAIL_ZONES)
-
-
 def detail_validation(store: Store, raw_details: DataFrame) -> StreamJob:
     """Send raw order lines to the valid, duplicates and invalid zones."""
     return StreamJob("detail_validation", store, raw_details, _route_details)
@@ -64,68 +39,95 @@ def detail_validation(store: Store, raw_details: DataFrame) -> StreamJob:
 def validation_counts(snapshot: Snapshot) -> DataFrame:
     """Per order id, null included: how its rows were routed, and the sales of the valid ones."""
     rows = stacked(
-        snapshot.read(table).selectExpr("sales_order_id", "line_total", f"'{zone}' AS zone")
+        snapshot.read(table).select("sales_order_id", "line_total", F.lit(zone).alias("zone"))
         for zone, table in DETAIL_ZONES.items()
     )
+    zone = F.col("zone")
     return rows.groupBy("sales_order_id").agg(
-        *named(
-            received_rows="count(*)",
-            valid_rows=f"count_if(zone = '{VALID}')",
-            duplicate_rows=f"count_if(zone = '{DUPLICATES}')",
-            invalid_rows=f"count_if(zone = '{INVALID}')",
-            valid_sales=double(total(f"if(zone = '{VALID}', {amount('line_total')}, NULL)")),
-        )
+        F.count("*").alias("received_rows"),
+        F.count_if(zone == VALID).alias("valid_rows"),
+        F.count_if(zone == DUPLICATES).alias("duplicate_rows"),
+        F.count_if(zone == INVALID).alias("invalid_rows"),
+        double(total(F.when(zone == VALID, amount("line_total")))).alias("valid_sales"),
     )
 
 
+def sales_join(store: Store, raw_headers: DataFrame, raw_details: DataFrame) -> StreamJob:
+    """Join two streams into sales lines. Each side waits in its own table for the other."""
+    both = stacked(
+        rows.select(POSITION, *_SALES_SIDES[layout], F.lit(layout.name).alias("side"))
+        for layout, rows in ((ORDER_HEADER, raw_headers), (ORDER_DETAIL, raw_details))
+    )
+    return StreamJob("sales_join", store, both, _join_sides)
+
+
+def daily_sales(store: Store, raw_headers: DataFrame) -> StreamJob:
+    """Keep orders and revenue per day and territory, adjusting them by each batch's difference."""
+    fields = ("sales_order_id", "order_date", "territory_id", "online_order_flag", "total_due")
+    return StreamJob("daily_sales", store, raw_headers.select(POSITION, *fields), _update_days)
+
+
+def _route_details(publication: Publication, batch: DataFrame) -> None:
+    touched = IdRanges(publication, "sales_order_id", batch.where(all_present(ORDER_DETAIL.key)))
+    candidates = touched.read_or_empty(DETAIL_ZONES[VALID], batch).unionByName(batch)
+    keys = validation.key_summary(candidates, ORDER_DETAIL)
+    repeated = materialize(validation.repeated_keys(keys, ORDER_DETAIL))
+    routed = validation.with_zone(candidates, ORDER_DETAIL, repeated)
+
+    def write(zone: str) -> None:
+        rows = routed.where(F.col("zone") == zone)
+        if zone == VALID:
+            touched.replace(DETAIL_ZONES[zone], rows.select(batch.columns))
+        else:
+            publication.append(DETAIL_ZONES[zone], rows.select(*batch.columns, "reason"))
+
+    concurrently(publication.spark, write, DETAIL_ZONES)
+
+
 def _join_sides(publication: Publication, batch: DataFrame) -> None:
     touched = IdRanges(publication, "sales_order_id", batch)
 
     def first_of(layout: Layout) -> DataFrame:
-        arrived = batch.where(f"side = '{layout.name}'").select(POSITION, *_SALES_SIDES[layout])
-        return _keep_first(touched, f"{SALES}_{layout.name}", typed(arrived, layout), layout.key)
+        arrived = batch.where(F.col("side") == layout.name).select(POSITION, *_SALES_SIDES[layout])
+        return _keep_first(touched, f"{SALES}_{layout.name}", typed(arrived, layout), layout)
 
     sides = concurrently(publication.spark, first_of, _SALES_SIDES)
     touched.replace(SALES, sales.sales_lines(sides[ORDER_HEADER], sides[ORDER_DETAIL]))
 
 
-def sales_join(store: Store, raw_headers: DataFrame, raw_details: DataFrame) -> StreamJob:
-    """Join two streams into sales lines. Each side waits in its own table for the other."""
-    both = stacked(
-        rows.selectExpr(POSITION, *_SALES_SIDES[layout], f"'{layout.name}' AS side")
-        for layout, rows in ((ORDER_HEADER, raw_headers), (ORDER_DETAIL, raw_details))
+def _update_days(publication: Publication, batch: DataFrame) -> None:
+    arrived = typed(batch, ORDER_HEADER)
+    touched = IdRanges(publication, "sales_order_id", batch)
+    counted_before = touched.read_or_empty(_COUNTED_ORDERS, arrived)
+    counted_now = _keep_first(touched, _COUNTED_ORDERS, arrived, ORDER_HEADER)
+    parts = [_contributions(counted_now, 1), _contributions(counted_before, -1)]
+    if DAILY_SALES in publication:
+        parts.append(publication.read(DAILY_SALES))
+    totals = (
+        stacked(parts)
+        .groupBy("order_day", "territory_id")
+        .agg(
+            F.sum("order_count").alias("order_count"),
+            total("online_orders").alias("online_orders"),
+            total("total_due").cast("decimal(38,4)").alias("total_due"),
+        )
     )
-    return StreamJob("sales_join", store, both, _join_sides)
+    publication.write(DAILY_SALES, totals.where("order_count > 0"))
 
 
 def _contributions(orders: DataFrame, sign: int) -> DataFrame:
-    return sales.dated(orders).selectExpr(
+    """What each order adds to the totals of its day, or with a sign of -1 takes from them."""
+    return sales.dated(orders).select(
         "order_day",
         "territory_id",
-        f"{sign}L AS order_count",
-        f"if(online_order_flag = 1, {sign}L, 0) AS online_orders",
-        f"{sign} * total_due AS total_due",
+        F.lit(sign).alias("order_count"),
+        F.when(F.col("online_order_flag") == 1, sign).alias("online_orders"),
+        (F.col("total_due") * sign).alias("total_due"),
     )
 
 
-def _update_days(publication: Publication, batch: DataFrame) -> None:
-    arrived = typed(batch, ORDER_HEADER)
-    touched = IdRanges(publication, "sales_order_id", batch)
-    changes = [
-        _contributions(touched.read_or_empty(_COUNTED_ORDERS, arrived), -1),
-        _contributions(_keep_first(touched, _COUNTED_ORDERS, arrived, ORDER_HEADER.key), 1),
-    ]
-    so_far = [publication.read(DAILY_SALES)] if DAILY_SALES in publication else []
-    sums = named(
-        order_count="sum(order_count)",
-        online_orders="sum(online_orders)",
-        total_due=f"CAST({total('total_due')} AS DECIMAL(38,4))",
-    )
-    totals = stacked([*so_far, *changes]).groupBy("order_day", "territory_id").agg(*sums)
-    publication.write(DAILY_SALES, totals.where("order_count > 0"))
-
-
-def daily_sales(store: Store, raw_headers: DataFrame) -> StreamJob:
-    """Keep orders and revenue per day and territory, adjusting them by each batch's difference."""
-    fields = ("sales_order_id", "order_date", "territory_id", "online_order_flag", "total_due")
-    return StreamJob("daily_sales", store, raw_headers.select(POSITION, *fields), _update_days)
+def _keep_first(touched: IdRanges, table: str, rows: DataFrame, layout: Layout) -> DataFrame:
+    """Merge rows into a table of first rows, and return the touched ranges as they are then."""
+    candidates = touched.read_or_empty(table, rows).unionByName(rows)
+    touched.replace(table, first_rows(candidates, layout.key, POSITION))
+    return touched.read(table)

@@ -1,6 +1,7 @@
 """A product table kept current from a stream of export rows."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martwright.operators.keys import first_rows
 from martwright.plans.cleaning import PUBLISHED_PRODUCT, standardised
@@ -11,30 +12,25 @@ from martwright.streaming.job import StreamJob
 
 PRODUCTS = "streamed/product"
 
-# The latest modification wins; on a tie the snapshot, which has no position, then the first line.
-_PRECEDENCE = (
-    f"struct(timestampdiff(MICROSECOND, modified_date, TIMESTAMP_NTZ'1970-01-01'), {POSITION})"
-)
-
-
-def _upsert(publication: Publication, batch: DataFrame) -> None:
-    arrived = (
-        standardised(batch, PRODUCT)
-        .where("modified_date IS NOT NULL")
-        .selectExpr(*PUBLISHED_PRODUCT, POSITION)
-    )
-    touched = ranges.IdRanges(publication, "product_id", batch)
-    candidates = touched.read(PRODUCTS).unionByName(arrived)
-    touched.replace(PRODUCTS, first_rows(candidates, PRODUCT.key, _PRECEDENCE))
-
 
 def product_upsert(store: Store, raw_products: DataFrame, snapshot: DataFrame) -> StreamJob:
     """Upsert raw product rows into a table that starts as ``snapshot``."""
-    stored = snapshot.selectExpr(*PUBLISHED_PRODUCT, f"CAST(NULL AS BIGINT) AS {POSITION}")
+    stored = snapshot.select(*PUBLISHED_PRODUCT, F.lit(None).cast("bigint").alias(POSITION))
     ranges.seed(store, "product_id", {PRODUCTS: stored})
-    return StreamJob("product_upsert", store, raw_products, _upsert)
+    rows = standardised(raw_products, PRODUCT).select(*PUBLISHED_PRODUCT, POSITION)
+    return StreamJob("product_upsert", store, rows, _upsert)
 
 
 def current_products(snapshot: Snapshot) -> DataFrame:
-    origin = f"if({POSITION} IS NULL, 'snapshot', 'stream') AS origin"
-    return snapshot.read(PRODUCTS).selectExpr(*PUBLISHED_PRODUCT, origin)
+    """The product table, with the ``origin`` of each row."""
+    origin = F.when(F.isnull(POSITION), "snapshot").otherwise("stream")
+    return snapshot.read(PRODUCTS).select(*PUBLISHED_PRODUCT, origin.alias("origin"))
+
+
+def _upsert(publication: Publication, batch: DataFrame) -> None:
+    """The latest change wins; on a tie the snapshot, which has no position, then the first line."""
+    arrived = batch.dropna(subset=["product_id", "modified_date"])
+    touched = ranges.IdRanges(publication, "product_id", arrived)
+    candidates = touched.read(PRODUCTS).unionByName(arrived)
+    precedence = F.desc("modified_date"), F.asc_nulls_first(POSITION)
+    touched.replace(PRODUCTS, first_rows(candidates, PRODUCT.key, *precedence))

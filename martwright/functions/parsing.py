@@ -1,8 +1,8 @@
 """Strict readers for amounts, integers, times and JSON objects held as text.
 
 Every reader gives null for text it does not accept and never fails a job. Spark's casts are
-more lenient than the exports allow (they take '2024-1-5', or digits of other scripts), so one
-pattern both checks the spelling and strips surrounding white space before the cast.
+more lenient than the exports allow (they take '2024-1-5', or digits of other scripts) and slow
+to refuse a value, so a pattern checks the spelling first.
 """
 
 from datetime import datetime
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.columns import ColumnOrName, as_column
 from martwright.functions.dates import time_literal
+from martwright.functions.text import trimmed
 
 AMOUNT_TYPE = "decimal(18,4)"
 
@@ -24,7 +25,11 @@ _ZONE_SUFFIX = r"(Z|UTC|[+-][0-9]{2}:[0-9]{2})\z"
 
 
 def _read(text: ColumnOrName, pattern: str, data_type: str) -> Column:
-    return F.regexp_extract(text, rf"^{_PADDING}({pattern}){_PADDING}\z", 1).try_cast(data_type)
+    """Most values need no trimming, so that case is tried first."""
+    text = as_column(text)
+    is_bare = text.rlike(rf"^{pattern}\z")
+    is_padded = text.rlike(rf"^{_PADDING}{pattern}{_PADDING}\z")
+    return F.when(is_bare, text).when(is_padded, trimmed(text)).try_cast(data_type)
 
 
 def amount(text: ColumnOrName) -> Column:

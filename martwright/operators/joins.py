@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 def lookup(
     rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join many rows to a table with one row per integer key.
+    """Join many rows to a table with one row per key.
 
     There is no broadcast hint: Spark broadcasts the dimension if it measures it to be small, and
     otherwise splits hot keys over several tasks. It only splits a join whose two sides come
-    straight from a shuffle, which a dimension just grouped by the same key does not. Adding 0
-    to the key hides that partitioning and so keeps the join splittable.
+    straight from a shuffle, which a dimension just grouped by the same key does not. Passing the
+    key through ``greatest(key, key)`` hides that partitioning and so keeps the join splittable.
     """
     key = [on] if isinstance(on, str) else list(on)
-    return rows.join(dimension.withColumns({name: F.col(name) + 0 for name in key}), key, how)
+    unpartitioned = dimension.withColumns({name: F.greatest(name, name) for name in key})
+    return rows.join(unpartitioned, key, how)
 
 
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:

@@ -15,8 +15,13 @@ from pyspark.util import inheritable_thread_target
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
-# Lets adaptive execution split a hot join key even when the next step groups by that key.
-RUNTIME_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+RUNTIME_DEFAULTS = {
+    # Lets adaptive execution split a hot join key even when the next step groups by that key.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The rows of a hot key compress well, so their partition is slow long before it looks large.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+}
 
 STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",

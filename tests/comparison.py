@@ -6,6 +6,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from martwright.queries.equivalents import standalone_sql
 from martwright.sources.inputs import SCHEMAS
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
@@ -27,14 +28,24 @@ def _same(left, right) -> bool:
     return left == right
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> None:
-    """The same columns, types and rows as ``sql`` gives over the tables in ``folder``."""
-    connection = duckdb.connect()
+def _connect(folder: str) -> duckdb.DuckDBPyConnection:
+    connection = duckdb.connect(config={"threads": 2})
     for table in SCHEMAS:
         path = Path(folder, f"{table}.parquet")
         if path.exists():
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+    return connection
+
+
+def sql_rows(body: str, folder: str) -> list[tuple]:
+    """The rows of a statement that may use the shared views, over the tables in ``folder``."""
+    return _connect(folder).execute(standalone_sql(body)).fetchall()
+
+
+def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
+    """The same columns, types and rows as ``sql`` gives over the tables in ``folder``."""
+    connection = _connect(folder)
     described = connection.execute(f"DESCRIBE {sql}").fetchall()
     types = [(name, _SPARK_TYPES.get(kind.lower(), kind.lower())) for name, kind, *_ in described]
     assert result.dtypes == types

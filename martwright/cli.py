@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.jobs import database, recovery, staging
 from martwright.jobs.mart import Mart, Run
 from martwright.jobs.refresh import Gate, Refresh
-from martwright.plans import rules, runs
+from martwright.plans import rules
 from martwright.queries.index import all_queries
 from martwright.session import build_session
 from martwright.sources.inputs import InputFolder
@@ -72,11 +72,6 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
     return _deliver(staging.ingest_files(Mart(spark, options.mart), dict(options.export)), options)
 
 
-def _history(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Show a mart's last runs."""
-    return _deliver(runs.most_recent(Mart(spark, options.mart).history(), options.show), options)
-
-
 def _show(spark: SparkSession, options: argparse.Namespace) -> int:
     """Show a published table, or list the tables of a mart with their folders."""
     snapshot = Mart(spark, options.mart).snapshot(options.version)
@@ -94,6 +89,14 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
     return _deliver(spark.sql(options.statement), options)
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Rewrite tables that streams or incremental loads have appended to into few files."""
+    with Mart(spark, options.mart).publishing() as publication:
+        for table in options.table:
+            publication.compact(table)
+    return 0
+
+
 def _parameters(query: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(query).parameters.values())[2:]
 
@@ -147,9 +150,9 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--resume", action="store_true", help="carry on with a stopped run")
     job(_replay, mart).add_argument("run_id")
     job(_ingest, mart, result).add_argument("export", nargs="+", **export)
-    job(_history, mart, result)
     job(_show, mart, version, result).add_argument("table", nargs="?")
     job(_sql, mart, version, result).add_argument("statement")
+    job(_compact, mart).add_argument("table", nargs="+")
 
     names = job(_run).add_subparsers(dest="query", required=True, metavar="QUERY")
     for name, query in all_queries().items():

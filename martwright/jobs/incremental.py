@@ -89,19 +89,18 @@ def extract_sales(
     return publication
 
 
-def write_changes(publication: Publication, products: DataFrame, published: DataFrame) -> DataFrame:
+def write_changes(publication: Publication, changes: DataFrame) -> dict[str, int]:
     """Write every product's change status, and keep the count of each in the state."""
     counts = {status: F.count_if(F.col("cdc_status") == status) for status in STATUSES}
-    changes = product_changes(products, published)
     publication.state[PRODUCT_CHANGES] = publication.write(PRODUCT_CHANGES, changes, **counts)
-    return publication.read(PRODUCT_CHANGES)
+    return publication.state[PRODUCT_CHANGES]
 
 
 def merge_products(store: Store, products: DataFrame) -> Publication:
     """Insert, update and delete, so that the product table holds exactly the cleaned products."""
     with store.publishing() as publication:
-        changes = write_changes(publication, products, publication.read(PRODUCT_TABLE))
-        status = F.col("cdc_status")
+        write_changes(publication, product_changes(products, publication.read(PRODUCT_TABLE)))
+        changes, status = publication.read(PRODUCT_CHANGES), F.col("cdc_status")
         merged = _marked(changes.where(status != DELETED), status, publication.run_id)
         ranges.IdRanges(publication, "product_id").replace(PRODUCT_TABLE, merged)
     return publication

@@ -14,8 +14,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from martwright.functions.columns import ColumnOrName, literal_array
+from martwright.functions.columns import ColumnOrName
 from martwright.scratch import materialize
+from martwright.session import literal_frame
 
 Order = Sequence[ColumnOrName]
 
@@ -78,11 +79,12 @@ class SortedRows:
 
     def with_position(self, name: str) -> "SortedRows":
         """Number all rows from 1 without gaps. Only one count per block leaves the cluster."""
-        sizes = dict(self._rows.groupBy("_block").count().collect())
-        blocks = range(max(sizes, default=0) + 1)
-        starts = accumulate((sizes.get(block, 0) for block in blocks), initial=1)
-        block_start = F.get(literal_array(starts, "bigint"), "_block")
-        return self.with_columns(**{name: block_start + F.col("_row") % (1 << _BLOCK_SHIFT)})
+        sizes = dict(sorted(self._rows.groupBy("_block").count().collect()))
+        firsts = zip(sizes, accumulate(sizes.values(), initial=1))
+        starts = literal_frame(self._rows.sparkSession, firsts, "_block int, _start bigint")
+        position = F.col("_start") + F.col("_row") % (1 << _BLOCK_SHIFT)
+        numbered = self._rows.join(F.broadcast(starts), "_block").withColumn(name, position)
+        return SortedRows(numbered.drop("_start"))
 
     def with_previous(self, **values: Column) -> "SortedRows":
         """For each column, its last non-null value on the key's earlier rows."""

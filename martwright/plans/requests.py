@@ -178,7 +178,7 @@ def _timeline(
     """The requests of each id in order. A stored record leads them, as an add without a time."""
     faults = F.when(is_action(ADD, EDIT), failed_fields(entity.rules()))
     sent = {f"sent_{field}": F.isnotnull(field) for field in entity.optional_fields}
-    steps = requests.select(
+    steps = requests.distinct().select(
         entity.id,
         "request_id",
         "submitted_at",
@@ -186,7 +186,7 @@ def _timeline(
         *named(failed_fields=faults, **sent, **_form_values(entity)),
     )
     used = users.selectExpr(entity.id, "true AS is_used").distinct()
-    steps = lookup(steps.distinct(), used, entity.id, "left")
+    steps = lookup(steps, used, entity.id, "left")
 
     requested = lookup(records, requests.select(entity.id).distinct(), entity.id, "left_semi")
     stored = first_rows(requested, [entity.id], POSITION).withColumn("action", F.lit(ADD))

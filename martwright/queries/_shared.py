@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.jobs.mart import Mart
+from martwright.jobs.trail import AUDIT_TRAIL
 from martwright.plans.cleaning import Records, cleaned
 from martwright.scratch import scratch_path
-from martwright.session import concurrently
 from martwright.sources.inputs import InputFolder
 from martwright.sources.layouts import LAYOUTS, ORDER_DETAIL, ORDER_HEADER, Layout
 
@@ -14,12 +14,27 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return InputFolder(spark, folder).read(name)
 
 
+def audit_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """The audit trail of a mart, or the ``audit_log`` table of an input folder."""
+    published = Mart(spark, folder).snapshot()
+    if AUDIT_TRAIL in published:
+        return published.read(AUDIT_TRAIL)
+    return table(spark, folder, "audit_log")
+
+
+def run_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The history of a mart, or the ``run_history`` table of an input folder."""
+    mart = Mart(spark, folder)
+    return mart.history() if mart.last_run() else table(spark, folder, "run_history")
+
+
 def clean_source(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
     return cleaned(InputFolder(spark, folder).source(layout), layout)
 
 
 def clean_sources(spark: SparkSession, folder: str, *layouts: Layout) -> list[DataFrame]:
-    return [*concurrently(spark, lambda one: clean_source(spark, folder, one), layouts).values()]
+    inputs = InputFolder(spark, folder)
+    return [cleaned(inputs.source(layout), layout) for layout in layouts]
 
 
 def clean_orders(spark: SparkSession, folder: str) -> list[DataFrame]:

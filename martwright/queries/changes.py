@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.jobs import corrections, incremental
-from martwright.plans import increments, sales
+from martwright.plans import catalog, increments, sales
 from martwright.plans.cleaning import PUBLISHED_PRODUCT
 from martwright.queries._shared import clean_orders, clean_source, open_mart, table
 from martwright.sources.inputs import InputFolder
@@ -55,15 +55,19 @@ def incremental_savings(
     return of_products.unionByName(increments.line_savings(headers, details, orders_since))
 
 
-def product_cdc_report(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def product_cdc_report(
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    compared: tuple[str, ...] = catalog.COMPARED_FIELDS,
+) -> DataFrame:
     """Classify every product as NEW, UPDATED, DELETED or UNCHANGED against the snapshot."""
     products = clean_source(spark, folder, PRODUCT)
-    snapshot = table(spark, folder, "product_snapshot")
+    changes = catalog.product_changes(products, table(spark, folder, "product_snapshot"), compared)
     with open_mart(spark, target).publishing() as publication:
-        changes = incremental.write_changes(publication, products, snapshot)
-    counts = publication.state[incremental.PRODUCT_CHANGES].items()
+        counts = incremental.write_changes(publication, changes).items()
     count = F.coalesce(*(F.when(F.col("cdc_status") == status, count) for status, count in counts))
-    return changes.select(
+    return publication.read(incremental.PRODUCT_CHANGES).select(
         "product_id", "cdc_status", "changed_columns", count.cast("bigint").alias("status_count")
     )
 

@@ -1,4 +1,7 @@
-"""Maintaining products and customers by hand: search, requests and their audit trail."""
+"""Maintaining products and customers by hand: search, requests and their audit trail.
+
+The reports on the audit trail also take a mart as their ``folder``, and then read its own trail.
+"""
 
 from datetime import datetime
 
@@ -11,7 +14,7 @@ from martwright.operators.joins import stacked
 from martwright.operators.ordering import page_of
 from martwright.plans import audit, forms
 from martwright.plans.forms import CUSTOMERS, PRODUCTS, Entity
-from martwright.queries._shared import open_mart, table
+from martwright.queries._shared import audit_entries, open_mart, table
 from martwright.sources.inputs import InputFolder
 from martwright.sources.layouts import POSITION
 from martwright.sources.store import Publication
@@ -88,17 +91,17 @@ def customer_edit_audit(spark: SparkSession, folder: str, target: str | None = N
 
 def recent_audit_entries(spark: SparkSession, folder: str, count: int = 100) -> DataFrame:
     """The newest entries of the audit trail, unchanged."""
-    return audit.newest_entries(table(spark, folder, "audit_log"), count)
+    return audit.newest_entries(audit_entries(spark, folder), count)
 
 
 def audit_field_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The fields that each successful manual edit changed, with their old and new text."""
-    return audit.field_changes(table(spark, folder, "audit_log"))
+    return audit.field_changes(audit_entries(spark, folder))
 
 
 def product_version_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of each manually maintained product, with the period in which it held."""
-    return audit.product_versions(table(spark, folder, "audit_log"))
+    return audit.product_versions(audit_entries(spark, folder))
 
 
 def products_as_of(

@@ -1,5 +1,7 @@
 """The tables of the data model, straight from the raw sources."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.plans import sales, star
@@ -23,9 +25,15 @@ def join_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
     return sales.sales_lines(*clean_orders(spark, folder))
 
 
-def dim_date(spark: SparkSession, folder: str) -> DataFrame:
+def dim_date(
+    spark: SparkSession,
+    folder: str,
+    first_day: date = star.FIRST_DAY,
+    last_day: date = star.LAST_DAY,
+) -> DataFrame:
     """The calendar dimension, with the days that have orders marked."""
-    return star.with_order_days(star.calendar(spark), clean_source(spark, folder, ORDER_HEADER))
+    days = star.calendar(spark, first_day, last_day)
+    return star.with_order_days(days, clean_source(spark, folder, ORDER_HEADER))
 
 
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:

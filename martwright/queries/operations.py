@@ -1,34 +1,35 @@
-"""How past runs went, from the run history and the text log."""
+"""How past runs went, from the run history and the text log.
+
+The history is that of the mart in ``folder``, or else the folder's ``run_history`` table, which
+may be a JSON array file.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.plans import runs
-from martwright.queries._shared import table
+from martwright.queries._shared import run_history, table
 
 
 def run_statistics(spark: SparkSession, folder: str) -> DataFrame:
-    """How many runs succeeded and failed, and how long the successful ones took.
-
-    Like the other history reports, this reads ``run_history.json`` if there is no Parquet table.
-    """
-    return runs.statistics(table(spark, folder, "run_history"))
+    """How many runs succeeded and failed, and how long the successful ones took."""
+    return runs.statistics(run_history(spark, folder))
 
 
 def recent_runs(spark: SparkSession, folder: str, count: int = 20) -> DataFrame:
     """The last runs with status, duration, quality score and fact rows."""
-    return runs.most_recent(table(spark, folder, "run_history"), count)
+    return runs.most_recent(run_history(spark, folder), count)
 
 
 def failed_run_stages(spark: SparkSession, folder: str) -> DataFrame:
     """How far failed runs got, which tells where their restarts have to begin."""
-    return runs.failure_stages(table(spark, folder, "run_history"))
+    return runs.failure_stages(run_history(spark, folder))
 
 
 def source_volume_drops(
     spark: SparkSession, folder: str, drop_factor: float = 0.5, surge_factor: float = 10.0
 ) -> DataFrame:
     """Runs in which a source suddenly shrank or swelled, as it does when a file is cut off."""
-    return runs.volume_jumps(table(spark, folder, "run_history"), drop_factor, surge_factor)
+    return runs.volume_jumps(run_history(spark, folder), drop_factor, surge_factor)
 
 
 def run_log_parse(spark: SparkSession, folder: str) -> DataFrame:

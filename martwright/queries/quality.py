@@ -70,10 +70,17 @@ def quality_scorecard(
     return rules.scorecard(rules.results_frame(spark, _judged(spark, folder, rule_sets)))
 
 
-def threshold_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def threshold_alerts(
+    spark: SparkSession,
+    folder: str,
+    invalid_ratio: float = kpis.AlertThresholds.invalid_ratio,
+    outlier_ratio: float = kpis.AlertThresholds.outlier_ratio,
+    total_sales: float = kpis.AlertThresholds.total_sales,
+) -> DataFrame:
     """Each source's share of invalid rows and of outliers, and total sales, against thresholds."""
     _, totals, counts = _checked_totals(spark, folder)
-    return kpis.alerts(totals, counts)
+    thresholds = kpis.AlertThresholds(invalid_ratio, outlier_ratio, total_sales)
+    return kpis.alerts(totals, counts, thresholds)
 
 
 def data_quality_summary(spark: SparkSession, folder: str) -> DataFrame:

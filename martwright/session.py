@@ -21,6 +21,8 @@ RUNTIME_DEFAULTS = {
     # The rows of a hot key compress well, so their partition is slow long before it looks large.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Tables have few zones or years, so a task can write them all without sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
 STARTUP_DEFAULTS = {
@@ -66,9 +68,10 @@ def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result
     """
     if len(actions) < 2:
         return [action() for action in actions]
-    in_same_job_group = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        pending = [pool.submit(copy_context().run, in_same_job_group(one)) for one in actions]
+    # Each thread gets its own copy of the caller's job group, scheduler pool and scratch scope.
+    targets = [inheritable_thread_target(spark)(action) for action in actions]
+    with ThreadPoolExecutor(max_workers=len(targets)) as pool:
+        pending = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in pending]
 
 

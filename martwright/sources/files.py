@@ -22,17 +22,20 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def _glob(self, pattern: str):
+        return self._fs.globStatus(self._child(pattern)) or ()
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._child(name))
 
-    def count(self, pattern: str) -> int:
-        """The number of entries that match a glob."""
-        return len(self._fs.globStatus(self._child(pattern)) or ())
-
     def names(self, pattern: str) -> list[str]:
         """The names of the entries that match a glob, sorted."""
-        found = self._fs.globStatus(self._child(pattern)) or ()
-        return sorted(status.getPath().getName() for status in found)
+        return [status.getPath().getName() for status in self._glob(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of ``names``, without fetching all the others from the JVM."""
+        found = self._glob(pattern)
+        return found[len(found) - 1].getPath().getName() if found else None
 
     def read_json(self, name: str):
         stream = self._fs.open(self._child(name))
@@ -79,7 +82,8 @@ class Journal:
 
     def newest(self) -> int:
         """The number of the newest document, 0 if there is none."""
-        return self._folder.count("[0-9]*.json")
+        name = self._folder.last_name("[0-9]*.json")
+        return int(name.removesuffix(".json")) if name else 0
 
     def read(self, number: int):
         return self._folder.read_json(f"{number:010d}.json")

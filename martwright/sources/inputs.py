@@ -80,7 +80,7 @@ class InputFolder:
             return self.spark.read.schema(schema).parquet(path)
         match table:
             case "landing_lines":
-                return tsv.read_drops(self.spark, path)
+                return tsv.number_lines(tsv.scan_drops(self.spark.read, path))
             case "run_history":
                 return logs.read_run_history(self.spark, path)
             case "audit_log":
@@ -119,15 +119,22 @@ class InputFolder:
         return concurrently(self.spark, lambda name: self.delivered(LAYOUTS[name]), LAYOUTS)
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        """A Parquet table as a stream of its present and future files."""
-        parent, _, name = self._path(table).rpartition("/")
-        if not name.endswith(".parquet"):
-            raise ValueError(f"Only Parquet tables can be streamed, not {parent}/{name}")
-        reader = self.spark.readStream.schema(SCHEMAS[table])
+        """A table as a stream of its present and future files.
+
+        It is a Parquet table or a folder of drops, whose lines are then still to be numbered.
+        """
+        path = self._path(table)
+        # By default Spark ignores a file that was written a week before the newest one it saw.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A stream takes a folder or a pattern; as a pattern the path may also be a single file.
-        return reader.parquet(f"{parent}/{{{name}}}")
+        if path.endswith(".parquet"):
+            # A stream takes a folder or a pattern; as a pattern the path may also be one file.
+            parent, _, name = path.rpartition("/")
+            return reader.schema(SCHEMAS[table]).parquet(f"{parent}/{{{name}}}")
+        if table == "landing_lines":
+            return tsv.scan_drops(reader, path)
+        raise ValueError(f"Cannot stream {path}")
 
     def _path(self, table: str) -> str:
         path = self.locate(table)

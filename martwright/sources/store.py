@@ -152,6 +152,13 @@ class Publication(Snapshot):
             self.tables[table].folders[:0] = (f for f in earlier.folders if f not in replaced)
         return measured
 
+    def compact(self, table: str) -> None:
+        """Rewrite a table that has grown by many small appends into few, large files."""
+        files = self.tables[table]
+        partitioning = [files.partition_by] if files.partition_by else []
+        rows = self.read(table).hint("rebalance", *partitioning)
+        self.write(table, rows, files.partition_by, files.format)
+
     def written(self) -> dict[str, TableFiles]:
         """The tables that are written but not yet committed."""
         return _changed(self._base.tables, self.tables)

@@ -6,10 +6,11 @@ characters, and a line with too many fields has to be told apart from a short on
 
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from martwright.functions.columns import any_of
+from martwright.functions.columns import any_of, named
 from martwright.functions.parsing import integer
 from martwright.functions.text import empty_as_null
 from martwright.sources.files import Folder
@@ -25,28 +26,10 @@ _DROPPED_FILE = rf"/(([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/({'|'.join(LAYOUTS)}|[^/
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``line_no``, ``file_name`` and ``line`` of a UTF-8 file, or of all files under a folder.
-
-    Lines are numbered from 1 in order of file name, then of position. A first scan counts the
-    lines of every input split, so numbering needs neither a shuffle nor one task per file.
-    """
+    """``line_no``, ``file_name`` and ``line`` of a UTF-8 file, or of all files under a folder."""
     if not Folder(spark, path).exists():
         raise FileNotFoundError(f"Source path does not exist: {path}")
-    lines = spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True).selectExpr(
-        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
-        "_metadata.file_path AS file_name",
-        "_metadata.file_block_start AS _start",
-        "spark_partition_id() AS _task",
-        "monotonically_increasing_id() AS _row",
-    )
-    splits = lines.groupBy(_SPLIT).agg(F.count("*").alias("lines"), F.max("_row").alias("last_row"))
-    lines_so_far = F.sum("lines").over(Window.orderBy("file_name", "_start"))
-    shifts = splits.select(*_SPLIT, (lines_so_far - F.col("last_row")).alias("_shift"))
-    shift = F.coalesce("_shift", F.raise_error("The files changed while they were being read"))
-    # One row per input split: no larger than the list of splits that Spark plans the scan with.
-    return lines.join(F.broadcast(shifts), _SPLIT, "left").select(
-        (F.col("_row") + shift).alias(POSITION), "file_name", "line"
-    )
+    return number_lines(_scan(spark.read, path))
 
 
 def read_export(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
@@ -54,19 +37,36 @@ def read_export(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     return read_lines(spark, path).withColumn("source_name", F.lit(layout.name))
 
 
-def read_drops(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of files such as ``2025-07-07/product_00.tsv``, with their drop and source."""
+def scan_drops(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """The lines of files such as ``2025-07-07/product_00.tsv``, ready for ``number_lines``."""
     file_name, day, source = (F.regexp_extract("file_name", _DROPPED_FILE, n) for n in (1, 2, 3))
-    lines = read_lines(spark, path).select(
-        POSITION,
-        day.try_cast("date").alias("drop_date"),
-        source.alias("source_name"),
-        file_name.alias("file_name"),
+    lines = _scan(reader, path).select(
+        *named(drop_date=day.try_cast("date"), source_name=source, file_name=file_name),
         "line",
+        "_start",
     )
     return lines.where("drop_date IS NOT NULL")
 
 
+def number_lines(scanned: DataFrame, after: int = 0) -> DataFrame:
+    """Number the lines of a text scan, or of a micro-batch of one, by file name and position.
+
+    A first pass counts the lines of every input split, so numbering needs neither a shuffle of
+    the lines nor one task per file.
+    """
+    lines = scanned.withColumns(
+        {"_task": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    )
+    splits = lines.groupBy(_SPLIT).agg(F.count("*").alias("lines"), F.max("_row").alias("last_row"))
+    last_number = F.sum("lines").over(Window.orderBy("file_name", "_start")) + after
+    shifts = splits.select(*_SPLIT, (last_number - F.col("last_row")).alias("_shift"))
+    shift = F.coalesce("_shift", F.raise_error("The files changed while they were being read"))
+    # One row per input split: no larger than the list of splits that Spark plans the scan with.
+    return lines.join(F.broadcast(shifts), _SPLIT, "left").select(
+        (F.col("_row") + shift).alias(POSITION), *scanned.drop("_start").columns
+    )
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Keep the lines of known sources (``source_name``) and decide what becomes of each.
 
@@ -98,9 +98,25 @@ def has_outcome(outcome: str) -> Column:
     return F.col("outcome") == outcome
 
 
+def _scan(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """Lines end in LF or CRLF. A CR anywhere else belongs to its field."""
+    return reader.text(str(path), lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS file_name",
+        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
+        "_metadata.file_block_start AS _start",
+    )
+
+
 def _field(layout: Layout, field: str) -> Column:
-    """One field of a classified line; null if the line ends before it."""
-    return F.get("fields", list(layout.fields).index(field))
+    """One field of a classified line; null or empty if the line ends before it.
+
+    Keys lead the line and are cut out directly, so that a filter on them does not split it all.
+    """
+    index = list(layout.fields).index(field)
+    if field not in layout.key:
+        return F.get("fields", index)
+    padded = F.concat("line", F.lit("\t" * index))
+    return F.substring_index(F.substring_index(padded, "\t", index + 1), "\t", -1)
 
 
 @cache

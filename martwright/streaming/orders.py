@@ -17,13 +17,14 @@ from martwright.plans import sales, validation
 from martwright.plans.cleaning import typed
 from martwright.plans.validation import DUPLICATES, INVALID, VALID
 from martwright.scratch import materialize
-from martwright.session import concurrently
+from martwright.session import concurrently, together
 from martwright.sources.layouts import ORDER_DETAIL, ORDER_HEADER, POSITION, Layout
 from martwright.sources.ranges import IdRanges
 from martwright.sources.store import Publication, Snapshot, Store
 from martwright.streaming.job import StreamJob
 
-DETAIL_ZONES = {zone: f"streamed/order_detail_{zone}" for zone in (VALID, DUPLICATES, INVALID)}
+VALID_DETAILS = "streamed/order_detail"
+QUARANTINED_DETAILS = "streamed/order_detail_quarantine"
 SALES = "streamed/sales"
 DAILY_SALES = "streamed/daily_sales"
 
@@ -32,17 +33,14 @@ _SALES_SIDES = {ORDER_HEADER: sales.ORDER_FIELDS, ORDER_DETAIL: sales.LINE_FIELD
 
 
 def detail_validation(store: Store, raw_details: DataFrame) -> StreamJob:
-    """Send raw order lines to the valid, duplicates and invalid zones."""
+    """Keep the valid order lines, and quarantine the others by zone: duplicates or invalid."""
     return StreamJob("detail_validation", store, raw_details, _route_details)
 
 
 def validation_counts(snapshot: Snapshot) -> DataFrame:
     """Per order id, null included: how its rows were routed, and the sales of the valid ones."""
-    rows = stacked(
-        snapshot.read(table).select("sales_order_id", "line_total", F.lit(zone).alias("zone"))
-        for zone, table in DETAIL_ZONES.items()
-    )
-    zone = F.col("zone")
+    valid = snapshot.read(VALID_DETAILS).withColumn("zone", F.lit(VALID))
+    rows, zone = stacked([valid, snapshot.read(QUARANTINED_DETAILS)]), F.col("zone")
     return rows.groupBy("sales_order_id").agg(
         F.count("*").alias("received_rows"),
         F.count_if(zone == VALID).alias("valid_rows"),
@@ -69,19 +67,17 @@ def daily_sales(store: Store, raw_headers: DataFrame) -> StreamJob:
 
 def _route_details(publication: Publication, batch: DataFrame) -> None:
     touched = IdRanges(publication, "sales_order_id", batch.where(all_present(ORDER_DETAIL.key)))
-    candidates = touched.read_or_empty(DETAIL_ZONES[VALID], batch).unionByName(batch)
+    candidates = touched.read_or_empty(VALID_DETAILS, batch).unionByName(batch)
     keys = validation.key_summary(candidates, ORDER_DETAIL)
     repeated = materialize(validation.repeated_keys(keys, ORDER_DETAIL))
     routed = validation.with_zone(candidates, ORDER_DETAIL, repeated)
-
-    def write(zone: str) -> None:
-        rows = routed.where(F.col("zone") == zone)
-        if zone == VALID:
-            touched.replace(DETAIL_ZONES[zone], rows.select(batch.columns))
-        else:
-            publication.append(DETAIL_ZONES[zone], rows.select(*batch.columns, "reason"))
-
-    concurrently(publication.spark, write, DETAIL_ZONES)
+    valid = routed.where(F.col("zone") == VALID).select(batch.columns)
+    quarantined = routed.where(F.col("zone") != VALID).drop("kept_line_no")
+    together(
+        publication.spark,
+        lambda: touched.replace(VALID_DETAILS, valid),
+        lambda: publication.append(QUARANTINED_DETAILS, quarantined, partition_by="zone"),
+    )
 
 
 def _join_sides(publication: Publication, batch: DataFrame) -> None:

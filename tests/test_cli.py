@@ -26,7 +26,7 @@ def test_a_halted_refresh_exits_with_an_error_and_a_soft_gate_publishes(run, sho
     code, printed = run("refresh", shop_tables, tmp_path, "--soft-gate", "--skip-health-checks")
     assert code == 0 and "factsales_rows: 5" in printed and "NOT_CONFIGURED" in printed
     assert "AC-2" in run("show", tmp_path, "star/dim_customer")[1]
-    assert all(status in run("history", tmp_path)[1] for status in ("FAILED", "SUCCESS"))
+    assert "|validation|" in run("run", "failed_run_stages", tmp_path)[1]
 
     statement = (
         "SELECT sum(line_total) FROM star_fact_sales JOIN star_dim_date USING (date_key) "

@@ -10,7 +10,7 @@ from martwright.jobs import edits, warehouse
 from martwright.jobs.mart import Mart
 from martwright.jobs.trail import AUDIT_TRAIL
 from martwright.plans.forms import CUSTOMERS, PRODUCTS
-from martwright.queries import refreshes
+from martwright.queries import maintenance, refreshes
 from martwright.sources.store import Store
 from tests.samples import (
     SHOP,
@@ -90,6 +90,14 @@ def test_each_applied_request_is_audited_with_both_records(edited):
     assert edited.read(AUDIT_TRAIL).count() == OUTCOMES.count("APPLIED")
 
 
+def test_the_audit_reports_read_the_trail_of_a_mart(spark, edited):
+    versions = maintenance.product_version_history(spark, edited.root).where("record_id = '30'")
+    assert values(versions, "version", "name", "list_price", "is_current") == [
+        (1, "Big tent", 9, False),
+        (2, "Huge tent", 12, True),
+    ]
+
+
 def test_overlapping_batches_give_the_same_catalog_as_one(edited, store):
     apply_product_requests(store, requests(*FORMS)[:8])
     apply_product_requests(store, requests(*FORMS)[5:])

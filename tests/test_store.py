@@ -76,6 +76,25 @@ def test_a_merge_rewrites_only_the_id_ranges_that_it_touches(spark, store, confi
     assert len(before) == 4 and len(before - set(store.snapshot().paths("t"))) == 1
 
 
+def test_compacting_keeps_the_rows_and_leaves_one_folder_per_partition(spark, store):
+    rows = spark.range(4).selectExpr("id", "id % 2 AS part")
+    with store.publishing() as publication:
+        for _ in range(3):
+            publication.append("t", rows, partition_by="part")
+        assert len(publication.paths("t")) == 6
+        publication.compact("t")
+    assert len(store.read("t").inputFiles()) == 2
+    assert values(store.read("t")) == sorted(values(rows) * 3)
+
+
+def test_old_manifests_may_be_removed(store):
+    for rows in range(1, 12):
+        with store.publishing() as publication:
+            publication.state["rows"] = rows
+    Path(store.root, "manifests", "0000000001.json").unlink()
+    assert (store.snapshot().version, store.snapshot().state) == (11, {"rows": 11})
+
+
 def test_views_show_one_version(spark, store):
     publish(store, **{"star/numbers": 3})
     store.snapshot().create_views()

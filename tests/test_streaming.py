@@ -1,5 +1,6 @@
 """Batch boundaries, arrival order and restarts do not change what a stream leaves behind."""
 
+import os
 from random import Random
 
 import pytest
@@ -8,6 +9,7 @@ from martwright.queries import streams
 from martwright.queries.equivalents import equivalent_sql
 from martwright.sources import ranges
 from martwright.sources.inputs import InputFolder
+from martwright.streaming import landing
 from martwright.streaming.job import StreamJob
 from tests import awkward
 from tests.comparison import assert_matches_sql
@@ -39,6 +41,22 @@ def test_rows_may_arrive_in_any_order_over_several_restarts(spark, tmp_path, con
     assert_matches_sql(result, equivalent_sql()[query.__name__], folder)
 
 
+def test_dropped_text_files_are_staged_once_however_late_they_come(spark, store, tmp_path):
+    def drop(name: str, content: str, age_in_days: int) -> list[tuple]:
+        file = tmp_path / "drops" / name
+        file.parent.mkdir(parents=True)
+        file.write_text(content)
+        os.utime(file, (file.stat().st_mtime - age_in_days * 86_400,) * 2)
+        counts = streams.stream_landing_ingest(spark, str(tmp_path), target=store.root)
+        return values(counts, "staged_rows", "rejected_lines", "blank_lines")
+
+    assert drop("2025-07-14/customer_00.tsv", "7\n\n8\n", age_in_days=0) == [(2, 0, 1)]
+    late = drop("2025-07-07/customer_00.tsv", "\t" * 7 + "\n9", age_in_days=30)
+    assert late == [(1, 1, 0), (2, 0, 1)]
+    staged = store.read(landing.landed_table("raw/customer"))
+    assert values(staged, "line_no", "customer_id") == [(1, 7), (3, 8), (5, 9)]
+
+
 @pytest.fixture
 def log_stream(spark, tmp_path):
     """Three lines that arrive as one batch each."""

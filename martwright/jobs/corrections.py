@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import month_label
 from martwright.functions.numbers import double, total
 from martwright.jobs import trail
-from martwright.operators.changes import upsert
 from martwright.operators.joins import stacked
 from martwright.plans import landing
 from martwright.scratch import materialize
 from martwright.session import together
-from martwright.sources import ranges, tsv
+from martwright.sources import keyed, tsv
 from martwright.sources.layouts import ORDER_DETAIL, POSITION
 from martwright.sources.store import Publication, Store
 
@@ -28,11 +27,11 @@ _CORRECTED = ("order_qty", "line_total")
 def seed_details(store: Store, details: DataFrame) -> None:
     """Start the staged order lines from cleaned details, unless the store has them already."""
     rows = _correctable(details).withColumn("origin", F.lit("kept"))
-    ranges.seed(store, "sales_order_id", {STAGED_DETAILS: rows})
+    keyed.seed(store, _KEY, {STAGED_DETAILS: rows})
 
 
 def upsert_details(store: Store, landed: DataFrame) -> Publication:
-    """Merge landed order lines into the staged ones, rewriting only the id ranges they touch.
+    """Merge landed order lines into the staged ones, inserting new and replacing known keys.
 
     Each row remembers its drop, so drops can be applied one by one, again, or out of order.
     """
@@ -91,20 +90,19 @@ def _correctable(lines: DataFrame) -> DataFrame:
 
 def _merge_latest(publication: Publication, classified: DataFrame) -> None:
     latest = materialize(landing.latest_rows(classified, ORDER_DETAIL, ORDER_DETAIL.fields))
-    touched = ranges.IdRanges(publication, "sales_order_id", latest)
-    stored = touched.read(STAGED_DETAILS)
+    staged = keyed.KeyedTable(publication, STAGED_DETAILS, _KEY)
+    stored = staged.near(latest)
 
     # Rises with the drop and falls with the position. It is lowest for rows that had no drop.
     recency = F.struct("drop_date", (-F.col(POSITION)).alias("earliness"))
     held = stored.select(*_KEY, recency.alias("held_recency"), F.col("origin").alias("held_origin"))
     was_seeded = F.col("held_origin").isin("kept", "updated")
-    changes = (
+    changes = materialize(
         latest.join(held, _KEY, "left")
-        .where(F.isnull("held_recency") | (recency >= F.col("held_recency")))
+        .where(F.isnull("held_recency") | (recency > F.col("held_recency")))
         .withColumn("origin", F.when(was_seeded, "updated").otherwise("inserted"))
-        .select(stored.columns)
     )
-    touched.replace(STAGED_DETAILS, upsert(stored, materialize(changes), _KEY))
+    staged.update(added=changes, removed=changes.where("held_origin IS NOT NULL"))
 
 
 def _keep_rejected(publication: Publication, classified: DataFrame) -> None:

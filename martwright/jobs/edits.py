@@ -32,10 +32,8 @@ def outcomes_table(entity: Entity) -> str:
 def seed_records(store: Store, raw: Mapping[Entity, DataFrame]) -> None:
     """Start maintaining sources from their raw rows, unless the store does so already."""
     tables = {records_table(entity): rows for entity, rows in raw.items()}
-    missing = tables.keys() - store.snapshot().tables.keys()
-    if missing:
-        with store.publishing() as publication:
-            publication.write_all({table: tables[table] for table in missing})
+    with store.publishing() as publication:
+        publication.write_all({name: tables[name] for name in tables if name not in publication})
 
 
 def apply_requests(

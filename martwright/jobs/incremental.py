@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from martwright.functions.columns import named
 from martwright.functions.dates import time_literal
-from martwright.operators.changes import DELETED, STATUSES, upsert
+from martwright.operators.changes import DELETED, NEW, STATUSES, UPDATED
 from martwright.operators.joins import lookup
 from martwright.operators.keys import first_rows
 from martwright.plans import increments
 from martwright.plans.catalog import product_changes
 from martwright.plans.cleaning import PUBLISHED_PRODUCT, typed
 from martwright.scratch import materialize
-from martwright.sources import ranges
+from martwright.sources import keyed
 from martwright.sources.layouts import ORDER_DETAIL, POSITION, PRODUCT
-from martwright.sources.store import Publication, Store
+from martwright.sources.store import Publication, Snapshot, Store
 
 PRODUCT_TABLE = "incremental/product"
 PRODUCT_CHANGES = "incremental/product_changes"
@@ -51,7 +51,7 @@ class Watermark:
 
 def seed_products(store: Store, snapshot: DataFrame) -> None:
     """Start the product table from a snapshot, unless the store has the table already."""
-    ranges.seed(store, "product_id", {PRODUCT_TABLE: _marked(snapshot, F.lit("kept"), None)})
+    keyed.seed(store, PRODUCT.key, {PRODUCT_TABLE: _marked(snapshot, F.lit("kept"), None)})
 
 
 def load_products(store: Store, raw_products: DataFrame, start: datetime) -> Publication:
@@ -61,13 +61,12 @@ def load_products(store: Store, raw_products: DataFrame, start: datetime) -> Pub
         later = increments.modified_products(raw_products, watermark.time)
         modified = watermark.take(later, "product_id")
 
-        touched = ranges.IdRanges(publication, "product_id", modified)
-        stored = touched.read(PRODUCT_TABLE)
-        known = stored.selectExpr("product_id", "true AS is_known")
-        loaded = first_rows(modified, PRODUCT.key, POSITION).join(known, "product_id", "left")
+        table = keyed.KeyedTable(publication, PRODUCT_TABLE, PRODUCT.key)
+        known = table.near(modified).selectExpr("product_id", "true AS is_known")
+        firsts = first_rows(modified, PRODUCT.key, POSITION)
+        loaded = materialize(firsts.join(known, "product_id", "left"))
         change = F.when(F.col("is_known"), "updated").otherwise("inserted")
-        changes = _marked(loaded, change, publication.run_id)
-        touched.replace(PRODUCT_TABLE, upsert(stored, changes, PRODUCT.key))
+        table.update(_marked(loaded, change, publication.run_id), removed=loaded.where("is_known"))
     return publication
 
 
@@ -101,11 +100,19 @@ def merge_products(store: Store, products: DataFrame) -> Publication:
     with store.publishing() as publication:
         write_changes(publication, product_changes(products, publication.read(PRODUCT_TABLE)))
         changes, status = publication.read(PRODUCT_CHANGES), F.col("cdc_status")
-        merged = _marked(changes.where(status != DELETED), status, publication.run_id)
-        ranges.IdRanges(publication, "product_id").replace(PRODUCT_TABLE, merged)
+        keyed.KeyedTable(publication, PRODUCT_TABLE, PRODUCT.key).update(
+            added=_marked(changes.where(status.isin(NEW, UPDATED)), status, publication.run_id),
+            removed=changes.where(status.isin(UPDATED, DELETED)),
+        )
     return publication
 
 
+def products_after(run: Snapshot, change_column: str, untouched: str) -> DataFrame:
+    """The product table as a run left it, with what that run did to each row."""
+    change = F.when(F.col("run_id") == run.run_id, F.col("last_change")).otherwise(untouched)
+    return run.read(PRODUCT_TABLE).select(*PUBLISHED_PRODUCT, change.alias(change_column))
+
+
 def _marked(products: DataFrame, change: Column, run_id: str | None) -> DataFrame:
     """Rows of the product table: they say which run last wrote them, and what it did."""
     marks = named(last_change=change, run_id=F.lit(run_id).cast("string"))

@@ -1,4 +1,4 @@
-"""Change capture between two versions of a keyed table, upserts, and table comparison."""
+"""Change capture between two versions of a keyed table, and comparison of whole tables."""
 
 from collections.abc import Sequence
 
@@ -49,16 +49,6 @@ def capture_changes(
     )
 
 
-def upsert(target: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The target with whole rows replaced or added. Both sides hold a key at most once.
-
-    An anti join rather than a full outer one: when the changes are stored and few, Spark
-    broadcasts their keys and the target is not shuffled at all.
-    """
-    kept = target.join(changes, list(key), "left_anti").select(target.columns)
-    return kept.unionByName(changes.select(target.columns))
-
-
 def compare_tables(first: DataFrame, second: DataFrame) -> DataFrame:
     """One row: ``first_rows``, ``second_rows``, and ``differing_rows`` with their multiplicity."""
     both = first.selectExpr("*", "1 AS _first", "0 AS _second").unionByName(

@@ -13,13 +13,27 @@ from martwright.functions.numbers import double, mean
 from martwright.operators.ordering import top_rows
 from martwright.operators.quantiles import exact_quantiles
 from martwright.plans.cleaning import field_readers, typed
-from martwright.plans.validation import source_label
+from martwright.plans.validation import check_schema, source_label
 from martwright.scratch import materialize
-from martwright.sources.layouts import AMOUNT, POSITION, TIME, Layout
+from martwright.sources.layouts import AMOUNT, POSITION, TIME, Layout, source_fields
 
 _QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
+def inventory(delivered: DataFrame, layout: Layout) -> DataFrame:
+    """One row on a source as it was delivered. Only files that hold rows are counted."""
+    schema = check_schema(delivered, layout)
+    return delivered.agg(
+        source_label(layout),
+        F.count_distinct("_source_file").alias("file_count"),
+        F.count("*").alias("row_count"),
+        F.lit(len(source_fields(delivered))).alias("column_count"),
+        F.lit(schema.passed).alias("schema_passed"),
+        F.lit(",".join(schema.missing)).alias("missing_columns"),
+        F.lit(",".join(schema.extra)).alias("extra_columns"),
+    )
+
+
 def null_profile(raw: DataFrame, layout: Layout) -> DataFrame:
     """Per field, its stored type and how often it is null. Blank text is not null."""
     types = dict(raw.dtypes)

@@ -1,11 +1,15 @@
 """Opening the inputs and the target of a query."""
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.jobs.mart import Mart
 from martwright.jobs.trail import AUDIT_TRAIL
+from martwright.operators.joins import stacked
 from martwright.plans.cleaning import Records, cleaned
 from martwright.scratch import scratch_path
+from martwright.session import concurrently
 from martwright.sources.inputs import InputFolder
 from martwright.sources.layouts import LAYOUTS, ORDER_DETAIL, ORDER_HEADER, Layout
 
@@ -28,6 +32,18 @@ def run_history(spark: SparkSession, folder: str) -> DataFrame:
     return mart.history() if mart.last_run() else table(spark, folder, "run_history")
 
 
+def for_each_source(
+    spark: SparkSession,
+    folder: str,
+    report: Callable[[DataFrame, Layout], DataFrame],
+    layouts: Iterable[Layout] = LAYOUTS.values(),
+) -> DataFrame:
+    """The same report on the raw rows of each source, one below the other."""
+    inputs = InputFolder(spark, folder)
+    reports = concurrently(spark, lambda layout: report(inputs.source(layout), layout), layouts)
+    return stacked(reports.values())
+
+
 def clean_source(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
     return cleaned(InputFolder(spark, folder).source(layout), layout)
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.jobs import corrections, incremental
+from martwright.operators.changes import UNCHANGED
 from martwright.plans import catalog, increments, sales
-from martwright.plans.cleaning import PUBLISHED_PRODUCT
 from martwright.queries._shared import clean_orders, clean_source, open_mart, table
 from martwright.sources.inputs import InputFolder
 from martwright.sources.layouts import ORDER_DETAIL, ORDER_HEADER, POSITION, PRODUCT
@@ -29,8 +29,7 @@ def incremental_product_load(
     mart = open_mart(spark, target)
     incremental.seed_products(mart, table(spark, folder, "product_snapshot"))
     load = incremental.load_products(mart, table(spark, folder, "src_product"), since)
-    origin = F.when(F.col("run_id") == load.run_id, F.col("last_change")).otherwise("kept")
-    return load.read(incremental.PRODUCT_TABLE).select(*PUBLISHED_PRODUCT, origin.alias("origin"))
+    return incremental.products_after(load, "origin", untouched="kept")
 
 
 def incremental_sales_extract(
@@ -77,8 +76,7 @@ def product_cdc_merge(spark: SparkSession, folder: str, target: str | None = Non
     mart = open_mart(spark, target)
     incremental.seed_products(mart, table(spark, folder, "product_snapshot"))
     merge = incremental.merge_products(mart, clean_source(spark, folder, PRODUCT))
-    merged = merge.read(incremental.PRODUCT_TABLE)
-    return merged.selectExpr(*PUBLISHED_PRODUCT, "last_change AS cdc_status")
+    return incremental.products_after(merge, "cdc_status", untouched=UNCHANGED)
 
 
 def landing_detail_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators.joins import stacked
 from martwright.plans import landing, profiling
-from martwright.queries._shared import clean_source, table
-from martwright.session import concurrently
+from martwright.queries._shared import clean_source, for_each_source, table
 from martwright.sources.inputs import InputFolder
 from martwright.sources.layouts import (
     CUSTOMER,
@@ -36,32 +35,34 @@ _CATEGORIES = {
 }
 
 
+def source_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Each source's files and rows, and the columns in which it departs from its layout."""
+    delivered = InputFolder(spark, folder).all_delivered()
+    return stacked(profiling.inventory(rows, LAYOUTS[name]) for name, rows in delivered.items())
+
+
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Filled and missing values of every field of the four sources."""
-    inputs = InputFolder(spark, folder)
-    return stacked(profiling.null_profile(inputs.source(one), one) for one in LAYOUTS.values())
+    return for_each_source(spark, folder, profiling.null_profile)
 
 
 def numeric_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Count, mean, spread and exact quartiles of the numeric product and order line fields."""
-    inputs = InputFolder(spark, folder)
 
-    def describe(layout: Layout) -> DataFrame:
-        return profiling.describe_numbers(inputs.source(layout), layout, _MEASURES[layout])
+    def describe(raw: DataFrame, layout: Layout) -> DataFrame:
+        return profiling.describe_numbers(raw, layout, _MEASURES[layout])
 
-    return stacked(concurrently(spark, describe, _MEASURES).values())
+    return for_each_source(spark, folder, describe, _MEASURES)
 
 
 def time_field_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """The earliest and latest value of every time field, to spot stray dates and set watermarks."""
-    inputs = InputFolder(spark, folder)
-    return stacked(profiling.time_ranges(inputs.source(one), one) for one in LAYOUTS.values())
+    return for_each_source(spark, folder, profiling.time_ranges)
 
 
 def unreadable_values(spark: SparkSession, folder: str) -> DataFrame:
     """How many amounts and times of each field cleaning would silently turn into null."""
-    inputs = InputFolder(spark, folder)
-    return stacked(profiling.unreadable_counts(inputs.source(one), one) for one in LAYOUTS.values())
+    return for_each_source(spark, folder, profiling.unreadable_counts)
 
 
 def category_frequencies(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,27 +7,20 @@ from martwright.operators.joins import stacked
 from martwright.operators.quantiles import approximate_quantiles
 from martwright.plans import integrity, kpis, rules, sales, validation
 from martwright.plans.outliers import IQR_MULTIPLIER
-from martwright.queries._shared import clean_orders, clean_records, open_mart
-from martwright.session import concurrently
+from martwright.queries._shared import clean_orders, clean_records, for_each_source, open_mart
 from martwright.sources.inputs import InputFolder
-from martwright.sources.layouts import LAYOUTS, ORDER_DETAIL, POSITION, PRODUCT, Layout
+from martwright.sources.layouts import ORDER_DETAIL, POSITION, PRODUCT
 from martwright.sources.store import new_run_id
 
 
 def quarantined_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every source row held back for a null or repeated key, and the row kept in its place."""
-    inputs = InputFolder(spark, folder)
-    return stacked(validation.quarantined(inputs.source(one), one) for one in LAYOUTS.values())
+    return for_each_source(spark, folder, validation.quarantined)
 
 
 def conflicting_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated keys whose copies disagree, so that keeping only the first one loses something."""
-    inputs = InputFolder(spark, folder)
-
-    def conflicts(layout: Layout) -> DataFrame:
-        return validation.conflicting_copies(inputs.source(layout), layout)
-
-    return stacked(concurrently(spark, conflicts, LAYOUTS.values()).values())
+    return for_each_source(spark, folder, validation.conflicting_copies)
 
 
 def outlier_fences(
@@ -101,10 +94,7 @@ def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
 
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned values that the not-null and length constraints of the operational tables refuse."""
-    inputs = InputFolder(spark, folder)
-    return stacked(
-        integrity.constraint_violations(inputs.source(one), one) for one in LAYOUTS.values()
-    )
+    return for_each_source(spark, folder, integrity.constraint_violations)
 
 
 def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

@@ -81,7 +81,7 @@ def quality_gate_modes(spark: SparkSession, folder: str) -> DataFrame:
         mart = Mart(spark, f"{root}/{mode}", history=f"{root}/run_history")
         with mart.publishing() as publication:
             publication.write(warehouse.DIM_PRODUCT, inputs.read("product_snapshot"))
-            publication.write(warehouse.FACT_SALES, literal_frame(spark, [], "fact_id bigint"))
+            publication.create(warehouse.FACT_SALES, literal_frame(spark, [], "fact_id bigint"))
         gate = Gate(checks, check_health=False, strict=mode == "strict")
         run = Refresh(mart, inputs, gate).execute()
         published = mart.snapshot()

@@ -80,4 +80,5 @@ def stream_customer_edits(spark: SparkSession, folder: str, target: str | None =
 def stream_log_monitor(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Follow the run log, and keep daily counts of lines, warnings, errors and started runs."""
     log = InputFolder(spark, folder).stream("run_log")
-    return monitoring.daily_counts(monitoring.log_monitor(open_mart(spark, target), log).catch_up())
+    job = monitoring.log_monitor(open_mart(spark, target), log)
+    return job.catch_up().read(monitoring.DAILY_COUNTS)

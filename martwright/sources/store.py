@@ -8,7 +8,7 @@ failed job leaves the published version as it was and every earlier version stay
 import uuid
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -111,6 +111,10 @@ class Publication(Snapshot):
         """The rows with this run's processing time, which is the same in all of its tables."""
         return rows.withColumn(column, time_literal(self.started_at))
 
+    def create(self, table: str, like: DataFrame, partition_by: str | None = None) -> None:
+        """Start an empty table with the columns of ``like``, unless the table exists."""
+        self.tables.setdefault(table, TableFiles(dict(like.dtypes), [], partition_by=partition_by))
+
     def write(
         self,
         table: str,
@@ -148,8 +152,9 @@ class Publication(Snapshot):
         earlier = self.tables.get(table)
         measured = self.write(table, rows, partition_by, **metrics)
         if earlier:
-            replaced = set(earlier.folders_of(replacing))
-            self.tables[table].folders[:0] = (f for f in earlier.folders if f not in replaced)
+            added, replaced = self.tables[table], set(earlier.folders_of(replacing))
+            kept = [folder for folder in earlier.folders if folder not in replaced]
+            self.tables[table] = replace(added, folders=kept + added.folders)
         return measured
 
     def compact(self, table: str) -> None:

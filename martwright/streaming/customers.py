@@ -11,7 +11,8 @@ from martwright.operators.keys import first_rows
 from martwright.plans import requests
 from martwright.plans.forms import CUSTOMERS
 from martwright.scratch import materialize
-from martwright.sources import ranges
+from martwright.sources import keyed
+from martwright.sources.keyed import KeyedTable
 from martwright.sources.layouts import CUSTOMER, POSITION
 from martwright.sources.store import Publication, Snapshot, Store
 from martwright.streaming.job import StreamJob
@@ -19,27 +20,8 @@ from martwright.streaming.job import StreamJob
 CURRENT = "streamed/customer"
 
 _ORIGINALS = "streamed/customer_originals"
+_BUYERS = "streamed/customer_buyers"
 _REQUESTS = "streamed/customer_requests"
-_ID = "customer_id"
-
-
-def _replay_named(publication: Publication, batch: DataFrame) -> None:
-    arrived = batch.dropna(subset=_ID)
-    touched = ranges.IdRanges(publication, _ID, arrived)
-    touched.append(_REQUESTS, arrived)
-    named = arrived.select(_ID).distinct()
-    originals, submitted = (
-        lookup(touched.read(table), named, _ID, "left_semi") for table in (_ORIGINALS, _REQUESTS)
-    )
-    records = originals.where(f"{POSITION} IS NOT NULL").drop("has_orders")
-    outcomes = requests.replay(CUSTOMERS, records, submitted, originals.where("has_orders"))
-    replayed = requests.edited(CUSTOMERS, records, materialize(outcomes), last_line=0)
-    others = lookup(touched.read(CURRENT), named, _ID, "left_anti")
-    touched.replace(CURRENT, others.unionByName(_shown(replayed)))
-
-
-def _shown(records: DataFrame) -> DataFrame:
-    return requests.as_shown(CUSTOMERS, records).drop(POSITION)
 
 
 def customer_edits(
@@ -50,11 +32,29 @@ def customer_edits(
     Customers and orders are read once, when the stream first starts.
     """
     customers = first_rows(raw_customers, CUSTOMER.key, POSITION)
-    buyers = raw_headers.dropna(subset=_ID).selectExpr(_ID, "true AS has_orders")
-    originals = customers.join(buyers.distinct(), _ID, "full")
-    ranges.seed(store, _ID, {_ORIGINALS: originals, CURRENT: _shown(customers)})
-    return StreamJob("customer_edits", store, submitted, _replay_named)
+    buyers = raw_headers.select("customer_id").dropna().distinct()
+    tables = {_ORIGINALS: customers, _BUYERS: buyers, CURRENT: _shown(customers)}
+    keyed.seed(store, CUSTOMER.key, tables)
+    return StreamJob("customer_edits", store, submitted.dropna(subset="customer_id"), _replay_named)
 
 
 def current_customers(snapshot: Snapshot) -> DataFrame:
-    return snapshot.read(CURRENT).drop(ranges.RANGE)
+    return snapshot.read(CURRENT).drop(keyed.RANGE)
+
+
+def _replay_named(publication: Publication, batch: DataFrame) -> None:
+    KeyedTable(publication, _REQUESTS, CUSTOMER.key, like=batch).append(batch)
+    named = materialize(batch.select("customer_id").distinct())
+    originals, buyers, submitted = (
+        KeyedTable(publication, table, CUSTOMER.key).near(named)
+        for table in (_ORIGINALS, _BUYERS, _REQUESTS)
+    )
+    of_named = lookup(submitted, named, "customer_id", "left_semi")
+    outcomes = materialize(requests.replay(CUSTOMERS, originals, of_named, buyers))
+    records = originals.join(named, "customer_id", "left_semi")
+    replayed = requests.edited(CUSTOMERS, records, outcomes, last_line=0)
+    KeyedTable(publication, CURRENT, CUSTOMER.key).update(added=_shown(replayed), removed=named)
+
+
+def _shown(records: DataFrame) -> DataFrame:
+    return requests.as_shown(CUSTOMERS, records).drop(POSITION)

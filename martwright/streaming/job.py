@@ -1,17 +1,20 @@
 """Exactly-once streams into a store.
 
 No job here may drop a row for being late, so there is no watermark to evict state by. What a job
-must remember is kept in tables of the store, partitioned by id range, and each micro-batch merges
-into only the ranges it touches. The batch's number is committed in the same manifest as its
-tables, so a batch that Spark delivers again after a restart is recognised and skipped.
+must remember is kept in tables of the store, which each micro-batch is merged into by key. The
+batch's number is committed in the same manifest as its tables, so a batch that Spark delivers
+again after a restart is recognised and skipped.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from martwright.functions.columns import any_of
+from martwright.functions.numbers import total
 from martwright.session import literal_frame
 from martwright.sources.store import Publication, Snapshot, Store
 
@@ -48,3 +51,12 @@ class StreamJob:
 
     def _last_batch(self) -> int | None:
         return self.store.snapshot().state.get(f"batch/{self.name}")
+
+
+def add_to_totals(publication: Publication, table: str, deltas: DataFrame, *by: str) -> None:
+    """Add to a small table of running totals. A group whose totals are all back at 0 is dropped."""
+    publication.create(table, like=deltas)
+    measures = {name: data_type for name, data_type in deltas.dtypes if name not in by}
+    sums = (total(name).cast(data_type).alias(name) for name, data_type in measures.items())
+    totals = deltas.unionByName(publication.read(table)).groupBy(*by).agg(*sums)
+    publication.write(table, totals.where(any_of(F.col(name) != 0 for name in measures)))

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.plans.runs import daily_log_counts, log_entries
-from martwright.sources.ranges import RANGE, IdRanges
-from martwright.sources.store import Publication, Snapshot, Store
-from martwright.streaming.job import StreamJob
+from martwright.sources.keyed import KeyedTable
+from martwright.sources.store import Publication, Store
+from martwright.streaming.job import StreamJob, add_to_totals
 
 DAILY_COUNTS = "streamed/log_days"
 
@@ -14,18 +14,14 @@ _SEEN = "streamed/log_lines"
 _DAYS_PER_RANGE = 16
 
 
-def _count_lines(publication: Publication, batch: DataFrame) -> None:
-    """Equal lines bear the same day, so repeats are looked for only around the batch's days."""
-    touched = IdRanges(publication, F.unix_date("log_day"), batch, width=_DAYS_PER_RANGE)
-    seen = touched.read_or_empty(_SEEN, batch).select("digest")
-    touched.append(_SEEN, batch.distinct().join(seen, "digest", "left_anti"))
-    touched.replace(DAILY_COUNTS, daily_log_counts(touched.read(_SEEN)))
-
-
 def log_monitor(store: Store, log: DataFrame) -> StreamJob:
     """Count the regular lines of a run log, each distinct text once."""
     return StreamJob("log_monitor", store, log_entries(log), _count_lines)
 
 
-def daily_counts(snapshot: Snapshot) -> DataFrame:
-    return snapshot.read(DAILY_COUNTS).drop(RANGE)
+def _count_lines(publication: Publication, batch: DataFrame) -> None:
+    """Equal lines bear the same day, so repeats are looked for only around the batch's days."""
+    entries = batch.withColumn("day_number", F.unix_date("log_day"))
+    seen = KeyedTable(publication, _SEEN, ["day_number", "digest"], entries, _DAYS_PER_RANGE)
+    unseen = seen.merge(entries, rank=F.col("digest")).added
+    add_to_totals(publication, DAILY_COUNTS, daily_log_counts(unseen), "log_day")

@@ -8,20 +8,18 @@ contributed.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.columns import all_present
 from martwright.functions.numbers import double, total
 from martwright.functions.parsing import amount
-from martwright.operators.joins import stacked
-from martwright.operators.keys import first_rows
+from martwright.operators.joins import lookup, stacked
 from martwright.plans import sales, validation
 from martwright.plans.cleaning import typed
 from martwright.plans.validation import DUPLICATES, INVALID, VALID
 from martwright.scratch import materialize
-from martwright.session import concurrently, together
+from martwright.session import together
+from martwright.sources.keyed import KeyedTable
 from martwright.sources.layouts import ORDER_DETAIL, ORDER_HEADER, POSITION, Layout
-from martwright.sources.ranges import IdRanges
 from martwright.sources.store import Publication, Snapshot, Store
-from martwright.streaming.job import StreamJob
+from martwright.streaming.job import StreamJob, add_to_totals
 
 VALID_DETAILS = "streamed/order_detail"
 QUARANTINED_DETAILS = "streamed/order_detail_quarantine"
@@ -66,64 +64,64 @@ def daily_sales(store: Store, raw_headers: DataFrame) -> StreamJob:
 
 
 def _route_details(publication: Publication, batch: DataFrame) -> None:
-    touched = IdRanges(publication, "sales_order_id", batch.where(all_present(ORDER_DETAIL.key)))
-    candidates = touched.read_or_empty(VALID_DETAILS, batch).unionByName(batch)
-    keys = validation.key_summary(candidates, ORDER_DETAIL)
+    """Repeats are found among the keys alone, and then route stored and new rows alike."""
+    valid = KeyedTable(publication, VALID_DETAILS, ORDER_DETAIL.key, like=batch)
+    stored = valid.near(batch)
+    keys = validation.key_summary(batch.unionByName(stored), ORDER_DETAIL)
     repeated = materialize(validation.repeated_keys(keys, ORDER_DETAIL))
-    routed = validation.with_zone(candidates, ORDER_DETAIL, repeated)
-    valid = routed.where(F.col("zone") == VALID).select(batch.columns)
-    quarantined = routed.where(F.col("zone") != VALID).drop("kept_line_no")
+
+    is_valid = F.col("zone") == VALID
+    arrived = validation.with_zone(batch, ORDER_DETAIL, repeated)
+    displaced = materialize(validation.with_zone(stored, ORDER_DETAIL, repeated).where(~is_valid))
+    quarantined = arrived.where(~is_valid).unionByName(displaced).drop("kept_line_no")
     together(
         publication.spark,
-        lambda: touched.replace(VALID_DETAILS, valid),
+        lambda: valid.update(added=arrived.where(is_valid), removed=displaced),
         lambda: publication.append(QUARANTINED_DETAILS, quarantined, partition_by="zone"),
     )
 
 
 def _join_sides(publication: Publication, batch: DataFrame) -> None:
-    touched = IdRanges(publication, "sales_order_id", batch)
-
-    def first_of(layout: Layout) -> DataFrame:
-        arrived = batch.where(F.col("side") == layout.name).select(POSITION, *_SALES_SIDES[layout])
-        return _keep_first(touched, f"{SALES}_{layout.name}", typed(arrived, layout), layout)
+    """New lines meet all headers, and new headers meet the lines that were waiting for them."""
+
+    def side(layout: Layout) -> tuple[KeyedTable, DataFrame]:
+        own = batch.where(F.col("side") == layout.name).select(POSITION, *_SALES_SIDES[layout])
+        rows = typed(own, layout)
+        return KeyedTable(publication, f"{SALES}_{layout.name}", layout.key, like=rows), rows
+
+    key, position = list(ORDER_DETAIL.key), F.col(POSITION)
+    header_table, arrived_headers = side(ORDER_HEADER)
+    detail_table, arrived_details = side(ORDER_DETAIL)
+    earlier_details = detail_table.near(arrived_headers)
+    headers, details = together(
+        publication.spark,
+        lambda: header_table.merge(arrived_headers, rank=position),
+        lambda: detail_table.merge(arrived_details, rank=position),
+    )
 
-    sides = concurrently(publication.spark, first_of, _SALES_SIDES)
-    touched.replace(SALES, sales.sales_lines(sides[ORDER_HEADER], sides[ORDER_DETAIL]))
+    waiting = earlier_details.join(details.displaced, key, "left_anti")
+    of_new_details = sales.sales_lines(header_table.near(details.added), details.added)
+    joined = of_new_details.unionByName(sales.sales_lines(headers.added, waiting))
+    under_displaced_header = lookup(waiting, headers.displaced, "sales_order_id", "left_semi")
+    outdated = materialize(stacked([details.displaced, under_displaced_header]).select(key))
+    KeyedTable(publication, SALES, key, like=joined).update(added=joined, removed=outdated)
 
 
 def _update_days(publication: Publication, batch: DataFrame) -> None:
     arrived = typed(batch, ORDER_HEADER)
-    touched = IdRanges(publication, "sales_order_id", batch)
-    counted_before = touched.read_or_empty(_COUNTED_ORDERS, arrived)
-    counted_now = _keep_first(touched, _COUNTED_ORDERS, arrived, ORDER_HEADER)
-    parts = [_contributions(counted_now, 1), _contributions(counted_before, -1)]
-    if DAILY_SALES in publication:
-        parts.append(publication.read(DAILY_SALES))
-    totals = (
-        stacked(parts)
-        .groupBy("order_day", "territory_id")
-        .agg(
-            F.sum("order_count").alias("order_count"),
-            total("online_orders").alias("online_orders"),
-            total("total_due").cast("decimal(38,4)").alias("total_due"),
-        )
-    )
-    publication.write(DAILY_SALES, totals.where("order_count > 0"))
+    counted = KeyedTable(publication, _COUNTED_ORDERS, ORDER_HEADER.key, like=arrived)
+    added, displaced = counted.merge(arrived, rank=F.col(POSITION))
+    deltas = _contributions(added, 1).unionByName(_contributions(displaced, -1))
+    add_to_totals(publication, DAILY_SALES, deltas, "order_day", "territory_id")
 
 
 def _contributions(orders: DataFrame, sign: int) -> DataFrame:
     """What each order adds to the totals of its day, or with a sign of -1 takes from them."""
+    one_order = F.lit(sign).cast("bigint")
     return sales.dated(orders).select(
         "order_day",
         "territory_id",
-        F.lit(sign).alias("order_count"),
-        F.when(F.col("online_order_flag") == 1, sign).alias("online_orders"),
-        (F.col("total_due") * sign).alias("total_due"),
+        one_order.alias("order_count"),
+        F.when(F.col("online_order_flag") == 1, one_order).alias("online_orders"),
+        (F.col("total_due") * sign).cast("decimal(28,4)").alias("total_due"),
     )
-
-
-def _keep_first(touched: IdRanges, table: str, rows: DataFrame, layout: Layout) -> DataFrame:
-    """Merge rows into a table of first rows, and return the touched ranges as they are then."""
-    candidates = touched.read_or_empty(table, rows).unionByName(rows)
-    touched.replace(table, first_rows(candidates, layout.key, POSITION))
-    return touched.read(table)

@@ -1,11 +1,13 @@
 """A product table kept current from a stream of export rows."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.keys import first_rows
+from martwright.functions.dates import time_literal
 from martwright.plans.cleaning import PUBLISHED_PRODUCT, standardised
-from martwright.sources import ranges
+from martwright.sources import keyed
 from martwright.sources.layouts import POSITION, PRODUCT
 from martwright.sources.store import Publication, Snapshot, Store
 from martwright.streaming.job import StreamJob
@@ -16,7 +18,7 @@ PRODUCTS = "streamed/product"
 def product_upsert(store: Store, raw_products: DataFrame, snapshot: DataFrame) -> StreamJob:
     """Upsert raw product rows into a table that starts as ``snapshot``."""
     stored = snapshot.select(*PUBLISHED_PRODUCT, F.lit(None).cast("bigint").alias(POSITION))
-    ranges.seed(store, "product_id", {PRODUCTS: stored})
+    keyed.seed(store, PRODUCT.key, {PRODUCTS: stored})
     rows = standardised(raw_products, PRODUCT).select(*PUBLISHED_PRODUCT, POSITION)
     return StreamJob("product_upsert", store, rows, _upsert)
 
@@ -29,8 +31,6 @@ def current_products(snapshot: Snapshot) -> DataFrame:
 
 def _upsert(publication: Publication, batch: DataFrame) -> None:
     """The latest change wins; on a tie the snapshot, which has no position, then the first line."""
-    arrived = batch.dropna(subset=["product_id", "modified_date"])
-    touched = ranges.IdRanges(publication, "product_id", arrived)
-    candidates = touched.read(PRODUCTS).unionByName(arrived)
-    precedence = F.desc("modified_date"), F.asc_nulls_first(POSITION)
-    touched.replace(PRODUCTS, first_rows(candidates, PRODUCT.key, *precedence))
+    age = time_literal(datetime.max) - F.col("modified_date")
+    products = keyed.KeyedTable(publication, PRODUCTS, PRODUCT.key)
+    products.merge(batch.where("modified_date IS NOT NULL"), rank=F.struct(age, POSITION))

@@ -8,7 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.operators.changes import capture_changes, compare_tables, upsert
+from martwright.operators.changes import capture_changes, compare_tables
 from martwright.operators.clustering import k_means, standardized
 from martwright.operators.components import connected_components
 from martwright.operators.cooccurrence import frequent_pairs
@@ -161,12 +161,6 @@ def test_change_capture_compares_only_the_given_columns(spark):
     ]
 
 
-def test_an_upsert_replaces_whole_rows(spark):
-    target = literal_frame(spark, [("a", 1), ("b", 2)], "name string, id int")
-    changes = literal_frame(spark, [(2, None), (3, "c")], "id int, name string")
-    assert values(upsert(target, changes, ["id"]), "id", "name") == [(1, "a"), (2, None), (3, "c")]
-
-
 def test_tables_are_compared_with_multiplicity_and_nulls(spark):
     first = literal_frame(spark, [(1, None), (1, None), (2, 2)], "a int, b int")
     second = literal_frame(spark, [(1, None), (None, 1), (2, 2), (2, 2)], "a int, b int")

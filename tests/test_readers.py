@@ -12,7 +12,7 @@ from martwright.queries import inspection, maintenance, operations
 from martwright.sources import tsv
 from martwright.sources.inputs import InputFolder
 from martwright.sources.layouts import CUSTOMER, LAYOUTS, ORDER_HEADER, snake_cased
-from tests.samples import export_line, values
+from tests.samples import export_line, shop_frame, values, write_tables
 
 
 def test_lines_are_numbered_in_file_order_across_splits(spark, tmp_path, configure):
@@ -125,6 +125,19 @@ def test_rules_are_read_from_a_csv_file(spark, tmp_path):
     assert rules == [Rule("few", "product", "ROW_COUNT_MAX", 9, "WARNING")]
 
 
+def test_the_inventory_counts_files_and_rows_and_compares_columns(spark, tmp_path):
+    write_tables(tmp_path, src_product=[{}, {}], src_order_header=[], src_order_detail=[{}])
+    folder = write_tables(tmp_path, src_product=[{"line_no": 3}])
+    customers = shop_frame(spark, "src_customer").withColumnRenamed("territory_id", "region")
+    customers.coalesce(1).write.parquet(f"{folder}/src_customer.parquet")
+    assert values(inspection.source_inventory(spark, folder)) == [
+        ("customer", 1, 2, 7, False, "territory_id", "region"),
+        ("order_detail", 1, 1, 11, True, "", ""),
+        ("order_header", 0, 0, 26, True, "", ""),
+        ("product", 2, 3, 25, True, "", ""),
+    ]
+
+
 def test_camel_case_columns_are_accepted(spark):
     renamed = snake_cased(spark.sql("SELECT 1 AS SalesOrderID, 2 AS OrderQty, 3 AS rowguid"))
     assert renamed.columns == ["sales_order_id", "order_qty", "rowguid"]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martwright.scratch import materialize, scratch_scope, shared_folder
 from martwright.session import concurrently, literal_frame
-from martwright.sources import ranges
+from martwright.sources import keyed
 from martwright.sources.store import ConcurrentPublication
 from tests.samples import values
 
@@ -63,17 +63,26 @@ def test_csv_holds_the_same_values_as_parquet(spark, store):
     assert values(store.read("copy")) == values(table)
 
 
-def test_a_merge_rewrites_only_the_id_ranges_that_it_touches(spark, store, configure):
-    configure(ranges.WIDTH_SETTING, 10)
-    ranges.seed(store, "id", {"t": spark.range(-10, 30)})
+def test_a_merge_appends_new_keys_and_rewrites_only_ranges_that_lose_a_row(spark, store, configure):
+    configure(keyed.WIDTH_SETTING, 10)
+    stored = [(n, 5, "stored") for n in range(-10, 30, 2)]
+    columns = "id bigint, rank int, note string"
+    keyed.seed(store, ["id"], {"t": literal_frame(spark, stored, columns)})
     before = set(store.snapshot().paths("t"))
 
-    configure(ranges.WIDTH_SETTING, 1000)
+    configure(keyed.WIDTH_SETTING, 1000)
+    new, better = (-3, 9, "new"), (14, 1, None)
+    losers = [(2, 5, "tie"), (22, 6, "worse"), (14, 2, "second best"), (None, 0, "keyless")]
+    arrivals = literal_frame(spark, [*losers, new, better], columns)
     with store.publishing() as publication:
-        touched = ranges.IdRanges(publication, "id", spark.range(15, 17))
-        touched.replace("t", touched.read("t").where("id != 15"))
-    assert values(store.read("t"), "id") == [n for n in range(-10, 30) if n != 15]
-    assert len(before) == 4 and len(before - set(store.snapshot().paths("t"))) == 1
+        changes = keyed.KeyedTable(publication, "t", ["id"]).merge(arrivals, F.col("rank"))
+        assert values(changes.added) == [new, better]
+        assert values(changes.displaced) == [(14, 5, "stored")]
+
+    kept = [row for row in stored if row[0] != 14]
+    assert values(store.read("t").drop(keyed.RANGE)) == sorted([*kept, new, better])
+    (rewritten,) = before - set(store.snapshot().paths("t"))
+    assert len(before) == 4 and rewritten.endswith("id_range=1")
 
 
 def test_compacting_keeps_the_rows_and_leaves_one_folder_per_partition(spark, store):

@@ -7,7 +7,7 @@ import pytest
 
 from martwright.queries import streams
 from martwright.queries.equivalents import equivalent_sql
-from martwright.sources import ranges
+from martwright.sources import keyed
 from martwright.sources.inputs import InputFolder
 from martwright.streaming import landing
 from martwright.streaming.job import StreamJob
@@ -28,7 +28,7 @@ STREAMED_TABLES = {
 
 @pytest.mark.parametrize("query", STREAMED_TABLES, ids=lambda query: query.__name__)
 def test_rows_may_arrive_in_any_order_over_several_restarts(spark, tmp_path, configure, query):
-    configure(ranges.WIDTH_SETTING, 30)
+    configure(keyed.WIDTH_SETTING, 30)
     tables = awkward.tables(seed=11)
     streamed = {name: tables.pop(name) for name in STREAMED_TABLES[query]}
     for rows in streamed.values():

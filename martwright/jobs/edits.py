@@ -14,7 +14,7 @@ from martwright.plans import requests
 from martwright.plans.forms import ENTITIES, Entity
 from martwright.scratch import scratch_scope
 from martwright.session import concurrently, together
-from martwright.sources.inputs import InputFolder
+from martwright.sources.inputs import Delivery, InputFolder
 from martwright.sources.layouts import POSITION
 from martwright.sources.store import Publication, Snapshot, Store
 
@@ -64,13 +64,12 @@ def edit_and_refresh(mart: Mart, inputs: InputFolder, gate: Gate) -> tuple[Run,
     run = Run(mode="EDIT_REFRESH")
     edits = mart.begin(run.run_id)
 
-    def edited_source(entity: Entity) -> DataFrame:
+    def edited_source(entity: Entity) -> Delivery:
         submitted = inputs.read(entity.requests_table)
         with scratch_scope(mart.spark):
             _write_outcomes(edits, entity, submitted, inputs.source(entity.used_by))
         _write_records(edits, entity)
-        records = edits.read(records_table(entity)).drop(requests.EDITED_AT)
-        return records.selectExpr("*", "_metadata.file_path AS _source_file")
+        return Delivery.of_parquet(edits.read(records_table(entity)).drop(requests.EDITED_AT))
 
     def audit(publication: Publication, status: str) -> None:
         for entity in ENTITIES:

@@ -16,14 +16,12 @@ from pyspark.sql import functions as F
 
 from martwright.jobs import dashboard, operational, staging, transformation, warehouse
 from martwright.jobs.mart import Mart, Run
-from martwright.operators.joins import stacked
 from martwright.plans import kpis, rules
 from martwright.plans.cleaning import Records
 from martwright.plans.runs import RECORD_COUNTS, START_MARK
 from martwright.scratch import scratch_scope
 from martwright.session import concurrently, together
-from martwright.sources import tsv
-from martwright.sources.inputs import InputFolder
+from martwright.sources.inputs import Delivery, InputFolder
 from martwright.sources.layouts import LAYOUTS
 from martwright.sources.store import Publication
 
@@ -81,7 +79,7 @@ class Refresh:
     inputs: InputFolder | None
     gate: Gate | None = None
     thresholds: kpis.AlertThresholds = kpis.AlertThresholds()
-    overrides: Mapping[str, DataFrame] = field(default_factory=dict)
+    overrides: Mapping[str, Delivery] = field(default_factory=dict)
     on_stage: Callable[[str], None] | None = None
     before_commit: Callable[[Publication], None] | None = None
     run: Run = field(default_factory=Run)
@@ -160,21 +158,19 @@ class Refresh:
 
     @_stage("health_check")
     def _check_health(self) -> None:
-        try:
-            sources = self._sources
-        except FileNotFoundError as missing:
-            raise Halted(str(missing)) from missing
-        empty = concurrently(self.mart.spark, lambda name: sources[name].isEmpty(), sources)
-        if any(empty.values()):
-            raise Halted(f"Sources without rows: {', '.join(filter(empty.get, empty))}")
+        def has_rows(source: str) -> bool:
+            if source in self.overrides:
+                return not self.overrides[source].rows.isEmpty()
+            return self.inputs.has_rows(LAYOUTS[source])
+
+        healthy = concurrently(self.mart.spark, has_rows, LAYOUTS)
+        if unfit := [source for source in healthy if not healthy[source]]:
+            raise Halted(f"Sources that are missing or empty: {', '.join(unfit)}")
 
     @_stage(RAW_STAGING)
     def _stage_raw(self) -> dict:
-        counts = staging.stage_raw(self._publication, self._sources)
-        delivered = (layout for name, layout in LAYOUTS.items() if name not in self.overrides)
-        exports = [lines for lines in map(self.inputs.export_lines, delivered) if lines is not None]
-        if exports:
-            self._publication.write(staging.REJECTED_LINES, tsv.rejected_lines(stacked(exports)))
+        exported = self.inputs.deliveries(name for name in LAYOUTS if name not in self.overrides)
+        counts = staging.stage_raw(self._publication, {**exported, **self.overrides})
         self._publish_staging()
         return {RECORD_COUNTS[source]: count for source, count in counts.items()}
 
@@ -253,15 +249,6 @@ class Refresh:
     def _publication(self) -> Publication:
         return self.mart.begin(self.run.run_id)
 
-    @cached_property
-    def _sources(self) -> dict[str, DataFrame]:
-        def source(name: str) -> DataFrame:
-            if name in self.overrides:
-                return self.overrides[name]
-            return self.inputs.delivered(LAYOUTS[name])
-
-        return concurrently(self.mart.spark, source, LAYOUTS)
-
     @cached_property
     def _raw(self) -> dict[str, DataFrame]:
         return {name: self._publication.read(staging.raw_table(name)) for name in LAYOUTS}

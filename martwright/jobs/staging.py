@@ -20,9 +20,9 @@ from martwright.plans.validation import (
     check_schema,
     check_source,
 )
-from martwright.scratch import materialize
 from martwright.session import concurrently, literal_frame
 from martwright.sources import tsv
+from martwright.sources.inputs import Delivery
 from martwright.sources.layouts import LAYOUTS, POSITION, Layout, conform, source_fields
 from martwright.sources.store import Publication, Snapshot, Store
 
@@ -33,6 +33,8 @@ FILE_COUNTS = "raw/file_counts"
 VALIDATION_REPORT = "quality/validation_report"
 RULE_RESULTS = "quality/rule_results"
 
+_FEWEST_ROWS_PER_FILE = 25_000
+
 _REPORT_SCHEMA = (
     "source_name string, schema_passed boolean, missing_columns array<string>, "
     "extra_columns array<string>, total_records bigint, invalid_records bigint, "
@@ -63,17 +65,27 @@ def zones_table(source: str) -> str:
     return f"zones/{source}"
 
 
-def stage_raw(publication: Publication, sources: Mapping[str, DataFrame]) -> dict[str, int]:
-    """Write untouched copies, check them by reading back, and return the rows of each source."""
+def stage_raw(publication: Publication, sources: Mapping[str, Delivery]) -> dict[str, int]:
+    """Write untouched copies, check them by reading back, and return the rows of each source.
+
+    A source that comes in fewer pieces than there are cores is cut into more files, so that the
+    later stages can use them all.
+    """
+    cores = publication.spark.sparkContext.defaultParallelism
 
     def stage(source: str) -> int:
-        rows = publication.stamped(sources[source], "_ingested_at")
-        delivered = publication.write(raw_table(source), rows, count=F.count("*"))["count"]
+        rows = publication.stamped(sources[source].rows, "_ingested_at")
+        delivered = rows.count()
+        rows_per_file = max(delivered // cores, _FEWEST_ROWS_PER_FILE)
+        publication.write(raw_table(source), rows, rows_per_file=rows_per_file)
         staged = publication.read(raw_table(source)).count()
         if staged != delivered:
             raise OSError(f"Read {delivered} rows of {source} but found {staged} staged")
         return delivered
 
+    rejected = [one.rejected_lines for one in sources.values() if one.rejected_lines is not None]
+    if rejected:
+        publication.write(REJECTED_LINES, stacked(rejected))
     return concurrently(publication.spark, stage, sources)
 
 
@@ -119,11 +131,15 @@ def ingest_files(store: Store, exports: Mapping[str, str]) -> DataFrame:
     """Replace raw tables from tab-separated files, and return what became of each file's lines.
 
     ``exports`` maps source names to a file or a folder of files. A missing path fails the job
-    before anything is written.
+    before anything is published.
     """
-    lines = [tsv.read_export(store.spark, path, LAYOUTS[name]) for name, path in exports.items()]
+
+    def read(source: str) -> DataFrame:
+        return tsv.read_export(store.spark, exports[source], LAYOUTS[source])
+
     with store.publishing() as publication:
-        publication.write_all(line_tables(publication, materialize(stacked(lines)), exports))
+        lines = stacked(concurrently(store.spark, read, exports).values())
+        publication.write_all(line_tables(publication, lines, exports))
     return publication.read(FILE_COUNTS)
 
 

@@ -32,6 +32,11 @@ def run_history(spark: SparkSession, folder: str) -> DataFrame:
     return mart.history() if mart.last_run() else table(spark, folder, "run_history")
 
 
+def delivered_sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The rows of each source with the columns that it really has, rather than its layout's."""
+    return {name: one.rows for name, one in InputFolder(spark, folder).deliveries().items()}
+
+
 def for_each_source(
     spark: SparkSession,
     folder: str,

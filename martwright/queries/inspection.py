@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators.joins import stacked
 from martwright.plans import landing, profiling
-from martwright.queries._shared import clean_source, for_each_source, table
+from martwright.queries._shared import clean_source, delivered_sources, for_each_source, table
 from martwright.sources.inputs import InputFolder
 from martwright.sources.layouts import (
     CUSTOMER,
@@ -37,7 +37,7 @@ _CATEGORIES = {
 
 def source_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Each source's files and rows, and the columns in which it departs from its layout."""
-    delivered = InputFolder(spark, folder).all_delivered()
+    delivered = delivered_sources(spark, folder)
     return stacked(profiling.inventory(rows, LAYOUTS[name]) for name, rows in delivered.items())
 
 

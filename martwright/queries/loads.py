@@ -7,7 +7,7 @@ from martwright.functions.numbers import double, total
 from martwright.jobs import dashboard, database, operational, staging, transformation, warehouse
 from martwright.operators.joins import stacked
 from martwright.plans.cleaning import Records
-from martwright.queries._shared import clean_records, open_mart
+from martwright.queries._shared import clean_records, delivered_sources, open_mart
 from martwright.scratch import materialize_all
 from martwright.session import together
 from martwright.sources.inputs import InputFolder
@@ -17,14 +17,14 @@ from martwright.sources.store import Snapshot, flat_name
 def stage_raw_sources(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Publish untouched copies of the four sources together, and count them as read back."""
     with open_mart(spark, target).publishing() as publication:
-        delivered = staging.stage_raw(publication, InputFolder(spark, folder).all_delivered())
+        delivered = staging.stage_raw(publication, InputFolder(spark, folder).deliveries())
     return staging.staging_report(publication, delivered)
 
 
 def validate_sources(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Route every source row to the valid, invalid, duplicates and outliers zones, and count."""
     with open_mart(spark, target).publishing() as publication:
-        staging.validate(publication, InputFolder(spark, folder).all_delivered())
+        staging.validate(publication, delivered_sources(spark, folder))
     return publication.read(staging.VALIDATION_REPORT).drop("missing_columns", "extra_columns")
 
 

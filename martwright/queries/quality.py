@@ -7,7 +7,13 @@ from martwright.operators.joins import stacked
 from martwright.operators.quantiles import approximate_quantiles
 from martwright.plans import integrity, kpis, rules, sales, validation
 from martwright.plans.outliers import IQR_MULTIPLIER
-from martwright.queries._shared import clean_orders, clean_records, for_each_source, open_mart
+from martwright.queries._shared import (
+    clean_orders,
+    clean_records,
+    delivered_sources,
+    for_each_source,
+    open_mart,
+)
 from martwright.sources.inputs import InputFolder
 from martwright.sources.layouts import ORDER_DETAIL, POSITION, PRODUCT
 from martwright.sources.store import new_run_id
@@ -116,8 +122,8 @@ def order_total_reconciliation(
 
 
 def _judged(spark: SparkSession, folder: str, rule_sets: tuple[str, ...]) -> list[rules.RuleResult]:
-    inputs = InputFolder(spark, folder)
-    return rules.evaluate_rules(rules.configured_rules(inputs, rule_sets), inputs.all_delivered())
+    checks = rules.configured_rules(InputFolder(spark, folder), rule_sets)
+    return rules.evaluate_rules(checks, delivered_sources(spark, folder))
 
 
 def _outlier_checks(spark: SparkSession, folder: str, **options) -> list[validation.SourceCheck]:

@@ -21,8 +21,6 @@ RUNTIME_DEFAULTS = {
     # The rows of a hot key compress well, so their partition is slow long before it looks large.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-    # Tables have few zones or years, so a task can write them all without sorting its rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
 STARTUP_DEFAULTS = {

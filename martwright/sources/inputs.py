@@ -1,13 +1,14 @@
 """A folder of input tables, each read under its declared schema."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.session import apply_defaults, concurrently
 from martwright.sources import logs, tsv
 from martwright.sources.files import Folder
-from martwright.sources.layouts import LAYOUTS, Layout, conform, snake_cased
+from martwright.sources.layouts import LAYOUTS, Layout, conform
 
 _REQUEST = "request_id bigint, submitted_at timestamp_ntz, action string"
 
@@ -50,6 +51,17 @@ _EXPORT_NAMES = {
 }
 
 
+class Delivery(NamedTuple):
+    """A source's rows with their ``_source_file``, and a text export's unusable lines."""
+
+    rows: DataFrame
+    rejected_lines: DataFrame | None = None
+
+    @classmethod
+    def of_parquet(cls, rows: DataFrame) -> "Delivery":
+        return cls(rows.selectExpr("*", "_metadata.file_path AS _source_file"))
+
+
 class InputFolder:
     """Tables named ``<table>.parquet``; each may be one file or a folder of files.
 
@@ -90,7 +102,7 @@ class InputFolder:
             case "quality_rules":
                 return self.spark.read.csv(path, schema, header=True, mode="FAILFAST")
         layout = LAYOUTS[table.removeprefix("src_")]
-        return conform(self.delivered(layout).drop("_source_file"), layout)
+        return conform(self.delivery(layout).rows.drop("_source_file"), layout)
 
     def source(self, layout: Layout) -> DataFrame:
         """One source's raw rows."""
@@ -100,23 +112,25 @@ class InputFolder:
         """The raw rows of the given sources by name, of all four by default."""
         return {layout.name: self.source(layout) for layout in layouts or LAYOUTS.values()}
 
-    def export_lines(self, layout: Layout) -> DataFrame | None:
-        """The classified lines of a tab-separated source, None for one that comes as Parquet."""
+    def has_rows(self, layout: Layout) -> bool:
+        """Whether a source is there and not empty, found without reading it through."""
+        path = self.locate(f"src_{layout.name}")
+        if path is None:
+            return False
+        if path.endswith(".parquet"):
+            return not self.source(layout).isEmpty()
+        return tsv.has_content(self.spark, path)
+
+    def delivery(self, layout: Layout) -> Delivery:
+        """A source with the columns that it really has, for staging and schema checks."""
         path = self._path(f"src_{layout.name}")
         if path.endswith(".parquet"):
-            return None
-        return tsv.classify_lines(tsv.read_export(self.spark, path, layout))
-
-    def delivered(self, layout: Layout) -> DataFrame:
-        """A source with the columns it really has, plus ``_source_file``, for staging."""
-        lines = self.export_lines(layout)
-        if lines is not None:
-            return tsv.raw_rows(lines, layout)
-        rows = self.spark.read.parquet(self._path(f"src_{layout.name}"))
-        return snake_cased(rows.selectExpr("*", "_metadata.file_path AS _source_file"))
-
-    def all_delivered(self) -> dict[str, DataFrame]:
-        return concurrently(self.spark, lambda name: self.delivered(LAYOUTS[name]), LAYOUTS)
+            return Delivery.of_parquet(self.spark.read.parquet(path))
+        lines = tsv.classify_lines(tsv.read_export(self.spark, path, layout))
+        return Delivery(tsv.raw_rows(lines, layout), tsv.rejected_lines(lines))
+
+    def deliveries(self, sources: Iterable[str] = LAYOUTS) -> dict[str, Delivery]:
+        return concurrently(self.spark, lambda name: self.delivery(LAYOUTS[name]), sources)
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its present and future files.

@@ -1,6 +1,5 @@
 """The four source exports: their fields in file order, keys and checked columns."""
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -172,12 +171,6 @@ def source_fields(raw: DataFrame) -> list[str]:
     return [column for column in raw.columns if column not in (POSITION, *LINEAGE)]
 
 
-def snake_cased(raw: DataFrame) -> DataFrame:
-    """Accept exports whose columns are spelled like 'SalesOrderID'."""
-    names = [re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", column).lower() for column in raw.columns]
-    return raw if names == raw.columns else raw.toDF(*names)
-
-
 def conform(raw: DataFrame, layout: Layout) -> DataFrame:
     """Exactly the layout's columns and types: extra ones dropped, missing ones null."""
     found = dict(raw.dtypes)

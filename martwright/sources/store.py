@@ -121,6 +121,7 @@ class Publication(Snapshot):
         rows: DataFrame,
         partition_by: str | None = None,
         format: str = "parquet",
+        rows_per_file: int | None = None,
         **metrics: Column,
     ) -> dict:
         """Replace a table. ``metrics`` are aggregates measured on the way out, without a scan."""
@@ -128,7 +129,10 @@ class Publication(Snapshot):
         measured = rows.observe(observation, *named(**metrics)) if metrics else rows
         folder = f"write_id=w{uuid.uuid4().hex[:16]}"
         path = f"{self.store.root}/{table}/{folder}"
-        measured.write.save(path, format, partitionBy=partition_by, **_WRITE_OPTIONS[format])
+        writer = measured.write.options(**_WRITE_OPTIONS[format])
+        if rows_per_file:
+            writer = writer.option("maxRecordsPerFile", rows_per_file)
+        writer.save(path, format, partitionBy=partition_by)
         folders = [folder]
         if partition_by:
             partitions = Folder(self.spark, path).names(f"{partition_by}=*")

@@ -13,13 +13,14 @@ from pyspark.sql.streaming import DataStreamReader
 from martwright.functions.columns import any_of, named
 from martwright.functions.parsing import integer
 from martwright.functions.text import empty_as_null
+from martwright.scratch import materialize
 from martwright.sources.files import Folder
 from martwright.sources.layouts import ID, INT, LAYOUTS, POSITION, Layout
 
 BLANK, REJECTED, STAGED = "blank", "rejected", "staged"
 TOO_MANY_FIELDS = "TOO_MANY_FIELDS"
 
-_SPLIT = ["file_name", "_start", "_task"]
+_SPLIT = ["file_name", "_start"]
 
 # A dropped file lies in a folder named for its day and starts with the name of its source.
 _DROPPED_FILE = rf"/(([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/({'|'.join(LAYOUTS)}|[^/.]*)[^/]*)$"
@@ -51,22 +52,24 @@ def scan_drops(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
 def number_lines(scanned: DataFrame, after: int = 0) -> DataFrame:
     """Number the lines of a text scan, or of a micro-batch of one, by file name and position.
 
-    A first pass counts the lines of every input split, so numbering needs neither a shuffle of
-    the lines nor one task per file.
+    The files are read once and stored, with each line's place in its task. Adding the size of all
+    earlier input splits gives its number, with neither a shuffle nor one task per file.
     """
-    lines = scanned.withColumns(
-        {"_task": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-    )
+    lines = materialize(scanned.withColumn("_row", F.monotonically_increasing_id()))
     splits = lines.groupBy(_SPLIT).agg(F.count("*").alias("lines"), F.max("_row").alias("last_row"))
-    last_number = F.sum("lines").over(Window.orderBy("file_name", "_start")) + after
+    last_number = F.sum("lines").over(Window.orderBy(*_SPLIT)) + after
     shifts = splits.select(*_SPLIT, (last_number - F.col("last_row")).alias("_shift"))
-    shift = F.coalesce("_shift", F.raise_error("The files changed while they were being read"))
     # One row per input split: no larger than the list of splits that Spark plans the scan with.
-    return lines.join(F.broadcast(shifts), _SPLIT, "left").select(
-        (F.col("_row") + shift).alias(POSITION), *scanned.drop("_start").columns
+    return lines.join(F.broadcast(shifts), _SPLIT).select(
+        (F.col("_row") + F.col("_shift")).alias(POSITION), *scanned.drop("_start").columns
     )
 
 
+def has_content(spark: SparkSession, path: str) -> bool:
+    """Whether any line under the path is not empty. Stops reading at the first one."""
+    return not _scan(spark.read, path).where("line != ''").isEmpty()
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Keep the lines of known sources (``source_name``) and decide what becomes of each.
 

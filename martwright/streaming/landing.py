@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.jobs import staging
-from martwright.scratch import materialize
 from martwright.session import concurrently
 from martwright.sources import tsv
 from martwright.sources.layouts import LAYOUTS, POSITION
@@ -44,6 +43,6 @@ def _stage(publication: Publication, batch: DataFrame) -> None:
 def _numbered(publication: Publication, scanned: DataFrame) -> DataFrame:
     """Lines that come straight from text files are numbered on from those of earlier batches."""
     lines_so_far = publication.state.get(_LINES_SO_FAR, 0)
-    lines = materialize(tsv.number_lines(scanned, after=lines_so_far))
+    lines = tsv.number_lines(scanned, after=lines_so_far)
     publication.state[_LINES_SO_FAR] = lines_so_far + lines.count()
     return lines

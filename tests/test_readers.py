@@ -11,7 +11,7 @@ from martwright.plans.rules import Rule, configured_rules
 from martwright.queries import inspection, maintenance, operations
 from martwright.sources import tsv
 from martwright.sources.inputs import InputFolder
-from martwright.sources.layouts import CUSTOMER, LAYOUTS, ORDER_HEADER, snake_cased
+from martwright.sources.layouts import CUSTOMER, LAYOUTS, ORDER_HEADER
 from tests.samples import export_line, shop_frame, values, write_tables
 
 
@@ -136,8 +136,3 @@ def test_the_inventory_counts_files_and_rows_and_compares_columns(spark, tmp_pat
         ("order_header", 0, 0, 26, True, "", ""),
         ("product", 2, 3, 25, True, "", ""),
     ]
-
-
-def test_camel_case_columns_are_accepted(spark):
-    renamed = snake_cased(spark.sql("SELECT 1 AS SalesOrderID, 2 AS OrderQty, 3 AS rowguid"))
-    assert renamed.columns == ["sales_order_id", "order_qty", "rowguid"]

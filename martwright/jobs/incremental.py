@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martwright.functions.columns import named
 from martwright.functions.dates import time_literal
 from martwright.operators.changes import DELETED, NEW, STATUSES, UPDATED
-from martwright.operators.joins import lookup
+from martwright.operators.joins import flag_matches, lookup
 from martwright.operators.keys import first_rows
 from martwright.plans import increments
 from martwright.plans.catalog import product_changes
@@ -62,9 +62,8 @@ def load_products(store: Store, raw_products: DataFrame, start: datetime) -> Pub
         modified = watermark.take(later, "product_id")
 
         table = keyed.KeyedTable(publication, PRODUCT_TABLE, PRODUCT.key)
-        known = table.near(modified).selectExpr("product_id", "true AS is_known")
         firsts = first_rows(modified, PRODUCT.key, POSITION)
-        loaded = materialize(firsts.join(known, "product_id", "left"))
+        loaded = materialize(flag_matches(firsts, table.near(modified), "product_id", "is_known"))
         change = F.when(F.col("is_known"), "updated").otherwise("inserted")
         table.update(_marked(loaded, change, publication.run_id), removed=loaded.where("is_known"))
     return publication

@@ -31,6 +31,7 @@ def load(publication: Publication, records: Records) -> None:
 
 
 def write_dimensions(publication: Publication, records: Records) -> None:
+    """Write the calendar, and products and customers with their surrogate keys."""
     together(
         publication.spark,
         lambda: publication.write(DIM_DATE, star.calendar(publication.spark)),

@@ -22,6 +22,12 @@ def lookup(
     return rows.join(unpartitioned, key, how)
 
 
+def flag_matches(rows: DataFrame, others: DataFrame, on: str, flag: str) -> DataFrame:
+    """Add a boolean that tells whether any of the ``others`` has the row's key."""
+    keys = others.select(on).distinct().withColumn(flag, F.lit(True))
+    return lookup(rows, keys, on, "left").withColumn(flag, F.isnotnull(flag))
+
+
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; columns that a frame lacks are null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from martwright.functions.columns import names_where
 from martwright.functions.parsing import amount, integer
 from martwright.functions.text import trimmed, trimmed_or_null
-from martwright.operators.joins import lookup
+from martwright.operators.joins import flag_matches, lookup
 from martwright.sources.layouts import CUSTOMER, ORDER_DETAIL, ORDER_HEADER, PRODUCT, Layout
 
 ADD, EDIT, DELETE = "ADD", "EDIT", "DELETE"
@@ -96,12 +96,11 @@ def failed_fields(rules: Mapping[str, Column]) -> Column:
 
 def check_product_forms(requests: DataFrame, products: DataFrame) -> DataFrame:
     """The faults of every add and edit form, each judged alone against the raw catalog."""
-    taken = products.selectExpr("product_id", "true AS is_taken").distinct()
     rules = PRODUCTS.rules()
-    rules["product_id"] &= ~is_action(ADD) | F.isnull("is_taken")
+    rules["product_id"] &= ~is_action(ADD) | ~F.col("is_taken")
     request = ("request_id", "action", "product_id")
     return (
-        lookup(requests.where(is_action(ADD, EDIT)), taken, "product_id", "left")
+        flag_matches(requests.where(is_action(ADD, EDIT)), products, "product_id", "is_taken")
         .select(*request, failed_fields(rules).alias("failed_fields"))
         .distinct()
         .select(*request, F.isnull("failed_fields").alias("is_valid"), "failed_fields")

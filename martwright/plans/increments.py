@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martwright.functions.columns import named
 from martwright.functions.dates import time_literal
 from martwright.functions.parsing import is_time_after, timestamp
-from martwright.operators.joins import lookup, side_by_side
+from martwright.operators.joins import flag_matches, side_by_side
 from martwright.plans.cleaning import PUBLISHED_PRODUCT, standardised
 from martwright.plans.validation import source_label
 from martwright.sources.layouts import ORDER_DETAIL, POSITION, PRODUCT, Layout
@@ -36,8 +36,8 @@ def product_savings(raw_products: DataFrame, watermark: datetime) -> DataFrame:
 
 def line_savings(raw_headers: DataFrame, raw_details: DataFrame, watermark: datetime) -> DataFrame:
     """One row: all order lines against those of orders placed since the watermark."""
-    orders = placed_orders(raw_headers, watermark).selectExpr("sales_order_id", "true AS is_new")
-    lines = lookup(raw_details, orders.distinct(), "sales_order_id", "left")
+    orders = placed_orders(raw_headers, watermark)
+    lines = flag_matches(raw_details, orders, "sales_order_id", "is_new")
     extent = raw_headers.agg(*_extent(ORDER_DETAIL, "order_date", watermark))
     return _with_reduction(side_by_side(extent, lines.agg(*_sizes(F.col("is_new")))))
 

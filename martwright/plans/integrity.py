@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.columns import all_present, as_rows, named, names_where
 from martwright.functions.numbers import double, total
-from martwright.operators.joins import lookup, stacked
+from martwright.operators.joins import flag_matches, lookup, stacked
 from martwright.operators.keys import first_rows
 from martwright.plans.cleaning import Records, cleaned, typed
 from martwright.plans.validation import key_summary, source_label
@@ -76,16 +76,14 @@ def orphans(records: Records) -> DataFrame:
 
 def with_obstacle(records: Records) -> DataFrame:
     """The order lines with the first ``obstacle`` to their becoming facts, null if none."""
-    customers = records.customers.selectExpr("customer_id", "true AS has_customer")
-    products = records.products.selectExpr("product_id", "true AS has_product")
-    orders = lookup(records.headers, customers, "customer_id", "left").selectExpr(
-        "sales_order_id", "has_customer", "order_date IS NOT NULL AS is_dated"
-    )
-    lines = lookup(records.details, products, "product_id", "left")
+    headers = flag_matches(records.headers, records.customers, "customer_id", "has_customer")
+    is_dated = F.isnotnull("order_date").alias("is_dated")
+    orders = headers.select("sales_order_id", "has_customer", is_dated)
+    lines = flag_matches(records.details, records.products, "product_id", "has_product")
     obstacle = (
         F.when(F.isnull("is_dated"), "NO_HEADER")
-        .when(F.isnull("has_customer"), "NO_CUSTOMER")
-        .when(F.isnull("has_product"), "NO_PRODUCT")
+        .when(~F.col("has_customer"), "NO_CUSTOMER")
+        .when(~F.col("has_product"), "NO_PRODUCT")
         .when(~F.col("is_dated"), _UNDATED)
     )
     return lookup(lines, orders, "sales_order_id", "left").select(

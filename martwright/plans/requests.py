@@ -15,7 +15,7 @@ from martwright.functions.columns import named
 from martwright.functions.dates import time_text
 from martwright.functions.parsing import integer
 from martwright.functions.text import trimmed_or_null
-from martwright.operators.joins import lookup, stacked
+from martwright.operators.joins import flag_matches, lookup, stacked
 from martwright.operators.keys import first_rows
 from martwright.operators.ordering import SortedRows
 from martwright.plans.cleaning import typed
@@ -45,7 +45,7 @@ def replay(entity: Entity, records: DataFrame, requests: DataFrame, users: DataF
     Applied requests carry their ``old_record`` and ``new_record``; ``position`` orders the
     requests of an id.
     """
-    is_valid, is_used = F.isnull("failed_fields"), F.isnotnull("is_used")
+    is_valid, is_used = F.isnull("failed_fields"), F.col("is_used")
     was_present = F.col("was_present").eqNullSafe(True)
     creates, removes = is_action(ADD) & is_valid, is_action(DELETE) & ~is_used
     outcome = (
@@ -185,8 +185,7 @@ def _timeline(
         "action",
         *named(failed_fields=faults, **sent, **_form_values(entity)),
     )
-    used = users.selectExpr(entity.id, "true AS is_used").distinct()
-    steps = lookup(steps, used, entity.id, "left")
+    steps = flag_matches(steps, users, entity.id, "is_used")
 
     requested = lookup(records, requests.select(entity.id).distinct(), entity.id, "left_semi")
     stored = first_rows(requested, [entity.id], POSITION).withColumn("action", F.lit(ADD))

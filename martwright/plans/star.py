@@ -6,12 +6,12 @@ Surrogate keys number the rows from 1 in source order, so the same sources give
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions import dates
 from martwright.functions.columns import ColumnOrName, named
-from martwright.operators.joins import lookup
+from martwright.operators.joins import flag_matches, lookup
 from martwright.operators.ordering import number_rows
 from martwright.plans.cleaning import Records
 from martwright.plans.outliers import with_outlier_flag
@@ -69,10 +69,9 @@ def calendar(spark: SparkSession, first: date = FIRST_DAY, last: date = LAST_DAY
 
 def with_order_days(days: DataFrame, headers: DataFrame) -> DataFrame:
     """The calendar with ``has_orders``."""
-    ordered = dated(headers).selectExpr("order_day AS full_date", "true AS ordered").distinct()
-    return days.join(ordered, "full_date", "left").selectExpr(
-        *days.columns, "ordered IS NOT NULL AS has_orders"
-    )
+    order_days = dated(headers).withColumnRenamed("order_day", "full_date")
+    flagged = flag_matches(days, order_days, "full_date", "has_orders")
+    return flagged.select(*days.columns, "has_orders")
 
 
 def with_surrogate_key(rows: DataFrame, key: str, *columns: ColumnOrName) -> DataFrame:
@@ -96,6 +95,7 @@ def product_dimension(products: DataFrame) -> DataFrame:
 
 
 def customer_dimension(customers: DataFrame) -> DataFrame:
+    """Customer attributes, also of the customers who never ordered."""
     return with_surrogate_key(customers, "customer_key", *CUSTOMER_ATTRIBUTES)
 
 
@@ -144,16 +144,11 @@ def star_join(
 
 def key_usage(table: DataFrame, key: str, facts: DataFrame | None = None) -> DataFrame:
     """One row: a table's rows, the range of its key, and how many rows the ``facts`` refer to."""
-
-    def summary(rows: DataFrame, used: Column) -> DataFrame:
-        figures = {"row_count": F.count("*"), "min_key": F.min(key), "max_key": F.max(key)}
-        figures["used_keys"] = used
-        return rows.agg(*(figure.cast("bigint").alias(name) for name, figure in figures.items()))
-
-    if facts is None:
-        return summary(table, F.lit(None))
-    referred_to = facts.selectExpr(key, "true AS is_used").distinct()
-    return summary(table.join(referred_to, key, "left"), F.count("is_used"))
+    used = F.lit(None)
+    if facts is not None:
+        table, used = flag_matches(table, facts, key, "is_used"), F.count_if("is_used")
+    figures = dict(row_count=F.count("*"), min_key=F.min(key), max_key=F.max(key), used_keys=used)
+    return table.agg(*(figure.cast("bigint").alias(name) for name, figure in figures.items()))
 
 
 def _resolved(records: Records) -> DataFrame:

@@ -10,6 +10,10 @@ from martwright.sources import logs, tsv
 from martwright.sources.files import Folder
 from martwright.sources.layouts import LAYOUTS, Layout, conform
 
+# A stream works off a backlog in batches of this size, and a restart repeats at most one of them.
+BATCH_SETTING = "spark.martwright.bytesPerBatch"
+DEFAULT_BATCH_BYTES = 256 * 2**30
+
 _REQUEST = "request_id bigint, submitted_at timestamp_ntz, action string"
 
 SCHEMAS = {
@@ -132,16 +136,17 @@ class InputFolder:
     def deliveries(self, sources: Iterable[str] = LAYOUTS) -> dict[str, Delivery]:
         return concurrently(self.spark, lambda name: self.delivery(LAYOUTS[name]), sources)
 
-    def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, table: str) -> DataFrame:
         """A table as a stream of its present and future files.
 
         It is a Parquet table or a folder of drops, whose lines are then still to be numbered.
         """
         path = self._path(table)
-        # By default Spark ignores a file that was written a week before the newest one it saw.
-        reader = self.spark.readStream.option("maxFileAge", "36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.options(
+            maxBytesPerTrigger=self.spark.conf.get(BATCH_SETTING, str(DEFAULT_BATCH_BYTES)),
+            # By default Spark ignores a file that was written a week before the newest one.
+            maxFileAge="36500d",
+        )
         if path.endswith(".parquet"):
             # A stream takes a folder or a pattern; as a pattern the path may also be one file.
             parent, _, name = path.rpartition("/")

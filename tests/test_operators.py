@@ -12,7 +12,7 @@ from martwright.operators.changes import capture_changes, compare_tables
 from martwright.operators.clustering import k_means, standardized
 from martwright.operators.components import connected_components
 from martwright.operators.cooccurrence import frequent_pairs
-from martwright.operators.joins import side_by_side
+from martwright.operators.joins import flag_matches, side_by_side
 from martwright.operators.keys import first_rows
 from martwright.operators.ordering import SortedRows, number_rows, page_of
 from martwright.operators.quantiles import exact_quantiles
@@ -167,6 +167,13 @@ def test_tables_are_compared_with_multiplicity_and_nulls(spark):
     assert values(compare_tables(first, second)) == [(3, 4, 3)]
 
 
+def test_a_match_is_flagged_without_multiplying_rows_and_null_matches_nothing(spark):
+    rows = literal_frame(spark, [[None], [1], [2]], "id int")
+    others = literal_frame(spark, [[None], [1], [1]], "id int")
+    flagged = flag_matches(rows, others, "id", "found")
+    assert values(flagged) == [(None, False), (1, True), (2, False)]
+
+
 def test_single_rows_are_put_side_by_side_even_if_they_are_null(spark):
     left = spark.range(3).agg(F.count("*").alias("rows"))
     right = spark.range(0).agg(F.max("id").alias("top"))

@@ -8,7 +8,7 @@ import pytest
 from martwright.queries import streams
 from martwright.queries.equivalents import equivalent_sql
 from martwright.sources import keyed
-from martwright.sources.inputs import InputFolder
+from martwright.sources.inputs import BATCH_SETTING, InputFolder
 from martwright.streaming import landing
 from martwright.streaming.job import StreamJob
 from tests import awkward
@@ -58,11 +58,12 @@ def test_dropped_text_files_are_staged_once_however_late_they_come(spark, store,
 
 
 @pytest.fixture
-def log_stream(spark, tmp_path):
+def log_stream(spark, tmp_path, configure):
     """Three lines that arrive as one batch each."""
+    configure(BATCH_SETTING, 1)
     for line in "abc":
         folder = write_tables(tmp_path / "inputs", run_log=[{"line": line}])
-    return InputFolder(spark, folder).stream("run_log", files_per_batch=1)
+    return InputFolder(spark, folder).stream("run_log")
 
 
 def test_a_batch_that_fails_midway_is_applied_once_after_the_restart(store, log_stream):

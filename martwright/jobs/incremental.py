@@ -72,7 +72,11 @@ def load_products(store: Store, raw_products: DataFrame, start: datetime) -> Pub
 def extract_sales(
     store: Store, raw_headers: DataFrame, raw_details: DataFrame, start: datetime
 ) -> Publication:
-    """Append, as one increment, every raw line of the orders placed since the watermark."""
+    """Append, as one increment, every raw line of the orders placed since the watermark.
+
+    An order that is entered late, with a date before the watermark, is missed. The sales stream
+    and the full refresh pick it up.
+    """
     with store.publishing() as publication:
         watermark = Watermark(publication, "order_date", start)
         later = increments.placed_orders(raw_headers, watermark.time)

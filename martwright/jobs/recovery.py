@@ -39,6 +39,9 @@ def resume(refresh: Refresh) -> Run:
         refresh.mart.add_to_history(replace(last, status=trail.FAILED, **lost))
     if last.failed_stage == DATA_QUALITY or last.mode != refresh.run.mode:
         return refresh.execute()
+    if last.figures.get("dq_errors") and DATA_QUALITY in last.stages_completed:
+        # A soft gate let errors by, so this attempt's gate has to decide for itself.
+        last.stages_completed.remove(DATA_QUALITY)
     return replace(refresh, run=last).execute()
 
 

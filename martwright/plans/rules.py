@@ -16,7 +16,7 @@ from martwright.functions.columns import quoted
 from martwright.functions.numbers import total
 from martwright.functions.parsing import amount
 from martwright.plans.validation import check_source
-from martwright.session import concurrently, literal_frame
+from martwright.session import concurrently, literal_frame, together
 from martwright.sources.inputs import InputFolder
 from martwright.sources.layouts import LAYOUTS, conform, source_fields
 
@@ -29,7 +29,8 @@ _WITHOUT_COLUMN = {
     "COLUMN_EXISTS": 0.0,
     "TOTAL_SALES_MIN": 0.0,
 }
-RULE_TYPES = ("ROW_COUNT_MIN", "ROW_COUNT_MAX", "OUTLIER_RATIO_MAX", *_WITHOUT_COLUMN)
+_OUTLIER_TYPE = "OUTLIER_RATIO_MAX"
+RULE_TYPES = ("ROW_COUNT_MIN", "ROW_COUNT_MAX", _OUTLIER_TYPE, *_WITHOUT_COLUMN)
 
 _RESULT_SCHEMA = (
     "rule_id string, source_name string, rule_type string, threshold double, severity string, "
@@ -68,7 +69,7 @@ class Rule:
     def result(self, value: float, passed: bool, message: str, severity: str = "") -> RuleResult:
         severity = severity or self.severity
         status = "PASS" if passed else f"FAIL-{severity}"
-        rule = self.rule_id, self.source_name, self.rule_type, float(self.threshold)
+        rule = self.rule_id, self.source_name, self.rule_type, self.threshold
         return RuleResult(*rule, severity, value, passed, status, message)
 
 
@@ -113,20 +114,29 @@ def evaluate_rules(
     outliers: Mapping[str, int] | None = None,
 ) -> list[RuleResult]:
     """One result per rule. Pass the ``outliers`` per source if validation has counted them."""
+    spark = next(iter(raw.values())).sparkSession
     results = {rule: fault for rule in rules if (fault := _fault(rule, raw))}
     measurable: dict[str, list[Rule]] = {}
     for rule in rules:
         if rule not in results:
             measurable.setdefault(rule.source_name, []).append(rule)
 
+    def count_outliers(source: str) -> int:
+        if outliers is not None:
+            return outliers[source]
+        return _count_outliers(raw[source], source, measurable[source])
+
     def judge_source(source: str) -> dict[Rule, RuleResult]:
-        own, rows = measurable[source], raw[source]
-        outlier_count = outliers[source] if outliers else _count_outliers(rows, source, own)
-        aggregates = (_aggregate(rule, outlier_count) for rule in own)
-        row_count, *figures = rows.agg(F.count("*"), *aggregates).first()
-        return {rule: _judge(rule, figure, row_count) for rule, figure in zip(own, figures)}
+        own = measurable[source]
+        aggregates = raw[source].agg(F.count("*"), *map(_aggregate, own))
+        (row_count, *figures), outlying = together(
+            spark, aggregates.first, lambda: count_outliers(source)
+        )
+        return {
+            rule: _judge(rule, outlying if rule.rule_type == _OUTLIER_TYPE else figure, row_count)
+            for rule, figure in zip(own, figures)
+        }
 
-    spark = next(iter(raw.values())).sparkSession
     for judged in concurrently(spark, judge_source, measurable).values():
         results |= judged
     return [results[rule] for rule in rules]
@@ -166,6 +176,8 @@ def _fault(rule: Rule, raw: Mapping[str, DataFrame]) -> RuleResult | None:
         return rule.result(-1.0, False, f"Unknown source {rule.source_name}", ERROR)
     if rule.rule_type not in RULE_TYPES:
         return rule.result(-1.0, False, f"Unknown rule type {rule.rule_type}", ERROR)
+    if rule.threshold is None and rule.rule_type != "COLUMN_EXISTS":
+        return rule.result(-1.0, False, "The rule has no threshold", ERROR)
     fields = source_fields(raw[rule.source_name])
     if rule.rule_type in _WITHOUT_COLUMN and rule.column not in fields:
         message = f"The source has no column '{rule.column or ''}'"
@@ -176,25 +188,23 @@ def _fault(rule: Rule, raw: Mapping[str, DataFrame]) -> RuleResult | None:
 def _count_outliers(rows: DataFrame, source: str, rules: Iterable[Rule]) -> int:
     """Finding the fences takes passes of its own, so that is done only if a rule asks for it."""
     layout = LAYOUTS[source]
-    if layout.outlier_columns and any(rule.rule_type == "OUTLIER_RATIO_MAX" for rule in rules):
+    if layout.outlier_columns and any(rule.rule_type == _OUTLIER_TYPE for rule in rules):
         return check_source(conform(rows, layout), layout).outlier_rows().count()
     return 0
 
 
-def _aggregate(rule: Rule, outlier_count: int) -> Column:
-    """What a rule measures. For the ratio types this is the number of offending rows."""
-    if rule.rule_type not in _WITHOUT_COLUMN:
-        return F.lit(outlier_count) if rule.rule_type == "OUTLIER_RATIO_MAX" else F.count("*")
-    column = F.col(quoted(rule.column))
-    nulls = F.count_if(column.isNull())
+def _aggregate(rule: Rule) -> Column:
+    """The sum or the number of offending rows for a rule on values, else the number of all rows."""
+    column = F.col(quoted(rule.column or ""))
     match rule.rule_type:
         case "NULL_RATIO_MAX":
-            return nulls
+            return F.count_if(column.isNull())
         case "DUPE_RATIO_MAX":
-            return F.count("*") - F.count_distinct(column) - F.least(nulls, F.lit(1))
+            null_as_a_value = F.least(F.count_if(column.isNull()), F.lit(1))
+            return F.count("*") - F.count_distinct(column) - null_as_a_value
         case "TOTAL_SALES_MIN":
             return total(amount(column.cast("string")))
-    return F.lit(1)
+    return F.count("*")
 
 
 def _judge(rule: Rule, figure: int | Decimal, row_count: int) -> RuleResult:

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from martwright.functions.columns import any_of
 from martwright.functions.numbers import total
 from martwright.session import literal_frame
+from martwright.sources.files import Folder
 from martwright.sources.store import Publication, Snapshot, Store
 
 
@@ -31,26 +32,36 @@ class StreamJob:
     def start(self, **trigger) -> StreamingQuery:
         """Follow the stream; ``trigger`` is Spark's, such as ``processingTime="1 minute"``."""
         writer = self.rows.writeStream.foreachBatch(self.publish).trigger(**trigger)
-        return writer.start(checkpointLocation=f"{self.store.root}/progress/{self.name}")
+        return writer.start(checkpointLocation=self._checkpoint.path)
 
     def catch_up(self) -> Snapshot:
-        """Process all that has arrived since the last call, and return the resulting tables."""
+        """Process all that has arrived since the last call, and return the resulting tables.
+
+        If nothing has ever arrived, an empty batch makes sure that the tables exist.
+        """
         self.start(availableNow=True).awaitTermination()
-        if self._last_batch() is None:
+        if self._state_key not in self.store.snapshot().state:
             self.publish(literal_frame(self.store.spark, [], self.rows.schema.toDDL()), -1)
         return self.store.snapshot()
 
     def publish(self, batch: DataFrame, number: int) -> None:
-        last = self._last_batch()
-        if last is not None and number < last:
-            raise RuntimeError(f"The progress of stream {self.name} is older than its tables")
-        if number != last:
-            with self.store.publishing() as publication:
+        """Apply a batch, unless its changes are published already."""
+        query_id = self._checkpoint.read_json("metadata")["id"]
+        with self.store.publishing() as publication:
+            last = publication.state.get(self._state_key)
+            if last and (last["query_id"] != query_id or last["batch"] > number):
+                raise RuntimeError(f"The checkpoint of {self.name} does not belong to its tables")
+            if not last or last["batch"] < number:
                 self.apply(publication, batch)
-                publication.state[f"batch/{self.name}"] = number
+                publication.state[self._state_key] = {"query_id": query_id, "batch": number}
+
+    @property
+    def _checkpoint(self) -> Folder:
+        return Folder(self.store.spark, f"{self.store.root}/progress/{self.name}")
 
-    def _last_batch(self) -> int | None:
-        return self.store.snapshot().state.get(f"batch/{self.name}")
+    @property
+    def _state_key(self) -> str:
+        return f"stream/{self.name}"
 
 
 def add_to_totals(publication: Publication, table: str, deltas: DataFrame, *by: str) -> None:

@@ -10,13 +10,21 @@ from martwright.sources.inputs import SCHEMAS
 from martwright.sources.store import Store
 from tests import awkward, samples
 
+# The tests run thousands of tiny jobs, each with generated code of its own.
+JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-XX:ReservedCodeCacheSize=512m",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -62,12 +62,13 @@ def test_rules_pass_on_their_threshold_and_faulty_ones_fail_alone(spark):
         ("COLUMN_EXISTS", "name", 1): (1, "PASS"),
         ("COLUMN_EXISTS", "line_no", 1): (0, "FAIL-WARNING"),
         ("FRESHNESS_MAX", None, 1): (-1, "FAIL-ERROR"),
+        ("ROW_COUNT_MIN", None, None): (-1, "FAIL-ERROR"),
     }
     checks = [Rule("r", "product", kind, limit, WARNING, field) for kind, field, limit in expected]
     results = rules.evaluate_rules([*checks, Rule("r", "shipment", "ROW_COUNT_MIN", 0)], raw)
     found = [(result.actual_value, result.status) for result in results]
     assert found == [*expected.values(), (-1, "FAIL-ERROR")]
-    summary = {"dq_status": "FAIL", "dq_passed": 7, "dq_warnings": 8, "dq_errors": 2}
+    summary = {"dq_status": "FAIL", "dq_passed": 7, "dq_warnings": 8, "dq_errors": 3}
     assert rules.summarize(results) == summary
 
 

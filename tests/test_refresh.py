@@ -172,6 +172,14 @@ def test_a_resumed_run_repeats_no_stage_and_shows_nothing_early(mart, shop, tmp_
     assert len(set(values(mart.history(), "run_id"))) == 1
 
 
+def test_resuming_does_not_carry_errors_past_a_strict_gate(mart, shop):
+    with pytest.raises(PowerCut):
+        Refresh(mart, shop, Gate(IMPOSSIBLE, strict=False), on_stage=stopping_at("facts")).execute()
+    run = recovery.resume(Refresh(mart, shop, Gate(IMPOSSIBLE)))
+    assert (run.attempt, run.failed_stage) == (2, "data_quality")
+    assert "star" not in areas_of(mart)
+
+
 def test_an_attempt_that_was_killed_is_entered_in_the_history_on_resuming(mart, shop):
     with pytest.raises(PowerCut):
         Refresh(mart, shop, on_stage=stopping_at("raw_staging")).execute()

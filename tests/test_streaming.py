@@ -13,7 +13,7 @@ from martwright.streaming import landing
 from martwright.streaming.job import StreamJob
 from tests import awkward
 from tests.comparison import assert_matches_sql
-from tests.samples import frame, values, write_tables
+from tests.samples import SHOP, frame, values, write_tables
 
 STREAMED_TABLES = {
     streams.stream_landing_ingest: ["landing_lines"],
@@ -88,5 +88,21 @@ def test_a_batch_that_is_delivered_again_is_skipped(spark, store, log_stream):
     again = frame(spark, "run_log", [{"line": "c"}])
     job.publish(again, 2)
     assert store.read("lines").count() == 3
-    with pytest.raises(RuntimeError, match="older than its tables"):
+    with pytest.raises(RuntimeError, match="does not belong"):
         job.publish(again, 0)
+
+
+def test_a_stream_that_lost_its_checkpoint_stops_rather_than_skipping_rows(spark, store, tmp_path):
+    folder = write_tables(tmp_path / "inputs", run_log=[{"line": "a"}])
+    with store.publishing() as publication:
+        publication.state["stream/log_monitor"] = {"query_id": "an earlier one", "batch": 0}
+    with pytest.raises(Exception, match="does not belong"):
+        streams.stream_log_monitor(spark, folder, target=store.root)
+
+
+def test_a_stream_can_start_before_its_first_file_arrives(spark, store, tmp_path):
+    (tmp_path / "src_order_header.parquet").mkdir()
+    assert streams.stream_daily_sales(spark, str(tmp_path), target=store.root).isEmpty()
+    write_tables(tmp_path, src_order_header=SHOP["src_order_header"])
+    days = streams.stream_daily_sales(spark, str(tmp_path), target=store.root)
+    assert values(days, "total_due") == [10, 55, 1100]

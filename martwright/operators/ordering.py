@@ -6,12 +6,12 @@ summary per block across the borders.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from itertools import accumulate
+from collections.abc import Callable, Collection, Iterable, Sequence
+from dataclasses import dataclass, replace
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import ColumnOrName
@@ -31,15 +31,19 @@ class _Scan(NamedTuple):
     """A running aggregate that can be put together from the blocks of a key."""
 
     direction: Callable[[str], Column]
-    running: Callable[[str], Column]
+    running: Callable[[str, WindowSpec], Column]
     of_whole_block: Callable[[str], Column]
-    combine: Callable[[ColumnOrName, ColumnOrName], Column]
+    combine: Callable[[str, str], Column]
+
+    def passed(self, order: str, *partition: str) -> WindowSpec:
+        window = Window.partitionBy(*partition).orderBy(self.direction(order))
+        return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _nearest_value(direction: Callable[[str], Column], pick: Callable[..., Column]) -> _Scan:
     return _Scan(
         direction,
-        running=lambda name: F.last(name, ignorenulls=True),
+        running=lambda name, window: F.last(name, ignorenulls=True).over(window),
         of_whole_block=lambda name: pick(name, F.when(F.isnotnull(name), F.col("_row"))),
         combine=F.coalesce,
     )
@@ -47,14 +51,24 @@ def _nearest_value(direction: Callable[[str], Column], pick: Callable[..., Colum
 
 _PREVIOUS_VALUE = _nearest_value(F.asc, F.max_by)
 _NEXT_VALUE = _nearest_value(F.desc, F.min_by)
-_EARLIER_SUM = _Scan(F.asc, F.sum, F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
+_EARLIER_SUM = _Scan(
+    F.asc,
+    running=lambda name, window: F.zeroifnull(F.sum(name).over(window)),
+    of_whole_block=F.sum,
+    combine=lambda in_block, carried: F.col(in_block) + F.zeroifnull(carried),
+)
 
 
 @dataclass(frozen=True)
 class SortedRows:
-    """Rows in a fixed order. Neighbours and running counts never reach into another key."""
+    """Rows in a fixed order. Neighbours and running counts never reach into another key.
+
+    There are at most as many blocks as shuffle partitions. One row per block is all that is ever
+    collected or broadcast.
+    """
 
     _rows: DataFrame
+    _blocks: list[Row]
 
     @classmethod
     def of(cls, rows: DataFrame, order: Order, key: str | None = None) -> "SortedRows":
@@ -69,22 +83,28 @@ class SortedRows:
             "_block": F.spark_partition_id(),
             "_row": F.monotonically_increasing_id(),
         }
-        return cls(materialize(in_order.withColumns(places)))
+        stored = materialize(in_order.withColumns(places))
+        blocks = stored.groupBy(F.col("_block").alias("number")).agg(
+            F.count("*").alias("size"),
+            F.min_by("_key", "_row").alias("first_key"),
+            F.max_by("_key", "_row").alias("last_key"),
+        )
+        return cls(stored, sorted(blocks.collect()))
 
     def rows(self) -> DataFrame:
         return self._rows.drop("_key", "_block", "_row")
 
     def with_columns(self, **columns: Column) -> "SortedRows":
-        return SortedRows(self._rows.withColumns(columns))
+        return replace(self, _rows=self._rows.withColumns(columns))
 
     def with_position(self, name: str) -> "SortedRows":
-        """Number all rows from 1 without gaps. Only one count per block leaves the cluster."""
-        sizes = dict(sorted(self._rows.groupBy("_block").count().collect()))
-        firsts = zip(sizes, accumulate(sizes.values(), initial=1))
-        starts = literal_frame(self._rows.sparkSession, firsts, "_block int, _start bigint")
+        """Number all rows from 1 without gaps."""
+        numbers = (block.number for block in self._blocks)
+        firsts = accumulate((block.size for block in self._blocks), initial=1)
+        starts = self._broadcast(zip(numbers, firsts), "_block int, _start bigint")
         position = F.col("_start") + F.col("_row") % (1 << _BLOCK_SHIFT)
-        numbered = self._rows.join(F.broadcast(starts), "_block").withColumn(name, position)
-        return SortedRows(numbered.drop("_start"))
+        numbered = self._rows.join(starts, "_block").withColumn(name, position)
+        return replace(self, _rows=numbered.drop("_start"))
 
     def with_previous(self, **values: Column) -> "SortedRows":
         """For each column, its last non-null value on the key's earlier rows."""
@@ -98,33 +118,45 @@ class SortedRows:
         """How many of the key's earlier rows meet the condition."""
         return self._scan({name: condition.cast("bigint")}, _EARLIER_SUM)
 
-    def _scan(self, values: Mapping[str, Column], scan: _Scan) -> "SortedRows":
+    def _scan(self, values: dict[str, Column], scan: _Scan) -> "SortedRows":
         """Aggregate each value over the rows passed in its block and over the blocks before."""
-
-        def passed(order: str, *partition: str) -> WindowSpec:
-            window = Window.partitionBy(*partition).orderBy(scan.direction(order))
-            return window.rowsBetween(Window.unboundedPreceding, -1)
-
-        rows_passed, blocks_passed = passed("_row", "_key", "_block"), passed("_block", "_key")
-        running = {name: scan.running(name) for name in values}
-        rows = self._rows.withColumns(dict(values))
-        inside = rows.withColumns({name: running[name].over(rows_passed) for name in values})
-        carried = (
-            rows.groupBy("_key", "_block")
-            .agg(*(scan.of_whole_block(name).alias(name) for name in values))
+        rows, rows_passed = self._rows.withColumns(values), scan.passed("_row", "_key", "_block")
+        scanned = rows.withColumns({name: scan.running(name, rows_passed) for name in values})
+        if self._split_keys:
+            continues = F.expr("_block = _carried_block AND _key <=> _carried_key")
+            scanned = (
+                scanned.join(F.broadcast(self._carried(rows, values, scan)), continues, "left")
+                .withColumns({name: scan.combine(name, f"_carried_{name}") for name in values})
+                .select(rows.columns)
+            )
+        return replace(self, _rows=scanned)
+
+    def _carried(self, rows: DataFrame, names: Collection[str], scan: _Scan) -> DataFrame:
+        """For each block into which a key continues, the aggregate of that key's passed blocks."""
+        key_type = dict(rows.dtypes)["_key"]
+        split_keys = self._broadcast(zip(self._split_keys), f"_split_key {key_type}")
+        blocks_passed = scan.passed("_block", "_key")
+        return (
+            rows.join(split_keys, F.expr("_key <=> _split_key"), "left_semi")
+            .groupBy("_key", "_block")
+            .agg(*(scan.of_whole_block(name).alias(name) for name in names))
             .select(
                 F.col("_key").alias("_carried_key"),
                 F.col("_block").alias("_carried_block"),
                 F.count("*").over(blocks_passed).alias("_blocks_passed"),
-                *(running[name].over(blocks_passed).alias(f"_before_{name}") for name in values),
+                *(scan.running(name, blocks_passed).alias(f"_carried_{name}") for name in names),
             )
             .where("_blocks_passed > 0")
         )
-        # Only one key can continue over each border, so this holds at most one row per block.
-        continues = F.expr("_block = _carried_block AND _key <=> _carried_key")
-        joined = inside.join(F.broadcast(carried), continues, "left")
-        combined = {name: scan.combine(name, f"_before_{name}") for name in values}
-        return SortedRows(joined.withColumns(combined).select(rows.columns))
+
+    @property
+    def _split_keys(self) -> set:
+        """The keys that continue over a border. The rows of all others lie in a single block."""
+        borders = pairwise(self._blocks)
+        return {after.first_key for before, after in borders if before.last_key == after.first_key}
+
+    def _broadcast(self, rows: Iterable[Sequence], columns: str) -> DataFrame:
+        return F.broadcast(literal_frame(self._rows.sparkSession, rows, columns))
 
 
 def number_rows(rows: DataFrame, name: str, order: Order) -> DataFrame:

@@ -107,10 +107,14 @@ def value_counts(rows: DataFrame, layout: Layout, fields: Sequence[str]) -> Data
 
 
 def preview(raw: DataFrame, layout: Layout, count: int) -> DataFrame:
-    """The first rows, each put back together as the tab-separated line it came from."""
+    """The first rows, each put back together as the tab-separated line it came from.
+
+    Their positions are found first, so that the other columns are read only where those lie.
+    """
+    (last,) = raw.select(POSITION).orderBy(POSITION).limit(count).agg(F.max(POSITION)).first()
     fields = F.array(*(F.col(field).cast("string") for field in layout.fields))
     record = F.array_join(fields, "\t", null_replacement="")
-    first = top_rows(raw, count, "position", [POSITION])
+    first = top_rows(raw.where(F.col(POSITION) <= last), count, "position", [POSITION])
     return first.select(source_label(layout), "position", POSITION, record.alias("record"))
 
 

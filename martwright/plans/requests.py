@@ -178,12 +178,14 @@ def _timeline(
     """The requests of each id in order. A stored record leads them, as an add without a time."""
     faults = F.when(is_action(ADD, EDIT), failed_fields(entity.rules()))
     sent = {f"sent_{field}": F.isnotnull(field) for field in entity.optional_fields}
-    steps = requests.distinct().select(
+    checked = requests.withColumn("failed_fields", faults).distinct()
+    steps = checked.select(
         entity.id,
         "request_id",
         "submitted_at",
         "action",
-        *named(failed_fields=faults, **sent, **_form_values(entity)),
+        "failed_fields",
+        *named(**sent, **_form_values(entity)),
     )
     steps = flag_matches(steps, users, entity.id, "is_used")
 

@@ -1,11 +1,12 @@
 """Looking at exports and file drops before they are loaded."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators.joins import stacked
 from martwright.plans import landing, profiling
 from martwright.queries._shared import clean_source, delivered_sources, for_each_source, table
-from martwright.sources.inputs import InputFolder
 from martwright.sources.layouts import (
     CUSTOMER,
     LAYOUTS,
@@ -75,8 +76,7 @@ def category_frequencies(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_preview(spark: SparkSession, folder: str, count: int = 5) -> DataFrame:
     """The first records of each source as they were delivered, to confirm the field order."""
-    inputs = InputFolder(spark, folder)
-    return stacked(profiling.preview(inputs.source(one), one, count) for one in LAYOUTS.values())
+    return for_each_source(spark, folder, partial(profiling.preview, count=count))
 
 
 def landing_file_health(spark: SparkSession, folder: str) -> DataFrame:

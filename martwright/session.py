@@ -21,6 +21,8 @@ RUNTIME_DEFAULTS = {
     # The rows of a hot key compress well, so their partition is slow long before it looks large.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # The JVM only interprets longer methods, so Spark should not fuse wide stages into one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 STARTUP_DEFAULTS = {

@@ -11,7 +11,9 @@ from martwright.jobs.mart import Mart
 from martwright.jobs.trail import AUDIT_TRAIL
 from martwright.plans.forms import CUSTOMERS, PRODUCTS
 from martwright.queries import maintenance, refreshes
+from martwright.queries.equivalents import equivalent_sql
 from martwright.sources.store import Store
+from tests.comparison import assert_matches_sql
 from tests.samples import (
     SHOP,
     frame,
@@ -106,6 +108,14 @@ def test_overlapping_batches_give_the_same_catalog_as_one(edited, store):
     assert len(set(values(store.read(AUDIT_TRAIL), "entry_no"))) == OUTCOMES.count("APPLIED")
 
 
+@pytest.mark.parametrize("name", ["product_edits_apply", "product_version_history"])
+def test_the_history_of_one_id_may_span_many_tasks(spark, awkward_tables, configure, name):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.shuffle.partitions", 24)
+    result = getattr(maintenance, name)(spark, awkward_tables)
+    assert_matches_sql(result, equivalent_sql()[name], awkward_tables)
+
+
 def test_edits_are_taken_back_if_the_refresh_fails_and_stay_if_it_succeeds(spark, tmp_path):
     def attempt(most_customers: int) -> list[tuple]:
         rule = ("few", "default", "customer", "ROW_COUNT_MAX", most_customers, "ERROR")

@@ -41,7 +41,7 @@ def test_rows_are_numbered_without_gaps_across_blocks(spark, many_blocks):
 def test_neighbours_and_counts_carry_over_the_blocks_of_a_hot_key(spark, many_blocks):
     random = Random(2)
     rows = [
-        (random.choice([None, 1, 2, 2, 2, 2, 2, 3]), step, step if random.random() < 0.03 else None)
+        (random.choice([None, None, 1, 2, 2, 2, 3]), step, step if random.random() < 0.03 else None)
         for step in range(400)
     ]
     scanned = (

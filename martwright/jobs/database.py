@@ -2,12 +2,13 @@
 
 Spark's JDBC writer commits once per partition, so a failure would leave a table half filled.
 Rows therefore go to a temporary table in parallel, and one transaction moves them from there.
-The target table itself is never dropped and keeps its grants, indexes and views.
+The target table itself is never dropped and keeps its grants, indexes and views. Foreign keys
+between the target tables have to cascade on delete, as each table has its own transaction.
 """
 
 import logging
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -65,9 +66,7 @@ class Database:
             with self._temporary_table(table, like=rows) as loading:
                 self._write(rows, loading, "append")
                 if self.count(loading) == expected:
-                    self._execute(
-                        f"DELETE FROM {table}", f"INSERT INTO {table} SELECT * FROM {loading}"
-                    )
+                    self._swap(table, loading, rows.columns)
                     return
         raise OSError(f"Could not load exactly {expected} rows for {table}")
 
@@ -81,10 +80,13 @@ class Database:
         options = {"numPartitions": str(self.writers), "batchsize": str(_ROWS_PER_BATCH)}
         rows.write.jdbc(self.url, table, mode, {**self.properties, **options})
 
-    def _execute(self, *commands: str) -> None:
+    def _swap(self, table: str, loading: str, columns: Iterable[str]) -> None:
+        """Columns are named, since a table that was created by hand may order them otherwise."""
         with self._transaction() as statement:
-            for command in commands:
-                statement.executeUpdate(command)
+            quote = statement.getConnection().getMetaData().getIdentifierQuoteString()
+            names = ", ".join(f"{quote}{column}{quote}" for column in columns)
+            statement.executeUpdate(f"DELETE FROM {table}")
+            statement.executeUpdate(f"INSERT INTO {table} ({names}) SELECT {names} FROM {loading}")
 
     @contextmanager
     def _temporary_table(self, prefix: str, like: DataFrame) -> Iterator[str]:
@@ -93,7 +95,8 @@ class Database:
         try:
             yield table
         finally:
-            self._execute(f"DROP TABLE {table}")
+            with self._transaction() as statement:
+                statement.executeUpdate(f"DROP TABLE {table}")
 
     @contextmanager
     def _transaction(self) -> Iterator:

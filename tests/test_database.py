@@ -45,12 +45,18 @@ def test_a_failed_load_or_swap_leaves_the_table_as_it_was(spark, derby):
     failing = F.when(F.col("id") < 5, F.col("id")).otherwise(F.raise_error("disk full"))
     with pytest.raises(Exception, match="disk full"):
         derby.replace("numbers", spark.range(9).withColumn("id", failing))
-    with pytest.raises(Exception, match="number of values"):
+    with pytest.raises(Exception, match="'extra' is not a column"):
         derby.replace("numbers", spark.range(9).withColumn("extra", F.lit(1)))
     assert stored(derby, "numbers") == [0, 1]
     assert table_names(derby) == ["numbers"]
 
 
+def test_columns_are_matched_by_name(spark, derby):
+    derby.replace("pairs", spark.sql("SELECT 1 AS a, 2 AS b"))
+    derby.replace("pairs", spark.sql("SELECT 20 AS b, 10 AS a"))
+    assert stored(derby, "pairs") == [(10, 20)]
+
+
 def test_rows_that_a_retried_task_wrote_twice_are_not_published(spark, derby, monkeypatch):
     write, repeats = Database._write, [spark.range(1)]
 

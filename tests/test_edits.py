@@ -1,4 +1,4 @@
-"""Product and customer requests: their effect, their audit trail and their rollback."""
+"""Made-up product and customer requests: their effect, their audit trail and their rollback."""
 
 import json
 import re

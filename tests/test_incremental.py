@@ -1,4 +1,4 @@
-"""Watermark loads, change capture and late corrections over several runs."""
+"""Watermark loads, change capture and late corrections over several runs, on made-up rows."""
 
 from datetime import date, datetime
 

@@ -1,4 +1,4 @@
-"""Validation zones, quality rules and alerts on small, hand-checked sources."""
+"""Validation zones and quality rules on small sources, whose faults are made up for the tests."""
 
 from martwright.jobs import staging
 from martwright.plans import rules

@@ -15,6 +15,7 @@ COMPARED_FIELDS = ("name", "list_price", "standard_cost", "color")
 
 
 def color_counts(products: DataFrame) -> DataFrame:
+    """Products per color, sold or not."""
     return products.groupBy("color").agg(F.count("*").alias("product_count"))
 
 

@@ -10,8 +10,7 @@ from martwright.functions.dates import time_literal
 from martwright.functions.parsing import is_time_after, timestamp
 from martwright.operators.joins import flag_matches, side_by_side
 from martwright.plans.cleaning import PUBLISHED_PRODUCT, standardised
-from martwright.plans.validation import source_label
-from martwright.sources.layouts import ORDER_DETAIL, POSITION, PRODUCT, Layout
+from martwright.sources.layouts import ORDER_DETAIL, POSITION, PRODUCT, Layout, source_label
 
 
 def modified_products(raw_products: DataFrame, watermark: datetime) -> DataFrame:

@@ -11,7 +11,7 @@ from martwright.functions.numbers import double, total
 from martwright.operators.joins import flag_matches, lookup, stacked
 from martwright.operators.keys import first_rows
 from martwright.plans.cleaning import Records, cleaned, typed
-from martwright.plans.validation import key_summary, source_label
+from martwright.plans.validation import key_summary
 from martwright.sources.layouts import (
     CUSTOMER,
     ORDER_DETAIL,
@@ -19,6 +19,7 @@ from martwright.sources.layouts import (
     POSITION,
     PRODUCT,
     Layout,
+    source_label,
 )
 
 # The not-null and length constraints of the operational tables, besides their keys.

@@ -13,9 +13,9 @@ from martwright.functions.numbers import double, mean
 from martwright.operators.ordering import top_rows
 from martwright.operators.quantiles import exact_quantiles
 from martwright.plans.cleaning import field_readers, typed
-from martwright.plans.validation import check_schema, source_label
+from martwright.plans.validation import check_schema
 from martwright.scratch import materialize
-from martwright.sources.layouts import AMOUNT, POSITION, TIME, Layout, source_fields
+from martwright.sources.layouts import AMOUNT, POSITION, TIME, Layout, source_fields, source_label
 
 _QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 

@@ -15,7 +15,7 @@ from martwright.plans.cleaning import field_readers, typed
 from martwright.plans.outliers import IQR_MULTIPLIER, Fence, find_fences, outside_any
 from martwright.scratch import materialize
 from martwright.session import concurrently, literal_frame
-from martwright.sources.layouts import LAYOUTS, POSITION, Layout, source_fields
+from martwright.sources.layouts import LAYOUTS, POSITION, Layout, source_fields, source_label
 
 VALID, INVALID, DUPLICATES, OUTLIERS = "valid", "invalid", "duplicates", "outliers"
 
@@ -111,10 +111,6 @@ def conflicting_copies(raw: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def source_label(layout: Layout) -> Column:
-    return F.lit(layout.name).alias("source_name")
-
-
 def _generic_key(layout: Layout) -> list[Column]:
     """Any source's key in two columns, the second of which only order lines fill."""
     key_id, key_line_id = (*layout.key, F.lit(None).cast("bigint"))[:2]

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Field kinds. Amounts and times stay text until they are cleaned.
@@ -166,6 +166,11 @@ ORDER_DETAIL = Layout(
 LAYOUTS = {layout.name: layout for layout in (PRODUCT, CUSTOMER, ORDER_HEADER, ORDER_DETAIL)}
 
 
+def source_label(layout: Layout) -> Column:
+    """The ``source_name`` column by which reports tell the sources apart."""
+    return F.lit(layout.name).alias("source_name")
+
+
 def source_fields(raw: DataFrame) -> list[str]:
     """The columns that a source delivered, without position and lineage."""
     return [column for column in raw.columns if column not in (POSITION, *LINEAGE)]

@@ -15,7 +15,7 @@ from martwright.functions.parsing import integer
 from martwright.functions.text import empty_as_null
 from martwright.scratch import materialize
 from martwright.sources.files import Folder
-from martwright.sources.layouts import ID, INT, LAYOUTS, POSITION, Layout
+from martwright.sources.layouts import ID, INT, LAYOUTS, POSITION, Layout, source_label
 
 BLANK, REJECTED, STAGED = "blank", "rejected", "staged"
 TOO_MANY_FIELDS = "TOO_MANY_FIELDS"
@@ -35,7 +35,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_export(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """The lines of one source's file or folder, with their ``source_name``."""
-    return read_lines(spark, path).withColumn("source_name", F.lit(layout.name))
+    return read_lines(spark, path).select("*", source_label(layout))
 
 
 def scan_drops(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:

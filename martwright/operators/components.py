@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import lookup
-from martwright.scratch import materialize
+from martwright.scratch import Generations
 
 
 def connected_components(pairs: DataFrame, left: str, right: str) -> DataFrame:
@@ -20,9 +20,10 @@ def connected_components(pairs: DataFrame, left: str, right: str) -> DataFrame:
     edges = pairs.where(F.col(left) != F.col(right)).select(
         F.greatest(left, right).alias("high"), F.least(left, right).alias("low")
     )
-    edges = materialize(edges.distinct())
+    passes = Generations()
+    edges = passes.advance(edges.distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)).distinct())
+        edges = passes.advance(_small_star(_large_star(edges)).distinct())
     return edges.toDF("node", "component")
 
 

@@ -3,9 +3,10 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,34 +44,59 @@ def _application_folder(spark: SparkSession) -> ScratchFolder:
         return _application_folders[shared]
 
 
+def _current_folder(spark: SparkSession) -> ScratchFolder:
+    return _scoped_folder.get() or _application_folder(spark)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that lasts as long as the enclosing ``scratch_scope`` or the application."""
-    folder = _scoped_folder.get() or _application_folder(spark)
-    return f"{folder.path}/{label}-{uuid.uuid4().hex}"
+    return f"{_current_folder(spark).path}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the scratch tables made inside the block as soon as it ends."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
+    """Free the scratch tables made inside the block as soon as it ends.
+
+    The block gets a ``materialize`` for its results, whose tables belong to the enclosing scope.
+    """
+    keep = partial(copy_context().run, materialize)
     folder = ScratchFolder(spark, shared_folder(spark))
     token = _scoped_folder.set(folder)
     try:
-        yield
+        yield keep
     finally:
         _scoped_folder.reset(token)
         folder.remove()
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, **write_options: str) -> DataFrame:
     """Compute a frame once into a scratch table and read it back.
 
     The copy outlives any executor, has a known size for join planning and lets each later pass
     read only its columns.
     """
-    spark = frame.sparkSession
-    path = scratch_path(spark, "table")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _stored(frame, scratch_path(frame.sparkSession, "table"), write_options)
+
+
+def _stored(frame: DataFrame, path: str, write_options: Mapping[str, str]) -> DataFrame:
+    frame.write.options(**write_options).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+class Generations:
+    """The successive states of an iteration, of which only the newest takes up space."""
+
+    def __init__(self) -> None:
+        self._newest: ScratchFolder | None = None
+
+    def advance(self, state: DataFrame) -> DataFrame:
+        """Materialize the next state, then free the one before it."""
+        spark, previous = state.sparkSession, self._newest
+        self._newest = ScratchFolder(spark, _current_folder(spark).path)
+        stored = _stored(state, f"{self._newest.path}/state", {})
+        if previous:
+            previous.remove()
+        return stored
 
 
 def materialize_all(frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

@@ -45,11 +45,14 @@ class Folder:
             stream.close()
 
     def create_json(self, name: str, document) -> bool:
+        return self.create(name, json.dumps(document, default=str).encode())
+
+    def create(self, name: str, content: bytes) -> bool:
         """Make a file appear complete or not at all. False if the name is already taken."""
         draft, final = self._child(f"_draft-{uuid.uuid4().hex}"), self._child(name)
         stream = self._fs.create(draft, False)
         try:
-            stream.write(json.dumps(document, default=str).encode())
+            stream.write(content)
         finally:
             stream.close()
         with _rename_lock:

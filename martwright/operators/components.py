@@ -20,7 +20,7 @@ def connected_components(pairs: DataFrame, left: str, right: str) -> DataFrame:
     edges = pairs.where(F.col(left) != F.col(right)).select(
         F.greatest(left, right).alias("high"), F.least(left, right).alias("low")
     )
-    passes = Generations()
+    passes = Generations(pairs.sparkSession)
     edges = passes.advance(edges.distinct())
     while not _only_stars(edges):
         edges = passes.advance(_small_star(_large_star(edges)).distinct())

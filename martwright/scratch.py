@@ -84,15 +84,18 @@ def _stored(frame: DataFrame, path: str, write_options: Mapping[str, str]) -> Da
 
 
 class Generations:
-    """The successive states of an iteration, of which only the newest takes up space."""
+    """The successive states of an iteration, of which only the newest takes up space.
 
-    def __init__(self) -> None:
+    They belong to the scope in which this object was made.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._home = spark, _current_folder(spark).path
         self._newest: ScratchFolder | None = None
 
     def advance(self, state: DataFrame) -> DataFrame:
         """Materialize the next state, then free the one before it."""
-        spark, previous = state.sparkSession, self._newest
-        self._newest = ScratchFolder(spark, _current_folder(spark).path)
+        previous, self._newest = self._newest, ScratchFolder(self._spark, self._home)
         stored = _stored(state, f"{self._newest.path}/state", {})
         if previous:
             previous.remove()

@@ -16,8 +16,8 @@ from martwright.functions.text import trimmed
 
 AMOUNT_TYPE = "decimal(18,4)"
 
-# Exponents stop at four digits: rescaling 1e-999999999 would exhaust the executor.
-_AMOUNT = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,4})?"
+_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+_EXPONENT = r"[eE][+-]?([0-9]++)"
 _INTEGER = r"[+-]?[0-9]++"
 _TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{3})?)?"
 _PADDING = r"\p{IsWhite_Space}*+"
@@ -33,8 +33,21 @@ def _read(text: ColumnOrName, pattern: str, data_type: str) -> Column:
 
 
 def amount(text: ColumnOrName) -> Column:
-    """A decimal numeral, rounded half up to four places."""
-    return _read(text, _AMOUNT, AMOUNT_TYPE)
+    """A decimal numeral, rounded half up to four places.
+
+    Rescaling 1e-999999999 would exhaust the executor. An exponent far beyond the number of digits
+    needs no arithmetic, though: the value is 0 if it is negative, and too large otherwise.
+    """
+    text = as_column(text)
+    exponent = F.regexp_extract(text, _EXPONENT, 1).try_cast("double")
+    numeral = (
+        F.when(text.rlike("^[^1-9]*[eE]"), "0")
+        .when(exponent > F.length(text) + 20, F.when(text.rlike("[eE]-"), "0"))
+        .otherwise(trimmed(text))
+    )
+    is_plain = text.rlike(rf"^{_DECIMAL}\z")
+    is_readable = text.rlike(rf"^{_PADDING}{_DECIMAL}(?:{_EXPONENT})?{_PADDING}\z")
+    return F.when(is_plain, text).when(is_readable, numeral).try_cast(AMOUNT_TYPE)
 
 
 def integer(text: ColumnOrName) -> Column:
@@ -69,10 +82,14 @@ def utc_timestamp(text: ColumnOrName) -> Column:
 def json_object(text: ColumnOrName) -> Column:
     """The members of exactly one complete JSON object as a map of strings.
 
-    ``from_json`` ignores whatever follows the first value. Parsing the text as the first member
-    of an enclosing object makes trailing text a syntax error.
+    ``from_json`` ignores whatever follows the first value. So the text is parsed as the first of
+    exactly two elements of an array. The second holds the text's digest, which it cannot forge.
     """
-    enclosed = F.concat(F.lit('{"object":'), text, F.lit(',"closed":true}'))
-    schema = "object map<string,string>, closed boolean"
-    parsed = F.array(F.from_json(enclosed, schema, {"allowSingleQuotes": "false"}))
-    return F.get(F.filter(parsed, lambda outer: outer["closed"]), 0)["object"]
+    digest = F.md5(text)
+    enclosed = F.concat(F.lit("["), text, F.lit(',{"end":"'), digest, F.lit('"}]'))
+    parsed = F.from_json(enclosed, "array<map<string,string>>", {"allowSingleQuotes": "false"})
+
+    def is_whole(elements: Column) -> Column:
+        return (F.size(elements) == 2) & (F.get(elements, 1)["end"] == digest)
+
+    return F.get(F.get(F.filter(F.array(parsed), is_whole), 0), 0)

@@ -19,7 +19,7 @@ _CELLS_FROM_CENTRE = 16
 
 _SEEDINGS = 10
 _SEEDING_STEPS = 30
-_MAX_PASSES = 30
+_MAX_PASSES = 500
 
 # The search ends once no centre moves further than this many standard deviations.
 _SETTLED = 0.02
@@ -62,10 +62,10 @@ def k_means(points: DataFrame, features: Sequence[str], k: int) -> DataFrame:
         if len(clusters) < k and strays:
             centres = np.vstack([moved, max(strays).spot])
         elif (shifts < _SETTLED).all():
-            break
+            return assigned.select(*points.columns, "_nearest.cluster")
         else:
             centres = moved
-    return assigned.select(*points.columns, "_nearest.cluster")
+    raise ArithmeticError(f"The clusters did not settle within {_MAX_PASSES} passes")
 
 
 def _mean(value: Column) -> Column:

@@ -26,10 +26,11 @@ def linked_accounts(customers: DataFrame) -> DataFrame:
     accounts = materialize(customers.select("customer_id", "person_id", "store_id"))
     anchored = accounts
     for link, anchor in (("person_id", "by_person"), ("store_id", "by_store")):
-        linked = accounts.where(F.col(link) != NO_ID)
-        lowest = linked.groupBy(link).agg(F.min("customer_id").alias(anchor))
-        anchored = lookup(anchored, lowest, link, "left")
-    anchored = materialize(anchored.select("customer_id", "by_person", "by_store"))
+        is_linked = F.col(link) != NO_ID
+        lowest = accounts.where(is_linked).groupBy(link).agg(F.min("customer_id").alias(anchor))
+        # Most accounts have no store. They go around the join, in which they would share one key.
+        joined = lookup(anchored.where(is_linked), lowest, link)
+        anchored = materialize(stacked([joined, anchored.where(~is_linked)]).drop(link))
 
     components = connected_components(anchored, "by_person", "by_store")
     nodes = anchored.withColumn("node", F.coalesce("by_person", "by_store", "customer_id"))

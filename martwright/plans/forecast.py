@@ -23,7 +23,10 @@ _SHARE_HALF_LIFE_DAYS = 730
 
 # Pulls the model towards a flat forecast, which only matters when there are very few orders.
 _RIDGE = 1.0
-_NEWTON_STEPS = 50
+_MAX_NEWTON_STEPS = 500
+
+# The fit has settled once a step changes no day's expected orders by more than this share.
+_SETTLED = 1e-7
 
 
 def forecast_orders(headers: DataFrame, first_day: date, last_day: date, horizon: int) -> DataFrame:
@@ -73,10 +76,13 @@ def _expected_orders(counts: Mapping[int, int], training_days: int, horizon: int
     features = _features(np.arange(training_days + horizon), training_days)
     past, future = features[:training_days], features[training_days:]
     weights = np.zeros(features.shape[1])
-    for _ in range(_NEWTON_STEPS):
+    for _ in range(_MAX_NEWTON_STEPS):
         expected = observed.mean() * np.exp(past @ weights)
         slope = past.T @ (observed - expected) - _RIDGE * weights
         curvature = past.T @ (past * expected[:, None]) + _RIDGE * np.eye(len(weights))
         step = np.linalg.solve(curvature, slope)
-        weights += step / max(1.0, np.abs(past @ step).max())
-    return observed.mean() * np.exp(future @ weights)
+        change = np.abs(past @ step).max()
+        weights += step / max(1.0, change)
+        if change < _SETTLED:
+            return observed.mean() * np.exp(future @ weights)
+    raise ArithmeticError(f"The forecast did not settle within {_MAX_NEWTON_STEPS} steps")

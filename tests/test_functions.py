@@ -30,6 +30,8 @@ def test_amounts_are_rounded_half_up_to_four_places(assert_maps):
         "\t-3\N{NO-BREAK SPACE}": "-3",
         "+4.": "4",
         "1.5E2": "150",
+        **dict.fromkeys(["1e-10000", "0e10000", " -.0E+100 ", "7e-" + "9" * 400], "0"),
+        "0." + "0" * 9999 + "3e10000": "3",
         "0.00005": "0.0001",
         "-0.00005": "-0.0001",
         "99999999999999.9999": "99999999999999.9999",
@@ -78,6 +80,7 @@ def test_zoned_times_are_moved_to_utc(assert_maps):
 def test_only_one_complete_json_object_is_read(assert_maps):
     readable = {' {"a": "x\\ty", "b": null}\n': {"a": "x\ty", "b": None}, "{}": {}}
     broken = ['{"a": "x"', '{"a": "x"} y', '{"a": "x"}}', "{}{}", "[{}]", "{'a': 'x'}", "null", ""]
+    broken += ['{"a": "x"},"b": 1', '{"a": "x"},{}', '{"a": "x"}]', '{},{"end": ""}]']
     assert_maps(parsing.json_object, readable | dict.fromkeys([*broken, None]))
 
 

@@ -12,6 +12,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +28,13 @@ PUBLISHED, UNREACHABLE, NOT_CONFIGURED = "PUBLISHED", "UNREACHABLE", "NOT_CONFIG
 _LOAD_ATTEMPTS = 3
 _ROWS_PER_BATCH = 10_000
 
+# The standard SQL states of connection errors, and the one by which a server turns a client away.
+_CONNECTION_FAILURES, _CONNECTION_REJECTED = "08", "08004"
+
+
+class DatabaseRefused(RuntimeError):
+    """The database is set up wrongly, which no later attempt would mend."""
+
 
 @dataclass(frozen=True)
 class Database:
@@ -45,14 +53,24 @@ class Database:
         return cls(spark, url, {key: login[key] for key in login if login[key]}) if url else None
 
     def is_reachable(self) -> bool:
+        """False if there is no connection. A wrong login or a missing jar is an error instead."""
+        has_jar = False
         try:
+            has_jar = self.spark._jvm.java.sql.DriverManager.getDriver(self.url) is not None
             with self._transaction():
                 return True
         except Py4JJavaError as error:
-            # Only the kind of error is logged, since its text may quote a URL with a password.
-            kind = error.java_exception.getClass().getName()
-            log.warning("The database is unreachable: %s", kind)
-            return False
+            cause = error.java_exception
+            is_sql = is_instance_of(self.spark.sparkContext._gateway, cause, "java.sql.SQLException")
+            state = (cause.getSQLState() if is_sql else None) or "unknown"
+            # Only the kind of error is told, since its text may quote a URL with a password.
+            kind = f"{cause.getClass().getName()}, SQL state {state}"
+        if not has_jar:
+            raise DatabaseRefused("No JDBC jar on the class path accepts the database URL")
+        if not state.startswith(_CONNECTION_FAILURES) or state == _CONNECTION_REJECTED:
+            raise DatabaseRefused(f"The database refused the connection: {kind}")
+        log.warning("The database is unreachable: %s", kind)
+        return False
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Swap a table's content for ``rows``, whole or not at all. A missing table is created.

@@ -3,6 +3,7 @@
 import uuid
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from martwright.jobs import database
@@ -70,7 +71,28 @@ def test_rows_that_a_retried_task_wrote_twice_are_not_published(spark, derby, mo
     assert stored(derby, "numbers") == [0, 1, 2]
 
 
-def test_without_a_reachable_database_the_files_stand_alone(spark, store, derby):
-    missing = Database(spark, "jdbc:derby:memory:never_created")
-    assert database.export(store.snapshot(), missing) == "UNREACHABLE"
+def failing_with(spark, monkeypatch, state: str) -> None:
+    def connect(_):
+        raise Py4JJavaError("no connection", spark._jvm.java.sql.SQLException("made up", state))
+
+    monkeypatch.setattr(Database, "_transaction", connect)
+
+
+def test_without_a_reachable_database_the_files_stand_alone(spark, store, derby, monkeypatch):
+    failing_with(spark, monkeypatch, "08001")
+    assert database.export(store.snapshot(), derby) == "UNREACHABLE"
     assert database.export(store.snapshot(), Database.configured(spark)) == "NOT_CONFIGURED"
+
+
+@pytest.mark.parametrize("state", ["28P01", "08004", "3D000"])
+def test_a_wrong_login_or_name_is_an_error(spark, store, derby, monkeypatch, state):
+    failing_with(spark, monkeypatch, state)
+    with pytest.raises(database.DatabaseRefused, match=state):
+        database.export(store.snapshot(), derby)
+
+
+def test_a_missing_jar_is_an_error_that_does_not_quote_the_url(spark, store):
+    # The password is made up for the test.
+    with pytest.raises(database.DatabaseRefused, match="No JDBC jar") as refusal:
+        database.export(store.snapshot(), Database(spark, "jdbc:nothing://host?password=madeup"))
+    assert "madeup" not in str(refusal.value) and refusal.value.__context__ is None

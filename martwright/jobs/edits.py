@@ -1,125 +1,134 @@
-"""Batches of product and customer requests, applied to maintained copies of those sources."""
+"""Product and customer requests, kept for good and replayed over the current export.
+
+A late request can change the outcome of every later one for its id, and so can a new export: a
+delete lapses once orders name the id. So no outcome is final. What is stored are the forms, and
+each batch and each refresh derives the outcomes and the edited records from all of them anew. The
+audit trail gets one entry per request, when it is first applied, and is never rewritten.
+"""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.jobs import trail
-from martwright.jobs.mart import Mart, Run
-from martwright.jobs.refresh import Gate, Refresh
-from martwright.operators.joins import lookup
+from martwright.operators.joins import lookup, stacked
 from martwright.operators.keys import first_rows
 from martwright.plans import requests
-from martwright.plans.forms import ENTITIES, Entity
-from martwright.scratch import scratch_scope
-from martwright.session import concurrently, together
-from martwright.sources.inputs import Delivery, InputFolder
+from martwright.plans.forms import Entity
+from martwright.session import together
 from martwright.sources.layouts import POSITION
 from martwright.sources.store import Publication, Snapshot, Store
 
+# The edits in force, and those of the latest refresh, which are in force only if it succeeded.
+MAINTAINED, PROPOSED = "maintained", "proposed"
+
+
+def forms_table(entity: Entity) -> str:
+    """Every request that was taken in, once, as it was submitted."""
+    return f"{MAINTAINED}/{entity.layout.name}_forms"
 
-def records_table(entity: Entity) -> str:
-    """The source in its raw layout, as edited so far."""
-    return f"maintained/{entity.layout.name}"
 
+def records_table(entity: Entity, area: str = MAINTAINED) -> str:
+    """The source in its raw layout, as edited."""
+    return f"{area}/{entity.layout.name}"
 
-def outcomes_table(entity: Entity) -> str:
-    """Every request handled so far, with the reason if it was rejected, by ``run_id``."""
-    return f"maintained/{entity.requests_table}"
+
+def outcomes_table(entity: Entity, area: str = MAINTAINED) -> str:
+    """What every request comes to at present, with the reason if it is rejected."""
+    return f"{area}/{entity.requests_table}"
 
 
 def seed_records(store: Store, raw: Mapping[Entity, DataFrame]) -> None:
-    """Start maintaining sources from their raw rows, unless the store does so already."""
+    """Publish the unedited sources as the version before the first edits, unless there is one."""
     tables = {records_table(entity): rows for entity, rows in raw.items()}
     with store.publishing() as publication:
         publication.write_all({name: tables[name] for name in tables if name not in publication})
 
 
 def apply_requests(
-    store: Store, entity: Entity, submitted: DataFrame, users: DataFrame
+    store: Store, entity: Entity, submitted: DataFrame, raw: DataFrame, users: DataFrame
 ) -> Publication:
     """Publish the edited records, every request's outcome and the audit entries together.
 
     ``users`` are the raw order rows that protect the ids they name from deletion.
     """
     with store.publishing() as publication:
-        _write_outcomes(publication, entity, submitted, users)
         together(
             store.spark,
-            lambda: _write_records(publication, entity),
-            lambda: _audit(publication, publication, entity, trail.SUCCESS),
+            partial(_replay, publication, entity, _forms(publication, entity, submitted), raw, users),
+            partial(_keep_forms, publication, entity, submitted),
         )
+        audit(publication, entity, publication.read(outcomes_table(entity)))
     return publication
 
 
-def edit_and_refresh(mart: Mart, inputs: InputFolder, gate: Gate) -> tuple[Run, Publication]:
-    """Apply product and customer requests and refresh the mart from the edited sources.
-
-    The edits are published in the same commit as the mart. If the refresh fails, the earlier
-    sources are therefore still in force, the requests stay open, and the audit trail shows the
-    edits as FAILED. Returns the run and the edits, published or not.
-    """
-    seed_records(mart, {entity: inputs.source(entity.layout) for entity in ENTITIES})
-    run = Run(mode="EDIT_REFRESH")
-    edits = mart.begin(run.run_id)
-
-    def edited_source(entity: Entity) -> Delivery:
-        submitted = inputs.read(entity.requests_table)
-        with scratch_scope(mart.spark):
-            _write_outcomes(edits, entity, submitted, inputs.source(entity.used_by))
-        _write_records(edits, entity)
-        return Delivery.of_parquet(edits.read(records_table(entity)).drop(requests.EDITED_AT))
-
-    def audit(publication: Publication, status: str) -> None:
-        for entity in ENTITIES:
-            _audit(publication, edits, entity, status)
+def propose(
+    publication: Publication,
+    entity: Entity,
+    submitted: DataFrame | None,
+    raw: DataFrame,
+    users: DataFrame,
+) -> int:
+    """Write what the stored and the ``submitted`` requests make of an export; return its rows."""
+    return _replay(publication, entity, _forms(publication, entity, submitted), raw, users, PROPOSED)
 
-    def accept(publication: Publication) -> None:
-        publication.include(edits)
-        audit(publication, trail.SUCCESS)
 
-    sources = concurrently(mart.spark, edited_source, ENTITIES)
-    overrides = {entity.layout.name: rows for entity, rows in sources.items()}
-    try:
-        Refresh(mart, inputs, gate, overrides=overrides, before_commit=accept, run=run).execute()
-    finally:
-        if not run.succeeded:
-            with mart.publishing(run.run_id) as publication:
-                audit(publication, trail.FAILED)
-    return run, edits
+def accept(publication: Publication, entity: Entity, submitted: DataFrame | None) -> None:
+    """Put in force what was proposed."""
+    tables = records_table, outcomes_table
+    publication.write_all({name(entity): publication.read(name(entity, PROPOSED)) for name in tables})
+    if submitted is not None:
+        _keep_forms(publication, entity, submitted)
+    audit(publication, entity, publication.read(outcomes_table(entity)))
 
 
-def outcomes_of_run(snapshot: Snapshot, entity: Entity) -> DataFrame:
-    """The requests that were handled by the run that wrote this version."""
-    return snapshot.read(outcomes_table(entity), [snapshot.run_id])
+def audit(
+    publication: Publication, entity: Entity, outcomes: DataFrame, status: str = trail.SUCCESS
+) -> None:
+    """Enter the applied requests in the audit trail, but for those that it has as a success."""
+    audited = f"{MAINTAINED}/{entity.layout.name}_audited"
+    applied = outcomes.where(requests.was_applied())
+    if audited in publication:
+        applied = applied.join(publication.read(audited), "request_id", "left_anti")
+    trail.append_entries(publication, requests.audit_entries(entity, applied), status)
+    if status == trail.SUCCESS:
+        publication.append(audited, applied.select("request_id"))
 
 
 def current_records(snapshot: Snapshot, entity: Entity) -> DataFrame:
-    """One typed row per id, with the number of requests that were applied to it so far."""
+    """One typed row per id, with the number of requests that are applied to it."""
     shown = requests.as_shown(entity, snapshot.read(records_table(entity)))
     records = first_rows(shown, [entity.id], POSITION)
     return requests.with_applied_count(entity, records, snapshot.read(outcomes_table(entity)))
 
 
-def _write_outcomes(
-    publication: Publication, entity: Entity, submitted: DataFrame, users: DataFrame
-) -> None:
-    """Requests that an earlier run handled are skipped, so a batch can be delivered again."""
-    handled = outcomes_table(entity)
-    if handled in publication:
-        submitted = lookup(submitted, publication.read(handled), "request_id", "left_anti")
-    outcomes = requests.replay(entity, publication.read(records_table(entity)), submitted, users)
-    publication.append(handled, outcomes.withColumn("run_id", F.lit(publication.run_id)), "run_id")
+def _unseen(snapshot: Snapshot, entity: Entity, submitted: DataFrame) -> DataFrame:
+    if forms_table(entity) not in snapshot:
+        return submitted
+    return lookup(submitted, snapshot.read(forms_table(entity)), "request_id", "left_anti")
+
+
+def _forms(snapshot: Snapshot, entity: Entity, submitted: DataFrame | None) -> DataFrame:
+    stored = [snapshot.read(forms_table(entity))] if forms_table(entity) in snapshot else []
+    return stacked(stored if submitted is None else [*stored, _unseen(snapshot, entity, submitted)])
 
 
-def _write_records(publication: Publication, entity: Entity) -> None:
-    records = publication.read(records_table(entity))
-    last_line = records.agg(F.max(POSITION)).first()[0] or 0
-    edited = requests.edited(entity, records, outcomes_of_run(publication, entity), last_line)
-    publication.write(records_table(entity), edited)
+def _keep_forms(publication: Publication, entity: Entity, submitted: DataFrame) -> None:
+    publication.append(forms_table(entity), _unseen(publication, entity, submitted).distinct())
 
 
-def _audit(publication: Publication, edits: Snapshot, entity: Entity, status: str) -> None:
-    entries = requests.audit_entries(entity, outcomes_of_run(edits, entity))
-    trail.append_entries(publication, entries, status)
+def _replay(
+    publication: Publication,
+    entity: Entity,
+    forms: DataFrame,
+    raw: DataFrame,
+    users: DataFrame,
+    area: str = MAINTAINED,
+) -> int:
+    outcomes = outcomes_table(entity, area)
+    publication.write(outcomes, requests.replay(entity, raw, forms, users))
+    last_line = raw.agg(F.max(POSITION)).first()[0] or 0
+    edited = requests.edited(entity, raw, publication.read(outcomes), last_line)
+    return publication.write(records_table(entity, area), edited, records=F.count("*"))["records"]

@@ -26,7 +26,8 @@ class Run:
     """How far a refresh has come. It holds all that is needed to carry on after a stop.
 
     ``stage`` is the stage entered last, ``figures`` are what the stages have counted and ``tables``
-    what they have written, published or not. The times are those of the latest ``attempt``.
+    what they have written, published or not. The times are those of the latest ``attempt``, and
+    ``newest_forms`` tells which manual requests that one knew of.
     """
 
     run_id: str = field(default_factory=new_run_id)
@@ -43,6 +44,7 @@ class Run:
     stages_completed: list[str] = field(default_factory=list)
     figures: dict = field(default_factory=dict)
     tables: dict[str, TableFiles] = field(default_factory=dict)
+    newest_forms: list[str] = field(default_factory=list)
 
     @property
     def succeeded(self) -> bool:
@@ -94,7 +96,7 @@ class Mart(Store):
     def add_to_history(self, run: Run) -> None:
         """Record the run's latest attempt, unless the history has it already."""
         state = asdict(run)
-        del state["tables"]
+        del state["tables"], state["newest_forms"]
         record = {"dq_status": "NOT_RUN", **state.pop("figures"), **state}
         self._history.create_json(f"{run.run_id}-{run.attempt}.json", record)
 

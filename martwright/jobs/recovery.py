@@ -1,15 +1,16 @@
-"""Running a refresh again: after a stop, from stored raw copies, or to prove that it repeats."""
+"""Running a refresh again: after a stop, after edits, from raw copies, or to see it repeat."""
 
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.jobs import staging, trail, warehouse
+from martwright.jobs import edits, staging, trail, warehouse
 from martwright.jobs.mart import RUNNING, Mart, Run
-from martwright.jobs.refresh import DATA_QUALITY, RAW_STAGING, STAGING_ONLY, Gate, Refresh
+from martwright.jobs.refresh import DATA_QUALITY, EDITS, RAW_STAGING, STAGING_ONLY, Gate, Refresh
 from martwright.operators.changes import compare_tables
 from martwright.operators.joins import stacked
+from martwright.plans.forms import ENTITIES
 from martwright.plans.runs import RECORD_COUNTS
 from martwright.sources.inputs import InputFolder
 from martwright.sources.layouts import LAYOUTS
@@ -45,6 +46,27 @@ def resume(refresh: Refresh) -> Run:
     return replace(refresh, run=last).execute()
 
 
+def edit_and_refresh(mart: Mart, inputs: InputFolder, gate: Gate | None) -> Run:
+    """Take in product and customer requests, and refresh the mart from the edited export.
+
+    The edits are published in the same commit as the mart. If the refresh fails, the earlier
+    sources are therefore still in force, the requests stay open, and the audit trail shows the
+    edits as FAILED.
+    """
+    edits.seed_records(mart, {entity: inputs.source(entity.layout) for entity in ENTITIES})
+    run = Run(mode="EDIT_REFRESH")
+    submitted = {entity: inputs.read(entity.requests_table) for entity in ENTITIES}
+    try:
+        return Refresh(mart, inputs, gate, requests=submitted, run=run).execute()
+    finally:
+        if not run.succeeded and EDITS in run.stages_completed:
+            written = Snapshot(mart, tables=run.tables)
+            with mart.publishing(run.run_id) as publication:
+                for entity in ENTITIES:
+                    outcomes = written.read(edits.outcomes_table(entity, edits.PROPOSED))
+                    edits.audit(publication, entity, outcomes, trail.FAILED)
+
+
 def stage_only(mart: Mart, inputs: InputFolder) -> Run:
     """Keep raw copies of the sources as they are now, under a run id that can be replayed."""
     return Refresh(mart, inputs, run=Run(mode=STAGING_ONLY)).execute()

@@ -3,6 +3,7 @@
 Raw copies and zones are published as soon as they are complete, so that a halted run can be
 looked into. Everything past the quality gate becomes visible in one commit at the very end. The
 run's state is saved at every stage, and a restart skips the stages that it lists as complete.
+Manual edits that the mart has taken in are applied to every export before it is validated.
 """
 
 import logging
@@ -14,21 +15,24 @@ from functools import cached_property, wraps
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.jobs import dashboard, operational, staging, transformation, warehouse
+from martwright.functions.columns import quoted
+from martwright.jobs import dashboard, edits, operational, staging, transformation, warehouse
 from martwright.jobs.mart import Mart, Run
+from martwright.operators.joins import stacked
 from martwright.plans import kpis, rules
 from martwright.plans.cleaning import Records
+from martwright.plans.forms import ENTITIES, Entity
 from martwright.plans.runs import RECORD_COUNTS, START_MARK
 from martwright.scratch import scratch_scope
 from martwright.session import concurrently, together
-from martwright.sources.inputs import Delivery, InputFolder
-from martwright.sources.layouts import LAYOUTS
+from martwright.sources.inputs import InputFolder
+from martwright.sources.layouts import LAYOUTS, LINEAGE, conform
 from martwright.sources.store import Publication
 
 log = logging.getLogger(__name__)
 
 ALERTS = "quality/alerts"
-RAW_STAGING, DATA_QUALITY = "raw_staging", "data_quality"
+RAW_STAGING, EDITS, DATA_QUALITY = "raw_staging", "edits", "data_quality"
 
 # The mode of a run that only takes raw copies, to be replayed later.
 STAGING_ONLY = "STAGING_ONLY"
@@ -70,16 +74,16 @@ def _stage(name: str) -> Callable:
 class Refresh:
     """One attempt at rebuilding a mart.
 
-    ``overrides`` stand in for sources of ``inputs``, by name. ``on_stage`` is told of each stage
-    before it starts, and stops the run if it raises. ``before_commit`` may add to the final
-    publication whatever has to become visible together with the mart.
+    ``requests`` are new forms, which are taken in only if the run succeeds. ``on_stage`` is told
+    of each stage before it starts, and stops the run if it raises. ``before_commit`` may add to
+    the final publication whatever has to become visible together with the mart.
     """
 
     mart: Mart
     inputs: InputFolder | None
     gate: Gate | None = None
     thresholds: kpis.AlertThresholds = kpis.AlertThresholds()
-    overrides: Mapping[str, Delivery] = field(default_factory=dict)
+    requests: Mapping[Entity, DataFrame] = field(default_factory=dict)
     on_stage: Callable[[str], None] | None = None
     before_commit: Callable[[Publication], None] | None = None
     run: Run = field(default_factory=Run)
@@ -95,6 +99,7 @@ class Refresh:
         run, error_message = self.run, None
         run.begin_attempt()
         self._publication.tables.update(run.tables)
+        self._start_over_if_edited()
         self.mart.note_start(run)
         log.info(_OPENING_LINE, run.run_id)
         try:
@@ -133,12 +138,23 @@ class Refresh:
             run.tables |= self._publication.written()
             run.stages_completed.append(name)
 
+    def _start_over_if_edited(self) -> None:
+        """Requests that came in since the last attempt void all that followed the raw copies."""
+        run, stored = self.run, self._publication
+        tables = (edits.forms_table(entity) for entity in ENTITIES)
+        forms = [path for table in tables if table in stored for path in stored.paths(table)[-1:]]
+        if run.newest_forms != forms and RAW_STAGING in run.stages_completed:
+            del run.stages_completed[run.stages_completed.index(RAW_STAGING) + 1 :]
+        run.newest_forms = forms
+
     def _run_stages(self) -> None:
         if self.gate and self.gate.check_health:
             self._check_health()
         self._stage_raw()
         if self.run.mode == STAGING_ONLY:
             return
+        if self._edited_entities:
+            self._apply_edits()
         self._validate()
         if self.gate:
             self._apply_gate()
@@ -146,44 +162,50 @@ class Refresh:
         spark, records = self.mart.spark, staging.valid_records(self._publication)
 
         def reports() -> None:
-            self._transform(records)
+            self._aggregate()
             together(spark, self._write_dashboard, self._raise_alerts)
 
-        def star() -> None:
-            self._write_dimensions(records)
-            self._write_facts(records)
+        def star_and_reports() -> None:
+            together(spark, lambda: self._transform(records), lambda: self._write_dimensions(records))
+            together(spark, reports, self._write_facts)
 
-        together(spark, reports, star, lambda: self._load_operational(records))
+        together(spark, star_and_reports, lambda: self._load_operational(records))
         self._publish()
 
     @_stage("health_check")
     def _check_health(self) -> None:
-        def has_rows(source: str) -> bool:
-            if source in self.overrides:
-                return not self.overrides[source].rows.isEmpty()
-            return self.inputs.has_rows(LAYOUTS[source])
-
-        healthy = concurrently(self.mart.spark, has_rows, LAYOUTS)
-        if unfit := [source for source in healthy if not healthy[source]]:
+        healthy = concurrently(self.mart.spark, self.inputs.has_rows, LAYOUTS.values())
+        if unfit := [layout.name for layout in healthy if not healthy[layout]]:
             raise Halted(f"Sources that are missing or empty: {', '.join(unfit)}")
 
     @_stage(RAW_STAGING)
     def _stage_raw(self) -> dict:
-        exported = self.inputs.deliveries(name for name in LAYOUTS if name not in self.overrides)
-        counts = staging.stage_raw(self._publication, {**exported, **self.overrides})
+        counts = staging.stage_raw(self._publication, self.inputs.deliveries())
         self._publish_staging()
         return {RECORD_COUNTS[source]: count for source, count in counts.items()}
 
+    @_stage(EDITS)
+    def _apply_edits(self) -> dict:
+        def edited_rows(entity: Entity) -> int:
+            raw, users = (
+                conform(self._publication.read(staging.raw_table(one.name)), one).drop(*LINEAGE)
+                for one in (entity.layout, entity.used_by)
+            )
+            return edits.propose(self._publication, entity, self.requests.get(entity), raw, users)
+
+        counts = concurrently(self.mart.spark, edited_rows, self._edited_entities)
+        return {RECORD_COUNTS[entity.layout.name]: count for entity, count in counts.items()}
+
     @_stage("validation")
     def _validate(self) -> dict:
-        reports = staging.validate(self._publication, self._raw)
+        reports = staging.validate(self._publication, self._sources)
         self._publish_staging()
         totals = {name: sum(getattr(report, name) for report in reports) for name in _ZONE_COUNTS}
         return totals | {"outliers": {one.source_name: one.outlier_records for one in reports}}
 
     @_stage(DATA_QUALITY)
     def _apply_gate(self) -> None:
-        results = rules.evaluate_rules(self.gate.checks, self._raw, self.run.figures["outliers"])
+        results = rules.evaluate_rules(self.gate.checks, self._sources, self.run.figures["outliers"])
         staging.save_rule_results(self.mart, self.run.run_id, results)
         for result in results:
             if not result.passed:
@@ -194,7 +216,11 @@ class Refresh:
 
     @_stage("transformation")
     def _transform(self, records: Records) -> None:
-        transformation.transform(self._publication, records)
+        transformation.write_cleaned(self._publication, records)
+
+    @_stage("aggregates")
+    def _aggregate(self) -> None:
+        transformation.write_base_totals(self._publication)
 
     @_stage("operational")
     def _load_operational(self, records: Records) -> None:
@@ -205,8 +231,9 @@ class Refresh:
         warehouse.write_dimensions(self._publication, records)
 
     @_stage("facts")
-    def _write_facts(self, records: Records) -> dict:
-        figures = warehouse.write_facts(self._publication, records)
+    def _write_facts(self) -> dict:
+        sales_lines = self._publication.read(transformation.CLEAN_SALES)
+        figures = warehouse.write_facts(self._publication, sales_lines)
         facts, lines = figures["factsales_rows"], self.run.figures["detail_records"]
         if facts != lines:
             log.warning("Only %d of %d order lines became facts", facts, lines)
@@ -214,12 +241,17 @@ class Refresh:
 
     @_stage("dashboard")
     def _write_dashboard(self) -> None:
-        datasets = dashboard.chart_datasets(
-            self._publication.read(transformation.CLEAN_PRODUCT),
-            transformation.written_totals(self._publication),
-            self._publication.read(staging.VALIDATION_REPORT),
-        )
-        dashboard.write_datasets(self._publication, datasets)
+        publication = self._publication
+
+        def charts() -> None:
+            datasets = dashboard.chart_datasets(
+                publication.read(transformation.CLEAN_PRODUCT),
+                transformation.written_totals(publication),
+                publication.read(staging.VALIDATION_REPORT),
+            )
+            dashboard.write_datasets(publication, datasets)
+
+        together(self.mart.spark, charts, lambda: transformation.write_derived_totals(publication))
 
     @_stage("alerts")
     def _raise_alerts(self) -> dict:
@@ -236,6 +268,8 @@ class Refresh:
 
     @_stage("publish")
     def _publish(self) -> None:
+        for entity in self._edited_entities:
+            edits.accept(self._publication, entity, self.requests.get(entity))
         if self.before_commit:
             self.before_commit(self._publication)
         self._publication.commit()
@@ -250,5 +284,17 @@ class Refresh:
         return self.mart.begin(self.run.run_id)
 
     @cached_property
-    def _raw(self) -> dict[str, DataFrame]:
-        return {name: self._publication.read(staging.raw_table(name)) for name in LAYOUTS}
+    def _edited_entities(self) -> list[Entity]:
+        stored = self._publication
+        return [one for one in ENTITIES if one in self.requests or edits.forms_table(one) in stored]
+
+    @cached_property
+    def _sources(self) -> dict[str, DataFrame]:
+        """The staged rows as edited, under the columns that were delivered."""
+        sources = {name: self._publication.read(staging.raw_table(name)) for name in LAYOUTS}
+        for entity in self._edited_entities:
+            delivered = sources[entity.layout.name].limit(0)
+            edited = self._publication.read(edits.records_table(entity, edits.PROPOSED))
+            columns = map(quoted, delivered.columns)
+            sources[entity.layout.name] = stacked([delivered, edited]).select(*columns)
+        return sources

@@ -1,7 +1,6 @@
 """The staging area: raw copies of the sources, their validation zones and rule results."""
 
 import logging
-from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
@@ -17,6 +16,7 @@ from martwright.plans.validation import (
     INVALID,
     OUTLIERS,
     VALID,
+    ZONES,
     check_schema,
     check_source,
 )
@@ -33,7 +33,7 @@ FILE_COUNTS = "raw/file_counts"
 VALIDATION_REPORT = "quality/validation_report"
 RULE_RESULTS = "quality/rule_results"
 
-_FEWEST_ROWS_PER_FILE = 25_000
+_FEWEST_ROWS_PER_FILE, _FEWEST_BYTES_PER_ROW = 25_000, 20
 
 _REPORT_SCHEMA = (
     "source_name string, schema_passed boolean, missing_columns array<string>, "
@@ -75,9 +75,9 @@ def stage_raw(publication: Publication, sources: Mapping[str, Delivery]) -> dict
 
     def stage(source: str) -> int:
         rows = publication.stamped(sources[source].rows, "_ingested_at")
-        delivered = rows.count()
-        rows_per_file = max(delivered // cores, _FEWEST_ROWS_PER_FILE)
-        publication.write(raw_table(source), rows, rows_per_file=rows_per_file)
+        rows_per_core = sources[source].size_bytes // (_FEWEST_BYTES_PER_ROW * cores)
+        options = {"rows_per_file": max(rows_per_core, _FEWEST_ROWS_PER_FILE), "read": F.count("*")}
+        delivered = publication.write(raw_table(source), rows, **options)["read"]
         staged = publication.read(raw_table(source)).count()
         if staged != delivered:
             raise OSError(f"Read {delivered} rows of {source} but found {staged} staged")
@@ -118,11 +118,11 @@ def line_tables(
     publication: Publication, lines: DataFrame, sources: Iterable[str], *keep: str
 ) -> dict[str, DataFrame]:
     """The raw rows of each source, the rejected lines and the counts per file, by table name."""
-    classified = tsv.classify_lines(publication.stamped(lines, "_ingested_at"))
-    kept = (*keep, "_ingested_at")
+    lines, kept = publication.stamped(lines, "_ingested_at"), (*keep, "_ingested_at")
+    classified, unknown = tsv.classify_lines(lines), tsv.lines_of_unknown_sources(lines, *kept)
     return {
         **{raw_table(name): tsv.raw_rows(classified, LAYOUTS[name], *kept) for name in sources},
-        REJECTED_LINES: tsv.rejected_lines(classified, *kept),
+        REJECTED_LINES: tsv.rejected_lines(classified, *kept).union(unknown),
         FILE_COUNTS: outcome_counts(classified, *keep, "source_name", "file_name"),
     }
 
@@ -154,8 +154,9 @@ def validate(publication: Publication, raw: Mapping[str, DataFrame]) -> list[Sou
         schema = check_schema(raw[source], layout)
         if schema.missing or schema.extra:
             log.warning("%s lacks %s and has extra %s", source, schema.missing, schema.extra)
-        publication.write(table, check_source(conform(raw[source], layout), layout).zones(), "zone")
-        sizes = Counter(dict(publication.read(table).groupBy("zone").count().collect()))
+        zones = check_source(conform(raw[source], layout), layout).zones()
+        counts = {zone: F.count_if(F.col("zone") == zone) for zone in ZONES}
+        sizes = publication.write(table, zones, "zone", **counts)
         routed = [sizes[zone] for zone in (INVALID, DUPLICATES, VALID)]
         return SourceReport(source, *schema, sum(routed), *routed, sizes[OUTLIERS])
 

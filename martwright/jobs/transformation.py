@@ -9,6 +9,7 @@ from martwright.functions.columns import named
 from martwright.functions.dates import month_label
 from martwright.plans import catalog, sales
 from martwright.plans.cleaning import Records
+from martwright.scratch import materialize
 from martwright.sources.layouts import POSITION
 from martwright.sources.store import Publication, Snapshot
 
@@ -23,30 +24,49 @@ def aggregate_table(name: str) -> str:
 
 def transform(publication: Publication, records: Records) -> None:
     """Write cleaned products, customers and sales under ``clean``, and seven ``aggregate``s."""
+    write_cleaned(publication, records)
+    write_base_totals(publication)
+    write_derived_totals(publication)
 
-    def write_aggregates(tables: Mapping[str, DataFrame]) -> None:
-        publication.write_all({aggregate_table(name): rows for name, rows in tables.items()})
 
+def write_cleaned(publication: Publication, records: Records) -> None:
+    """Sales lines keep their position, so that the facts can be numbered from them."""
     cleaned = {
+        CLEAN_SALES: sales.sales_lines(records.headers, records.details, POSITION),
         CLEAN_PRODUCT: records.products.drop(POSITION),
         CLEAN_CUSTOMER: records.customers.drop(POSITION),
-        CLEAN_SALES: sales.sales_lines(records.headers, records.details),
     }
     publication.write_all(
         {table: publication.stamped(rows, "_transformed_at") for table, rows in cleaned.items()}
     )
+
+
+def write_base_totals(publication: Publication) -> None:
     products = publication.read(CLEAN_PRODUCT)
     totals = base_totals(publication.read(CLEAN_SALES), products)
-    write_aggregates(totals | {"product_margin": catalog.margins(products)})
-    write_aggregates(derived_totals(written_totals(publication)))
+    _write_aggregates(publication, totals | {"product_margin": catalog.margins(products)})
+
+
+def write_derived_totals(publication: Publication) -> None:
+    _write_aggregates(publication, derived_totals(written_totals(publication)))
+
+
+def _write_aggregates(publication: Publication, tables: Mapping[str, DataFrame]) -> None:
+    publication.write_all({aggregate_table(name): rows for name, rows in tables.items()})
 
 
 def base_totals(lines: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
-    """The only three aggregates that scan the sales lines. All others derive from these."""
+    """The three aggregates that all others derive from.
+
+    An order has one customer and one day, so those two come from one table of order totals.
+    """
+    counts = {"order_count": F.lit(1), "line_count": F.count("*")}
+    by_order = sales.line_sums(lines, "sales_order_id", "customer_id", "order_date", **counts)
+    orders = materialize(by_order)
     return {
         "sales_by_product": sales.by_product(lines, products),
-        "sales_by_customer": sales.line_totals(lines, "customer_id"),
-        "sales_by_date": sales.line_totals(sales.dated(lines), "order_day"),
+        "sales_by_customer": sales.summed(orders, "customer_id"),
+        "sales_by_date": sales.summed(sales.dated(orders), "order_day"),
     }
 
 

@@ -1,10 +1,12 @@
 """The published star schema. The fact is partitioned by the year of the order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.columns import named
 from martwright.functions.dates import year_of_key
 from martwright.functions.numbers import double, total
+from martwright.functions.text import empty_as_null
 from martwright.operators.joins import stacked
 from martwright.plans import star
 from martwright.plans.cleaning import Records
@@ -27,7 +29,8 @@ KEYS = {
 def load(publication: Publication, records: Records) -> None:
     """Write all four tables, so that one commit publishes facts and dimensions together."""
     write_dimensions(publication, records)
-    write_facts(publication, records)
+    facts = star.fact_table(*_dimensions(publication), records.headers, records.details)
+    _write_facts(publication, facts)
 
 
 def write_dimensions(publication: Publication, records: Records) -> None:
@@ -40,10 +43,17 @@ def write_dimensions(publication: Publication, records: Records) -> None:
     )
 
 
-def write_facts(publication: Publication, records: Records) -> dict:
+def write_facts(publication: Publication, sales_lines: DataFrame) -> dict:
     """Write the facts of the written dimensions. Returns their number and their sales."""
-    dimensions = publication.read(DIM_PRODUCT), publication.read(DIM_CUSTOMER)
-    facts = star.fact_table(*dimensions, records.headers, records.details)
+    facts = star.fact_table_of_sales(*_dimensions(publication), sales_lines)
+    return _write_facts(publication, facts)
+
+
+def _dimensions(snapshot: Snapshot) -> tuple[DataFrame, DataFrame]:
+    return snapshot.read(DIM_PRODUCT), snapshot.read(DIM_CUSTOMER)
+
+
+def _write_facts(publication: Publication, facts: DataFrame) -> dict:
     return publication.write(
         FACT_SALES,
         facts.withColumn("order_year", year_of_key("date_key")),
@@ -60,6 +70,26 @@ def published_facts(snapshot: Snapshot, *dimensions: str) -> DataFrame:
     return star.star_join(facts, joined.get(DIM_PRODUCT), joined.get(DIM_CUSTOMER))
 
 
+def sales_per_record(snapshot: Snapshot) -> DataFrame:
+    """Every published product and customer with its label, list price, facts and sales."""
+    facts = snapshot.read(FACT_SALES)
+
+    def records(entity: str, table: str, label: str, price: Column) -> DataFrame:
+        sold = facts.groupBy(KEYS[table]).agg(*named(rows=F.count("*"), sales=total("line_total")))
+        described = named(
+            entity=F.lit(entity),
+            record_id=f"{entity.lower()}_id",
+            label=empty_as_null(label),
+            list_price=price,
+            fact_rows=F.zeroifnull("rows"),
+            total_sales=F.zeroifnull(double("sales")),
+        )
+        return snapshot.read(table).join(sold, KEYS[table], "left").select(*described)
+
+    products = records("Product", DIM_PRODUCT, "name", F.col("list_price"))
+    return products.union(records("Customer", DIM_CUSTOMER, "account_number", F.lit(None)))
+
+
 def key_report(snapshot: Snapshot) -> DataFrame:
     """Per table: its rows, the range of its key and, for a dimension, the keys that are in use."""
     facts = snapshot.read(FACT_SALES)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.columns import as_rows, named
 from martwright.functions.numbers import total
+from martwright.operators.joins import stacked
 from martwright.operators.keys import first_rows
 from martwright.plans.cleaning import typed
 from martwright.sources import tsv
@@ -14,21 +15,47 @@ from martwright.sources.layouts import LAYOUTS, POSITION, Layout
 
 UNREADABLE_KEY, TOO_FEW_FIELDS = "UNREADABLE_KEY", "TOO_FEW_FIELDS"
 
+FILE = ["drop_date", "source_name", "file_name"]
+
 _HANDLING = {
+    tsv.MISPLACED_FILE: "rejected",
     tsv.TOO_MANY_FIELDS: "rejected",
     UNREADABLE_KEY: "quarantined",
     TOO_FEW_FIELDS: "padded",
 }
 
 
-def drop_health(lines: DataFrame) -> DataFrame:
-    """Per drop and source: its size, whether it is OK, and whether the whole drop is."""
+def file_report(files: DataFrame) -> DataFrame:
+    """The ``state`` of each stored file, and a row for each source that a drop lacks."""
+    days = files.select("drop_date").dropna().distinct()
+    expected = days.withColumn("source_name", F.explode(F.lit([*LAYOUTS])))
+    missing = expected.join(files, ["drop_date", "source_name"], "left_anti")
+    state = (
+        F.when(F.isnull("file_name"), "MISSING")
+        .when(F.isnull("drop_date"), "MISPLACED")
+        .when(~F.col("source_name").isin(*LAYOUTS), "UNEXPECTED")
+        .when(F.col("size_bytes") == 0, "EMPTY")
+        .otherwise("FOUND")
+    )
+    judged = named(size_bytes=F.zeroifnull("size_bytes"), state=state, passed=state == "FOUND")
+    return stacked([files, missing]).select(*FILE, *judged)
+
+
+def drop_health(lines: DataFrame, stored_files: DataFrame | None = None) -> DataFrame:
+    """Per drop and source: its size, whether it is OK, and whether the whole drop is.
+
+    Files of zero bytes have no lines, and are only known from ``stored_files``. Misplaced files
+    count under a null ``drop_date``, which is never ready.
+    """
     sizes = {
         "file_count": F.lit(1),
         "line_count": F.count("*"),
         "byte_count": F.sum(F.octet_length("line") + 1),
     }
-    files = lines.groupBy("drop_date", "source_name", "file_name").agg(*named(**sizes))
+    files = lines.groupBy(*FILE).agg(*named(**sizes))
+    if stored_files is not None:
+        empty = stored_files.where("size_bytes = 0 AND drop_date IS NOT NULL")
+        files = stacked([files, empty.withColumn("file_count", F.lit(1))])
 
     def sizes_of(source: str) -> dict[str, Column]:
         own = F.col("source_name") == source
@@ -36,11 +63,12 @@ def drop_health(lines: DataFrame) -> DataFrame:
         return {"source_name": F.lit(source), **sums}
 
     state = (
-        F.when(F.col("line_count") == 0, "MISSING")
+        F.when(F.col("file_count") == 0, "MISSING")
         .when(F.col("byte_count") == F.col("line_count"), "EMPTY")
         .otherwise("OK")
     )
-    drop_ready = F.every(F.col("state") == "OK").over(Window.partitionBy("drop_date"))
+    all_ok = F.every(F.col("state") == "OK").over(Window.partitionBy("drop_date"))
+    drop_ready = all_ok & F.isnotnull("drop_date")
     sources = files.groupBy("drop_date").agg(as_rows(map(sizes_of, LAYOUTS)))
     return sources.withColumn("state", state).withColumn("drop_ready", drop_ready)
 
@@ -61,7 +89,7 @@ def outcome_counts(classified: DataFrame, *by: str) -> DataFrame:
 def malformed(classified: DataFrame) -> DataFrame:
     """The lines that do not fit their layout, each with its gravest problem and its handling."""
     problem = (
-        F.when(tsv.has_outcome(tsv.REJECTED), tsv.TOO_MANY_FIELDS)
+        F.when(tsv.has_outcome(tsv.REJECTED), tsv.rejection_reason())
         .when(F.col("keyless"), UNREADABLE_KEY)
         .when(_is_short(), TOO_FEW_FIELDS)
     )
@@ -83,6 +111,13 @@ def malformed(classified: DataFrame) -> DataFrame:
     )
 
 
+def unusable_lines(lines: DataFrame) -> DataFrame:
+    """The non-empty lines that cannot be merged by key, each with the ``reason``."""
+    broken = malformed(tsv.classify_lines(lines)).where(F.col("problem") != TOO_FEW_FIELDS)
+    reasons = [broken.withColumnRenamed("problem", "reason"), tsv.lines_of_unknown_sources(lines)]
+    return stacked(reasons).select("file_name", POSITION, "line", "reason")
+
+
 def typed_rows(classified: DataFrame, layout: Layout, *keep: str) -> DataFrame:
     """One source's staged lines as typed rows; blank text and unreadable values are null."""
     return typed(tsv.raw_rows(classified, layout, *keep), layout, blank_as_null=True)

@@ -20,13 +20,16 @@ from martwright.sources.layouts import AMOUNT, POSITION, TIME, Layout, source_fi
 _QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
-def inventory(delivered: DataFrame, layout: Layout) -> DataFrame:
-    """One row on a source as it was delivered. Only files that hold rows are counted."""
-    schema = check_schema(delivered, layout)
+def inventory(delivered: DataFrame, file_sizes: Sequence[int], layout: Layout) -> DataFrame:
+    """One row on a source as it was delivered: MISSING without files, EMPTY without rows."""
+    schema, rows = check_schema(delivered, layout), F.count("*")
     return delivered.agg(
         source_label(layout),
-        F.count_distinct("_source_file").alias("file_count"),
-        F.count("*").alias("row_count"),
+        F.when(rows > 0, "FOUND").otherwise("EMPTY" if file_sizes else "MISSING").alias("state"),
+        F.lit(len(file_sizes)).cast("bigint").alias("file_count"),
+        F.lit(file_sizes.count(0)).cast("bigint").alias("zero_byte_files"),
+        F.lit(sum(file_sizes)).cast("bigint").alias("size_bytes"),
+        rows.alias("row_count"),
         F.lit(len(source_fields(delivered))).alias("column_count"),
         F.lit(schema.passed).alias("schema_passed"),
         F.lit(",".join(schema.missing)).alias("missing_columns"),

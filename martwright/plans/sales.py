@@ -56,9 +56,9 @@ PERIOD_LABELS = {
 _SKETCH_BITS = 14
 
 
-def sales_lines(headers: DataFrame, details: DataFrame) -> DataFrame:
+def sales_lines(headers: DataFrame, details: DataFrame, *keep: str) -> DataFrame:
     """The flat sales table. Amounts of the whole order repeat on its lines: never sum them."""
-    lines = _having(details, "product_id", LINE_FIELDS)
+    lines = _having(details, "product_id", (*LINE_FIELDS, *keep))
     return lookup(lines, _having(headers, "customer_id", ORDER_FIELDS), "sales_order_id")
 
 

@@ -80,17 +80,20 @@ def with_surrogate_key(rows: DataFrame, key: str, *columns: ColumnOrName) -> Dat
     return number_rows(chosen, key, [POSITION]).selectExpr(key, *chosen.columns[1:])
 
 
-def product_dimension(products: DataFrame) -> DataFrame:
-    """Product attributes and life cycle. A product without an end date is still sold."""
-    dimension = with_surrogate_key(
-        products,
-        "product_key",
-        *PRODUCT_ATTRIBUTES,
-        F.to_date("sell_start_date").alias("sell_start_date"),
-        F.to_date("sell_end_date").alias("sell_end_date"),
-        F.isnull("sell_end_date").alias("is_currently_sold"),
-        "is_outlier" if "is_outlier" in products.columns else "weight",
+def product_columns() -> list[ColumnOrName]:
+    """A product's attributes and life cycle. One without an end date is still sold."""
+    life_cycle = named(
+        sell_start_date=F.to_date("sell_start_date"),
+        sell_end_date=F.to_date("sell_end_date"),
+        is_currently_sold=F.isnull("sell_end_date"),
     )
+    return [*PRODUCT_ATTRIBUTES, *life_cycle]
+
+
+def product_dimension(products: DataFrame) -> DataFrame:
+    """The ``product_columns``, and whether an amount of the product is an outlier."""
+    for_outliers = "is_outlier" if "is_outlier" in products.columns else "weight"
+    dimension = with_surrogate_key(products, "product_key", *product_columns(), for_outliers)
     return with_outlier_flag(dimension, PRODUCT.outlier_columns).drop("weight")
 
 
@@ -105,15 +108,23 @@ def fact_table(
     """One row per fact, with its natural keys resolved against the dimensions."""
     products = dim_product.select("product_id", "product_key")
     customers = dim_customer.select("customer_id", "customer_key")
-    return with_surrogate_key(
-        _resolved(Records(products, customers, headers, details)),
-        "fact_id",
-        "product_key",
-        "customer_key",
-        dates.date_key("order_day").alias("date_key"),
-        *(field for field in LINE_FIELDS if field != "product_id"),
-        *_ORDER_ATTRIBUTES,
-    )
+    facts = resolved(Records(products, customers, headers, details))
+    return with_surrogate_key(facts, "fact_id", *fact_columns())
+
+
+def fact_table_of_sales(
+    dim_product: DataFrame, dim_customer: DataFrame, lines: DataFrame
+) -> DataFrame:
+    """The same from sales lines with their position, which are joined to their orders already."""
+    facts = lookup(dated(lines), dim_product.select("product_id", "product_key"), "product_id")
+    facts = lookup(facts, dim_customer.select("customer_id", "customer_key"), "customer_id")
+    return with_surrogate_key(facts, "fact_id", *fact_columns())
+
+
+def fact_columns() -> list[ColumnOrName]:
+    """The keys and measures of a published fact."""
+    keys = ["product_key", "customer_key", dates.date_key("order_day").alias("date_key")]
+    return [*keys, *(field for field in LINE_FIELDS if field != "product_id"), *_ORDER_ATTRIBUTES]
 
 
 def facts_of(records: Records) -> DataFrame:
@@ -124,7 +135,7 @@ def facts_of(records: Records) -> DataFrame:
     """
     products = records.products.selectExpr("product_id AS product_key", *PRODUCT_ATTRIBUTES)
     customers = records.customers.selectExpr("customer_id AS customer_key", *_BUYER_ATTRIBUTES)
-    return _resolved(records._replace(products=products, customers=customers))
+    return resolved(records._replace(products=products, customers=customers))
 
 
 def star_join(
@@ -151,7 +162,7 @@ def key_usage(table: DataFrame, key: str, facts: DataFrame | None = None) -> Dat
     return table.agg(*(figure.cast("bigint").alias(name) for name, figure in figures.items()))
 
 
-def _resolved(records: Records) -> DataFrame:
+def resolved(records: Records) -> DataFrame:
     """The facts with all columns of the given products and customers.
 
     Customers are joined to the headers, which are far fewer than the lines. Orders are joined

@@ -17,7 +17,7 @@ from martwright.scratch import materialize
 from martwright.session import concurrently, literal_frame
 from martwright.sources.layouts import LAYOUTS, POSITION, Layout, source_fields, source_label
 
-VALID, INVALID, DUPLICATES, OUTLIERS = "valid", "invalid", "duplicates", "outliers"
+ZONES = VALID, INVALID, DUPLICATES, OUTLIERS = "valid", "invalid", "duplicates", "outliers"
 
 _FENCE_MEASURES = ("q1", "q3", "iqr", "lower_bound", "upper_bound")
 _FENCE_REPORT = (

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators.joins import stacked
 from martwright.plans import landing, profiling
-from martwright.queries._shared import clean_source, delivered_sources, for_each_source, table
+from martwright.queries._shared import clean_source, for_each_source, table
+from martwright.session import concurrently, literal_frame
+from martwright.sources.inputs import InputFolder
 from martwright.sources.layouts import (
     CUSTOMER,
     LAYOUTS,
@@ -16,7 +18,7 @@ from martwright.sources.layouts import (
     PRODUCT,
     Layout,
 )
-from martwright.sources.tsv import classify_lines
+from martwright.sources.tsv import classify_lines, dropped_files
 
 _MEASURES = {
     PRODUCT: (
@@ -37,9 +39,21 @@ _CATEGORIES = {
 
 
 def source_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    """Each source's files and rows, and the columns in which it departs from its layout."""
-    delivered = delivered_sources(spark, folder)
-    return stacked(profiling.inventory(rows, LAYOUTS[name]) for name, rows in delivered.items())
+    """Whether each source is there: its files, bytes and rows, and its missing and extra columns."""
+    inputs = InputFolder(spark, folder)
+
+    def inventory(layout: Layout) -> DataFrame:
+        sizes = inputs.file_sizes(layout)
+        nothing = literal_frame(spark, [], f"{POSITION} bigint")
+        rows = inputs.delivery(layout).rows if any(sizes) else nothing
+        return profiling.inventory(rows, sizes, layout)
+
+    return stacked(concurrently(spark, inventory, LAYOUTS.values()).values())
+
+
+def source_file_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file under the folder's ``drops`` with its bytes and state, and the missing ones."""
+    return landing.file_report(dropped_files(spark, f"{folder}/drops"))
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,7 +95,8 @@ def source_preview(spark: SparkSession, folder: str, count: int = 5) -> DataFram
 
 def landing_file_health(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each file drop holds all four sources, and none of them is empty."""
-    return landing.drop_health(table(spark, folder, "landing_lines"))
+    inputs = InputFolder(spark, folder)
+    return landing.drop_health(inputs.read("landing_lines"), inputs.dropped_files())
 
 
 def malformed_lines(spark: SparkSession, folder: str) -> DataFrame:

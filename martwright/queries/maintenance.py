@@ -75,8 +75,11 @@ def customer_edits_apply(spark: SparkSession, folder: str, target: str | None =
 
 
 def customer_edit_audit(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Apply the customer requests, and show each one's outcome with the values before and after."""
-    outcomes = edits.outcomes_of_run(_apply(spark, folder, target, CUSTOMERS), CUSTOMERS)
+    """Apply the customer requests, and show each one's outcome with the values before and after.
+
+    Requests that the target took in earlier are shown too, with what they come to now.
+    """
+    outcomes = _apply(spark, folder, target, CUSTOMERS).read(edits.outcomes_table(CUSTOMERS))
     return outcomes.select(
         "request_id",
         "action",
@@ -113,6 +116,6 @@ def products_as_of(
 
 def _apply(spark: SparkSession, folder: str, target: str | None, entity: Entity) -> Publication:
     mart, inputs = open_mart(spark, target), InputFolder(spark, folder)
-    edits.seed_records(mart, {entity: inputs.source(entity.layout)})
-    submitted = inputs.read(entity.requests_table)
-    return edits.apply_requests(mart, entity, submitted, inputs.source(entity.used_by))
+    raw, users = inputs.source(entity.layout), inputs.source(entity.used_by)
+    edits.seed_records(mart, {entity: raw})
+    return edits.apply_requests(mart, entity, inputs.read(entity.requests_table), raw, users)

@@ -9,7 +9,7 @@ from martwright.functions.dates import month_label
 from martwright.functions.numbers import double, total
 from martwright.jobs import edits, recovery, trail, warehouse
 from martwright.jobs.mart import Mart, Run
-from martwright.jobs.refresh import Gate, Refresh
+from martwright.jobs.refresh import EDITS, Gate, Refresh
 from martwright.operators.joins import side_by_side, stacked
 from martwright.plans.forms import ENTITIES, Entity
 from martwright.plans.requests import was_applied
@@ -19,6 +19,7 @@ from martwright.queries._shared import open_mart
 from martwright.scratch import scratch_path
 from martwright.session import concurrently, literal_frame
 from martwright.sources.inputs import InputFolder
+from martwright.sources.store import Snapshot
 
 
 class _DrillStop(Exception):
@@ -137,7 +138,7 @@ def edit_refresh_rollback(spark: SparkSession, folder: str, target: str | None =
     One row per entity, with the rows of its source after the edits and those now in force.
     """
     mart, inputs = open_mart(spark, target), InputFolder(spark, folder)
-    run, edited = edits.edit_and_refresh(mart, inputs, Gate(configured_rules(inputs, ["default"])))
+    run = recovery.edit_and_refresh(mart, inputs, Gate(configured_rules(inputs, ["default"])))
     refresh = _recorded(mart, run).select(
         F.col("status").alias("run_status"),
         "failed_stage",
@@ -146,15 +147,19 @@ def edit_refresh_rollback(spark: SparkSession, folder: str, target: str | None =
     )
 
     def outcome(entity: Entity) -> DataFrame:
-        records = edits.records_table(entity)
+        outcomes = literal_frame(spark, [], "outcome string")
+        if EDITS in run.stages_completed:
+            proposed = edits.outcomes_table(entity, edits.PROPOSED)
+            outcomes = Snapshot(mart, tables=run.tables).read(proposed)
+        edited_rows = run.figures.get(RECORD_COUNTS[entity.layout.name], 0)
         return side_by_side(
             refresh.select(F.lit(entity.name).alias("entity"), "*"),
-            edits.outcomes_of_run(edited, entity).agg(
+            outcomes.agg(
                 F.count_if(was_applied()).alias("accepted_requests"),
                 F.count_if(~was_applied()).alias("rejected_requests"),
+                F.lit(edited_rows).cast("bigint").alias("edited_rows"),
             ),
-            edited.read(records).agg(F.count("*").alias("edited_rows")),
-            mart.read(records).agg(F.count("*").alias("rows_in_force")),
+            mart.read(edits.records_table(entity)).agg(F.count("*").alias("rows_in_force")),
         )
 
     return stacked(map(outcome, ENTITIES))

@@ -79,6 +79,7 @@ def stream_customer_edits(spark: SparkSession, folder: str, target: str | None =
 
 def stream_log_monitor(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Follow the run log, and keep daily counts of lines, warnings, errors and started runs."""
-    log = InputFolder(spark, folder).stream("run_log")
-    job = monitoring.log_monitor(open_mart(spark, target), log)
+    mart, inputs = open_mart(spark, target), InputFolder(spark, folder)
+    monitoring.count_appended_lines(mart, inputs)
+    job = monitoring.log_monitor(mart, inputs.stream("run_log"))
     return job.catch_up().read(monitoring.DAILY_COUNTS)

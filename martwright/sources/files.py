@@ -3,6 +3,7 @@
 import json
 import threading
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +38,28 @@ class Folder:
         found = self._glob(pattern)
         return found[len(found) - 1].getPath().getName() if found else None
 
+    def depth(self) -> int:
+        """The number of names in the folder's absolute path."""
+        return self._fs.makeQualified(self._root).depth()
+
+    def size_bytes(self) -> int:
+        return self._fs.getContentSummary(self._root).getLength()
+
+    def files(self) -> Iterator[tuple[str, int]]:
+        """The relative path and the bytes of every file below, or of this one if it is a file.
+
+        Spark's own listings leave out empty files, and names that start with a dot or underscore.
+        """
+        unlisted = [("", self._root)]
+        while unlisted:
+            prefix, folder = unlisted.pop()
+            for status in self._fs.listStatus(folder):
+                path = status.getPath()
+                if status.isDirectory():
+                    unlisted.append((f"{prefix}{path.getName()}/", path))
+                else:
+                    yield prefix + path.getName(), status.getLen()
+
     def read_json(self, name: str):
         stream = self._fs.open(self._child(name))
         try:
@@ -81,12 +104,24 @@ class Journal:
     """JSON documents numbered from 1. None is ever changed; the newest one counts."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._folder = Folder(spark, path)
+        self._folder, self._newest_seen = Folder(spark, path), 0
 
     def newest(self) -> int:
-        """The number of the newest document, 0 if there is none."""
-        name = self._folder.last_name("[0-9]*.json")
-        return int(name.removesuffix(".json")) if name else 0
+        """The number of the newest document, 0 if there is none.
+
+        The folder is listed once. From then on it is enough to look for the next numbers.
+        """
+        number = self._newest_seen
+        if not self._has(number):
+            name = self._folder.last_name("[0-9]*.json")
+            number = int(name.removesuffix(".json")) if name else 0
+        while self._has(number + 1):
+            number += 1
+        self._newest_seen = number
+        return number
+
+    def _has(self, number: int) -> bool:
+        return self._folder.exists(f"{number:010d}.json")
 
     def read(self, number: int):
         return self._folder.read_json(f"{number:010d}.json")

@@ -1,6 +1,8 @@
 """A folder of input tables, each read under its declared schema."""
 
+import re
 from collections.abc import Iterable, Mapping
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,15 +58,12 @@ _EXPORT_NAMES = {
 
 
 class Delivery(NamedTuple):
-    """A source's rows with their ``_source_file``, and a text export's unusable lines."""
+    """A source's rows with their ``_source_file``, its size, and a text export's unusable lines."""
 
     rows: DataFrame
+    size_bytes: int
     rejected_lines: DataFrame | None = None
 
-    @classmethod
-    def of_parquet(cls, rows: DataFrame) -> "Delivery":
-        return cls(rows.selectExpr("*", "_metadata.file_path AS _source_file"))
-
 
 class InputFolder:
     """Tables named ``<table>.parquet``; each may be one file or a folder of files.
@@ -128,10 +127,29 @@ class InputFolder:
     def delivery(self, layout: Layout) -> Delivery:
         """A source with the columns that it really has, for staging and schema checks."""
         path = self._path(f"src_{layout.name}")
+        size = Folder(self.spark, path).size_bytes()
         if path.endswith(".parquet"):
-            return Delivery.of_parquet(self.spark.read.parquet(path))
+            rows = self.spark.read.parquet(path)
+            return Delivery(rows.selectExpr("*", "_metadata.file_path AS _source_file"), size)
         lines = tsv.classify_lines(tsv.read_export(self.spark, path, layout))
-        return Delivery(tsv.raw_rows(lines, layout), tsv.rejected_lines(lines))
+        return Delivery(tsv.raw_rows(lines, layout), size, tsv.rejected_lines(lines))
+
+    def file_sizes(self, layout: Layout) -> list[int]:
+        """The bytes of each of a source's files, but for markers such as ``_SUCCESS``."""
+        path = self.locate(f"src_{layout.name}")
+        files = Folder(self.spark, path).files() if path else ()
+        return [size for name, size in files if not re.search(r"(^|/)[._]", name)]
+
+    def dropped_files(self) -> DataFrame | None:
+        """The files of the drops, None if those come as a table of lines."""
+        path = self._path("landing_lines")
+        return None if path.endswith(".parquet") else tsv.dropped_files(self.spark, path)
+
+    def log_written_since(self, moment: datetime) -> DataFrame | None:
+        """The lines of the run log's text files that changed after a UTC time; None for Parquet."""
+        path = self._path("run_log")
+        reader = self.spark.read.options(modifiedAfter=f"{moment:%Y-%m-%dT%H:%M:%S}", timeZone="UTC")
+        return None if path.endswith(".parquet") else tsv.scan_lines(reader, path).select("line")
 
     def deliveries(self, sources: Iterable[str] = LAYOUTS) -> dict[str, Delivery]:
         return concurrently(self.spark, lambda name: self.delivery(LAYOUTS[name]), sources)
@@ -139,7 +157,7 @@ class InputFolder:
     def stream(self, table: str) -> DataFrame:
         """A table as a stream of its present and future files.
 
-        It is a Parquet table or a folder of drops, whose lines are then still to be numbered.
+        Rows from text files are still to be numbered, which ``StreamJob`` does batch by batch.
         """
         path = self._path(table)
         reader = self.spark.readStream.options(
@@ -147,12 +165,17 @@ class InputFolder:
             # By default Spark ignores a file that was written a week before the newest one.
             maxFileAge="36500d",
         )
+        # A stream takes a folder or a pattern; as a pattern the path may also be one file.
+        parent, slash, name = path.rstrip("/").rpartition("/")
+        pattern = f"{parent}{slash}{{{name}}}"
         if path.endswith(".parquet"):
-            # A stream takes a folder or a pattern; as a pattern the path may also be one file.
-            parent, _, name = path.rpartition("/")
-            return reader.schema(SCHEMAS[table]).parquet(f"{parent}/{{{name}}}")
+            return reader.schema(SCHEMAS[table]).parquet(pattern)
         if table == "landing_lines":
             return tsv.scan_drops(reader, path)
+        if table == "run_log":
+            return tsv.scan_lines(reader, pattern).drop("file_name")
+        if table.startswith("src_"):
+            return tsv.scan_export(reader, pattern, LAYOUTS[table.removeprefix("src_")])
         raise ValueError(f"Cannot stream {path}")
 
     def _path(self, table: str) -> str:

@@ -6,6 +6,7 @@ failed job leaves the published version as it was and every earlier version stay
 """
 
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -28,6 +29,9 @@ _CSV = {
 _WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
 _READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": "true", "nullValue": "\0"}}
 
+MERGE_AT = 8
+_MERGED = "m"
+
 
 class ConcurrentPublication(RuntimeError):
     """Another job published one of the same tables while this one was running."""
@@ -127,19 +131,24 @@ class Publication(Snapshot):
         """Replace a table. ``metrics`` are aggregates measured on the way out, without a scan."""
         observation = Observation()
         measured = rows.observe(observation, *named(**metrics)) if metrics else rows
-        folder = f"write_id=w{uuid.uuid4().hex[:16]}"
-        path = f"{self.store.root}/{table}/{folder}"
-        writer = measured.write.options(**_WRITE_OPTIONS[format])
-        if rows_per_file:
-            writer = writer.option("maxRecordsPerFile", rows_per_file)
-        writer.save(path, format, partitionBy=partition_by)
-        folders = [folder]
-        if partition_by:
-            partitions = Folder(self.spark, path).names(f"{partition_by}=*")
-            folders = [f"{folder}/{partition}" for partition in partitions]
-        self.tables[table] = TableFiles(dict(rows.dtypes), folders, format, partition_by)
+        options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
+        files = TableFiles(dict(rows.dtypes), [], format, partition_by)
+        self.tables[table] = replace(files, folders=self._save(table, measured, files, **options))
         return observation.get if metrics else {}
 
+    def _save(
+        self, table: str, rows: DataFrame, like: TableFiles, merges: int = 0, **options
+    ) -> list[str]:
+        """Write rows to a new folder, whose name tells how often they were merged before."""
+        folder = f"write_id={_MERGED * merges}w{uuid.uuid4().hex[:16]}"
+        path = f"{self.store.root}/{table}/{folder}"
+        writer = rows.write.options(**_WRITE_OPTIONS[like.format], **options)
+        writer.save(path, like.format, partitionBy=like.partition_by)
+        if not like.partition_by:
+            return [folder]
+        partitions = Folder(self.spark, path).names(f"{like.partition_by}=*")
+        return [f"{folder}/{partition}" for partition in partitions]
+
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several unpartitioned tables side by side."""
         concurrently(self.spark, lambda table: self.write(table, tables[table]), tables)
@@ -163,10 +172,31 @@ class Publication(Snapshot):
 
     def compact(self, table: str) -> None:
         """Rewrite a table that has grown by many small appends into few, large files."""
+        folders = self.tables[table].folders
+        self._merge(table, folders, max(map(_merges, folders), default=0) + 1)
+
+    def merge_small_folders(self, table: str) -> None:
+        """Merge a partition's folders wherever several were merged equally often before.
+
+        Both the list of folders and the times that a row is rewritten then grow only with the
+        logarithm of the number of appends.
+        """
+        for merges in range(max(map(_merges, self.tables[table].folders), default=0) + 1):
+            peers = defaultdict(list)
+            for folder in self.tables[table].folders:
+                if _merges(folder) == merges:
+                    peers[folder.partition("/")[2]].append(folder)
+            piled_up = [one for alike in peers.values() if len(alike) >= MERGE_AT for one in alike]
+            if piled_up:
+                self._merge(table, piled_up, merges + 1)
+
+    def _merge(self, table: str, folders: list[str], merges: int) -> None:
         files = self.tables[table]
+        rows = Snapshot(self.store, tables={table: replace(files, folders=folders)}).read(table)
         partitioning = [files.partition_by] if files.partition_by else []
-        rows = self.read(table).hint("rebalance", *partitioning)
-        self.write(table, rows, files.partition_by, files.format)
+        merged = self._save(table, rows.hint("rebalance", *partitioning), files, merges)
+        kept = sorted(set(files.folders) - set(folders))
+        self.tables[table] = replace(files, folders=kept + merged)
 
     def written(self) -> dict[str, TableFiles]:
         """The tables that are written but not yet committed."""
@@ -195,6 +225,10 @@ class Publication(Snapshot):
         self._base = Snapshot(self.store, tables=dict(self.tables), state=dict(self.state))
 
 
+def _merges(folder: str) -> int:
+    return folder.partition("/")[0].count(_MERGED)
+
+
 def _changed(before: dict, after: dict) -> dict:
     return {name: value for name, value in dict(after).items() if before.get(name) != value}
 

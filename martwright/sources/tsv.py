@@ -14,23 +14,25 @@ from martwright.functions.columns import any_of, named
 from martwright.functions.parsing import integer
 from martwright.functions.text import empty_as_null
 from martwright.scratch import materialize
+from martwright.session import literal_frame
 from martwright.sources.files import Folder
-from martwright.sources.layouts import ID, INT, LAYOUTS, POSITION, Layout, source_label
+from martwright.sources.layouts import ID, INT, LAYOUTS, POSITION, Layout, conform, source_label
 
 BLANK, REJECTED, STAGED = "blank", "rejected", "staged"
 TOO_MANY_FIELDS = "TOO_MANY_FIELDS"
+MISPLACED_FILE = "MISPLACED_FILE"
+UNKNOWN_SOURCE = "UNKNOWN_SOURCE"
 
-_SPLIT = ["file_name", "_start"]
-
-# A dropped file lies in a folder named for its day and starts with the name of its source.
-_DROPPED_FILE = rf"/(([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/({'|'.join(LAYOUTS)}|[^/.]*)[^/]*)$"
+# A dropped file lies under a folder named for its day, and starts with the name of its source.
+_DAY_FOLDER = r"(?s)^(?:.*/)?([0-9]{4}-[0-9]{2}-[0-9]{2})/"
+_SOURCE_OF_NAME = rf"^({'|'.join(LAYOUTS)}|[^.]*)"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_no``, ``file_name`` and ``line`` of a UTF-8 file, or of all files under a folder."""
     if not Folder(spark, path).exists():
         raise FileNotFoundError(f"Source path does not exist: {path}")
-    return number_lines(_scan(spark.read, path))
+    return number_lines(scan_lines(spark.read, path))
 
 
 def read_export(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
@@ -38,15 +40,45 @@ def read_export(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     return read_lines(spark, path).select("*", source_label(layout))
 
 
-def scan_drops(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """The lines of files such as ``2025-07-07/product_00.tsv``, ready for ``number_lines``."""
-    file_name, day, source = (F.regexp_extract("file_name", _DROPPED_FILE, n) for n in (1, 2, 3))
-    lines = _scan(reader, path).select(
-        *named(drop_date=day.try_cast("date"), source_name=source, file_name=file_name),
-        "line",
-        "_start",
+def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """``file_name`` and ``line``, with the input split in place of ``line_no`` until numbered.
+
+    Lines end in LF or CRLF. A CR anywhere else belongs to its field.
+    """
+    return reader.text(str(path), lineSep="\n", recursiveFileLookup=True).selectExpr(
+        f"struct(_metadata.file_path AS file, _metadata.file_block_start AS start) AS {POSITION}",
+        "_metadata.file_path AS file_name",
+        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
     )
-    return lines.where("drop_date IS NOT NULL")
+
+
+def scan_drops(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """``scan_lines`` of files such as ``2025-07-07/product_00.tsv``, with their day and source.
+
+    A file under no folder that is named for a day is misplaced, and has a null ``drop_date``.
+    """
+    lines = scan_lines(reader, path)
+    above = rf"^[^/]*(//[^/]*)?(/[^/]+){{{Folder(lines.sparkSession, path).depth()}}}/"
+    escaped = F.replace(F.regexp_replace("file_name", above, ""), F.lit("+"), F.lit("%2B"))
+    return lines.select(POSITION, *_drop_columns(F.url_decode(escaped)), "line")
+
+
+def dropped_files(spark: SparkSession, path: str) -> DataFrame:
+    """Day, source, name and ``size_bytes`` of every file in a folder of drops, empty ones too."""
+    files = literal_frame(spark, Folder(spark, path).files(), "path string, size_bytes bigint")
+    return files.select(*_drop_columns(F.col("path")), "size_bytes")
+
+
+def scan_export(reader: DataStreamReader, path: str, layout: Layout) -> DataFrame:
+    """A stream of one source's raw rows, still to be numbered.
+
+    A line with too many fields is a row of nulls, whose position also holds it as ``rejected``.
+    """
+    lines = classify_lines(scan_lines(reader, path).select("*", source_label(layout)))
+    place = F.col(POSITION).withField("rejected", F.when(has_outcome(REJECTED), F.col("line")))
+    usable = {name: F.when(has_outcome(STAGED), F.col(name)) for name in ("line", "fields")}
+    rows = lines.where(~has_outcome(BLANK)).withColumns({POSITION: place, **usable})
+    return conform(rows.select(POSITION, *_raw_fields(layout)), layout)
 
 
 def number_lines(scanned: DataFrame, after: int = 0) -> DataFrame:
@@ -55,29 +87,32 @@ def number_lines(scanned: DataFrame, after: int = 0) -> DataFrame:
     The files are read once and stored, with each line's place in its task. Adding the size of all
     earlier input splits gives its number, with neither a shuffle nor one task per file.
     """
-    lines = materialize(scanned.withColumn("_row", F.monotonically_increasing_id()))
-    splits = lines.groupBy(_SPLIT).agg(F.count("*").alias("lines"), F.max("_row").alias("last_row"))
-    last_number = F.sum("lines").over(Window.orderBy(*_SPLIT)) + after
-    shifts = splits.select(*_SPLIT, (last_number - F.col("last_row")).alias("_shift"))
+    split = F.struct(f"{POSITION}.file", f"{POSITION}.start")
+    lines = materialize(scanned.withColumns({POSITION: split, "_row": F.monotonically_increasing_id()}))
+    splits = lines.groupBy(POSITION).agg(*named(lines=F.count("*"), last_row=F.max("_row")))
+    last_number = F.sum("lines").over(Window.orderBy(POSITION)) + after
+    shifts = splits.select(POSITION, (last_number - F.col("last_row")).alias("_shift"))
     # One row per input split: no larger than the list of splits that Spark plans the scan with.
-    return lines.join(F.broadcast(shifts), _SPLIT).select(
-        (F.col("_row") + F.col("_shift")).alias(POSITION), *scanned.drop("_start").columns
-    )
+    shifted = lines.join(F.broadcast(shifts), POSITION)
+    return shifted.withColumn(POSITION, F.col("_row") + F.col("_shift")).select(scanned.columns)
 
 
 def has_content(spark: SparkSession, path: str) -> bool:
     """Whether any line under the path is not empty. Stops reading at the first one."""
-    return not _scan(spark.read, path).where("line != ''").isEmpty()
+    return not scan_lines(spark.read, path).where("line != ''").isEmpty()
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Keep the lines of known sources (``source_name``) and decide what becomes of each.
 
-    Adds ``fields``, ``field_count``, ``expected_fields``, ``keyless`` and ``outcome``. Empty lines
-    are blank, lines with too many fields are rejected, and all others are staged.
+    Adds ``fields``, ``field_count``, ``expected_fields``, ``keyless``, ``misplaced`` and
+    ``outcome``. Empty lines are blank, those with too many fields or from a misplaced file are
+    rejected, and all others are staged.
     """
     shape, verdict = _classification()
-    return lines.where(F.col("source_name").isin(*LAYOUTS)).withColumns(shape).withColumns(verdict)
+    misplaced = F.isnull("drop_date") if "drop_date" in lines.columns else F.lit(False)
+    known = lines.where(F.col("source_name").isin(*LAYOUTS))
+    return known.withColumns({**shape, "misplaced": misplaced}).withColumns(verdict)
 
 
 def raw_rows(classified: DataFrame, layout: Layout, *keep: str) -> DataFrame:
@@ -92,22 +127,31 @@ def raw_rows(classified: DataFrame, layout: Layout, *keep: str) -> DataFrame:
 
 def rejected_lines(classified: DataFrame, *keep: str) -> DataFrame:
     """The lines that could not be staged, with their file and the reason."""
-    return classified.where(has_outcome(REJECTED)).select(
-        POSITION, "source_name", "file_name", "line", F.lit(TOO_MANY_FIELDS).alias("reason"), *keep
-    )
+    return _set_aside(classified.where(has_outcome(REJECTED)), rejection_reason(), *keep)
+
+
+def lines_of_unknown_sources(lines: DataFrame, *keep: str) -> DataFrame:
+    """Like ``rejected_lines``, for the non-empty lines that ``classify_lines`` leaves out."""
+    unknown = lines.where(~F.col("source_name").isin(*LAYOUTS)).where("line != ''")
+    return _set_aside(unknown, F.lit(UNKNOWN_SOURCE), *keep)
+
+
+def rejection_reason() -> Column:
+    return F.when(F.col("misplaced"), MISPLACED_FILE).otherwise(TOO_MANY_FIELDS)
 
 
 def has_outcome(outcome: str) -> Column:
     return F.col("outcome") == outcome
 
 
-def _scan(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """Lines end in LF or CRLF. A CR anywhere else belongs to its field."""
-    return reader.text(str(path), lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS file_name",
-        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
-        "_metadata.file_block_start AS _start",
-    )
+def _set_aside(lines: DataFrame, reason: Column, *keep: str) -> DataFrame:
+    return lines.select(POSITION, "source_name", "file_name", "line", reason.alias("reason"), *keep)
+
+
+def _drop_columns(relative_path: Column) -> list[Column]:
+    day = F.regexp_extract(relative_path, _DAY_FOLDER, 1).try_cast("date")
+    source = F.regexp_extract(F.substring_index(relative_path, "/", -1), _SOURCE_OF_NAME, 1)
+    return named(drop_date=day, source_name=source, file_name=relative_path)
 
 
 def _field(layout: Layout, field: str) -> Column:
@@ -148,7 +192,7 @@ def _classification() -> tuple[dict[str, Column], dict[str, Column]]:
     }
     outcome = (
         F.when(F.col("line") == "", BLANK)
-        .when(F.col("field_count") > F.col("expected_fields"), REJECTED)
+        .when(F.expr("misplaced OR field_count > expected_fields"), REJECTED)
         .otherwise(STAGED)
     )
     return shape, {"keyless": any_of(lacks_key), "outcome": outcome}

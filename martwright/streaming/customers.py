@@ -6,11 +6,12 @@ kept, and the customers that a batch names are replayed from their original reco
 
 from pyspark.sql import DataFrame
 
-from martwright.operators.joins import lookup
+from martwright.operators.joins import lookup, stacked
 from martwright.operators.keys import first_rows
 from martwright.plans import requests
 from martwright.plans.forms import CUSTOMERS
 from martwright.scratch import materialize
+from martwright.session import concurrently, literal_frame
 from martwright.sources import keyed
 from martwright.sources.keyed import KeyedTable
 from martwright.sources.layouts import CUSTOMER, POSITION
@@ -29,22 +30,49 @@ def customer_edits(
 ) -> StreamJob:
     """Apply requests to the customers of an export. Those that its orders name are protected.
 
-    Customers and orders are read once, when the stream first starts.
+    Each start takes over the present export, and replays the customers that it changes.
     """
-    customers = first_rows(raw_customers, CUSTOMER.key, POSITION)
-    buyers = raw_headers.select("customer_id").dropna().distinct()
-    tables = {_ORIGINALS: customers, _BUYERS: buyers, CURRENT: _shown(customers)}
-    keyed.seed(store, CUSTOMER.key, tables)
-    return StreamJob("customer_edits", store, submitted.dropna(subset="customer_id"), _replay_named)
+    exported = {
+        _ORIGINALS: first_rows(raw_customers, CUSTOMER.key, POSITION),
+        _BUYERS: raw_headers.select("customer_id").dropna().distinct(),
+    }
+    if CURRENT in store.snapshot():
+        with store.publishing() as publication:
+            _follow_export(publication, exported)
+    else:
+        no_requests = literal_frame(store.spark, [], submitted.schema.toDDL())
+        derived = {CURRENT: _shown(exported[_ORIGINALS]), _REQUESTS: no_requests}
+        keyed.seed(store, CUSTOMER.key, exported | derived)
+    return StreamJob("customer_edits", store, submitted.dropna(subset="customer_id"), _take_in)
 
 
 def current_customers(snapshot: Snapshot) -> DataFrame:
     return snapshot.read(CURRENT).drop(keyed.RANGE)
 
 
-def _replay_named(publication: Publication, batch: DataFrame) -> None:
-    KeyedTable(publication, _REQUESTS, CUSTOMER.key, like=batch).append(batch)
-    named = materialize(batch.select("customer_id").distinct())
+def _follow_export(publication: Publication, exported: dict[str, DataFrame]) -> None:
+    def take_over(table: str) -> DataFrame:
+        rows, stored = materialize(exported[table]), publication.read(table).drop(keyed.RANGE)
+        versions = stacked([rows, stored]).drop(POSITION)
+        unmatched = versions.groupBy(versions.columns).count().where("count = 1")
+        changed = materialize(unmatched.select("customer_id").distinct())
+        if not changed.isEmpty():
+            added = rows.join(changed, "customer_id", "left_semi")
+            KeyedTable(publication, table, CUSTOMER.key).update(added, removed=changed)
+        return changed
+
+    changes = concurrently(publication.spark, take_over, exported).values()
+    named = materialize(stacked(changes).distinct())
+    if not named.isEmpty():
+        _replay(publication, named)
+
+
+def _take_in(publication: Publication, batch: DataFrame) -> None:
+    KeyedTable(publication, _REQUESTS, CUSTOMER.key).append(batch)
+    _replay(publication, materialize(batch.select("customer_id").distinct()))
+
+
+def _replay(publication: Publication, named: DataFrame) -> None:
     originals, buyers, submitted = (
         KeyedTable(publication, table, CUSTOMER.key).near(named)
         for table in (_ORIGINALS, _BUYERS, _REQUESTS)

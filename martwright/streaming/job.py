@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.functions.columns import any_of
+from martwright.functions.columns import any_of, named
 from martwright.functions.numbers import total
 from martwright.session import literal_frame
+from martwright.sources import tsv
 from martwright.sources.files import Folder
+from martwright.sources.layouts import POSITION
 from martwright.sources.store import Publication, Snapshot, Store
 
 
@@ -52,9 +54,29 @@ class StreamJob:
             if last and (last["query_id"] != query_id or last["batch"] > number):
                 raise RuntimeError(f"The checkpoint of {self.name} does not belong to its tables")
             if not last or last["batch"] < number:
-                self.apply(publication, batch)
+                self.apply(publication, self._numbered(publication, batch))
+                for table in publication.written():
+                    publication.merge_small_folders(table)
                 publication.state[self._state_key] = {"query_id": query_id, "batch": number}
 
+    def _numbered(self, publication: Publication, batch: DataFrame) -> DataFrame:
+        """Rows from text files are numbered on from earlier batches, and unusable ones set aside."""
+        if not dict(batch.dtypes).get(POSITION, "").startswith("struct"):
+            return batch
+        rows, counter = batch, f"{self._state_key}/lines"
+        may_reject = "rejected" in batch.schema[POSITION].dataType.names
+        if may_reject:
+            rows = rows.withColumn("_origin", F.col(POSITION))
+        lines_so_far = publication.state.get(counter, 0)
+        rows = tsv.number_lines(rows, after=lines_so_far)
+        publication.state[counter] = lines_so_far + rows.count()
+        if not may_reject:
+            return rows
+        about = named(file_name="_origin.file", line="_origin.rejected", reason=F.lit(tsv.TOO_MANY_FIELDS))
+        rejected = rows.select(POSITION, *about).where("line IS NOT NULL")
+        publication.append(f"streamed/{self.name}_rejected_lines", rejected)
+        return rows.where("_origin.rejected IS NULL").drop("_origin")
+
     @property
     def _checkpoint(self) -> Folder:
         return Folder(self.store.spark, f"{self.store.root}/progress/{self.name}")

@@ -5,13 +5,10 @@ from pyspark.sql import functions as F
 
 from martwright.jobs import staging
 from martwright.session import concurrently
-from martwright.sources import tsv
-from martwright.sources.layouts import LAYOUTS, POSITION
+from martwright.sources.layouts import LAYOUTS
 from martwright.sources.store import Publication, Snapshot, Store
 from martwright.streaming.job import StreamJob
 
-_LINES_SO_FAR = "landed_lines"
-
 
 def landed_table(table: str) -> str:
     """Streamed rows pile up, so they are kept apart from the raw tables that a refresh replaces."""
@@ -33,16 +30,7 @@ def drop_counts(snapshot: Snapshot) -> DataFrame:
 
 
 def _stage(publication: Publication, batch: DataFrame) -> None:
-    lines = batch if POSITION in batch.columns else _numbered(publication, batch)
-    tables = staging.line_tables(publication, lines, LAYOUTS, "drop_date")
+    tables = staging.line_tables(publication, batch, LAYOUTS, "drop_date")
     concurrently(
         publication.spark, lambda name: publication.append(landed_table(name), tables[name]), tables
     )
-
-
-def _numbered(publication: Publication, scanned: DataFrame) -> DataFrame:
-    """Lines that come straight from text files are numbered on from those of earlier batches."""
-    lines_so_far = publication.state.get(_LINES_SO_FAR, 0)
-    lines = tsv.number_lines(scanned, after=lines_so_far)
-    publication.state[_LINES_SO_FAR] = lines_so_far + lines.count()
-    return lines

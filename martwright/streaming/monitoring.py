@@ -1,9 +1,13 @@
 """Daily counts of log lines, warnings, errors and started runs."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.plans.runs import daily_log_counts, log_entries
+from martwright.scratch import materialize
+from martwright.sources.inputs import InputFolder
 from martwright.sources.keyed import KeyedTable
 from martwright.sources.store import Publication, Store
 from martwright.streaming.job import StreamJob, add_to_totals
@@ -13,12 +17,27 @@ DAILY_COUNTS = "streamed/log_days"
 _SEEN = "streamed/log_lines"
 _DAYS_PER_RANGE = 16
 
+_READ_AT = "log_read_at"
+_CLOCK_DRIFT = timedelta(minutes=5)
+
 
 def log_monitor(store: Store, log: DataFrame) -> StreamJob:
     """Count the regular lines of a run log, each distinct text once."""
     return StreamJob("log_monitor", store, log_entries(log), _count_lines)
 
 
+def count_appended_lines(store: Store, inputs: InputFolder) -> None:
+    """A stream reads a file once, but a text log grows. Read again those changed since last time."""
+    with store.publishing() as publication:
+        read_at, now = publication.state.get(_READ_AT), publication.started_at.isoformat()
+        changed = inputs.log_written_since(datetime.fromisoformat(read_at or now) - _CLOCK_DRIFT)
+        if changed is None:
+            return
+        if read_at:
+            _count_lines(publication, materialize(log_entries(changed)))
+        publication.state[_READ_AT] = now
+
+
 def _count_lines(publication: Publication, batch: DataFrame) -> None:
     """Equal lines bear the same day, so repeats are looked for only around the batch's days."""
     entries = batch.withColumn("day_number", F.unix_date("log_day"))

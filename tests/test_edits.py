@@ -46,8 +46,9 @@ FORMS, OUTCOMES = zip(*FORMS_AND_OUTCOMES)
 
 def apply_product_requests(store, submitted: list[dict]) -> None:
     forms = frame(store.spark, "product_requests", submitted)
-    edits.seed_records(store, {PRODUCTS: shop_frame(store.spark, "src_product")})
-    edits.apply_requests(store, PRODUCTS, forms, shop_frame(store.spark, "src_order_detail"))
+    raw, users = (shop_frame(store.spark, name) for name in ("src_product", "src_order_detail"))
+    edits.seed_records(store, {PRODUCTS: raw})
+    edits.apply_requests(store, PRODUCTS, forms, raw, users)
 
 
 @pytest.fixture(scope="module")

@@ -72,16 +72,29 @@ def test_a_source_survives_a_round_trip_through_its_export(spark, realistic_tabl
 def test_drops_are_read_from_a_folder_per_day(spark, tmp_path):
     files = {f"2025-07-07/{source}_00.tsv": "1\t1\n" for source in LAYOUTS}
     files |= {"2025-07-14/customer.tsv": "\n", "2025-07-14/shipment.tsv": "1\n", "notes.txt": "x"}
+    files |= {"2025-07-21/product_00.tsv": "", "2025-07-21/_product.tsv": "é"}
     for name, content in files.items():
         path = tmp_path / "drops" / name
         path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_text(content)
+        path.write_bytes(content.encode())
 
     health = inspection.landing_file_health(spark, str(tmp_path))
     assert values(health.groupBy("drop_date", "drop_ready", "state").count()) == [
+        (None, False, "MISSING", 4),
         (date(2025, 7, 7), True, "OK", 4),
         (date(2025, 7, 14), False, "EMPTY", 1),
         (date(2025, 7, 14), False, "MISSING", 3),
+        (date(2025, 7, 21), False, "EMPTY", 1),
+        (date(2025, 7, 21), False, "MISSING", 3),
+    ]
+    report = inspection.source_file_report(spark, str(tmp_path))
+    assert values(report.where("passed"), "size_bytes") == [1, 4, 4, 4, 4]
+    assert values(report.where("NOT passed"), "file_name", "size_bytes", "state") == [
+        *[(None, 0, "MISSING")] * 6,
+        ("2025-07-14/shipment.tsv", 2, "UNEXPECTED"),
+        ("2025-07-21/_product.tsv", 2, "UNEXPECTED"),
+        ("2025-07-21/product_00.tsv", 0, "EMPTY"),
+        ("notes.txt", 1, "MISPLACED"),
     ]
 
 
@@ -130,9 +143,25 @@ def test_the_inventory_counts_files_and_rows_and_compares_columns(spark, tmp_pat
     folder = write_tables(tmp_path, src_product=[{"line_no": 3}])
     customers = shop_frame(spark, "src_customer").withColumnRenamed("territory_id", "region")
     customers.coalesce(1).write.parquet(f"{folder}/src_customer.parquet")
-    assert values(inspection.source_inventory(spark, folder)) == [
+    inventory = inspection.source_inventory(spark, folder)
+    assert values(inventory.drop("state", "zero_byte_files", "size_bytes")) == [
         ("customer", 1, 2, 7, False, "territory_id", "region"),
         ("order_detail", 1, 1, 11, True, "", ""),
-        ("order_header", 0, 0, 26, True, "", ""),
+        ("order_header", 1, 0, 26, True, "", ""),
         ("product", 2, 3, 25, True, "", ""),
     ]
+
+
+def test_the_inventory_reports_missing_and_empty_sources(spark, tmp_path):
+    (tmp_path / "src_product.tsv").touch()
+    (tmp_path / "src_order_header.tsv").write_text("\n")
+    (tmp_path / "src_customer.tsv").mkdir()
+    for name, content in {"a.tsv": "1\n2\n", "b.tsv": "", "_SUCCESS": ""}.items():
+        (tmp_path / "src_customer.tsv" / name).write_text(content)
+    inventory = inspection.source_inventory(spark, str(tmp_path))
+    assert values(inventory, *inventory.columns[:6]) == [
+        ("customer", "FOUND", 2, 1, 4, 2),
+        ("order_detail", "MISSING", 0, 0, 0, 0),
+        ("order_header", "EMPTY", 1, 0, 1, 0),
+        ("product", "EMPTY", 1, 1, 0, 0),
+    ]

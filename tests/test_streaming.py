@@ -1,6 +1,7 @@
 """Batch boundaries, arrival order and restarts do not change what a stream leaves behind."""
 
 import os
+from datetime import date
 from random import Random
 
 import pytest
@@ -9,11 +10,12 @@ from martwright.queries import streams
 from martwright.queries.equivalents import equivalent_sql
 from martwright.sources import keyed
 from martwright.sources.inputs import BATCH_SETTING, InputFolder
+from martwright.sources.layouts import ORDER_HEADER
 from martwright.streaming import landing
 from martwright.streaming.job import StreamJob
 from tests import awkward
 from tests.comparison import assert_matches_sql
-from tests.samples import SHOP, frame, values, write_tables
+from tests.samples import SHOP, export_line, frame, values, write_tables
 
 STREAMED_TABLES = {
     streams.stream_landing_ingest: ["landing_lines"],
@@ -57,6 +59,58 @@ def test_dropped_text_files_are_staged_once_however_late_they_come(spark, store,
     assert values(staged, "line_no", "customer_id") == [(1, 7), (3, 8), (5, 9)]
 
 
+def test_every_dropped_line_is_staged_rejected_or_blank(spark, store, tmp_path):
+    folder = tmp_path / "2020-01-01" / "in put"
+    names = ["2025-07-07/late/customer_1+1 %.tsv", "2025-7-14/customer_00.tsv", "2025-07-07/x.tsv"]
+    for name in names:
+        (folder / "drops" / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / "drops" / name).write_text("7\n\n")
+    counts = streams.stream_landing_ingest(spark, str(folder), target=store.root)
+    assert values(counts) == [(None, "customer", 1, 0, 1, 1), (date(2025, 7, 7), "customer", 1, 1, 0, 1)]
+    assert values(store.read(landing.landed_table("raw/customer")), "_source_file") == names[:1]
+    rejected = store.read(landing.landed_table("raw/rejected_lines"))
+    reasons = [("MISPLACED_FILE", names[1]), ("UNKNOWN_SOURCE", names[2])]
+    assert values(rejected, "reason", "file_name") == reasons
+
+
+@pytest.mark.parametrize("files", [["run_log.log"] * 2, ["run_log.log/a.log", "run_log.log/b.log"]])
+def test_the_monitor_follows_a_growing_text_log_or_a_folder_of_them(spark, store, tmp_path, files):
+    for level, name in zip(["INFO", "ERROR"], files):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        with open(tmp_path / name, "a") as log:
+            log.write(f"[2023-05-01 10:00:00] [{level:8}] [job] made up\n")
+        days = streams.stream_log_monitor(spark, str(tmp_path), target=store.root)
+    assert values(days) == [(date(2023, 5, 1), 2, 0, 1, 0)]
+
+
+def test_a_source_can_be_streamed_from_its_tab_separated_files(spark, store, tmp_path):
+    def order(id: int, total_due: int) -> str:
+        return export_line(ORDER_HEADER, sales_order_id=id, order_date="2024-01-01", total_due=total_due)
+
+    (tmp_path / "src_order_header.tsv").mkdir()
+    too_long = order(3, 300) + "\t"
+    for name, lines in (("b", [order(1, 1), ""]), ("a", [order(1, 50), too_long, order(2, 2)])):
+        (tmp_path / "src_order_header.tsv" / name).write_text("\n".join(lines))
+        days = streams.stream_daily_sales(spark, str(tmp_path), target=store.root)
+    assert values(days, "order_count", "total_due") == [(2, 3)]
+    assert values(store.read("streamed/daily_sales_rejected_lines"), "line") == [too_long]
+
+
+def test_many_small_batches_leave_few_folders(spark, store, log_stream, monkeypatch):
+    def copy(publication, batch) -> None:
+        publication.append("plain", batch)
+        publication.append("partitioned", batch, partition_by="line_no")
+
+    monkeypatch.setattr("martwright.sources.store.MERGE_AT", 3)
+    job = StreamJob("copy", store, log_stream, copy)
+    job.catch_up()
+    for number in range(3, 20):
+        job.publish(frame(spark, "run_log", [{"line": str(number)}]), number)
+    for table in ("plain", "partitioned"):
+        assert len(store.snapshot().paths(table)) == 4
+        assert values(store.read(table), "line") == sorted([*"abc", *map(str, range(3, 20))])
+
+
 @pytest.fixture
 def log_stream(spark, tmp_path, configure):
     """Three lines that arrive as one batch each."""

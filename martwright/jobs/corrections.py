@@ -9,7 +9,7 @@ from martwright.jobs import trail
 from martwright.operators.joins import stacked
 from martwright.plans import landing
 from martwright.scratch import materialize
-from martwright.session import together
+from martwright.session import literal_frame, together
 from martwright.sources import keyed, tsv
 from martwright.sources.layouts import ORDER_DETAIL, POSITION
 from martwright.sources.store import Publication, Store
@@ -35,12 +35,12 @@ def upsert_details(store: Store, landed: DataFrame) -> Publication:
 
     Each row remembers its drop, so drops can be applied one by one, again, or out of order.
     """
-    classified = _detail_lines(landed)
+    lines = _detail_lines(landed)
     with store.publishing() as publication:
         together(
             store.spark,
-            lambda: _merge_latest(publication, classified),
-            lambda: _keep_rejected(publication, classified),
+            lambda: _merge_latest(publication, tsv.classify_lines(lines)),
+            lambda: keep_rejected(publication, REJECTED_DETAILS, lines),
         )
     return publication
 
@@ -60,20 +60,33 @@ def seed_sales(store: Store, lines: DataFrame) -> None:
 def backfill(store: Store, landed: DataFrame) -> DataFrame:
     """Correct the quantity and total of stored sales lines, rewriting only their months.
 
-    Returns those months with their totals before and after.
+    Returns every month with a correction, and its totals before and after. Corrections that are in
+    place already are reported, but rewrite nothing and leave no further audit entry.
     """
     with store.publishing() as publication:
         corrections = materialize(_corrections(publication.read(MONTHLY_SALES), landed))
-        months = sorted(row[0] for row in corrections.select("year_month").distinct().collect())
-        before = publication.read(MONTHLY_SALES, months)
-        rebuilt = _by_month(_corrected(before, corrections, publication.run_id))
-        publication.append(MONTHLY_SALES, rebuilt, "year_month", replacing=months)
-        trail.record_action(publication, "REPLAY_BACKFILL", months=",".join(months))
-    return _backfill_report(before, publication.read(MONTHLY_SALES, months), publication.run_id)
+        tallies = corrections.groupBy("year_month").agg(F.count("*"), F.bool_or("is_new")).collect()
+        reported = {month: lines for month, lines, _ in tallies}
+        before = publication.read(MONTHLY_SALES, reported)
+        if months := sorted(month for month, _, is_new in tallies if is_new):
+            news = corrections.where("is_new").select(*_KEY, "correction")
+            rebuilt = _corrected(publication.read(MONTHLY_SALES, months), news, publication.run_id)
+            publication.append(MONTHLY_SALES, _by_month(rebuilt), "year_month", replacing=months)
+            trail.record_action(publication, "REPLAY_BACKFILL", months=",".join(months))
+    counts = literal_frame(store.spark, reported.items(), "year_month string, lines bigint")
+    return _backfill_report(counts, before, publication.read(MONTHLY_SALES, reported))
+
+
+def keep_rejected(publication: Publication, table: str, landed: DataFrame) -> None:
+    """Add the landed lines that cannot be merged to a table, unless it has them already."""
+    rejected = landing.unusable_lines(landed)
+    if table in publication:
+        rejected = rejected.join(publication.read(table), ["file_name", POSITION], "left_anti")
+    publication.append(table, rejected)
 
 
 def _detail_lines(landed: DataFrame) -> DataFrame:
-    return tsv.classify_lines(landed.where(F.col("source_name") == ORDER_DETAIL.name))
+    return landed.where(F.col("source_name") == ORDER_DETAIL.name)
 
 
 def _by_month(sales: DataFrame) -> DataFrame:
@@ -105,24 +118,17 @@ def _merge_latest(publication: Publication, classified: DataFrame) -> None:
     staged.update(added=changes, removed=changes.where("held_origin IS NOT NULL"))
 
 
-def _keep_rejected(publication: Publication, classified: DataFrame) -> None:
-    unusable = landing.malformed(classified).where(F.col("problem") != landing.TOO_FEW_FIELDS)
-    rejected = unusable.select("file_name", POSITION, "line", F.col("problem").alias("reason"))
-    if REJECTED_DETAILS in publication:
-        known = publication.read(REJECTED_DETAILS)
-        rejected = rejected.join(known, ["file_name", POSITION], "left_anti")
-    publication.append(REJECTED_DETAILS, rejected)
-
-
 def _corrections(sales: DataFrame, landed: DataFrame) -> DataFrame:
-    """The key, month and ``correction`` of the dated sales lines that a drop brings anew."""
-    latest = landing.latest_rows(_detail_lines(landed), ORDER_DETAIL, [*_KEY, *_CORRECTED])
-    offered = latest.select(*_KEY, F.struct(*_CORRECTED, "drop_date").alias("correction"))
+    """The key, month and ``correction`` of the dated sales lines in a drop, and if it ``is_new``."""
+    classified = tsv.classify_lines(_detail_lines(landed))
+    latest = landing.latest_rows(classified, ORDER_DETAIL, [*_KEY, *_CORRECTED])
+    values = F.struct(*_CORRECTED, "drop_date")
+    offered = latest.select(*_KEY, values.alias("correction"))
     return (
         sales.where(F.col("year_month") != UNDATED)
         .join(offered, _KEY)
         .where("drop_date IS NULL OR drop_date <= correction.drop_date")
-        .select(*_KEY, "year_month", "correction")
+        .select(*_KEY, "year_month", "correction", (values != F.col("correction")).alias("is_new"))
     )
 
 
@@ -134,14 +140,14 @@ def _corrected(sales: DataFrame, corrections: DataFrame, run_id: str) -> DataFra
         name: F.when(correction.isNull(), F.col(name)).otherwise(new_value)
         for name, new_value in new_values.items()
     }
-    matched = sales.join(corrections.drop("year_month"), _KEY, "left")
+    matched = sales.join(corrections, _KEY, "left")
     return matched.withColumns(chosen).select(sales.columns)
 
 
-def _backfill_report(before: DataFrame, after: DataFrame, run_id: str) -> DataFrame:
-    lines = stacked([after, before.selectExpr("year_month", "line_total AS earlier_total")])
-    return lines.groupBy("year_month").agg(
-        F.count_if(F.col("corrected_by") == run_id).alias("corrected_lines"),
+def _backfill_report(counts: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    rows = stacked([counts, after, before.selectExpr("year_month", "line_total AS earlier_total")])
+    return rows.groupBy("year_month").agg(
+        total("lines").alias("corrected_lines"),
         double(total("earlier_total")).alias("sales_before"),
         double(total("line_total")).alias("sales_after"),
         total("order_qty").alias("qty_after"),

@@ -1,6 +1,7 @@
 """Loads that move only what changed: by high-watermark, or by comparing with the last snapshot."""
 
-from datetime import datetime
+import logging
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,35 +19,55 @@ from martwright.sources import keyed
 from martwright.sources.layouts import ORDER_DETAIL, POSITION, PRODUCT
 from martwright.sources.store import Publication, Snapshot, Store
 
+log = logging.getLogger(__name__)
+
 PRODUCT_TABLE = "incremental/product"
 PRODUCT_CHANGES = "incremental/product_changes"
 SALES_EXTRACT = "incremental/order_detail"
 
+# How far a watermark trails the newest row. Orders are entered up to some weeks after their date.
+LATENESS = timedelta(days=90)
+
 
 class Watermark:
-    """The ``time`` up to which a load has taken its rows. It moves when the publication commits.
+    """The ``time`` up to which a load counts its rows as settled. It moves with the publication.
 
-    It never moves past the present, or one mistyped year would hide all rows until then. Rows
-    dated in the future are taken at once and remembered, so that later runs skip them.
+    It trails the newest row by ``lateness``, and ignores rows dated in the future, or one mistyped
+    year would settle everything. Time alone cannot tell what is new, so the id and time of every
+    row taken since ``start`` are remembered. A row that turns up behind the watermark is therefore
+    still taken, and is reported under ``late_rows`` in the state.
     """
 
-    def __init__(self, publication: Publication, time_column: str, start: datetime):
-        self._publication, self._column = publication, time_column
+    def __init__(
+        self, publication: Publication, time_column: str, start: datetime, lateness: timedelta
+    ):
+        self._publication, self._column, self._lateness = publication, time_column, lateness
         self._name = f"watermark/{time_column}"
-        self.time = datetime.fromisoformat(publication.state.get(self._name, start.isoformat()))
+        saved_start = publication.state.setdefault(f"{self._name}/start", start.isoformat())
+        self.start = datetime.fromisoformat(saved_start)
+        self.time = datetime.fromisoformat(publication.state.get(self._name, saved_start))
 
-    def take(self, later_rows: DataFrame, id_column: str) -> DataFrame:
-        """Advance over the rows after ``time``, and return those that no earlier run has taken."""
+    def take(self, rows_since_start: DataFrame, id_column: str) -> DataFrame:
+        """Advance over the rows, and return them with ``is_new``: no earlier run has taken it."""
         publication, identity = self._publication, [id_column, self._column]
-        later_rows = new_rows = materialize(later_rows)
+        rows = rows_since_start.withColumn("is_new", F.lit(True))
         if self._name in publication:
-            new_rows = later_rows.join(publication.read(self._name), identity, "left_anti")
-
-        in_future = F.col(self._column) > time_literal(publication.started_at)
-        publication.write(self._name, later_rows.where(in_future).select(identity).distinct())
-        newest = later_rows.where(~in_future).agg(F.max(self._column)).first()[0]
-        publication.state[self._name] = (newest or self.time).isoformat()
-        return new_rows
+            taken = publication.read(self._name).withColumn("is_new", F.lit(False))
+            rows = rows_since_start.join(taken, identity, "left").fillna({"is_new": True})
+        rows, time = materialize(rows), F.col(self._column)
+        found = publication.append(
+            self._name,
+            rows.where("is_new").select(identity).distinct(),
+            newest=F.max(F.when(time <= time_literal(publication.started_at), time)).cast("string"),
+            late=F.count_if(time <= time_literal(self.time)),
+        )
+        if found["late"]:
+            log.warning("%d rows arrived behind the %s of %s", found["late"], self._name, self.time)
+        newest = datetime.fromisoformat(found["newest"]) if found["newest"] else self.time
+        advance = max(newest - self.time - self._lateness, timedelta(0))
+        publication.state[self._name] = (self.time + advance).isoformat()
+        publication.state[f"{self._name}/late_rows"] = found["late"]
+        return rows
 
 
 def seed_products(store: Store, snapshot: DataFrame) -> None:
@@ -54,40 +75,64 @@ def seed_products(store: Store, snapshot: DataFrame) -> None:
     keyed.seed(store, PRODUCT.key, {PRODUCT_TABLE: _marked(snapshot, F.lit("kept"), None)})
 
 
-def load_products(store: Store, raw_products: DataFrame, start: datetime) -> Publication:
-    """Upsert the products modified since the watermark, which is ``start`` on the first run."""
+def load_products(
+    store: Store, raw_products: DataFrame, start: datetime, lateness: timedelta = LATENESS
+) -> Publication:
+    """Upsert the product rows modified after ``start`` that no earlier run has loaded.
+
+    A new row competes with its product's rows of the same or a later time, and the first one wins.
+    """
     with store.publishing() as publication:
-        watermark = Watermark(publication, "modified_date", start)
-        later = increments.modified_products(raw_products, watermark.time)
-        modified = watermark.take(later, "product_id")
+        watermark = Watermark(publication, "modified_date", start, lateness)
+        since_start = increments.modified_products(raw_products, watermark.start)
+        rows = watermark.take(since_start, "product_id")
+        news = rows.where("is_new").groupBy("product_id").agg(F.min("modified_date").alias("since"))
+        modified = lookup(rows, news, "product_id").where("modified_date >= since")
 
         table = keyed.KeyedTable(publication, PRODUCT_TABLE, PRODUCT.key)
         firsts = first_rows(modified, PRODUCT.key, POSITION)
-        loaded = materialize(flag_matches(firsts, table.near(modified), "product_id", "is_known"))
+        loaded = materialize(flag_matches(firsts, table.near(news), "product_id", "is_known"))
         change = F.when(F.col("is_known"), "updated").otherwise("inserted")
         table.update(_marked(loaded, change, publication.run_id), removed=loaded.where("is_known"))
     return publication
 
 
 def extract_sales(
-    store: Store, raw_headers: DataFrame, raw_details: DataFrame, start: datetime
+    store: Store,
+    raw_headers: DataFrame,
+    raw_details: DataFrame,
+    start: datetime,
+    lateness: timedelta = LATENESS,
 ) -> Publication:
-    """Append, as one increment, every raw line of the orders placed since the watermark.
+    """Append, as one increment, the raw lines of orders placed after ``start`` that are missing.
 
-    An order that is entered late, with a date before the watermark, is missed. The sales stream
-    and the full refresh pick it up.
+    A line is known by its order and its position in the export, which must not change. Lines are
+    looked for under orders that are new or after the watermark, and past the last line extracted.
+    Only a line put in further up, for an order that is long settled, is left to the full refresh.
     """
     with store.publishing() as publication:
-        watermark = Watermark(publication, "order_date", start)
-        later = increments.placed_orders(raw_headers, watermark.time)
-        orders = watermark.take(later, "sales_order_id").select("sales_order_id")
-
-        # New orders have high ids, so their range lets the scan skip most of the order lines.
-        lowest, highest = orders.agg(F.min("sales_order_id"), F.max("sales_order_id")).first()
-        nearby = raw_details.where(F.col("sales_order_id").between(lowest, highest))
-        lines = lookup(nearby, orders.distinct(), "sales_order_id", "left_semi")
+        watermark = Watermark(publication, "order_date", start, lateness)
+        since_start = increments.placed_orders(raw_headers, watermark.start)
+        orders, order_id = watermark.take(since_start, "sales_order_id"), F.col("sales_order_id")
+        open_orders = orders.where(
+            F.col("is_new") | (F.col("order_date") > time_literal(watermark.time))
+        )
+
+        # Both bounds reach the scans, which so skip most of the export and of the extract.
+        unsettled = order_id.between(*open_orders.agg(F.min(order_id), F.max(order_id)).first())
+        last_line = publication.state.get(SALES_EXTRACT)
+        if last_line is not None:
+            unsettled |= F.col(POSITION) > last_line
+        placed = orders.select(order_id).distinct()
+        lines = lookup(raw_details.where(unsettled), placed, "sales_order_id", "left_semi")
+        if SALES_EXTRACT in publication:
+            extracted = publication.read(SALES_EXTRACT).where(unsettled)
+            lines = lines.join(extracted, ["sales_order_id", POSITION], "left_anti")
+
         increment = typed(lines, ORDER_DETAIL).withColumn("run_id", F.lit(publication.run_id))
-        publication.append(SALES_EXTRACT, increment)
+        last = F.greatest(F.max(POSITION), F.lit(last_line))
+        added = publication.append(SALES_EXTRACT, increment, last=last)
+        publication.state[SALES_EXTRACT] = added["last"]
     return publication
 
 

@@ -5,10 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.jobs import corrections, incremental
+from martwright.jobs import corrections, incremental, live_star
 from martwright.operators.changes import UNCHANGED
+from martwright.operators.joins import lookup
 from martwright.plans import catalog, increments, sales
-from martwright.queries._shared import clean_orders, clean_source, open_mart, table
+from martwright.queries._shared import clean_orders, clean_records, clean_source, open_mart, table
 from martwright.sources.inputs import InputFolder
 from martwright.sources.layouts import ORDER_DETAIL, ORDER_HEADER, POSITION, PRODUCT
 
@@ -94,3 +95,25 @@ def backfill_corrected_months(
     mart = open_mart(spark, target)
     corrections.seed_sales(mart, sales.sales_lines(*clean_orders(spark, folder)))
     return corrections.backfill(mart, table(spark, folder, "landing_lines"))
+
+
+def incremental_star_load(
+    spark: SparkSession, folder: str, target: str | None = None, runs: int = 2
+) -> DataFrame:
+    """Bring the star schema up to date from the file drops, and return its facts with list prices.
+
+    A backlog of drops is worked off by date in ``runs`` steps, each of which is published whole.
+    """
+    if runs < 1:
+        raise ValueError("Need at least one run")
+    mart, landed = open_mart(spark, target), table(spark, folder, "landing_lines")
+    live_star.seed(mart, clean_records(spark, folder))
+    first, last = landed.agg(F.min("drop_date"), F.max("drop_date")).first()
+    for run in range(1, runs if first else 1):
+        through = first + (last - first) * run // runs
+        live_star.apply_drops(mart, landed.where(F.col("drop_date") <= through))
+    published = live_star.apply_drops(mart, landed)
+    prices = published.read(live_star.DIM_PRODUCT).select("product_key", "list_price")
+    keys = (*ORDER_DETAIL.key, "product_key", "customer_key", "date_key")
+    facts = lookup(published.read(live_star.FACT_SALES), prices, "product_key")
+    return facts.select(*keys, "order_qty", "line_total", "total_due", "list_price")

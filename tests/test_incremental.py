@@ -5,12 +5,15 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.jobs import corrections, incremental
+from martwright.jobs import corrections, incremental, live_star
 from martwright.jobs.trail import AUDIT_TRAIL
 from martwright.plans.cleaning import PUBLISHED_PRODUCT, cleaned
-from martwright.queries import model
-from martwright.sources.layouts import ORDER_DETAIL
-from tests.samples import SHOP, export_line, frame, records, shop_frame, values
+from martwright.queries import changes, model
+from martwright.queries.equivalents import equivalent_sql
+from martwright.sources.inputs import InputFolder
+from martwright.sources.layouts import CUSTOMER, ORDER_DETAIL, ORDER_HEADER, PRODUCT
+from tests.comparison import assert_matches_sql
+from tests.samples import SHOP, export_line, frame, records, shop_frame, values, write_tables
 
 START = datetime(2024, 1, 1)
 
@@ -51,7 +54,45 @@ def test_the_watermark_moves_only_with_a_successful_write(spark, store):
     for _ in range(2):
         incremental.extract_sales(store, headers, details, START)
         assert values(store.read(incremental.SALES_EXTRACT), "line_no") == [1, 4, 5, 9]
-        assert store.snapshot().state == {"watermark/order_date": "2024-07-02T00:00:00"}
+        watermark = datetime(2024, 7, 2) - incremental.LATENESS
+        assert store.snapshot().state["watermark/order_date"] == watermark.isoformat()
+
+
+def test_a_second_export_neither_loses_nor_doubles_order_lines(spark, store):
+    def extract(orders: list[tuple], lines: list[tuple]) -> list[int]:
+        headers = frame(spark, "src_order_header", records("sales_order_id order_date", *orders))
+        details = frame(spark, "src_order_detail", records("line_no sales_order_id", *lines))
+        run = incremental.extract_sales(store, headers, details, START)
+        return values(run.read(incremental.SALES_EXTRACT), "line_no")
+
+    orders = [(1, "2024-01-01"), (2, "2024-02-01"), (5, "2024-12-01"), (6, "2024-12-01")]
+    lines = [(10, 1), (20, 2), (30, 5), (40, 9)]
+    assert extract(orders, lines) == [20, 30]
+
+    repeated, same_day, late, very_late = "2024-12-24", "2024-12-01", "2024-10-01", "2024-03-01"
+    orders += [(5, repeated), (7, same_day), (8, late), (9, very_late)]
+    lines += [(25, 6), (50, 7), (60, 8), (70, 2), (80, 1)]
+    assert extract(orders, lines) == [20, 25, 30, 40, 50, 60, 70]
+    assert store.snapshot().state["watermark/order_date/late_rows"] == 1
+
+
+def test_two_deliveries_give_the_same_extract_as_one(spark, store, large_tables):
+    headers, details = InputFolder(spark, large_tables).sources(ORDER_HEADER, ORDER_DETAIL).values()
+    early = headers.where(F.col("line_no") <= headers.approxQuantile("line_no", [0.9], 0.01)[0])
+    their_lines = details.join(early, "sales_order_id", "left_semi").select(details.columns)
+    incremental.extract_sales(store, early, their_lines, changes.ORDERS_SINCE)
+    extract = changes.incremental_sales_extract(spark, large_tables, target=store.root)
+    assert_matches_sql(extract, equivalent_sql()["incremental_sales_extract"], large_tables)
+
+
+def test_late_products_are_loaded_but_do_not_undo_newer_rows(spark, store):
+    rows = [(1, "2024-12-01", "new"), (2, "2024-12-01", "same day"), (3, "2024-02-01", "late")]
+    rows += [(1, "2024-11-01", "outdated")]
+    incremental.seed_products(store, frame(spark, "product_snapshot", []))
+    for export in (rows[:1], rows):
+        products = frame(spark, "src_product", records("product_id modified_date name", *export))
+        incremental.load_products(store, products, START)
+    assert values(store.read(incremental.PRODUCT_TABLE), "name") == ["late", "new", "same day"]
 
 
 def test_merging_again_finds_no_change(spark, store, shop_tables):
@@ -102,8 +143,42 @@ def test_a_backfill_rewrites_only_the_corrected_months(spark, store, shop_tables
     assert values(corrections.backfill(store, landed)) == [("2023-03", 1, 60.0, 65.0, 4)]
     (replaced,) = before - set(store.snapshot().paths(corrections.MONTHLY_SALES))
     assert replaced.endswith("year_month=2023-03")
+    after = store.snapshot()
     assert values(corrections.backfill(store, landed)) == [("2023-03", 1, 65.0, 65.0, 4)]
-    assert values(store.read(AUDIT_TRAIL), "entry_no", "new_value") == [
-        (1, '{"months": "2023-03"}'),
-        (2, '{"months": "2023-03"}'),
+    assert store.snapshot() == after
+    assert values(store.read(AUDIT_TRAIL), "entry_no", "new_value") == [(1, '{"months": "2023-03"}')]
+
+
+def test_drops_add_correct_and_withdraw_facts_under_stable_keys(spark, store, tmp_path):
+    dropped = [
+        (7, ORDER_DETAIL, dict(sales_order_id=100, sales_order_detail_id=4, product_id=55)),
+        (7, PRODUCT, dict(product_id=77, list_price="7")),
+        (7, PRODUCT, dict(product_id="?")),
+        (14, PRODUCT, dict(product_id=55, list_price="5")),
+        (14, PRODUCT, dict(product_id=30, list_price="11")),
+        (14, PRODUCT, dict(product_id=30, list_price="12")),
+        (14, CUSTOMER, dict(customer_id=99)),
+        (14, ORDER_HEADER, dict(sales_order_id=101, customer_id=404, order_date="2024-07-01")),
+    ]
+    lines = [
+        {
+            "drop_date": date(2025, 7, day),
+            "source_name": layout.name,
+            "file_name": f"{day}.tsv",
+            "line": export_line(layout, **fields),
+        }
+        for day, layout, fields in dropped
+    ]
+    folder = write_tables(tmp_path, **SHOP, landing_lines=lines)
+    facts = changes.incremental_star_load(spark, folder, target=store.root)
+    assert values(facts, *ORDER_DETAIL.key, "product_key", "customer_key", "list_price") == [
+        (100, 1, 1, 2, 11),
+        (100, 2, 2, 2, 20),
+        (100, 3, 4, 2, 7),
+        (100, 4, 5, 2, 5),
+        (102, 1, 1, 3, 11),
     ]
+    assert values(store.read(live_star.PENDING), "sales_order_id") == [101, 101, 101, 103, 999]
+    assert values(store.read(live_star.REJECTED_LINES), "reason") == ["UNREADABLE_KEY"]
+    changes.incremental_star_load(spark, folder, target=store.root)
+    assert store.snapshot().version == 3

@@ -59,6 +59,17 @@ def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def run(spark, tmp_path):
+    """Runs a query on the shop, in which the given tables replace the usual ones."""
+
+    def on_shop(query, tables: dict | None = None, **options):
+        folder = samples.write_tables(tmp_path, **samples.SHOP | (tables or {}))
+        return query(spark, folder, **options)
+
+    return on_shop
+
+
 @pytest.fixture(scope="session")
 def realistic_tables():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))

@@ -3,20 +3,8 @@
 from datetime import date, datetime
 from decimal import Decimal
 
-import pytest
-
 from martwright.queries import changes, cubes, dashboard, insights, model, quality
-from tests.samples import SHOP, records, values, write_tables
-
-
-@pytest.fixture
-def run(spark, tmp_path):
-    """Runs a query on the shop, in which the given tables replace the usual ones."""
-
-    def on_shop(query, tables: dict | None = None, **options):
-        return query(spark, write_tables(tmp_path, **SHOP | (tables or {})), **options)
-
-    return on_shop
+from tests.samples import records, values
 
 
 def test_products_are_cleaned_and_a_negative_price_is_only_flagged(run):

@@ -44,7 +44,8 @@ class Grid(NamedTuple):
         by_group = np.argsort(groups * self.span + places)
         places, groups, size = places[by_group], groups[by_group], len(by_group)
         lengths = arrays.values_of(batch["lengths"])
-        tokens = _inverse(by_group)[_with_ends(arrays.values_of(batch["tokens"]), lengths, size - 1)]
+        tokens = _with_ends(arrays.values_of(batch["tokens"]), lengths, boundary=size - 1)
+        tokens = _inverse(by_group)[tokens]
         distinct, of_token = np.unique(np.roll(tokens, 1) * size + tokens, return_inverse=True)
         contexts, words = np.divmod(distinct, size)
         blocks = groups[contexts] * self.groups + groups[words]
@@ -86,7 +87,8 @@ class Corpus(NamedTuple):
                 blocks, codes, of_token, owners = grid.pairs(batch)
                 if training_only:
                     counts = np.bincount(of_token[_trains(batch)[owners]], minlength=len(codes))
-                    blocks, codes, counts = (values[counts > 0] for values in (blocks, codes, counts))
+                    seen = counts > 0
+                    blocks, codes, counts = blocks[seen], codes[seen], counts[seen]
                 blocks, lengths = arrays.runs(blocks)
                 columns = {
                     "block": blocks,
@@ -141,7 +143,8 @@ def _number_words(batches: DataFrame, groups: int, shards: int) -> DataFrame:
         for batch in each_batch(parts):
             words, trains = Words.of(batch), _trains(batch)
             keys, order = _word_keys(words, shards)
-            counts = np.bincount(words.tokens[np.repeat(trains, words.lengths)], minlength=len(keys))
+            learned = words.tokens[np.repeat(trains, words.lengths)]
+            counts = np.bincount(learned, minlength=len(keys))
             counts[-1] = trains.sum()
             homes, lengths = arrays.runs(keys[order] % shards)
             yield pa.record_batch(
@@ -189,7 +192,8 @@ def _with_ids(batches: DataFrame, answers: DataFrame, shards: int) -> DataFrame:
         words, answered = Words.of(batch), answered.sort_by("shard")
         back = _inverse(_word_keys(words, shards)[1])
         ids, counts = (arrays.values_of(answered[name])[back] for name in ("ids", "counts"))
-        tokens, owners = _with_ends(words.tokens, words.lengths, len(ids) - 1), _owners(words.lengths)
+        tokens = _with_ends(words.tokens, words.lengths, boundary=len(ids) - 1)
+        owners = _owners(words.lengths)
         added = {
             "ids": arrays.pack(ids),
             "n_known": [np.bincount(owners, (counts > 0)[tokens]).astype(np.int64)],

@@ -47,7 +47,7 @@ class ByteBpe:
         def encode(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = _Encoder(ranks.value, chunk_chars)
             for texts in parts:
-                ids = [encoder.encode((t or b"").decode(errors="replace")) for t in texts.to_pylist()]
+                ids = list(map(encoder.encode, texts.to_pylist()))
                 yield pa.array(ids, pa.list_(pa.int32()))
 
         return encode(as_column(text).cast("binary"))
@@ -90,7 +90,8 @@ class _Encoder:
         self._whole = _encoding(ranks, r"(?s).+").encode_ordinary
         self._chunk_chars = chunk_chars
 
-    def encode(self, text: str) -> np.ndarray:
+    def encode(self, utf8: bytes | None) -> np.ndarray:
+        text = (utf8 or b"").decode(errors="replace")
         chunks = [np.array(self._ids(c), np.int32) for c in safe_chunks(text, self._chunk_chars)]
         return np.concatenate(chunks) if chunks else np.zeros(0, np.int32)
 

@@ -94,10 +94,11 @@ def _keyed_ids(docs: DataFrame) -> DataFrame:
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """Only the seeds that pass a filter of the benchmark's are shuffled, with their surroundings."""
+    """Only seeds that pass a filter of the benchmark's are shuffled, with their surroundings."""
     window = matching.window
     around = F.slice("piece", F.col("at") - window + 2, 2 * window - 1)
-    items = _seeds(benchmark, F.col("item_id"), matching).where(F.col("words") >= matching.min_words)
+    items = _seeds(benchmark, F.col("item_id"), matching)
+    items = items.where(F.col("words") >= matching.min_words)
     wanted = materialize(
         items.groupBy("seed", *named(expected=around, needed=F.least("words", F.lit(window)))).agg(
             F.min(F.struct(*named(item_id="key", item_word="word"))).alias("origin")
@@ -132,7 +133,8 @@ def _seeds(texts: DataFrame, key: Column, matching: Matching) -> DataFrame:
     window = matching.window
     margin = F.array_repeat(F.lit(None).cast("string"), window)
     words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
-    padded = texts.where("text != ''").select(*named(key=key, padded=F.concat(margin, words, margin)))
+    columns = named(key=key, padded=F.concat(margin, words, margin))
+    padded = texts.where("text != ''").select(*columns)
     count = F.size("padded") - 2 * window
     pieces = F.transform(
         F.sequence(F.lit(1), F.greatest(count, F.lit(1)), F.lit(_PIECE_WORDS)),

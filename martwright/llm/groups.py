@@ -22,7 +22,8 @@ def link_components(links: DataFrame) -> DataFrame:
     which leaves the distributed passes little to do.
     """
     clumped = links.select("left", "right").hint("rebalance", "left")
-    return connected_components(clumped.mapInArrow(_stars, "left long, right long"), "left", "right")
+    stars = clumped.mapInArrow(_stars, "left long, right long")
+    return connected_components(stars, "left", "right")
 
 
 def relabel(rows: DataFrame, components: DataFrame) -> DataFrame:

@@ -87,7 +87,8 @@ def _spread_furniture(page: Page) -> None:
     chars = _totals(page, {node: len(node.text) for node in page})
     titles = _totals(page, {node: 1 for node in page if node.tag in ("h1", "main")})
     for node in page[1:]:
-        wraps = node.tag in ("html", "body") or titles[node] and chars[node] > _MOST * chars[page[0]]
+        holds_article = titles[node] and chars[node] > _MOST * chars[page[0]]
+        wraps = holds_article or node.tag in ("html", "body")
         node.is_furniture = node.parent.is_furniture or (node.is_furniture and not wraps)
 
 

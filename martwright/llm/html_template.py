@@ -9,6 +9,8 @@ nests within the gaps of the others. What the valid classes do not account for f
 
 from collections import Counter, defaultdict
 from collections.abc import Hashable, Iterator, Sequence
+from itertools import cycle
+from operator import eq
 from typing import NamedTuple
 
 from martwright.llm.html_blocks import Node
@@ -44,7 +46,8 @@ def deduce_template(pages: Sequence[Page], with_text: bool = True) -> Template:
     while True:
         slots, crossings = _nest(orders, streams, role_of)
         if not crossings:
-            return Template([roles[role] for number in orders for role in classes[number].roles], slots)
+            printed = [roles[role] for number in orders for role in classes[number].roles]
+            return Template(printed, slots)
         for pair in crossings:
             weaker = min(pair, key=lambda n: (classes[n].support, len(classes[n].roles), n))
             orders.pop(weaker, None)
@@ -111,7 +114,7 @@ def _ordered(classes: list[_Class], streams: list[list]) -> dict[int, list[Token
             if token[0] in class_of:
                 seen[class_of[token[0]]].append(token)
     orders = {number: list(dict.fromkeys(tokens)) for number, tokens in seen.items()}
-    return {n: order for n, order in orders.items() if seen[n] == order * (len(seen[n]) // len(order))}
+    return {n: order for n, order in orders.items() if all(map(eq, seen[n], cycle(order)))}
 
 
 def _nest(
@@ -121,7 +124,7 @@ def _nest(
 
     A gap of the template is the place after one token of a class, within the gap of that class.
     """
-    place_of = {token: (n, place) for n, order in orders.items() for place, token in enumerate(order)}
+    place_of = {token: (n, at) for n, order in orders.items() for at, token in enumerate(order)}
     gaps, slots, crossings = {}, {}, set()
     for stream in streams:
         entered, gap = [], None

@@ -65,7 +65,8 @@ def drop_near_duplicates(
     suspects, others = sift(keyed_rows(docs), verdicts, "key")
     judged = lookup(suspects, verdicts, "key", "left")
     order = Window.partitionBy("key").orderBy(F.asc_nulls_last("row.doc_id"), F.to_json("row"))
-    firsts = judged.where("stays").withColumn("place", F.row_number().over(order)).where("place = 1")
+    staying = judged.where("stays").withColumn("place", F.row_number().over(order))
+    firsts = staying.where("place = 1")
     alone = judged.where("stays IS NULL").select("row").union(others.select("row"))
     return alone.union(firsts.select("row")).select("row.*")
 
@@ -98,7 +99,8 @@ class _Join:
             raise ValueError("Need a threshold in (0, 1] and shingles of at least one word")
         self._threshold = Fraction(threshold).limit_denominator(10**6)
         with scratch_scope(docs.sparkSession) as keep:
-            batches = word_batches(docs, "doc_id", fingerprint(F.nvl("text", F.lit(""))).alias("key"))
+            key = fingerprint(F.nvl("text", F.lit(""))).alias("key")
+            batches = word_batches(docs, "doc_id", key)
             rows = batches.select("batch", F.posexplode("documents")).selectExpr(
                 "batch", "batch + pos AS number", "col.*"
             )
@@ -204,7 +206,7 @@ class _Join:
 
 def _similar(overlap, both_sizes, threshold: Fraction):
     """The test in whole numbers, for columns and for arrays."""
-    return overlap * (threshold.denominator + threshold.numerator) >= both_sizes * threshold.numerator
+    return overlap * threshold.denominator >= (both_sizes - overlap) * threshold.numerator
 
 
 def _verify_tile(tile: pa.Table, threshold: Fraction, every_link: bool) -> pa.Table:

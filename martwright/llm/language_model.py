@@ -10,6 +10,7 @@ discount and strength. A token's probability is its mean over the sweeps after t
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -59,7 +60,8 @@ class _Sweep(NamedTuple):
     def parent(self, states: pa.Table) -> np.ndarray:
         """The parent's probability for each word of a block."""
         own = (self.totals(states, _WORD, name) for name in ("seated", "tables"))
-        return PARENT_SMOOTHING.predict(*own, self.parent_customers, self.parent_tables, self.uniform)
+        whole = self.parent_customers, self.parent_tables
+        return PARENT_SMOOTHING.predict(*own, *whole, self.uniform)
 
     def reseat(self, block: int, dishes: np.ndarray, customers: np.ndarray, states: pa.Table):
         """A block's tables in the next sweep. They are drawn again when needed, not stored."""
@@ -149,7 +151,7 @@ class _Sampler:
             stacked([self._model, *spread, self._corpus.pair_lists(training_only=False)])
             .repartition("block")
             .sortWithinPartitions("block", F.asc_nulls_first("batch"))
-            .mapInArrow(lambda parts: _answer(sweeps, parts), "batch long, block long, scores binary")
+            .mapInArrow(partial(_answer, sweeps), "batch long, block long, scores binary")
         )
 
     def _settle(self, sweep: _Sweep, counts: DataFrame) -> None:
@@ -221,7 +223,8 @@ def _group_totals(sweep: _Sweep, parts: Iterator[pa.RecordBatch]) -> pa.RecordBa
 
     opening = PARENT_SMOOTHING.new_table_weight(sweep.parent_tables, sweep.rng(_WORD))
     weights = np.full(span, opening * sweep.uniform)
-    parent_tables, _ = seating.seat(sent_up, weights, PARENT_SMOOTHING.discount, sweep.rng(_WORD, group))
+    rng = sweep.rng(_WORD, group)
+    parent_tables, _ = seating.seat(sent_up, weights, PARENT_SMOOTHING.discount, rng)
     evidence = seating.restaurant_evidence(tokens, tables)
     return pa.record_batch(
         {
@@ -240,7 +243,8 @@ class _BlockModel:
     """The samples of one block, ready to predict. The first sweep only leads to the second."""
 
     def __init__(self, block: int, rows: pa.Table, sweeps: Sequence[_Sweep]):
-        singles, dishes = (arrays.unpack_sorted(rows[n].drop_null())[0] for n in ("singles", "dishes"))
+        singles, _ = arrays.unpack_sorted(rows["singles"].drop_null())
+        dishes, _ = arrays.unpack_sorted(rows["dishes"].drop_null())
         customers = arrays.values_of(rows["customers"].drop_null())
         # A last entry that matches nothing keeps every search within the arrays.
         beyond = np.iinfo(np.int64).max
@@ -298,7 +302,8 @@ def _sum_per_document(corpus: Corpus, answers: DataFrame) -> DataFrame:
 
     def total(batch: pa.Table, answered: pa.Table) -> pa.Table:
         pairs = grid.pairs(batch)
-        scores = np.frombuffer(b"".join(answered.sort_by("block")["scores"].to_pylist()), np.float32)
+        cells = answered.sort_by("block")["scores"].to_pylist()
+        scores = np.frombuffer(b"".join(cells), np.float32)
         return pa.table(
             {
                 "document": pc.list_flatten(batch["documents"]),
@@ -311,4 +316,5 @@ def _sum_per_document(corpus: Corpus, answers: DataFrame) -> DataFrame:
 
     document = corpus.batches.schema["documents"].dataType.elementType.simpleString()
     schema = f"document {document}, n_tokens long, n_known long, log_counts double, score double"
-    return corpus.batches.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(total, schema)
+    by_batch = corpus.batches.groupBy("batch").cogroup(answers.groupBy("batch"))
+    return by_batch.applyInArrow(total, schema)

@@ -112,7 +112,8 @@ class _Graph:
                 vectors = Vectors(part["embedding"])
                 for number in range(projections):
                     rng = np.random.default_rng([*seed, number])
-                    sides = vectors.rows @ rng.normal(size=(vectors.rows.shape[1], _HYPERPLANES)) > 0
+                    planes = rng.normal(size=(vectors.rows.shape[1], _HYPERPLANES))
+                    sides = vectors.rows @ planes > 0
                     yield pa.record_batch(
                         {
                             "node": part["node"],
@@ -148,7 +149,8 @@ class _Graph:
             lookup(cells, listed.fillna({"worst": -2.0}), "node")
             .groupBy("cell")
             .applyInArrow(
-                lambda cell: _propose(cell, descent, size), "node long, neighbour long, cosine double"
+                lambda cell: _propose(cell, descent, size),
+                "node long, neighbour long, cosine double",
             )
         )
         self._edges = self._generations.advance(self._best(self._edges.union(proposals)))

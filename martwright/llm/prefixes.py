@@ -103,7 +103,9 @@ def signed_sets(
     return words.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(sign, schema)
 
 
-def signatures(shingles: Sequence[int], widths: Sequence[int], size: int, threshold: Fraction) -> set:
+def signatures(
+    shingles: Sequence[int], widths: Sequence[int], size: int, threshold: Fraction
+) -> set[int]:
     """The signatures of a set of ``size`` shingles, given those that also occur elsewhere.
 
     They come in the global order, each with the number of shingles that its class combines.

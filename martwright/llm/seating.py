@@ -48,7 +48,9 @@ def log_stirling(discount: float) -> np.ndarray:
     for seated in range(1, ROOM):
         before = table[seated, 1 : seated + 1]
         joining = before + np.log(seated - discount * np.arange(1, seated + 1))
-        table[seated + 1, 1 : seated + 2] = np.logaddexp(np.r_[joining, -np.inf], np.r_[-np.inf, before])
+        table[seated + 1, 1 : seated + 2] = np.logaddexp(
+            np.r_[joining, -np.inf], np.r_[-np.inf, before]
+        )
     return table
 
 

@@ -40,7 +40,8 @@ class SecretRule(NamedTuple):
 BASE_RULES = (
     SecretRule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=12,
     ),
@@ -86,7 +87,7 @@ def find_secrets(
     kinds = F.array(*(F.lit(rule.kind) for rule in rules))
     secrets = F.transform(
         F.coalesce("spans", F.array()),
-        lambda span: F.struct(*named(kind=kinds[span["rule"]], start=span["start"], end=span["end"])),
+        lambda at: F.struct(*named(kind=kinds[at["rule"]], start=at["start"], end=at["end"])),
     )
     ids = docs.select("doc_id", fingerprint("text").alias("key"))
     return lookup(ids, found, "key", "left").select("doc_id", secrets.alias("secrets"))
@@ -152,7 +153,7 @@ def _spans(candidates: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
             "match": F.regexp_extract_all("text", pattern, 0),
             "group": F.regexp_extract_all("text", pattern, rule.group),
         }
-        lengths = {name: F.transform(texts, lambda t: F.length(t)) for name, texts in pieces.items()}
+        lengths = {name: F.transform(texts, F.length) for name, texts in pieces.items()}
         return F.when(F.regexp_like("text", pattern), F.arrays_zip(*named(**lengths)))
 
     matches = F.coalesce(*(F.when(F.col("rule") == n, measured(r)) for n, r in enumerate(rules)))

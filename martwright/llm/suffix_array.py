@@ -35,8 +35,8 @@ def suffix_array(sequences: DataFrame) -> DataFrame:
         ranks = ranks.where("shared").select(*SUFFIX, "rank")
         for side, name in (("", "own"), ("before.", "other")):
             reached = F.expr(f"{side}sequence = at_sequence AND {side}offset + lcp = at_offset")
-            neighbours = neighbours.join(ranks.toDF("at_sequence", "at_offset", name), reached, "left")
-            neighbours = neighbours.drop("at_sequence", "at_offset")
+            blocks = ranks.toDF("at_sequence", "at_offset", name)
+            neighbours = neighbours.join(blocks, reached, "left").drop("at_sequence", "at_offset")
         extended = F.expr(f"if(own = other, least(lcp + {1 << level}, remaining), lcp)")
         neighbours = neighbours.withColumn("lcp", extended).drop("own", "other")
     return neighbours.select(*SUFFIX, "place", "lcp")

@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.columns import ColumnOrName, as_column
+from martwright.functions.columns import ColumnOrName, as_column, named
 from martwright.llm.sieve import sift
 from martwright.llm.workspace import workspace
 from martwright.operators.joins import lookup, stacked
@@ -136,7 +136,7 @@ def _excerpts(sample: DataFrame) -> tuple[list[bytes], list[bytes]]:
 
     distinct = sample.select("toxic", F.col("text").cast("binary")).distinct()
     examples = materialize(
-        distinct.select("toxic", F.xxhash64("text").alias("text"), vocabulary("text").alias("words"))
+        distinct.select("toxic", *named(text=F.xxhash64("text"), words=vocabulary("text")))
     )
     sizes = dict(examples.groupBy("toxic").count().collect())
     toxic_texts, ordinary_texts = sizes.get(True, 0) + 1, sizes.get(False, 0) + 1
@@ -158,18 +158,20 @@ def _excerpts(sample: DataFrame) -> tuple[list[bytes], list[bytes]]:
     )
 
     strongest_first = F.desc("evidence"), "word"
+    within_text = Window.partitionBy("text").orderBy(*strongest_first)
     telling = (
         lookup(uses.where("toxic"), words.where("evidence IS NOT NULL"), "word")
-        .withColumn("place", F.row_number().over(Window.partitionBy("text").orderBy(*strongest_first)))
+        .withColumn("place", F.row_number().over(within_text))
         .where(F.col("place") <= _WORDS_PER_DOCUMENT)
         .select("word", "evidence")
         .distinct()
         .orderBy(*strongest_first)
     )
-    common = words.where("evidence IS NULL AND in_ordinary > 0").orderBy(F.desc("in_ordinary"), "word")
+    harmless = words.where("evidence IS NULL AND in_ordinary > 0")
+    common = _first_words(harmless.orderBy(F.desc("in_ordinary"), "word"), _COMMON_WORDS)
     toxic = _first_words(telling, _DICTIONARY_WORDS)
     matches = {match for word in toxic for match in _matches(word)}
-    ordinary = [w for w in _first_words(common, _COMMON_WORDS) if not matches.isdisjoint(_matches(w))]
+    ordinary = [word for word in common if not matches.isdisjoint(_matches(word))]
     return toxic, ordinary[:_DICTIONARY_WORDS]
 
 

@@ -54,7 +54,8 @@ def _any_of(queries: Iterable[Query]) -> Query:
 
 
 def _of_spellings(spellings: set[str]) -> Query:
-    return _any_of(Query(True, frozenset(s[n : n + 3] for n in range(len(s) - 2))) for s in spellings)
+    trigrams = (frozenset(one[n : n + 3] for n in range(len(one) - 2)) for one in spellings)
+    return _any_of(Query(True, own) for own in trigrams)
 
 
 def _of_sequence(nodes: Iterable[tuple]) -> Query:

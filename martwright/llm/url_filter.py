@@ -111,7 +111,7 @@ def _entries(rules: DataFrame) -> DataFrame:
 
 
 def _candidates(label_counts: Sequence[int], path_lengths: Sequence[int]) -> Column:
-    """The rule strings that would fit, in only the shapes that rules have, the winning one first."""
+    """The rule strings that would fit, in only the shapes that rules have, the winner first."""
     lengths = F.filter(literal_array(path_lengths, "int"), lambda n: n <= F.length("path"))
 
     def on_host(labels: Column) -> Column:
@@ -129,7 +129,7 @@ def _candidates(label_counts: Sequence[int], path_lengths: Sequence[int]) -> Col
 
 
 def _publish_shards(entries: DataFrame, count: int) -> list[str | None]:
-    """The names of the files, by digest modulo ``count``. Tasks sort them; one at a time is held."""
+    """The file names, by digest modulo ``count``. Tasks sort them; one at a time is held here."""
     spark = entries.sparkSession
     folder, names = Folder(spark, scratch_path(spark, "url-rules")), [None] * count
     shards = (

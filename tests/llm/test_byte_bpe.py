@@ -22,7 +22,7 @@ def rank_file():
 def plain_encoding():
     lines = map(bytes.split, rank_file().read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @given(st.lists(st.sampled_from(PIECES)).map("".join), st.integers(1, 5))
@@ -37,7 +37,8 @@ def test_chunked_ids_equal_those_of_whole_texts_and_decode_to_them(spark, rng):
     bpe, plain = ByteBpe(spark, str(rank_file()), chunk_chars=8), plain_encoding()
     encoded = documents(spark, enumerate(texts)).withColumn("ids", bpe.encode("text"))
     found = encoded.select("doc_id", "ids", bpe.decode("ids"))
-    expected = [(n, plain.encode_ordinary(t or ""), (t or "").encode()) for n, t in enumerate(texts)]
+    whole = [text or "" for text in texts]
+    expected = [(n, plain.encode_ordinary(text), text.encode()) for n, text in enumerate(whole)]
     assert sorted(map(tuple, found.collect())) == expected
     assert found.limit(0).collect() == []
 

@@ -27,11 +27,14 @@ def overlaps_by_brute_force(text, item):
 
 def test_verdicts_match_brute_force(spark, rng):
     items = [prose(rng, rng.randint(13, 30)) for _ in range(4)]
-    texts = [f"{prose(rng, 3)} {edited(rng, rng.choice(items), rng.randint(0, 8))}" for _ in range(200)]
+    copies = (edited(rng, rng.choice(items), rng.randint(0, 8)) for _ in range(200))
+    texts = [f"{prose(rng, 3)} {copy}" for copy in copies]
     texts += [" ".join(items[0].split()[:count]) for count in (11, 12, 13)]
     for replaced in combinations(range(13), 2):
-        texts.append(" ".join("x" if n in replaced else w for n, w in enumerate(items[1].split()[:13])))
-    flagged = flag_contaminated(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)))
+        window = enumerate(items[1].split()[:13])
+        texts.append(" ".join("x" if n in replaced else word for n, word in window))
+    docs = documents(spark, enumerate(texts))
+    flagged = flag_contaminated(docs, benchmark(spark, enumerate(items)))
     expected = [any(overlaps_by_brute_force(text, item) for item in items) for text in texts]
     assert [row.contaminated for row in sorted(flagged.collect())] == expected
     assert 20 < expected.count(False) and all(expected[-78:])

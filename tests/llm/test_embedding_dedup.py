@@ -41,7 +41,8 @@ def found_for(spark, vectors, descent=Descent()):
 def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     random = np.random.default_rng(3)
     spread = unit(random.normal(size=(2500, 48)))
-    vectors = np.r_[spread, turned(random, spread[:300], 0.901), turned(random, spread[-300:], 0.899)]
+    above, below = turned(random, spread[:300], 0.901), turned(random, spread[-300:], 0.899)
+    vectors = np.r_[spread, above, below]
     found, (links, _) = found_for(spark, vectors, Descent(projections=2)), by_brute_force(vectors)
     assert (found.n_links <= links).all() and found.n_links.sum() >= 0.93 * links.sum()
     assert found.audited_recall[0] == pytest.approx(found.n_links.sum() / links.sum(), abs=0.03)

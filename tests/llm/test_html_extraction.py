@@ -74,7 +74,7 @@ def test_of_two_crossing_classes_the_more_frequent_stays():
         ("<p> a\n\t b &amp;amp; &#x1F600;&lt;i&gt; <b>c</b>d<br>e", "a b &amp; 😀<i> cd\ne"),
         ("<article><p><b>one<br><p>two</p></b></i></article>", "one\ntwo"),
         ("<p>a<!-- <p>no --><span class=ad>b<span>c</span>d</span>e<p hidden>f", "ae"),
-        ("<form><h1>Title</h1><p>The form wraps the page.</form>", "Title\nThe form wraps the page."),
+        ("<form><h1>Title</h1><p>A form wraps it all.</form>", "Title\nA form wraps it all."),
         ("plain 1 < 2", "plain 1 < 2"),
         pytest.param("<div>" * 5000 + "deep", "deep", id="deep"),
     ],

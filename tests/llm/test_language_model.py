@@ -97,7 +97,8 @@ def test_held_out_text_beats_the_unigrams_and_shuffled_text(spark, rng, chained_
     shuffled = " ".join(rng.sample(chained_texts[0].split(), 70))
     docs = documents(spark, enumerate([*chained_texts, shuffled]))
     *natural, odd = sorted(score_documents(docs, F.col("doc_id") >= 80).where("held_out").collect())
-    assert all(row.score > row.base_score and 3 * row.perplexity < odd.perplexity for row in natural)
+    assert all(row.score > row.base_score for row in natural)
+    assert all(3 * row.perplexity < odd.perplexity for row in natural)
 
 
 def test_counts_and_base_scores_of_odd_rows(spark, rng):
@@ -141,5 +142,7 @@ def test_the_smoothing_is_recovered_from_simulated_restaurants(rng):
         for _ in range(200):
             restaurant.add("any")
         np.add.at(census, (restaurant.tables["any"], 1), 1)
-    evidence = seating.restaurant_evidence(np.full(300, 200), np.array([r.opened for r in restaurants]))
-    assert seating.draw_smoothing(evidence, census, np.random.default_rng(1)) == pytest.approx(truth)
+    tables = np.array([restaurant.opened for restaurant in restaurants])
+    evidence = seating.restaurant_evidence(np.full(300, 200), tables)
+    drawn = seating.draw_smoothing(evidence, census, np.random.default_rng(1))
+    assert drawn == pytest.approx(truth)

@@ -27,7 +27,8 @@ def test_the_suffix_array_matches_sorting(spark, configure, rng):
         (id, offset, place, len(commonprefix([before[0], suffix])))
         for place, (before, (suffix, id, offset)) in enumerate(zip([([],), *suffixes], suffixes), 1)
     ]
-    found = suffix_array(literal_frame(spark, enumerate(texts), "sequence long, symbols array<int>"))
+    sequences = literal_frame(spark, enumerate(texts), "sequence long, symbols array<int>")
+    found = suffix_array(sequences)
     assert in_any_order(found) == in_any_order(expected)
 
 
@@ -40,7 +41,8 @@ def test_deletions_match_brute_force(spark, rng):
     texts += [texts[0], f"new\n{texts[1]}\na", f"{texts[2]}\n{texts[2]}"]
     rows = list(zip(rng.sample(range(-500, 500), len(texts)), texts))
     found = deduplicate_lines(documents(spark, rows), count_as="count")
-    assert in_any_order(found.select("doc_id", "text", "count")) == in_any_order(by_brute_force(rows))
+    expected = by_brute_force(rows)
+    assert in_any_order(found.select("doc_id", "text", "count")) == in_any_order(expected)
 
 
 def test_runs_are_reported_whole_with_their_source(spark):
@@ -51,7 +53,8 @@ def test_runs_are_reported_whole_with_their_source(spark):
 def test_odd_rows(spark, rng):
     line, long = prose(rng, 20), "\n".join(map(str, range(50_000)))
     unchanged = [(1, None), (2, ""), (3, "\n \n"), (4, "\n \n"), (5, line), (5, line), (8, long)]
-    copies = [(6, f"\nown\r\n\n  {line}\r\n\n\nend\n"), (7, line), (None, line), (9, f"{long}\nmore")]
+    copies = [(6, f"\nown\r\n\n  {line}\r\n\n\nend\n"), (7, line), (None, line)]
+    copies += [(9, f"{long}\nmore")]
     docs = documents(spark, unchanged + copies)
     found = deduplicate_lines(docs, drop_emptied=True)
     assert found.dtypes == docs.dtypes

@@ -59,7 +59,8 @@ def test_held_out_toxicity(spark, large_tables):
     labels = column_by_id(large_tables, "labels", "doc_id", "toxic")
     scores = queries.toxicity_scores(spark, large_tables).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in scores)
-    outcomes = [(labels[r.doc_id], r.predicted) for r in scores if r.held_out and r.doc_id in labels]
+    tested = (row for row in scores if row.held_out and row.doc_id in labels)
+    outcomes = [(labels[row.doc_id], row.predicted) for row in tested]
     caught, missed, wronged = map(outcomes.count, [(1, 1), (1, 0), (0, 1)])
     assert caught >= 0.85 * (caught + missed) and caught >= 0.95 * (caught + wronged)
 
@@ -96,7 +97,8 @@ def write_folder(spark, folder, rows, labels, items):
 def test_each_stage_of_the_pipeline_removes_its_own_cases(spark, rng, tmp_path):
     rows = [(n, (prose if n % 5 else rude)(rng, 100)) for n in range(300)]
     labels, item = [(n, int(n % 5 == 0)) for n in range(250)], prose(rng, 20)
-    rows += [(301, rows[1][1]), (302, f"{rows[2][1]}\nown words"), (303, edited(rng, rows[3][1], 1))]
+    rows += [(301, rows[1][1]), (302, f"{rows[2][1]}\nown words")]
+    rows += [(303, edited(rng, rows[3][1], 1))]
     rows += [(304, f"{prose(rng, 40)} {item}"), (306, None), (307, ""), (None, "nameless"), rows[4]]
     folder = write_folder(spark, tmp_path, rows, labels, [(1, item)])
 
@@ -110,7 +112,7 @@ def test_each_stage_of_the_pipeline_removes_its_own_cases(spark, rng, tmp_path):
         assert in_any_order(docs.select("doc_id")) == in_any_order(zip(ids))
     assert docs.where("doc_id = 302").select("text", "n_chars").first() == ("own words", 9)
     encoded = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
-    assert in_any_order(encoded.select("doc_id", "round_trip")) == in_any_order((n, True) for n in ids)
+    assert in_any_order(encoded.where("round_trip").select("doc_id")) == in_any_order(zip(ids))
 
 
 def test_the_pipeline_on_empty_tables(spark, tmp_path):

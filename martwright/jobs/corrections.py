@@ -119,7 +119,7 @@ def _merge_latest(publication: Publication, classified: DataFrame) -> None:
 
 
 def _corrections(sales: DataFrame, landed: DataFrame) -> DataFrame:
-    """The key, month and ``correction`` of the dated sales lines in a drop, and if it ``is_new``."""
+    """Key, month and ``correction`` of the dated sales lines in a drop, and if it ``is_new``."""
     classified = tsv.classify_lines(_detail_lines(landed))
     latest = landing.latest_rows(classified, ORDER_DETAIL, [*_KEY, *_CORRECTED])
     values = F.struct(*_CORRECTED, "drop_date")

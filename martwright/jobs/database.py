@@ -61,7 +61,8 @@ class Database:
                 return True
         except Py4JJavaError as error:
             cause = error.java_exception
-            is_sql = is_instance_of(self.spark.sparkContext._gateway, cause, "java.sql.SQLException")
+            gateway = self.spark.sparkContext._gateway
+            is_sql = is_instance_of(gateway, cause, "java.sql.SQLException")
             state = (cause.getSQLState() if is_sql else None) or "unknown"
             # Only the kind of error is told, since its text may quote a URL with a password.
             kind = f"{cause.getClass().getName()}, SQL state {state}"

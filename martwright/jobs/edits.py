@@ -55,9 +55,10 @@ def apply_requests(
     ``users`` are the raw order rows that protect the ids they name from deletion.
     """
     with store.publishing() as publication:
+        forms = _forms(publication, entity, submitted)
         together(
             store.spark,
-            partial(_replay, publication, entity, _forms(publication, entity, submitted), raw, users),
+            partial(_replay, publication, entity, forms, raw, users),
             partial(_keep_forms, publication, entity, submitted),
         )
         audit(publication, entity, publication.read(outcomes_table(entity)))
@@ -72,13 +73,15 @@ def propose(
     users: DataFrame,
 ) -> int:
     """Write what the stored and the ``submitted`` requests make of an export; return its rows."""
-    return _replay(publication, entity, _forms(publication, entity, submitted), raw, users, PROPOSED)
+    forms = _forms(publication, entity, submitted)
+    return _replay(publication, entity, forms, raw, users, PROPOSED)
 
 
 def accept(publication: Publication, entity: Entity, submitted: DataFrame | None) -> None:
     """Put in force what was proposed."""
     tables = records_table, outcomes_table
-    publication.write_all({name(entity): publication.read(name(entity, PROPOSED)) for name in tables})
+    proposed = {table(entity): publication.read(table(entity, PROPOSED)) for table in tables}
+    publication.write_all(proposed)
     if submitted is not None:
         _keep_forms(publication, entity, submitted)
     audit(publication, entity, publication.read(outcomes_table(entity)))

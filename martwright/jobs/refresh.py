@@ -10,7 +10,7 @@ import logging
 import threading
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property, wraps
+from functools import cached_property, partial, wraps
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -166,7 +166,8 @@ class Refresh:
             together(spark, self._write_dashboard, self._raise_alerts)
 
         def star_and_reports() -> None:
-            together(spark, lambda: self._transform(records), lambda: self._write_dimensions(records))
+            first_steps = self._transform, self._write_dimensions
+            together(spark, *(partial(step, records) for step in first_steps))
             together(spark, reports, self._write_facts)
 
         together(spark, star_and_reports, lambda: self._load_operational(records))
@@ -205,7 +206,8 @@ class Refresh:
 
     @_stage(DATA_QUALITY)
     def _apply_gate(self) -> None:
-        results = rules.evaluate_rules(self.gate.checks, self._sources, self.run.figures["outliers"])
+        outliers = self.run.figures["outliers"]
+        results = rules.evaluate_rules(self.gate.checks, self._sources, outliers)
         staging.save_rule_results(self.mart, self.run.run_id, results)
         for result in results:
             if not result.passed:

@@ -39,7 +39,7 @@ _CATEGORIES = {
 
 
 def source_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each source is there: its files, bytes and rows, and its missing and extra columns."""
+    """Whether each source is there: its files, bytes, rows, and missing and extra columns."""
     inputs = InputFolder(spark, folder)
 
     def inventory(layout: Layout) -> DataFrame:

@@ -148,7 +148,8 @@ class InputFolder:
     def log_written_since(self, moment: datetime) -> DataFrame | None:
         """The lines of the run log's text files that changed after a UTC time; None for Parquet."""
         path = self._path("run_log")
-        reader = self.spark.read.options(modifiedAfter=f"{moment:%Y-%m-%dT%H:%M:%S}", timeZone="UTC")
+        after = moment.isoformat(timespec="seconds")
+        reader = self.spark.read.options(modifiedAfter=after, timeZone="UTC")
         return None if path.endswith(".parquet") else tsv.scan_lines(reader, path).select("line")
 
     def deliveries(self, sources: Iterable[str] = LAYOUTS) -> dict[str, Delivery]:

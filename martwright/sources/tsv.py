@@ -88,7 +88,8 @@ def number_lines(scanned: DataFrame, after: int = 0) -> DataFrame:
     earlier input splits gives its number, with neither a shuffle nor one task per file.
     """
     split = F.struct(f"{POSITION}.file", f"{POSITION}.start")
-    lines = materialize(scanned.withColumns({POSITION: split, "_row": F.monotonically_increasing_id()}))
+    places = {POSITION: split, "_row": F.monotonically_increasing_id()}
+    lines = materialize(scanned.withColumns(places))
     splits = lines.groupBy(POSITION).agg(*named(lines=F.count("*"), last_row=F.max("_row")))
     last_number = F.sum("lines").over(Window.orderBy(POSITION)) + after
     shifts = splits.select(POSITION, (last_number - F.col("last_row")).alias("_shift"))

@@ -60,7 +60,7 @@ class StreamJob:
                 publication.state[self._state_key] = {"query_id": query_id, "batch": number}
 
     def _numbered(self, publication: Publication, batch: DataFrame) -> DataFrame:
-        """Rows from text files are numbered on from earlier batches, and unusable ones set aside."""
+        """Rows of text files are numbered on from earlier batches; unusable ones are set aside."""
         if not dict(batch.dtypes).get(POSITION, "").startswith("struct"):
             return batch
         rows, counter = batch, f"{self._state_key}/lines"
@@ -72,7 +72,8 @@ class StreamJob:
         publication.state[counter] = lines_so_far + rows.count()
         if not may_reject:
             return rows
-        about = named(file_name="_origin.file", line="_origin.rejected", reason=F.lit(tsv.TOO_MANY_FIELDS))
+        reason = F.lit(tsv.TOO_MANY_FIELDS)
+        about = named(file_name="_origin.file", line="_origin.rejected", reason=reason)
         rejected = rows.select(POSITION, *about).where("line IS NOT NULL")
         publication.append(f"streamed/{self.name}_rejected_lines", rejected)
         return rows.where("_origin.rejected IS NULL").drop("_origin")

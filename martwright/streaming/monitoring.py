@@ -27,7 +27,7 @@ def log_monitor(store: Store, log: DataFrame) -> StreamJob:
 
 
 def count_appended_lines(store: Store, inputs: InputFolder) -> None:
-    """A stream reads a file once, but a text log grows. Read again those changed since last time."""
+    """A stream reads a file once, but a text log grows. Read again those that have changed."""
     with store.publishing() as publication:
         read_at, now = publication.state.get(_READ_AT), publication.started_at.isoformat()
         changed = inputs.log_written_since(datetime.fromisoformat(read_at or now) - _CLOCK_DRIFT)

@@ -146,7 +146,8 @@ def test_a_backfill_rewrites_only_the_corrected_months(spark, store, shop_tables
     after = store.snapshot()
     assert values(corrections.backfill(store, landed)) == [("2023-03", 1, 65.0, 65.0, 4)]
     assert store.snapshot() == after
-    assert values(store.read(AUDIT_TRAIL), "entry_no", "new_value") == [(1, '{"months": "2023-03"}')]
+    entries = values(store.read(AUDIT_TRAIL), "entry_no", "new_value")
+    assert entries == [(1, '{"months": "2023-03"}')]
 
 
 def test_drops_add_correct_and_withdraw_facts_under_stable_keys(spark, store, tmp_path):

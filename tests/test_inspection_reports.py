@@ -37,9 +37,10 @@ AUDIT_ENTRIES = [
 
 def test_savings_count_rows_strictly_after_the_watermark(run):
     times = ["2024-01-01", "2024-01-01 00:00:00.001", "never", None]
-    savings = run(changes.incremental_savings, {"src_product": records("modified_date", *zip(times))})
+    products = {"src_product": records("modified_date", *zip(times))}
+    savings, saved = run(changes.incremental_savings, products), pytest.approx(700 / 11)
     assert values(savings.drop("watermark")) == [
-        ("order_detail", datetime(2023, 3, 9), datetime(2024, 7, 2), 11, 4, pytest.approx(700 / 11)),
+        ("order_detail", datetime(2023, 3, 9), datetime(2024, 7, 2), 11, 4, saved),
         ("product", datetime(2024, 1, 1), datetime(2024, 1, 1, 0, 0, 0, 1000), 4, 1, 75),
     ]
 
@@ -151,11 +152,13 @@ def test_blank_amounts_are_unreadable_but_nulls_are_not(run):
 
 def test_categories_are_counted_over_cleaned_first_rows(run):
     counts = run(inspection.category_frequencies).where("column_name IN ('color', 'style')")
-    assert values(counts, "value", "row_count") == [(None, 3), ("Black", 1), ("N/A", 1), ("Silver", 1)]
+    expected = [(None, 3), ("Black", 1), ("N/A", 1), ("Silver", 1)]
+    assert values(counts, "value", "row_count") == expected
 
 
 def test_the_preview_shows_the_lowest_lines_as_delivered(run):
-    customers = records("line_no customer_id account_number", (9, 1, "c"), (4, None, ' "b'), (2, 7, "a"))
+    accounts = [(9, 1, "c"), (4, None, ' "b'), (2, 7, "a")]
+    customers = records("line_no customer_id account_number", *accounts)
     preview = run(inspection.source_preview, {"src_customer": customers}, count=2)
     assert values(preview.where("source_name = 'customer'").drop("source_name")) == [
         (1, 2, "7\t\t\t\ta\t\t"),
@@ -165,7 +168,11 @@ def test_the_preview_shows_the_lowest_lines_as_delivered(run):
 
 def test_landed_orders_are_padded_typed_or_left_out(run):
     whole = export_line(
-        ORDER_HEADER, sales_order_id=" 5 ", order_date="2023-02-30", total_due="1e2", comment=' "hi '
+        ORDER_HEADER,
+        sales_order_id=" 5 ",
+        order_date="2023-02-30",
+        total_due="1e2",
+        comment=' "hi ',
     )
     file = {"drop_date": date(2025, 7, 7), "source_name": "order_header", "file_name": "a.tsv"}
     lines = [{**file, "line": line} for line in (whole, whole + "\t", "", "x\t\t2024-02-29")]
@@ -223,7 +230,8 @@ def test_orphans_are_listed_with_the_sales_at_stake(run):
 
 def test_lengths_are_trimmed_code_points_and_empty_text_is_not_null(run):
     numbers = [f" {'😀' * 20} ", "x" * 21, " ", None]
-    customers = [(id, number, "2024-01-01") for id, number in enumerate(numbers)] + [(9, "a", "soon")]
+    customers = [(id, number, "2024-01-01") for id, number in enumerate(numbers)]
+    customers += [(9, "a", "soon")]
     tables = {"src_customer": records("customer_id account_number modified_date", *customers)}
     violations = run(quality.constraint_violations, tables).where("source_name = 'customer'")
     assert values(violations.drop("source_name")) == [

@@ -87,7 +87,8 @@ def test_an_edit_between_a_stop_and_the_restart_reaches_the_mart(spark, tmp_path
 
 def test_the_stream_follows_new_customers_and_their_first_orders(spark, store, tmp_path):
     def restart(**new_rows) -> list[tuple]:
-        customers = streams.stream_customer_edits(spark, write_tables(tmp_path, **new_rows), store.root)
+        folder = write_tables(tmp_path, **new_rows)
+        customers = streams.stream_customer_edits(spark, folder, target=store.root)
         return values(customers, "customer_id", "account_number")
 
     forms = [("DELETE", 1, None), ("EDIT", 3, "edited"), ("DELETE", 2, None)]
@@ -95,5 +96,7 @@ def test_the_stream_follows_new_customers_and_their_first_orders(spark, store, t
     accounts = records("line_no customer_id", (1, 1), (2, 2), (3, 3), (4, 4))
     first = restart(src_customer=accounts[:2], src_order_header=[], customer_requests=forms[:2])
     assert first == [(2, None)]
-    later = restart(src_customer=accounts[2:], src_order_header=accounts[:2], customer_requests=forms[2:])
+    later = restart(
+        src_customer=accounts[2:], src_order_header=accounts[:2], customer_requests=forms[2:]
+    )
     assert later == [(1, None), (2, None), (3, "edited"), (4, None)]

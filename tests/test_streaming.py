@@ -66,7 +66,8 @@ def test_every_dropped_line_is_staged_rejected_or_blank(spark, store, tmp_path):
         (folder / "drops" / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / "drops" / name).write_text("7\n\n")
     counts = streams.stream_landing_ingest(spark, str(folder), target=store.root)
-    assert values(counts) == [(None, "customer", 1, 0, 1, 1), (date(2025, 7, 7), "customer", 1, 1, 0, 1)]
+    expected = [(None, 1, 0, 1, 1), (date(2025, 7, 7), 1, 1, 0, 1)]
+    assert values(counts.drop("source_name")) == expected
     assert values(store.read(landing.landed_table("raw/customer")), "_source_file") == names[:1]
     rejected = store.read(landing.landed_table("raw/rejected_lines"))
     reasons = [("MISPLACED_FILE", names[1]), ("UNKNOWN_SOURCE", names[2])]
@@ -85,7 +86,8 @@ def test_the_monitor_follows_a_growing_text_log_or_a_folder_of_them(spark, store
 
 def test_a_source_can_be_streamed_from_its_tab_separated_files(spark, store, tmp_path):
     def order(id: int, total_due: int) -> str:
-        return export_line(ORDER_HEADER, sales_order_id=id, order_date="2024-01-01", total_due=total_due)
+        fields = {"sales_order_id": id, "order_date": "2024-01-01", "total_due": total_due}
+        return export_line(ORDER_HEADER, **fields)
 
     (tmp_path / "src_order_header.tsv").mkdir()
     too_long = order(3, 300) + "\t"

@@ -19,10 +19,11 @@ def link_components(links: DataFrame) -> DataFrame:
     """``connected_components`` of the links from ``left`` to ``right``.
 
     Near duplicates form dense clumps. Tasks first reduce the links that they see to one per node,
-    which leaves the distributed passes little to do.
+    which leaves the distributed passes little to do. They see them sorted, so that a task that is
+    run again gives the same links as its lost attempt.
     """
     clumped = links.select("left", "right").hint("rebalance", "left")
-    stars = clumped.mapInArrow(_stars, "left long, right long")
+    stars = clumped.sortWithinPartitions(clumped.columns).mapInArrow(_stars, clumped.schema)
     return connected_components(stars, "left", "right")
 
 

@@ -210,7 +210,11 @@ def _similar(overlap, both_sizes, threshold: Fraction):
 
 
 def _verify_tile(tile: pa.Table, threshold: Fraction, every_link: bool) -> pa.Table:
-    """Unless ``every_link`` is wanted, sets that are connected already are not compared."""
+    """Unless ``every_link`` is wanted, sets that are connected already are not compared.
+
+    Which links are found then depends on the order, which has to be the same in every attempt.
+    """
+    tile = tile.sort_by("node")
     components, sizes, blocks = (arrays.numbers(tile[c]) for c in ("component", "size", "block"))
     shingles, lengths = arrays.flatten(tile["shared"])
     distinct, shingles = np.unique(shingles, return_inverse=True)

@@ -45,10 +45,7 @@ class ByteBpe:
 
         @F.arrow_udf("array<int>")
         def encode(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = _Encoder(ranks.value, chunk_chars)
-            for texts in parts:
-                ids = list(map(encoder.encode, texts.to_pylist()))
-                yield pa.array(ids, pa.list_(pa.int32()))
+            return map(_Codec(ranks.value, chunk_chars).encode, parts)
 
         return encode(as_column(text).cast("binary"))
 
@@ -57,18 +54,26 @@ class ByteBpe:
 
         An id that is not in the vocabulary is an error.
         """
-        ranks = self._ranks
+        ranks, chunk_chars = self._ranks, self._chunk_chars
 
         @F.arrow_udf("binary")
         def decode(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            to_bytes = _encoding(ranks.value, SPLIT_PATTERN).decode_bytes
-            for lists in parts:
-                rows = lists.to_numpy(zero_copy_only=False)
-                decoded = [None if row is None else to_bytes(row.tolist()) for row in rows]
-                yield pa.array(decoded, pa.binary())
+            return map(_Codec(ranks.value, chunk_chars).decode, parts)
 
         return decode(ids)
 
+    def round_trip(self, text: ColumnOrName) -> Column:
+        """A struct of a text's ``ids`` and their ``decoded`` bytes, from one worker, not two."""
+        ranks, chunk_chars = self._ranks, self._chunk_chars
+
+        @F.arrow_udf("ids array<int>, decoded binary")
+        def round_trip(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            codec = _Codec(ranks.value, chunk_chars)
+            for ids in map(codec.encode, parts):
+                yield pa.StructArray.from_arrays([ids, codec.decode(ids)], ["ids", "decoded"])
+
+        return round_trip(as_column(text).cast("binary"))
+
 
 def safe_chunks(text: str, size: int) -> Iterator[str]:
     """The text, cut at the first safe boundary after every ``size`` characters."""
@@ -84,19 +89,28 @@ def _encoding(ranks: dict[bytes, int], pattern: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
-class _Encoder:
+class _Codec:
     def __init__(self, ranks: dict[bytes, int], chunk_chars: int):
-        self._splitting = _encoding(ranks, SPLIT_PATTERN).encode_ordinary
-        self._whole = _encoding(ranks, r"(?s).+").encode_ordinary
-        self._chunk_chars = chunk_chars
+        self._ranks, self._chunk_chars = ranks, chunk_chars
+        self._splitting, self._unsplit = _encoding(ranks, SPLIT_PATTERN), None
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        return pa.array(list(map(self._text_ids, texts.to_pylist())), pa.list_(pa.int32()))
+
+    def decode(self, ids: pa.Array) -> pa.Array:
+        rows, to_bytes = ids.to_numpy(zero_copy_only=False), self._splitting.decode_bytes
+        decoded = [None if row is None else to_bytes(row.tolist()) for row in rows]
+        return pa.array(decoded, pa.binary())
 
-    def encode(self, utf8: bytes | None) -> np.ndarray:
-        text = (utf8 or b"").decode(errors="replace")
-        chunks = [np.array(self._ids(c), np.int32) for c in safe_chunks(text, self._chunk_chars)]
-        return np.concatenate(chunks) if chunks else np.zeros(0, np.int32)
+    def _text_ids(self, utf8: bytes | None) -> np.ndarray:
+        chunks = safe_chunks((utf8 or b"").decode(errors="replace"), self._chunk_chars)
+        ids = [np.array(self._chunk_ids(chunk), np.int32) for chunk in chunks]
+        return np.concatenate(ids) if ids else np.zeros(0, np.int32)
 
-    def _ids(self, chunk: str) -> list[int]:
+    def _chunk_ids(self, chunk: str) -> list[int]:
         if len(chunk) <= 2 * self._chunk_chars:
-            return self._splitting(chunk)
+            return self._splitting.encode_ordinary(chunk)
         # A very long piece would overflow the stack of tiktoken's own matcher.
-        return [id for piece in regex.findall(SPLIT_PATTERN, chunk) for id in self._whole(piece)]
+        self._unsplit = self._unsplit or _encoding(self._ranks, r"(?s).+")
+        pieces = regex.findall(SPLIT_PATTERN, chunk)
+        return [token for piece in pieces for token in self._unsplit.encode_ordinary(piece)]

@@ -1,7 +1,11 @@
 """The corpus operators applied, with their production settings, to a folder of Parquet tables."""
 
 import os
+from collections.abc import Iterator
+from hashlib import sha256
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -156,14 +160,21 @@ def token_round_trip(
     spark: SparkSession, folder: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of what they decode to."""
-    bpe = tokenizer(spark, tokenizer_dir)
-    encoded = table(spark, folder, "documents").select("doc_id", bpe.encode("text").alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids"), 256).alias("decoded_sha256"),
-    )
+
+    # Spark chains this to the tokenizer in one worker, so that the ids never reach the JVM.
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids, decoded in map(pa.StructArray.flatten, parts):
+            listed = pc.binary_join(ids.cast(pa.list_(pa.string())), ",").cast(pa.binary())
+            fields = [ids.value_lengths().cast(pa.int64()), _sha256(listed), _sha256(decoded)]
+            yield pa.StructArray.from_arrays(fields, ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    summary = digests(tokenizer(spark, tokenizer_dir).round_trip("text")).alias("summary")
+    return table(spark, folder, "documents").select("doc_id", summary).select("doc_id", "summary.*")
+
+
+def _sha256(values: pa.Array) -> pa.Array:
+    return pa.array([sha256(value).hexdigest() for value in values.to_pylist()], pa.string())
 
 
 def _in_fold(fold: int, of: int) -> Column:

@@ -43,13 +43,12 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``token_ids``, ``n_tokens``, and whether the ids decode to the text again."""
-    bpe = tokenizer(spark)
-    encoded = docs.select("doc_id", "text", bpe.encode("text").alias("token_ids"))
-    return encoded.select(
+    encoded = docs.select("doc_id", "text", tokenizer(spark).round_trip("text").alias("tokens"))
+    return encoded.selectExpr(
         "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (bpe.decode("token_ids") == F.nvl("text", F.lit("")).cast("binary")).alias("round_trip"),
+        "tokens.ids AS token_ids",
+        "bigint(size(tokens.ids)) AS n_tokens",
+        "tokens.decoded = binary(nvl(text, '')) AS round_trip",
     )
 
 

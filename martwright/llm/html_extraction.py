@@ -21,7 +21,8 @@ from martwright.scratch import materialize
 from martwright.session import apply_defaults
 
 GROUP_BYTES = 4 * 2**20
-_BYTES_PER_PAGE = 512
+# A parsed page takes about this much memory besides its markup.
+_BYTES_PER_PAGE = 12 * 2**10
 
 _ARTICLES = ("article", "main")
 # Prose that the markup calls an article counts this many times.

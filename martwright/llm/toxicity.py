@@ -10,6 +10,7 @@ saved in its best windows are held against a threshold that depends on its lengt
 calibrated by logistic regression over all labelled documents.
 """
 
+import math
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -41,9 +42,10 @@ _TO_BLANKS = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
 # for none in the last bytes of its input, so texts and dictionaries end in padding.
 _OPENING, _PADDING = bytes(range(14, 26)), bytes(range(1, 11))
 
-# A telling word is this much likelier in a toxic document, with this log likelihood ratio. Only
-# each document's most telling ones are used, or a group of copies would bring its whole vocabulary.
-_MIN_ODDS, _MIN_EVIDENCE, _WORDS_PER_DOCUMENT = 20, 6.0, 4
+# A telling word is this much likelier in a toxic document, on evidence that chance would not give
+# among so many texts. Only each document's most telling ones are used, or a group of copies would
+# bring its whole vocabulary.
+_MIN_ODDS, _WORDS_PER_DOCUMENT = 20, 4
 _MAX_WORD_BYTES, _DICTIONARY_WORDS, _COMMON_WORDS = 40, 8000, 200_000
 
 _RIDGE, _MAX_NEWTON_STEPS = 0.3, 200
@@ -150,9 +152,10 @@ def _excerpts(sample: DataFrame) -> tuple[list[bytes], list[bytes]]:
         for count, size in ((in_toxic, toxic_texts), (in_ordinary, ordinary_texts))
     )
     likelier = in_toxic / toxic_texts >= _MIN_ODDS * in_ordinary / ordinary_texts
+    significant = (in_toxic > 1) & (evidence >= math.log(toxic_texts))
     words = materialize(
         uses.groupBy("word").agg(
-            F.when(likelier & (evidence >= _MIN_EVIDENCE), evidence).alias("evidence"),
+            F.when(likelier & significant, evidence).alias("evidence"),
             in_ordinary.alias("in_ordinary"),
         )
     )

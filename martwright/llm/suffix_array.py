@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from martwright.functions.columns import named
 from martwright.operators.joins import lookup
 from martwright.operators.ordering import SortedRows
-from martwright.scratch import materialize
+from martwright.scratch import Generations, materialize
 
 SUFFIX = ["sequence", "offset"]
 
@@ -22,23 +22,29 @@ def suffix_array(sequences: DataFrame) -> DataFrame:
     Gives ``sequence``, ``offset`` (from 0), ``place`` (from 1) and ``lcp``, the number of symbols
     shared with the suffix one place before. Equal suffixes are ordered by their sequence.
     """
-    levels = _rank_levels(sequences)
+    levels, steps = _rank_levels(sequences), Generations(sequences.sparkSession)
     neighbours = (
-        SortedRows.of(levels[-1].drop("next", "shared", "tied"), ["rank", *SUFFIX])
+        SortedRows.of(levels[-1].select(*SUFFIX, "remaining", "rank"), ["rank", *SUFFIX])
         .with_position("place")
         .with_previous(before=F.struct("rank", *SUFFIX))
         .rows()
         .withColumn("lcp", F.expr("if(rank = before.rank, remaining, 0)"))
     )
-    # A common prefix is extended by ever shorter blocks, whose equality the ranks tell.
-    for level, ranks in reversed(list(enumerate(levels[:-1]))):
-        ranks = ranks.where("shared").select(*SUFFIX, "rank")
+    # A common prefix is extended by ever shorter blocks, whose equality the ranks tell. Trying
+    # three blocks in a row makes every other level unnecessary.
+    equal_blocks = """
+        CASE WHEN (own.rank = other.rank) IS NOT TRUE THEN 0
+             WHEN (own.next = other.next) IS NOT TRUE THEN 1
+             WHEN (own.third = other.third) IS NOT TRUE THEN 2 ELSE 3 END
+    """
+    for level in reversed(range(0, len(levels) - 1, 2)):
+        ranks = levels[level].where("shared").select(*SUFFIX, F.struct("rank", "next", "third"))
         for side, name in (("", "own"), ("before.", "other")):
             reached = F.expr(f"{side}sequence = at_sequence AND {side}offset + lcp = at_offset")
             blocks = ranks.toDF("at_sequence", "at_offset", name)
             neighbours = neighbours.join(blocks, reached, "left").drop("at_sequence", "at_offset")
-        extended = F.expr(f"if(own = other, least(lcp + {1 << level}, remaining), lcp)")
-        neighbours = neighbours.withColumn("lcp", extended).drop("own", "other")
+        extended = F.expr(f"least(lcp + {1 << level} * ({equal_blocks}), remaining)")
+        neighbours = steps.advance(neighbours.withColumn("lcp", extended).drop("own", "other"))
     return neighbours.select(*SUFFIX, "place", "lcp")
 
 
@@ -78,7 +84,8 @@ def _rank_levels(sequences: DataFrame) -> list[DataFrame]:
     in_sequence, levels = Window.partitionBy("sequence").orderBy("offset"), []
     while True:
         width = 1 << len(levels)
-        level = materialize(ranked.withColumn("next", F.lead("rank", width).over(in_sequence)))
+        following, third = (F.lead("rank", n * width).over(in_sequence) for n in (1, 2))
+        level = materialize(ranked.withColumns({"next": following, "third": third}))
         levels.append(level)
         if level.where("tied").isEmpty():
             return levels

@@ -6,8 +6,8 @@ nothing, not even with its own copies. Every row is a document, also if it repea
 
 Equal texts are joined as one. Texts that share a signature (see ``prefixes``) form a bucket, and
 a bucket is never expanded into its pairs. Its members are first verified against its most typical
-one, which connects nearly all of a group of copies. Only members that this leaves outside the
-bucket's largest group are then verified against all others, in tiles of bounded size.
+one, which connects nearly all of a group of copies. Only buckets that still span several groups
+are then verified further, across those groups, in tiles of bounded size.
 """
 
 from fractions import Fraction
@@ -81,8 +81,7 @@ def similar_pairs(
     """
     with workspace(docs.sparkSession) as keep:
         join = _Join(docs, threshold, width)
-        apart = join.postings.withColumns({"component": F.col("node"), "stray": F.lit(True)})
-        links = join.tile_links(apart, every_link=True)
+        links = join.every_link()
         ids = join.members.groupBy("node").agg(F.min("doc_id"))
         for side in ("left", "right"):
             links = lookup(links, ids.toDF(side, f"{side}_id"), side)
@@ -108,22 +107,26 @@ class _Join:
             self.members = keep(lookup(rows, originals, "key").drop("batch"))
             self._sets = keep(signed_sets(batches, originals, width, self._threshold))
         self._shared = self._sets.where(F.size("shared") > 0).select("node", "size", "shared")
-        self.postings = materialize(self._shared_buckets())
+        self._postings = materialize(self._shared_buckets())
 
     def grouped_members(self) -> DataFrame:
         """``doc_id``, ``key``, ``size`` and ``component`` of every row."""
         around_pivots = link_components(self._pivot_links())
         nodes = relabel(self._sets.selectExpr("node", "size", "node AS component"), around_pivots)
-        unsettled = materialize(self._unsettled_buckets(around_pivots))
-        if not unsettled.isEmpty():
-            nodes = relabel(nodes, link_components(self.tile_links(unsettled, every_link=False)))
+        unverified = self._postings.where("node != pivot AND members > 2")
+        if not unverified.isEmpty():
+            nodes = relabel(nodes, link_components(self._tile_links(unverified, around_pivots)))
         members = lookup(self.members, nodes, "node").selectExpr(
             "doc_id", "key", "size", "if(size > 0, component, number) AS component"
         )
         return materialize(members)
 
+    def every_link(self) -> DataFrame:
+        """``left``, ``right`` and ``similarity`` of all similar nodes."""
+        return self._tile_links(self._postings, components=None)
+
     def _shared_buckets(self) -> DataFrame:
-        """``signature``, ``node`` and ``pivot``. Of buckets with the same members one is kept."""
+        """The postings, with their bucket's size and pivot. Of equal buckets one is kept."""
         postings = self._sets.select("node", "rarity", F.explode("signatures").alias("signature"))
         buckets = (
             postings.groupBy("signature")
@@ -136,59 +139,53 @@ class _Join:
             .groupBy("pivot", "members", "member_digest")
             .agg(F.min("signature").alias("signature"))
         )
-        return lookup(postings, buckets, "signature").select("signature", "node", "pivot")
+        return lookup(postings, buckets, "signature").drop("rarity", "member_digest")
 
     def _pivot_links(self) -> DataFrame:
-        pairs = self.postings.where("node != pivot").select(*named(left="pivot", right="node"))
+        pairs = self._postings.where("node != pivot").select(*named(left="pivot", right="node"))
         pairs = pairs.distinct()
         for side in ("left", "right"):
             pairs = lookup(pairs, self._shared.toDF(side, f"{side}_size", f"{side}_set"), side)
         overlap = F.size(F.array_intersect("left_set", "right_set")).cast("long")
         return pairs.where(_similar(overlap, F.expr("left_size + right_size"), self._threshold))
 
-    def _unsettled_buckets(self, components: DataFrame) -> DataFrame:
-        """The postings of buckets that span components; a ``stray`` is outside the largest."""
-        unverified = self.postings.where("node != pivot").withColumn("component", F.col("node"))
-        postings = relabel(unverified, components)
-        mixed = (
-            postings.groupBy("signature", "component")
-            .count()
-            .groupBy("signature")
-            .agg(
-                F.count("*").alias("components"),
-                F.max(F.struct("count", "component"))["component"].alias("largest"),
-            )
-            .where("components > 1")
+    def _blocks(self, postings: DataFrame, components: DataFrame | None) -> DataFrame:
+        """The nodes around each pivot, cut into blocks. Its largest component gets its own."""
+        nodes = postings.groupBy("node").agg(F.min("pivot").alias("pivot"))
+        nodes = lookup(nodes, self._sets.selectExpr("node", "size", "node AS component"), "node")
+        nodes = materialize(nodes if components is None else relabel(nodes, components))
+        volume = F.sum(F.col("size") + _SHINGLES_PER_SET).alias("volume")
+        families = (
+            nodes.groupBy("pivot", "component")
+            .agg(volume)
+            .groupBy("pivot")
+            .agg(*named(total=F.sum("volume"), largest=F.max(F.struct("volume", "component"))))
         )
-        return lookup(postings, mixed, "signature").selectExpr(
-            *postings.columns, "component != largest AS stray"
-        )
-
-    def tile_links(self, postings: DataFrame, every_link: bool) -> DataFrame:
-        """Links between the components of strays and of the other members of their buckets.
-
-        Nodes around the same pivot are cut into blocks, and two blocks make a tile if they meet in
-        a bucket. A set is thus shipped once per block that it is compared with.
+        in_largest = F.col("component") == F.col("largest.component")
+        rest = F.col("total") - F.col("largest.volume")
+        peers = F.when(in_largest, F.col("largest.volume")).otherwise(rest)
+        part = F.pmod(F.xxhash64("node"), F.ceil(peers / BLOCK_SHINGLES))
+        block = F.xxhash64("pivot", in_largest, part).alias("block")
+        return materialize(lookup(nodes, families, "pivot").select("node", "component", block))
+
+    def _tile_links(self, postings: DataFrame, components: DataFrame | None) -> DataFrame:
+        """Links between the given components, or else between single nodes.
+
+        Two blocks make a tile if they meet in a bucket, unless both bring only members of its main
+        component. A set is thus shipped once per block that it is compared with.
         """
-        nodes = postings.groupBy("node", "component").agg(
-            F.min("pivot").alias("pivot"), F.bool_or("stray").alias("stray")
-        )
-        nodes = lookup(nodes, self._sets.select("node", "size"), "node")
-        block_counts = nodes.groupBy("pivot", "stray").agg(
-            F.ceil(F.sum(F.col("size") + _SHINGLES_PER_SET) / BLOCK_SHINGLES).alias("blocks")
-        )
-        block = F.xxhash64("pivot", "stray", F.pmod(F.xxhash64("node"), "blocks")).alias("block")
-        counted = lookup(nodes, block_counts, ["pivot", "stray"])
-        blocks = materialize(counted.select("node", "component", "stray", block))
-
-        meetings = (
-            lookup(postings, blocks.select("node", "block"), "node")
+        blocks, every_link = self._blocks(postings, components), components is None
+        only_component = F.when(F.min("component") == F.max("component"), F.min("component"))
+        meetings = materialize(
+            lookup(postings, blocks, "node")
             .groupBy("signature", "block")
-            .agg(F.bool_or("stray").alias("stray"))
+            .agg(*named(nodes=F.count("*"), only=only_component))
         )
-        strays = meetings.where("stray").selectExpr("signature", "block AS other")
+        main = F.max(F.when(F.isnotnull("only"), F.struct("nodes", "only")))["only"]
+        mains = meetings.groupBy("signature").agg(main.alias("only"))
+        strays = lookup(meetings, mains, ["signature", "only"], "left_anti")
         tiles = (
-            lookup(meetings, strays, "signature")
+            lookup(meetings, strays.selectExpr("signature", "block AS other"), "signature")
             .selectExpr("least(block, other) AS low", "greatest(block, other) AS high")
             .distinct()
             .withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
@@ -221,12 +218,15 @@ def _verify_tile(tile: pa.Table, threshold: Fraction, every_link: bool) -> pa.Ta
     borders, marked = arrays.offsets(lengths), np.zeros(len(distinct), bool)
     groups, waiting = components.copy(), np.ones(len(sizes), bool)
     diagonal = tile["low"][0] == tile["high"][0]
-    lefts, rights, similarities = [], [], []
-    for probe in np.flatnonzero(arrays.numbers(tile["stray"])):
+    lefts, rights, similarities = [components[:0]], [components[:0]], [np.zeros(0)]
+    names, counts = np.unique(components, return_counts=True)
+    for probe in np.flatnonzero(components != names[counts.argmax()]):
         waiting[probe] = False
         feasible = _similar(np.minimum(lengths, lengths[probe]), sizes + sizes[probe], threshold)
         facing = diagonal | (blocks != blocks[probe])
         others = np.flatnonzero(waiting & feasible & facing & (groups != groups[probe]))
+        if not len(others):
+            continue
 
         own = shingles[borders[probe] : borders[probe + 1]]
         marked[own] = True

@@ -42,13 +42,7 @@ class _Sets(NamedTuple):
     @classmethod
     def of(cls, words: Words, width: int) -> "_Sets":
         counts = np.where(words.lengths > 0, np.maximum(words.lengths - width + 1, 1), 0)
-        starts = arrays.ranges(arrays.offsets(words.lengths)[:-1], counts)
-        available = np.repeat(words.lengths, counts)
-        text, hashes = words.hashes[words.tokens], np.zeros(len(starts), np.uint64)
-        for step in range(width):
-            word = text.take(starts + step, mode="clip")
-            hashes = (hashes ^ hashes >> 29) * _MULTIPLIER + word * (available > step)
-        shingles, places = np.unique((hashes >> 1).view(np.int64), return_inverse=True)
+        shingles, places = np.unique(_shingle_hashes(words, counts, width), return_inverse=True)
         places |= np.repeat(np.arange(len(counts)) << 32, counts)
         distinct, _ = arrays.runs(np.sort(places))
         sizes = np.bincount(distinct >> 32, minlength=len(counts))
@@ -131,6 +125,18 @@ def signatures(
     return found
 
 
+def _shingle_hashes(words: Words, counts: np.ndarray, width: int) -> np.ndarray:
+    starts = arrays.ranges(arrays.offsets(words.lengths)[:-1], counts)
+    text, hashes = words.hashes[words.tokens], np.zeros(len(starts), np.uint64)
+    for step in range(width):
+        hashes ^= hashes >> 29
+        hashes *= _MULTIPLIER
+        has_word = np.repeat(words.lengths > step, counts)
+        np.add(hashes, text.take(starts, mode="clip"), out=hashes, where=has_word)
+        starts += 1
+    return (hashes >> 1).view(np.int64)
+
+
 def _lane_count(size: int, threshold: Fraction) -> int:
     """As many as still leave room for a whole prefix: a lane of triples wastes two shingles."""
     wasted = sum(range(len(FREQUENT_FROM) + 1))

@@ -14,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from martwright.llm import arrays
 from martwright.llm.word_batches import LARGE_ROWS, Words, each_batch, word_batches

@@ -189,9 +189,12 @@ def check_source(
     multiplier: float = IQR_MULTIPLIER,
     quantiles: QuantileMethod = exact_quantiles,
 ) -> SourceCheck:
-    """Summarise a source by key and, if it has outlier columns, find their fences."""
+    """Summarise a source by key and, if it has outlier columns, find their fences.
+
+    A summary that carries any field is read more than once, so it is stored.
+    """
     keys = key_summary(raw, layout, (*layout.outlier_columns, *carried))
-    if not layout.outlier_columns:
+    if set(keys.columns).isdisjoint(layout.fields.keys() - layout.key):
         return SourceCheck(raw, layout, keys, fences=[])
     keys = materialize(keys)
     valid = keys.where(all_present(layout.key))

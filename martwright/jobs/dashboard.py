@@ -1,10 +1,11 @@
 """The nine chart datasets and the KPI row that the dashboard reads."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.columns import ColumnOrName
 from martwright.jobs.transformation import base_totals, derived_totals
 from martwright.plans import catalog, kpis, sales
 from martwright.plans.cleaning import cleaned
@@ -16,32 +17,43 @@ from martwright.sources.store import Publication
 
 TOP_CUSTOMERS = 50
 
+# Each dataset is planned by the thread that writes it, since planning takes as long as writing.
+Datasets = dict[str, Callable[[], DataFrame]]
 
-def chart_datasets(
-    products: DataFrame, totals: Mapping[str, DataFrame], counts: DataFrame
-) -> dict[str, DataFrame]:
-    """The datasets by name, from stored products, ``base_totals`` and record counts."""
-    derived, buyers = derived_totals(totals), totals["sales_by_customer"]
-    sales_charts = {
-        "sales_by_product": totals["sales_by_product"].orderBy(*sales.best_first("product_id")),
-        "top10_products": derived["top10_products"],
-        "sales_by_customer": buyers.orderBy(*sales.best_first("customer_id")).limit(TOP_CUSTOMERS),
-        "sales_by_month": derived["sales_by_month"].orderBy("year_month"),
-        "sales_by_year": derived["sales_by_year"].orderBy("year"),
+
+def catalog_datasets(products: DataFrame) -> Datasets:
+    """The datasets that need only the stored products."""
+    by_count = F.desc("product_count"), "color"
+    return {
+        "product_by_color": lambda: catalog.color_counts(products).orderBy(*by_count),
+        "list_price_dist": lambda: catalog.price_distribution(products),
+        "cost_vs_price": lambda: catalog.cost_against_price(products),
     }
-    colors = catalog.color_counts(products).orderBy(F.desc("product_count"), "color")
+
+
+def sales_datasets(
+    products: DataFrame, totals: Mapping[str, DataFrame], counts: DataFrame
+) -> Datasets:
+    """The other datasets, which also need the ``base_totals`` and the record counts."""
+    tables, buyers = {**totals, **derived_totals(totals)}, totals["sales_by_customer"]
+
+    def chart(name: str, *order: ColumnOrName) -> DataFrame:
+        return tables[name].drop("line_count").orderBy(*order)
+
+    best_products, best_buyers = sales.best_first("product_id"), sales.best_first("customer_id")
     return {
-        **{name: rows.drop("line_count") for name, rows in sales_charts.items()},
-        "product_by_color": colors,
-        "list_price_dist": catalog.price_distribution(products),
-        "cost_vs_price": catalog.cost_against_price(products),
-        "data_quality_summary": kpis.quality_summary(buyers, counts),
-        "kpi_summary": kpis.dashboard_kpis(products, buyers, counts),
+        "sales_by_product": lambda: chart("sales_by_product", *best_products),
+        "top10_products": lambda: tables["top10_products"].drop("line_count"),
+        "sales_by_customer": lambda: chart("sales_by_customer", *best_buyers).limit(TOP_CUSTOMERS),
+        "sales_by_month": lambda: chart("sales_by_month", "year_month"),
+        "sales_by_year": lambda: chart("sales_by_year", "year"),
+        "data_quality_summary": lambda: kpis.quality_summary(buyers, counts),
+        "kpi_summary": lambda: kpis.dashboard_kpis(products, buyers, counts),
     }
 
 
-def datasets_of_sources(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The same datasets straight from the raw sources, which scans the order lines once."""
+def datasets_of_sources(raw: Mapping[str, DataFrame]) -> Datasets:
+    """All datasets straight from the raw sources, which scans the order lines once."""
     checks = check_sources(raw, carried=(*sales.TOTALLED_FIELDS, "order_date"))
     headers, details = (checks[layout.name].first_rows for layout in (ORDER_HEADER, ORDER_DETAIL))
     stored = materialize_all(
@@ -52,15 +64,16 @@ def datasets_of_sources(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         }
     )
     totals = materialize_all(base_totals(stored["lines"], stored["products"]))
-    return chart_datasets(stored["products"], totals, stored["counts"])
+    of_sales = sales_datasets(stored["products"], totals, stored["counts"])
+    return catalog_datasets(stored["products"]) | of_sales
 
 
-def write_datasets(publication: Publication, datasets: Mapping[str, DataFrame]) -> None:
+def write_datasets(publication: Publication, datasets: Datasets) -> None:
     """Write each dataset under ``dashboard``, and a CSV copy of that under ``dashboard_csv``."""
 
     def write(name: str) -> None:
         table = f"dashboard/{name}"
-        publication.write(table, datasets[name])
+        publication.write(table, datasets[name]())
         publication.write(f"dashboard_csv/{name}", publication.read(table), format="csv")
 
     concurrently(publication.spark, write, datasets)

@@ -168,7 +168,7 @@ class Refresh:
         def star_and_reports() -> None:
             first_steps = self._transform, self._write_dimensions
             together(spark, *(partial(step, records) for step in first_steps))
-            together(spark, reports, self._write_facts)
+            together(spark, reports, self._write_facts, self._write_catalog_charts)
 
         together(spark, star_and_reports, lambda: self._load_operational(records))
         self._publish()
@@ -241,12 +241,17 @@ class Refresh:
             log.warning("Only %d of %d order lines became facts", facts, lines)
         return figures | {"counts_match": facts == lines}
 
+    @_stage("catalog_charts")
+    def _write_catalog_charts(self) -> None:
+        products = self._publication.read(transformation.CLEAN_PRODUCT)
+        dashboard.write_datasets(self._publication, dashboard.catalog_datasets(products))
+
     @_stage("dashboard")
     def _write_dashboard(self) -> None:
         publication = self._publication
 
         def charts() -> None:
-            datasets = dashboard.chart_datasets(
+            datasets = dashboard.sales_datasets(
                 publication.read(transformation.CLEAN_PRODUCT),
                 transformation.written_totals(publication),
                 publication.read(staging.VALIDATION_REPORT),

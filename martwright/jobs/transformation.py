@@ -10,6 +10,7 @@ from martwright.functions.dates import month_label
 from martwright.plans import catalog, sales
 from martwright.plans.cleaning import Records
 from martwright.scratch import materialize
+from martwright.session import concurrently
 from martwright.sources.layouts import POSITION
 from martwright.sources.store import Publication, Snapshot
 
@@ -42,9 +43,13 @@ def write_cleaned(publication: Publication, records: Records) -> None:
 
 
 def write_base_totals(publication: Publication) -> None:
-    products = publication.read(CLEAN_PRODUCT)
-    totals = base_totals(publication.read(CLEAN_SALES), products)
-    _write_aggregates(publication, totals | {"product_margin": catalog.margins(products)})
+    products, lines = publication.read(CLEAN_PRODUCT), publication.read(CLEAN_SALES)
+    builders = (
+        lambda: _totals_of_orders(lines),
+        lambda: {"sales_by_product": sales.by_product(lines, products)},
+        lambda: {"product_margin": catalog.margins(products)},
+    )
+    concurrently(publication.spark, lambda build: _write_aggregates(publication, build()), builders)
 
 
 def write_derived_totals(publication: Publication) -> None:
@@ -56,15 +61,16 @@ def _write_aggregates(publication: Publication, tables: Mapping[str, DataFrame])
 
 
 def base_totals(lines: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
-    """The three aggregates that all others derive from.
+    """The three aggregates that all others derive from."""
+    return {"sales_by_product": sales.by_product(lines, products), **_totals_of_orders(lines)}
+
 
-    An order has one customer and one day, so those two come from one table of order totals.
-    """
+def _totals_of_orders(lines: DataFrame) -> dict[str, DataFrame]:
+    """An order has one customer and one day, so these need no distinct count over the lines."""
     counts = {"order_count": F.lit(1), "line_count": F.count("*")}
     by_order = sales.line_sums(lines, "sales_order_id", "customer_id", "order_date", **counts)
     orders = materialize(by_order)
     return {
-        "sales_by_product": sales.by_product(lines, products),
         "sales_by_customer": sales.summed(orders, "customer_id"),
         "sales_by_date": sales.summed(sales.dated(orders), "order_day"),
     }
@@ -80,7 +86,8 @@ def derived_totals(totals: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The best sellers and the totals per month and year, from the ``base_totals``."""
     day = F.col("order_day")
     calendar = named(year=F.year(day), month=F.month(day), year_month=month_label(day))
-    days = totals["sales_by_date"].select("*", *calendar)
+    # One row per day is little enough for one task, which then needs no shuffle to group or sort.
+    days = totals["sales_by_date"].coalesce(1).select("*", *calendar)
     ranked = totals["sales_by_product"].orderBy(*sales.best_first("product_id"))
     return {
         "top10_products": ranked.limit(TOP_PRODUCTS),

@@ -15,6 +15,9 @@ from martwright.sources.files import ScratchFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# No table is looked at before its write has returned, so none needs a marker file.
+WITHOUT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _lock = threading.RLock()
 _scoped_folder: ContextVar[ScratchFolder | None] = ContextVar("scratch_folder", default=None)
 _application_folders: dict[str, ScratchFolder] = {}
@@ -79,7 +82,7 @@ def materialize(frame: DataFrame, **write_options: str) -> DataFrame:
 
 
 def _stored(frame: DataFrame, path: str, write_options: Mapping[str, str]) -> DataFrame:
-    frame.write.options(**write_options).parquet(path)
+    frame.write.options(**WITHOUT_MARKER, **write_options).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

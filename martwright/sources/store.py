@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from martwright.functions.columns import named, quoted
 from martwright.functions.dates import time_literal, utc_now
-from martwright.scratch import scratch_scope
+from martwright.scratch import WITHOUT_MARKER, scratch_scope
 from martwright.session import apply_defaults, concurrently, literal_frame
 from martwright.sources.files import Folder, Journal
 
@@ -142,7 +142,7 @@ class Publication(Snapshot):
         """Write rows to a new folder, whose name tells how often they were merged before."""
         folder = f"write_id={_MERGED * merges}w{uuid.uuid4().hex[:16]}"
         path = f"{self.store.root}/{table}/{folder}"
-        writer = rows.write.options(**_WRITE_OPTIONS[like.format], **options)
+        writer = rows.write.options(**WITHOUT_MARKER, **_WRITE_OPTIONS[like.format], **options)
         writer.save(path, like.format, partitionBy=like.partition_by)
         if not like.partition_by:
             return [folder]

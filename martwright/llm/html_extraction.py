@@ -23,6 +23,8 @@ from martwright.session import apply_defaults
 GROUP_BYTES = 4 * 2**20
 # A parsed page takes about this much memory besides its markup.
 _BYTES_PER_PAGE = 12 * 2**10
+# However large pages are, a group gets about this many or more, enough for a template.
+_FEWEST_PAGES = 24
 
 _ARTICLES = ("article", "main")
 # Prose that the markup calls an article counts this many times.
@@ -43,7 +45,8 @@ def extract_main_text(pages: DataFrame, group_bytes: int = GROUP_BYTES) -> DataF
         "page_id", "url", F.nvl("html", F.lit("")).alias("html"), F.xxhash64(host).alias("site")
     )
     size = F.sum(F.octet_length("html") + _BYTES_PER_PAGE)
-    sites = rows.groupBy("site").agg(F.ceil(size / group_bytes).alias("groups"))
+    groups = F.least(F.ceil(size / group_bytes), F.floor(F.count("*") / _FEWEST_PAGES))
+    sites = rows.groupBy("site").agg(groups.alias("groups"))
     large_sites = materialize(sites.where("groups > 1"))
     group = F.pmod(F.xxhash64("page_id", "url", "html"), F.nvl("groups", F.lit(1)))
     return (

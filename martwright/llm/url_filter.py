@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from martwright.functions.columns import literal_array, named, quoted
 from martwright.llm.arrays import numbers
 from martwright.operators.joins import lookup
-from martwright.scratch import scratch_path
+from martwright.scratch import shared_folder
 from martwright.session import apply_defaults, literal_frame
-from martwright.sources.files import Folder
+from martwright.sources.files import ScratchFolder
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -131,7 +131,8 @@ def _candidates(label_counts: Sequence[int], path_lengths: Sequence[int]) -> Col
 def _publish_shards(entries: DataFrame, count: int) -> list[str | None]:
     """The file names, by digest modulo ``count``. Tasks sort them; one at a time is held here."""
     spark = entries.sparkSession
-    folder, names = Folder(spark, scratch_path(spark, "url-rules")), [None] * count
+    # Every executor that joins later fetches the files, so they must outlast any scratch scope.
+    folder, names = ScratchFolder(spark, shared_folder(spark)), [None] * count
     shards = (
         entries.select(F.xxhash64("rule").alias("digest"), "rule", "verdict")
         .groupBy(F.pmod("digest", F.lit(count)))

@@ -108,19 +108,24 @@ def extract_sales(
 
     A line is known by its order and its position in the export, which must not change. Lines are
     looked for under orders that are new or after the watermark, and past the last line extracted.
-    Only a line put in further up, for an order that is long settled, is left to the full refresh.
+    If the export has gained or lost lines above that one, the settled orders are searched too.
     """
+
+    def lines_up_to(position: int | None) -> int:
+        return raw_details.where(F.col(POSITION) <= position).count()
+
     with store.publishing() as publication:
         watermark = Watermark(publication, "order_date", start, lateness)
         since_start = increments.placed_orders(raw_headers, watermark.start)
-        orders, order_id = watermark.take(since_start, "sales_order_id"), F.col("sales_order_id")
-        open_orders = orders.where(
-            F.col("is_new") | (F.col("order_date") > time_literal(watermark.time))
-        )
+        orders = searched = watermark.take(since_start, "sales_order_id")
+        last_line, lines_then = publication.state.get(SALES_EXTRACT, (None, 0))
+        if last_line is not None and lines_up_to(last_line) == lines_then:
+            is_recent = F.col("order_date") > time_literal(watermark.time)
+            searched = orders.where(F.col("is_new") | is_recent)
 
         # Both bounds reach the scans, which so skip most of the export and of the extract.
-        unsettled = order_id.between(*open_orders.agg(F.min(order_id), F.max(order_id)).first())
-        last_line = publication.state.get(SALES_EXTRACT)
+        order_id = F.col("sales_order_id")
+        unsettled = order_id.between(*searched.agg(F.min(order_id), F.max(order_id)).first())
         if last_line is not None:
             unsettled |= F.col(POSITION) > last_line
         placed = orders.select(order_id).distinct()
@@ -132,7 +137,7 @@ def extract_sales(
         increment = typed(lines, ORDER_DETAIL).withColumn("run_id", F.lit(publication.run_id))
         last = F.greatest(F.max(POSITION), F.lit(last_line))
         added = publication.append(SALES_EXTRACT, increment, last=last)
-        publication.state[SALES_EXTRACT] = added["last"]
+        publication.state[SALES_EXTRACT] = [added["last"], lines_up_to(added["last"])]
     return publication
 
 

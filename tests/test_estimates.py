@@ -6,6 +6,7 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
+from martwright.operators import clustering
 from martwright.plans import forecast
 from martwright.plans.cleaning import cleaned
 from martwright.queries import dashboard, insights, quality
@@ -106,3 +107,12 @@ def test_the_forecast_never_looks_past_its_training_period(spark):
     assert forecasts == predicted(*known, *[(1, "2024-02-01"), (4, "2024-02-02")] * 20)
     assert [(territory, 0 <= orders < 1) for territory, _, orders in forecasts] == [(1, True)] * 3
     assert predicted() == []
+
+
+def test_a_fit_that_does_not_settle_raises(spark, realistic_tables, monkeypatch):
+    monkeypatch.setattr(forecast, "_MAX_NEWTON_STEPS", 1)
+    monkeypatch.setattr(clustering, "_MAX_PASSES", 1)
+    monkeypatch.setattr(clustering, "_SETTLED", 0)
+    for query in (insights.order_volume_forecast, insights.customer_segments):
+        with pytest.raises(ArithmeticError, match="did not settle"):
+            query(spark, realistic_tables)

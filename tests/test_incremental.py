@@ -75,6 +75,10 @@ def test_a_second_export_neither_loses_nor_doubles_order_lines(spark, store):
     assert extract(orders, lines) == [20, 25, 30, 40, 50, 60, 70]
     assert store.snapshot().state["watermark/order_date/late_rows"] == 1
 
+    appended, put_in_above = (90, 2), (21, 2)
+    assert extract(orders, [*lines, appended]) == [20, 25, 30, 40, 50, 60, 70, 90]
+    assert extract(orders, [*lines, appended, put_in_above]) == [20, 21, 25, 30, 40, 50, 60, 70, 90]
+
 
 def test_two_deliveries_give_the_same_extract_as_one(spark, store, large_tables):
     headers, details = InputFolder(spark, large_tables).sources(ORDER_HEADER, ORDER_DETAIL).values()

@@ -24,6 +24,7 @@ from martwright.scratch import materialize
 MIN_LINES, MIN_CHARS = 3, 50
 
 _BEFORE_NONBLANK_LINE = r"\n(?=[^\S\n]*\S)"
+_NONBLANK_LINE = r"\S[^\n]*"
 _WHITE_SPACE = " \t\n\v\f\r"
 
 
@@ -56,16 +57,12 @@ def deduplicate_lines(
         by_document = _later_runs(docs, min_lines, min_chars).groupBy("key")
         deletions = keep(by_document.agg(F.flatten(F.collect_list(fresh)).alias("deleted")))
     changed = F.isnotnull("deleted")
-    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "deleted")
-    shortened = F.array_join(F.transform(staying, lambda line: F.get("lines", line)), "\n")
-    rows = (
-        attach(keyed_rows(docs, _identity()), deletions)
-        .withColumn("lines", F.when(changed, F.split("row.text", _BEFORE_NONBLANK_LINE)))
-        .withColumn("text", F.when(changed, shortened).otherwise(F.col("row.text")))
-    )
+    rows = attach(keyed_rows(docs, _identity()), deletions)
     if drop_emptied:
-        rows = rows.where(~changed | F.col("text").rlike(r"\S"))
-    row = F.col("row").withField("text", F.col("text"))
+        n_lines = F.regexp_count("row.text", F.lit(_NONBLANK_LINE))
+        rows = rows.where(~changed | (F.size("deleted") < n_lines))
+    text = F.when(changed, _without_lines("row.text", "deleted")).otherwise(F.col("row.text"))
+    row = F.col("row").withField("text", text)
     if count_as:
         row = row.withField(quoted(count_as), F.zeroifnull(F.array_size("deleted")).cast("long"))
     return rows.select(row.alias("row")).select("row.*")
@@ -75,6 +72,19 @@ def _identity() -> Column:
     return F.concat(F.nvl(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), "text")
 
 
+def _without_lines(text: str, deleted: str) -> Column:
+    """The lines are bound to a lambda variable, so that the text is split only once.
+
+    A column would not do: a later filter on the result makes Spark inline it for every line.
+    """
+
+    def rejoined(lines: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), deleted)
+        return F.array_join(F.transform(staying, lambda line: F.get(lines, line)), "\n")
+
+    return F.transform(F.array(F.split(text, _BEFORE_NONBLANK_LINE)), rejoined)[0]
+
+
 def _stretches(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     """Each document's stretches of lines that all occur more than once, if long enough."""
     pieces = F.split("text", _BEFORE_NONBLANK_LINE)

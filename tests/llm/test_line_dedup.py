@@ -61,3 +61,10 @@ def test_odd_rows(spark, rng):
     expected = [*unchanged, (6, "\nown\r\n\nend\n"), (9, "more")]
     assert in_any_order(found.select("doc_id", "text")) == in_any_order(expected)
     assert deduplicate_lines(docs.limit(0)).collect() == []
+
+
+def test_a_long_text_that_keeps_its_lines_can_be_filtered_afterwards(spark, rng):
+    line, own = prose(rng, 20), "\n".join(map(str, range(100_000)))
+    rows = [(1, line), (2, f"{line}\n{own}"), (3, f" \n\n\t{line}\r\n \n")]
+    found = deduplicate_lines(documents(spark, rows), drop_emptied=True).where("text != 'x'")
+    assert in_any_order(found.select("doc_id", "text")) == [(1, line), (2, own)]

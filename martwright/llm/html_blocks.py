@@ -40,6 +40,16 @@ _FURNITURE_NAME = re.compile(
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _DIGITS = re.compile(r"\d+")
 
+# Markup that browsers read, but on which the parser may fail, and an equivalent that it can read.
+_REPAIRS = (
+    # A marked section is a comment.
+    (re.compile(r"<!\["), "<! ["),
+    # A comment may end as soon as it has begun.
+    (re.compile(r"<!---?>"), "<!---->"),
+    # Eight digits lie beyond Unicode already, and Python refuses to convert thousands.
+    (re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*"), r"&#\1"),
+)
+
 
 @dataclass(eq=False)
 class Node:
@@ -58,11 +68,16 @@ class Node:
 
 
 def parse_page(html: str) -> list[Node]:
-    """All nodes in page order, the root first. Unclosed and stray tags are tolerated."""
+    """All nodes in page order, the root first. Unclosed and stray tags are tolerated.
+
+    If the page is cut off within a tag or a comment, that part is no text, as in a browser.
+    """
+    for pattern, equivalent in _REPAIRS:
+        html = pattern.sub(equivalent, html)
     parser = _Parser()
-    # Browsers read a marked section as a comment, whereas the parser may reject it.
-    parser.feed(html.replace("<![", "<! ["))
-    parser.close()
+    # The line end flushes the last text. Closing the parser instead would turn unfinished markup
+    # into text, and search the rest of the page again for every "<" in it.
+    parser.feed(html + "\n")
     parser.end_block()
     return parser.nodes
 

@@ -76,7 +76,14 @@ def test_of_two_crossing_classes_the_more_frequent_stays():
         ("<p>a<!-- <p>no --><span class=ad>b<span>c</span>d</span>e<p hidden>f", "ae"),
         ("<form><h1>Title</h1><p>A form wraps it all.</form>", "Title\nA form wraps it all."),
         ("plain 1 < 2", "plain 1 < 2"),
+        ("<p>fish &chips <", "fish &chips <"),
+        ("<p>R&amp", "R&"),
+        ('<p>cut off <a href="/wh', "cut off"),
+        ("<p>a<!-->b<!--->c<!-- cut <b>off", "abc"),
         pytest.param("<div>" * 5000 + "deep", "deep", id="deep"),
+        pytest.param("text" + "<a " * 100_000, "text", id="endless tag"),
+        pytest.param("text" + "<!--x>" * 100_000, "text", id="endless comment"),
+        pytest.param(f"&#{'0' * 5000}65;&#{'1' * 5000};", "A\ufffd", id="long references"),
     ],
 )
 def test_blocks(html, text):

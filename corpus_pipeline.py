@@ -23,12 +23,14 @@ def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, and the documents that consist of nothing else."""
+    """Delete later copies of runs of lines, and the documents that consist of nothing else.
+
+    An ``n_chars`` of type int or bigint is brought up to date; any other is left as it is.
+    """
     shortened = deduplicate_lines(docs, drop_emptied=True)
-    if "n_chars" not in docs.columns:
+    if dict(docs.dtypes).get("n_chars") not in ("int", "bigint"):
         return shortened
-    length = F.coalesce(F.length("text"), "n_chars")
-    return shortened.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
+    return shortened.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

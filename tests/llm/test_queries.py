@@ -117,3 +117,10 @@ def test_each_stage_of_the_pipeline_removes_its_own_cases(spark, rng, tmp_path):
 
 def test_the_pipeline_on_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], [], [])).collect() == []
+
+
+@pytest.mark.parametrize("n_chars, expected", [("7", 2), ("7L", 2), ("'seven'", "seven")])
+def test_only_a_whole_number_of_characters_is_updated(spark, n_chars, expected):
+    docs = documents(spark, [(1, "ab")]).selectExpr("*", f"{n_chars} AS n_chars")
+    shortened = corpus_pipeline.remove_repeated_lines(spark, docs, "")
+    assert shortened.dtypes == docs.dtypes and shortened.first().n_chars == expected

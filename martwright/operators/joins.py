@@ -22,6 +22,12 @@ def lookup(
     return rows.join(unpartitioned, key, how)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark would plan to broadcast the rows. It knows their size if they are stored."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def flag_matches(rows: DataFrame, others: DataFrame, on: str, flag: str) -> DataFrame:
     """Add a boolean that tells whether any of the ``others`` has the row's key."""
     keys = others.select(on).distinct().withColumn(flag, F.lit(True))

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from martwright.functions.columns import all_present, any_of, as_rows, named, names_where
 from martwright.functions.numbers import total
-from martwright.operators.joins import lookup, stacked
+from martwright.operators.joins import fits_broadcast, lookup, stacked
 from martwright.operators.quantiles import QuantileMethod, exact_quantiles
+from martwright.operators.sieve import attach
 from martwright.plans.cleaning import field_readers, typed
 from martwright.plans.outliers import IQR_MULTIPLIER, Fence, find_fences, outside_any
 from martwright.scratch import materialize
@@ -65,23 +66,31 @@ def repeated_keys(keys: DataFrame, layout: Layout) -> DataFrame:
 def with_zone(raw: DataFrame, layout: Layout, repeated: DataFrame) -> DataFrame:
     """Add each row's ``zone``, the ``reason`` for it and, if its key repeats, ``kept_line_no``.
 
-    Only the ``repeated_keys`` are joined back. If they are stored and Spark finds them few enough
-    to broadcast, the wide rows are never shuffled.
+    Only the ``repeated_keys``, which should be stored, are joined back. If they are few enough to
+    broadcast, no wide row is shuffled. Otherwise only those are that pass a filter of these keys.
     """
+    if fits_broadcast(repeated):
+        joined = lookup(raw, repeated, layout.key, "left")
+    else:
+        joined = attach(raw, repeated, *layout.key)
+    return _zoned(joined.selectExpr(*raw.columns, "kept_line_no"), layout)
+
+
+def _zoned(rows: DataFrame, layout: Layout) -> DataFrame:
     lacks_key, is_repeat = ~all_present(layout.key), F.col(POSITION) > F.col("kept_line_no")
     key_names = ", ".join(layout.key)
     zone = F.when(lacks_key, INVALID).when(is_repeat, DUPLICATES).otherwise(VALID)
     reason = F.when(lacks_key, f"NULL in key column(s): {key_names}").when(
         is_repeat, f"Duplicate key: {key_names}"
     )
-    joined = lookup(raw, repeated, layout.key, "left").selectExpr(*raw.columns, "kept_line_no")
-    return joined.withColumns({"zone": zone, "reason": reason})
+    return rows.withColumns({"zone": zone, "reason": reason})
 
 
 def quarantined(raw: DataFrame, layout: Layout) -> DataFrame:
     """The position, key, zone and reason of every row that is held back."""
     keys = raw.select(POSITION, *layout.key)
-    zoned = with_zone(keys, layout, repeated_keys(key_summary(keys, layout), layout))
+    repeated = repeated_keys(key_summary(keys, layout), layout)
+    zoned = _zoned(lookup(keys, repeated, layout.key, "left"), layout)
     return zoned.where(F.col("zone") != VALID).select(
         source_label(layout), POSITION, "zone", *_generic_key(layout), "kept_line_no", "reason"
     )

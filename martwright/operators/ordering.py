@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import ColumnOrName
+from martwright.operators.joins import lookup
 from martwright.scratch import materialize
 from martwright.session import literal_frame
 
@@ -23,6 +24,9 @@ Order = Sequence[ColumnOrName]
 # monotonically_increasing_id holds the partition above bit 33 and the place within it below.
 _BLOCK_SHIFT = 33
 
+# A bucket spans 2^16 positions, a bucket of buckets 2^16 of those, and so on.
+_BUCKET_BITS = 16
+
 # Pages that end within this many rows are cut with a top-k; deeper ones by numbering all rows.
 _SHALLOW_PAGE_ROWS = 10_000
 
@@ -164,6 +168,35 @@ def number_rows(rows: DataFrame, name: str, order: Order) -> DataFrame:
     return SortedRows.of(rows, order).with_position(name).rows()
 
 
+def number_by_position(rows: DataFrame, name: str, position: str) -> DataFrame:
+    """``number_rows`` for an order given by one column of unique integers, with nulls first.
+
+    Nothing is sampled or stored. A first pass, which reads no more columns than it must, counts
+    the rows per bucket of positions. The rows are then numbered within their buckets.
+    """
+    place = F.coalesce(F.col(position).cast("bigint"), F.lit(-(2**63)))
+    bucketed = rows.withColumn("_bucket", F.shiftright(place, _BUCKET_BITS))
+    starts = _rows_before(bucketed.groupBy("_bucket").count(), bits=64 - _BUCKET_BITS)
+    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(position))
+    numbered = bucketed.withColumn(name, within).join(starts, "_bucket", "left")
+    return numbered.withColumn(name, F.col("_before") + F.col(name)).drop("_bucket", "_before")
+
+
+def _rows_before(sizes: DataFrame, bits: int) -> DataFrame:
+    """The rows ``_before`` each ``_bucket`` of so many bits. No window has over 2^16 rows."""
+    parent = F.shiftright("_bucket", _BUCKET_BITS) if bits > _BUCKET_BITS else F.lit(0)
+    children = sizes.withColumn("_parent", parent)
+    earlier = _EARLIER_SUM.running("count", _EARLIER_SUM.passed("_bucket", "_parent"))
+    starts = children.select("_bucket", "_parent", earlier.alias("_before"))
+    if bits <= _BUCKET_BITS:
+        return starts.drop("_parent")
+    parents = children.groupBy("_parent").sum("count").toDF("_bucket", "count")
+    outer = _rows_before(parents, bits - _BUCKET_BITS).toDF("_parent", "_outer")
+    return lookup(starts, outer, "_parent", "left").selectExpr(
+        "_bucket", "_outer + _before AS _before"
+    )
+
+
 def top_rows(rows: DataFrame, count: int, name: str, order: Order) -> DataFrame:
     """The first ``count`` rows, led by an int that numbers them. The window sees only those."""
     place = F.row_number().over(Window.orderBy(*order)).alias(name)

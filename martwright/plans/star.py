@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from martwright.functions import dates
 from martwright.functions.columns import ColumnOrName, named
-from martwright.operators.joins import flag_matches, lookup
-from martwright.operators.ordering import number_rows
+from martwright.operators.joins import fits_broadcast, flag_matches, lookup
+from martwright.operators.ordering import number_by_position, number_rows
 from martwright.plans.cleaning import Records
 from martwright.plans.outliers import with_outlier_flag
-from martwright.plans.sales import LINE_FIELDS, dated
+from martwright.plans.sales import LINE_FIELDS, dated, line_sums
 from martwright.sources.layouts import POSITION, PRODUCT
 
 FIRST_DAY, LAST_DAY = date(2019, 1, 1), date(2026, 12, 31)
@@ -115,10 +115,17 @@ def fact_table(
 def fact_table_of_sales(
     dim_product: DataFrame, dim_customer: DataFrame, lines: DataFrame
 ) -> DataFrame:
-    """The same from sales lines with their position, which are joined to their orders already."""
+    """The same from sales lines with their position, which are joined to their orders already.
+
+    The lines should be stored. Many are numbered by bucket, which spares storing the facts twice;
+    a few are sorted, which takes fewer stages. The keys are the same.
+    """
     facts = lookup(dated(lines), dim_product.select("product_id", "product_key"), "product_id")
     facts = lookup(facts, dim_customer.select("customer_id", "customer_key"), "customer_id")
-    return with_surrogate_key(facts, "fact_id", *fact_columns())
+    if fits_broadcast(lines):
+        return with_surrogate_key(facts, "fact_id", *fact_columns())
+    chosen = facts.select(POSITION, *fact_columns())
+    return number_by_position(chosen, "fact_id", POSITION).select("fact_id", *chosen.columns[1:])
 
 
 def fact_columns() -> list[ColumnOrName]:
@@ -138,6 +145,19 @@ def facts_of(records: Records) -> DataFrame:
     return resolved(records._replace(products=products, customers=customers))
 
 
+def order_totals_of(records: Records) -> DataFrame:
+    """The facts summed per order, with its ``order_day``, ``order_year`` and ``customer_key``.
+
+    Lines are summed before they meet their header, so that join is one to one and cannot skew.
+    """
+    lines = lookup(records.details, records.products, "product_id", "left_semi")
+    totals = line_sums(lines, "sales_order_id", order_count=F.lit(1))
+    orders = totals.join(dated(records.headers), "sales_order_id")
+    return lookup(orders, records.customers, "customer_id", "left_semi").selectExpr(
+        *totals.columns, "order_day", "year(order_day) AS order_year", "customer_id AS customer_key"
+    )
+
+
 def star_join(
     fact_sales: DataFrame,
     dim_product: DataFrame | None = None,

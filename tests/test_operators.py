@@ -8,13 +8,14 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from martwright.operators import sieve
 from martwright.operators.changes import capture_changes, compare_tables
 from martwright.operators.clustering import k_means, standardized
 from martwright.operators.components import connected_components
 from martwright.operators.cooccurrence import frequent_pairs
 from martwright.operators.joins import flag_matches, side_by_side
 from martwright.operators.keys import first_rows
-from martwright.operators.ordering import SortedRows, number_rows, page_of
+from martwright.operators.ordering import SortedRows, number_by_position, number_rows, page_of
 from martwright.operators.quantiles import exact_quantiles
 from martwright.session import literal_frame
 from tests.samples import values
@@ -38,6 +39,31 @@ def test_rows_are_numbered_without_gaps_across_blocks(spark, many_blocks):
     assert values(numbered, "n", "id") == list(enumerate(sorted(ids, reverse=True), 1))
 
 
+def test_positions_are_numbered_across_buckets_of_every_level(spark, many_blocks):
+    borders = [side * 2**bits + n for side in (1, -1) for bits in (16, 32, 48) for n in (-1, 0, 1)]
+    scattered = Random(1).sample(range(-(2**50), 2**50), 300)
+    ids = sorted({*borders, *scattered, *range(-3, 200_000, 999), 1 - 2**63, 2**63 - 1})
+    rows = literal_frame(spark, zip([*ids[::-1], None]), "id bigint")
+    assert values(number_by_position(rows, "n", "id"), "n", "id") == [*enumerate([None, *ids], 1)]
+    assert values(number_by_position(rows.limit(0), "n", "id")) == []
+
+
+@pytest.mark.parametrize("filter_words", [2, sieve.FILTER_WORDS])
+def test_a_sifted_join_is_exact_also_with_a_saturated_filter(spark, monkeypatch, filter_words):
+    monkeypatch.setattr(sieve, "FILTER_WORDS", filter_words)
+    rows = spark.range(500).selectExpr("nullif(id, 3) AS key")
+    findings = spark.range(0, 900, 9).selectExpr("int(id) AS key", "-id AS found")
+    expected = {n: -n if n % 9 == 0 else None for n in range(500) if n != 3} | {None: None}
+    attached = sieve.attach(rows, findings, "key").collect()
+    assert len(attached) == 500 and dict(attached) == expected
+
+
+def test_a_sieve_holds_back_the_rows_of_other_keys(spark):
+    rows = spark.range(10_000).selectExpr("id div 100 AS a", "id % 100 AS b")
+    suspects, others = sieve.sift(rows, rows.where("a = b"), "a", "b")
+    assert (suspects.count(), others.count()) == (100, 9900)
+
+
 def test_neighbours_and_counts_carry_over_the_blocks_of_a_hot_key(spark, many_blocks):
     random = Random(2)
     rows = [

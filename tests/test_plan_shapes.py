@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from martwright.jobs import warehouse
 from martwright.operators.joins import lookup
 from martwright.operators.keys import first_rows
-from martwright.plans import increments, olap
+from martwright.plans import increments, olap, sales, star
 from martwright.plans.validation import check_source
 from martwright.queries import cubes, dashboard, loads, model, operations
+from martwright.queries._shared import clean_records
 from martwright.queries.index import all_queries
+from martwright.scratch import materialize
 from martwright.sources.inputs import InputFolder
-from martwright.sources.layouts import CUSTOMER, ORDER_HEADER
+from martwright.sources.layouts import CUSTOMER, ORDER_DETAIL, ORDER_HEADER, POSITION
+from tests.samples import values
 
 REPORT_AREAS = [area.__name__ for area in (cubes, dashboard, model, operations)]
 
@@ -68,6 +71,28 @@ def test_validation_does_not_shuffle_the_wide_rows_for_a_few_repeats(spark, real
     assert "Exchange hashpartitioning" not in plan_of(zones)
 
 
+def test_with_many_repeats_only_the_rows_that_may_repeat_are_shuffled(
+    spark, configure, awkward_tables
+):
+    check = check_source(InputFolder(spark, awkward_tables).source(ORDER_DETAIL), ORDER_DETAIL)
+    expected = values(check.zones())
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    zones = check.zones()
+    assert re.search(r"Exchange hashpartitioning.*\n.*Project.*\n.*Filter.*_bits", plan_of(zones))
+    assert values(zones) == expected
+
+
+def test_many_facts_get_the_same_keys_without_a_sorted_copy(spark, configure, realistic_tables):
+    products, customers, headers, details = clean_records(spark, realistic_tables)
+    lines = materialize(sales.sales_lines(headers, details, POSITION))
+    dimensions = star.product_dimension(products), star.customer_dimension(customers)
+    few = star.fact_table_of_sales(*dimensions, lines)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    many = star.fact_table_of_sales(*dimensions, lines)
+    assert set(lines.inputFiles()) <= set(many.inputFiles()) - set(few.inputFiles())
+    assert (many.dtypes, values(many)) == (few.dtypes, values(few))
+
+
 def test_a_range_of_years_prunes_the_published_fact(spark, store, shop_tables):
     loads.star_schema_load(spark, shop_tables, target=store.root)
     plan = plan_of(olap.drill_down(warehouse.published_facts(store.snapshot()), (2024, 2024)))

@@ -1,7 +1,8 @@
 """Roll-up, drill-down, slice, dice and cube.
 
-Every function takes ``facts`` as ``star.facts_of`` gives them for raw sources, or as
-``star.star_join`` does for a published mart, where ``years`` prunes the fact's partitions.
+``facts`` are taken as ``star.facts_of`` gives them for raw sources, or as ``star.star_join`` does
+for a published mart, where ``years`` prunes the fact's partitions. Cuts by time alone can also
+start from the ``orders`` of ``star.order_totals_of``, which are cheaper to get from raw sources.
 Subtotals are taken from the finest aggregate, so the facts themselves are never multiplied.
 """
 
@@ -34,7 +35,15 @@ _CUBE_DIMENSIONS = ("year", "color", "territory_id", "online_order_flag")
 
 def roll_up(facts: DataFrame, years: Years = CALENDAR_YEARS) -> DataFrame:
     """Sales, quantity, orders and distinct customers per day, month and year."""
-    visits = line_totals(_in_years(facts, years), "order_day", "customer_key")
+    return _rolled_up(line_totals(_in_years(facts, years), "order_day", "customer_key"))
+
+
+def roll_up_orders(orders: DataFrame, years: Years = CALENDAR_YEARS) -> DataFrame:
+    """``roll_up`` from the totals per order."""
+    return _rolled_up(_in_years(orders, years))
+
+
+def _rolled_up(visits: DataFrame) -> DataFrame:
     customers = F.count_distinct("customer_key")
     periods = summed_by_period(visits, ("day", "month", "year"), unique_customers=customers)
     month_name = F.when(F.col("grain") != "year", dates.month_name("period_start"))
@@ -45,7 +54,16 @@ def roll_up(facts: DataFrame, years: Years = CALENDAR_YEARS) -> DataFrame:
 
 def drill_down(facts: DataFrame, years: Years = CALENDAR_YEARS) -> DataFrame:
     """Every year, quarter, month and day, with the calendar columns filled down to its level."""
-    nodes = summed_by_period(line_sums(_in_years(facts, years), "order_day"), _HIERARCHY)
+    return _drilled_down(line_sums(_in_years(facts, years), "order_day"))
+
+
+def drill_down_orders(orders: DataFrame, years: Years = CALENDAR_YEARS) -> DataFrame:
+    """``drill_down`` from the totals per order."""
+    return _drilled_down(summed(_in_years(orders, years), "order_day"))
+
+
+def _drilled_down(days: DataFrame) -> DataFrame:
+    nodes = summed_by_period(days, _HIERARCHY)
     level, start = F.col("grain"), F.col("period_start")
     return nodes.select(
         level.alias("level"),

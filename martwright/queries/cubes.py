@@ -19,12 +19,16 @@ _COLORS = ("Black", "Silver")
 
 def olap_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Sales, quantity, orders and distinct customers, rolled up from days to months to years."""
-    return olap.roll_up(_facts(spark, folder))
+    if mart := _published_star(spark, folder):
+        return olap.roll_up(warehouse.published_facts(mart))
+    return olap.roll_up_orders(star.order_totals_of(clean_records(spark, folder)))
 
 
 def olap_drilldown(spark: SparkSession, folder: str) -> DataFrame:
     """Sales and quantity at every node of the year, quarter, month and day hierarchy."""
-    return olap.drill_down(_facts(spark, folder))
+    if mart := _published_star(spark, folder):
+        return olap.drill_down(warehouse.published_facts(mart))
+    return olap.drill_down_orders(star.order_totals_of(clean_records(spark, folder)))
 
 
 def olap_slice_color(spark: SparkSession, folder: str, color: str = "Black") -> DataFrame:

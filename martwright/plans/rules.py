@@ -1,7 +1,8 @@
 """Configurable data quality rules over the raw sources.
 
-All rules of a source are measured by one aggregate. A rule that cannot be measured, because it
-names an unknown source, type or column, fails by itself and never stops the others.
+The rules of a source are measured by one aggregate, and by one more for each further column whose
+duplicates are counted. A rule that cannot be measured, because it names an unknown source, type
+or column, fails by itself and never stops the others.
 """
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
@@ -127,13 +128,12 @@ def evaluate_rules(
         return _count_outliers(raw[source], source, measurable[source])
 
     def judge_source(source: str) -> dict[Rule, RuleResult]:
-        own = measurable[source]
-        aggregates = raw[source].agg(F.count("*"), *map(_aggregate, own))
-        (row_count, *figures), outlying = together(
-            spark, aggregates.first, lambda: count_outliers(source)
-        )
+        passes = _passes(measurable[source])
+        scans = [raw[source].agg(F.count("*"), *map(_aggregate, own)).first for own in passes]
+        outlying, *measured = together(spark, lambda: count_outliers(source), *scans)
         return {
             rule: _judge(rule, outlying if rule.rule_type == _OUTLIER_TYPE else figure, row_count)
+            for own, (row_count, *figures) in zip(passes, measured)
             for rule, figure in zip(own, figures)
         }
 
@@ -185,6 +185,18 @@ def _fault(rule: Rule, raw: Mapping[str, DataFrame]) -> RuleResult | None:
     return None
 
 
+def _passes(rules: Sequence[Rule]) -> list[list[Rule]]:
+    """The rules in groups with at most one distinct count. With more, Spark multiplies all rows."""
+    counting, others = {}, []
+    for rule in rules:
+        if rule.rule_type == "DUPE_RATIO_MAX":
+            counting.setdefault(rule.column, []).append(rule)
+        else:
+            others.append(rule)
+    first, *further = counting.values() or [[]]
+    return [others + first, *further]
+
+
 def _count_outliers(rows: DataFrame, source: str, rules: Iterable[Rule]) -> int:
     """Finding the fences takes passes of its own, so that is done only if a rule asks for it."""
     layout = LAYOUTS[source]

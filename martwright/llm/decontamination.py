@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import named
-from martwright.llm.sieve import attach, fingerprint, keyed_rows, sift
+from martwright.llm.fingerprints import fingerprint, keyed_rows
 from martwright.llm.workspace import workspace
 from martwright.operators.joins import lookup
+from martwright.operators.sieve import attach, sift
 from martwright.scratch import materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -86,7 +87,7 @@ def drop_contaminated(
     """The rows without any overlap, unchanged."""
     with workspace(docs.sparkSession) as keep:
         found = keep(_overlaps(docs, benchmark, matching).groupBy("key").count())
-    return attach(keyed_rows(docs), found).where("count IS NULL").select("row.*")
+    return attach(keyed_rows(docs), found, "key").where("count IS NULL").select("row.*")
 
 
 def _keyed_ids(docs: DataFrame) -> DataFrame:

@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 
 from martwright.functions.columns import named
 from martwright.llm import arrays
+from martwright.llm.fingerprints import fingerprint, keyed_rows
 from martwright.llm.groups import link_components, relabel
 from martwright.llm.prefixes import signed_sets
-from martwright.llm.sieve import fingerprint, keyed_rows, sift
 from martwright.llm.word_batches import word_batches
 from martwright.llm.workspace import workspace
 from martwright.operators.joins import lookup
+from martwright.operators.sieve import sift
 from martwright.scratch import materialize, scratch_scope
 
 SHINGLE_WORDS = 5

@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import named, quoted
-from martwright.llm.sieve import attach, fingerprint, keyed_rows
+from martwright.llm.fingerprints import fingerprint, keyed_rows
 from martwright.llm.suffix_array import SUFFIX, later_occurrences, suffix_array
 from martwright.llm.workspace import workspace
 from martwright.operators.joins import lookup
+from martwright.operators.sieve import attach
 from martwright.scratch import materialize
 
 MIN_LINES, MIN_CHARS = 3, 50
@@ -57,7 +58,7 @@ def deduplicate_lines(
         by_document = _later_runs(docs, min_lines, min_chars).groupBy("key")
         deletions = keep(by_document.agg(F.flatten(F.collect_list(fresh)).alias("deleted")))
     changed = F.isnotnull("deleted")
-    rows = attach(keyed_rows(docs, _identity()), deletions)
+    rows = attach(keyed_rows(docs, _identity()), deletions, "key")
     if drop_emptied:
         n_lines = F.regexp_count("row.text", F.lit(_NONBLANK_LINE))
         rows = rows.where(~changed | (F.size("deleted") < n_lines))

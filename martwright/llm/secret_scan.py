@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import any_of, named
-from martwright.llm.sieve import attach, fingerprint
+from martwright.llm.fingerprints import fingerprint
 from martwright.llm.trigram_query import EVERYTHING, Query, trigram_query
 from martwright.llm.workspace import workspace
 from martwright.operators.joins import lookup
+from martwright.operators.sieve import attach
 from martwright.scratch import materialize
 
 
@@ -137,7 +138,7 @@ def _candidates(
             .select("key", *named(**verdicts))
             .where(any_of(map(F.col, verdicts)))
         )
-        texts = attach(texts, materialize(intersected))
+        texts = attach(texts, materialize(intersected), "key")
         wanted |= {number: F.col(f"rule_{number}") for number in indexed}
     numbers = F.array_compact(F.array(*(F.when(yes, number) for number, yes in wanted.items())))
     return texts.select("key", "text", F.explode(numbers).alias("rule"))

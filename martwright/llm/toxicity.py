@@ -22,9 +22,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import ColumnOrName, as_column, named
-from martwright.llm.sieve import sift
 from martwright.llm.workspace import workspace
 from martwright.operators.joins import lookup, stacked
+from martwright.operators.sieve import sift
 from martwright.scratch import materialize
 
 # The dictionaries are trained on at most this many labelled ids of each class.

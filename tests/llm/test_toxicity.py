@@ -51,3 +51,10 @@ def test_without_labels_nothing_is_toxic(spark, rng):
     score = ToxicityModel.fit(docs, labels(spark, [])).score("text")
     lowest, highest = docs.select(score.alias("score")).agg(F.min("score"), F.max("score")).first()
     assert 0 < lowest <= highest < 0.5
+
+
+def test_labels_may_have_ids_of_another_integer_type(spark, rng):
+    docs = documents(spark, [(n, (prose if n % 3 else rude)(rng, 40)) for n in range(90)])
+    given = labels(spark, [(n, int(n % 3 == 0)) for n in range(90)])
+    narrow = given.withColumn("doc_id", F.col("doc_id").cast("int"))
+    assert ToxicityModel.fit(docs, narrow) == ToxicityModel.fit(docs, given)

@@ -117,15 +117,28 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> Data
         return F.aggregate(compared, F.lit(0), lambda total, cost: total + cost) <= allowed
 
     starts = F.filter(F.sequence(F.lit(1 - window), F.lit(0)), agrees)
+    diagonal = F.expr("word - origin.item_word").alias("diagonal")
     return (
         hits.withColumn("costs", costs)
         .withColumn("start", F.explode(starts))
-        .groupBy("key", "origin.item_id", F.expr("word - origin.item_word").alias("diagonal"))
-        .agg(
-            F.expr("min(word + start)").alias("first_word"),
-            F.expr("max(word + start + needed) - min(word + start)").alias("n_words"),
+        .groupBy("key", "origin.item_id", "needed", diagonal)
+        .agg(F.expr("sort_array(collect_set(word + start))").alias("starts"))
+        .select("key", "item_id", F.inline(_merged_windows("starts", F.col("needed"))))
+    )
+
+
+def _merged_windows(starts: str, width: Column) -> Column:
+    """``first_word`` and ``n_words`` of each run of windows that overlap or touch."""
+
+    def without_neighbour(step: int) -> Column:
+        return F.filter(
+            starts, lambda at, n: F.nvl(F.abs(F.get(starts, n + step) - at) > width, F.lit(True))
         )
-        .drop("diagonal")
+
+    return F.zip_with(
+        without_neighbour(-1),
+        without_neighbour(1),
+        lambda first, last: F.struct(*named(first_word=first, n_words=last + width - first)),
     )
 
 

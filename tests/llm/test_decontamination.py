@@ -48,6 +48,15 @@ def test_overlaps_are_found_anywhere_in_a_long_text(spark, rng):
     assert sorted(map(tuple, found.collect())) == [(n, 9, n, 20) for n in places]
 
 
+def test_two_passages_of_one_item_do_not_take_in_the_words_between_them(spark, rng):
+    item = words(rng, 90)
+    text = " ".join(item[:15] + words(rng, 55) + item[70:])
+    docs, items = documents(spark, [(1, text)]), benchmark(spark, [(9, " ".join(item))])
+    # Each passage reaches two words further, since that many may differ.
+    assert in_any_order(find_overlaps(docs, items)) == [(1, 9, 0, 17), (1, 9, 68, 22)]
+    assert in_any_order(flag_contaminated(docs, items)) == [(1, True, 22, 9)]
+
+
 def test_odd_rows(spark, rng):
     item, short, tiny = prose(rng, 15), prose(rng, 8), prose(rng, 7)
     items = benchmark(spark, [(2, item), (1, item), (None, short), (3, tiny), (4, None), (5, "")])

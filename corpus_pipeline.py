@@ -4,8 +4,12 @@ Every stage takes the session, the documents that the stage before it kept, and
 holds ``labels`` and ``benchmark``. All but the last return the columns that they were given. Null
 and empty texts pass all filters and get no tokens. Repeated rows with words are reduced to one by
 the near-duplicate stage. An empty table gives an empty result.
+
+    spark-submit corpus_pipeline.py INPUT_FOLDER TARGET_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,8 @@ from martwright.llm.line_dedup import deduplicate_lines
 from martwright.llm.queries import table, tokenizer, toxicity_model
 from martwright.llm.toxicity import drop_toxic
 from martwright.scratch import Generations, scratch_scope
+from martwright.session import build_session, literal_frame
+from martwright.sources.store import Store
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,3 +76,38 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch_scope(spark):
             docs = results.advance(stage(spark, docs, sf_dir))
     return docs
+
+
+def publish(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Like ``run``, but keeps each stage's result as the table ``corpus/<stage>`` of a store.
+
+    A stage is published as soon as it is complete, and a restart goes on after the last such one.
+    So a target serves one input as it was: take a new one for changed documents. Returns each
+    ``stage`` with its ``rows_in`` and ``rows_out``, and the ``path`` of its Parquet files.
+    """
+    store, docs, report = Store(spark, target), table(spark, folder, "documents"), []
+    source, rows_in = folder.rstrip("/"), docs.count()
+    for name, stage in STAGES:
+        result = f"corpus/{name}"
+        with store.publishing() as publication:
+            if (earlier := publication.state.setdefault("corpus_source", source)) != source:
+                raise ValueError(f"{target} holds the corpus made from {earlier}")
+            if result not in publication:
+                publication.write(result, stage(spark, docs, folder))
+        docs = publication.read(result)
+        rows_out = docs.count()
+        report.append((name, rows_in, rows_out, *publication.paths(result)))
+        rows_in = rows_out
+    return literal_frame(spark, report, "stage string, rows_in long, rows_out long, path string")
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("folder", help="holds the Parquet tables documents, labels and benchmark")
+    parser.add_argument("target", help="gets each stage's result; name it again to resume a run")
+    options = parser.parse_args()
+    publish(build_session(), options.folder, options.target).show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()

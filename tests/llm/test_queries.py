@@ -124,3 +124,24 @@ def test_only_a_whole_number_of_characters_is_updated(spark, n_chars, expected):
     docs = documents(spark, [(1, "ab")]).selectExpr("*", f"{n_chars} AS n_chars")
     shortened = corpus_pipeline.remove_repeated_lines(spark, docs, "")
     assert shortened.dtypes == docs.dtypes and shortened.first().n_chars == expected
+
+
+def test_a_published_pipeline_resumes_after_its_last_complete_stage(spark, tmp_path, monkeypatch):
+    folder = write_folder(spark, tmp_path / "first", [(1, "a"), (2, "b"), (3, "c")], [], [])
+    target, calls = str(tmp_path / "target"), []
+
+    def drop_lowest(spark, docs, folder):
+        calls.append(min(row.doc_id for row in docs.collect()))
+        if len(calls) == 2:
+            raise OSError("disk full")
+        return docs.where(f"doc_id > {calls[-1]}")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("one", drop_lowest), ("two", drop_lowest)])
+    with pytest.raises(OSError, match="disk full"):
+        corpus_pipeline.publish(spark, folder, target)
+    report = corpus_pipeline.publish(spark, folder, target).collect()
+    assert calls == [1, 2, 2]
+    assert [row[:3] for row in report] == [("one", 3, 2), ("two", 2, 1)]
+    assert in_any_order(spark.read.parquet(report[-1].path).select("text")) == [("c",)]
+    with pytest.raises(ValueError, match="made from"):
+        corpus_pipeline.publish(spark, write_folder(spark, tmp_path / "other", [], [], []), target)

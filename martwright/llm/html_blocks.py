@@ -37,6 +37,8 @@ _FURNITURE_NAME = re.compile(
     r"|sidebar|menu|nav|navbar|navigation|breadcrumbs?|header|masthead|footer|comments?|related"
     r"|share|social|popup|modal|contentinfo|complementary|dialog|search)(?![a-z])"
 )
+# Names that tell what an article is filed under or allows, and not what the element is.
+_TOPIC_NAME = re.compile(r"(?<!\S)(?:(?:tag|category|topic)-\S*|comments-(?:open|closed))")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _DIGITS = re.compile(r"\d+")
 
@@ -103,7 +105,7 @@ class _Parser(HTMLParser):
             return
         given = {name: (value or "").lower() for name, value in attrs}
         names = " ".join(given[name] for name in ("class", "id", "role") if name in given)
-        is_furniture = tag in _FURNITURE or bool(names and _FURNITURE_NAME.search(names))
+        is_furniture = tag in _FURNITURE or bool(names and self._named_as_furniture(tag, given))
         hidden = "hidden" in given or bool(_HIDDEN_STYLE.search(given.get("style", "")))
         if tag in _BLOCKS and not self._open[-1].unread:
             self.end_block()
@@ -134,6 +136,14 @@ class _Parser(HTMLParser):
             self._add(Node("", text, link_chars=min(self._link_chars, len(text))))
         self._pieces, self._link_chars = [], 0
 
+    def _named_as_furniture(self, tag: str, attributes: dict[str, str]) -> bool:
+        """A heading's id merely repeats its words, and classes within code colour its syntax."""
+        if tag not in _BLOCKS and (self._open_tags["pre"] or self._open_tags["code"]):
+            return False
+        telling = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+        names = " ".join(attributes.get(name, "") for name in telling)
+        return bool(_FURNITURE_NAME.search(_TOPIC_NAME.sub("", names)))
+
     def _close(self, tag: str):
         while True:
             if self._open[-1].block is not self._open[-2].block:

@@ -75,6 +75,9 @@ def test_of_two_crossing_classes_the_more_frequent_stays():
         ("<article><p><b>one<br><p>two</p></b></i></article>", "one\ntwo"),
         ("<p>a<!-- <p>no --><span class=ad>b<span>c</span>d</span>e<p hidden>f", "ae"),
         ("<form><h1>Title</h1><p>A form wraps it all.</form>", "Title\nA form wraps it all."),
+        ('<p>a<h2 id="related-work">Related work</h2><h2 class="ad">b</h2>', "a\nRelated work"),
+        ('<pre><code><span class="comment"># why</span> x = 1</code></pre>', "# why x = 1"),
+        ('<article class="tag-cookies category-social comments-open">Bake</article>', "Bake"),
         ("plain 1 < 2", "plain 1 < 2"),
         ("<p>fish &chips <", "fish &chips <"),
         ("<p>R&amp", "R&"),

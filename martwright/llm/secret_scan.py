@@ -52,10 +52,14 @@ BASE_RULES = (
 # The published formats of other common credentials.
 DEFAULT_RULES = (
     *BASE_RULES,
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    SecretRule(
+        "private_key",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+        r"(?:[A-Za-z0-9+/=\s\\]*+-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
+    ),
     SecretRule("github_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("slack_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
-    SecretRule("web_token", r"\beyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
+    SecretRule("web_token", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
     SecretRule("url_password", r"://[^\s/:@]+:[^\s/@]{3,}@"),
 )
 

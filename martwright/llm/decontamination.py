@@ -5,6 +5,10 @@ word in a gap leaves the hash unchanged. Equal hashes are joined, and the words
 compared one by one. The masks are lossless, which is checked: wherever the allowed substitutions
 fall in a window, some mask fits between them. All of it runs in built-in functions.
 
+Many items may share a phrase, such as an instruction. Hits on it are not paired with all of those
+items: the windows around them are looked up, under every mask that skips just the allowed number
+of words. The verdicts are the same.
+
 Words are runs of letters and digits, lower-cased, so case, punctuation and line breaks hide
 nothing. Null and empty texts match nothing, and repeated rows get the same result.
 """
@@ -15,7 +19,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.columns import named
+from martwright.functions.columns import literal_array, named
 from martwright.llm.fingerprints import fingerprint, keyed_rows
 from martwright.llm.workspace import workspace
 from martwright.operators.joins import lookup
@@ -25,6 +29,8 @@ from martwright.scratch import materialize
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 # Texts are seeded in overlapping pieces, so that no row of a long text carries all of it.
 _PIECE_WORDS = 512
+# A seed with more places in the benchmark than this is looked up instead of compared with each.
+CROWDED_ABOVE = 32
 
 
 @dataclass(frozen=True)
@@ -106,8 +112,26 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> Data
         )
     )
     suspects, _ = sift(_seeds(docs, fingerprint("text"), matching), wanted, "seed")
-    hits = suspects.select("key", "word", "seed", around.alias("found")).join(wanted, "seed")
+    hits = suspects.select("key", "word", "seed", around.alias("found"))
+    crowded = wanted.groupBy("seed").count().where(F.col("count") > CROWDED_ABOVE)
+    if crowded.isEmpty():
+        windows = _compared_windows(hits, wanted, matching)
+    else:
+        sides = materialize(hits), wanted
+        rare = (lookup(side, crowded, "seed", "left_anti") for side in sides)
+        common = (lookup(side, crowded, "seed", "left_semi") for side in sides)
+        windows = _compared_windows(*rare, matching).union(_looked_up_windows(*common, matching))
+    diagonal = F.expr("word - origin.item_word").alias("diagonal")
+    return (
+        windows.groupBy("key", "origin.item_id", "needed", diagonal)
+        .agg(F.expr("sort_array(collect_set(word + start))").alias("starts"))
+        .select("key", "item_id", F.inline(_merged_windows("starts", F.col("needed"))))
+    )
 
+
+def _compared_windows(hits: DataFrame, wanted: DataFrame, matching: Matching) -> DataFrame:
+    """Each hit against every place of its seed; a window's ``start`` counts from the seed."""
+    window = matching.window
     # A place beyond the end of either text costs more than is ever allowed.
     costs = F.zip_with("found", "expected", lambda a, b: F.nvl((a != b).cast("int"), F.lit(window)))
     allowed = F.when(F.col("needed") == window, matching.substitutions).otherwise(0)
@@ -117,13 +141,43 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> Data
         return F.aggregate(compared, F.lit(0), lambda total, cost: total + cost) <= allowed
 
     starts = F.filter(F.sequence(F.lit(1 - window), F.lit(0)), agrees)
-    diagonal = F.expr("word - origin.item_word").alias("diagonal")
+    compared = hits.join(wanted, "seed").withColumn("costs", costs)
+    return compared.select("key", "word", "origin", "needed", F.explode(starts).alias("start"))
+
+
+def _looked_up_windows(hits: DataFrame, wanted: DataFrame, matching: Matching) -> DataFrame:
+    """The same windows at a fixed cost per hit, however many items share its seed."""
+    offered = _variants(wanted, "expected", matching).where("length = needed")
+    known = materialize(offered.groupBy("variant").agg(F.min("origin").alias("origin")))
+    suspects, _ = sift(_variants(hits, "found", matching), known, "variant")
+    asked = suspects.select("key", "word", "length", "start", "variant")
+    return lookup(asked, known, "variant").select("key", "word", "origin", "length", "start")
+
+
+def _variants(seeds: DataFrame, around: str, matching: Matching) -> DataFrame:
+    """Each window that holds the seed, once for every choice of words that may differ.
+
+    A ``variant`` has those words blanked, so two windows agree exactly if they share one.
+    """
+    window = matching.window
+    shapes = [[True] * length for length in range(matching.min_words, window)]
+    for replaced in combinations(range(window), matching.substitutions):
+        shapes.append([place not in replaced for place in range(window)])
+    starts = literal_array(range(min(map(len, matching.masks)) - window, 1), "int")
+
+    def word_at(place: Column | int) -> Column:
+        return F.get(around, F.col("start") + window - 1 + place)
+
+    def spelled(place: int) -> Column:
+        compared = F.get("shape", place)
+        return F.when(compared, word_at(place)).when(~compared, "")
+
     return (
-        hits.withColumn("costs", costs)
-        .withColumn("start", F.explode(starts))
-        .groupBy("key", "origin.item_id", "needed", diagonal)
-        .agg(F.expr("sort_array(collect_set(word + start))").alias("starts"))
-        .select("key", "item_id", F.inline(_merged_windows("starts", F.col("needed"))))
+        seeds.withColumn("start", F.explode(starts))
+        .withColumn("shape", F.explode(literal_array(shapes, "array<boolean>")))
+        .withColumn("length", F.size("shape"))
+        .where(word_at(0).isNotNull() & word_at(F.col("length") - 1).isNotNull())
+        .withColumn("variant", F.concat_ws(" ", *map(spelled, range(window))))
     )
 
 

@@ -2,6 +2,7 @@ from itertools import combinations
 
 import pytest
 
+from martwright.llm import decontamination
 from martwright.llm.decontamination import (
     Matching,
     drop_contaminated,
@@ -25,7 +26,13 @@ def overlaps_by_brute_force(text, item):
     )
 
 
-def test_verdicts_match_brute_force(spark, rng):
+@pytest.fixture(params=["compared", "looked up"])
+def either_way(request, monkeypatch):
+    if request.param == "looked up":
+        monkeypatch.setattr(decontamination, "CROWDED_ABOVE", 0)
+
+
+def test_verdicts_match_brute_force(spark, rng, either_way):
     items = [prose(rng, rng.randint(13, 30)) for _ in range(4)]
     copies = (edited(rng, rng.choice(items), rng.randint(0, 8)) for _ in range(200))
     texts = [f"{prose(rng, 3)} {copy}" for copy in copies]
@@ -57,7 +64,17 @@ def test_two_passages_of_one_item_do_not_take_in_the_words_between_them(spark, r
     assert in_any_order(flag_contaminated(docs, items)) == [(1, True, 22, 9)]
 
 
-def test_odd_rows(spark, rng):
+def test_an_opening_that_all_items_share_is_not_compared_with_each(spark, rng):
+    opening = prose(rng, 7)
+    items = [f"{opening} {prose(rng, 20)}" for _ in range(2000)]
+    texts = [f"{prose(rng, 3)} {opening} {prose(rng, 20)}" for _ in range(5000)]
+    texts[:2] = items[1500], f"{opening} x {' '.join(items[700].split()[8:12])} x"
+    docs = documents(spark, enumerate(texts))
+    found = find_overlaps(docs, benchmark(spark, enumerate(items)))
+    assert in_any_order(found) == [(0, 1500, 0, 27), (1, 700, 0, 13)]
+
+
+def test_odd_rows(spark, rng, either_way):
     item, short, tiny = prose(rng, 15), prose(rng, 8), prose(rng, 7)
     items = benchmark(spark, [(2, item), (1, item), (None, short), (3, tiny), (4, None), (5, "")])
     dirty = [(1, item.upper().replace(" ", ",\n"))] * 2 + [(None, item), (2, f"so {short}.")]

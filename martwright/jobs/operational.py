@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import lookup, stacked
+from martwright.operators.joins import stacked
+from martwright.operators.sieve import with_parents
 from martwright.plans.cleaning import Records
 from martwright.plans.outliers import with_outlier_flag
 from martwright.scratch import materialize
@@ -13,6 +14,7 @@ from martwright.sources.layouts import (
     LAYOUTS,
     ORDER_DETAIL,
     ORDER_HEADER,
+    POSITION,
     PRODUCT,
     Layout,
 )
@@ -28,9 +30,9 @@ def load(publication: Publication, records: Records) -> None:
         loaded = publication.stamped(rows.selectExpr(*layout.fields, *flags), "loaded_at")
         publication.write(TABLES[layout.name], loaded)
 
-    def with_parent(rows: DataFrame, parent: Layout) -> DataFrame:
-        keys = publication.read(TABLES[parent.name]).select(*parent.key)
-        return lookup(rows, keys, parent.key, "left_semi")
+    def children(rows: DataFrame, *parents: Layout) -> DataFrame:
+        keys = [publication.read(TABLES[parent.name]).select(*parent.key) for parent in parents]
+        return with_parents(rows, keys, POSITION)
 
     def write_products() -> None:
         products = records.products
@@ -40,10 +42,10 @@ def load(publication: Publication, records: Records) -> None:
 
     def write_customers_and_orders() -> None:
         write(CUSTOMER, records.customers)
-        write(ORDER_HEADER, with_parent(records.headers, CUSTOMER))
+        write(ORDER_HEADER, children(records.headers, CUSTOMER))
 
     together(publication.spark, write_products, write_customers_and_orders)
-    write(ORDER_DETAIL, with_parent(with_parent(records.details, PRODUCT), ORDER_HEADER))
+    write(ORDER_DETAIL, children(records.details, PRODUCT, ORDER_HEADER))
 
 
 def load_report(snapshot: Snapshot, records: Records) -> DataFrame:

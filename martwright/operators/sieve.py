@@ -5,11 +5,14 @@ that pass it enter the exact join. If the keys are too many for the filter, more
 this is an ordinary shuffle join; the result is the same.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import quoted
-from martwright.operators.joins import lookup
+from martwright.operators.joins import fits_broadcast, lookup, stacked
+from martwright.scratch import materialize
 
 # The filter has at most this many rows of 64 bits each, enough for some 30 million keys.
 FILTER_WORDS = 2**21
@@ -39,5 +42,24 @@ def attach(rows: DataFrame, findings: DataFrame, *key: str) -> DataFrame:
     return lookup(suspects, findings, key, "left").unionByName(others, allowMissingColumns=True)
 
 
+def with_parents(rows: DataFrame, parents: Sequence[DataFrame], identity: str) -> DataFrame:
+    """The rows that match a row of every parent in all of that parent's columns; nulls never do.
+
+    Orphans are rare. So unless all parents can be broadcast, they are found from the keys alone,
+    and only the rows that may share an orphan's ``identity`` column are shuffled whole.
+    """
+
+    def matching(candidates: DataFrame) -> DataFrame:
+        for keys in parents:
+            candidates = lookup(candidates, keys, keys.columns, "left_semi")
+        return candidates.select(*map(quoted, rows.columns))
+
+    if all(map(fits_broadcast, parents)):
+        return matching(rows)
+    orphans = (lookup(rows, keys, keys.columns, "left_anti").select(identity) for keys in parents)
+    suspects, others = sift(rows, materialize(stacked(orphans)), identity)
+    return others.union(matching(suspects))
+
+
 def _six_bits(digest: Column, shift: int) -> Column:
     return F.shiftright(digest, shift).bitwiseAND(63).cast("int")

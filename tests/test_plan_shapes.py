@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from martwright.jobs import warehouse
 from martwright.operators.joins import lookup
 from martwright.operators.keys import first_rows
+from martwright.operators.sieve import with_parents
 from martwright.plans import increments, olap, sales, star
 from martwright.plans.validation import check_source
 from martwright.queries import cubes, dashboard, loads, model, operations
@@ -82,6 +83,19 @@ def test_with_many_repeats_only_the_rows_that_may_repeat_are_shuffled(
     assert values(zones) == expected
 
 
+def test_foreign_keys_to_large_parents_shuffle_only_likely_orphans(spark, configure):
+    keys = "nullif(id % 11, 3) AS product", "id % 50 AS order"
+    lines = materialize(spark.range(500).selectExpr("id", *keys, "'wide' AS payload"))
+    parents = [spark.range(10).toDF("product"), spark.range(1, 60).toDF("order")]
+    expected = [(n, n % 11, n % 50, "wide") for n in range(500) if n % 11 not in (3, 10) and n % 50]
+    assert sorted(with_parents(lines, parents, "id").collect()) == expected
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    sifted = with_parents(lines, parents, "id")
+    assert re.search(r"Exchange hashpartitioning.*\n.*Project.*\n.*Filter.*_bits", plan_of(sifted))
+    assert sorted(sifted.collect()) == expected
+    assert sorted(with_parents(lines, parents, "payload").collect()) == expected
+
+
 def test_many_facts_get_the_same_keys_without_a_sorted_copy(spark, configure, realistic_tables):
     products, customers, headers, details = clean_records(spark, realistic_tables)
     lines = materialize(sales.sales_lines(headers, details, POSITION))

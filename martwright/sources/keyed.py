@@ -19,9 +19,10 @@ from martwright.sources.store import Publication, Store
 # Read when a store's first keyed table is made, and fixed for that store from then on.
 WIDTH_SETTING = "spark.martwright.idRangeWidth"
 DEFAULT_WIDTH = 65_536
+# Ranges wrap around after this many, which bounds the partitions however sparse the ids are.
+COUNT_SETTING = "spark.martwright.idRangeCount"
+DEFAULT_COUNT = 4096
 
-# Ranges wrap around, which bounds the number of partitions however sparse the ids are.
-RANGE_COUNT = 4096
 RANGE = "id_range"
 
 
@@ -43,12 +44,14 @@ class KeyedTable:
         like: DataFrame | None = None,
         width: int | None = None,
     ):
-        if width is None:
-            configured = int(publication.spark.conf.get(WIDTH_SETTING, str(DEFAULT_WIDTH)))
-            width = publication.state.setdefault("id_range_width", configured)
+        state, settings = publication.state, publication.spark.conf
+        if "id_range_width" not in state:
+            state["id_range_count"] = int(settings.get(COUNT_SETTING, str(DEFAULT_COUNT)))
+            state["id_range_width"] = int(settings.get(WIDTH_SETTING, str(DEFAULT_WIDTH)))
+        width, count = width or state["id_range_width"], state.get("id_range_count", DEFAULT_COUNT)
         self._publication, self._name, self._key = publication, name, list(key)
         self._id = F.col(key[0])
-        self._range = F.pmod(F.floor(self._id / width), RANGE_COUNT).cast("int")
+        self._range = F.pmod(F.floor(self._id / width), count).cast("int")
         if like is not None:
             publication.create(name, like.withColumn(RANGE, self._range), partition_by=RANGE)
 

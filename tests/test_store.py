@@ -85,6 +85,22 @@ def test_a_merge_appends_new_keys_and_rewrites_only_ranges_that_lose_a_row(spark
     assert len(before) == 4 and rewritten.endswith("id_range=1")
 
 
+def test_the_number_of_id_ranges_is_fixed_when_the_first_table_is_made(spark, store, configure):
+    configure(keyed.WIDTH_SETTING, 1)
+    configure(keyed.COUNT_SETTING, 10_000)
+    columns, far = "id bigint, rank int", keyed.DEFAULT_COUNT + 1
+    keyed.seed(store, ["id"], {"t": literal_frame(spark, [(1, 5), (far, 5)], columns)})
+    before = set(store.snapshot().paths("t"))
+
+    configure(keyed.COUNT_SETTING, 2)
+    with store.publishing() as publication:
+        table = keyed.KeyedTable(publication, "t", ["id"])
+        table.merge(literal_frame(spark, [(far, 1)], columns), F.col("rank"))
+    assert values(store.read("t").drop(keyed.RANGE)) == [(1, 5), (far, 1)]
+    (rewritten,) = before - set(store.snapshot().paths("t"))
+    assert rewritten.endswith(f"id_range={far}")
+
+
 def test_compacting_keeps_the_rows_and_leaves_one_folder_per_partition(spark, store):
     rows = spark.range(4).selectExpr("id", "id % 2 AS part")
     with store.publishing() as publication:

@@ -47,5 +47,12 @@ def test_query_gives_what_its_sql_gives(comparisons, name, tables):
     comparisons[name, tables].result()
 
 
+@pytest.mark.parametrize("tables", ["awkward_tables", "empty_tables"])
+def test_the_operational_load_is_the_same_with_large_parents(request, spark, configure, tables):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    name, folder = "operational_load", request.getfixturevalue(tables)
+    assert_matches_sql(QUERIES[name](spark, folder), STATEMENTS[name], folder)
+
+
 def test_every_statement_belongs_to_a_query():
     assert STATEMENTS.keys() <= QUERIES.keys()

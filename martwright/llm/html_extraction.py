@@ -4,9 +4,10 @@ Pages are grouped by host, and a large host is dealt into several groups of boun
 which deduces the template from all of its pages (see ``html_template``). Text that the template
 prints goes. So do slots that hold mostly links, and those that the markup calls a menu, advert,
 form, comment or the like. Of the other slots, those within the template's element that holds most
-of the prose across the pages make the article.
+of the prose across the pages make the article, together with its title.
 """
 
+import re
 from collections import Counter
 from collections.abc import Sequence
 
@@ -30,6 +31,10 @@ _ARTICLES = ("article", "main")
 # Prose that the markup calls an article counts this many times.
 _ARTICLE_WEIGHT = 8
 _MOST = 2 / 3
+# What sites write above their readers' comments, in English, French, German and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"(?i)(reader )?(comments|responses|replies|leave a reply|commentaires|kommentare|comentarios)"
+)
 
 
 def extract_main_text(pages: DataFrame, group_bytes: int = GROUP_BYTES) -> DataFrame:
@@ -64,6 +69,8 @@ def main_texts(markup: Sequence[str]) -> list[str]:
     for page in pages:
         _spread_furniture(page)
     template = deduce_template(pages)
+    for page in pages:
+        _mark_comments(page, template)
     articles = _articles(pages, template)
     chars = Counter()
     for article in articles:
@@ -87,13 +94,36 @@ def _extract(group: pa.Table) -> pa.Table:
 
 
 def _spread_furniture(page: Page) -> None:
-    """Mark all that lies within furniture. A wrapper of the title and most text is none."""
+    """Mark all that lies within furniture.
+
+    A wrapper of the title and most text is none, nor is a heading in an article's own header.
+    """
     chars = _totals(page, {node: len(node.text) for node in page})
     titles = _totals(page, {node: 1 for node in page if node.tag in ("h1", "main")})
     for node in page[1:]:
         holds_article = titles[node] and chars[node] > _MOST * chars[page[0]]
         wraps = holds_article or node.tag in ("html", "body")
-        node.is_furniture = node.parent.is_furniture or (node.is_furniture and not wraps)
+        outer = node.parent
+        if node.tag in HEADINGS and outer.tag == "header" and outer.parent.tag == "article":
+            outer = outer.parent
+        node.is_furniture = outer.is_furniture or (node.is_furniture and not wraps)
+
+
+def _mark_comments(page: Page, template: Template) -> None:
+    """Make furniture of all that follows a heading for comments, if the template prints that."""
+    headings = {
+        node.parent
+        for node in page
+        if _COMMENTS_HEADING.fullmatch(node.text)
+        if node.parent.tag in HEADINGS and node not in template.slots
+    }
+    sections = set()
+    for node in page[1:] if headings else ():
+        if node in headings:
+            sections.add(node.parent)
+        if node.parent in sections:
+            sections.add(node)
+            node.is_furniture = True
 
 
 def _totals(page: Page, own: dict[Node, int]) -> Counter:
@@ -142,10 +172,20 @@ def _articles(pages: Sequence[Page], template: Template) -> list[list[Node]]:
         share = sum(prose[n] for n in nodes) / max(1, sum(prose[n.parent] for n in nodes))
         shares.update(dict.fromkeys(nodes, share))
 
-    regions = (_within(page, {_main_element(page, prose, shares)}) for page in pages)
+    regions = (_with_title(page, _main_element(page, prose, shares)) for page in pages)
     return [[b for b in blocks if b in region] for blocks, region in zip(readable, regions)]
 
 
+def _with_title(page: Page, main: Node) -> set[Node]:
+    """The nodes of the main element. If it has no title, also one in the element just before."""
+    region = _within(page, {main})
+    if not main.parent or main.parent.tag in ("html", "body") or any(n.tag == "h1" for n in region):
+        return region
+    place = main.parent.children.index(main)
+    before = _within(page, set(main.parent.children[:place][-1:]))
+    return region | _within(page, {node for node in before if node.tag == "h1"})
+
+
 def _main_element(page: Page, prose: Counter, shares: dict[Node, float]) -> Node:
     """Descend while one container holds most of the prose and no paragraph stands beside it."""
     articles = _totals(page, {n: 1 for n in page if n.tag in _ARTICLES and not n.is_furniture})

@@ -49,6 +49,33 @@ def test_labelled_furniture_goes_however_few_pages_there_are(rng, count):
     assert main_texts(markup) == list(texts)
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article><header>{title}<p>By {name}</header>{body}</article>",
+        "<div><div>{title}</div><div>{body}</div></div><div>All rights reserved</div>",
+        "<article>{title}{body}<section><h3>Comments</h3>{replies}</section></article>",
+        "<div>{title}{body}<h3>Kommentare</h3>{replies}</div>",
+    ],
+)
+def test_a_title_set_apart_stays_and_unlabelled_comments_go(rng, layout):
+    markup, texts = [], []
+    for html, text in (article(rng) for _ in range(20)):
+        title, closing, body = html.partition("</h1>")
+        replies = "".join(f"<div><p>{prose(rng, 20)}</div>" for _ in range(rng.randint(0, 4)))
+        parts = {"title": title + closing, "name": prose(rng, 2), "replies": replies}
+        markup.append(layout.format(body=body, **parts))
+        texts.append(text)
+    assert main_texts(markup) == texts
+
+
+def test_one_article_may_have_a_section_about_comments(rng):
+    bodies, texts = map(list, zip(*(article(rng) for _ in range(20))))
+    bodies[0] += "<h2>Comments</h2><p>They start with a hash."
+    texts[0] += "\nComments\nThey start with a hash."
+    assert main_texts([f"<article>{body}</article>" for body in bodies]) == texts
+
+
 def test_versions_of_one_article_keep_their_common_text(rng):
     body, text = article(rng)
     markup = [f"<nav>{n}</nav><article>{body}<p>Version {n}</article>" for n in range(10)]

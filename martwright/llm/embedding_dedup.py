@@ -1,9 +1,11 @@
 """Near duplicates among embeddings: groups connected by a high cosine.
 
 Equal vectors are searched as one, and links come from an audited neighbour graph (see
-``neighbour_graph``). Vectors with more links than a list can hold are saturated. Their links are
-counted exactly within their group, without being listed: any two vectors within half the
-threshold's angle of the group's centre are linked, and the others are compared in tiles.
+``neighbour_graph``). Vectors with more links than a list can hold are saturated. A link between two
+of them may be on neither list, so they are compared exactly across groups, and groups that touch
+are merged. Their links are then counted exactly within their group, without being listed: any two
+vectors within half the threshold's angle of the group's centre are linked, and the others are
+compared in tiles.
 """
 
 import math
@@ -24,6 +26,8 @@ from martwright.scratch import materialize
 
 TILE = 1024
 _ROUNDING = 1e-9
+# The angle of a cosine near 1 has only half of its digits.
+_ANGLE_ROUNDING = 1e-5
 
 
 def embedding_groups(embeddings: DataFrame, descent: Descent = Descent()) -> DataFrame:
@@ -43,15 +47,7 @@ def embedding_groups(embeddings: DataFrame, descent: Descent = Descent()) -> Dat
         vectors = number_rows(distinct, "node", [F.xxhash64("embedding"), "embedding"])
         links, recall = threshold_edges(vectors, descent)
 
-        full_lists = links.groupBy("node").count().where(F.col("count") >= descent.max_neighbours)
-        components = link_components(links.select(*named(left="neighbour", right="node")))
-        nodes = relabel(vectors.withColumn("component", F.col("node")), components)
-        nodes = materialize(flag_matches(nodes, full_lists, "node", "saturated"))
-        counts = _listed_links(links, nodes)
-        if not nodes.where("saturated").isEmpty():
-            counts = counts.union(_unlisted_links(nodes, descent.threshold))
-
-        totals = counts.groupBy("node").agg(F.sum("links").alias("links"))
+        nodes, totals = _groups_and_totals(vectors, links, descent)
         lowest = nodes.groupBy("component").agg(F.min("first_id").alias("component_id"))
         described = lookup(lookup(nodes, totals, "node", "left"), lowest, "component")
         linked = lookup(rows.where(usable), described, "embedding").selectExpr(
@@ -62,6 +58,96 @@ def embedding_groups(embeddings: DataFrame, descent: Descent = Descent()) -> Dat
     return groups.withColumns({"kept": kept, "audited_recall": F.lit(recall)})
 
 
+def _groups_and_totals(
+    vectors: DataFrame, links: DataFrame, descent: Descent
+) -> tuple[DataFrame, DataFrame]:
+    """The vectors with their ``component``; and ``node`` and ``links``, counting copies."""
+    full_lists = links.groupBy("node").count().where(F.col("count") >= descent.max_neighbours)
+    components = link_components(links.select(*named(left="neighbour", right="node")))
+    nodes = relabel(vectors.withColumn("component", F.col("node")), components)
+    nodes = materialize(flag_matches(nodes, full_lists, "node", "saturated"))
+    counts, saturated = _listed_links(links, nodes), nodes.where("saturated")
+    if not saturated.isEmpty():
+        bridges = materialize(_bridges(saturated, descent.threshold))
+        if not bridges.isEmpty():
+            nodes = materialize(relabel(nodes, link_components(bridges)))
+        counts = counts.union(_unlisted_links(nodes, descent.threshold))
+    return nodes, materialize(counts.groupBy("node").agg(F.sum("links").alias("links")))
+
+
+def _bridges(saturated: DataFrame, threshold: float) -> DataFrame:
+    """The components, ``left`` and ``right``, that a link between saturated nodes connects.
+
+    Components are cut into blocks, and two blocks are compared if the balls around them are close.
+    """
+    sizes = saturated.groupBy("component").agg(F.ceil(F.count("*") / TILE).alias("blocks"))
+    block = F.struct("component", F.pmod(F.xxhash64("node"), F.col("blocks")).alias("number"))
+    members = lookup(saturated, sizes, "component").select(block.alias("block"), "embedding")
+    members = materialize(members)
+    schema = "block struct<component: long, number: long>, centre array<double>, radius double"
+    balls = materialize(members.groupBy("block").applyInArrow(_ball, schema))
+    ends = materialize(_close_balls(balls, threshold)).selectExpr(
+        "left", "right", "stack(2, true, left, false, right) AS (is_left, block)"
+    )
+    return (
+        ends.join(members, "block")
+        .groupBy("left", "right")
+        .applyInArrow(lambda tile: _bridge_tile(tile, threshold), "left long, right long")
+    )
+
+
+def _ball(members: pa.Table) -> pa.Table:
+    """A block's ``centre``, and as its ``radius`` the widest angle from there to a member."""
+    vectors = Vectors(members["embedding"])
+    units = vectors.rows / vectors.norms[:, None]
+    total = units.sum(axis=0)
+    length = np.linalg.norm(total)
+    centre = total / length if length > _ROUNDING else units[0]
+    radius = _angles(units @ centre).max()
+    return pa.table({"block": members["block"][:1], "centre": [centre], "radius": [radius]})
+
+
+def _close_balls(balls: DataFrame, threshold: float) -> DataFrame:
+    """The blocks, ``left`` and ``right``, of different components that a link could span."""
+    reach, bands = math.acos(threshold) + _ANGLE_ROUNDING, math.ceil(balls.count() / TILE)
+
+    def close(tile: pa.Table) -> pa.Table:
+        left, right = _sides(tile)
+        gaps = _angles(Vectors(left["centre"]).cosines(Vectors(right["centre"])))
+        gaps -= numbers(left["radius"])[:, None] + numbers(right["radius"])
+        in_order = numbers(left["component"])[:, None] < numbers(right["component"])
+        own, other = np.nonzero(in_order & (gaps <= reach))
+        return pa.table({"left": left["block"].take(own), "right": right["block"].take(other)})
+
+    block = balls.schema["block"].dataType.simpleString()
+    return (
+        balls.withColumn("own", F.pmod(F.xxhash64("block"), F.lit(bands)))
+        .withColumn("other", F.explode(F.expr(f"sequence(0L, {bands - 1}L)")))
+        .selectExpr(
+            *balls.columns,
+            "block.component",
+            "stack(2, true, own, other, false, other, own) AS (is_left, left_band, right_band)",
+        )
+        .groupBy("left_band", "right_band")
+        .applyInArrow(close, f"left {block}, right {block}")
+    )
+
+
+def _bridge_tile(tile: pa.Table, threshold: float) -> pa.Table:
+    left, right = (Vectors(side["embedding"]) for side in _sides(tile))
+    bridge = pa.table({end: [tile[end][0]["component"].as_py()] for end in ("left", "right")})
+    return bridge if (left.cosines(right) >= threshold).any() else bridge.slice(0, 0)
+
+
+def _sides(tile: pa.Table) -> tuple[pa.Table, pa.Table]:
+    is_left = numbers(tile["is_left"])
+    return tile.filter(is_left), tile.filter(~is_left)
+
+
+def _angles(cosines: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(cosines, -1, 1))
+
+
 def _listed_links(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """``node`` and ``links``, counting copies, between nodes whose lists have room to spare."""
     roomy = nodes.where("NOT saturated").select("node", "copies")

@@ -61,6 +61,23 @@ def test_groups_beyond_the_longest_list_are_counted_exactly(spark, monkeypatch):
     assert (found.kept == (found.vec_id == component)).all()
 
 
+def test_large_groups_that_touch_through_single_pairs_are_merged(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "TILE", 200)
+    random = np.random.default_rng(5)
+
+    def on_a_circle(*degrees):
+        angles = np.radians(degrees)
+        return np.c_[np.cos(angles), np.sin(angles), np.zeros((len(angles), 14))]
+
+    # A link spans up to 25.8 degrees, so the last group is just out of reach.
+    groups = turned(random, on_a_circle(0, 40, 80, 120, 160).repeat(500, axis=0), 0.9999)
+    vectors = np.r_[groups, on_a_circle(8, 32, 48, 72, 88, 112, 127, 153)]
+    found, (links, component) = found_for(spark, vectors), by_brute_force(vectors)
+    assert found.kept.sum() == 2
+    assert found.component_id.tolist() == component.tolist()
+    assert found.n_links.tolist() == links.tolist()
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     rows = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [1e300, 1e299]), (None, [1e-300, 0.0])]

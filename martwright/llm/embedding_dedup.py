@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from martwright.functions.columns import named
 from martwright.llm.arrays import numbers
 from martwright.llm.groups import link_components, relabel
-from martwright.llm.neighbour_graph import Descent, Vectors, threshold_edges
+from martwright.llm.neighbour_graph import Audit, Descent, Vectors, threshold_edges
 from martwright.llm.workspace import workspace
 from martwright.operators.joins import flag_matches, lookup
 from martwright.operators.ordering import number_rows
@@ -45,9 +45,14 @@ def embedding_groups(embeddings: DataFrame, descent: Descent = Descent()) -> Dat
         distinct = rows.where(usable).groupBy("embedding")
         distinct = distinct.agg(*named(copies=F.count("*"), first_id=F.min("vec_id")))
         vectors = number_rows(distinct, "node", [F.xxhash64("embedding"), "embedding"])
-        links, recall = threshold_edges(vectors, descent)
+        audit = Audit(vectors, descent)
+        for links in threshold_edges(vectors, descent):
+            nodes, totals = _groups_and_totals(vectors, links, descent)
+            if (recall := audit.recall(totals)) >= descent.min_recall:
+                break
+        else:
+            raise RuntimeError(f"The neighbour graph reached a recall of only {recall:.3f}")
 
-        nodes, totals = _groups_and_totals(vectors, links, descent)
         lowest = nodes.groupBy("component").agg(F.min("first_id").alias("component_id"))
         described = lookup(lookup(nodes, totals, "node", "left"), lowest, "component")
         linked = lookup(rows.where(usable), described, "embedding").selectExpr(

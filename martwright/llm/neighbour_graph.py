@@ -7,15 +7,16 @@ that fills up with links is doubled. Vectors are only ever compared within cells
 so neither a popular neighbour nor a large group of copies makes a large task.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.functions.columns import named
 from martwright.llm import arrays
 from martwright.operators.joins import lookup
 from martwright.operators.ordering import number_rows
@@ -23,8 +24,10 @@ from martwright.scratch import Generations, materialize
 
 CELL = 256
 _AUDIT_BLOCK = 1024
+# A larger sample is broadcast in several batches of about this many vectors.
+_AUDIT_BATCH = 16_384
 _HYPERPLANES = 62
-# The descent has settled once a pass adds less than this share to the links.
+# The descent has settled once a pass adds at most this share to the links of unsaturated nodes.
 _SETTLED = 0.002
 
 
@@ -32,10 +35,11 @@ _SETTLED = 0.002
 class Descent:
     """How links are searched for.
 
-    Lists hold ``neighbours`` entries and double up to ``max_neighbours``. ``audit_size`` vectors
-    are compared with all others by brute force. While the mean share of their links that the graph
-    holds is below ``min_recall``, the search goes on with twice the lists and new ``projections``;
-    after ``attempts`` such tries it raises.
+    Lists hold ``neighbours`` entries and double up to ``max_neighbours``; a vector with that many
+    links is saturated. About ``audit_size`` vectors are compared with all others by brute force,
+    and more until ``audit_linked`` of them are linked but not saturated, or none are left. While
+    their recall is below ``min_recall``, the search goes on with twice the lists and new
+    ``projections``; after ``attempts`` such tries it raises.
     """
 
     threshold: float = 0.9
@@ -46,10 +50,13 @@ class Descent:
     min_recall: float = 0.95
     attempts: int = 4
     seed: int = 0
+    audit_linked: int = 200
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1 or not 0 < self.neighbours <= self.max_neighbours < CELL:
             raise ValueError(f"Need a threshold in (0, 1] and lists of 1 to {CELL - 1} neighbours")
+        if min(self.audit_size, self.attempts) < 1:
+            raise ValueError("Need at least one audited vector and one attempt")
 
 
 class Vectors:
@@ -71,38 +78,72 @@ class Vectors:
         return cosines
 
 
-def threshold_edges(vectors: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
-    """The links, as ``node`` and ``neighbour``, in the lists of numbered vectors; and the recall.
+def threshold_edges(vectors: DataFrame, descent: Descent) -> Iterator[DataFrame]:
+    """The links, as ``node`` and ``neighbour``, in the lists of numbered vectors after each try.
 
-    A node with ``max_neighbours`` links may have more than it lists.
+    A node with ``max_neighbours`` links may have more than it lists. A try frees the one before.
     """
-    graph, truth = _Graph(vectors, descent), _true_link_counts(vectors, descent)
+    graph = _Graph(vectors, descent)
     for attempt in range(descent.attempts):
         graph.list_size = min(descent.neighbours << attempt, descent.max_neighbours)
         graph.seed(descent.projections << attempt)
-        before, after = -math.inf, graph.links().count()
-        while after - before > _SETTLED * after:
+        graph.join_neighbours()
+        while not graph.has_settled():
             graph.join_neighbours()
-            before, after = after, graph.links().count()
-        found = lookup(truth, graph.links().groupBy("node").count(), "node", "left")
-        share = F.zeroifnull("count") / F.least("links", F.lit(descent.max_neighbours))
-        recall = found.agg(F.coalesce(F.avg(share), F.lit(1.0))).first()[0]
-        if recall >= descent.min_recall:
-            return graph.links(), recall
-    raise RuntimeError(f"The neighbour graph reached a recall of only {recall:.3f}")
+        yield graph.links()
+
+
+class Audit:
+    """The true links of a sample of numbered vectors, by brute force against all of them.
+
+    The rarer links are, the larger the sample: only all vectors can show that there are none.
+    """
+
+    def __init__(self, vectors: DataFrame, descent: Descent):
+        total, batches = vectors.count(), Generations(vectors.sparkSession)
+        turn = F.pmod(F.xxhash64("node", F.lit(descent.seed)), F.lit(total))
+        self._saturated = F.col("partners") >= descent.max_neighbours
+        self._truth = vectors.selectExpr("node", "0L AS partners", "0L AS true_links").limit(0)
+        audited = linked = 0
+        while audited < total and (audited < descent.audit_size or linked < descent.audit_linked):
+            size = min(max(audited, descent.audit_size), _AUDIT_BATCH)
+            drawn = vectors.where(turn.between(audited, audited + size - 1))
+            counts = _true_link_counts(vectors, drawn, descent.threshold)
+            self._truth = batches.advance(self._truth.union(counts))
+            audited, linked = audited + size, self._truth.where(~self._saturated).count()
+
+    def recall(self, totals: DataFrame) -> float:
+        """The mean share of a ``node``'s ``links``, counting copies, that the totals hold.
+
+        Large groups are easy to find and would hide missed pairs. So saturated and other vectors
+        each have their own mean, and the lower one counts.
+        """
+        found = lookup(self._truth, totals, "node", "left")
+        share = F.avg(F.zeroifnull("links") / F.col("true_links")).alias("share")
+        means = found.groupBy(self._saturated).agg(share).collect()
+        return min((mean.share for mean in means), default=1.0)
 
 
 class _Graph:
     def __init__(self, vectors: DataFrame, descent: Descent):
         self.list_size = descent.neighbours
         self._vectors, self._descent = vectors.select("node", "embedding"), descent
-        self._edges = vectors.selectExpr("node", "node AS neighbour", "1d AS cosine").limit(0)
+        edge = "node", "node AS neighbour", "1d AS cosine", "0 AS found_in"
+        self._edges = vectors.selectExpr(*edge).limit(0)
         self._linked = F.col("cosine") >= descent.threshold
         self._generations, self._passes = Generations(vectors.sparkSession), 0
 
     def links(self) -> DataFrame:
         return self._edges.where(self._linked).select("node", "neighbour")
 
+    def has_settled(self) -> bool:
+        """Whether the last pass put next to no new links on the lists that have room for more."""
+        new = F.count_if(F.col("found_in") == self._passes - 1)
+        by_node = self._edges.where(self._linked).groupBy("node")
+        lists = by_node.agg(*named(links=F.count("*"), new=new))
+        roomy = lists.where(F.col("links") < self._descent.max_neighbours)
+        return not roomy.agg(F.sum("new") > _SETTLED * F.sum("links")).first()[0]
+
     def seed(self, projections: int) -> None:
         """Compare the vectors that sort together by their sides of random hyperplanes."""
         seed = [self._descent.seed, self._passes]
@@ -152,6 +193,7 @@ class _Graph:
                 lambda cell: _propose(cell, descent, size),
                 "node long, neighbour long, cosine double",
             )
+            .withColumn("found_in", F.lit(self._passes))
         )
         self._edges = self._generations.advance(self._best(self._edges.union(proposals)))
         self._passes += 1
@@ -162,7 +204,7 @@ class _Graph:
         merit = F.least("cosine", F.lit(self._descent.threshold))
         return (
             edges.groupBy("node", "neighbour")
-            .agg(F.max("cosine").alias("cosine"))
+            .agg(*named(cosine=F.max("cosine"), found_in=F.min("found_in")))
             .withColumn("place", F.row_number().over(of_node.orderBy(merit.desc(), "neighbour")))
             .where(F.col("place") <= self._descent.max_neighbours)
             .withColumn("room", self._capacity(F.count_if(self._linked).over(of_node)))
@@ -191,21 +233,33 @@ def _propose(cell: pa.Table, descent: Descent, size: int) -> pa.Table:
     return pa.table({"node": nodes[own], "neighbour": nodes[other], "cosine": cosines[own, other]})
 
 
-def _true_link_counts(vectors: DataFrame, descent: Descent) -> DataFrame:
-    """The ``links`` of those audited nodes that have any, by brute force against all vectors."""
-    vectors = vectors.select("node", "embedding")
-    drawn = vectors.orderBy(F.xxhash64("node", F.lit(descent.seed))).limit(descent.audit_size)
+def _true_link_counts(vectors: DataFrame, drawn: DataFrame, threshold: float) -> DataFrame:
+    """The ``partners`` of the drawn nodes that have any, and with their copies ``true_links``."""
+    drawn = drawn.select("node", "embedding")
     sample = vectors.sparkSession.sparkContext.broadcast(drawn.toArrow())
 
+    def blocks(rows: pa.Table | pa.RecordBatch) -> Iterator[pa.Table | pa.RecordBatch]:
+        return (rows.slice(start, _AUDIT_BLOCK) for start in range(0, len(rows), _AUDIT_BLOCK))
+
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        audited, nodes = Vectors(sample.value["embedding"]), arrays.numbers(sample.value["node"])
-        links = np.zeros(len(nodes), np.int64)
-        for part in parts:
-            for start in range(0, part.num_rows, _AUDIT_BLOCK):
-                block = part.slice(start, _AUDIT_BLOCK)
-                similar = audited.cosines(Vectors(block["embedding"])) >= descent.threshold
-                links += (similar & (nodes[:, None] != arrays.numbers(block["node"]))).sum(axis=1)
-        yield pa.record_batch({"node": nodes[links > 0], "links": links[links > 0]})
-
-    counts = vectors.mapInArrow(count, "node long, links long")
-    return materialize(counts.groupBy("node").agg(F.sum("links").alias("links")))
+        audited = [
+            (arrays.numbers(own["node"]), Vectors(own["embedding"]), np.zeros((2, len(own)), int))
+            for own in blocks(sample.value)
+        ]
+        for block in chain.from_iterable(map(blocks, parts)):
+            others, copies = Vectors(block["embedding"]), arrays.numbers(block["copies"])
+            for nodes, own, sums in audited:
+                linked = own.cosines(others) >= threshold
+                linked &= nodes[:, None] != arrays.numbers(block["node"])
+                some = linked.any(axis=1)
+                sums[:, some] += linked[some].sum(axis=1), linked[some] @ copies
+        for nodes, _, (partners, links) in audited:
+            counted = pa.record_batch({"node": nodes, "partners": partners, "links": links})
+            yield counted.filter(partners > 0)
+
+    return (
+        vectors.select("node", "embedding", "copies")
+        .mapInArrow(count, "node long, partners long, links long")
+        .groupBy("node")
+        .agg(*named(partners=F.sum("partners"), true_links=F.sum("links")))
+    )

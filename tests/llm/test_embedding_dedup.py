@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from martwright.llm import embedding_dedup
+from martwright.llm import embedding_dedup, neighbour_graph
 from martwright.llm.embedding_dedup import embedding_groups
 from martwright.llm.neighbour_graph import Descent
 from martwright.session import literal_frame
@@ -78,6 +78,23 @@ def test_large_groups_that_touch_through_single_pairs_are_merged(spark, monkeypa
     assert found.n_links.tolist() == links.tolist()
 
 
+def test_a_large_group_does_not_hide_missed_pairs(spark):
+    random = np.random.default_rng(6)
+    spread = unit(random.normal(size=(4000, 48)))
+    pairs, group = turned(random, spread[:20], 0.901), turned(random, spread[[-1] * 1500], 0.995)
+    found = found_for(spark, np.r_[pairs, spread, group], Descent(projections=1, audit_size=500))
+    recall = found.n_links[:40].mean()
+    assert recall >= 0.95, f"reported {found.audited_recall[0]}"
+    assert found.audited_recall[0] == pytest.approx(recall)
+
+
+def test_the_audit_counts_links_beyond_the_longest_list(spark):
+    rows = [(node, [1.0, node / 1000], 2) for node in range(101)]
+    vectors = literal_frame(spark, rows, "node long, embedding array<double>, copies long")
+    audit = neighbour_graph.Audit(vectors, Descent())
+    assert audit.recall(vectors.selectExpr("node", "128 AS links")) == pytest.approx(128 / 200)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     rows = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [1e300, 1e299]), (None, [1e-300, 0.0])]

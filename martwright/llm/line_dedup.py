@@ -1,11 +1,12 @@
 """Deleting later copies of repeated runs of lines, found with a suffix array.
 
 A line is identified by a fingerprint of its content without the ASCII white space around it. Blank
-lines are not counted, and go with the line before them. A run is long enough to be deleted if it
-has ``min_lines`` lines or ``min_chars`` characters, so a short line like "Yes." goes only as part
-of a longer copy. The first occurrence stays, by ``doc_id`` and then by place in the text, also
-within one document. Null ids come last, and different texts under one id are ordered by their
-fingerprint. Rows with the same id and text are one document. Null and blank texts stay as they are.
+lines are not counted, and go with the line before them. A repeated run is deleted if it has
+``min_lines`` lines or ``min_chars`` characters, or holds a line that ``min_documents`` documents
+share. So a footer goes however short it is, and a short line that a few texts share by chance
+stays. The first occurrence stays too, by ``doc_id`` and then by place in the text, also within one
+document. Null ids come last, and different texts under one id are ordered by their fingerprint.
+Rows with the same id and text are one document. Null and blank texts stay as they are.
 
 No repeated run contains a line that occurs only once, so the suffix array covers just the
 stretches between such lines, and each distinct stretch once. All of it runs in built-in functions.
@@ -18,11 +19,11 @@ from martwright.functions.columns import named, quoted
 from martwright.llm.fingerprints import fingerprint, keyed_rows
 from martwright.llm.suffix_array import SUFFIX, later_occurrences, suffix_array
 from martwright.llm.workspace import workspace
-from martwright.operators.joins import lookup
+from martwright.operators.joins import flag_matches, lookup
 from martwright.operators.sieve import attach
 from martwright.scratch import materialize
 
-MIN_LINES, MIN_CHARS = 3, 50
+MIN_LINES, MIN_CHARS, MIN_DOCUMENTS = 3, 50, 10
 
 _BEFORE_NONBLANK_LINE = r"\n(?=[^\S\n]*\S)"
 _NONBLANK_LINE = r"\S[^\n]*"
@@ -30,14 +31,17 @@ _WHITE_SPACE = " \t\n\v\f\r"
 
 
 def repeated_runs(
-    docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS
+    docs: DataFrame,
+    min_lines: int = MIN_LINES,
+    min_chars: int = MIN_CHARS,
+    min_documents: int = MIN_DOCUMENTS,
 ) -> DataFrame:
     """``doc_id``, ``first_line`` (from 0), ``n_lines`` and ``source_doc_id`` of the later copies.
 
     Runs may overlap, but none lies within another.
     """
     with workspace(docs.sparkSession) as keep:
-        runs = _later_runs(docs, min_lines, min_chars)
+        runs = _later_runs(docs, min_lines, min_chars, min_documents)
         return keep(runs.select("doc_id", "first_line", "n_lines", "source_doc_id"))
 
 
@@ -47,6 +51,7 @@ def deduplicate_lines(
     min_chars: int = MIN_CHARS,
     drop_emptied: bool = False,
     count_as: str | None = None,
+    min_documents: int = MIN_DOCUMENTS,
 ) -> DataFrame:
     """The rows with the later copies taken out of their ``text``; other columns are unchanged.
 
@@ -55,7 +60,7 @@ def deduplicate_lines(
     """
     with workspace(docs.sparkSession) as keep:
         fresh = F.expr("sequence(greatest(first_line, covered), first_line + n_lines - 1)")
-        by_document = _later_runs(docs, min_lines, min_chars).groupBy("key")
+        by_document = _later_runs(docs, min_lines, min_chars, min_documents).groupBy("key")
         deletions = keep(by_document.agg(F.flatten(F.collect_list(fresh)).alias("deleted")))
     changed = F.isnotnull("deleted")
     rows = attach(keyed_rows(docs, _identity()), deletions, "key")
@@ -86,8 +91,11 @@ def _without_lines(text: str, deleted: str) -> Column:
     return F.transform(F.array(F.split(text, _BEFORE_NONBLANK_LINE)), rejoined)[0]
 
 
-def _stretches(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """Each document's stretches of lines that all occur more than once, if long enough."""
+def _stretches(docs: DataFrame, min_lines: int, min_chars: int, min_documents: int) -> DataFrame:
+    """Each document's stretches of lines that all occur more than once, if long enough.
+
+    A short line that ``min_documents`` documents share counts as ``min_chars`` characters.
+    """
     pieces = F.split("text", _BEFORE_NONBLANK_LINE)
     described = F.transform(
         F.transform(pieces, lambda line: F.btrim(line, F.lit(_WHITE_SPACE))),
@@ -98,14 +106,18 @@ def _stretches(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     )
     lines = documents.dropDuplicates(["key"]).select("doc_id", "key", F.inline("lines"))
     lines = materialize(lines.where("chars > 0"))
+    holders = lines.where(F.col("chars") < min_chars).select("symbol", "key").distinct()
+    common = holders.groupBy("symbol").count().where(F.col("count") >= min_documents)
     repeated = lines.groupBy("symbol").count().where("count > 1")
+    repeated = flag_matches(repeated.select("symbol"), common, "symbol", "common")
     skipped = F.col("line") - F.row_number().over(Window.partitionBy("key").orderBy("line"))
     in_order = F.sort_array(F.collect_list(F.struct("line", "symbol", "chars")))
     long_enough = (F.count("*") >= min_lines) | (F.sum("chars") >= min_chars)
     origin = F.struct(F.isnull("doc_id").alias("anonymous"), "doc_id", "key", "first_line")
     content = fingerprint(F.array_join(F.transform("lines.symbol", F.hex), ""))
     return (
-        lookup(lines, repeated, "symbol", "left_semi")
+        lookup(lines, repeated, "symbol")
+        .withColumn("chars", F.when(F.col("common"), min_chars).otherwise(F.col("chars")))
         .withColumn("skipped", skipped)
         .groupBy("key", "doc_id", "skipped")
         .agg(*named(first_line=F.min("line"), lines=in_order, long_enough=long_enough))
@@ -114,11 +126,11 @@ def _stretches(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     )
 
 
-def _later_runs(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+def _later_runs(docs: DataFrame, min_lines: int, min_chars: int, min_documents: int) -> DataFrame:
     """Also has each document's ``key``, and up to which line its earlier runs have ``covered``."""
     if min_lines < 1:
         raise ValueError("A run has at least one line")
-    stretches = materialize(_stretches(docs, min_lines, min_chars))
+    stretches = materialize(_stretches(docs, min_lines, min_chars, min_documents))
     sequences = materialize(
         stretches.groupBy("content")
         .agg(F.min(F.struct("origin", "symbols", "chars")).alias("first"))

@@ -1,19 +1,23 @@
+from collections import Counter
 from os.path import commonprefix
 
+import pytest
+
 from martwright.llm.line_dedup import deduplicate_lines, repeated_runs
 from martwright.llm.suffix_array import suffix_array
 from martwright.session import literal_frame
 from tests.llm.corpora import documents, in_any_order, prose
 
 
-def by_brute_force(rows):
-    seen = set()
+def by_brute_force(rows, min_documents=10):
+    seen, holders = set(), Counter(line for _, text in rows for line in set(text.split("\n")))
     for id, text in sorted(rows):
         lines, deleted = text.split("\n"), set()
         for start in range(len(lines)):
             for end in range(start + 1, len(lines) + 1):
                 run = tuple(lines[start:end])
-                if run in seen and (len(run) >= 3 or len("".join(run)) >= 50):
+                common = any(holders[line] >= min_documents for line in run)
+                if run in seen and (len(run) >= 3 or len("".join(run)) >= 50 or common):
                     deleted.update(range(start, end))
                 seen.add(run)
         yield id, "\n".join(line for n, line in enumerate(lines) if n not in deleted), len(deleted)
@@ -32,7 +36,8 @@ def test_the_suffix_array_matches_sorting(spark, configure, rng):
     assert in_any_order(found) == in_any_order(expected)
 
 
-def test_deletions_match_brute_force(spark, rng):
+@pytest.mark.parametrize("settings", [{}, {"min_documents": 55}, {"min_documents": 1000}])
+def test_deletions_match_brute_force(spark, rng, settings):
     pool = [*"abcdef", "g" * 24, "h" * 25, "i" * 26, "j" * 49, "k" * 50]
     texts = [
         "\n".join(rng.choice([*pool, prose(rng, 9)]) for _ in range(rng.randint(1, 14)))
@@ -40,11 +45,18 @@ def test_deletions_match_brute_force(spark, rng):
     ]
     texts += [texts[0], f"new\n{texts[1]}\na", f"{texts[2]}\n{texts[2]}"]
     rows = list(zip(rng.sample(range(-500, 500), len(texts)), texts))
-    found = deduplicate_lines(documents(spark, rows), count_as="count")
-    expected = by_brute_force(rows)
+    found = deduplicate_lines(documents(spark, rows), count_as="count", **settings)
+    expected = by_brute_force(rows, **settings)
     assert in_any_order(found.select("doc_id", "text", "count")) == in_any_order(expected)
 
 
+def test_a_short_footer_goes_and_chance_repeats_stay(spark, rng):
+    bodies = [f"Yes.\n{prose(rng, 9)}\nYes.\n{prose(rng, 9)}" for _ in range(9)] + [prose(rng, 9)]
+    rows = [(n, f"{body}\nBack to top") for n, body in enumerate(bodies)]
+    found = deduplicate_lines(documents(spark, rows)).orderBy("doc_id")
+    assert [row.text for row in found.collect()] == [rows[0][1], *bodies[1:]]
+
+
 def test_runs_are_reported_whole_with_their_source(spark):
     rows = [(1, "x\na\nb\nc\nd\ne\ny"), (2, "y\na\nb\nc\nd\ne\nx"), (3, "own\nx\na\nb\nc\nd\ne\ny")]
     assert in_any_order(repeated_runs(documents(spark, rows))) == [(2, 1, 5, 1), (3, 1, 7, 1)]

@@ -13,7 +13,8 @@ Words are runs of letters and digits, lower-cased, so case, punctuation and line
 nothing. Null and empty texts match nothing, and repeated rows get the same result.
 """
 
-from dataclasses import dataclass
+import logging
+from dataclasses import dataclass, replace
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -32,13 +33,16 @@ _PIECE_WORDS = 512
 # A seed with more places in the benchmark than this is looked up instead of compared with each.
 CROWDED_ABOVE = 32
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Matching:
     """An overlap is ``window`` words in a row of which at most ``substitutions`` differ.
 
-    An item shorter than the window must occur whole and unchanged. One of fewer than ``min_words``
-    words cannot be told from chance and matches nothing. A mask ignores the words at its zeros.
+    An item shorter than the window must occur whole, with at most one of those substitutions. One
+    of fewer than ``min_words`` words cannot be told from chance and matches nothing; a warning
+    gives the number of such items. A mask ignores the words at its zeros.
     """
 
     window: int = 13
@@ -58,6 +62,19 @@ class Matching:
         if min(map(len, self.masks)) > self.min_words:
             raise ValueError(f"No mask fits into an item of {self.min_words} words")
 
+    @property
+    def short_substitutions(self) -> int:
+        return min(self.substitutions, 1) if self.short_masks else 0
+
+    @property
+    def short_masks(self) -> tuple[str, ...]:
+        """Masks that are lossless for one substitution in ``min_words`` words.
+
+        Each fits twice, so it skips either of two neighbouring words, and the first or the last.
+        """
+        length = self.min_words - 1
+        return tuple("1" * gap + "0" + "1" * (length - gap - 1) for gap in range(1, length, 2))
+
 
 def find_overlaps(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
@@ -100,8 +117,26 @@ def _keyed_ids(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", fingerprint("text").alias("key"))
 
 
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
+
+
+def _fitted(matching: Matching, benchmark: DataFrame) -> Matching:
+    """Add the masks for short items if there are any, and warn of items that are too short."""
+    words = F.zeroifnull(F.array_size(_words()))
+    too_short, short = benchmark.agg(
+        F.count_if(words < matching.min_words),
+        F.count_if(words.between(matching.min_words, matching.window - 1)),
+    ).first()
+    if too_short:
+        _log.warning("Not searched: %d items of under %d words", too_short, matching.min_words)
+    added = matching.short_masks if short and matching.short_substitutions else ()
+    return replace(matching, masks=tuple(dict.fromkeys([*matching.masks, *added])))
+
+
 def _overlaps(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """Only seeds that pass a filter of the benchmark's are shuffled, with their surroundings."""
+    matching = _fitted(matching, benchmark)
     window = matching.window
     around = F.slice("piece", F.col("at") - window + 2, 2 * window - 1)
     items = _seeds(benchmark, F.col("item_id"), matching)
@@ -134,7 +169,8 @@ def _compared_windows(hits: DataFrame, wanted: DataFrame, matching: Matching) ->
     window = matching.window
     # A place beyond the end of either text costs more than is ever allowed.
     costs = F.zip_with("found", "expected", lambda a, b: F.nvl((a != b).cast("int"), F.lit(window)))
-    allowed = F.when(F.col("needed") == window, matching.substitutions).otherwise(0)
+    is_short = F.col("needed") < window
+    allowed = F.when(is_short, matching.short_substitutions).otherwise(matching.substitutions)
 
     def agrees(start: Column) -> Column:
         compared = F.slice("costs", start + window, "needed")
@@ -147,11 +183,18 @@ def _compared_windows(hits: DataFrame, wanted: DataFrame, matching: Matching) ->
 
 def _looked_up_windows(hits: DataFrame, wanted: DataFrame, matching: Matching) -> DataFrame:
     """The same windows at a fixed cost per hit, however many items share its seed."""
+
+    # The two sides may reach one window from different seeds, so they meet at its start.
+    def moved(by: Column) -> Column:
+        return F.col("origin").withField("item_word", F.col("origin.item_word") + by)
+
+    start = F.col("start")
     offered = _variants(wanted, "expected", matching).where("length = needed")
-    known = materialize(offered.groupBy("variant").agg(F.min("origin").alias("origin")))
+    known = materialize(offered.groupBy("variant").agg(F.min(moved(start)).alias("origin")))
     suspects, _ = sift(_variants(hits, "found", matching), known, "variant")
     asked = suspects.select("key", "word", "length", "start", "variant")
-    return lookup(asked, known, "variant").select("key", "word", "origin", "length", "start")
+    found = lookup(asked, known, "variant").withColumn("origin", moved(-start))
+    return found.select("key", "word", "origin", "length", "start")
 
 
 def _variants(seeds: DataFrame, around: str, matching: Matching) -> DataFrame:
@@ -160,9 +203,12 @@ def _variants(seeds: DataFrame, around: str, matching: Matching) -> DataFrame:
     A ``variant`` has those words blanked, so two windows agree exactly if they share one.
     """
     window = matching.window
-    shapes = [[True] * length for length in range(matching.min_words, window)]
-    for replaced in combinations(range(window), matching.substitutions):
-        shapes.append([place not in replaced for place in range(window)])
+    allowed = dict.fromkeys(range(matching.min_words, window), matching.short_substitutions)
+    shapes = [
+        [place not in replaced for place in range(length)]
+        for length, substitutions in (allowed | {window: matching.substitutions}).items()
+        for replaced in combinations(range(length), substitutions)
+    ]
     starts = literal_array(range(min(map(len, matching.masks)) - window, 1), "int")
 
     def word_at(place: Column | int) -> Column:
@@ -200,8 +246,7 @@ def _seeds(texts: DataFrame, key: Column, matching: Matching) -> DataFrame:
     """A ``seed`` for each mask at each ``word``, which lies ``at`` an index of its ``piece``."""
     window = matching.window
     margin = F.array_repeat(F.lit(None).cast("string"), window)
-    words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
-    columns = named(key=key, padded=F.concat(margin, words, margin))
+    columns = named(key=key, padded=F.concat(margin, _words(), margin))
     padded = texts.where("text != ''").select(*columns)
     count = F.size("padded") - 2 * window
     pieces = F.transform(

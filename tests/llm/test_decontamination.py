@@ -74,14 +74,29 @@ def test_an_opening_that_all_items_share_is_not_compared_with_each(spark, rng):
     assert in_any_order(found) == [(0, 1500, 0, 27), (1, 700, 0, 13)]
 
 
+def test_a_short_item_is_found_with_any_one_word_replaced(spark, rng, either_way, caplog):
+    items = {length: words(rng, length) for length in range(6, 13)}
+    copies = [
+        (length, " ".join(["so", *item[:n], "x", *item[n + 1 :], "then"]))
+        for length, item in items.items()
+        for n in range(length)
+    ]
+    wanted = benchmark(spark, [(length, " ".join(item)) for length, item in items.items()])
+    found = in_any_order(find_overlaps(documents(spark, copies), wanted))
+    assert found == in_any_order((n, n, 1, n) for n, _ in copies if n >= 8)
+    assert "Not searched: 2 items of under 8 words" in caplog.messages
+
+
 def test_odd_rows(spark, rng, either_way):
     item, short, tiny = prose(rng, 15), prose(rng, 8), prose(rng, 7)
     items = benchmark(spark, [(2, item), (1, item), (None, short), (3, tiny), (4, None), (5, "")])
     dirty = [(1, item.upper().replace(" ", ",\n"))] * 2 + [(None, item), (2, f"so {short}.")]
-    clean = [(1, "same id"), (3, edited(rng, short, 1)), (4, tiny), (5, None), (6, ""), (7, "?!")]
+    dirty += [(8, edited(rng, short, 1))]
+    clean = [(1, "same id"), (3, edited(rng, short, 2)), (4, tiny), (5, None), (6, ""), (7, "?!")]
     docs = documents(spark, dirty + clean + clean[:1])
     flagged = flag_contaminated(docs, items)
     expected = [(1, True, 15, 1)] * 2 + [(None, True, 15, 1), (2, True, 8, None)]
+    expected += [(8, True, 8, None)]
     expected += [(id, False, 0, None) for id, _ in clean + clean[:1]]
     assert in_any_order(flagged) == in_any_order(expected)
     kept = drop_contaminated(docs, items)

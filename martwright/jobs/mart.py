@@ -67,6 +67,9 @@ class Mart(Store):
     State and history are written without Spark jobs, so a failing cluster can still be recorded.
     """
 
+    # Not the dimensions: Spark broadcasts by file size, and millions of packed keys look small.
+    packed_tables = ("raw/", "zones/", "clean/", "operational/", "star/fact_sales")
+
     def __init__(self, spark: SparkSession, root: str, history: str | None = None):
         super().__init__(spark, root)
         self._starts = Journal(spark, f"{self.root}/run_starts")

@@ -12,6 +12,7 @@ from martwright.operators.changes import compare_tables
 from martwright.operators.joins import stacked
 from martwright.plans.forms import ENTITIES
 from martwright.plans.runs import RECORD_COUNTS
+from martwright.session import concurrently
 from martwright.sources.inputs import InputFolder
 from martwright.sources.layouts import LAYOUTS
 from martwright.sources.store import Publication, Snapshot
@@ -96,7 +97,8 @@ def replay(mart: Mart, run_id: str, gate: Gate | None = None) -> Run:
 def compare_versions(first: Snapshot, second: Snapshot) -> DataFrame:
     """How the raw copies and the star differ between two versions, surrogate keys included."""
 
-    def compared(dataset: str, table: str) -> DataFrame:
+    def compared(dataset: str) -> DataFrame:
+        table = _COMPARED[dataset]
         versions = (snapshot.read(table).drop("_ingested_at") for snapshot in (first, second))
         return compare_tables(*versions).select(
             F.lit(dataset).alias("dataset"),
@@ -106,7 +108,7 @@ def compare_versions(first: Snapshot, second: Snapshot) -> DataFrame:
             (F.col("differing_rows") == 0).alias("matches"),
         )
 
-    return stacked(compared(dataset, table) for dataset, table in _COMPARED.items())
+    return stacked(concurrently(first.spark, compared, _COMPARED).values())
 
 
 def check_rerun(mart: Mart, inputs: InputFolder) -> DataFrame:
@@ -114,8 +116,8 @@ def check_rerun(mart: Mart, inputs: InputFolder) -> DataFrame:
     earlier = Refresh(mart, inputs).execute()
     first = mart.snapshot()
     later = Refresh(mart, inputs).execute()
-    report = compare_versions(first, mart.snapshot())
     with mart.publishing(later.run_id) as publication:
+        report = compare_versions(first, mart.snapshot())
         same = publication.write(RERUN_CHECK, report, same=F.every("matches"))["same"]
         status = trail.SUCCESS if same else trail.FAILED
         trail.record_action(publication, "IDEMPOTENCY_TEST", status, compared_with=earlier.run_id)

@@ -10,7 +10,7 @@ import logging
 import threading
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property, partial, wraps
+from functools import cached_property, wraps
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -166,8 +166,8 @@ class Refresh:
             together(spark, self._write_dashboard, self._raise_alerts)
 
         def star_and_reports() -> None:
-            first_steps = self._transform, self._write_dimensions
-            together(spark, *(partial(step, records) for step in first_steps))
+            self._write_dimensions(records)
+            self._transform(records)
             together(spark, reports, self._write_facts, self._write_catalog_charts)
 
         together(spark, star_and_reports, lambda: self._load_operational(records))
@@ -218,7 +218,8 @@ class Refresh:
 
     @_stage("transformation")
     def _transform(self, records: Records) -> None:
-        transformation.write_cleaned(self._publication, records)
+        keyed = warehouse.with_keyed_lines(self._publication, records)
+        transformation.write_cleaned(self._publication, keyed)
 
     @_stage("aggregates")
     def _aggregate(self) -> None:
@@ -275,6 +276,7 @@ class Refresh:
 
     @_stage("publish")
     def _publish(self) -> None:
+        self._publication.drop_column(transformation.CLEAN_SALES, "customer_key")
         for entity in self._edited_entities:
             edits.accept(self._publication, entity, self.requests.get(entity))
         if self.before_commit:

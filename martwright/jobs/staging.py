@@ -18,7 +18,7 @@ from martwright.plans.validation import (
     VALID,
     ZONES,
     check_schema,
-    check_source,
+    zones_of_stored,
 )
 from martwright.session import concurrently, literal_frame
 from martwright.sources import tsv
@@ -154,7 +154,7 @@ def validate(publication: Publication, raw: Mapping[str, DataFrame]) -> list[Sou
         schema = check_schema(raw[source], layout)
         if schema.missing or schema.extra:
             log.warning("%s lacks %s and has extra %s", source, schema.missing, schema.extra)
-        zones = check_source(conform(raw[source], layout), layout).zones()
+        zones = zones_of_stored(conform(raw[source], layout), layout)
         counts = {zone: F.count_if(F.col("zone") == zone) for zone in ZONES}
         sizes = publication.write(table, zones, "zone", **counts)
         routed = [sizes[zone] for zone in (INVALID, DUPLICATES, VALID)]

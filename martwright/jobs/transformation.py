@@ -31,9 +31,9 @@ def transform(publication: Publication, records: Records) -> None:
 
 
 def write_cleaned(publication: Publication, records: Records) -> None:
-    """Sales lines keep their position, so that the facts can be numbered from them."""
+    """Sales lines keep their position and any ``customer_key``, which the facts are made with."""
     cleaned = {
-        CLEAN_SALES: sales.sales_lines(records.headers, records.details, POSITION),
+        CLEAN_SALES: sales.sales_lines(records.headers, records.details, POSITION, "customer_key"),
         CLEAN_PRODUCT: records.products.drop(POSITION),
         CLEAN_CUSTOMER: records.customers.drop(POSITION),
     }
@@ -46,7 +46,7 @@ def write_base_totals(publication: Publication) -> None:
     products, lines = publication.read(CLEAN_PRODUCT), publication.read(CLEAN_SALES)
     builders = (
         lambda: _totals_of_orders(lines),
-        lambda: {"sales_by_product": sales.by_product(lines, products)},
+        lambda: {"sales_by_product": sales.by_product_of_stored(lines, products)},
         lambda: {"product_margin": catalog.margins(products)},
     )
     concurrently(publication.spark, lambda build: _write_aggregates(publication, build()), builders)
@@ -69,7 +69,7 @@ def _totals_of_orders(lines: DataFrame) -> dict[str, DataFrame]:
     """An order has one customer and one day, so these need no distinct count over the lines."""
     counts = {"order_count": F.lit(1), "line_count": F.count("*")}
     by_order = sales.line_sums(lines, "sales_order_id", "customer_id", "order_date", **counts)
-    orders = materialize(by_order)
+    orders = materialize(by_order, compression="zstd")
     return {
         "sales_by_customer": sales.summed(orders, "customer_id"),
         "sales_by_date": sales.summed(sales.dated(orders), "order_day"),

@@ -7,7 +7,7 @@ from martwright.functions.columns import named
 from martwright.functions.dates import year_of_key
 from martwright.functions.numbers import double, total
 from martwright.functions.text import empty_as_null
-from martwright.operators.joins import stacked
+from martwright.operators.joins import lookup, stacked
 from martwright.plans import star
 from martwright.plans.cleaning import Records
 from martwright.session import together
@@ -43,6 +43,20 @@ def write_dimensions(publication: Publication, records: Records) -> None:
     )
 
 
+def with_keyed_lines(snapshot: Snapshot, records: Records) -> Records:
+    """Give the order lines their ``customer_key`` in the shuffle that brings them to their header.
+
+    A customer or order that is there twice would double its lines, so then nothing is added.
+    """
+    customers = snapshot.read(DIM_CUSTOMER)
+    orders = records.headers.select("sales_order_id", "customer_id")
+    for rows, key in ((customers, "customer_id"), (orders, "sales_order_id")):
+        if not rows.groupBy(key).count().where("count > 1").isEmpty():
+            return records
+    buyers = star.with_customer_key(orders, customers).drop("customer_id")
+    return records._replace(details=lookup(records.details, buyers, "sales_order_id", "left"))
+
+
 def write_facts(publication: Publication, sales_lines: DataFrame) -> dict:
     """Write the facts of the written dimensions. Returns their number and their sales."""
     facts = star.fact_table_of_sales(*_dimensions(publication), sales_lines)

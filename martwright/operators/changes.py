@@ -5,13 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.columns import names_where
+from martwright.functions.columns import any_of, named, names_where, quoted
 from martwright.functions.numbers import total
 from martwright.functions.text import null_as_empty
+from martwright.operators.joins import side_by_side
+from martwright.scratch import materialize
 
 NEW, UPDATED, DELETED, UNCHANGED = "NEW", "UPDATED", "DELETED", "UNCHANGED"
 STATUSES = (NEW, UPDATED, DELETED, UNCHANGED)
 
+_CHECKSUM_BUCKETS = 1024
+
 
 def capture_changes(
     source: DataFrame, target: DataFrame, key: Sequence[str], compared: Sequence[str]
@@ -50,15 +54,28 @@ def capture_changes(
 
 
 def compare_tables(first: DataFrame, second: DataFrame) -> DataFrame:
-    """One row: ``first_rows``, ``second_rows``, and ``differing_rows`` with their multiplicity."""
-    both = first.selectExpr("*", "1 AS _first", "0 AS _second").unionByName(
-        second.selectExpr("*", "0 AS _first", "1 AS _second")
-    )
-    copies = both.groupBy(first.columns).agg(
-        F.sum("_first").alias("_first"), F.sum("_second").alias("_second")
+    """One row: ``first_rows``, ``second_rows``, and ``differing_rows`` with their multiplicity.
+
+    Every row is hashed into a bucket. A bucket counts as equal if its size and two 64-bit checksums
+    agree on both sides; only the rows of the others are shuffled and compared value by value.
+    Both tables are read twice, so they should be stored.
+    """
+    both = first.selectExpr("*", "1 AS _side").unionByName(second.selectExpr("*", "-1 AS _side"))
+    columns, side = [*map(quoted, first.columns)], F.col("_side")
+    # Spark's hashes skip nulls, so a value could otherwise move to an empty column unnoticed.
+    place, *digests = (F.xxhash64(F.lit(n), *columns, *map(F.isnull, columns)) for n in range(3))
+    rows = both.withColumn("_bucket", F.pmod(place, F.lit(_CHECKSUM_BUCKETS)))
+    # Summed in halves, which leaves a bucket room for 2^31 rows.
+    halves = [F.shiftright(one, by).bitwiseAND(2**32 - 1) for one in digests for by in (0, 32)]
+    summary = named(
+        first_rows=F.count_if(side > 0),
+        second_rows=F.count_if(side < 0),
+        differs=any_of(F.sum(side * term) != 0 for term in (1, *halves)),
     )
-    return copies.agg(
-        total("_first").alias("first_rows"),
-        total("_second").alias("second_rows"),
-        total(F.abs(F.col("_first") - F.col("_second"))).alias("differing_rows"),
+    buckets = materialize(rows.groupBy("_bucket").agg(*summary))
+    suspects = rows.join(F.broadcast(buckets.where("differs")), "_bucket", "left_semi")
+    copies = suspects.groupBy(columns).agg(F.sum(side).alias("_surplus"))
+    return side_by_side(
+        buckets.agg(*named(first_rows=total("first_rows"), second_rows=total("second_rows"))),
+        copies.agg(total(F.abs("_surplus")).alias("differing_rows")),
     )

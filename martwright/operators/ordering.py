@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from martwright.functions.columns import ColumnOrName
+from martwright.functions.columns import ColumnOrName, named
 from martwright.operators.joins import lookup
 from martwright.scratch import materialize
 from martwright.session import literal_frame
@@ -27,6 +27,9 @@ _BLOCK_SHIFT = 33
 # A bucket spans 2^16 positions, a bucket of buckets 2^16 of those, and so on.
 _BUCKET_BITS = 16
 
+# A word has one bit for each of 2^6 positions.
+_WORD_BITS = 6
+
 # Pages that end within this many rows are cut with a top-k; deeper ones by numbering all rows.
 _SHALLOW_PAGE_ROWS = 10_000
 
@@ -171,10 +174,29 @@ def number_rows(rows: DataFrame, name: str, order: Order) -> DataFrame:
 def number_by_position(rows: DataFrame, name: str, position: str) -> DataFrame:
     """``number_rows`` for an order given by one column of unique integers, with nulls first.
 
-    Nothing is sampled or stored. A first pass, which reads no more columns than it must, counts
-    the rows per bucket of positions. The rows are then numbered within their buckets.
+    A first pass, which reads no more columns than it must, marks the positions in words of 64 bits.
+    A row's number is the count of marks up to its own, so while these words can be broadcast, the
+    rows are not shuffled. Positions that do repeat cannot be marked, and are sorted in buckets.
     """
     place = F.coalesce(F.col(position).cast("bigint"), F.lit(-(2**63)))
+    word, bit = F.shiftright(place, _WORD_BITS), place.bitwiseAND(63).cast("int")
+    mark = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    marks = rows.groupBy(word.alias("_word")).agg(*named(_marks=F.bit_or(mark), count=F.count("*")))
+    words = materialize(marks.withColumn("_bucket", F.shiftright("_word", _BUCKET_BITS)))
+    if not words.where(F.col("count") > F.bit_count("_marks")).isEmpty():
+        return _number_in_buckets(rows, name, position, place)
+
+    sizes = words.groupBy("_bucket").agg(F.sum("count").alias("count"))
+    starts = _rows_before(sizes, bits=64 - _WORD_BITS - _BUCKET_BITS)
+    within = _EARLIER_SUM.running("count", _EARLIER_SUM.passed("_word", "_bucket"))
+    counted = words.withColumn("_within", within).join(starts, "_bucket")
+    index = counted.selectExpr("_word", "_marks", "_before + _within AS _before")
+    marked = rows.join(materialize(index, compression="zstd"), word == F.col("_word"), "left")
+    up_to_own = F.bit_count(F.call_function("shiftleft", F.col("_marks"), 63 - bit))
+    return marked.withColumn(name, F.col("_before") + up_to_own).drop(*index.columns)
+
+
+def _number_in_buckets(rows: DataFrame, name: str, position: str, place: Column) -> DataFrame:
     bucketed = rows.withColumn("_bucket", F.shiftright(place, _BUCKET_BITS))
     starts = _rows_before(bucketed.groupBy("_bucket").count(), bits=64 - _BUCKET_BITS)
     within = F.row_number().over(Window.partitionBy("_bucket").orderBy(position))

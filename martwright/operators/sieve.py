@@ -54,9 +54,15 @@ def with_parents(rows: DataFrame, parents: Sequence[DataFrame], identity: str) -
             candidates = lookup(candidates, keys, keys.columns, "left_semi")
         return candidates.select(*map(quoted, rows.columns))
 
+    def likely_orphans(keys: DataFrame) -> DataFrame:
+        if fits_broadcast(keys):
+            return lookup(rows, keys, keys.columns, "left_anti")
+        unknown = rows.select(keys.columns).distinct().join(keys, keys.columns, "left_anti")
+        return sift(rows, unknown, *keys.columns)[0]
+
     if all(map(fits_broadcast, parents)):
         return matching(rows)
-    orphans = (lookup(rows, keys, keys.columns, "left_anti").select(identity) for keys in parents)
+    orphans = (likely_orphans(keys).select(identity) for keys in parents)
     suspects, others = sift(rows, materialize(stacked(orphans)), identity)
     return others.union(matching(suspects))
 

@@ -127,8 +127,19 @@ def dated(rows: DataFrame) -> DataFrame:
 
 def by_product(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Totals per product id, with name, color and list price where the product is known."""
+    return _described(line_totals(lines, "product_id"), products)
+
+
+def by_product_of_stored(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """The same in two scans, so that the count of distinct orders shuffles ids without amounts."""
+    sums = line_sums(lines, "product_id", line_count=F.count("*"))
+    orders = lines.groupBy("product_id").agg(*named(order_count=F.count_distinct("sales_order_id")))
+    return _described(sums.join(orders, "product_id").select("product_id", *ADDITIVE), products)
+
+
+def _described(totals: DataFrame, products: DataFrame) -> DataFrame:
     details = products.select("product_id", "name", "color", "list_price")
-    return line_totals(lines, "product_id").join(details, "product_id", "left")
+    return totals.join(details, "product_id", "left")
 
 
 def by_period(orders: DataFrame) -> DataFrame:

@@ -117,17 +117,24 @@ def fact_table_of_sales(
 ) -> DataFrame:
     """The same from sales lines with their position, which are joined to their orders already.
 
-    The lines should be stored. Many are numbered by bucket, which spares storing the facts twice;
-    a few are sorted, which takes fewer stages. The keys are the same.
+    The lines should be stored, and may have their ``customer_key``. Many are numbered where they
+    are, which spares storing the facts twice; a few are sorted, which takes fewer stages. The keys
+    are the same.
     """
-    facts = lookup(dated(lines), dim_product.select("product_id", "product_key"), "product_id")
-    facts = lookup(facts, dim_customer.select("customer_id", "customer_key"), "customer_id")
+    keyed = lines if "customer_key" in lines.columns else with_customer_key(lines, dim_customer)
+    facts = dated(keyed).where("customer_key IS NOT NULL")
+    facts = lookup(facts, dim_product.select("product_id", "product_key"), "product_id")
     if fits_broadcast(lines):
         return with_surrogate_key(facts, "fact_id", *fact_columns())
     chosen = facts.select(POSITION, *fact_columns())
     return number_by_position(chosen, "fact_id", POSITION).select("fact_id", *chosen.columns[1:])
 
 
+def with_customer_key(rows: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Orders or their lines with the ``customer_key``, which is null for an unknown customer."""
+    return lookup(rows, dim_customer.select("customer_id", "customer_key"), "customer_id", "left")
+
+
 def fact_columns() -> list[ColumnOrName]:
     """The keys and measures of a published fact."""
     keys = ["product_key", "customer_key", dates.date_key("order_day").alias("date_key")]

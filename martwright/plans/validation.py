@@ -11,7 +11,7 @@ from martwright.functions.columns import all_present, any_of, as_rows, named, na
 from martwright.functions.numbers import total
 from martwright.operators.joins import fits_broadcast, lookup, stacked
 from martwright.operators.quantiles import QuantileMethod, exact_quantiles
-from martwright.operators.sieve import attach
+from martwright.operators.sieve import attach, sift
 from martwright.plans.cleaning import field_readers, typed
 from martwright.plans.outliers import IQR_MULTIPLIER, Fence, find_fences, outside_any
 from martwright.scratch import materialize
@@ -179,16 +179,33 @@ class SourceCheck:
 
         Outliers stay in the valid zone and appear a second time in the outlier zone.
         """
-        zone, readers = F.col("zone"), field_readers(self.layout)
-        outside = any_of(fence.outside(readers[fence.column]) for fence in self.fences)
-        twice = F.when(F.col("is_outlier"), F.array(zone, F.lit(OUTLIERS))).otherwise(F.array(zone))
-        reason = F.when(zone == OUTLIERS, "Outside the interquartile fences")
-        return (
-            with_zone(self.raw, self.layout, materialize(repeated_keys(self.keys, self.layout)))
-            .withColumn("is_outlier", (zone == VALID) & outside)
-            .withColumn("zone", F.explode(twice))
-            .withColumn("reason", F.coalesce(reason, "reason"))
-        )
+        repeated = materialize(repeated_keys(self.keys, self.layout))
+        return _with_outliers(with_zone(self.raw, self.layout, repeated), self.layout, self.fences)
+
+
+def zones_of_stored(raw: DataFrame, layout: Layout) -> DataFrame:
+    """``SourceCheck.zones`` in more scans, for which most rows shuffle nothing but their key."""
+    copied = raw.groupBy(*layout.key).count().where("count > 1")
+    suspects, _ = sift(raw, copied, *layout.key)
+    repeated = materialize(repeated_keys(key_summary(suspects, layout), layout))
+    zoned, fences = with_zone(raw, layout, repeated), []
+    if columns := layout.outlier_columns:
+        amounts = typed(zoned.where(F.col("zone") == VALID).select(*columns), layout)
+        stored = materialize(amounts, compression="zstd")
+        fences = find_fences(stored, columns, IQR_MULTIPLIER, exact_quantiles)
+    return _with_outliers(zoned, layout, fences)
+
+
+def _with_outliers(zoned: DataFrame, layout: Layout, fences: list[Fence]) -> DataFrame:
+    zone, readers = F.col("zone"), field_readers(layout)
+    outside = any_of(fence.outside(readers[fence.column]) for fence in fences)
+    twice = F.when(F.col("is_outlier"), F.array(zone, F.lit(OUTLIERS))).otherwise(F.array(zone))
+    reason = F.when(zone == OUTLIERS, "Outside the interquartile fences")
+    return (
+        zoned.withColumn("is_outlier", (zone == VALID) & outside)
+        .withColumn("zone", F.explode(twice))
+        .withColumn("reason", F.coalesce(reason, "reason"))
+    )
 
 
 def check_source(

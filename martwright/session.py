@@ -23,6 +23,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # The JVM only interprets longer methods, so Spark should not fuse wide stages into one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Rows go straight to the files of their zone or year, without a sort that would spill them.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Python workers hold several copies of a batch, outside the executor's heap.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }

@@ -29,6 +29,13 @@ _CSV = {
 _WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
 _READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": "true", "nullValue": "\0"}}
 
+# Delta encoding for ids, and the level of Zstandard that is fastest and does best on GUIDs.
+PACKED_PARQUET = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.writer.version": "v2",
+}
+
 MERGE_AT = 8
 _MERGED = "m"
 
@@ -142,6 +149,8 @@ class Publication(Snapshot):
         """Write rows to a new folder, whose name tells how often they were merged before."""
         folder = f"write_id={_MERGED * merges}w{uuid.uuid4().hex[:16]}"
         path = f"{self.store.root}/{table}/{folder}"
+        if like.format == "parquet" and table.startswith(self.store.packed_tables):
+            options |= PACKED_PARQUET
         writer = rows.write.options(**WITHOUT_MARKER, **_WRITE_OPTIONS[like.format], **options)
         writer.save(path, like.format, partitionBy=like.partition_by)
         if not like.partition_by:
@@ -153,6 +162,12 @@ class Publication(Snapshot):
         """Replace several unpartitioned tables side by side."""
         concurrently(self.spark, lambda table: self.write(table, tables[table]), tables)
 
+    def drop_column(self, table: str, column: str) -> None:
+        """Take a column out of a Parquet table's schema. Its files stay as they are."""
+        files = self.tables[table]
+        kept = {name: kind for name, kind in files.columns.items() if name != column}
+        self.tables[table] = replace(files, columns=kept)
+
     def append(
         self,
         table: str,
@@ -241,6 +256,9 @@ def _refuse_clashes(own: dict, before: dict, after: dict) -> None:
 class Store:
     """A folder of versioned tables on shared storage."""
 
+    # Tables whose names start like this are written as ``PACKED_PARQUET``.
+    packed_tables: tuple[str, ...] = ()
+
     def __init__(self, spark: SparkSession, root: str):
         apply_defaults(spark)
         self.spark = spark

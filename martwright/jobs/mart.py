@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.functions.dates import utc_now
-from martwright.jobs.trail import FAILED, SUCCESS
+from martwright.jobs.trail import AUDIT_TRAIL, FAILED, SUCCESS
 from martwright.session import literal_frame
 from martwright.sources import logs
 from martwright.sources.files import Folder, Journal
@@ -68,7 +68,16 @@ class Mart(Store):
     """
 
     # Not the dimensions: Spark broadcasts by file size, and millions of packed keys look small.
-    packed_tables = ("raw/", "zones/", "clean/", "operational/", "star/fact_sales")
+    packed_tables = (
+        "raw/",
+        "zones/",
+        "clean/",
+        "operational/",
+        "star/fact_sales",
+        "proposed/",
+        "maintained/",
+        AUDIT_TRAIL,
+    )
 
     def __init__(self, spark: SparkSession, root: str, history: str | None = None):
         super().__init__(spark, root)

@@ -4,11 +4,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from martwright.jobs import transformation, warehouse
+from martwright.jobs import edits, trail, transformation, warehouse
 from martwright.jobs.mart import Mart
 from martwright.jobs.refresh import Refresh
 from martwright.operators.changes import compare_tables
 from martwright.operators.ordering import number_by_position
+from martwright.plans.forms import CUSTOMERS
 from martwright.plans.validation import check_source, zones_of_stored
 from martwright.sources.inputs import InputFolder
 from martwright.sources.layouts import ORDER_DETAIL
@@ -75,3 +76,21 @@ def test_a_refresh_packs_its_copies_of_the_order_lines(spark, tmp_path, shop_tab
     for table in (*copies, transformation.CLEAN_SALES, warehouse.FACT_SALES):
         assert codecs(mart.read(table)) == {"ZSTD"}
     assert "customer_key" not in mart.read(transformation.CLEAN_SALES).columns
+
+
+@pytest.fixture
+def accepted(spark, tmp_path, awkward_tables):
+    """A mart in which customer requests were proposed and then put in force."""
+    mart, inputs = Mart(spark, str(tmp_path)), InputFolder(spark, awkward_tables)
+    submitted = inputs.read(CUSTOMERS.requests_table)
+    raw, users = map(inputs.source, (CUSTOMERS.layout, CUSTOMERS.used_by))
+    with mart.publishing() as publication:
+        edits.propose(publication, CUSTOMERS, submitted, raw, users)
+        edits.accept(publication, CUSTOMERS, submitted)
+    return mart
+
+
+def test_edited_records_and_their_history_are_packed(accepted):
+    tables = edits.records_table, edits.outcomes_table, edits.forms_table
+    for name in (*(table(CUSTOMERS) for table in tables), trail.AUDIT_TRAIL):
+        assert codecs(accepted.read(name)) == {"ZSTD"}

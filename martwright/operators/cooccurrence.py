@@ -7,17 +7,22 @@ largest oversized baskets need not propose pairs; they are only probed for the p
 elsewhere (prefix filtering: Chaudhuri, Ganti and Kaushik, 2006).
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.columns import named
-from martwright.functions.numbers import double
-from martwright.operators.joins import lookup
+from martwright.functions.numbers import double, total
+from martwright.operators.joins import lookup, stacked
 from martwright.scratch import materialize
 from martwright.session import together
 
 _PAIR = ["item_a", "item_b"]
 
+# About so many pairs are counted in one task. This only divides the work.
+PAIRS_PER_TASK = 1_000_000
+_BATCHES_PER_TASK = 32
+
 
 def frequent_pairs(members: DataFrame, minimum: int, tile_size: int = 256) -> DataFrame:
     """Pairs that share at least ``minimum`` baskets, from distinct ``basket``, ``item`` rows.
@@ -48,32 +53,58 @@ def _shared_baskets(members: DataFrame, minimum: int, tile_size: int) -> DataFra
     if oversized.isEmpty():
         return _proposed_pairs(members, tile_size)
     place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
-    withheld = oversized.withColumn("place", place).where(F.col("place") < minimum)
+    withheld = materialize(oversized.withColumn("place", place).where(F.col("place") < minimum))
     proposed = _proposed_pairs(members.join(withheld, ["basket", "item"], "left_anti"), tile_size)
-    probed = _probe_withheld(proposed, withheld, oversized.select("basket", "item"), minimum)
-    return proposed.unionByName(probed).groupBy(_PAIR).agg(F.sum("shared").alias("shared"))
+    hopeful = materialize(_within_reach(proposed, withheld, minimum))
+    probed = _probe_withheld(hopeful, oversized.select("basket", "item"))
+    counts = hopeful.select(probed.columns).union(probed)
+    return counts.groupBy(_PAIR).agg(F.sum("shared").alias("shared"))
 
 
 def _proposed_pairs(members: DataFrame, tile_size: int) -> DataFrame:
-    """Count the pairs of the baskets, tile by tile, so that no task holds a large basket."""
+    """Count the pairs of the baskets, tile by tile, so that no task holds a large basket.
+
+    Spark sizes tasks by the bytes that they read, which say little about the pairs that they make.
+    So the number of pairs is worked out first, and decides how many tasks make and count them.
+    """
     tiles = F.ceil(F.col("size") / tile_size).cast("int")
-    own, every = F.pmod(F.hash("item"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
-    left = members.select("basket", *named(item_a="item", tile_a=own, tile_b=every))
-    right = members.select("basket", *named(item_b="item", tile_a=every, tile_b=own))
-    pairs = left.join(right, ["basket", "tile_a", "tile_b"]).where("item_a < item_b")
-    return pairs.groupBy(_PAIR).agg(F.count("*").alias("shared"))
+    in_tiles = members.groupBy("basket", F.pmod(F.hash("item"), tiles).alias("tile"))
+    lists = materialize(in_tiles.agg(F.collect_list("item").alias("items")))
+    sizes = lists.groupBy("basket").agg(F.sum(F.size("items")).alias("size"))
+    pair_count = sizes.agg(total(F.expr("size * (size - 1) DIV 2"))).first()[0]
+    cores = members.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(pair_count / PAIRS_PER_TASK))
+
+    partners = lists.toDF("basket", "other_tile", "others")
+    across = lists.join(partners, "basket").where("tile < other_tile")
+    squares = stacked([across, lists.selectExpr("*", "tile AS other_tile")])
+    batch = F.pmod(F.xxhash64("basket", "tile", "other_tile"), F.lit(tasks * _BATCHES_PER_TASK))
+    pairs = (
+        squares.withColumn("batch", batch)
+        .repartition(tasks, "batch")
+        .withColumn("item", F.explode("items"))
+        .withColumn("other", F.explode(F.coalesce("others", "items")))
+        .where("tile < other_tile OR item < other")
+        .selectExpr("batch", "least(item, other) AS item_a", "greatest(item, other) AS item_b")
+    )
+    # A batch is counted where it is made, so even a pair in every basket sends on few rows.
+    counted = pairs.groupBy("batch", *_PAIR).count().drop("batch")
+    return counted.repartition(tasks, *_PAIR).groupBy(_PAIR).agg(F.sum("count").alias("shared"))
 
 
-def _probe_withheld(
-    proposed: DataFrame, withheld: DataFrame, oversized: DataFrame, minimum: int
-) -> DataFrame:
-    """One row per proposed pair and shared basket that one of its two items withheld."""
+def _within_reach(proposed: DataFrame, withheld: DataFrame, minimum: int) -> DataFrame:
+    """The pairs that may reach the minimum with the baskets in ``held_a`` and ``held_b``."""
     # An item withholds fewer than ``minimum`` baskets, which bounds these lists.
     per_item = withheld.groupBy("item").agg(F.collect_list("basket"))
     pairs = proposed
     for side in "ab":
-        pairs = lookup(pairs, per_item.toDF(f"item_{side}", f"held_{side}"), f"item_{side}")
-    hopeful = pairs.where(F.col("shared") + F.least(F.size("held_a"), F.size("held_b")) >= minimum)
+        pairs = lookup(pairs, per_item.toDF(f"item_{side}", f"held_{side}"), f"item_{side}", "left")
+    held = (F.zeroifnull(F.array_size(f"held_{side}")) for side in "ab")
+    return pairs.where(F.col("shared") + F.least(*held) >= minimum)
+
+
+def _probe_withheld(hopeful: DataFrame, oversized: DataFrame) -> DataFrame:
+    """One row per pair and shared basket that one of its two items withheld."""
     probes = hopeful.select(*_PAIR, F.explode(F.array_union("held_a", "held_b")).alias("basket"))
     for item in _PAIR:
         probes = lookup(probes, oversized.toDF("basket", item), ["basket", item], "left_semi")

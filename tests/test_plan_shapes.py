@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.jobs import warehouse
+from martwright.operators.cooccurrence import frequent_pairs
 from martwright.operators.joins import lookup
 from martwright.operators.keys import first_rows
 from martwright.operators.sieve import with_parents
@@ -107,6 +108,14 @@ def test_many_facts_get_the_same_keys_without_a_sorted_copy(spark, configure, re
     assert (many.dtypes, values(many)) == (few.dtypes, values(few))
 
 
+def test_pairs_are_made_and_counted_in_as_many_tasks_as_their_number_needs(spark):
+    members = spark.range(1000 * 250).selectExpr("id DIV 250 AS basket", "id % 250 AS item")
+    plan, pairs = plan_of(frequent_pairs(members, minimum=5)), 1000 * 250 * 249 // 2
+    for key in (r"item_a#\w+, item_b#\w+", r"batch#\w+"):
+        (tasks,) = re.findall(rf"Exchange hashpartitioning\({key}, (\d+)\)", plan)
+        assert pairs / int(tasks) <= 1_000_000
+
+
 def test_a_range_of_years_prunes_the_published_fact(spark, store, shop_tables):
     loads.star_schema_load(spark, shop_tables, target=store.root)
     plan = plan_of(olap.drill_down(warehouse.published_facts(store.snapshot()), (2024, 2024)))

@@ -10,6 +10,7 @@ from martwright.jobs.refresh import Refresh
 from martwright.operators.changes import compare_tables
 from martwright.operators.ordering import number_by_position
 from martwright.plans.forms import CUSTOMERS
+from martwright.plans.rules import Rule, evaluate_rules
 from martwright.plans.validation import check_source, zones_of_stored
 from martwright.sources.inputs import InputFolder
 from martwright.sources.layouts import ORDER_DETAIL
@@ -94,3 +95,12 @@ def test_edited_records_and_their_history_are_packed(accepted):
     tables = edits.records_table, edits.outcomes_table, edits.forms_table
     for name in (*(table(CUSTOMERS) for table in tables), trail.AUDIT_TRAIL):
         assert codecs(accepted.read(name)) == {"ZSTD"}
+
+
+def test_a_rule_on_duplicates_shuffles_only_the_texts_that_may_repeat(spark):
+    text = "if(id < 11, null, sha2(string(least(id, 49959)), 512)) AS rowguid"
+    raw = {"customer": spark.range(50_000, numPartitions=2).selectExpr(text)}
+    rule = Rule("unique", "customer", "DUPE_RATIO_MAX", 0, column_name="rowguid")
+    (result,), shuffled = measured(spark, lambda: evaluate_rules([rule], raw))
+    assert result.actual_value == (10 + 40) / 50_000
+    assert 0 < shuffled < 1_500_000

@@ -79,9 +79,8 @@ def propose(
 
 def accept(publication: Publication, entity: Entity, submitted: DataFrame | None) -> None:
     """Put in force what was proposed."""
-    tables = records_table, outcomes_table
-    proposed = {table(entity): publication.read(table(entity, PROPOSED)) for table in tables}
-    publication.write_all(proposed)
+    for table in (records_table, outcomes_table):
+        publication.link(table(entity), table(entity, PROPOSED))
     if submitted is not None:
         _keep_forms(publication, entity, submitted)
     audit(publication, entity, publication.read(outcomes_table(entity)))

@@ -5,6 +5,7 @@ manifest that lists their folders is added to the store. Nothing is overwritten
 failed job leaves the published version as it was and every earlier version stays readable.
 """
 
+import posixpath
 import uuid
 from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping
@@ -90,7 +91,8 @@ class Snapshot:
             raise KeyError(f"No table {table!r} in version {self.version} of {self.store.root}")
         files = self.tables[table]
         folders = files.folders if partitions is None else files.folders_of(partitions)
-        return [f"{self.store.root}/{table}/{folder}" for folder in folders]
+        inside = (posixpath.normpath(f"{table}/{folder}") for folder in folders)
+        return [f"{self.store.root}/{path}" for path in inside]
 
     def read(self, table: str, partitions: Collection | None = None) -> DataFrame:
         """A table, or only the given values of its partition column."""
@@ -162,6 +164,14 @@ class Publication(Snapshot):
         """Replace several unpartitioned tables side by side."""
         concurrently(self.spark, lambda table: self.write(table, tables[table]), tables)
 
+    def link(self, table: str, source: str) -> None:
+        """Replace a table by the present rows of an unpartitioned one, whose files it shares."""
+        files = self.tables[source]
+        if files.partition_by:
+            raise ValueError(f"Cannot link to the partitioned table {source!r}")
+        shared = [posixpath.relpath(f"/{source}/{folder}", f"/{table}") for folder in files.folders]
+        self.tables[table] = replace(files, folders=shared)
+
     def drop_column(self, table: str, column: str) -> None:
         """Take a column out of a Parquet table's schema. Its files stay as they are."""
         files = self.tables[table]

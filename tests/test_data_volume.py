@@ -104,3 +104,13 @@ def test_a_rule_on_duplicates_shuffles_only_the_texts_that_may_repeat(spark):
     (result,), shuffled = measured(spark, lambda: evaluate_rules([rule], raw))
     assert result.actual_value == (10 + 40) / 50_000
     assert 0 < shuffled < 1_500_000
+
+
+def test_accepted_edits_share_the_proposed_files_and_outlast_the_next_proposal(accepted):
+    for table in (edits.records_table, edits.outcomes_table):
+        proposed = accepted.read(table(CUSTOMERS, edits.PROPOSED))
+        with accepted.publishing() as publication:
+            publication.write(table(CUSTOMERS, edits.PROPOSED), proposed.limit(0))
+        in_force = accepted.read(table(CUSTOMERS))
+        assert sorted(in_force.inputFiles()) == sorted(proposed.inputFiles())
+        assert in_force.count() == proposed.count() > 0
